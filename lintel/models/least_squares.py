@@ -77,7 +77,7 @@ class Moments:
         if l1:
             weights[varies], converged = _descend(gram, pull, l1, max_iterations)
         else:
-            weights[varies] = _solve(gram, pull)
+            weights[varies] = np.linalg.lstsq(gram, pull, rcond=_COLLINEAR)[0]
         return Fit(float(self.means[-1]), weights, self.means[:-1], scales, converged)
 
     def mse(self, fit: Fit) -> float:
@@ -93,28 +93,30 @@ class Moments:
         return float(1 - mse / variance if variance else mse == 0)
 
 
-def _solve(gram: np.ndarray, pull: np.ndarray) -> np.ndarray:
-    return np.linalg.lstsq(gram, pull, rcond=_COLLINEAR)[0]
-
-
 def _descend(gram: np.ndarray, pull: np.ndarray, l1: float, max_iterations: int) -> tuple[np.ndarray, bool]:
-    """Coordinate descent until the weights' signs are right, at which point one solve gives the optimum."""
+    """Coordinate descent, with a direct move after every sweep; alone it would crawl on collinear features."""
     weights = np.zeros(len(pull))
     tolerance = _TOLERANCE * np.abs(pull).max(initial=l1)
-
-    def optimal(candidate: np.ndarray) -> bool:
-        slope = pull - gram @ candidate
-        excess = np.where(candidate == 0, np.abs(slope) - l1, np.abs(slope - l1 * np.sign(candidate)))
-        return bool((excess <= tolerance).all())
-
     for _ in range(max_iterations):
         for j, row in enumerate(gram):
             free = pull[j] - row @ weights + row[j] * weights[j]
             weights[j] = (free - min(max(free, -l1), l1)) / row[j]
-        kept = np.flatnonzero(weights)
-        solved = np.zeros(len(pull))
-        solved[kept] = _solve(gram[np.ix_(kept, kept)], pull[kept] - l1 * np.sign(weights[kept]))
-        for candidate in (solved, weights):
-            if optimal(candidate):
-                return candidate, True
+        _settle(weights, gram, pull, l1)
+        slope = pull - gram @ weights
+        excess = np.where(weights == 0, np.abs(slope) - l1, np.abs(slope - l1 * np.sign(weights)))
+        if (excess <= tolerance).all():
+            return weights, True
     return weights, False
+
+
+def _settle(weights: np.ndarray, gram: np.ndarray, pull: np.ndarray, l1: float) -> None:
+    """Move the non-zero weights to their joint optimum, dropping any that reach zero on the way."""
+    while len(kept := np.flatnonzero(weights)):
+        current = weights[kept]
+        slope = (pull - gram @ weights)[kept] - l1 * np.sign(current)
+        step = np.linalg.solve(gram[np.ix_(kept, kept)] + _COLLINEAR * np.eye(len(kept)), slope)
+        overshoot = -step / current
+        weights[kept] += step / max(overshoot.max(), 1.0)
+        if overshoot.max() < 1:
+            return
+        weights[kept[overshoot.argmax()]] = 0.0

@@ -35,12 +35,13 @@ def counter_stream(requests: DataFrame, minutes: int) -> DataFrame:
     """Running counters of the on-time requests, per period of ``minutes`` and service.
 
     The watermark follows ``clock``, the earlier of a request's start and its arrival, so that one row dated in
-    the future can't push it past everything else. Such a row is counted apart, but in its own period.
+    the future can't push it past everything else. Nor is the clock ever before the epoch, where the watermark
+    starts. Rows with such dates are counted apart, but in their own period.
     """
     return (
         traffic.answered(requests)
         .where(~is_late())
-        .withColumn("clock", F.least("ts", "arrived_at"))
+        .withColumn("clock", F.greatest(F.least("ts", "arrived_at"), F.timestamp_micros(F.lit(0))))
         .withWatermark("clock", f"{LATENESS_MINUTES} minutes")
         .groupBy(
             F.window("clock", f"{minutes} minutes"),
