@@ -1,81 +1,45 @@
-"""Strict, typed access to free-form JSON through ``from_json``.
+"""Strict, typed access to free-form JSON, as variants.
 
-On its own, Spark's JSON reader ignores text after the first value, and either refuses repeated keys (as a
-variant) or can't tell ``"1"`` from ``1`` (as text). Two small steps before parsing close those gaps:
-
-* The text is put in an array, followed by its own digest. Only exactly one well-formed value leaves the
-  digest as the second and last element.
-* Every string literal gets a leading mark, so that a member read as text still shows its type.
-
-``with_json_object`` adds such a marked map. Read it only through the other functions of this module.
+Spark's JSON parsers stop after the first value and ignore what follows. Here the text is put in an array and
+followed by a seal, its own hash: only exactly one well-formed value leaves the seal as the second and last
+element.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lintel.functions.columns import compute_once
-from lintel.functions.numbers import holds
-
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_STRING_LITERAL = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
-_MARK = "'"
 
 
-def is_json_value(text: Column) -> Column:
-    """Whether ``text`` is valid UTF-8 and exactly one JSON value of any type."""
-    digest = F.md5(text)
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')), "array<string>", _STRICT)
-    return holds(F.is_valid_utf8(text) & (F.slice(parsed, 2, 2) == F.array(digest)))
+def _with_value(rows: DataFrame, name: str, text: Column) -> tuple[DataFrame, Column]:
+    # Without this option, one repeated key makes a whole document unreadable. With it, the last value counts.
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), F.when(F.is_valid_utf8(text), text), F.lit(',"'), seal, F.lit('"]'))
+    parsed = compute_once(rows, {name: F.try_parse_json(sealed).try_cast("array<variant>")})
+    intact = (F.size(name) == 2) & (F.get(name, 1).try_cast("string") == seal)
+    return parsed, F.when(intact, F.get(name, 0))
 
 
-def with_json_object(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add the members of the JSON object in ``text`` as column ``name``; null unless it is exactly one."""
-    marked = F.regexp_replace(F.when(F.is_valid_utf8(text), text), _STRING_LITERAL, f'"{_MARK}$1')
-    sealed = F.concat(F.lit("["), marked, F.lit(',{"digest":"'), "_digest", F.lit('"}]'))
-    rows = rows.withColumn("_digest", F.md5(text))
-    rows = compute_once(rows, {name: F.from_json(sealed, "array<map<string,string>>", _STRICT)})
-    whole = (F.size(name) == 2) & (F.get(name, 1)["digest"] == F.col("_digest"))
-    return compute_once(rows, {name: F.when(whole, F.get(name, 0))}).drop("_digest")
-
+def with_json_check(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add whether ``text`` is valid UTF-8 and exactly one JSON value of any type."""
+    parsed, value = _with_value(rows, name, text)
+    return parsed.withColumn(name, value.isNotNull())
 
-def has_member(members: Column, key: Column | str) -> Column:
-    return F.map_contains_key(members, F.concat(F.lit(_MARK), F.lit(key)))
 
-
-def member(members: Column, key: Column | str) -> Column:
-    """The last value given for ``key``; null if it is absent or JSON's null."""
-    return _last_value(members, F.concat(F.lit(_MARK), F.lit(key)))
+def with_json_object(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add the members of ``text`` as a map of variants; null unless it is valid UTF-8 and exactly one object."""
+    parsed, value = _with_value(rows, name, text)
+    return compute_once(parsed, {name: as_object(value)})
 
 
-def _last_value(members: Column, marked_key: Column) -> Column:
-    from_end = F.array_position(F.reverse(F.map_keys(members)), marked_key).cast("int")
-    return F.get(F.map_values(members), F.size(members) - from_end)
+def as_object(value: Column) -> Column:
+    return value.try_cast("map<string,variant>")
 
 
 def as_string(value: Column) -> Column:
-    return F.when(value.startswith(_MARK), F.substr(value, F.lit(2)))
+    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
 
 def as_number(value: Column) -> Column:
-    """The value if it is a JSON number. Spark renders one beyond the range of a double in quotes."""
-    return F.when(~value.startswith(_MARK), F.btrim(value, F.lit('"')).try_cast("double"))
-
-
-def as_boolean(value: Column) -> Column:
-    return F.when(value == "true", True).when(value == "false", False)
-
-
-def as_scalar_text(value: Column) -> Column:
-    """A string, number or boolean as text; null for lists and objects."""
-    return F.coalesce(as_string(value), F.when(~F.left(value, F.lit(1)).isin("[", "{"), value))
-
-
-def as_object(value: Column) -> Column:
-    """The members of a nested object; null for any other value."""
-    return F.when(value.startswith("{"), F.from_json(value, "map<string,string>"))
-
-
-def by_name(members: Column) -> Column:
-    """The members as an ordinary map from each distinct name to its last value."""
-    keys = F.array_distinct(F.map_keys(members))
-    return F.map_from_arrays(F.transform(keys, as_string), F.transform(keys, lambda k: _last_value(members, k)))
+    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))

@@ -31,7 +31,8 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
 
 def to_micros(seconds: Column) -> Column:
     """Seconds to the nearest microsecond; null if they aren't finite or don't fit a timestamp."""
-    return F.when(F.abs(seconds) < 2.0**62 / SECOND, F.round(seconds * SECOND).cast("long"))
+    nearest = (seconds * SECOND + F.signum(seconds) / 2).cast("long")  # ``round`` would go through decimal text.
+    return F.when(F.abs(seconds) < 2.0**62 / SECOND, nearest)
 
 
 def utc_date(time: Column | str) -> Column:

@@ -5,6 +5,7 @@ aggregates those once per fold or segment; every penalty and fold is then a prob
 """
 
 import sys
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -42,13 +43,15 @@ class Moments:
     highs: np.ndarray
 
     @classmethod
-    def from_aggregate(cls, row) -> "Moments":
-        """From a mapping in which ``covariance`` lists the upper triangle row by row."""
-        size = len(row["means"])
-        upper = np.zeros((size, size))
-        upper[np.triu_indices(size)] = row["covariance"]
-        means, lows, highs = (np.asarray(row[name], dtype=float) for name in ("means", "lows", "highs"))
-        return cls._exact_constants(int(row["n"]), means, upper + np.triu(upper, 1).T, lows, highs)
+    def from_columns(cls, columns: Sequence[Mapping]) -> "Moments":
+        """From one summary per column, whose ``covariances`` are with itself and the next ones, wrapping around."""
+        size = len(columns)
+        covariance = np.zeros((size, size))
+        for own, column in enumerate(columns):
+            others = (own + np.arange(len(column["covariances"]))) % size
+            covariance[own, others] = covariance[others, own] = column["covariances"]
+        means, lows, highs = (np.array([column[name] for column in columns]) for name in ("mean", "low", "high"))
+        return cls._exact_constants(columns[0]["n"], means, covariance, lows, highs)
 
     @classmethod
     def _exact_constants(cls, n, means, covariance, lows, highs) -> "Moments":

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lintel.functions.columns import record
+from lintel.functions.columns import record, rows_of
 from lintel.functions.numbers import add_up
 from lintel.models.data import TrainingData, require_features
 from lintel.models.least_squares import MAX_ITERATIONS, Fit, Moments
@@ -57,16 +57,34 @@ class LinearModel:
         write_document(spark, f"{folder}/model.json", asdict(self))
 
 
-def moments(columns: Sequence[str]) -> Column:
-    """Aggregate: what ``Moments.from_aggregate`` reads."""
-    pairs = [(first, second) for index, first in enumerate(columns) for second in columns[index:]]
-    return record(
+def moments(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Per group, the ``moments`` that ``Moments.from_columns`` reads.
+
+    Each column is aggregated in a row of its own, with the half of the others that follow it. One aggregation
+    of all pairs is too wide for code generation, and several times slower.
+    """
+    partners = [f"_value_{step}" for step in range(len(columns) // 2 + 1)]
+    values = [F.col(name).cast("double") for name in columns]
+    turns = (record(_column=no, **dict(zip(partners, values[no:] + values))) for no in range(len(columns)))
+    own = partners[0]
+    summary = record(
+        column=F.col("_column"),
         n=F.count("*"),
-        means=F.array(*map(F.avg, columns)),
-        covariance=F.array(*(F.covar_pop(*pair) for pair in pairs)),
-        lows=F.array(*map(F.min, columns)),
-        highs=F.array(*map(F.max, columns)),
-    ).alias("moments")
+        mean=F.avg(own),
+        low=F.min(own),
+        high=F.max(own),
+        covariances=F.array(*(F.covar_pop(own, partner) for partner in partners)),
+    )
+    summaries = rows.select(*by, rows_of(turns)).groupBy(*by, "_column").agg(summary.alias("summary"))
+    return summaries.groupBy(*by).agg(F.sort_array(F.collect_list("summary")).alias("moments"))
+
+
+def fold_moments(data: TrainingData, columns: Sequence[str]) -> tuple[dict[int, Moments], Moments | None]:
+    """The moments of each non-empty fold, and those of the test rows."""
+    groups = moments(data.rows, ["fold"], columns).collect()
+    by_fold = {fold: Moments.from_columns(summaries) for fold, summaries in groups}
+    test = by_fold.pop(None, None)
+    return dict(sorted(by_fold.items())), test
 
 
 def _pooled(parts: Iterable[Moments]) -> Moments | None:
@@ -79,10 +97,7 @@ class LinearTrainer:
 
     def __init__(self, data: TrainingData):
         self.features = data.features
-        groups = data.rows.groupBy("fold").agg(moments([*data.features, data.target])).collect()
-        by_fold = {fold: Moments.from_aggregate(aggregate) for fold, aggregate in groups}
-        self.test = by_fold.pop(None, None)
-        self.folds = dict(sorted(by_fold.items()))
+        self.folds, self.test = fold_moments(data, [*data.features, data.target])
         self.train = _pooled(self.folds.values())
 
     def fit(self, setting: Setting) -> LinearModel:
@@ -143,8 +158,8 @@ def ridge_per_segment(data: TrainingData, segment: str, alpha: float = 1.0) -> D
     arrow_schema = to_arrow_schema(solved)
 
     def solve_one(row: dict) -> dict:
-        train = Moments.from_aggregate(row["train"])
-        test = row["test"] and Moments.from_aggregate(row["test"])
+        train = Moments.from_columns(row["train"])
+        test = row["test"] and Moments.from_columns(row["test"])
         fit = train.fit(l2=alpha / train.n)
         return {
             segment: row[segment],
@@ -162,8 +177,7 @@ def ridge_per_segment(data: TrainingData, segment: str, alpha: float = 1.0) -> D
         return F.first(F.when(F.col("split") == name, F.col("moments")), ignorenulls=True).alias(name)
 
     return (
-        data.rows.groupBy(segment, "split")
-        .agg(moments([*data.features, data.target]))
+        moments(data.rows, [segment, "split"], [*data.features, data.target])
         .groupBy(segment)
         .agg(of_split("train"), of_split("test"))
         .where(F.isnotnull("train"))

@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from lintel.functions.hashing import SEED
 from lintel.functions.numbers import add_up, all_finite
 from lintel.models.data import TrainingData, require_features
-from lintel.models.least_squares import Moments
-from lintel.models.linear import moments
+from lintel.models.linear import fold_moments
 from lintel.models.settings import Setting, Trial
 from lintel.session import checkpoint, run_together
 from lintel.sources.files import write_document
@@ -110,9 +109,7 @@ class TreeTrainer:
         self.data = data
         self.parallelism = parallelism
         self._spark = data.rows.sparkSession
-        groups = data.rows.groupBy("fold").agg(moments([data.target])).collect()
-        self.folds = {fold: Moments.from_aggregate(aggregate) for fold, aggregate in groups}
-        self._test = self.folds.pop(None, None)
+        self.folds, self._test = fold_moments(data, [data.target])
         if not self.folds:
             raise ValueError("There are no usable train rows to fit on.")
 

@@ -10,7 +10,9 @@ from lintel.functions.numbers import clamp, normal_quantile
 from lintel.operators.joins import attach, spread
 from lintel.operators.metrics import measure, residual
 from lintel.operators.ordering import first_rows, with_earlier
-from lintel.session import checkpoint
+from lintel.session import materialize
+
+EXTREMES = ("residual_min", "residual_max", "pred_min", "pred_max")
 
 # Runs of equal residuals are expanded into points in pieces of at most this size.
 _POINTS_PER_PIECE = 4096
@@ -25,20 +27,18 @@ def _scaled(value: Column, bins: int) -> Column:
     return F.try_divide(bins * (value - F.col("low")), F.col("high") - F.col("low"))
 
 
-def residual_histogram(
-    predictions: DataFrame, by: Sequence[str], bins: int = 50, measures: DataFrame | None = None
-) -> DataFrame:
-    """Counts and densities in equal-width bins that hold their left edge, empty bins included.
+def with_extremes(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add each group's ``EXTREMES``, between which the two functions below lay their bins."""
+    return attach(predictions, materialize(measure(predictions, by).select(*by, *EXTREMES)), by)
+
 
-    Pass ``measures`` if ``measure(predictions, by)`` is at hand, to save a pass.
-    """
-    measures = measure(predictions, by) if measures is None else measures
+def residual_histogram(predictions: DataFrame, by: Sequence[str], bins: int = 50) -> DataFrame:
+    """Counts and densities in equal-width bins that hold their left edge, empty bins included."""
     low, high = F.col("residual_min"), F.col("residual_max")
     padding = F.when(low == high, 0.5).otherwise(0.0)
-    ranges = measures.select(*by, (low - padding).alias("low"), (high + padding).alias("high"))
     bin_no = clamp(F.floor(_scaled(residual(), bins)), 0, bins - 1).cast("int") + 1
     counts = (
-        attach(predictions, ranges, by)
+        predictions.withColumns({"low": low - padding, "high": high + padding})
         .groupBy(*by, "low", "high", bin_no.alias("bin"))
         .count()
         .groupBy(*by, "low", "high")
@@ -53,14 +53,10 @@ def residual_histogram(
     return every_bin.select(*by, "bin", *_edges(bins), n.alias("n"), density.alias("density"))
 
 
-def error_by_prediction_bin(
-    predictions: DataFrame, by: Sequence[str], bins: int = 10, measures: DataFrame | None = None
-) -> DataFrame:
+def error_by_prediction_bin(predictions: DataFrame, by: Sequence[str], bins: int = 10) -> DataFrame:
     """Errors in the non-empty ones of equal-width prediction ranges, which hold their right edge."""
-    measures = measure(predictions, by) if measures is None else measures
-    ranges = measures.select(*by, F.col("pred_min").alias("low"), F.col("pred_max").alias("high"))
     bin_no = clamp(F.ceil(F.zeroifnull(_scaled(F.col("predicted"), bins))), 1, bins).cast("int")
-    binned = attach(predictions, ranges, by).withColumn("bin", bin_no)
+    binned = predictions.withColumnsRenamed({"pred_min": "low", "pred_max": "high"}).withColumn("bin", bin_no)
     return measure(binned, [*by, "low", "high", "bin"]).select(*by, "bin", *_edges(bins), "n", "mae", "rmse")
 
 
@@ -77,21 +73,21 @@ def _sorted_residuals(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def residual_qq(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     """Sorted residuals beside normal quantiles at Filliben's (1975) positions, with the fitted line."""
-    points = attach(_sorted_residuals(predictions, by), measure(predictions, by).select(*by, "n"), by)
+    points = attach(_sorted_residuals(predictions, by), predictions.groupBy(*by).agg(F.count("*").alias("n")), by)
 
     # Working from the nearer end keeps the quantiles exactly symmetric.
     n, point_no = F.col("n"), F.col("point_no")
     from_end = F.least(point_no, n + 1 - point_no)
     tail = F.when(from_end == 1, -F.expm1(F.log(F.lit(0.5)) / n)).otherwise((from_end - 0.3175) / (n + 0.365))
     quantile = F.signum(2 * point_no - n - 1) * F.abs(normal_quantile(F.col("tail")))
-    points = checkpoint(
+    points = materialize(
         points.withColumn("tail", tail).select(*by, "point_no", "residual", quantile.alias("normal_quantile"))
     )
     lines = points.groupBy(*by).agg(
         F.regr_slope("residual", "normal_quantile").alias("slope"),
         F.regr_intercept("residual", "normal_quantile").alias("intercept"),
     )
-    return attach(points, lines, by)
+    return attach(points, materialize(lines), by)
 
 
 def residual_percentiles(predictions: DataFrame, by: Sequence[str], accuracy: int = 10_000) -> DataFrame:

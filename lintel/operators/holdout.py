@@ -1,5 +1,7 @@
 """Scoring many stored linear models on the evaluation files that they share."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,16 +34,15 @@ def evaluation_plan(requests: DataFrame, versions: DataFrame, records: DataFrame
     )
 
 
-def predictions(plan: DataFrame, records: DataFrame) -> DataFrame:
-    """What every evaluable model predicts for each record of its file.
+def predictions(plan: DataFrame, records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """What every evaluable model predicts for each record of its file, with the plan's columns in ``keep``.
 
     Many models may share one large file. Models are copied to each tile of their file rather than records to
     each model, so the predictions are made where the tile lies and need not be shuffled.
     """
     tiles = F.sequence(F.lit(0), F.floor(F.col("last_record") / RECORDS_PER_TILE))
-    models = plan.where(F.col("outcome") == "evaluated").select(
-        *VERSION_KEY, "intercept", "weights", F.col("eval_path").alias("file_path"), F.explode(tiles).alias("tile")
-    )
+    models = plan.where(F.col("outcome") == "evaluated").withColumnRenamed("eval_path", "file_path")
+    models = models.withColumn("tile", F.explode(tiles))
     tiled = records.withColumn("tile", F.floor(F.col("record_no") / RECORDS_PER_TILE))
     key = ["file_path", "tile"]
     terms = (F.col("weights")[index] * F.col(name) for index, name in enumerate(HOLDOUT_FEATURES))
@@ -50,6 +51,7 @@ def predictions(plan: DataFrame, records: DataFrame) -> DataFrame:
         .join(spread(tiled, *key).hint("merge"), key)
         .select(
             *VERSION_KEY,
+            *keep,
             "record_no",
             F.col(HOLDOUT_TARGET).alias("actual"),
             add_up([F.col("intercept"), *terms]).alias("predicted"),

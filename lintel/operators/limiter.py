@@ -8,25 +8,35 @@ single task, time is cut into blocks, and the hits of one key in one block form
 2. Those few rows are chained per key, which tells each lane the window that is open as it begins.
 3. Each lane numbers its hits from there.
 
-All three steps stream through sorted rows. They are closures, so executors need only PyArrow to run them.
+All three steps stream through sorted rows, so no lane or key has to fit in memory.
 """
 
+import sys
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from lintel.functions.times import SECOND, period_no
 from lintel.housing import INFERENCE_ROUTES, PRICE_ROUTES
 
+# Tasks carry this module's scans with them, so executors need only PyArrow.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 Batches = Iterator[pa.RecordBatch]
 
 WINDOWS_PER_BLOCK = 32
 
+_LANE = ["block", "key"]
+
 
 @dataclass(frozen=True)
 class Quota:
@@ -54,113 +64,121 @@ def with_windows(distinct_hits: DataFrame, quota: Quota, windows_per_block: int
     """Add ``window_start``, ``hit_no`` and ``limited`` to hits with a client, endpoint, time and request id."""
     length = quota.window_seconds * SECOND
     span = windows_per_block * length
-    rows = distinct_hits.withColumns(
-        {"key": F.struct("client", "endpoint"), "block": period_no("ts", span), "at": F.unix_micros("ts")}
+    sizes = {"length": length, "span": span}
+    key = F.concat_ws(" ", F.length("endpoint"), "endpoint", "client")
+    rows = distinct_hits.withColumns({"key": key, "block": period_no("ts", span), "at": F.unix_micros("ts")})
+
+    lanes = rows.select(*_LANE, "at").repartition(*_LANE).sortWithinPartitions(*_LANE, "at")
+    exits = lanes.mapInArrow(partial(_possible_exits, **sizes), "key string, opener long, start long, count long")
+    carried = (
+        exits.repartition("key")
+        .sortWithinPartitions("key", "opener")
+        .mapInArrow(partial(_carried_windows, **sizes), "key string, block long, start long, count long")
+    )
+    schema = StructType([*distinct_hits.schema, *(StructField(n, LongType()) for n in ("window_start", "hit_no"))])
+    numbered = (
+        rows.unionByName(carried, allowMissingColumns=True)
+        .repartition(*_LANE)
+        .sortWithinPartitions(*_LANE, F.asc_nulls_first("at"), "request_id")
+        .mapInArrow(partial(_numbered_hits, columns=distinct_hits.columns, length=length), schema)
     )
-    carried = _carried_windows(_possible_exits(rows, length, span), length, span)
-    numbered = _number_hits(rows.join(carried, ["key", "block"], "left"), distinct_hits.columns, length)
     return numbered.withColumns(
         {"window_start": F.timestamp_micros("window_start"), "limited": F.col("hit_no") > quota.limit}
     )
 
 
-def _sorted_groups(rows: DataFrame, by: list[str], order: list[str]) -> DataFrame:
-    """Each group's rows together and in order, with the ``first`` and ``last`` one marked."""
-    in_order = Window.partitionBy(*by).orderBy(*order)
-    ends = {"first": F.lag(order[0]).over(in_order).isNull(), "last": F.lead(order[0]).over(in_order).isNull()}
-    return rows.withColumns(ends).sortWithinPartitions(*by, *order)
-
-
-def _with_longs(schema: StructType, *names: str) -> StructType:
-    return StructType([*schema, *(StructField(name, LongType()) for name in names)])
-
-
-def _possible_exits(rows: DataFrame, length: int, span: int) -> DataFrame:
-    """Per lane: if its first window opens at or before ``opener``, its last has this ``start`` and ``count``.
-
-    Chains of windows that meet at a hit stay together from there on, so they are merged and followed as one.
-    """
-
-    def exits(chains: deque, n_hits: int) -> list[tuple[int, int, int]]:
-        ends = sorted((opener, start, n_hits - before) for start, before, openers in chains for opener in openers)
-        return [end for end, later in zip(ends, ends[1:]) if end[1] != later[1]] + ends[-1:]
-
-    def scan(batches: Batches) -> Batches:
-        chains, n_hits, previous, may_open = deque(), 0, None, True
-        for batch in batches:
-            lane_rows, found = [], []
-            for index, (at, last) in enumerate(zip(batch["at"].to_numpy().tolist(), batch["last"].to_pylist())):
-                if at != previous:
-                    openers = []
-                    while chains and chains[0][0] + length <= at:
-                        smaller, openers = sorted((openers, chains.popleft()[2]), key=len)
-                        openers += smaller
-                    if may_open:
-                        openers.append(at)
-                        may_open = at % span < length
-                    if openers:
-                        chains.append((at, n_hits, openers))
-                n_hits, previous = n_hits + 1, at
-                if last:
-                    found += exits(chains, n_hits)
-                    lane_rows += [index] * (len(found) - len(lane_rows))
-                    chains, n_hits, previous, may_open = deque(), 0, None, True
-            if found:
-                columns = [batch["key"].take(lane_rows), *(pa.array(c, pa.int64()) for c in zip(*found))]
-                yield pa.record_batch(columns, names=["key", "opener", "start", "count"])
-
-    # Only a lane with a hit near its end can leave a window open.
-    final_hit = F.max("at").over(Window.partitionBy("key", "block"))
-    reaching = rows.select("key", "block", "at", (F.pmod(final_hit, F.lit(span)) > span - length).alias("reaches"))
-    lanes = _sorted_groups(reaching.where("reaches"), ["key", "block"], ["at"]).select("key", "at", "last")
-    return lanes.mapInArrow(scan, _with_longs(rows.select("key").schema, "opener", "start", "count"))
-
-
-def _carried_windows(exits: DataFrame, length: int, span: int) -> DataFrame:
-    """The window that is open as a lane begins, where there is one."""
-
-    def scan(batches: Batches) -> Batches:
-        free_from = None
-        for batch in batches:
-            chosen = []
-            for index, (first, opener, start) in enumerate(
-                zip(*(batch[name].to_pylist() for name in ("first", "opener", "start")))
-            ):
-                if first or opener >= free_from:
-                    next_block = (opener // span + 1) * span
-                    free_from = max(start + length, next_block)
-                    if free_from > next_block:
-                        chosen.append(index)
-            yield batch.take(pa.array(chosen, pa.int64()))
-
-    keys = _sorted_groups(exits, ["key"], ["opener"]).drop("last")
-    return keys.mapInArrow(scan, keys.schema).select(
-        "key",
-        (period_no(F.timestamp_micros("start"), span) + 1).alias("block"),
-        F.col("start").alias("carried_start"),
-        F.col("count").alias("carried_count"),
-    )
-
-
-def _number_hits(rows: DataFrame, columns: list[str], length: int) -> DataFrame:
-    def scan(batches: Batches) -> Batches:
-        start = count = 0
-        for batch in batches:
-            starts, numbers = [], []
-            inputs = (batch[name].to_numpy(zero_copy_only=False).tolist() for name in state_columns)
-            for first, at, carried_start, carried_count in zip(*inputs):
-                if first:
-                    start, count = carried_start, carried_count
-                if at >= start + length:
-                    start, count = at, 0
+def _with_firsts(batches: Batches, by: list[str]) -> Iterator[tuple[pa.RecordBatch, list[bool]]]:
+    """Each batch of sorted rows, and for each of its rows whether it is the first of its group."""
+    previous = None
+    for batch in filter(len, batches):
+        keys = batch.select(by)
+        changed = reduce(pc.or_, (pc.not_equal(column[1:], column[:-1]) for column in keys.columns))
+        yield batch, [keys[:1].to_pylist() != previous, *changed.to_numpy(zero_copy_only=False).tolist()]
+        previous = keys[-1:].to_pylist()
+
+
+def _numbers(batch: pa.RecordBatch, *names: str) -> list[list[int]]:
+    return [batch[name].fill_null(0).to_numpy().tolist() for name in names]
+
+
+def _as_batches(rows: list[tuple], *names: str) -> list[pa.RecordBatch]:
+    return [pa.record_batch(list(map(list, zip(*rows))), names=names)] if rows else []
+
+
+class _Lane:
+    """Follows the chains of windows from all possible openers at once. Chains that meet at a hit merge."""
+
+    def __init__(self, key: str, length: int, span: int):
+        self.key, self.length, self.span = key, length, span
+        self.chains = deque()  # Of (start of the current window, hits before it, openers), oldest first.
+        self.n_hits, self.latest, self.may_open = 0, None, True
+
+    def add(self, at: int) -> None:
+        if at != self.latest:
+            openers = []
+            while self.chains and self.chains[0][0] + self.length <= at:
+                fewer, openers = sorted((openers, self.chains.popleft()[2]), key=len)
+                openers += fewer
+            if self.may_open:
+                openers.append(at)
+                self.may_open = at % self.span < self.length  # A carried window can reach no further.
+            if openers:
+                self.chains.append((at, self.n_hits, openers))
+        self.n_hits, self.latest = self.n_hits + 1, at
+
+    def exits(self) -> list[tuple[str, int, int, int]]:
+        """If the first window opens no later than ``opener``, the last has this ``start`` and ``count``."""
+        if self.latest % self.span + self.length <= self.span:
+            return []
+        ends = sorted(
+            (self.key, opener, start, self.n_hits - before)
+            for start, before, openers in self.chains
+            for opener in openers
+        )
+        return [end for end, later in pairwise(ends) if end[2] != later[2]] + ends[-1:]
+
+
+def _possible_exits(batches: Batches, length: int, span: int) -> Batches:
+    lane, names = None, ("key", "opener", "start", "count")
+    for batch, firsts in _with_firsts(batches, _LANE):
+        found, keys = [], iter(batch["key"].filter(firsts).to_pylist())
+        for first, at in zip(firsts, *_numbers(batch, "at")):
+            if first:
+                found += lane.exits() if lane else []
+                lane = _Lane(next(keys), length, span)
+            lane.add(at)
+        yield from _as_batches(found, *names)
+    yield from _as_batches(lane.exits() if lane else [], *names)
+
+
+def _carried_windows(batches: Batches, length: int, span: int) -> Batches:
+    """Take each lane's first exit that the lane before it allows, and hand its window on if it is still open."""
+    free_from = 0
+    for batch, firsts in _with_firsts(batches, ["key"]):
+        carried = []
+        exits = zip(firsts, batch["key"].to_pylist(), *_numbers(batch, "opener", "start", "count"))
+        for first, key, opener, start, count in exits:
+            if first or opener >= free_from:
+                next_block = opener // span + 1
+                free_from = max(start + length, next_block * span)
+                if free_from > next_block * span:
+                    carried.append((key, next_block, start, count))
+        yield from _as_batches(carried, "key", "block", "start", "count")
+
+
+def _numbered_hits(batches: Batches, columns: list[str], length: int) -> Batches:
+    """Number each lane's hits. A window that is carried in comes as an extra row ahead of them."""
+    start = count = 0
+    for batch, firsts in _with_firsts(batches, _LANE):
+        starts, numbers = [], []
+        for first, at, carried_start, carried_count in zip(firsts, *_numbers(batch, "at", "start", "count")):
+            if carried_count:
+                start, count = carried_start, carried_count
+            elif first or at >= start + length:
+                start, count = at, 1
+            else:
                 count += 1
-                starts.append(start)
-                numbers.append(count)
-            numbered = batch.select(columns).append_column("window_start", pa.array(starts, pa.int64()))
-            yield numbered.append_column("hit_no", pa.array(numbers, pa.int64()))
-
-    state_columns = ["first", "at", "carried_start", "carried_count"]
-    fresh = {"carried_start": F.coalesce("carried_start", "at"), "carried_count": F.zeroifnull("carried_count")}
-    lanes = _sorted_groups(rows.withColumns(fresh), ["key", "block"], ["at", "request_id"])
-    schema = _with_longs(rows.select(*columns).schema, "window_start", "hit_no")
-    return lanes.select(*columns, *state_columns).mapInArrow(scan, schema)
+            starts.append(start)
+            numbers.append(count)
+        numbered = batch.select(columns).append_column("window_start", pa.array(starts))
+        yield numbered.append_column("hit_no", pa.array(numbers)).filter(batch["at"].is_valid())

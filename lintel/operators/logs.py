@@ -14,6 +14,8 @@ from lintel.operators.joins import attach
 from lintel.operators.ordering import first_rows, with_position
 
 LEVELS = ("DEBUG", "INFO", "WARNING", "ERROR", "CRITICAL")
+TEXT_FIELDS = ("event", "service", "request_id")
+NUMBER_FIELDS = ("status_code", "duration", "housing_price")
 
 # The stores of the front service and of the scoring service behind it, and the events that they log for a call.
 FRONT, SCORER = "api", "predict"
@@ -44,38 +46,38 @@ def service_folder() -> Column:
     return F.when(F.col("service").rlike(r"\A[a-z][a-z0-9_-]{0,63}\z"), F.col("service")).otherwise("other")
 
 
-def with_fields(logs: DataFrame) -> DataFrame:
-    """Add ``event``, and take ``service`` and ``request_id`` from the message where it has them."""
-    message = F.col("message")
-    parsed = js.with_json_object(logs, "fields", F.when(message.startswith("{"), message))
-    fallbacks = {"event": "message", "service": "service", "request_id": "request_id"}
-    recovered = {n: F.coalesce(js.as_string(js.member(F.col("fields"), n)), own) for n, own in fallbacks.items()}
-    return parsed.withColumns(recovered | {"is_json": F.isnotnull("fields")})
-
-
-def with_numbers(parsed: DataFrame) -> DataFrame:
-    """Add the numeric fields to the rows of ``with_fields``, from the message or else from ``extra_data``."""
+def with_fields(logs: DataFrame, *names: str) -> DataFrame:
+    """Lift the named fields out of messages that are JSON objects, and add ``is_json``.
 
-    def whole(number: Column) -> Column:
-        return F.when(number % 1 == 0, number.try_cast("int"))
+    Where the message lacks a field or gives it another type, ``event`` is the whole message, ``service`` and
+    ``request_id`` are the row's own columns, and numbers come from ``extra_data``.
+    """
+    message = F.col("message")
+    logs = js.with_json_object(logs, "fields", F.when(message.startswith("{"), message))
+    if set(names) & set(NUMBER_FIELDS):
+        logs = js.with_json_object(logs, "extras", F.col("extra_data"))
 
-    def candidates(name: str) -> list[Column]:
-        return [js.as_number(js.member(F.col(source), name)) for source in ("fields", "extras")]
+    def field(name: str) -> Column:
+        if name in TEXT_FIELDS:
+            return F.coalesce(js.as_string(F.col("fields")[name]), message if name == "event" else name)
+        candidates = [js.as_number(F.col(source)[name]) for source in ("fields", "extras")]
+        if name == "status_code":
+            candidates = [F.when(number % 1 == 0, number.try_cast("int")) for number in candidates]
+        return F.coalesce(*candidates)
 
-    numbers = {name: F.coalesce(*candidates(name)) for name in ("duration", "housing_price")}
-    numbers["status_code"] = F.coalesce(*map(whole, candidates("status_code")))
-    return js.with_json_object(parsed, "extras", F.col("extra_data")).withColumns(numbers)
+    lifted = {name: field(name) for name in names} | {"is_json": F.isnotnull("fields")}
+    return logs.withColumns(lifted).drop("fields", "extras")
 
 
-def events(logs: DataFrame, wanted: dict[str, str]) -> DataFrame:
-    """The rows of one event per store, with a readable time ``at``.
+def events(logs: DataFrame, wanted: dict[str, str], *fields: str) -> DataFrame:
+    """The rows of one event per store, with the named fields and a readable time ``at``.
 
     A message that neither contains the event's text nor has an escape in it is never parsed.
     """
     event, message = first_match((F.col("log_db") == store, e) for store, e in wanted.items()), F.col("message")
     likely = logs.where(F.col("log_db").isin(*wanted) & (message.contains(event) | message.contains("\\")))
-    timed = with_fields(likely).where(F.col("event") == event).withColumn("at", parse_utc(F.col("logged_at")))
-    return timed.where(F.isnotnull("at"))
+    found = with_fields(likely, "event", *fields).where(F.col("event") == event)
+    return found.withColumn("at", parse_utc(F.col("logged_at"))).where(F.isnotnull("at"))
 
 
 def search(logs: DataFrame, query: Search, limit: int | None = 10) -> DataFrame:
@@ -92,12 +94,12 @@ def search(logs: DataFrame, query: Search, limit: int | None = 10) -> DataFrame:
         return with_position(rows, "result_no", ["log_db"], order)
 
     if query.service or query.request_id:
-        found = with_fields(logs).drop("fields")
+        found = with_fields(logs, "service", "request_id")
         for name, value in (("service", query.service), ("request_id", query.request_id)):
             found = found.where(F.col(name) == value) if value else found
         found = newest(found)
     else:
-        found = with_fields(newest(logs))
+        found = with_fields(newest(logs), "service", "request_id")
     return found.select("log_db", "result_no", "log_id", "created_at", "log_level", "service", "request_id", "message")
 
 
@@ -106,7 +108,7 @@ def summary(logs: DataFrame) -> DataFrame:
     dimensions = {"total": F.lit("all"), "level": "log_level", "service": "service", "logger": "logger_name"}
     labels = (record(dimension=name, label=or_default(non_empty(c), "unknown")) for name, c in dimensions.items())
     counts = (
-        with_fields(logs)
+        with_fields(logs, "service")
         .groupBy("log_db", "log_level", "service", "logger_name")
         .agg(F.count("*").alias("n"), F.min("created_at").alias("earliest"), F.max("created_at").alias("latest"))
         .select("log_db", rows_of(labels), "n", "earliest", "latest")
@@ -120,7 +122,7 @@ def summary(logs: DataFrame) -> DataFrame:
 def traces(logs: DataFrame) -> DataFrame:
     """Every request id's path through both stores. One aggregation covers both, so no join is needed."""
     front, scorer, at = F.col("log_db") == FRONT, F.col("log_db") == SCORER, F.col("at")
-    rows = with_numbers(with_fields(logs.where(front | scorer)).where(F.col("request_id") != ""))
+    rows = with_fields(logs.where(front | scorer), "request_id", "status_code").where(F.col("request_id") != "")
     seen_in = F.when(~F.bool_or(scorer), "api_only").when(~F.bool_or(front), "predict_only").otherwise("both")
     answered = F.when(front & F.isnotnull("status_code"), F.col("log_id"))
     return (
@@ -141,7 +143,7 @@ def traces(logs: DataFrame) -> DataFrame:
 
 def handoff_events(logs: DataFrame) -> DataFrame:
     """When the front service received each call, and when the scorer took it up."""
-    rows = events(logs, {FRONT: RECEIVED, SCORER: PROCESSING})
+    rows = events(logs, {FRONT: RECEIVED, SCORER: PROCESSING}, "request_id")
     return rows.where(F.col("request_id") != "").select("request_id", "log_db", "at")
 
 

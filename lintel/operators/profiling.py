@@ -7,41 +7,46 @@ from pyspark.sql import functions as F
 
 from lintel.functions.columns import record, rows_of
 from lintel.functions.numbers import finite, first_match, is_constant, mean
-from lintel.operators.joins import attach
 from lintel.operators.ordering import with_earlier
 from lintel.session import checkpoint
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
-# A sketch of this accuracy misses a rank by at most 0.01% of the rows. From _MIN_SKETCHED_ROWS on, the values
+# A sketch of this accuracy misses a rank by at most 0.05% of the rows. From _MIN_SKETCHED_ROWS on, the values
 # it gives for _MARGIN on either side of a quartile therefore enclose the exact quartile.
-_ACCURACY = 10_000
-_MARGIN = 0.001
+_ACCURACY = 2_000
+_MARGIN = 0.002
 _MIN_SKETCHED_ROWS = 5_000
 
 
-def _long_values(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    values = (record(column_name=name, value=finite(F.col(name).cast("double"))) for name in columns)
-    return rows.select(*by, rows_of(values))
+def _values(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    return rows.select(*by, *(finite(F.col(name).cast("double")).alias(name) for name in columns))
 
 
-def _moments() -> list[Column]:
-    std = F.when(is_constant("value"), 0.0).otherwise(F.stddev_samp("value"))
-    return [
-        F.count("value").alias("n"),
-        F.count_if(F.isnull("value")).alias("n_missing"),
-        mean("value").alias("mean"),
-        F.when(F.count("value") > 1, std).alias("std"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-    ]
+def _profile(rows: DataFrame, columns: Sequence[str], by: Sequence[str], levels: list[float]) -> DataFrame:
+    """Per group and column: counts, moments, extremes and ``sketched`` quantiles at ``levels``."""
+
+    def summary(name: str) -> Column:
+        std = F.when(is_constant(name), 0.0).otherwise(F.stddev_samp(name))
+        return record(
+            column_name=name,
+            n=F.count(name),
+            n_missing=F.count("*") - F.count(name),
+            mean=mean(name),
+            std=F.when(F.count(name) > 1, std),
+            min_value=F.min(name),
+            max_value=F.max(name),
+            sketched=F.percentile_approx(name, levels, _ACCURACY),
+        )
+
+    groups = _values(rows, columns, by).groupBy(*by).agg(F.array(*map(summary, columns)).alias("summaries"))
+    return groups.select(*by, F.inline("summaries"))
 
 
 def describe_approx(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """A one-pass profile per group and column. Only the quartiles are approximate, to 0.01% of the rank."""
-    sketch = F.percentile_approx("value", list(QUARTILES.values()), _ACCURACY)
-    profile = _long_values(rows, columns, by).groupBy(*by, "column_name").agg(*_moments(), sketch.alias("q"))
-    quartiles = [F.get("q", index).alias(name) for index, name in enumerate(QUARTILES)]
+    """A one-pass profile per group and column. Only the quartiles are approximate, to 0.05% of the rank."""
+    profile = _profile(rows, columns, by, list(QUARTILES.values()))
+    quartiles = [F.get("sketched", index).alias(name) for index, name in enumerate(QUARTILES)]
     return profile.select(*by, "column_name", "n", "mean", "std", "min_value", *quartiles, "max_value")
 
 
@@ -52,19 +57,19 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     each quartile. Values below a bracket are raised to its edge, which keeps every rank inside it and lets
     the map side reduce them to one count, so only the bracketed values are shuffled and sorted.
     """
-    values = _long_values(rows, columns)
     edges = [q + side * _MARGIN for q in QUARTILES.values() for side in (-1, 1)]
-    sketch = F.percentile_approx("value", edges, _ACCURACY).alias("edges")
-    profile = checkpoint(values.groupBy("column_name").agg(*_moments(), sketch))
+    profile = checkpoint(_profile(rows, columns, [], edges))
 
     value = F.col("value")
     brackets = [
-        (value <= F.get("edges", low + 1), F.greatest(value, F.get("edges", low)))
+        (value <= F.get("sketched", low + 1), F.greatest(value, F.get("sketched", low)))
         for low in range(0, len(edges), 2)
     ]
     raised = first_match([(F.col("n") < _MIN_SKETCHED_ROWS, value), *brackets])
     counts = (
-        values.where(value.isNotNull())
+        _values(rows, columns)
+        .unpivot([], list(columns), "column_name", "value")
+        .where(value.isNotNull())
         .join(F.broadcast(profile), "column_name")  # One row per column.
         .groupBy("column_name", "n", raised.alias("value"))
         .agg(F.count("*").alias("copies"))
@@ -81,11 +86,8 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         return low + (high - low) * (position - F.floor(position))
 
     quartiles = ranked.groupBy("column_name", "n").agg(*(quartile(q).alias(n) for n, q in QUARTILES.items()))
-    names = rows.sparkSession.range(1).select(F.explode(F.lit(list(columns))).alias("column_name"))
-    return (
-        attach(names.join(profile, "column_name", "left"), quartiles.drop("n"), ["column_name"])
-        .fillna(0, ["n", "n_missing"])
-        .select("column_name", "n", "n_missing", "mean", "std", "min_value", *QUARTILES, "max_value")
+    return profile.join(quartiles, ["column_name", "n"], "left").select(
+        "column_name", "n", "n_missing", "mean", "std", "min_value", *QUARTILES, "max_value"
     )
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lintel.functions import maps
+from lintel.functions.numbers import first_match
 from lintel.functions.times import shifted, to_micros, utc_date
-from lintel.operators.calls import MAX_BODY_BYTES, body_class
+from lintel.operators.calls import MAX_BODY_BYTES, with_body_class
 from lintel.operators.logs import COMPLETED, SCORER, at_least, service_folder
 
 LOGGED_ROUTES = ("/api/v1/predict", "/v1/predict", "/predict/v1/predict", "/api/v1/infer", "/v1/infer")
@@ -33,40 +34,31 @@ def request_log_rows(requests: DataFrame, settings: LogSettings = LogSettings())
     """
     if not settings.all_routes:
         requests = requests.where(F.col("endpoint").isin(*settings.routes))
-    headers = F.map_filter(maps.or_empty("headers"), lambda name, _: ~F.lower(name).isin(*CREDENTIAL_HEADERS))
-    incoming, outgoing = F.col("seq") == 1, F.col("seq") == 2
-    failed = outgoing & F.isnotnull("error_type")
-
-    def only(condition: Column, *names: str) -> dict[str, Column]:
-        return {name: F.when(condition, F.col(name)) for name in names}
+    credential = rf"(?i)\A(?:{'|'.join(CREDENTIAL_HEADERS)})\z"
+    loggable = {
+        "headers": F.map_filter(maps.or_empty("headers"), lambda name, _: ~name.rlike(credential)),
+        "body": F.when(F.col("http_method").isin(*METHODS_WITH_BODY), F.col("body")),
+    }
+    requests = with_body_class(requests.withColumns(loggable).dropDuplicates(["request_id"]), settings.max_body_bytes)
 
+    incoming, failed = F.col("seq") == 1, (F.col("seq") == 2) & F.isnotnull("error_type")
+    event = first_match([(incoming, "Incoming request"), (failed, "Request processing error")], "Outgoing response")
     fields = {
-        "logged_at": F.when(incoming, F.col("ts")).otherwise(shifted("ts", to_micros(F.col("duration")))),
         "logger_name": F.concat("service", F.lit("-middleware")),
         "log_level": F.when(failed, "ERROR").otherwise("INFO"),
-        "event": F.when(incoming, "Incoming request")
-        .when(failed, "Request processing error")
-        .otherwise("Outgoing response"),
-        **only(incoming, "http_method", "endpoint", "headers"),
-        "body_class": F.when(
-            incoming & F.col("http_method").isin(*METHODS_WITH_BODY), body_class(settings.max_body_bytes)
-        ),
-        **only(outgoing & ~failed, "status_code"),
-        "duration": F.when(outgoing, F.round("duration", 4)),
-        **only(failed, "error_type"),
+        "event": event,
+        **{name: F.when(incoming, F.col(name)) for name in ("http_method", "endpoint", "headers", "body_class")},
+        "body": F.when(incoming & (F.col("body_class") == "parsed"), F.col("body").cast("string")),
+        "status_code": F.when(~incoming & ~failed, F.col("status_code")),
+        "duration": F.when(~incoming, F.round("duration", 4)),
+        "error_type": F.when(failed, F.col("error_type")),
+        "logged_at": F.when(incoming, F.col("ts")).otherwise(shifted("ts", to_micros(F.col("duration")))),
     }
     extra_data = F.struct(
         "request_id", "service", "endpoint", F.col("http_method").alias("method"), "status_code", "duration"
     )
-    body = F.when(F.col("body_class") == "parsed", F.col("body").cast("string")).alias("body")
-    rows = (
-        requests.withColumn("headers", headers)
-        .dropDuplicates(["request_id"])
-        .withColumn("seq", F.explode(F.lit([1, 2])))
-        .withColumns(fields)
-        .where(at_least(settings.lowest_level))
-    )
-    return rows.select(
+    rows = requests.withColumn("seq", F.explode(F.lit([1, 2]))).withColumns(fields)
+    return rows.where(at_least(settings.lowest_level)).select(
         "request_id",
         "seq",
         "logged_at",
@@ -81,7 +73,7 @@ def request_log_rows(requests: DataFrame, settings: LogSettings = LogSettings())
         "status_code",
         "duration",
         "error_type",
-        F.to_json(F.struct("request_id", "service", *fields, body), {"timeZone": "UTC"}).alias("message"),
+        F.to_json(F.struct("request_id", "service", *fields), {"timeZone": "UTC"}).alias("message"),
         F.to_json(extra_data).alias("extra_data"),
         utc_date("ts").alias("log_date"),
         service_folder().alias("service_folder"),

@@ -7,6 +7,7 @@ from lintel.functions import maps
 from lintel.functions import strict_json as js
 from lintel.functions.numbers import holds
 from lintel.functions.times import compact_time, parse_utc
+from lintel.operators.runs import TUNED_PREFIX
 
 RESULTS_FOLDER = "results"
 
@@ -19,78 +20,67 @@ METRIC_SECTIONS = {
 
 
 def _field(name: str) -> Column:
-    return js.member(F.col("members"), name)
+    return F.col("members")[name]
 
 
-def _with_sections(results: DataFrame, *names: str) -> DataFrame:
-    return results.withColumns({name: js.as_object(_field(name)) for name in names})
+def _section(name: str) -> Column:
+    return js.as_object(_field(name))
 
 
 def parse_results(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split lines into results, which are JSON objects with a ``model_type`` string, and other filled lines."""
-    path = F.col("file_path")
+    path, text = F.col("file_path"), F.col("line_text")
     lines = lines.where(path.rlike(rf"\A{RESULTS_FOLDER}/[^/]+/[^/]+\.jsonl\z"))
-    parsed = js.with_json_object(lines, "members", F.col("line_text")).withColumns(
+    parsed = js.with_json_object(lines, "members", text).withColumns(
         {"experiment": F.split(path, "/")[1], "model_type": js.as_string(_field("model_type"))}
     )
-    refused = parsed.where(F.isnull("model_type") & F.col("line_text").rlike(r"\S"))
-    reason = F.when(F.isnull("members"), "not_a_json_object").otherwise("no_model_type")
-    return parsed.where(F.isnotnull("model_type")), refused.select(*lines.columns, reason.alias("reason"))
+    reason = F.when(F.isnull("members"), "not_a_json_object").otherwise("no_model_type").alias("reason")
+    refused = parsed.where(F.isnull("model_type") & text.rlike(r"\S")).select(*lines.columns, reason)
+    return parsed.where(F.isnotnull("model_type")), refused
 
 
 def result_table(results: DataFrame) -> DataFrame:
     """One flat row per result. A missing or mistyped field gives null in its own column only."""
-    sections = _with_sections(results, "test_metrics", "cv_metrics", "best_params", "feature_importance")
-
-    def number(section: str, name: str) -> Column:
-        return js.as_number(js.member(F.col(section), name))
-
-    def n_keys(section: str) -> Column:
-        return F.array_size(F.array_distinct(F.map_keys(section)))
-
-    return sections.select(
+    n_params = F.array_size(F.map_keys(_section("best_params")))
+    return results.select(
         "file_path",
         "line_no",
         "experiment",
         "model_type",
-        number("test_metrics", "r2_score").alias("test_r2"),
-        number("test_metrics", "rmse").alias("test_rmse"),
-        number("cv_metrics", "cv_r2_mean").alias("cv_r2_mean"),
-        number("members", "training_time").alias("training_time"),
+        js.as_number(_section("test_metrics")["r2_score"]).alias("test_r2"),
+        js.as_number(_section("test_metrics")["rmse"]).alias("test_rmse"),
+        js.as_number(_section("cv_metrics")["cv_r2_mean"]).alias("cv_r2_mean"),
+        js.as_number(_field("training_time")).alias("training_time"),
         js.as_string(_field("search_type")).alias("search_type"),
-        n_keys("best_params").alias("n_params"),
-        n_keys("feature_importance").alias("n_importances"),
-        holds(n_keys("best_params") > 0).alias("tuned"),
+        n_params.alias("n_params"),
+        F.array_size(F.map_keys(_section("feature_importance"))).alias("n_importances"),
+        holds(n_params > 0).alias("tuned"),
     )
 
 
 def as_runs(results: DataFrame) -> DataFrame:
     """One tracked run per result, with its ``file_path`` and ``line_no``. Only numbers become metrics."""
-    sections = _with_sections(results, *METRIC_SECTIONS, "cv_metrics", "best_params")
-
-    def entries(section: str, convert) -> Column:
-        return maps.without_nulls(F.transform_values(js.by_name(F.col(section)), lambda _, v: convert(v)))
-
-    metrics = F.map_concat(
-        *(maps.with_prefix(entries(name, js.as_number), prefix) for name, prefix in METRIC_SECTIONS.items()),
-        maps.starting_with(entries("cv_metrics", js.as_number), "cv_"),
+    entries = F.map_concat(
+        *(maps.with_prefix(maps.or_empty(_section(name)), prefix) for name, prefix in METRIC_SECTIONS.items()),
+        maps.starting_with(_section("cv_metrics"), "cv_"),
     )
-    described = {name: js.as_scalar_text(_field(name)) for name in ("model_type", "search_type", "n_features")}
-    params = F.map_concat(
-        maps.without_nulls(maps.map_of(described)),
-        maps.with_prefix(entries("best_params", js.as_scalar_text), "final_"),
+    settings = F.map_concat(
+        maps.map_of({name: _field(name) for name in ("model_type", "search_type", "n_features")}),
+        maps.with_prefix(maps.or_empty(_section("best_params")), TUNED_PREFIX),
     )
+    metrics = F.transform_values(entries, lambda _, value: js.as_number(value))
+    params = F.transform_values(settings, lambda _, value: value.try_cast("string"))
     finished_at = js.as_string(_field("finished_at"))
     tags = {"source_file": F.col("file_path"), "source_line": F.col("line_no").cast("string")}
-    return sections.select(
+    return results.select(
         F.md5(F.concat_ws("\n", "file_path", "line_no", "line_text")).alias("run_id"),
         F.col("experiment").alias("experiment_name"),
         F.concat_ws("_", "model_type", compact_time(finished_at)).alias("run_name"),
         "model_type",
         F.coalesce(parse_utc(finished_at), F.current_timestamp()).alias("start_time"),
         F.lit(True).alias("active"),
-        params.alias("params"),
-        metrics.alias("metrics"),
+        maps.without_nulls(params).alias("params"),
+        maps.without_nulls(metrics).alias("metrics"),
         maps.map_of(tags).alias("tags"),
         "file_path",
         "line_no",

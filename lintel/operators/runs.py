@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lintel.functions import maps
-from lintel.functions.columns import record, rows_of
+from lintel.functions.columns import compute_once, record, rows_of
 from lintel.functions.numbers import clamp, finite, first_match, is_constant
 from lintel.functions.text import or_default
 from lintel.operators.joins import attach
 from lintel.operators.ordering import with_position
+from lintel.session import checkpoint
 
 PRIMARY_METRIC = "test_r2_score"
 COMPARED_METRICS = (PRIMARY_METRIC, "test_rmse", "test_mae", "cv_r2_mean")
@@ -149,7 +150,7 @@ def select_best(runs: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:
     Experiments are aggregated, never sorted: the winner's rank is a count of the runs ahead of it.
     """
     by = ["experiment_name"]
-    candidates = (
+    candidates = checkpoint(
         runs.where("active")
         .select(
             *by,
@@ -182,20 +183,17 @@ def select_best(runs: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:
 
 def metric_correlation(runs: DataFrame, metrics: Sequence[str] = COMPARED_METRICS) -> DataFrame:
     """Pearson coefficients per experiment and ordered pair of metrics, over the runs that have both."""
-
-    def pair(first: str, second: str) -> Column:
-        both = metric(first).isNotNull() & metric(second).isNotNull()
-        return record(first=first, second=second, x=F.when(both, metric(first)), y=F.when(both, metric(second)))
-
-    pairs = rows_of(pair(*names) for names in combinations_with_replacement(metrics, 2))
+    names = combinations_with_replacement(metrics, 2)
+    scores = compute_once(runs.where("active"), {"scores": maps.map_of({name: metric(name) for name in metrics})})
+    first, second = F.col("first"), F.col("second")
+    x, y = F.col("scores")[first], F.col("scores")[second]
     pearson = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
     defined = ~is_constant("x") & ~is_constant("y") & finite(pearson).isNotNull()
-    first, second = F.col("first"), F.col("second")
     correlation = F.when(defined, F.when(first == second, 1.0).otherwise(clamp(pearson, -1.0, 1.0)))
     both_ways = F.array(record(metric_a=first, metric_b=second), record(metric_a=second, metric_b=first))
     return (
-        runs.where("active")
-        .select("experiment_name", pairs)
+        scores.select("experiment_name", "scores", rows_of(record(first=a, second=b) for a, b in names))
+        .withColumns({"x": F.when(y.isNotNull(), x), "y": F.when(x.isNotNull(), y)})
         .groupBy("experiment_name", first, second)
         .agg(F.count("x").alias("n"), correlation.alias("correlation"))
         .select("experiment_name", F.inline(F.array_distinct(both_ways)), "n", "correlation")

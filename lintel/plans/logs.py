@@ -35,9 +35,8 @@ def write_request_logs(
 
 def parse_log_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lift the fields of JSON log messages into columns. Any other message stays whole, as the event."""
-    return logs.with_numbers(logs.with_fields(_logs(spark, data_dir))).select(
-        "log_db", "log_id", "is_json", "event", "service", "request_id", "status_code", "duration", "housing_price"
-    )
+    fields = [*logs.TEXT_FIELDS, *logs.NUMBER_FIELDS]
+    return logs.with_fields(_logs(spark, data_dir), *fields).select("log_db", "log_id", "is_json", *fields)
 
 
 def search_logs(spark: SparkSession, data_dir: str, search: Search = Search(), limit: int | None = 10) -> DataFrame:
@@ -71,7 +70,7 @@ def prediction_drift(
     even after that day's logs have expired.
     """
     releases = sinks.Releases(spark, output_folder(spark, output_dir))
-    prices = logs.with_numbers(logs.events(_logs(spark, data_dir), {logs.SCORER: logs.COMPLETED}))
+    prices = logs.events(_logs(spark, data_dir), {logs.SCORER: logs.COMPLETED}, "housing_price")
     with releases.publish() as folder:
         days = sinks.write(drift.daily_shares(prices), f"{folder}/daily_shares")
         baseline = [1 / drift.BINS] * drift.BINS

@@ -44,6 +44,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as a Parquet table, so that Spark plans later joins with its real size."""
+    path = output_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]], parallelism: int = 8) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     inherit = inheritable_thread_target(spark)

@@ -28,8 +28,8 @@ def ingest_log_stream(
     output_dir = output_folder(spark, output_dir)
     arriving = source(spark, data_dir, "service_logs", pace).where(logs.at_least(lowest_level))
     rows = (
-        logs.with_fields(arriving)
-        .drop("fields", "is_json")
+        logs.with_fields(arriving, *logs.TEXT_FIELDS)
+        .drop("is_json")
         .withColumn("service", or_default("service", "unknown"))
         .withColumns({"log_date": utc_date("created_at"), "service_folder": logs.service_folder()})
     )

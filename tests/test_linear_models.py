@@ -249,9 +249,8 @@ def test_a_failed_trial_has_no_score_and_stops_nothing(spark, data_dir, caplog):
 
 
 def moments_of(table: np.ndarray) -> Moments:
-    covariance = np.cov(table.T, bias=True)[np.triu_indices(table.shape[1])]
-    summary = {"n": len(table), "means": table.mean(0), "lows": table.min(0), "highs": table.max(0)}
-    return Moments.from_aggregate(summary | {"covariance": covariance})
+    covariance = np.cov(table.T, bias=True)
+    return Moments(len(table), table.mean(0), covariance, table.min(0), table.max(0))
 
 
 @settings(deadline=None, max_examples=200, derandomize=True, database=None)
