@@ -31,7 +31,7 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
 
 def to_micros(seconds: Column) -> Column:
     """Seconds to the nearest microsecond; null if they aren't finite or don't fit a timestamp."""
-    nearest = (seconds * SECOND + F.signum(seconds) / 2).cast("long")  # ``round`` would go through decimal text.
+    nearest = (seconds * SECOND + F.signum(seconds) / 2).cast("long")
     return F.when(F.abs(seconds) < 2.0**62 / SECOND, nearest)
 
 
@@ -44,6 +44,12 @@ def parse_utc(text: Column) -> Column:
     return F.when(text.rlike(ISO_TIME_PATTERN), F.concat(text, F.lit("Z")).try_cast("timestamp"))
 
 
+def format_utc(time: Column | str) -> Column:
+    """The text that ``parse_utc`` reads."""
+    wall_clock = F.timestamp_add("MICROSECOND", F.unix_micros(time), F.lit("1970-01-01").cast("timestamp_ntz"))
+    return F.replace(wall_clock.cast("string"), F.lit(" "), F.lit("T"))
+
+
 def compact_time(text: Column) -> Column:
     """Zoneless ISO text rewritten like ``20250131_080509``; null if it is unreadable."""
     digits = F.translate(F.substring_index(text, ".", 1), "T -:", "__")

@@ -117,7 +117,8 @@ def register_model(registry: Registry, name: str, model: Model, run: dict, promo
     with registry.change() as folder:
         entries = sinks.write(entries, f"{folder}/fitted_models")
         sinks.write_all(versions.with_entries(stored, models, entries, archive=promote), folder)
-    return registry.ledger("fitted_models").where(F.col("run_id") == run["run_id"]).select(*versions.VERSION_KEY).first()
+    registered = registry.ledger("fitted_models").where(F.col("run_id") == run["run_id"])
+    return registered.select(*versions.VERSION_KEY).first()
 
 
 def find_version(registry: Registry, name: str, stage: str, version: int | None = None) -> Row | None:

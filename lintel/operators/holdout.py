@@ -10,8 +10,8 @@ from lintel.housing import HOLDOUT_FEATURES, HOLDOUT_TARGET
 from lintel.operators.joins import attach, spread
 from lintel.operators.versions import VERSION_KEY, resolve
 
-# A file's records are scored in tiles of this many, each together with the file's models.
-RECORDS_PER_TILE = 1024
+# A task scores at most about this many models on this many records at a time.
+TILE_SIZE = 1024
 
 
 def evaluation_plan(requests: DataFrame, versions: DataFrame, records: DataFrame) -> DataFrame:
@@ -34,26 +34,28 @@ def evaluation_plan(requests: DataFrame, versions: DataFrame, records: DataFrame
     )
 
 
-def predictions(plan: DataFrame, records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def predictions(plan: DataFrame, records: DataFrame, keep: Sequence[str] = (), tile_size: int = TILE_SIZE) -> DataFrame:
     """What every evaluable model predicts for each record of its file, with the plan's columns in ``keep``.
 
-    Many models may share one large file. Models are copied to each tile of their file rather than records to
-    each model, so the predictions are made where the tile lies and need not be shuffled.
+    Absolute errors and coverage need every such prediction, and many models may share one large file. The work
+    is therefore cut into tiles of some records by some models. Callers aggregate the predictions where they
+    are made, so they are never stored or shuffled.
     """
-    tiles = F.sequence(F.lit(0), F.floor(F.col("last_record") / RECORDS_PER_TILE))
+    record_tile, model_tiles = F.floor(F.col("record_no") / tile_size), F.ceil(F.col("n_models") / tile_size)
     models = plan.where(F.col("outcome") == "evaluated").withColumnRenamed("eval_path", "file_path")
-    models = models.withColumn("tile", F.explode(tiles))
-    tiled = records.withColumn("tile", F.floor(F.col("record_no") / RECORDS_PER_TILE))
-    key = ["file_path", "tile"]
-    terms = (F.col("weights")[index] * F.col(name) for index, name in enumerate(HOLDOUT_FEATURES))
-    return (
-        spread(models, *key)
-        .join(spread(tiled, *key).hint("merge"), key)
-        .select(
-            *VERSION_KEY,
-            *keep,
-            "record_no",
-            F.col(HOLDOUT_TARGET).alias("actual"),
-            add_up([F.col("intercept"), *terms]).alias("predicted"),
-        )
+    files = models.groupBy("file_path").agg(F.count("*").alias("n_models"))
+    models = (
+        attach(models, files, ["file_path"])
+        .withColumn("model_tile", F.pmod(F.xxhash64("model_name"), model_tiles))
+        .withColumn("record_tile", F.explode(F.sequence(F.lit(0), F.floor(F.col("last_record") / tile_size))))
+    )
+    records = (
+        attach(records, files, ["file_path"])
+        .withColumn("record_tile", record_tile)
+        .withColumn("model_tile", F.explode(F.sequence(F.lit(0), model_tiles - 1)))
     )
+    tile = ["file_path", "record_tile", "model_tile"]
+    terms = (F.col("weights")[index] * F.col(name) for index, name in enumerate(HOLDOUT_FEATURES))
+    predicted = add_up([F.col("intercept"), *terms]).alias("predicted")
+    scored = spread(models, *tile).join(spread(records, *tile).hint("merge"), tile)
+    return scored.select(*VERSION_KEY, *keep, "record_no", F.col(HOLDOUT_TARGET).alias("actual"), predicted)

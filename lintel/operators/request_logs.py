@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lintel.functions import maps
+from lintel.functions.columns import named
 from lintel.functions.numbers import first_match
-from lintel.functions.times import shifted, to_micros, utc_date
+from lintel.functions.times import format_utc, shifted, to_micros, utc_date
 from lintel.operators.calls import MAX_BODY_BYTES, with_body_class
 from lintel.operators.logs import COMPLETED, SCORER, at_least, service_folder
 
@@ -54,10 +55,9 @@ def request_log_rows(requests: DataFrame, settings: LogSettings = LogSettings())
         "error_type": F.when(failed, F.col("error_type")),
         "logged_at": F.when(incoming, F.col("ts")).otherwise(shifted("ts", to_micros(F.col("duration")))),
     }
-    extra_data = F.struct(
-        "request_id", "service", "endpoint", F.col("http_method").alias("method"), "status_code", "duration"
-    )
-    rows = requests.withColumn("seq", F.explode(F.lit([1, 2]))).withColumns(fields)
+    details = named({"method": F.col("http_method"), **{name: fields[name] for name in ("status_code", "duration")}})
+    extra_data = F.to_json(F.struct("request_id", "service", "endpoint", *details))
+    rows = requests.withColumn("seq", F.explode(F.lit([1, 2]))).withColumns(fields | {"extra_data": extra_data})
     return rows.where(at_least(settings.lowest_level)).select(
         "request_id",
         "seq",
@@ -74,7 +74,7 @@ def request_log_rows(requests: DataFrame, settings: LogSettings = LogSettings())
         "duration",
         "error_type",
         F.to_json(F.struct("request_id", "service", *fields), {"timeZone": "UTC"}).alias("message"),
-        F.to_json(extra_data).alias("extra_data"),
+        "extra_data",
         utc_date("ts").alias("log_date"),
         service_folder().alias("service_folder"),
     )
@@ -83,11 +83,10 @@ def request_log_rows(requests: DataFrame, settings: LogSettings = LogSettings())
 def scoring_log_rows(answers: DataFrame) -> DataFrame:
     """One row per priced call, in the form of the scorer's log store, so that the log jobs can read it."""
     service, event = F.lit(SCORER).alias("service"), F.lit(COMPLETED).alias("event")
-    utc = F.convert_timezone(F.current_timezone(), F.lit("UTC"), "ts")
     return answers.where("valid").select(
         F.col("message_id").alias("log_id"),
         F.lit(SCORER).alias("log_db"),
-        F.replace(utc.cast("string"), F.lit(" "), F.lit("T")).alias("logged_at"),
+        format_utc("ts").alias("logged_at"),
         F.lit("INFO").alias("log_level"),
         F.lit(f"{SCORER}-service").alias("logger_name"),
         F.to_json(F.struct(event, service, "request_id", "housing_price")).alias("message"),

@@ -9,7 +9,7 @@ from lintel.operators.logs import Search
 from lintel.operators.request_logs import LOG_PARTITIONS, LogSettings, request_log_rows
 from lintel.session import output_folder
 from lintel.sources import sinks
-from lintel.sources.files import read_document, write_document
+from lintel.sources.files import exists, read_document, write_document
 from lintel.sources.tables import read_table
 
 STANDARD_SEARCHES = {
@@ -27,9 +27,10 @@ def write_request_logs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: LogSettings = LogSettings()
 ) -> DataFrame:
     """Append an incoming row and an outgoing or error row per request to the log table, each once."""
-    rows = request_log_rows(read_table(spark, data_dir, "http_requests"), settings)
-    path = f"{output_folder(spark, output_dir)}/request_logs"
-    table = sinks.append_new(rows, path, ["request_id", "seq"], partition_by=LOG_PARTITIONS)
+    requests, path = read_table(spark, data_dir, "http_requests"), f"{output_folder(spark, output_dir)}/request_logs"
+    dates = sinks.same_dates(requests, "ts", "log_date") if exists(spark, path) else None
+    rows = request_log_rows(requests, settings)
+    table = sinks.append_new(rows, path, ["request_id", "seq"], partition_by=LOG_PARTITIONS, within=dates)
     return table.drop("extra_data", *LOG_PARTITIONS)
 
 

@@ -90,6 +90,18 @@ def active_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     return connections.active_connections(_requests(spark, data_dir))
 
 
+def service_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell whether every service is up, from the last known state of each of its instances."""
+    instances = health.last_status(read_table(spark, data_dir, "health_probes"), ["service", "instance_name"])
+    return instances.groupBy("service").agg(
+        F.bool_or("is_up").alias("is_up"),
+        F.count_if("is_up").alias("n_up"),
+        F.count_if(~F.col("is_up")).alias("n_down"),
+        F.count_if(F.isnull("is_up")).alias("n_unknown"),
+        F.max("status_at").alias("status_at"),
+    )
+
+
 def service_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the daily health and readiness of every service instance from its probes."""
     by = ["service", "instance_name", utc_date("ts").alias("probe_date")]

@@ -80,7 +80,7 @@ def apply_promotions(registry: Registry, actions: DataFrame, archive: bool = Tru
     stored = registry.versions()
     pending = registry.unhandled(actions, "promotions", "action_id")
     with registry.change() as folder:
-        outcomes = sinks.write(promotions.judge(pending, stored), f"{folder}/promotions")
+        outcomes = sinks.write(promotions.check(pending, stored), f"{folder}/promotions")
         stages = sinks.write(promotions.new_stages(outcomes, stored, archive), f"{folder}/stage_changes")
         tables = {
             "model_versions": versions.with_stages(stored, stages),
@@ -103,7 +103,7 @@ def apply_decisions(registry: Registry, actions: DataFrame) -> DataFrame:
     stored = registry.versions()
     pending = registry.unhandled(actions, "approvals", "action_id")
     with registry.change() as folder:
-        outcomes = sinks.write(approvals.judge(pending, stored), f"{folder}/approvals")
+        outcomes = sinks.write(approvals.check(pending, stored), f"{folder}/approvals")
         return sinks.write(approvals.apply(outcomes, stored), f"{folder}/model_versions")
 
 
@@ -159,7 +159,7 @@ def apply_approvals(spark: SparkSession, data_dir: str, registry_dir: str | None
 def _all_outcomes(registry: Registry, data_dir: str) -> DataFrame:
     """The outcomes of the handled approval actions, and those that the waiting ones would have."""
     pending = registry.unhandled(_queued(registry.spark, data_dir, "approval"), "approvals", "action_id")
-    outcomes, handled = approvals.judge(pending, registry.versions()), registry.ledger("approvals")
+    outcomes, handled = approvals.check(pending, registry.versions()), registry.ledger("approvals")
     return outcomes if handled is None else outcomes.unionByName(handled)
 
 

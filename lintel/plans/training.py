@@ -37,6 +37,11 @@ def district_data(spark: SparkSession, data_dir: str) -> TrainingData:
     return TrainingData.from_table(read_table(spark, data_dir, "districts"))
 
 
+def _registry(spark: SparkSession, data_dir: str, output_dir: str, registry_dir: str | None) -> Registry:
+    """The shared registry if one is named, else one of the job's own that starts empty."""
+    return Registry(spark, registry_dir, data_dir) if registry_dir else Registry(spark, f"{output_dir}/registry")
+
+
 def _terms(model: LinearModel) -> list[dict]:
     return [{"term": term, "weight": w} for term, w in (model.weights | {"intercept": model.intercept}).items()]
 
@@ -183,7 +188,7 @@ def save_load_and_score(
 ) -> DataFrame:
     """Put a ridge model into Production, load it again by name and stage, and score every district with it."""
     output_dir, districts = output_folder(spark, output_dir), read_table(spark, data_dir, "districts")
-    registry = Registry(spark, registry_dir, data_dir) if registry_dir else Registry(spark, f"{output_dir}/registry")
+    registry = _registry(spark, data_dir, output_dir, registry_dir)
     trainer, setting = LinearTrainer(TrainingData.from_table(districts)), Setting("ridge")
     with sinks.new_release(spark, output_dir) as folder:
         model, path = trainer.fit(setting), f"{folder}/model"
@@ -246,7 +251,7 @@ def train_model_suite(
         winner = next(result for result in results if result.run["model_type"] == best["model_type"])
         best |= {"run_id": winner.run["run_id"], "criteria": asdict(config.criteria), **winner.run["tags"]}
         if config.register:
-            registry = Registry(spark, registry_dir or f"{output_dir}/registry", registry_dir and data_dir)
+            registry = _registry(spark, data_dir, output_dir, registry_dir)
             version = tracking.register_model(registry, config.model_name, winner.model, winner.run, config.promote)
             best |= version.asDict()
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lintel.functions.times import utc_date
 from lintel.session import checkpoint, output_folder, run_together
 from lintel.sources import files
 from lintel.sources.tables import local_table
@@ -66,7 +67,7 @@ def append_new(
 ) -> DataFrame:
     """Append the rows whose ``key`` isn't stored yet, and return the whole table.
 
-    ``within`` narrows the search for stored keys to where they can be, such as a range of dates.
+    ``within`` narrows the search for stored keys to where they can be, such as a few dates.
     """
     spark, new = rows.sparkSession, rows
     if files.exists(spark, path):
@@ -78,11 +79,10 @@ def append_new(
     return read(spark, path, rows.schema, form).select(*rows.columns)
 
 
-def range_of(rows: DataFrame, name: str) -> Column:
-    """A filter for the range that a date or number column has in ``rows``, to prune the files of a table."""
-    low, high, nulls = rows.agg(F.min(name), F.max(name), F.count_if(F.isnull(name))).first()
-    inside = F.col(name).between(F.lit(low), F.lit(high))
-    return inside | F.isnull(name) if nulls else inside
+def same_dates(rows: DataFrame, time: str, partition: str) -> Column:
+    """A filter for the date partitions that ``rows`` fall into, for use as ``within``."""
+    dates = rows.select(utc_date(time)).distinct().collect()  # One row per calendar day.
+    return F.col(partition).isin([date for (date,) in dates])
 
 
 def newest_rows(changes: DataFrame, key: Sequence[str], revision: str) -> DataFrame:

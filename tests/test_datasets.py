@@ -188,7 +188,8 @@ def test_versioning_stores_only_what_changed(spark, data_dir, files, out):
         new, old = current.get(name), stored.get(name)
         state = "new" if not old else "deleted" if not new else "unchanged" if new == old else "modified"
         counts = {"n_lines": new and len(new), "old_lines": old and len(old)}
-        expected.append({"dataset": name, "state": state, "same_rows": new and old and sorted(new) == sorted(old)} | counts)
+        same_rows = new and old and sorted(new) == sorted(old)
+        expected.append({"dataset": name, "state": state, "same_rows": same_rows} | counts)
 
     result = rows_of(datasets.version_datasets(spark, data_dir, out))
     assert_rows(result, expected)
@@ -237,7 +238,9 @@ def test_market_profiles_are_within_their_error(spark, data_dir):
 
 def test_bracketed_quartiles_are_exact(spark):
     draw = random.Random(5)
-    rows = [(draw.lognormvariate(0, 3), draw.choice([1.0, 1.0, draw.random()]), float(n % 4), None) for n in range(40_002)]
+    rows = [
+        (draw.lognormvariate(0, 3), draw.choice([1.0, 1.0, draw.random()]), float(n % 4), None) for n in range(40_002)
+    ]
     table = spark.createDataFrame(rows, "smooth double, heavy double, steps double, empty double")
     expected = [
         {"column_name": name} | {key: float(np.quantile(values, q)) for key, q in profiling.QUARTILES.items()}

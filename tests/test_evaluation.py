@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lintel.housing import HOLDOUT_FEATURES
+from lintel.functions.columns import named
+from lintel.housing import HOLDOUT_COLUMNS, HOLDOUT_FEATURES
+from lintel.operators import holdout
 from lintel.operators.gates import Gate
 from lintel.operators.metrics import measure
 from lintel.plans import evaluation, registry
@@ -87,7 +89,8 @@ def evaluated(version: dict | None, records: list[dict]) -> dict:
 
 
 def test_latest_versions_are_evaluated_on_their_files(spark, data_dir, out):
-    records = grouped((r for r in holdout_records(file_texts(data_dir)) if r["status"] == "ok"), lambda r: r["file_path"])
+    good = [record for record in holdout_records(file_texts(data_dir)) if record["status"] == "ok"]
+    records = grouped(good, lambda record: record["file_path"])
     versions = sorted(load(data_dir, "model_versions"), key=lambda version: version["model_version"])
     latest = {v["model_name"]: v for v in versions if v["stage"] in ("None", "Staging", "Production")}
     expected = [
@@ -106,6 +109,21 @@ def test_latest_versions_are_evaluated_on_their_files(spark, data_dir, out):
         assert spark.read.parquet(release.require(part)).agg(F.sum("n")).first()[0] == sum(sizes)
 
 
+def test_tiles_give_every_model_each_record_of_its_file_once(spark):
+    file = F.when(F.col("id") % 3 == 0, "small").otherwise("large")
+    models = {"model_name": F.col("id").cast("string"), "model_version": 1, "outcome": "evaluated", "eval_path": file}
+    plan = spark.range(30).select(*named(models | {"last_record": 59, "intercept": 0.0, "weights": [1.0] * 8}))
+    values = dict.fromkeys(HOLDOUT_COLUMNS, 1.0)
+    records = spark.range(60).select(*named(values | {"file_path": file, "record_no": F.col("id")}))
+    expected = [
+        {"model_name": str(model), "record_no": record, "predicted": 8.0}
+        for model in range(30)
+        for record in range(60)
+        if (model % 3 == 0) == (record % 3 == 0)
+    ]
+    assert_rows(holdout.predictions(plan, records, tile_size=4), expected)
+
+
 def test_the_approval_job_reads_the_scores_of_a_named_version(spark, tmp_path, out):
     weights = dict.fromkeys(HOLDOUT_FEATURES, 0.0) | {"median_income": 100.0}
     model = {"model_name": "m", "created_at": at()}

@@ -36,7 +36,8 @@ def test_running_aggregates_equal_a_plain_window(lopsided, configure, by_counter
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     order, block = (["id"], counter_block("id")) if by_counter else ([F.desc("value"), "id"], None)
     earlier = Window.partitionBy("key").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    expected = lopsided.withColumns({"sum": F.zeroifnull(F.sum("value").over(earlier)), "max": F.max("id").over(earlier)})
+    expected = lopsided.withColumn("sum", F.zeroifnull(F.sum("value").over(earlier)))
+    expected = expected.withColumn("max", F.max("id").over(earlier))
     assert_rows(with_earlier(lopsided, ["key"], order, {"sum": F.col("value")}, {"max": F.col("id")}, block), expected)
 
 
@@ -69,7 +70,8 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir):
 def test_normal_quantiles_hold_far_into_the_tails(spark):
     draw = random.Random(11)
     levels = [draw.random() for _ in range(200)] + [10.0**-power for power in range(1, 30)] + [0.5, 1 - 1e-15]
-    table = spark.createDataFrame([(level,) for level in levels], "p double").withColumn("z", normal_quantile(F.col("p")))
+    table = spark.createDataFrame([(level,) for level in levels], "p double")
+    table = table.withColumn("z", normal_quantile(F.col("p")))
     assert_rows(table, [{"p": level, "z": NormalDist().inv_cdf(level)} for level in levels], "p", tolerance=1e-14)
 
 

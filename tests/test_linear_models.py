@@ -126,7 +126,8 @@ def test_collinear_features_share_their_weight_and_constant_ones_get_none(spark,
 )
 def test_penalty_paths(spark, data_dir, train, held_out, job, model_type, powers):
     expected = [
-        {"alpha": 10.0**power, "term": term, "weight": w, "test_r2": fit.r2(*held_out), "test_rmse": fit.rmse(*held_out)}
+        {"alpha": 10.0**power, "term": term, "weight": w}
+        | {"test_r2": fit.r2(*held_out), "test_rmse": fit.rmse(*held_out)}
         for power in powers
         for fit in [RowFit(*train, model_type, 10.0**power)]
         for term, w in fit.terms.items()

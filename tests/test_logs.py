@@ -143,7 +143,8 @@ def test_drift_is_measured_against_the_saved_first_day(spark, data_dir, parsed,
         and is_finite(row["housing_price"])
         and row["at"]
     ]
-    days = {day: np.array([r["housing_price"] for r in rows]) for day, rows in grouped(priced, lambda r: r["at"].date()).items()}
+    by_day = grouped(priced, lambda row: row["at"].date())
+    days = {day: np.array([row["housing_price"] for row in rows]) for day, rows in by_day.items()}
 
     def shares(prices: np.ndarray) -> np.ndarray:
         bins = np.clip((prices - 50000) // 195000, 0, 9).astype(int)
@@ -213,8 +214,8 @@ def test_ingestion_survives_a_restart(spark, data_dir, parsed, tmp_path):
 
 
 def test_calls_are_matched_whichever_side_arrives_first(spark, data_dir, parsed, tmp_path):
-    expected = []
-    for request_id, rows in grouped((r for r in parsed if r["request_id"] and r["at"]), lambda r: r["request_id"]).items():
+    expected, timed = [], [row for row in parsed if row["request_id"] and row["at"]]
+    for request_id, rows in grouped(timed, lambda row: row["request_id"]).items():
         received = [r["at"] for r in rows if (r["log_db"], r["event"]) == ("api", "Received prediction request")]
         handled = [r["at"] for r in rows if (r["log_db"], r["event"]) == ("predict", "Processing prediction request")]
         if received:

@@ -1,7 +1,6 @@
 """Monitoring results that SQL doesn't state, and the request and probe streams across batches and restarts."""
 
 import random
-from datetime import timedelta
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +18,18 @@ from lintel.streaming.running import Pace
 from lintel.streaming.status import service_status_stream
 from tests.duck import run_sql
 from tests.odd_rows import request
-from tests.support import add_file, assert_rows, at, distinct, grouped, is_finite, load, make_tables, rows_of, within_rank
+from tests.support import (
+    add_file,
+    assert_rows,
+    at,
+    distinct,
+    grouped,
+    is_finite,
+    load,
+    make_tables,
+    rows_of,
+    within_rank,
+)
 from tests.test_logs import MICROSECOND, half_up
 
 
@@ -48,7 +58,8 @@ def test_active_connections_match_a_count_at_every_instant(spark, data_dir):
 
 def test_latency_percentiles_are_within_their_error(spark, data_dir):
     requests = [r for r in load(data_dir, "http_requests") if r["status_code"] is not None and is_finite(r["duration"])]
-    groups = grouped(requests, lambda r: (r["ts"].replace(minute=0, second=0, microsecond=0), r["service"], r["endpoint"]))
+    hour = {"minute": 0, "second": 0, "microsecond": 0}
+    groups = grouped(requests, lambda r: (r["ts"].replace(**hour), r["service"], r["endpoint"]))
     rows = rows_of(monitoring.latency_percentiles_approx(spark, data_dir))
 
     assert len(rows) == len(groups)
@@ -142,10 +153,11 @@ def test_quotas_carry_across_batches_and_expired_windows_are_forgotten(spark, ar
 
     assert set(expected["outcome"].to_pylist()) == {"allowed", "limited", "late"}
     assert_rows(decisions, expected)
-    assert spark.read.parquet(sinks.Releases(spark, f"{out}/decisions").require("hits")).where("state = 'open'").count() == 1
+    last_batch = spark.read.parquet(sinks.Releases(spark, f"{out}/decisions").require("hits"))
+    assert last_batch.where("state = 'open'").count() == 1
 
 
 def test_status_does_not_depend_on_arrival_order(spark, data_dir, tmp_path):
-    probes = load(data_dir, "health_probes")
-    status, inbox = in_batches(service_status_stream, spark, [probes[n::3] for n in range(3)], tmp_path, "health_probes")
+    parts = [load(data_dir, "health_probes")[n::3] for n in range(3)]
+    status, inbox = in_batches(service_status_stream, spark, parts, tmp_path, "health_probes")
     assert_rows(status, run_sql("service_status_stream", inbox))

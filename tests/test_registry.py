@@ -50,7 +50,7 @@ def test_promotions_among_many_production_versions(spark, archive, steps_per_pas
         for number in range(1500)
     ]
     stored = local_table(spark, versions, SCHEMAS["model_versions"])
-    outcomes = promotions.judge(local_table(spark, actions, SCHEMAS["registry_actions"]), stored)
+    outcomes = promotions.check(local_table(spark, actions, SCHEMAS["registry_actions"]), stored)
     assert_rows(promotions.new_stages(outcomes, stored, archive, steps_per_pass), replayed(versions, actions, archive))
 
 
@@ -75,7 +75,8 @@ def small(spark, tmp_path) -> str:
         registered_models=[model],
         model_versions=[model | {"model_version": n, "stage": s, "tags": {"a": "b"}} for n, s in stages.items()],
         training_runs=[
-            {"run_id": "r", "experiment_name": "m", "start_time": at(), "active": True, "metrics": {"test_r2_score": 0.5}}
+            {"run_id": "r", "experiment_name": "m", "start_time": at(), "active": True}
+            | {"metrics": {"test_r2_score": 0.5}}
         ],
         registry_actions=[
             action(1, "approval", 2, decision="approve"),

@@ -186,7 +186,8 @@ def test_responses_hold_either_data_or_an_error(spark, data_dir, calls, served):
             assert response == {"error": {"code": "VALIDATION_ERROR"}}
         elif call["request_kind"] == "predict":
             assert (row["status_code"], row["shape"], row["error_code"]) == (200, "price", None)
-            assert response == {"data": {"housingPrice": pytest.approx(priced(call)["housing_price"]), "accuracy": 0.85}}
+            price = pytest.approx(priced(call)["housing_price"])
+            assert response == {"data": {"housingPrice": price, "accuracy": 0.85}}
         else:
             assert (row["status_code"], row["shape"], row["error_code"]) == (200, "predictions", None)
             assert response["data"].pop("request_id") == (call["request_id"] or f"generated-{call['message_id']}")

@@ -12,7 +12,6 @@ from lintel.models import spaces, suite, tracking
 from lintel.models.search import AdaptiveSampler, Budget, RandomSampler, search_in_waves
 from lintel.models.settings import TREE_TYPES, Setting, Trial, best_of
 from lintel.models.suite import SuiteConfig
-from lintel.models.trees import TreeTrainer
 from lintel.plans import training, tuning
 from lintel.sources import sinks
 from lintel.sources.registry import Registry
@@ -67,8 +66,10 @@ def test_ensembles_are_accurate_repeatable_and_blind_to_test_targets(spark, plan
 
     (run,) = load(out, "training_runs")
     loaded = tracking.load_model(spark, run["tags"]["model_path"])
-    assert_rows(loaded.predict(read_table(spark, planted, "districts")), [*expected, {"row_id": -1, "prediction": None}])
-    assert sorted(FEATURES, key=lambda name: run["metrics"][f"feature_importance_{name}"])[-2:] == ["latitude", "med_inc"]
+    scored = loaded.predict(read_table(spark, planted, "districts"))
+    assert_rows(scored, [*expected, {"row_id": -1, "prediction": None}])
+    ranked = sorted(FEATURES, key=lambda name: -run["metrics"][f"feature_importance_{name}"])
+    assert ranked[:2] == ["med_inc", "latitude"]
 
 
 def test_importances_find_the_planted_signal(spark, planted):
@@ -128,7 +129,8 @@ def test_the_adaptive_sampler_learns_from_earlier_trials():
         return [Trial(s, {0: -((s["n_trees"] / 250 - 0.8) ** 2) - (s["subsample"] / 0.4 - 2) ** 2}) for s in settings]
 
     def later_trials(sampler) -> list[Trial]:
-        return [trial for wave in search_in_waves(bowl, sampler("gradient_boosting"), Budget(), 2) for trial in wave][50:]
+        waves = search_in_waves(bowl, sampler("gradient_boosting"), Budget(), 2)
+        return [trial for wave in waves for trial in wave][50:]
 
     adaptive, blind = later_trials(AdaptiveSampler), later_trials(RandomSampler)
     assert np.mean([trial.mean for trial in adaptive]) > np.mean([trial.mean for trial in blind])
@@ -164,7 +166,8 @@ def test_the_suite_selects_records_and_registers_and_skips_a_failure(spark, plan
 
 
 def test_the_quick_criteria_reward_few_settings(spark):
-    scores = {"ridge": ({"alpha": 1}, 0.6), "lasso": ({"alpha": 1}, 0.39), "elastic": ({"alpha": 1, "l1_ratio": 1}, 0.64)}
+    one, two = {"alpha": 1}, {"alpha": 1, "l1_ratio": 1}
+    scores = {"ridge": (one, 0.6), "lasso": (one, 0.39), "elastic": (two, 0.64)}
     results = [
         suite.Result([Trial(Setting(name, params), {0: r2})], None, {"metrics": {"test_r2_score": r2}})
         for name, (params, r2) in scores.items()
