@@ -27,11 +27,11 @@ from lintel.plans import (
 )
 from lintel.session import build_session
 from lintel.sources import sinks
-from lintel.streaming import dashboard, limiter, scoring, status
+from lintel.streaming import alerts, dashboard, limiter, scoring, status
 from lintel.streaming import logs as log_streams
 
 _BATCH = (datasets, training, tuning, experiments, evaluation, registry, serving, logs, monitoring, lifecycle)
-_STREAMS = (scoring, log_streams, dashboard, limiter, status)
+_STREAMS = (scoring, log_streams, dashboard, alerts, limiter, status)
 
 # A job is a public function of these modules that starts with the session and the data folder.
 JOBS: dict[str, Callable[..., DataFrame]] = {

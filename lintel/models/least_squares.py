@@ -62,7 +62,8 @@ class Moments:
         n, gap = self.n + other.n, other.means - self.means
         own, added = self.n / n, other.n / n
         covariance = own * self.covariance + added * other.covariance + own * added * np.outer(gap, gap)
-        lows, highs = np.minimum(self.lows, other.lows), np.maximum(self.highs, other.highs)
+        lows = np.minimum(self.lows, other.lows)
+        highs = np.maximum(self.highs, other.highs)
         return self._exact_constants(n, self.means + added * gap, covariance, lows, highs)
 
     def fit(self, l1: float = 0.0, l2: float = 0.0, max_iterations: int = MAX_ITERATIONS) -> Fit:

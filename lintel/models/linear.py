@@ -134,7 +134,8 @@ class LinearTrainer:
     def _solve(rows: Moments | None, setting: Setting) -> Fit:
         if rows is None:
             raise ValueError("There are no usable train rows to fit on.")
-        alpha, ratio = setting.values.get("alpha", 0.0), setting.values.get("l1_ratio", 1.0)
+        alpha = setting.values.get("alpha", 0.0)
+        ratio = setting.values.get("l1_ratio", 1.0)
         if not (alpha >= 0 and 0 <= ratio <= 1):
             raise ValueError("alpha must not be negative, and l1_ratio must lie from 0 to 1.")
         if setting.model_type == "ridge":

@@ -87,7 +87,7 @@ def record_trials(spark: SparkSession, trials: Iterable[tuple[int, Trial]], fold
         for number, trial in trials
     )
     table = local_table(spark, rows, SCHEMAS["tuning_trials"])
-    table.coalesce(1).write.mode("append").parquet(table_path(folder, "tuning_trials"))
+    sinks.append(table.coalesce(1), table_path(folder, "tuning_trials"))
 
 
 def load_model(spark: SparkSession, folder: str) -> Model:

@@ -38,7 +38,8 @@ def with_silent_periods(periods: DataFrame) -> DataFrame:
 
 def fired(periods: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """One row per period, service and rule that fires. A silent period can only have too little traffic."""
-    latency, traffic = F.when(F.col("n") > 0, 1000 * bucket_quantile(0.95)), F.col("n") / WINDOW_MINUTES
+    latency = F.when(F.col("n") > 0, 1000 * bucket_quantile(0.95))
+    traffic = F.col("n") / WINDOW_MINUTES
     rules = [
         record(rule="latency", observed=latency, threshold=float(thresholds.max_latency_ms)),
         record(rule="errors", observed=error_pct(), threshold=float(thresholds.max_error_pct)),

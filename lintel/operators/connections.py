@@ -33,7 +33,8 @@ def active_connections(requests: DataFrame) -> DataFrame:
     levels = with_earlier(seconds, ["service"], ["second"], {"carried": change}, block=counter_block("second"))
 
     # Requests that close exactly as a minute starts are not open in it.
-    carried, minute_start = F.col("carried"), period_start("first_at", MINUTE)
+    carried = F.col("carried")
+    minute_start = period_start("first_at", MINUTE)
     peak = F.greatest(carried + F.col("rise"), F.when(F.col("first_at") > minute_start, carried))
     return levels.groupBy("service", minute_start.alias("minute_start")).agg(
         F.sum("opened").alias("n_opened"),

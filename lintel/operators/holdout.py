@@ -41,7 +41,8 @@ def predictions(plan: DataFrame, records: DataFrame, keep: Sequence[str] = (), t
     is therefore cut into tiles of some records by some models. Callers aggregate the predictions where they
     are made, so they are never stored or shuffled.
     """
-    record_tile, model_tiles = F.floor(F.col("record_no") / tile_size), F.ceil(F.col("n_models") / tile_size)
+    record_tile = F.floor(F.col("record_no") / tile_size)
+    model_tiles = F.ceil(F.col("n_models") / tile_size)
     models = plan.where(F.col("outcome") == "evaluated").withColumnRenamed("eval_path", "file_path")
     files = models.groupBy("file_path").agg(F.count("*").alias("n_models"))
     models = (

@@ -74,7 +74,8 @@ def events(logs: DataFrame, wanted: dict[str, str], *fields: str) -> DataFrame:
 
     A message that neither contains the event's text nor has an escape in it is never parsed.
     """
-    event, message = first_match((F.col("log_db") == store, e) for store, e in wanted.items()), F.col("message")
+    event = first_match((F.col("log_db") == store, e) for store, e in wanted.items())
+    message = F.col("message")
     likely = logs.where(F.col("log_db").isin(*wanted) & (message.contains(event) | message.contains("\\")))
     found = with_fields(likely, "event", *fields).where(F.col("event") == event)
     return found.withColumn("at", parse_utc(F.col("logged_at"))).where(F.isnotnull("at"))
@@ -121,7 +122,9 @@ def summary(logs: DataFrame) -> DataFrame:
 
 def traces(logs: DataFrame) -> DataFrame:
     """Every request id's path through both stores. One aggregation covers both, so no join is needed."""
-    front, scorer, at = F.col("log_db") == FRONT, F.col("log_db") == SCORER, F.col("at")
+    front = F.col("log_db") == FRONT
+    scorer = F.col("log_db") == SCORER
+    at = F.col("at")
     rows = with_fields(logs.where(front | scorer), "request_id", "status_code").where(F.col("request_id") != "")
     seen_in = F.when(~F.bool_or(scorer), "api_only").when(~F.bool_or(front), "predict_only").otherwise("both")
     answered = F.when(front & F.isnotnull("status_code"), F.col("log_id"))

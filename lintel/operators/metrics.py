@@ -34,7 +34,9 @@ def measure(
     ``mape`` is null if any actual value is 0, and ``coverage`` is the percentage of predictions within
     ``bounds``. ``extra`` adds aggregates of the caller's own, each a function of actual and predicted.
     """
-    actual, predicted, error = F.col("actual"), F.col("predicted"), residual()
+    actual = F.col("actual")
+    predicted = F.col("predicted")
+    error = residual()
     n, n_zero = F.count("*"), F.count_if(actual == 0)
     mse, max_error = F.avg(error * error), F.max(F.abs(error))
 

@@ -57,7 +57,8 @@ def with_earlier(
     earlier_rows = Window.partitionBy("_block").orderBy(*order).rowsBetween(*earlier)
     columns = {}
     for name, (fold, value) in measures.items():
-        inside, outside = fold(value).over(earlier_rows), F.col(f"_carried_{name}")
+        inside = fold(value).over(earlier_rows)
+        outside = F.col(f"_carried_{name}")
         columns[name] = (
             F.zeroifnull(inside) + F.zeroifnull(outside) if name in sums else F.greatest(inside, outside)
         )

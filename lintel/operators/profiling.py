@@ -82,7 +82,8 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     def quartile(q: float) -> Column:
         position = (F.col("n") - 1) * q
-        low, high = value_at(F.floor(position)), value_at(F.ceil(position))
+        low = value_at(F.floor(position))
+        high = value_at(F.ceil(position))
         return low + (high - low) * (position - F.floor(position))
 
     quartiles = ranked.groupBy("column_name", "n").agg(*(quartile(q).alias(n) for n, q in QUARTILES.items()))

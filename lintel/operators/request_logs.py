@@ -42,7 +42,8 @@ def request_log_rows(requests: DataFrame, settings: LogSettings = LogSettings())
     }
     requests = with_body_class(requests.withColumns(loggable).dropDuplicates(["request_id"]), settings.max_body_bytes)
 
-    incoming, failed = F.col("seq") == 1, (F.col("seq") == 2) & F.isnotnull("error_type")
+    incoming = F.col("seq") == 1
+    failed = (F.col("seq") == 2) & F.isnotnull("error_type")
     event = first_match([(incoming, "Incoming request"), (failed, "Request processing error")], "Outgoing response")
     fields = {
         "logger_name": F.concat("service", F.lit("-middleware")),
@@ -82,7 +83,8 @@ def request_log_rows(requests: DataFrame, settings: LogSettings = LogSettings())
 
 def scoring_log_rows(answers: DataFrame) -> DataFrame:
     """One row per priced call, in the form of the scorer's log store, so that the log jobs can read it."""
-    service, event = F.lit(SCORER).alias("service"), F.lit(COMPLETED).alias("event")
+    service = F.lit(SCORER).alias("service")
+    event = F.lit(COMPLETED).alias("event")
     return answers.where("valid").select(
         F.col("message_id").alias("log_id"),
         F.lit(SCORER).alias("log_db"),

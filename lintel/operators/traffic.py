@@ -148,7 +148,8 @@ def prediction_counters(requests: DataFrame) -> DataFrame:
     scoring = (F.col("http_method") == "POST") & F.col("endpoint").isin(
         *PRICE_ROUTES, *INFERENCE_ROUTES, *INTERNAL_ROUTES
     )
-    succeeded, failed = scoring & (status == 200), scoring & status.between(500, 599)
+    succeeded = scoring & (status == 200)
+    failed = scoring & status.between(500, 599)
     took = F.col("took")
     return (
         answered(requests)

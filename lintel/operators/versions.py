@@ -16,7 +16,10 @@ VERSION_KEY = ["model_name", "model_version"]
 ACTION_ORDER = ["acted_at", "action_id"]
 
 # Stages. "None" is the text that a new version starts with, not a null.
-UNSTAGED, STAGING, PRODUCTION, ARCHIVED = "None", "Staging", "Production", "Archived"
+UNSTAGED = "None"
+STAGING = "Staging"
+PRODUCTION = "Production"
+ARCHIVED = "Archived"
 LIVE_STAGES = (UNSTAGED, STAGING, PRODUCTION)
 APPROVED_STAGES = (PRODUCTION, STAGING)
 
@@ -30,7 +33,9 @@ def queued(actions: DataFrame, kind: str) -> DataFrame:
 
 def heads(versions: DataFrame) -> DataFrame:
     """Per model: its highest version in any stage, its latest live one, and the one to deploy."""
-    stage, latest, production = F.col("stage"), F.col("latest_version"), F.col(PRODUCTION)
+    stage = F.col("stage")
+    latest = F.col("latest_version")
+    production = F.col(PRODUCTION)
     highest = versions.groupBy("model_name").agg(
         F.max("model_version").alias("highest_version"),
         *(F.max(F.when(stage == name, F.col("model_version"))).alias(name) for name in LIVE_STAGES),
@@ -124,7 +129,8 @@ def number_entries(entries: DataFrame, versions: DataFrame, models: DataFrame, o
     stored = heads(versions).select("model_name", "highest_version", "production_version")
     numbered = with_position(entries, "entry_no", ["model_name"], order)
     numbered = attach(numbered, stored.join(known, "model_name", "full"), ["model_name"])
-    version, is_first = F.zeroifnull("highest_version") + F.col("entry_no"), F.col("entry_no") == 1
+    version = F.zeroifnull("highest_version") + F.col("entry_no")
+    is_first = F.col("entry_no") == 1
     return numbered.select(
         *entries.columns,
         version.alias("model_version"),

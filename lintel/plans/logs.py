@@ -27,7 +27,8 @@ def write_request_logs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: LogSettings = LogSettings()
 ) -> DataFrame:
     """Append an incoming row and an outgoing or error row per request to the log table, each once."""
-    requests, path = read_table(spark, data_dir, "http_requests"), f"{output_folder(spark, output_dir)}/request_logs"
+    requests = read_table(spark, data_dir, "http_requests")
+    path = f"{output_folder(spark, output_dir)}/request_logs"
     dates = sinks.same_dates(requests, "ts", "log_date") if exists(spark, path) else None
     rows = request_log_rows(requests, settings)
     table = sinks.append_new(rows, path, ["request_id", "seq"], partition_by=LOG_PARTITIONS, within=dates)

@@ -65,7 +65,9 @@ def register_best_models(
 ) -> DataFrame:
     """Register every experiment's best run and promote it, archiving the version that it replaces."""
     registry = Registry(spark, registry_dir, data_dir)
-    stored, models, tracked = registry.versions(), registry.models(), read_table(spark, data_dir, "training_runs")
+    stored = registry.versions()
+    models = registry.models()
+    tracked = read_table(spark, data_dir, "training_runs")
     winners = registry.unhandled(runs.select_best(tracked, criteria), "best_models", "run_id")
     entries = versions.winner_registrations(winners, tracked, stored, models)
     with registry.change() as folder:
@@ -159,7 +161,8 @@ def apply_approvals(spark: SparkSession, data_dir: str, registry_dir: str | None
 def _all_outcomes(registry: Registry, data_dir: str) -> DataFrame:
     """The outcomes of the handled approval actions, and those that the waiting ones would have."""
     pending = registry.unhandled(_queued(registry.spark, data_dir, "approval"), "approvals", "action_id")
-    outcomes, handled = approvals.check(pending, registry.versions()), registry.ledger("approvals")
+    outcomes = approvals.check(pending, registry.versions())
+    handled = registry.ledger("approvals")
     return outcomes if handled is None else outcomes.unionByName(handled)
 
 
@@ -194,12 +197,14 @@ def check_deployments(
     With ``model_name``, one deployment is checked in place of the queue: of ``model_version`` or else the
     latest version, with the probes of ``action_id``.
     """
-    output_dir, actions = output_folder(spark, output_dir), read_table(spark, data_dir, "registry_actions")
+    output_dir = output_folder(spark, output_dir)
+    actions = read_table(spark, data_dir, "registry_actions")
     requests = versions.queued(actions, "deploy").select("action_id", *VERSION_KEY)
     if model_name is not None:
         request = {"action_id": action_id, "model_name": model_name, "model_version": model_version}
         requests = local_table(spark, [request], requests.schema)
-    stored, probes = Registry(spark, registry_dir, data_dir).versions(), read_table(spark, data_dir, "health_probes")
+    stored = Registry(spark, registry_dir, data_dir).versions()
+    probes = read_table(spark, data_dir, "health_probes")
     checked = checkpoint(health.check_deployments(requests, stored, actions, probes))
 
     outputs = {"deployments": checked.where("passed"), "refused_deployments": checked.where("NOT passed")}

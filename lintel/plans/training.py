@@ -56,12 +56,14 @@ def fit_linear(spark: SparkSession, data_dir: str, output_dir: str | None = None
     schema = """
         term string, weight double, weight_rank int, n_train bigint, n_test bigint,
         train_r2 double, test_r2 double, test_rmse double, test_mae double"""
-    output_dir, data = output_folder(spark, output_dir), district_data(spark, data_dir)
+    output_dir = output_folder(spark, output_dir)
+    data = district_data(spark, data_dir)
     trainer, setting = LinearTrainer(data), Setting("linear")
     if trainer.train is None:
         return local_table(spark, [], schema)
 
-    model, (trial,) = trainer.fit(setting), trainer.cross_validate([setting])
+    model = trainer.fit(setting)
+    (trial,) = trainer.cross_validate([setting])
     metrics = tracking.split_metrics(model.predict(data.rows), data)
     with sinks.new_release(spark, output_dir) as folder:
         model.save(spark, f"{folder}/model")
@@ -114,7 +116,8 @@ def fit_ridge_per_market(
 
 
 def _fit_trees(spark: SparkSession, data_dir: str, output_dir: str | None, setting: Setting) -> DataFrame:
-    output_dir, data = output_folder(spark, output_dir), district_data(spark, data_dir)
+    output_dir = output_folder(spark, output_dir)
+    data = district_data(spark, data_dir)
     model = TreeTrainer(data).fit(setting)
     predictions = model.predict(data.rows).select("row_id", "split", TARGET, "prediction")
     with sinks.new_release(spark, output_dir) as folder:
@@ -187,9 +190,11 @@ def save_load_and_score(
     model_name: str = "district_ridge",
 ) -> DataFrame:
     """Put a ridge model into Production, load it again by name and stage, and score every district with it."""
-    output_dir, districts = output_folder(spark, output_dir), read_table(spark, data_dir, "districts")
+    output_dir = output_folder(spark, output_dir)
+    districts = read_table(spark, data_dir, "districts")
     registry = _registry(spark, data_dir, output_dir, registry_dir)
-    trainer, setting = LinearTrainer(TrainingData.from_table(districts)), Setting("ridge")
+    trainer = LinearTrainer(TrainingData.from_table(districts))
+    setting = Setting("ridge")
     with sinks.new_release(spark, output_dir) as folder:
         model, path = trainer.fit(setting), f"{folder}/model"
         model.save(spark, path)

@@ -5,6 +5,7 @@
 * Tables whose rows *change* are appended to as well, and read through ``newest_rows``.
 """
 
+import secrets
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from functools import partial
@@ -57,6 +58,13 @@ def read_or_empty(spark: SparkSession, path: str, schema: str | StructType, form
     return read(spark, path, schema, form) if files.exists(spark, path) else local_table(spark, [], schema)
 
 
+def append(rows: DataFrame, path: str, form: str = "parquet", partition_by: Sequence[str] = ()) -> None:
+    # Hadoop commits all task output that it finds under the job's attempt number, which is 0 for every Spark
+    # job. A number of its own keeps this write from publishing what a killed job left behind.
+    attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+    rows.write.save(path, form, "append", list(partition_by), **_WRITE_OPTIONS[form], **attempt)
+
+
 def append_new(
     rows: DataFrame,
     path: str,
@@ -75,7 +83,7 @@ def append_new(
         if within is not None:
             stored = stored.where(within)
         new = rows.join(stored, [rows[name].eqNullSafe(stored[name]) for name in key], "left_anti")
-    new.write.save(path, form, "append", list(partition_by), **_WRITE_OPTIONS[form])
+    append(new, path, form, partition_by)
     return read(spark, path, rows.schema, form).select(*rows.columns)
 
 

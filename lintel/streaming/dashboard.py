@@ -1,73 +1,45 @@
-"""Dashboard metrics and alerts from the request stream.
+"""Dashboard metrics from the request stream.
 
-The stream keeps counters per period and service under a watermark, and appends each change to a counter
-table. Counters only grow, so the row with the highest count is the current one and a replayed batch does no
-harm. Metrics and alerts are derived from that small table.
-
-Files must come in order of ``arrived_at``. The watermark then never drops a request that is on time.
+Every batch is reduced to counters per minute and service, which are stored under the batch's id. Counters add
+up, so the windows that a batch touches are recomputed from that small table, in whatever order requests come.
+A window's count only grows, which makes the row with the highest count its current one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lintel.functions.times import MINUTE, period_no, period_start, shifted
-from lintel.operators import alerts, traffic
-from lintel.operators.alerts import Thresholds
+from lintel.functions.times import MINUTE, period_no
+from lintel.operators import traffic
 from lintel.operators.traffic import COUNTERS, WINDOW_MINUTES
 from lintel.session import checkpoint, output_folder
 from lintel.sources import sinks
-from lintel.streaming.running import LATENESS_MINUTES, Pace, is_late, run, source
+from lintel.streaming.running import Pace, is_late, run, source, with_batch_id
 
 WINDOW_KEY = ["window_start", "service"]
 MEASURES = ("requests_per_second", "error_pct", "violations_per_second", "p50", "p95")
 
-_COUNTER_KEY = [*WINDOW_KEY, "clock"]
-_COUNTERS = "window_start timestamp, service string, clock timestamp, last_arrival timestamp, " + ", ".join(
-    f"{name} bigint" for name in COUNTERS
-)
-_METRICS = "window_start timestamp, service string, n_late bigint, n_requests bigint, " + ", ".join(
-    f"{name} double" for name in MEASURES
-)
+_METRICS = """
+    window_start timestamp, service string, n_late bigint, n_requests bigint,
+    requests_per_second double, error_pct double, violations_per_second double, p50 double, p95 double"""
 _LATE_ROWS = "request_id string, ts timestamp, arrived_at timestamp, service string, status_code int, duration double"
 
 
-def counter_stream(requests: DataFrame, minutes: int) -> DataFrame:
-    """Running counters of the on-time requests, per period of ``minutes`` and service.
-
-    The watermark follows ``clock``, the earlier of a request's start and its arrival, so that one row dated in
-    the future can't push it past everything else. Nor is the clock ever before the epoch, where the watermark
-    starts. Rows with such dates are counted apart, but in their own period.
-    """
-    return (
-        traffic.answered(requests)
-        .where(~is_late())
-        .withColumn("clock", F.greatest(F.least("ts", "arrived_at"), F.timestamp_micros(F.lit(0))))
-        .withWatermark("clock", f"{LATENESS_MINUTES} minutes")
-        .groupBy(
-            F.window("clock", f"{minutes} minutes"),
-            period_start("ts", minutes * MINUTE).alias("window_start"),
-            "service",
-        )
-        .agg(F.max("arrived_at").alias("last_arrival"), *traffic.counters())
-        .select(*WINDOW_KEY, F.col("window.start").alias("clock"), "last_arrival", *COUNTERS)
-    )
-
-
-def _upsert_metrics(changed: DataFrame, output_dir: str) -> None:
-    """Store changed minute counters, and upsert the sliding windows that hold those minutes."""
-    changed = checkpoint(changed)
+def _upsert_metrics(requests: DataFrame, batch_id: int | None, output_dir: str) -> None:
+    """Count the requests of one batch, or all late ones if there is no id, and upsert the windows they touch."""
+    counted = checkpoint(with_batch_id(traffic.per_period(requests, ["service"]), batch_id))
     minute = period_no("window_start", MINUTE)
-    first, last = changed.agg(F.min(minute), F.max(minute)).first()
+    first, last = counted.agg(F.min(minute), F.max(minute)).first()
     if first is None:
         return
     ends = (F.timestamp_micros(F.lit(no * MINUTE)) for no in (first - WINDOW_MINUTES, last + WINDOW_MINUTES))
     nearby = F.col("window_start").between(*ends)
 
-    stored = sinks.append_new(changed, f"{output_dir}/minute_counters", [*_COUNTER_KEY, "n"], within=nearby)
-    minutes = sinks.newest_rows(stored.where(nearby), _COUNTER_KEY, "n")
-    minutes = minutes.withColumn("n_late", F.when(F.isnull("clock"), F.col("n")).otherwise(0))
+    key = [*WINDOW_KEY, "batch_id"]
+    stored = sinks.append_new(counted, f"{output_dir}/minute_counters", [*key, "n"], within=nearby)
+    minutes = sinks.newest_rows(stored.where(nearby), key, "n")
+    minutes = minutes.withColumn("n_late", F.when(F.isnull("batch_id"), F.col("n")).otherwise(0))
     windows = traffic.add_counters(traffic.in_every_window(minutes), ["service"], [*COUNTERS, "n_late"])
-    touched = windows.join(traffic.in_every_window(changed.select(*WINDOW_KEY)), WINDOW_KEY, "left_semi")
+    touched = windows.join(traffic.in_every_window(counted.select(*WINDOW_KEY)), WINDOW_KEY, "left_semi")
     metrics = traffic.with_dashboard_measures(touched).select(
         *WINDOW_KEY, "n_late", F.col("n").alias("n_requests"), *MEASURES
     )
@@ -85,12 +57,11 @@ def dashboard_stream(
 ) -> DataFrame:
     """Keep every service's rate, error share, violations and latency current, and set late requests aside."""
     output_dir = output_folder(spark, output_dir)
-    requests = source(spark, data_dir, "http_requests", pace)
-    late = traffic.answered(requests).where(is_late())
-    late = late.select("request_id", "ts", "arrived_at", "service", "status_code", "duration")
-    counters = counter_stream(requests, minutes=1).writeStream.outputMode("update")
+    requests = traffic.answered(source(spark, data_dir, "http_requests", pace))
+    on_time = requests.where(~is_late()).select("ts", "service", "status_code", "duration")
+    late = requests.where(is_late()).select("request_id", "arrived_at", *on_time.columns)
     writers = {
-        "metrics": counters.foreachBatch(lambda changed, _: _upsert_metrics(changed, output_dir)),
+        "metrics": on_time.writeStream.foreachBatch(lambda batch, number: _upsert_metrics(batch, number, output_dir)),
         "late_requests": late.writeStream.format("parquet").option("path", f"{output_dir}/late_requests"),
     }
     run(writers, output_dir, pace)
@@ -103,44 +74,8 @@ def late_request_backfill(
     """Let the dashboard stream catch up, then merge the late requests in and return the windows they touch."""
     output_dir = output_folder(spark, output_dir)
     dashboard_stream(spark, data_dir, output_dir, Pace(files_per_batch))
-    late = sinks.read_or_empty(spark, f"{output_dir}/late_requests", _LATE_ROWS)
-    # Counters without a clock hold the late requests. The stream never writes those, so it can't undo a repair.
-    unclocked = dict.fromkeys(("clock", "last_arrival"), F.lit(None).cast("timestamp"))
-    _upsert_metrics(traffic.per_period(late, ["service"]).withColumns(unclocked), output_dir)
+    _upsert_metrics(sinks.read_or_empty(spark, f"{output_dir}/late_requests", _LATE_ROWS), None, output_dir)
 
     repair = F.when(F.col("n_requests") > F.col("n_late"), "updated").otherwise("inserted").alias("repair")
     repaired = read_metrics(spark, output_dir).where(F.col("n_late") > 0)
     return repaired.select(*WINDOW_KEY, repair, "n_late", "n_requests", *MEASURES)
-
-
-def threshold_alerts_stream(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    thresholds: Thresholds = Thresholds(min_requests_per_minute=0.0),
-    pace: Pace = Pace(),
-) -> DataFrame:
-    """Raise latency and error alerts from the request stream, once per service, period and rule.
-
-    An alert is appended to ``alerts`` when no on-time request can reach its period any more. Periods that are
-    still open as a run ends are judged too, but into ``open_alerts``, which the next run replaces.
-    """
-    output_dir = output_folder(spark, output_dir)
-    counters_path, alerts_path = f"{output_dir}/period_counters", f"{output_dir}/alerts"
-
-    def judged(closed: bool) -> DataFrame:
-        stored = sinks.read_or_empty(spark, counters_path, _COUNTERS)
-        now = stored.agg(F.max("last_arrival")).scalar()
-        is_closed = shifted("window_start", (WINDOW_MINUTES + LATENESS_MINUTES) * MINUTE) <= now
-        counters = sinks.newest_rows(stored.where(is_closed == closed), _COUNTER_KEY, "n")
-        return alerts.fired(traffic.add_counters(counters, ["service"]), thresholds)
-
-    def raise_alerts(changed: DataFrame, _: int) -> None:
-        changed.write.mode("append").parquet(counters_path)
-        sinks.append_new(judged(closed=True), alerts_path, alerts.ALERT_KEY)
-
-    counters = counter_stream(source(spark, data_dir, "http_requests", pace), WINDOW_MINUTES)
-    run({"alerts": counters.writeStream.outputMode("update").foreachBatch(raise_alerts)}, output_dir, pace)
-    with sinks.new_release(spark, f"{output_dir}/open_alerts") as folder:
-        provisional = sinks.write(judged(closed=False), f"{folder}/alerts")
-    return sinks.read_or_empty(spark, alerts_path, provisional.schema).unionByName(provisional)

@@ -52,7 +52,9 @@ def _stored(batches: sinks.Releases, state: str) -> DataFrame:
 
 
 def _decide(new: DataFrame, batches: sinks.Releases, quota: Quota) -> None:
-    spark, arrival, lateness = batches.spark, F.unix_micros("arrived_at"), LATENESS_MINUTES * MINUTE
+    spark = batches.spark
+    arrival = F.unix_micros("arrived_at")
+    lateness = LATENESS_MINUTES * MINUTE
     earliest, latest = new.agg(F.min(arrival), F.max(arrival)).first()
     clock_path = batches.latest("clock.json")
     before = read_document(spark, clock_path)["last_arrival"] if clock_path else None

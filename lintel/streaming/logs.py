@@ -10,7 +10,7 @@ from lintel.operators.joins import attach
 from lintel.operators.request_logs import LOG_PARTITIONS
 from lintel.session import checkpoint, output_folder
 from lintel.sources import sinks
-from lintel.streaming.running import Pace, run, source
+from lintel.streaming.running import Pace, run, source, with_batch_id
 
 _MATCHES = """
     request_id string, received_at timestamp, processed_at timestamp, matched boolean, wait_micros bigint,
@@ -54,7 +54,8 @@ def request_trace_stream(
     kept in a narrow table instead, and every batch matches again just the request ids that it mentions.
     """
     output_dir = output_folder(spark, output_dir)
-    events_path, matches_path = f"{output_dir}/handoffs", f"{output_dir}/matches"
+    events_path = f"{output_dir}/handoffs"
+    matches_path = f"{output_dir}/matches"
 
     def match(batch: DataFrame, batch_id: int) -> None:
         new = checkpoint(batch.distinct())
@@ -63,8 +64,8 @@ def request_trace_stream(
         earlier = attach(stored, touched, ["request_id"]).where("touched").drop("touched")
         matches = logs.match_handoffs(earlier.unionByName(new), tolerance_seconds)
         # A replayed batch appends the same rows again, which changes neither a minimum nor the newest match.
-        matches.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(matches_path)
-        new.write.mode("append").parquet(events_path)
+        sinks.append(with_batch_id(matches, batch_id), matches_path)
+        sinks.append(new, events_path)
 
     handoffs = logs.handoff_events(source(spark, data_dir, "service_logs", pace))
     run({"handoffs": handoffs.writeStream.foreachBatch(match)}, output_dir, pace)

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lintel.functions.times import MINUTE, micros_between
@@ -30,6 +31,10 @@ def source(spark: SparkSession, data_dir: str, table: str, pace: Pace) -> DataFr
     return stream_table(spark, data_dir, table, pace.files_per_batch)
 
 
+def with_batch_id(rows: DataFrame, batch_id: int | None) -> DataFrame:
+    return rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+
+
 def run(writers: Mapping[str, DataStreamWriter], output_dir: str, pace: Pace) -> None:
     """Run the named streams side by side, each from its checkpoint in ``output_dir``. If one fails, all stop."""
     trigger = {"processingTime": f"{pace.every_seconds} seconds"} if pace.every_seconds else {"availableNow": True}

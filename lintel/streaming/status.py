@@ -1,12 +1,11 @@
 """The last known state of every service instance."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lintel.operators.health import last_status
 from lintel.session import output_folder
 from lintel.sources import sinks
-from lintel.streaming.running import Pace, run, source
+from lintel.streaming.running import Pace, run, source, with_batch_id
 
 INSTANCE_KEY = ["service", "instance_name"]
 
@@ -19,12 +18,9 @@ def service_status_stream(
     path = f"{output_dir}/status"
     states = last_status(source(spark, data_dir, "health_probes", pace), INSTANCE_KEY)
 
-    def revised(changed: DataFrame, batch_id: int) -> DataFrame:
-        return changed.withColumn("batch_id", F.lit(batch_id).cast("long"))
-
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        revised(changed, batch_id).write.mode("append").parquet(path)
+        sinks.append(with_batch_id(changed, batch_id), path)
 
     run({"status": states.writeStream.outputMode("update").foreachBatch(upsert)}, output_dir, pace)
-    changes = sinks.read_or_empty(spark, path, revised(states, 0).schema)
+    changes = sinks.read_or_empty(spark, path, with_batch_id(states, 0).schema)
     return sinks.newest_rows(changes, INSTANCE_KEY, "batch_id").drop("batch_id")

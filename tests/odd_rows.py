@@ -217,7 +217,9 @@ def registry_actions() -> list[dict]:
 
 def odd_bodies(call: dict) -> list[bytes | None]:
     """A valid call, and many near misses of it."""
-    text, first, last = json.dumps(call), next(iter(call)), list(call)[-1]
+    text = json.dumps(call)
+    first = next(iter(call))
+    last = list(call)[-1]
     values = ['"1.5"', '" -2e1 "', '"1f"', '"NaN"', '"true"', '""', '"1\\n"', "true", "false", "null", "[1]", "{}"]
     values += ["1e999", "NaN", "01", "1.", "+1", "-0", "1E2", "9" * 30, '"INLAND"', '"\\u0049SLAND"', '"inland"']
     texts = [text, f" \n{text}\t", text + "x", text + text, text + "]", f"{text},{text}", f"[{text}]", "\ufeff" + text]
@@ -294,7 +296,8 @@ def service_logs() -> list[dict]:
         {"message": message, "extra_data": extra, "request_id": "own", "service": service}
         for message, (extra, service) in itertools.product(messages, zip(extras, (None, "", "api")))
     ]
-    received, processing = "Received prediction request", "Processing prediction request"
+    received = "Received prediction request"
+    processing = "Processing prediction request"
     moments = [
         ("api", received, "edge", "00:01:00"),
         ("api", received, "edge", "00:02:00"),
@@ -320,7 +323,8 @@ def service_logs() -> list[dict]:
 
 def health_probes() -> list[dict]:
     predictions = [*ODD_NUMBERS, 49_999.9, 50_000.0, 2_000_000.0]
-    latencies, states = itertools.cycle([*ODD_NUMBERS, 999.9, 1000.0]), itertools.cycle([True, False, None])
+    latencies = itertools.cycle([*ODD_NUMBERS, 999.9, 1000.0])
+    states = itertools.cycle([True, False, None])
     rows = [
         {"ts": at(-0.000001 * (n % 2)), "instance_name": "odd", "action_id": FIRST_ID + n, "is_up": next(states)}
         | {"prediction": predictions[n % 7], "latency_ms": next(latencies)}

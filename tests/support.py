@@ -133,5 +133,6 @@ def grouped(rows, key) -> dict:
 def within_rank(value: float, values: list[float], q: float, error: float) -> bool:
     """Whether ``value`` is the q-quantile of ``values``, give or take ``error`` of the rank."""
     ordered, n = sorted(values), len(values)
-    low, high = math.floor((q - error) * n), math.ceil((q + error) * n + 1)
+    low = math.floor((q - error) * n)
+    high = math.ceil((q + error) * n + 1)
     return ordered[min(max(low, 1), n) - 1] <= value <= ordered[min(high, n) - 1]

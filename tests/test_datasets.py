@@ -30,7 +30,9 @@ def file_texts(data_dir: str) -> dict[str, list[str]]:
 def split_lines(texts: list[str]) -> list[list[str]]:
     records = []
     for text in texts:
-        line, fields, quoted = text.removeprefix("\ufeff").removesuffix("\r"), [""], False
+        line = text.removeprefix("\ufeff").removesuffix("\r")
+        fields = [""]
+        quoted = False
         for character in line:
             if character == '"':
                 quoted = not quoted
@@ -74,7 +76,8 @@ def paired_records(files: dict) -> list[dict]:
         match = re.fullmatch(r"(data/raw/([^/]+))/features\.csv", path)
         if not match or f"{match[1]}/full.csv" in files:
             continue
-        left, right = split_lines(texts), split_lines(files.get(f"{match[1]}/target.csv", []))
+        left = split_lines(texts)
+        right = split_lines(files.get(f"{match[1]}/target.csv", []))
         for number in range(1, len(left)):
             fault, values = named_fields(left[0], left[0], left[number])
             if f"{match[1]}/target.csv" not in files:
@@ -161,7 +164,8 @@ def test_inventory(spark, data_dir, files):
     expected = []
     for path, texts in files.items():
         if path.startswith("data/") and path.endswith(".csv"):
-            widths, size = list(map(len, split_lines(texts))), sum(len(text.encode()) + 1 for text in texts)
+            widths = list(map(len, split_lines(texts)))
+            size = sum(len(text.encode()) + 1 for text in texts)
             error = "empty" if not widths else "too_many_fields" if max(widths) > widths[0] else None
             shape = (None, None) if error else (len(widths) - 1, widths[0])
             sizes = {"size_bytes": size, "size_mb": round(size / 2**20, 2)}

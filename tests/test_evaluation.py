@@ -102,7 +102,8 @@ def test_latest_versions_are_evaluated_on_their_files(spark, data_dir, out):
     ]
     assert_rows(evaluation.evaluate_latest_versions(spark, data_dir, out), expected, key="model_name")
 
-    sizes, release = [row["n"] for row in expected if row["n"]], sinks.Releases(spark, out)
+    sizes = [row["n"] for row in expected if row["n"]]
+    release = sinks.Releases(spark, out)
     assert len(load(out, "training_runs")) == len(sizes)
     assert spark.read.csv(release.require("sample_predictions"), header=True).count() == sum(min(n, 100) for n in sizes)
     for part in ("residual_histogram", "error_by_bin"):

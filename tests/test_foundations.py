@@ -1,9 +1,12 @@
 """Ordering, joins, sinks, the session and the command line."""
 
 import random
+from pathlib import Path
 from statistics import NormalDist
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -89,6 +92,13 @@ def test_readers_see_only_complete_releases(spark, out):
     assert [spark.read.parquet(path).count() for path in releases.paths("part")] == [1, 3]
 
 
+def test_an_append_ignores_what_a_killed_job_left_uncommitted(spark, out):
+    left_behind = Path(out, "_temporary/0/task_202501010000_0001_m_000000")
+    left_behind.mkdir(parents=True)
+    pq.write_table(pa.table({"id": [0, 1]}), left_behind / "part-00000-killed.parquet")
+    assert_rows(sinks.append_new(spark.range(3), out, ["id"]), [{"id": number} for number in range(3)])
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -41,7 +41,8 @@ class RowFit:
 
     def __init__(self, x: np.ndarray, y: np.ndarray, model_type: str = "linear", alpha=1.0, l1_ratio=0.5):
         constant = np.ptp(x, axis=0) == 0
-        self.mean, self.std = np.where(constant, x[0], x.mean(axis=0)), np.where(constant, 1, x.std(axis=0))
+        self.mean = np.where(constant, x[0], x.mean(axis=0))
+        self.std = np.where(constant, 1, x.std(axis=0))
         z, centred, n = (x - self.mean) / self.std, y - y.mean(), len(y)
         if model_type == "linear":
             weights = np.linalg.lstsq(z, centred, rcond=1e-8)[0]
@@ -49,7 +50,9 @@ class RowFit:
             weights = np.linalg.solve(z.T @ z + alpha * np.eye(8), z.T @ centred)
         else:
             l1 = alpha * (1 if model_type == "lasso" else l1_ratio)
-            gram, pull, weights = z.T @ z / n + (alpha - l1) * np.eye(8), z.T @ centred / n, np.zeros(8)
+            gram = z.T @ z / n + (alpha - l1) * np.eye(8)
+            pull = z.T @ centred / n
+            weights = np.zeros(8)
             step = 1 / np.linalg.eigvalsh(gram)[-1]
             for _ in range(1500):
                 moved = weights - step * (gram @ weights - pull)
@@ -159,7 +162,8 @@ def test_a_registered_model_scores_like_the_fitted_one(spark, data_dir, train, o
     assert_rows(training.save_load_and_score(spark, data_dir, out), expected)
 
     session = spark.newSession()
-    registry, districts = Registry(session, f"{out}/registry"), read_table(session, data_dir, "districts")
+    registry = Registry(session, f"{out}/registry")
+    districts = read_table(session, data_dir, "districts")
     model = tracking.load_registered(registry, "district_ridge", version=1)
     scored = model.predict(districts.select(*reversed(districts.columns)))
     assert_rows(scored, [{"row_id": row["row_id"], "prediction": row["prediction"]} for row in expected])
@@ -172,7 +176,8 @@ def test_a_registered_model_scores_like_the_fitted_one(spark, data_dir, train, o
 def test_the_gate_judges_prices(spark, data_dir, train, held_out):
     fit, expected = RowFit(*train), []
     for split, (x, y) in {"train": train, "test": held_out}.items():
-        r2, mape = fit.r2(x, y), 100 * np.mean(abs(1 - fit.predict(x) / y))
+        r2 = fit.r2(x, y)
+        mape = 100 * np.mean(abs(1 - fit.predict(x) / y))
         coverage = 100 * np.mean((fit.predict(x) >= 0.5) & (fit.predict(x) <= 20))
         verdict = "APPROVE" if r2 >= 0.7 and mape <= 25 and coverage >= 95 else "REJECT"
         scores = {"rmse": 100_000 * fit.rmse(x, y), "r2": r2, "mape": mape, "coverage": coverage}
@@ -262,7 +267,8 @@ def test_descent_reaches_the_optimum_of_pooled_moments(seed, n, l1, noise):
     fit = (moments_of(table[:1]) + moments_of(table[1:])).fit(l1=l1)
 
     z = (table[:, :-1] - table[:, :-1].mean(0)) / table[:, :-1].std(0)
-    slope, kept = z.T @ (table[:, -1] - fit.intercept - z @ fit.weights) / n, fit.weights != 0
+    slope = z.T @ (table[:, -1] - fit.intercept - z @ fit.weights) / n
+    kept = fit.weights != 0
     assert fit.converged
     assert slope[kept] == pytest.approx(l1 * np.sign(fit.weights[kept]), abs=1e-8)
     assert (abs(slope[~kept]) <= l1 + 1e-8).all()

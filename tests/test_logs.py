@@ -33,7 +33,8 @@ MICROSECOND = timedelta(microseconds=1)
 def lifted(row: dict) -> dict:
     fields = json_object(row["message"]) if (row["message"] or "").startswith("{") else None
     parsed = row | {"is_json": fields is not None, "event": row["message"]}
-    fields, extras = fields or {}, json_object(row["extra_data"]) or {}
+    fields = fields or {}
+    extras = json_object(row["extra_data"]) or {}
     parsed |= {name: fields[name] for name in ("event", "service", "request_id") if isinstance(fields.get(name), str)}
     for name in ("duration", "housing_price"):
         parsed[name] = next((float(source[name]) for source in (fields, extras) if is_number(source.get(name))), None)
@@ -56,7 +57,9 @@ def parsed(data_dir) -> list[dict]:
 
 def in_three_batches(job, spark, data_dir: str, tmp_path):
     """Stream the shuffled log rows in three batches, with a restart after the first."""
-    rows, inbox, out = load(data_dir, "service_logs"), tmp_path / "inbox", str(tmp_path / "out")
+    rows = load(data_dir, "service_logs")
+    inbox = tmp_path / "inbox"
+    out = str(tmp_path / "out")
     job(spark, make_tables(inbox, service_logs=rows[::3]), out)
     for part in (1, 2):
         add_file(inbox, "service_logs", rows[part::3])
@@ -214,7 +217,8 @@ def test_ingestion_survives_a_restart(spark, data_dir, parsed, tmp_path):
 
 
 def test_calls_are_matched_whichever_side_arrives_first(spark, data_dir, parsed, tmp_path):
-    expected, timed = [], [row for row in parsed if row["request_id"] and row["at"]]
+    expected = []
+    timed = [row for row in parsed if row["request_id"] and row["at"]]
     for request_id, rows in grouped(timed, lambda row: row["request_id"]).items():
         received = [r["at"] for r in rows if (r["log_db"], r["event"]) == ("api", "Received prediction request")]
         handled = [r["at"] for r in rows if (r["log_db"], r["event"]) == ("predict", "Processing prediction request")]

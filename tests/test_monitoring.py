@@ -13,6 +13,7 @@ from lintel.plans import monitoring
 from lintel.sources import sinks
 from lintel.sources.tables import local_table
 from lintel.streaming import dashboard
+from lintel.streaming.alerts import threshold_alerts_stream
 from lintel.streaming.limiter import rate_limit_stream
 from lintel.streaming.running import Pace
 from lintel.streaming.status import service_status_stream
@@ -81,7 +82,8 @@ def test_windows_are_chained_across_blocks_and_arrow_batches(spark, configure, w
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "37"})
     draw, hits, expected = random.Random(7), [], []
     for client in range(60):
-        gaps, now = draw.choice([[0, 1], [1, 2, 3], [9, 10, 11], [0, 5, 10, 25], [1, 1, 1, 400]]), -500
+        gaps = draw.choice([[0, 1], [1, 2, 3], [9, 10, 11], [0, 5, 10, 25], [1, 1, 1, 400]])
+        now = -500
         start, count = None, 0
         for _ in range(draw.choice([1, 5, 400])):
             now += draw.choice(gaps)
@@ -127,7 +129,8 @@ def in_batches(job, spark, arrivals: list[list[dict]], tmp_path, table: str = "h
 
 
 def test_the_dashboard_and_its_repair(spark, arrivals, tmp_path, out):
-    streamed, inbox = in_batches(dashboard.dashboard_stream, spark, arrivals, tmp_path)
+    repeated = [*arrivals[:2], arrivals[2] + arrivals[0][:500]]
+    streamed, inbox = in_batches(dashboard.dashboard_stream, spark, repeated, tmp_path)
     assert_rows(streamed, run_sql("dashboard_stream", inbox))
 
     assert_rows(dashboard.late_request_backfill(spark, inbox, out), run_sql("late_request_backfill", inbox))
@@ -140,7 +143,7 @@ def test_the_dashboard_and_its_repair(spark, arrivals, tmp_path, out):
 
 
 def test_only_complete_periods_raise_lasting_alerts(spark, arrivals, tmp_path, out):
-    alerts, inbox = in_batches(dashboard.threshold_alerts_stream, spark, arrivals, tmp_path)
+    alerts, inbox = in_batches(threshold_alerts_stream, spark, arrivals, tmp_path)
 
     assert_rows(alerts, run_sql("threshold_alerts_stream", inbox))
     assert 0 < spark.read.parquet(f"{out}/alerts").count() < alerts.count()

@@ -46,7 +46,8 @@ def field_value(key: str, value):
 
 
 def checked(message: dict) -> dict:
-    kind, body = KINDS[message["endpoint"]], json_object(message["body"])
+    kind = KINDS[message["endpoint"]]
+    body = json_object(message["body"])
     values = {key: field_value(key, (body or {}).get(key)) for key in KEYS[kind]}
     errors = ["body:invalid"]
     if body is not None:
@@ -128,7 +129,8 @@ def test_prices_are_stored_once(spark, data_dir, calls, out):
 
 
 def test_the_stream_answers_each_message_once_across_restarts(spark, data_dir, calls, tmp_path, out):
-    messages, inbox = load(data_dir, "scoring_requests"), tmp_path / "inbox"
+    messages = load(data_dir, "scoring_requests")
+    inbox = tmp_path / "inbox"
     score_request_stream(spark, make_tables(inbox, scoring_requests=messages[::3]), out)
     add_file(inbox, "scoring_requests", messages[1::3] + messages[:60])
     add_file(inbox, "scoring_requests", messages[2::3])
@@ -142,7 +144,8 @@ def test_the_stream_answers_each_message_once_across_restarts(spark, data_dir, c
 def test_noise_is_normal_and_repeatable(spark, data_dir, calls):
     valid = [call for call in calls if call["valid"] and call["request_kind"] != "infer"]
     rows = rows_of(serving.score_with_noise(spark, data_dir))
-    z, slack = np.array([row["noise"] / (0.1 * abs(row["raw_price"])) for row in rows]), 1 / math.sqrt(len(rows))
+    z = np.array([row["noise"] / (0.1 * abs(row["raw_price"])) for row in rows])
+    slack = 1 / math.sqrt(len(rows))
 
     assert_rows(rows, [{"message_id": call["message_id"], "raw_price": raw_price(call)} for call in valid])
     assert all(row["housing_price"] == max(row["raw_price"] + row["noise"], 50000) for row in rows)
@@ -179,7 +182,8 @@ def test_responses_hold_either_data_or_an_error(spark, data_dir, calls, served):
 
     assert sorted(row["message_id"] for row in rows) == sorted(public)
     for row in rows:
-        call, response = public[row["message_id"]], json.loads(row["response"])
+        call = public[row["message_id"]]
+        response = json.loads(row["response"])
         if not call["valid"]:
             assert (row["status_code"], row["shape"], row["error_code"]) == (422, "error", "VALIDATION_ERROR")
             assert call["errors"][0] in response["error"].pop("message")
@@ -222,7 +226,8 @@ def test_failures_are_counted_per_hour_and_field(spark, data_dir, calls):
     for (hour, kind), group in hours.items():
         errors = Counter(error for call in group for error in call["errors"])
         for field in [*KEYS[kind], "body"]:
-            missing, invalid = errors[f"{field}:missing"], errors[f"{field}:invalid"]
+            missing = errors[f"{field}:missing"]
+            invalid = errors[f"{field}:invalid"]
             expected.append(
                 {"hour_start": hour, "request_kind": kind, "field_name": field, "n_calls": len(group)}
                 | {"n_missing": missing, "n_invalid": invalid, "failed_pct": 100 * (missing + invalid) / len(group)}

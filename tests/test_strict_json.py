@@ -37,6 +37,7 @@ def test_damaged_texts_read_as_in_python(spark):
     draw = random.Random(12)
     expected = [reading_of(text) for text in {damaged_text(draw) for _ in range(30_000)}]
     read = js.with_json_check(local_table(spark, expected, "text string"), "is_value", F.col("text"))
-    read, members = js.with_json_object(read, "members", F.col("text")), F.col("members")
+    read = js.with_json_object(read, "members", F.col("text"))
+    members = F.col("members")
     typed = {"is_object": members.isNotNull(), "lower": js.as_string(members["a"]), "upper": js.as_number(members["A"])}
     assert_rows(read.withColumns(typed).drop("members"), expected, key="text")

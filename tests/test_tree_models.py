@@ -6,12 +6,15 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import LinearRegression
 
 from lintel.housing import FEATURES
 from lintel.models import spaces, suite, tracking
+from lintel.models.linear import LinearTrainer
 from lintel.models.search import AdaptiveSampler, Budget, RandomSampler, search_in_waves
 from lintel.models.settings import TREE_TYPES, Setting, Trial, best_of
 from lintel.models.suite import SuiteConfig
+from lintel.models.trees import TreeTrainer
 from lintel.plans import training, tuning
 from lintel.sources import sinks
 from lintel.sources.registry import Registry
@@ -88,6 +91,13 @@ def test_trees_are_cross_validated_on_the_linear_folds(spark, planted):
     assert all(0.9 < fold["r2"] < 1 for fold in folds)
 
 
+def test_any_estimator_can_be_cross_validated(spark, planted):
+    data, settings = training.district_data(spark, planted), [Setting("linear")]
+    (by_mllib,) = TreeTrainer(data).cross_validate(settings, build=lambda _: LinearRegression())
+    (by_moments,) = LinearTrainer(data).cross_validate(settings)
+    assert by_mllib.fold_scores == pytest.approx(by_moments.fold_scores, abs=1e-5)
+
+
 def test_the_best_grid_setting_is_refitted_and_saved(spark, planted, out, monkeypatch):
     assert len(spaces.grid("decision_tree")) == 72
     monkeypatch.setitem(spaces.GRIDS, "decision_tree", {"max_depth": [1, 30], "min_leaf": [5], "max_features": [2, 8]})
@@ -132,7 +142,8 @@ def test_the_adaptive_sampler_learns_from_earlier_trials():
         waves = search_in_waves(bowl, sampler("gradient_boosting"), Budget(), 2)
         return [trial for wave in waves for trial in wave][50:]
 
-    adaptive, blind = later_trials(AdaptiveSampler), later_trials(RandomSampler)
+    adaptive = later_trials(AdaptiveSampler)
+    blind = later_trials(RandomSampler)
     assert np.mean([trial.mean for trial in adaptive]) > np.mean([trial.mean for trial in blind])
     assert best_of(adaptive).mean > -0.02
 
