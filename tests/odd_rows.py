@@ -212,6 +212,8 @@ def registry_actions() -> list[dict]:
             for n in range(300)
         ),
     )
+    unnumbered = {"model_name": "no versions", "decision": "approve", "actor": "someone", "acted_at": at()}
+    rows += [unnumbered | {"action_id": -1, "kind": "approval"}, unnumbered | {"action_id": -2, "kind": "deploy"}]
     return rows + rows[:40]
 
 
