@@ -151,24 +151,23 @@ def ridge_per_segment(data: TrainingData, segment: str, alpha: float = 1.0) -> D
     """A ridge model per segment with train rows: one row per term, with its weight, mean and deviation.
 
     Each task reduces its rows to moments before the shuffle, so a huge segment costs no more than a tiny one.
+    A segment whose values are too large to fit gets null weights and doesn't stop the others.
     """
     terms = [*data.features, "intercept"]
-    solved = StructType([data.rows.schema[segment]])
-    for field in StructType.fromDDL("n_train long, n_test long, test_rmse double, terms array<array<double>>"):
-        solved.add(field)
+    outputs = StructType.fromDDL("n_train long, n_test long, test_rmse double, terms array<array<double>>")
+    solved = StructType([data.rows.schema[segment], *outputs])
     arrow_schema = to_arrow_schema(solved)
 
     def solve_one(row: dict) -> dict:
         train = Moments.from_columns(row["train"])
         test = row["test"] and Moments.from_columns(row["test"])
-        fit = train.fit(l2=alpha / train.n)
-        return {
-            segment: row[segment],
-            "n_train": train.n,
-            "n_test": test.n if test else 0,
-            "test_rmse": math.sqrt(test.mse(fit)) if test else None,
-            "terms": [*zip(fit.weights, fit.means, fit.scales), (fit.intercept, None, None)],
-        }
+        sizes = {segment: row[segment], "n_train": train.n, "n_test": test.n if test else 0}
+        try:
+            fit = train.fit(l2=alpha / train.n)
+        except ValueError:
+            return sizes | {"terms": [None] * len(terms)}
+        values = [*zip(fit.weights, fit.means, fit.scales), (fit.intercept, None, None)]
+        return sizes | {"terms": values, "test_rmse": math.sqrt(test.mse(fit)) if test else None}
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -8,6 +8,8 @@ the state store, lets ``with_windows`` spread a busy client over many tasks.
 Files must come in order of ``arrived_at``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from lintel.sources.files import read_document, write_document
 from lintel.sources.tables import local_table
 from lintel.streaming.running import LATENESS_MINUTES, Pace, is_late, run, source
 
+_CLOCK = "_last_arrival.json"
 _HIT_COLUMNS = ["request_id", "client", "endpoint", "ts", "arrived_at"]
 _DECISIONS = """
     request_id string, client string, endpoint string, ts timestamp, arrived_at timestamp,
@@ -34,50 +37,50 @@ def rate_limit_stream(
     batches = sinks.Releases(spark, f"{output_dir}/decisions")
 
     def decide(batch: DataFrame, batch_id: int) -> None:
-        if len(batches.paths("hits")) <= batch_id:  # Otherwise this batch is complete and only replayed.
-            _decide(checkpoint(batch.distinct()), batches, quota)
+        done = batches.paths("hits")
+        if len(done) <= batch_id:  # Otherwise this batch is complete and only replayed.
+            with batches.publish() as folder:
+                _decide(checkpoint(batch.distinct()), done, f"{folder}/hits", quota)
 
     hits = limiter.hits(source(spark, data_dir, "http_requests", pace)).select(*_HIT_COLUMNS)
     run({"limiter": hits.writeStream.foreachBatch(decide)}, output_dir, pace)
-    decisions = _stored(batches, "settled").unionByName(_stored(batches, "open"))
-    return decisions.select("request_id", "outcome", "window_start", "hit_no")
+    return _decisions(spark, batches.paths("hits")).select("request_id", "outcome", "window_start", "hit_no")
 
 
-def _stored(batches: sinks.Releases, state: str) -> DataFrame:
-    """The settled decisions of all batches, or the open ones of the last."""
-    spark, paths = batches.spark, batches.paths("hits")
-    paths = paths[-1:] if state == "open" else paths
+def _read(spark: SparkSession, paths: Sequence[str], state: str) -> DataFrame:
     rows = spark.read.schema(_DECISIONS).parquet(*paths) if paths else local_table(spark, [], _DECISIONS)
     return rows.where(F.col("state") == state)
 
 
-def _decide(new: DataFrame, batches: sinks.Releases, quota: Quota) -> None:
-    spark = batches.spark
-    arrival = F.unix_micros("arrived_at")
+def _decisions(spark: SparkSession, done: Sequence[str]) -> DataFrame:
+    """The settled decisions of all batches, and the open ones of the last."""
+    return _read(spark, done, "settled").unionByName(_read(spark, done[-1:], "open"))
+
+
+def _decide(new: DataFrame, done: Sequence[str], path: str, quota: Quota) -> None:
+    """Write the decisions on the new hits and the open ones to ``path``, with the latest arrival so far."""
+    spark = new.sparkSession
     lateness = LATENESS_MINUTES * MINUTE
-    earliest, latest = new.agg(F.min(arrival), F.max(arrival)).first()
-    clock_path = batches.latest("clock.json")
-    before = read_document(spark, clock_path)["last_arrival"] if clock_path else None
+    earliest, latest = new.agg(*(end(F.unix_micros("arrived_at")) for end in (F.min, F.max))).first()
+    before = read_document(spark, f"{done[-1]}/{_CLOCK}") if done else None
     now = max((time for time in (before, latest) if time is not None), default=None)
 
     late = is_late()
     if None not in (before, earliest) and earliest <= before:
         # Only rows that claim to have arrived already can be repeats. Any others among them are out of order,
         # and count as late if their place in the sequence has been settled.
-        since = F.col("arrived_at") >= F.timestamp_micros(F.lit(earliest))
-        seen = _stored(batches, "settled").unionByName(_stored(batches, "open")).where(since)
+        seen = _decisions(spark, done).where(F.col("arrived_at") >= F.timestamp_micros(F.lit(earliest)))
         new = new.join(seen, "request_id", "left_anti")
         late |= F.unix_micros("ts") < before - lateness
 
-    hits = _stored(batches, "open").select(*_HIT_COLUMNS).unionByName(new.where(~late))
+    hits = _read(spark, done[-1:], "open").select(*_HIT_COLUMNS).unionByName(new.where(~late))
     window_end = F.unix_micros("window_start") + quota.window_seconds * SECOND
-    judged = limiter.with_windows(hits, quota).withColumns(
+    numbered = limiter.with_windows(hits, quota).withColumns(
         {
             "outcome": F.when(F.col("limited"), "limited").otherwise("allowed"),
             "state": F.when(window_end + lateness <= F.lit(now), "settled").otherwise("open"),
         }
     )
-    refused = new.where(late).withColumns({"outcome": F.lit("late"), "state": F.lit("settled")})
-    with batches.publish() as folder:
-        sinks.write(judged.drop("limited").unionByName(refused, allowMissingColumns=True), f"{folder}/hits")
-        write_document(spark, f"{folder}/clock.json", {"last_arrival": now})
+    too_late = new.where(late).withColumns({"outcome": F.lit("late"), "state": F.lit("settled")})
+    sinks.write(numbered.drop("limited").unionByName(too_late, allowMissingColumns=True), path)
+    write_document(spark, f"{path}/{_CLOCK}", now)

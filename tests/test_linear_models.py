@@ -152,6 +152,14 @@ def test_every_market_gets_its_own_ridge_model(spark, data_dir, rows):
     assert_rows(training.fit_ridge_per_market(spark, data_dir), expected)
 
 
+def test_a_market_that_cannot_be_fitted_stops_no_other(spark, rows, tmp_path):
+    first, second, third = [row for row in rows if row["fold"] is not None][:3]
+    districts = [first | {"market": "fine"}, second | {"market": "huge"}, third | {"market": "huge", "med_inc": 1e200}]
+    result = training.fit_ridge_per_market(spark, make_tables(tmp_path, districts=districts))
+    expected = [{"market": "fine", "weight": first["target"]}, {"market": "huge", "weight": None}]
+    assert_rows(result.where("term = 'intercept'"), expected)
+
+
 def test_a_registered_model_scores_like_the_fitted_one(spark, data_dir, train, out):
     fit, expected = RowFit(*train, "ridge"), []
     for row in load(data_dir, "districts"):

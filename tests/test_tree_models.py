@@ -176,6 +176,34 @@ def test_the_suite_selects_records_and_registers_and_skips_a_failure(spark, plan
     assert registered.setting.model_type == "decision_tree"
 
 
+def test_all_seven_variants_are_tuned_like_their_own_searches(spark, planted, monkeypatch):
+    for model_type in TREE_TYPES[1:]:
+        small = spaces.FINE_GRIDS[model_type] | {"n_trees": [3, 5], "max_depth": [4, 5]}
+        monkeypatch.setitem(spaces.FINE_GRIDS, model_type, small)
+    comparison = {row["model_type"]: row for row in rows_of(training.train_short_suite(spark, planted))}
+    searches = (tuning.grid_search_linear, tuning.short_random_search_trees)
+    winners = [row for search in searches for row in rows_of(search(spark, planted)) if row["is_best"]]
+
+    assert len(comparison) == len(winners) + 1 == 7
+    for winner in winners:
+        for score in ("cv_r2_mean", "test_r2"):
+            assert comparison[winner["model_type"]][score] == pytest.approx(winner[score])
+    first = min(comparison.values(), key=lambda row: row["model_rank"])
+    assert first["model_type"] in TREE_TYPES[1:] and first["test_r2"] > 0.8
+    assert sum(row["selected"] for row in comparison.values()) == 1
+
+
+def test_the_quick_suite_registers_an_accurate_tree(spark, planted, out):
+    comparison = rows_of(training.train_quick_suite(spark, planted, out))
+    (winner,) = [row for row in comparison if row["selected"]]
+    (run,) = [run for run in load(out, "training_runs") if run["model_type"] == "decision_tree"]
+
+    assert sorted(row["n_candidates"] for row in comparison) == [6, 6, 20]
+    assert winner["model_type"] == "decision_tree" and winner["test_r2"] > 0.9
+    version = {"model_version": 1, "stage": "None", "run_id": run["run_id"]}
+    assert_rows(Registry(spark, f"{out}/registry").versions(), [version])
+
+
 def test_the_quick_criteria_reward_few_settings(spark):
     one, two = {"alpha": 1}, {"alpha": 1, "l1_ratio": 1}
     scores = {"ridge": (one, 0.6), "lasso": (one, 0.39), "elastic": (two, 0.64)}
