@@ -1,3 +1,10 @@
 """Spark jobs for the life of house-price models: data, training, registry, scoring and monitoring."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Code that runs in tasks travels with them, so executors don't need this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
