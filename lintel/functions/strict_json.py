@@ -21,6 +21,12 @@ def _with_value(rows: DataFrame, name: str, text: Column) -> tuple[DataFrame, Co
     return parsed, F.when(intact, F.get(name, 0))
 
 
+def with_json_value(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add ``text`` as a variant; null unless it is valid UTF-8 and exactly one JSON value of any type."""
+    parsed, value = _with_value(rows, name, text)
+    return compute_once(parsed, {name: value})
+
+
 def with_json_check(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """Add whether ``text`` is valid UTF-8 and exactly one JSON value of any type."""
     parsed, value = _with_value(rows, name, text)
