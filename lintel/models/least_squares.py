@@ -4,12 +4,10 @@ A linear fit and its squared error depend on the rows only through their count,
 aggregates those once per fold or segment; every penalty and fold is then a problem of one row per feature.
 """
 
-import sys
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark import cloudpickle
 
 MAX_ITERATIONS = 2000
 _TOLERANCE = 1e-10
@@ -17,9 +15,6 @@ _TOLERANCE = 1e-10
 # Directions in which standardized features vary less than this, relatively, count as collinear.
 _COLLINEAR = 1e-12
 
-# Tasks that solve per segment carry this module with them, so executors need only NumPy.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 @dataclass(frozen=True)
 class Fit:
@@ -66,23 +61,27 @@ class Moments:
         highs = np.maximum(self.highs, other.highs)
         return self._exact_constants(n, self.means + added * gap, covariance, lows, highs)
 
-    def fit(self, l1: float = 0.0, l2: float = 0.0, max_iterations: int = MAX_ITERATIONS) -> Fit:
-        """Minimize ``mse / 2 + l1 * sum(|w|) + l2 / 2 * sum(w²)`` on features standardized by these rows."""
+    def fit(self, l1: float = 0.0, l2: float = 0.0, max_iterations: int = MAX_ITERATIONS, scaled: bool = True) -> Fit:
+        """Minimize ``mse / 2 + l1 * sum(|w|) + l2 / 2 * sum(w²)`` on features standardized by these rows.
+
+        Unless ``scaled``, the penalties weigh on the features' own units. The fit is still stated in standard ones.
+        """
         if not np.isfinite(self.covariance).all():
             raise ValueError("The values are too large to fit: their squares overflow.")
         deviations = np.sqrt(np.diag(self.covariance)[:-1])
         varies = np.flatnonzero(deviations > 0)
         scales = np.where(deviations > 0, deviations, 1.0)
-        gram = (self.covariance[:-1, :-1] / np.outer(scales, scales))[np.ix_(varies, varies)]
+        units = scales if scaled else np.ones(len(scales))
+        gram = (self.covariance[:-1, :-1] / np.outer(units, units))[np.ix_(varies, varies)]
         gram += l2 * np.eye(len(varies))
-        pull = (self.covariance[:-1, -1] / scales)[varies]
+        pull = (self.covariance[:-1, -1] / units)[varies]
 
         weights, converged = np.zeros(len(scales)), True
         if l1:
             weights[varies], converged = _descend(gram, pull, l1, max_iterations)
         else:
             weights[varies] = np.linalg.lstsq(gram, pull, rcond=_COLLINEAR)[0]
-        return Fit(float(self.means[-1]), weights, self.means[:-1], scales, converged)
+        return Fit(float(self.means[-1]), weights * (scales / units), self.means[:-1], scales, converged)
 
     def mse(self, fit: Fit) -> float:
         """The mean squared error of a fit on these rows."""

@@ -1,0 +1,200 @@
+"""What tasks do to grow one level of many regression trees: count histograms, merge them, split, and route.
+
+Targets are scaled to large whole numbers, so sums are exact, and the trees don't depend on how the rows are
+divided into blocks or on the order in which histograms meet.
+"""
+
+import math
+from collections.abc import Iterator
+from itertools import pairwise
+from typing import NamedTuple
+
+import numpy as np
+
+from lintel.functions.arrays import bounds_of, mix, run_bounds
+
+BIN_BITS = 6
+BINS = 1 << BIN_BITS
+
+# Arrays of about this many pairs of a tree and a row stay in the processor's cache.
+_PAIRS_AT_ONCE = 50_000
+_NODES_PER_PIECE = 2048
+# How often a bootstrap takes a row follows the Poisson distribution with mean 1.
+_POISSON = np.cumsum([1 / (math.e * math.factorial(copies)) for copies in range(12)])
+
+# Ascending cells, each a node, a feature and a bin; their numbers of rows; and their sums of residuals.
+Histogram = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+class Block(NamedTuple):
+    """Some train rows. ``bins`` has one row per feature, and ``keys`` are the hashes behind all draws."""
+
+    bins: np.ndarray
+    target: np.ndarray
+    fold: np.ndarray
+    keys: np.ndarray
+
+
+class Recipe(NamedTuple):
+    """One setting, for a model per ``held_out`` fold. Each grows ``width`` trees at a time from its ``starts``."""
+
+    held_out: tuple[int, ...]
+    starts: tuple[float, ...]
+    boosted: bool
+    rate: float
+    width: int
+    n_trees: int
+    max_depth: int
+    min_leaf: int
+    max_features: int
+    bootstrap: bool
+    subsample: float
+
+
+class Growth(NamedTuple):
+    """A recipe's state on a block. ``node`` and ``weight`` have a row per growing tree, and a column per row.
+
+    Nodes are numbered with the ``leaves`` first. The open ones follow, in the order of the next level's splits.
+    """
+
+    recipe: Recipe
+    block: Block
+    n_grown: int
+    prediction: np.ndarray
+    depth: int
+    node: np.ndarray
+    weight: np.ndarray
+    leaves: np.ndarray
+
+
+def start(recipe: Recipe, block: Block) -> Growth:
+    return _plant(recipe, block, 0, np.repeat(np.array(recipe.starts)[:, None], len(block.keys), axis=1))
+
+
+def _plant(recipe: Recipe, block: Block, n_grown: int, prediction: np.ndarray) -> Growth:
+    trees, n_rows = np.arange(n_grown, min(n_grown + recipe.width, recipe.n_trees)), len(block.keys)
+    draws = (mix(block.keys + mix(trees)[:, None]) >> 11) * 2.0**-53
+    copies = np.searchsorted(_POISSON, draws) if recipe.bootstrap else draws < recipe.subsample
+    trains = block.fold != np.array(recipe.held_out)[:, None]
+    weight = (trains[:, None] * copies.astype(np.uint8)).reshape(-1, n_rows)
+    node = np.repeat(np.arange(len(weight), dtype=np.int32)[:, None], n_rows, axis=1)
+    return Growth(recipe, block, n_grown, prediction, 0, node, weight, np.zeros(0))
+
+
+def _tree_slices(growth: Growth) -> Iterator[slice]:
+    n_trees, n_rows = growth.node.shape
+    step = max(1, _PAIRS_AT_ONCE // n_rows)
+    return (slice(first, first + step) for first in range(0, n_trees, step))
+
+
+def histograms(growth: Growth) -> Iterator[tuple[int, Histogram]]:
+    """The occupied cells of the open nodes, in numbered pieces that can be merged and split independently."""
+    recipe, block, n_leaves = growth.recipe, growth.block, len(growth.leaves)
+    n_features, n_rows = block.bins.shape
+    offers_all = recipe.max_features >= n_features
+    salt = mix(np.array([growth.n_grown << 16 | growth.depth]))
+    if not offers_all:
+        orders = np.argsort(mix(np.arange(256 * n_features, dtype=np.uint64) + salt).reshape(256, -1))
+        subsets = np.sort(orders[:, : recipe.max_features])
+    fitted = growth.prediction if recipe.boosted else np.array(recipe.starts)[:, None]
+    residuals = np.rint(block.target - fitted)
+    model = np.arange(len(growth.node)) * len(residuals) // len(growth.node)
+
+    parts = []
+    for trees in _tree_slices(growth):
+        active = np.flatnonzero((growth.node[trees] >= n_leaves) & (growth.weight[trees] > 0))
+        if not len(active):
+            continue
+        row, node = active - active // n_rows * n_rows, growth.node[trees].take(active).astype(np.int64)
+        weight = growth.weight[trees].take(active).astype(np.float64)
+        weighted = weight * residuals[model[trees]].take(active)
+        nodes = np.arange(node.min(), node.max() + 1) - n_leaves
+        node -= nodes[0] + n_leaves
+        offered = np.arange(n_features)[None] if offers_all else subsets[mix(nodes.view(np.uint64) + salt) >> 56]
+
+        cells = np.empty((offered.shape[1], len(row)), np.int64)
+        first_cell = node * (len(cells) * BINS)
+        for place, features in enumerate(offered.T):
+            bins = block.bins[place].take(row) if offers_all else block.bins.take((features * n_rows).take(node) + row)
+            np.add(first_cell, bins, out=cells[place])
+            first_cell += BINS
+        counts, sums = (np.zeros(len(nodes) * len(cells) * BINS) for _ in range(2))
+        for some in cells:
+            np.add.at(counts, some, weight)
+            np.add.at(sums, some, weighted)
+        occupied = np.flatnonzero(counts > 0)
+        pairs = (nodes[:, None] * n_features + offered).take(occupied >> BIN_BITS)
+        parts.append((pairs << BIN_BITS | occupied & (BINS - 1), counts.take(occupied), sums.take(occupied)))
+
+    if parts:
+        cells, counts, sums = (np.concatenate(part).astype(np.int64, copy=False) for part in zip(*parts))
+        span = _NODES_PER_PIECE * n_features * BINS
+        for piece, (low, high) in enumerate(pairwise(np.searchsorted(cells, np.arange(cells[-1] // span + 2) * span))):
+            if low < high:
+                yield piece, (cells[low:high], counts[low:high], sums[low:high])
+
+
+def merge(one: Histogram, other: Histogram) -> Histogram:
+    cells, counts, sums = (np.concatenate(pair) for pair in zip(one, other))
+    order = np.argsort(cells, kind="stable")
+    firsts = run_bounds(cells[order])[:-1]
+    return cells[order[firsts]], np.add.reduceat(counts[order], firsts), np.add.reduceat(sums[order], firsts)
+
+
+def best_splits(histogram: Histogram, n_features: int, min_leaf: int) -> dict[str, np.ndarray]:
+    """For each ``node``, the split that removes the most squared error. Without one, all its rows go left."""
+    cells, counts, sums = histogram
+    pairs = cells >> BIN_BITS
+    features = run_bounds(pairs)
+    sizes = np.diff(features)
+
+    def sides(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        running = bounds_of(values)
+        ends = running.take(features)
+        left, right = running[1:] - np.repeat(ends[:-1], sizes), np.repeat(ends[1:], sizes) - running[1:]
+        return left.astype(np.float64), right.astype(np.float64)
+
+    (n_left, n_right), (left, right) = sides(counts), sides(sums)
+    left /= n_left
+    right /= np.maximum(n_right, 1)
+    merit = np.square(left - right) * (n_left * n_right)
+    merit *= np.minimum(n_left, n_right) >= min_leaf
+
+    nodes = features.take(run_bounds(pairs.take(features[:-1]) // n_features))
+    highest = np.maximum.reduceat(merit, nodes[:-1])
+    leading = np.flatnonzero(merit == np.repeat(highest, np.diff(nodes)))
+    best = np.where(highest > 0, leading.take(np.searchsorted(leading, nodes[:-1])), nodes[1:] - 1)
+    midway = (cells.take(best) + cells.take(best + 1, mode="clip") - 1) >> 1 & (BINS - 1)
+    node, feature = np.divmod(pairs.take(best), n_features)
+    n_rows = np.column_stack([n_left.take(best), n_right.take(best)])
+    return {
+        "node": node,
+        "feature": feature.astype(np.int16),
+        "last_left": np.where(highest > 0, midway, BINS).astype(np.int8),
+        "means": np.column_stack([left.take(best), right.take(best)]),
+        "grows": (n_rows >= 2 * min_leaf) & (highest > 0)[:, None],
+        "gain": highest / n_rows.sum(axis=1),
+    }
+
+
+def advance(growth: Growth, splits: dict[str, np.ndarray]) -> Growth:
+    """Move every row to its child. When no child grows on, add the trees to the predictions and plant the next."""
+    recipe, block, n_leaves = growth.recipe, growth.block, len(growth.leaves)
+    grows, rows = splits["grows"].ravel(), np.arange(len(block.keys))
+    leaves = np.concatenate([growth.leaves, splits["means"].ravel().compress(~grows)])
+    n_open = np.cumsum(grows)
+    numbers = np.where(grows, len(leaves) - 1 + n_open, n_leaves + np.arange(len(grows)) - n_open)
+    child = np.concatenate([np.arange(2 * n_leaves) >> 1, numbers], dtype=np.int32)
+    offset, last_left = (np.append(np.zeros(n_leaves, np.int8), splits[name]) for name in ("feature", "last_left"))
+    offset = offset.astype(np.int64) * len(rows)
+
+    moved = np.empty_like(growth.node)
+    for trees in _tree_slices(growth):
+        node = growth.node[trees].astype(np.int64)
+        goes_right = block.bins.take(offset.take(node) + rows) > last_left.take(node)
+        moved[trees] = child.take(node + node + goes_right)
+    if n_open[-1]:
+        return growth._replace(depth=growth.depth + 1, node=moved, leaves=leaves)
+    values = leaves.take(moved).reshape(len(growth.prediction), -1, len(rows))
+    prediction = growth.prediction + recipe.rate * values.sum(axis=1)
+    return _plant(recipe, block, growth.n_grown + values.shape[1], prediction)

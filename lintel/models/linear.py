@@ -4,9 +4,10 @@ import logging
 import math
 import operator
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from lintel.functions.columns import record, rows_of
 from lintel.functions.numbers import add_up
 from lintel.models.data import TrainingData, require_features
 from lintel.models.least_squares import MAX_ITERATIONS, Fit, Moments
+from lintel.models.scoring import Scoring, mean_losses, scoring_of, squared_error
 from lintel.models.settings import Setting, Trial
 from lintel.operators.preparation import Scaler
 from lintel.sources.files import write_document
@@ -37,7 +39,7 @@ class LinearModel:
     @classmethod
     def unscaled(cls, intercept: float, weights: dict[str, float]) -> "LinearModel":
         """A model for features that are standardized already."""
-        return cls(Setting("linear"), intercept, weights, Scaler(*(dict.fromkeys(weights, v) for v in (0.0, 1.0))))
+        return cls(Setting("linear"), intercept, weights, Scaler.identity(weights))
 
     @classmethod
     def from_document(cls, document: dict) -> "LinearModel":
@@ -47,6 +49,9 @@ class LinearModel:
     def features(self) -> tuple[str, ...]:
         return tuple(self.weights)
 
+    def for_standardized_features(self) -> "LinearModel":
+        return replace(self, scaler=Scaler.identity(self.features))
+
     def predict(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
         """Add the prediction, which is null unless all features are finite."""
         require_features(rows, self.features)
@@ -87,18 +92,31 @@ def fold_moments(data: TrainingData, columns: Sequence[str]) -> tuple[dict[int,
     return dict(sorted(by_fold.items())), test
 
 
-def _pooled(parts: Iterable[Moments]) -> Moments | None:
+def pooled(parts: Iterable[Moments]) -> Moments | None:
     parts = list(parts)
     return reduce(operator.add, parts) if parts else None
 
 
+def r2_on_test_rows(model, data: TrainingData, test: Moments | None) -> float | None:
+    """The R² of any kind of model, given the ``test`` rows' moments; None without such rows."""
+    if test is None:
+        return None
+    scored = model.predict(data.rows.where(F.isnull("fold")))
+    return test.r2(scored.agg(F.avg((F.col("prediction") - F.col(data.target)) ** 2)).first()[0])
+
+
 class LinearTrainer:
-    """Fits, cross-validates and tests any number of linear settings from one pass over the rows."""
+    """Fits, cross-validates and tests any number of linear settings from one pass over the rows.
+
+    A ``scoring`` that doesn't rest on squared errors needs one more pass per call of ``cross_validate``. Without
+    ``use_scaling``, penalties apply to the weights of the features as they are.
+    """
 
-    def __init__(self, data: TrainingData):
+    def __init__(self, data: TrainingData, scoring: str | Scoring = "r2", use_scaling: bool = True):
+        self.data, self.scoring, self.use_scaling = data, scoring_of(scoring), use_scaling
         self.features = data.features
         self.folds, self.test = fold_moments(data, [*data.features, data.target])
-        self.train = _pooled(self.folds.values())
+        self.train = pooled(self.folds.values())
 
     def fit(self, setting: Setting) -> LinearModel:
         """Fit on all train rows."""
@@ -118,30 +136,43 @@ class LinearTrainer:
 
     def cross_validate(self, settings: Sequence[Setting]) -> list[Trial]:
         """Score each fold with a model that was scaled and fitted on the other folds only."""
-        others = {fold: _pooled(m for no, m in self.folds.items() if no != fold) for fold in self.folds}
-
-        def trial(setting: Setting) -> Trial:
+        others = {fold: pooled(m for no, m in self.folds.items() if no != fold) for fold in self.folds}
+        trials, fits = {}, {}
+        for number, setting in enumerate(settings):
             try:
-                fits = {fold: self._solve(rest, setting) for fold, rest in others.items()}
+                fits[number] = {fold: self._solve(rest, setting) for fold, rest in others.items()}
             except ValueError as error:
-                log.warning("Trial %s failed: %s", setting, error)
-                return Trial(setting, error=str(error))
-            return Trial(setting, {fold: held.r2(held.mse(fits[fold])) for fold, held in self.folds.items()})
-
-        return [trial(setting) for setting in settings]
-
-    @staticmethod
-    def _solve(rows: Moments | None, setting: Setting) -> Fit:
+                trials[number] = Trial.failed(setting, error)
+        losses = self._held_out_losses(list(fits.values()))
+        for place, number in enumerate(fits):
+            scores = {fold: self.scoring.score(losses[fold, place], held) for fold, held in self.folds.items()}
+            trials[number] = Trial(settings[number], scores)
+        return [trials[number] for number in range(len(settings))]
+
+    def _held_out_losses(self, fits: Sequence[dict[int, Fit]]) -> dict[tuple[int, int], float]:
+        loss = self.scoring.loss
+        if loss is squared_error or not fits:
+            return {(f, no): held.mse(fit[f]) for no, fit in enumerate(fits) for f, held in self.folds.items()}
+        slopes = {fold: np.array([fit[fold].weights / fit[fold].scales for fit in fits]) for fold in self.folds}
+        centres = {fold: (fit.intercept, fit.means) for fold, fit in fits[0].items()}
+
+        def losses(fold: int, rows: np.ndarray) -> np.ndarray:
+            intercept, means = centres[fold]
+            return loss(rows[:, -1], intercept + slopes[fold] @ (rows[:, :-1] - means).T)
+
+        train = self.data.rows.where(F.isnotnull("fold"))
+        return mean_losses(train.select("fold", *self.features, self.data.target), losses)
+
+    def _solve(self, rows: Moments | None, setting: Setting) -> Fit:
         if rows is None:
             raise ValueError("There are no usable train rows to fit on.")
         alpha = setting.values.get("alpha", 0.0)
         ratio = setting.values.get("l1_ratio", 1.0)
         if not (alpha >= 0 and 0 <= ratio <= 1):
             raise ValueError("alpha must not be negative, and l1_ratio must lie from 0 to 1.")
-        if setting.model_type == "ridge":
-            fit = rows.fit(l2=alpha / rows.n)  # Ridge weighs its penalty against the summed, not the mean, error.
-        else:
-            fit = rows.fit(l1=alpha * ratio, l2=alpha * (1 - ratio))
+        # Ridge weighs its penalty against the summed, not the mean, error.
+        l1, l2 = (0.0, alpha / rows.n) if setting.model_type == "ridge" else (alpha * ratio, alpha * (1 - ratio))
+        fit = rows.fit(l1, l2, scaled=self.use_scaling)
         if not fit.converged:
             log.warning("%s hasn't converged after %d iterations.", setting, MAX_ITERATIONS)
         return fit

@@ -1,11 +1,14 @@
 """The seven kinds of regressor, their settings, and the outcome of trying one."""
 
 import json
+import logging
 import statistics
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 
-# The deepest tree that MLlib grows. It stands for "unlimited".
+log = logging.getLogger(__name__)
+
+# The depth that stands for "unlimited" in searches.
 MAX_DEPTH = 30
 
 # Every supported setting with its default. ``max_features`` is the number drawn per split; None means all.
@@ -25,12 +28,18 @@ TREE_TYPES = ("decision_tree", "random_forest", "gradient_boosting")
 
 @dataclass(frozen=True)
 class Setting:
-    """A kind of model and the ``params`` chosen for it. Indexing falls back to the defaults."""
+    """A kind of model and the ``params`` chosen for it. Indexing falls back to the defaults.
+
+    A ``custom`` kind is one of the caller's own, and takes whatever parameters the caller gives it.
+    """
 
     model_type: str
     params: dict = field(default_factory=dict)
+    custom: bool = False
 
     def __post_init__(self):
+        if self.custom:
+            return
         if self.model_type not in DEFAULTS:
             raise ValueError(f"Unknown model type '{self.model_type}'; choose from {', '.join(DEFAULTS)}.")
         supported = DEFAULTS[self.model_type]
@@ -39,7 +48,7 @@ class Setting:
 
     @property
     def values(self) -> dict:
-        return DEFAULTS[self.model_type] | self.params
+        return self.params if self.custom else DEFAULTS[self.model_type] | self.params
 
     def __getitem__(self, name: str):
         return self.values[name]
@@ -50,12 +59,17 @@ class Setting:
 
 @dataclass(frozen=True)
 class Trial:
-    """A setting's held-out R² per fold. A failed trial has no scores, but an ``error``."""
+    """A setting's held-out score per fold. A failed trial has no scores, but an ``error``."""
 
     setting: Setting
     fold_scores: dict[int, float] = field(default_factory=dict)
     error: str | None = None
 
+    @classmethod
+    def failed(cls, setting: Setting, error: Exception) -> "Trial":
+        log.warning("Trial %s failed: %s", setting, error)
+        return cls(setting, error=str(error))
+
     @property
     def mean(self) -> float | None:
         return statistics.fmean(self.fold_scores.values()) if self.fold_scores else None

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from lintel.functions.hashing import SEED
-from lintel.models.settings import MAX_DEPTH, Setting
+from lintel.models.settings import DEFAULTS, MAX_DEPTH, Setting
 
 
 @dataclass(frozen=True)
@@ -109,10 +109,15 @@ RANGES = {
 }
 
 
+def setting(model_type: str, params: dict) -> Setting:
+    """Values of a kind of model that isn't built in can only have come from the caller."""
+    return Setting(model_type, params, custom=bool(params) and model_type not in DEFAULTS)
+
+
 def grid(model_type: str, values: Mapping[str, Sequence] | None = None) -> list[Setting]:
     """Every combination of the values, the last setting varying fastest."""
     values = GRIDS.get(model_type, {}) if values is None else values
-    return [Setting(model_type, dict(zip(values, picked))) for picked in itertools.product(*values.values())]
+    return [setting(model_type, dict(zip(values, picked))) for picked in itertools.product(*values.values())]
 
 
 def draws(
@@ -125,6 +130,6 @@ def draws(
     shape = [len(options) for options in values.values()]
     numbers = random.Random(seed).sample(range(math.prod(shape)), min(count, math.prod(shape)))
     return [
-        Setting(model_type, {name: values[name][at] for name, at in zip(values, np.unravel_index(number, shape))})
+        setting(model_type, {name: values[name][at] for name, at in zip(values, np.unravel_index(number, shape))})
         for number in numbers
     ]

@@ -2,7 +2,7 @@
 
 import hashlib
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -11,18 +11,19 @@ from pyspark.sql import functions as F
 from lintel.functions.text import clean_model_name
 from lintel.housing import FEATURE_HEADERS
 from lintel.models.data import TrainingData
+from lintel.models.estimators import EstimatorModel
 from lintel.models.linear import LinearModel
-from lintel.models.settings import LINEAR_TYPES, Trial
+from lintel.models.settings import LINEAR_TYPES, Setting, Trial
 from lintel.models.trees import TreeModel
 from lintel.operators import versions
 from lintel.operators.metrics import ERROR_MEASURES, measure
 from lintel.operators.runs import TUNED_PREFIX
 from lintel.sources import sinks
 from lintel.sources.files import read_document
-from lintel.sources.registry import Registry
+from lintel.sources.registry import RUN_LEDGER, Registry
 from lintel.sources.tables import SCHEMAS, local_table, table_path
 
-Model = LinearModel | TreeModel
+Model = LinearModel | TreeModel | EstimatorModel
 
 EXPERIMENT = "house_prices"
 
@@ -90,19 +91,46 @@ def record_trials(spark: SparkSession, trials: Iterable[tuple[int, Trial]], fold
     sinks.append(table.coalesce(1), table_path(folder, "tuning_trials"))
 
 
+def recorded_trials(spark: SparkSession, folder: str, study: str) -> dict[int, Row]:
+    """What ``record_trials`` has stored of one study, by trial number."""
+    table = sinks.read_or_empty(spark, table_path(folder, "tuning_trials"), SCHEMAS["tuning_trials"])
+    return {row.trial_no: row for row in table.where(F.col("study") == study).collect()}
+
+
+def recalled_trial(setting: Setting, row: Row) -> Trial:
+    """A recorded trial of ``setting``. Only its mean score was kept, which stands for all folds."""
+    if row.params != _as_text(setting.params):
+        raise ValueError(f"Trial {row.trial_no} of '{row.study}' belongs to another search; use a new output folder.")
+    if row.objective is None or not math.isfinite(row.objective):
+        return Trial(setting, error="It failed in an earlier run.")
+    return Trial(setting, {0: row.objective})
+
+
 def load_model(spark: SparkSession, folder: str) -> Model:
     document = read_document(spark, f"{folder}/model.json")
+    if document["setting"].get("custom"):
+        return EstimatorModel.from_document(document, folder)
     if document["setting"]["model_type"] in LINEAR_TYPES:
         return LinearModel.from_document(document)
-    return TreeModel.from_document(document, folder)
+    return TreeModel.from_document(spark, document, folder)
 
 
-def register_model(registry: Registry, name: str, model: Model, run: dict, promote: bool = False) -> Row:
+def register_model(
+    registry: Registry,
+    name: str,
+    model: Model,
+    run: dict,
+    promote: bool = False,
+    description: str | None = None,
+    tags: Mapping[str, str] | None = None,
+) -> Row:
     """Register a run as the next version of ``name``, once, and return its name and version.
 
-    With ``promote`` the version enters Production, and the highest one there is archived.
+    The registry keeps the run too, so that the version's lineage can be traced. With ``promote`` the version
+    enters Production, and the highest one there is archived. A model that is new gets the ``description``.
     """
-    tags = run["tags"] | _as_text({versions.METRIC_TAG + metric: v for metric, v in run["metrics"].items()})
+    metrics = _as_text({versions.METRIC_TAG + metric: value for metric, value in run["metrics"].items()})
+    tags = {**(tags or {}), **run["tags"], **metrics}
     entry = {"model_name": name, "run_id": run["run_id"], "created_at": datetime.now(UTC), "tags": tags}
     entry |= {"status": "READY", "stage": versions.PRODUCTION if promote else versions.UNSTAGED}
     if isinstance(model, LinearModel):
@@ -111,12 +139,15 @@ def register_model(registry: Registry, name: str, model: Model, run: dict, promo
 
     stored, models = registry.versions(), registry.models()
     entries = local_table(registry.spark, [entry], SCHEMAS["model_versions"]).drop("model_version")
+    entries = entries.withColumn("description", F.lit(description).cast("string"))
     entries = registry.unhandled(entries, "fitted_models", "run_id")
     entries = entries.withColumn("model_name", clean_model_name("model_name"))
     entries = versions.number_entries(entries, stored, models, ["run_id"])
     with registry.change() as folder:
         entries = sinks.write(entries, f"{folder}/fitted_models")
-        sinks.write_all(versions.with_entries(stored, models, entries, archive=promote), folder)
+        if not entries.isEmpty():
+            runs = {RUN_LEDGER: local_table(registry.spark, [run], SCHEMAS["training_runs"])}
+            sinks.write_all(versions.with_entries(stored, models, entries, archive=promote) | runs, folder)
     registered = registry.ledger("fitted_models").where(F.col("run_id") == run["run_id"])
     return registered.select(*versions.VERSION_KEY).first()
 
@@ -144,7 +175,7 @@ def load_registered(
 def serving_model(spark: SparkSession, row: Row | None) -> Model | None:
     """A version's model for standardized features; None if it has no usable one.
 
-    That is its stored weights, or else a saved model that was fitted on standardized features.
+    That is its stored weights, or else its saved model, which knows the scale of the rows it was fitted on.
     """
     if row is None:
         return None
@@ -152,9 +183,10 @@ def serving_model(spark: SparkSession, row: Row | None) -> Model | None:
     if all(value is not None and math.isfinite(value) for value in (row.intercept, *weights.values())):
         return LinearModel.unscaled(row.intercept, weights)
     tags = row.tags or {}
-    if tags.get("inputs") == "standardized" and tags.get("model_path"):
-        return load_model(spark, tags["model_path"])
-    return None
+    if not tags.get("model_path"):
+        return None
+    model = load_model(spark, tags["model_path"])
+    return model if tags.get("inputs") == "standardized" else model.for_standardized_features()
 
 
 def _as_text(values: dict) -> dict[str, str]:

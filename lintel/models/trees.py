@@ -1,166 +1,242 @@
-"""Regression trees, random forests and gradient boosting, fitted by MLlib."""
+"""Regression trees, random forests and gradient boosting, grown from histograms of binned features."""
 
-import logging
 import math
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
-from functools import cached_property, partial
-
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.ml import Estimator, Model, regression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator, Sequence
+from dataclasses import asdict, dataclass, replace
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.functions.hashing import SEED
-from lintel.functions.numbers import add_up, all_finite
+from lintel.functions.numbers import all_finite
 from lintel.models.data import TrainingData, require_features
-from lintel.models.linear import fold_moments
+from lintel.models.growing import Splits, grow
+from lintel.models.levels import BINS, Block, Recipe
+from lintel.models.linear import fold_moments, pooled, r2_on_test_rows
+from lintel.models.scoring import Scoring, scoring_of
 from lintel.models.settings import Setting, Trial
+from lintel.operators.preparation import Scaler
 from lintel.session import checkpoint, run_together
 from lintel.sources.files import write_document
 
-log = logging.getLogger(__name__)
-
-_MODEL_CLASSES = {
-    "decision_tree": regression.RandomForestRegressionModel,
-    "random_forest": regression.RandomForestRegressionModel,
-    "gradient_boosting": regression.GBTRegressionModel,
-}
+ROWS_PER_BLOCK = 100_000
 
-_ROWS_PER_PARTITION = 250_000
+# Candidate thresholds are quantiles of at most this many train rows, chosen by a hash of their key.
+_THRESHOLD_ROWS = 50_000
+# A forest grows this many trees at a time, over all its folds.
+_TREES_AT_ONCE = 50
+_NO_FOLD = -1
+_NODES = """
+    node int, is_root boolean, feature short, last_left byte,
+    left int, right int, left_value double, right_value double"""
 
-# MLlib assembles a forest's nodes on one thread, so a final forest is grown as this many smaller ones at once.
-_FOREST_PARTS = 4
 
+def _binned(thresholds: Sequence[Sequence[float]], columns: Sequence[pa.Array]) -> np.ndarray:
+    values = (column.to_numpy(zero_copy_only=False) for column in columns)
+    return np.array([np.searchsorted(*pair) for pair in zip(thresholds, values)], np.int8)
 
-def _assembled(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    return VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep").transform(rows)
 
-
-def estimator(setting: Setting, n_trees: int | None = None, seed: int = SEED) -> Estimator:
-    """The MLlib estimator for a setting, reading ``features`` and ``label``."""
-    values = setting.values
-    common = {"maxDepth": values["max_depth"], "minInstancesPerNode": values["min_leaf"], "seed": seed}
-    if setting.model_type == "gradient_boosting":
-        # MLlib fits each stage to twice the residual, so half the step gives the stated rate.
-        return regression.GBTRegressor(
-            maxIter=values["n_trees"],
-            stepSize=values["learning_rate"] / 2,
-            subsamplingRate=values["subsample"],
-            **common,
-        )
-    # Only MLlib's forest draws features per split, so a single tree is a forest of one without bootstrap.
-    n_trees = n_trees or values.get("n_trees", 1)
-    return regression.RandomForestRegressor(
-        numTrees=n_trees,
-        bootstrap=values.get("bootstrap", False),
-        featureSubsetStrategy=str(values["max_features"] or "all"),
-        cacheNodeIds=n_trees > 1,
-        **common,
-    )
+def _sum_of_leaves(nodes: dict[str, np.ndarray], bins: np.ndarray) -> np.ndarray:
+    """Walk rows down all trees at once, one level per step."""
+    n_rows, roots = bins.shape[1], nodes["roots"]
+    totals, step = np.zeros(n_rows), max(1, 100_000 // len(roots))
+    for first in range(0, n_rows, step):
+        rows = np.arange(first, min(first + step, n_rows))
+        row, node = np.tile(rows, len(roots)), np.repeat(roots, len(rows))
+        while len(row):
+            side = 2 * node + (bins[nodes["feature"][node], row] > nodes["last_left"][node])
+            node = nodes["children"][side]
+            np.add.at(totals, row[node < 0], nodes["values"][side[node < 0]])
+            row, node = row[node >= 0], node[node >= 0]
+    return totals
 
 
 @dataclass(frozen=True)
 class TreeModel:
-    """The mean of one or more fitted MLlib models, each weighted by its number of trees."""
+    """Predicts ``start`` plus the value of a leaf of each tree, kept within ``bounds``.
+
+    ``nodes`` has one row per split. A row goes left if its feature's bin among ``thresholds`` is at most
+    ``last_left``, and a child of -1 is a leaf. ``scaler`` describes the features that the model was fitted on.
+    """
 
     setting: Setting
-    features: tuple[str, ...]
-    parts: tuple[Model, ...]
+    thresholds: dict[str, list[float]]
+    scaler: Scaler
+    start: float
+    bounds: Sequence[float | None]
+    gains: dict[str, float]
+    nodes: pa.Table
 
     @classmethod
-    def from_document(cls, document: dict, folder: str) -> "TreeModel":
-        setting = Setting(**document["setting"])
-        load = _MODEL_CLASSES[setting.model_type].load
-        parts = tuple(load(f"{folder}/part-{number}") for number in range(document["n_parts"]))
-        return cls(setting, tuple(document["features"]), parts)
+    def from_document(cls, spark: SparkSession, document: dict, folder: str) -> "TreeModel":
+        nodes = spark.read.schema(_NODES).parquet(f"{folder}/nodes").toArrow().sort_by("node")
+        parts = {"setting": Setting(**document["setting"]), "scaler": Scaler(**document["scaler"]), "nodes": nodes}
+        return cls(**document | parts)
+
+    @property
+    def features(self) -> tuple[str, ...]:
+        return tuple(self.thresholds)
 
-    @cached_property
-    def _shares(self) -> list[float]:
-        sizes = [part.getNumTrees for part in self.parts]
-        return [size / sum(sizes) for size in sizes]
+    def for_standardized_features(self) -> "TreeModel":
+        """The same model, for features that were standardized like its own train rows."""
+        means, deviations = self.scaler.means, self.scaler.deviations
+        moved = {n: [(value - means[n]) / deviations[n] for value in values] for n, values in self.thresholds.items()}
+        return replace(self, thresholds=moved, scaler=Scaler.identity(self.features))
 
     def predict(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
         """Add the prediction, which is null unless all features are finite."""
         require_features(rows, self.features)
-        scored, terms = _assembled(rows, self.features), []
-        for number, (part, share) in enumerate(zip(self.parts, self._shares)):
-            scored = part.transform(scored, {part.predictionCol: f"_part_{number}"})
-            terms.append(share * F.col(f"_part_{number}"))
-        return scored.select(*rows.columns, F.when(all_finite(self.features), add_up(terms)).alias(output))
+        column = {name: self.nodes[name].to_numpy() for name in self.nodes.column_names}
+        nodes = rows.sparkSession.sparkContext.broadcast(
+            {
+                "roots": np.flatnonzero(column["is_root"]),
+                "feature": column["feature"],
+                "last_left": column["last_left"],
+                "children": np.column_stack([column["left"], column["right"]]).ravel(),
+                "values": np.column_stack([column["left_value"], column["right_value"]]).ravel(),
+            }
+        )
+        thresholds, start, bounds = list(self.thresholds.values()), self.start, self.bounds
+
+        def predict(*columns: pa.Array) -> pa.Array:
+            return pa.array(np.clip(start + _sum_of_leaves(nodes.value, _binned(thresholds, columns)), *bounds))
+
+        predicted = F.arrow_udf(predict, "double")(*(F.col(name).cast("double") for name in self.features))
+        return rows.withColumn(output, F.when(all_finite(self.features), predicted))
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the squared error that the splits remove; all 0 without a split."""
-        gains = sum(share * part.featureImportances.toArray() for part, share in zip(self.parts, self._shares))
-        return dict(zip(self.features, (gains / (gains.sum() or 1)).tolist()))
+        return {name: gain / (sum(self.gains.values()) or 1) for name, gain in self.gains.items()}
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        run_together(spark, (partial(part.save, f"{folder}/part-{no}") for no, part in enumerate(self.parts)))
-        document = {"setting": asdict(self.setting), "features": self.features, "n_parts": len(self.parts)}
-        write_document(spark, f"{folder}/model.json", document)
+        spark.createDataFrame(self.nodes, _NODES).write.parquet(f"{folder}/nodes")
+        write_document(spark, f"{folder}/model.json", asdict(replace(self, nodes=None)))
 
 
-class TreeTrainer:
-    """Fits and cross-validates tree settings. Every fit is a distributed job; ``parallelism`` run at once."""
+def _thresholds(train: DataFrame, features: Sequence[str]) -> dict[str, list[float]]:
+    """Up to ``BINS - 1`` thresholds per feature, each midway between two seen values."""
+    sample, thresholds = train.orderBy("_key").limit(_THRESHOLD_ROWS).toArrow(), {}
+    for name in features:
+        values = np.sort(sample[name].to_numpy())
+        distinct = np.unique(values)
+        below = np.arange(len(distinct))
+        if len(distinct) > BINS:
+            below = np.unique(np.searchsorted(distinct, values[np.arange(1, BINS) * len(values) // BINS]))
+        below = below[below + 1 < len(distinct)]
+        thresholds[name] = (distinct[below] / 2 + distinct[below + 1] / 2).tolist()
+    return thresholds
+
+
+def _pack(thresholds: list[list[float]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A partition of keys, folds, targets and features as one row of arrays."""
+    if batches := list(batches):
+        keys, fold, target, *features = pa.concat_batches(batches).columns
+        arrays = (_binned(thresholds, features), target.to_numpy(), fold.to_numpy(), keys.to_numpy())
+        yield pa.record_batch([[array.tobytes()] for array in arrays], Block._fields)
+
+
+def _unpack(row: Row) -> Block:
+    bins, target, fold, keys = map(np.frombuffer, row, (np.int8, np.float64, np.int32, np.uint64))
+    return Block(bins.reshape(-1, len(keys)), target, fold, keys)
 
-    def __init__(self, data: TrainingData, parallelism: int = 10):
-        self.data = data
-        self.parallelism = parallelism
-        self._spark = data.rows.sparkSession
-        self.folds, self._test = fold_moments(data, [data.target])
+
+class TreeTrainer:
+    """Fits and cross-validates tree settings on rows that are binned and laid out once."""
+
+    def __init__(self, data: TrainingData, scoring: str | Scoring = "r2", rows_per_block: int = ROWS_PER_BLOCK):
+        self.data, self.scoring, self._spark = data, scoring_of(scoring), data.rows.sparkSession
+        train = data.rows.where(F.isnotnull("fold")).select(
+            F.xxhash64(F.lit(SEED), F.col(data.key).cast("string")).alias("_key"),
+            "fold",
+            *(F.col(name).cast("double") for name in (data.target, *data.features)),
+        )
+        surveys = [
+            partial(fold_moments, data, [data.target]),
+            partial(Scaler.fit, train, data.features),
+            partial(_thresholds, train, data.features),
+        ]
+        (self.folds, self._test), self._scaler, self._thresholds = run_together(self._spark, surveys)
         if not self.folds:
             raise ValueError("There are no usable train rows to fit on.")
 
-        # MLlib draws per partition and row. A layout fixed by the keys makes its draws repeatable.
-        n = sum(fold.n for fold in self.folds.values())
-        partitions = max(math.ceil(n / _ROWS_PER_PARTITION), min(8, math.ceil(n / 5_000)))
-        train = data.rows.where(F.isnotnull("fold")).select(data.key, "fold", *data.features, data.target)
-        laid_out = train.repartition(partitions, data.key).sortWithinPartitions(data.key)
-        self._train = checkpoint(
-            _assembled(laid_out, data.features).select("fold", "features", F.col(data.target).alias("label"))
+        # Targets become whole numbers, as large as they can be without a sum overflowing.
+        rows = pooled(self.folds.values())
+        self._low, self._high = float(rows.lows[0]), float(rows.highs[0])
+        self._unit = (self._high - self._low) / 2 ** min(32, 58 - rows.n.bit_length()) or 1.0
+        scaled = train.withColumn(data.target, F.rint((F.col(data.target) - self._low) / self._unit))
+        packed = scaled.repartition(math.ceil(rows.n / rows_per_block)).mapInArrow(
+            partial(_pack, list(self._thresholds.values())), ", ".join(f"{name} binary" for name in Block._fields)
+        )
+        self._blocks = checkpoint(packed).rdd.map(_unpack)
+
+    def _recipe(self, setting: Setting, held_out: Sequence[int]) -> Recipe:
+        values = {"n_trees": 1, "bootstrap": False, "subsample": 1.0, "max_features": None} | setting.values
+        values["max_features"] = values["max_features"] or len(self.data.features)
+        if min(value for name, value in values.items() if name != "bootstrap") <= 0:
+            raise ValueError(f"The numbers of {setting} must be positive.")
+        trained_on = [pooled(rows for no, rows in self.folds.items() if no != fold) for fold in held_out]
+        if None in trained_on:
+            raise ValueError("There are no usable train rows to fit on.")
+        boosted = setting.model_type == "gradient_boosting"
+        return Recipe(
+            held_out=tuple(held_out),
+            starts=tuple(np.rint((rows.means[0] - self._low) / self._unit) for rows in trained_on),
+            boosted=boosted,
+            rate=values.pop("learning_rate", 1 / values["n_trees"]),
+            width=1 if boosted else max(1, _TREES_AT_ONCE // len(held_out)),
+            **values,
         )
 
-    def fit(self, setting: Setting) -> TreeModel:
-        """Fit on all train rows."""
-        estimators = [estimator(setting)]
-        if setting.model_type == "random_forest":
-            sizes = [len(range(part, setting["n_trees"], _FOREST_PARTS)) for part in range(_FOREST_PARTS)]
-            estimators = [estimator(setting, n, SEED + (part << 32)) for part, n in enumerate(sizes) if n]
-        parts = run_together(self._spark, (partial(each.fit, self._train) for each in estimators))
-        return TreeModel(setting, self.data.features, tuple(parts))
+    def _grow(self, recipes: Sequence[Recipe], **options) -> list[np.ndarray]:
+        low, unit, loss = self._low, self._unit, self.scoring.loss
 
-    def test_r2(self, model: TreeModel) -> float | None:
-        if self._test is None:
-            return None
-        scored = model.predict(self.data.rows.where(F.isnull("fold")))
-        return self._test.r2(_mse(scored, self.data.target))
-
-    def cross_validate(
-        self, settings: Sequence[Setting], build: Callable[[Setting], Estimator] = estimator
-    ) -> list[Trial]:
-        """Score each fold with a model fitted on the others. ``build`` may supply any MLlib estimator."""
-        folds = sorted(self.folds)
-
-        def score(setting: Setting, fold: int) -> float | Exception:
-            held_out = F.col("fold") == fold
-            try:
-                model = build(setting).fit(self._train.where(~held_out))
-                return self.folds[fold].r2(_mse(model.transform(self._train.where(held_out)), "label"))
-            except (PySparkException, Py4JJavaError) as error:
-                return error
+        def unscaled_loss(actual: np.ndarray, predicted: np.ndarray) -> np.ndarray:
+            return loss(low + unit * actual, low + unit * predicted)
 
-        def trial(setting: Setting, scores: list) -> Trial:
-            if errors := [score for score in scores if isinstance(score, Exception)]:
-                log.warning("Trial %s failed: %s", setting, errors[0])
-                return Trial(setting, error=str(errors[0]))
-            return Trial(setting, dict(zip(folds, scores)))
+        return grow(self._spark, self._blocks, len(self.data.features), recipes, unscaled_loss, **options)
 
-        fits = (partial(score, setting, fold) for setting in settings for fold in folds)
-        scores = iter(run_together(self._spark, fits, self.parallelism))
-        return [trial(setting, [next(scores) for _ in folds]) for setting in settings]
+    def fit(self, setting: Setting) -> TreeModel:
+        """Fit on all train rows."""
+        recipe, levels = self._recipe(setting, [_NO_FOLD]), []
+
+        def keep(depth: int, splits: Splits) -> None:
+            levels.append(splits | {"is_root": np.full(len(splits["gain"]), depth == 0)})
+
+        self._grow([recipe], on_level=keep)
+        splits = {name: np.concatenate([level[name] for level in levels]) for name in levels[0]}
+        # Levels list their nodes in the order of their parents, so the n-th growing child is the n-th inner node.
+        children = np.full(splits["grows"].shape, -1, np.int32)
+        children[splits["grows"]] = np.flatnonzero(~splits["is_root"])
+        values = recipe.rate * self._unit * splits["means"]
+        nodes = {"node": np.arange(len(values), dtype=np.int32)}
+        nodes |= {name: splits[name] for name in ("is_root", "feature", "last_left")}
+        nodes |= dict(zip(("left", "right", "left_value", "right_value"), (*children.T, *values.T)))
+        gains = self._unit**2 * np.bincount(splits["feature"], splits["gain"], len(self.data.features))
+        return TreeModel(
+            setting,
+            self._thresholds,
+            self._scaler,
+            start=float(self._low + self._unit * recipe.starts[0]),
+            bounds=(None, None) if recipe.boosted else (self._low, self._high),
+            gains=dict(zip(self.data.features, gains.tolist())),
+            nodes=pa.table(nodes),
+        )
 
+    def test_r2(self, model: TreeModel) -> float | None:
+        return r2_on_test_rows(model, self.data, self._test)
 
-def _mse(scored: DataFrame, target: str) -> float:
-    return scored.agg(F.avg((F.col("prediction") - F.col(target)) ** 2)).collect()[0][0]
+    def cross_validate(self, settings: Sequence[Setting]) -> list[Trial]:
+        """Score each fold with a model fitted on the others. All settings and folds share their passes."""
+        trials, recipes = {}, {}
+        for number, setting in enumerate(settings):
+            try:
+                recipes[number] = self._recipe(setting, list(self.folds))
+            except ValueError as error:
+                trials[number] = Trial.failed(setting, error)
+        for number, losses in zip(recipes, self._grow(list(recipes.values()))):
+            scores = map(self.scoring.score, losses.tolist(), self.folds.values())
+            trials[number] = Trial(settings[number], dict(zip(self.folds, scores)))
+        return [trials[number] for number in range(len(settings))]

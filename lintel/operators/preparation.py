@@ -1,7 +1,7 @@
 """Splitting and scaling a training table."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -67,6 +67,10 @@ class Scaler:
         means, stds = values.agg(F.array(*map(mean, features)), F.array(*map(population_std, features))).first()
         return cls(dict(zip(features, means)), {n: 1.0 if std == 0 else std for n, std in zip(features, stds)})
 
+    @classmethod
+    def identity(cls, features: Iterable[str]) -> "Scaler":
+        return cls(dict.fromkeys(features, 0.0), dict.fromkeys(features, 1.0))
+
     def standardized(self, feature: str) -> Column:
         return (finite(feature) - F.lit(self.means[feature])) / F.lit(self.deviations[feature])
 

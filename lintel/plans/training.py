@@ -16,6 +16,7 @@ from lintel.functions.text import or_default
 from lintel.housing import PRICE_UNIT, TARGET
 from lintel.models import spaces, suite, tracking
 from lintel.models.data import TrainingData
+from lintel.models.estimators import Variant
 from lintel.models.linear import LinearModel, LinearTrainer, ridge_per_segment
 from lintel.models.settings import TREE_TYPES, Setting
 from lintel.models.suite import SuiteConfig
@@ -29,9 +30,6 @@ from lintel.sources.prepared import read_splits
 from lintel.sources.registry import Registry
 from lintel.sources.tables import local_table, read_table
 
-# Draws per tree model of the short searches.
-SHORT_DRAWS = 2
-
 
 def district_data(spark: SparkSession, data_dir: str) -> TrainingData:
     return TrainingData.from_table(read_table(spark, data_dir, "districts"))
@@ -238,14 +236,27 @@ def train_model_suite(
     The rows are the splits in ``prepared_dir`` if that is given, else the districts. Entries of the JSON
     ``config_file`` override ``config``. A variant that fails is reported and skipped.
     """
-    output_dir = output_folder(spark, output_dir)
     config = config.updated(read_document(spark, config_file)) if config_file else config
+    return run_suite(spark, config, data_dir, output_dir, registry_dir, prepared_dir)
+
+
+def run_suite(
+    spark: SparkSession,
+    config: SuiteConfig,
+    data_dir: str,
+    output_dir: str | None = None,
+    registry_dir: str | None = None,
+    prepared_dir: str | None = None,
+    custom: Sequence[Variant] = (),
+) -> DataFrame:
+    """``train_model_suite``, in which the caller's ``custom`` variants compete with the configured ones."""
+    output_dir = output_folder(spark, output_dir)
     with sinks.new_release(spark, output_dir) as folder:
         if prepared_dir:
             data = TrainingData.from_table(sinks.write(read_splits(spark, prepared_dir), f"{folder}/splits"))
         else:
             data = district_data(spark, data_dir)
-        results, failures = suite.train_variants(data, config, folder)
+        results, failures = suite.train_variants(data, config, folder, custom)
         for result in results:
             result.run["tags"]["inputs"] = "standardized" if prepared_dir else "raw"
         tracking.record_runs(spark, (result.run for result in results), output_dir)
@@ -257,8 +268,8 @@ def train_model_suite(
         best |= {"run_id": winner.run["run_id"], "criteria": asdict(config.criteria), **winner.run["tags"]}
         if config.register:
             registry = _registry(spark, data_dir, output_dir, registry_dir)
-            version = tracking.register_model(registry, config.model_name, winner.model, winner.run, config.promote)
-            best |= version.asDict()
+            details = config.promote, config.description, dict(tag.partition("=")[::2] for tag in config.tags)
+            best |= tracking.register_model(registry, config.model_name, winner.model, winner.run, *details).asDict()
 
         runs = [result.run | {"start_time": result.run["start_time"].isoformat()} for result in results]
         write_document(spark, f"{folder}/results.json", {"runs": runs, "failures": failures})
@@ -266,11 +277,6 @@ def train_model_suite(
     return comparison
 
 
-def train_short_suite(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train all seven regressors with two draws per tree model: a first look before the full search."""
-    return train_model_suite(spark, data_dir, output_dir, config=SuiteConfig(draws=SHORT_DRAWS))
-
-
 def train_quick_suite(
     spark: SparkSession,
     data_dir: str,

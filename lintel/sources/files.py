@@ -4,6 +4,7 @@ import json
 import re
 from typing import Any
 
+from pyspark import RDD
 from pyspark.sql import SparkSession
 
 
@@ -54,3 +55,10 @@ def read_document(spark: SparkSession, path: str) -> Any:
         return json.loads(bytes(stream.readAllBytes()))
     finally:
         stream.close()
+
+
+def discard_checkpoint(spark: SparkSession, rows: RDD) -> None:
+    """Remove the files that Spark wrote for a checkpoint of ``rows`` which nothing reads any more."""
+    if path := rows.getCheckpointFile():
+        system, location = _resolve(spark, path)
+        system.delete(location, True)

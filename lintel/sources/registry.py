@@ -9,6 +9,8 @@ from lintel.session import output_folder
 from lintel.sources import sinks
 from lintel.sources.tables import SCHEMAS, local_table, table_path
 
+RUN_LEDGER = "registered_runs"
+
 
 class Registry:
     """The ``registered_models`` and ``model_versions`` tables, with ledgers of the actions handled so far.
@@ -30,6 +32,11 @@ class Registry:
     def versions(self) -> DataFrame:
         return self._table("model_versions")
 
+    def runs(self) -> DataFrame:
+        """The tracked runs, and those of the models that training jobs registered."""
+        tracked, own = self._table("training_runs"), self.ledger(RUN_LEDGER)
+        return tracked if own is None else tracked.join(own, "run_id", "left_anti").unionByName(own)
+
     def ledger(self, name: str) -> DataFrame | None:
         paths = self._changes.paths(name)
         return self.spark.read.parquet(*paths) if paths else None
