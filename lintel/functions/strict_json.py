@@ -5,15 +5,18 @@ followed by a seal, its own hash: only exactly one well-formed value leaves the
 element.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.functions.columns import compute_once
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let the last value of a repeated key count. Without this session option, such a document is unreadable."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def _with_value(rows: DataFrame, name: str, text: Column) -> tuple[DataFrame, Column]:
-    # Without this option, one repeated key makes a whole document unreadable. With it, the last value counts.
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit("["), F.when(F.is_valid_utf8(text), text), F.lit(',"'), seal, F.lit('"]'))
     parsed = compute_once(rows, {name: F.try_parse_json(sealed).try_cast("array<variant>")})

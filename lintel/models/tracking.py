@@ -163,13 +163,18 @@ def load_registered(
     registry: Registry, name: str, stage: str = versions.PRODUCTION, version: int | None = None
 ) -> Model:
     """The saved model, scaler included, behind a registered name and a stage or version."""
+    return load_model(registry.spark, saved_version(registry, name, stage, version).tags["model_path"])
+
+
+def saved_version(registry: Registry, name: str, stage: str = versions.PRODUCTION, version: int | None = None) -> Row:
+    """Like ``find_version``, but it is an error if there is no such version or it has no saved model."""
     row = find_version(registry, name, stage, version)
     if row is None:
         wanted = f"version in stage {stage}" if version is None else f"version {version}"
         raise LookupError(f"The registry has no {wanted} of a model called '{name}'.")
-    if not (path := (row.tags or {}).get("model_path")):
+    if not (row.tags or {}).get("model_path"):
         raise LookupError(f"Version {row.model_version} of '{name}' has no saved model.")
-    return load_model(registry.spark, path)
+    return row
 
 
 def serving_model(spark: SparkSession, row: Row | None) -> Model | None:
@@ -186,7 +191,7 @@ def serving_model(spark: SparkSession, row: Row | None) -> Model | None:
     if not tags.get("model_path"):
         return None
     model = load_model(spark, tags["model_path"])
-    return model if tags.get("inputs") == "standardized" else model.for_standardized_features()
+    return model if "splits_path" in tags else model.for_standardized_features()
 
 
 def _as_text(values: dict) -> dict[str, str]:

@@ -38,6 +38,11 @@ def with_silent_periods(periods: DataFrame) -> DataFrame:
 
 def fired(periods: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """One row per period, service and rule that fires. A silent period can only have too little traffic."""
+    return verdicts(periods, thresholds).where("fires").drop("fires")
+
+
+def verdicts(periods: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
+    """One row per period, service and rule, with whether it ``fires``."""
     latency = F.when(F.col("n") > 0, 1000 * bucket_quantile(0.95))
     traffic = F.col("n") / WINDOW_MINUTES
     rules = [
@@ -48,4 +53,4 @@ def fired(periods: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFram
     observed, threshold = F.col("observed"), F.col("threshold")
     fires = F.when(F.col("rule") == "low_traffic", observed < threshold).otherwise(observed > threshold)
     checked = periods.select("window_start", "service", "n", rows_of(rules))
-    return checked.where(fires).select(*ALERT_KEY, "n", observed, threshold)
+    return checked.select(*ALERT_KEY, "n", observed, threshold, fires.alias("fires"))

@@ -23,24 +23,40 @@ def _edges(bins: int) -> list[Column]:
     return [(low + (F.col("bin") - 1) * width).alias("bin_low"), (low + F.col("bin") * width).alias("bin_high")]
 
 
-def _scaled(value: Column, bins: int) -> Column:
-    return F.try_divide(bins * (value - F.col("low")), F.col("high") - F.col("low"))
+def _residual_range() -> dict[str, Column]:
+    low, high = F.col("residual_min"), F.col("residual_max")
+    padding = F.when(low == high, 0.5).otherwise(0.0)
+    return {"low": low - padding, "high": high + padding}
+
+
+def _scaled(value: Column, bins: int, low: Column, high: Column) -> Column:
+    return F.try_divide(bins * (value - low), high - low)
 
 
 def with_extremes(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add each group's ``EXTREMES``, between which the two functions below lay their bins."""
+    """Add each group's ``EXTREMES``, between which ``bin_totals`` lays its bins."""
     return attach(predictions, materialize(measure(predictions, by).select(*by, *EXTREMES)), by)
 
 
-def residual_histogram(predictions: DataFrame, by: Sequence[str], bins: int = 50) -> DataFrame:
+def bin_totals(predictions: DataFrame, by: Sequence[str], residual_bins: int, prediction_bins: int) -> DataFrame:
+    """Counts and summed errors per pair of bins. One pass thus serves both of the next two functions."""
+    error, predicted = residual(), F.col("predicted")
+    by_residual = F.floor(_scaled(error, residual_bins, **_residual_range()))
+    by_prediction = F.ceil(F.zeroifnull(_scaled(predicted, prediction_bins, F.col("pred_min"), F.col("pred_max"))))
+    return predictions.groupBy(
+        *by,
+        *EXTREMES,
+        (clamp(by_residual, 0, residual_bins - 1).cast("int") + 1).alias("residual_bin"),
+        clamp(by_prediction, 1, prediction_bins).cast("int").alias("prediction_bin"),
+    ).agg(F.count("*").alias("n"), F.sum(F.abs(error)).alias("absolute"), F.sum(error * error).alias("squared"))
+
+
+def residual_histogram(totals: DataFrame, by: Sequence[str], bins: int) -> DataFrame:
     """Counts and densities in equal-width bins that hold their left edge, empty bins included."""
-    low, high = F.col("residual_min"), F.col("residual_max")
-    padding = F.when(low == high, 0.5).otherwise(0.0)
-    bin_no = clamp(F.floor(_scaled(residual(), bins)), 0, bins - 1).cast("int") + 1
     counts = (
-        predictions.withColumns({"low": low - padding, "high": high + padding})
-        .groupBy(*by, "low", "high", bin_no.alias("bin"))
-        .count()
+        totals.withColumns(_residual_range())
+        .groupBy(*by, "low", "high", F.col("residual_bin").alias("bin"))
+        .agg(F.sum("n").alias("count"))
         .groupBy(*by, "low", "high")
         .agg(
             F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("counts"),  # One entry per bin.
@@ -53,11 +69,15 @@ def residual_histogram(predictions: DataFrame, by: Sequence[str], bins: int = 50
     return every_bin.select(*by, "bin", *_edges(bins), n.alias("n"), density.alias("density"))
 
 
-def error_by_prediction_bin(predictions: DataFrame, by: Sequence[str], bins: int = 10) -> DataFrame:
+def error_by_prediction_bin(totals: DataFrame, by: Sequence[str], bins: int) -> DataFrame:
     """Errors in the non-empty ones of equal-width prediction ranges, which hold their right edge."""
-    bin_no = clamp(F.ceil(F.zeroifnull(_scaled(F.col("predicted"), bins))), 1, bins).cast("int")
-    binned = predictions.withColumnsRenamed({"pred_min": "low", "pred_max": "high"}).withColumn("bin", bin_no)
-    return measure(binned, [*by, "low", "high", "bin"]).select(*by, "bin", *_edges(bins), "n", "mae", "rmse")
+    n = F.sum("n")
+    return (
+        totals.withColumnsRenamed({"pred_min": "low", "pred_max": "high", "prediction_bin": "bin"})
+        .groupBy(*by, "low", "high", "bin")
+        .agg(n.alias("n"), (F.sum("absolute") / n).alias("mae"), F.sqrt(F.sum("squared") / n).alias("rmse"))
+        .select(*by, "bin", *_edges(bins), "n", "mae", "rmse")
+    )
 
 
 def _sorted_residuals(predictions: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -5,37 +5,38 @@ depends on all earlier ones, and no built-in window function expresses that. To
 single task, time is cut into blocks, and the hits of one key in one block form a *lane*:
 
 1. Each lane works out, for every hit that could open its first window, which window it would end in.
-2. Those few rows are chained per key, which tells each lane the window that is open as it begins.
+2. These *exits* are chained, which tells each lane the window that is open as it begins. Runs of blocks are
+   first composed into larger blocks, and those again, so no task gets all the exits of a key.
 3. Each lane numbers its hits from there.
 
-All three steps stream through sorted rows, so no lane or key has to fit in memory.
+Tasks jump from opener to opener by binary search, in all their lanes at once; no Python code runs per hit.
 """
 
-import sys
-from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import pairwise
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from lintel.functions.arrays import bounds_of, owners, run_bounds
 from lintel.functions.times import SECOND, period_no
 from lintel.housing import INFERENCE_ROUTES, PRICE_ROUTES
-
-# Tasks carry this module's scans with them, so executors need only PyArrow.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from lintel.session import checkpoint
 
 Batches = Iterator[pa.RecordBatch]
 
 WINDOWS_PER_BLOCK = 32
 
-_LANE = ["block", "key"]
+# This many blocks are composed into a larger one, this many times over.
+_BLOCKS_PER_RUN, _LEVELS = 16, 2
+
+_LANE, _RUN = ["block", "key"], ["run", "key"]
+# If a block's first window opens no later than ``opener``, its last has this ``start`` and ``count`` of hits.
+_EXITS = "key string, block long, opener long, start long, count long"
 
 
 @dataclass(frozen=True)
@@ -63,122 +64,150 @@ def hits(requests: DataFrame) -> DataFrame:
 def with_windows(distinct_hits: DataFrame, quota: Quota, windows_per_block: int = WINDOWS_PER_BLOCK) -> DataFrame:
     """Add ``window_start``, ``hit_no`` and ``limited`` to hits with a client, endpoint, time and request id."""
     length = quota.window_seconds * SECOND
-    span = windows_per_block * length
+    span = max(windows_per_block, 2) * length
     sizes = {"length": length, "span": span}
     key = F.concat_ws(" ", F.length("endpoint"), "endpoint", "client")
     rows = distinct_hits.withColumns({"key": key, "block": period_no("ts", span), "at": F.unix_micros("ts")})
 
     lanes = rows.select(*_LANE, "at").repartition(*_LANE).sortWithinPartitions(*_LANE, "at")
-    exits = lanes.mapInArrow(partial(_possible_exits, **sizes), "key string, opener long, start long, count long")
-    carried = (
-        exits.repartition("key")
-        .sortWithinPartitions("key", "opener")
-        .mapInArrow(partial(_carried_windows, **sizes), "key string, block long, start long, count long")
-    )
+    carried = _carried_windows(checkpoint(lanes.mapInArrow(partial(_exits, **sizes), _EXITS)), _LEVELS, **sizes)
     schema = StructType([*distinct_hits.schema, *(StructField(n, LongType()) for n in ("window_start", "hit_no"))])
     numbered = (
         rows.unionByName(carried, allowMissingColumns=True)
         .repartition(*_LANE)
         .sortWithinPartitions(*_LANE, F.asc_nulls_first("at"), "request_id")
-        .mapInArrow(partial(_numbered_hits, columns=distinct_hits.columns, length=length), schema)
+        .mapInArrow(partial(_numbered_hits, columns=distinct_hits.columns, **sizes), schema)
     )
     return numbered.withColumns(
         {"window_start": F.timestamp_micros("window_start"), "limited": F.col("hit_no") > quota.limit}
     )
 
 
-def _with_firsts(batches: Batches, by: list[str]) -> Iterator[tuple[pa.RecordBatch, list[bool]]]:
-    """Each batch of sorted rows, and for each of its rows whether it is the first of its group."""
-    previous = None
+def _carried_windows(exits: DataFrame, levels: int, length: int, span: int) -> DataFrame:
+    """The ``start`` and ``count`` of the window that is open as a ``block`` of a ``key`` begins, if there is one."""
+
+    def by_run(rows: DataFrame) -> DataFrame:
+        return rows.repartition(*_RUN).sortWithinPartitions(*_RUN, "block", "opener")
+
+    run = F.floor(F.col("block") / _BLOCKS_PER_RUN) if levels else F.lit(0)
+    exits = exits.withColumn("run", run)
+    if levels:
+        composed = by_run(exits).mapInArrow(partial(_composed_exits, length=length, span=span), _EXITS)
+        entering = _carried_windows(composed, levels - 1, length, span * _BLOCKS_PER_RUN)
+        ahead = entering.withColumns({"run": F.col("block"), "block": F.col("block") * _BLOCKS_PER_RUN - 1})
+        exits = exits.unionByName(ahead, allowMissingColumns=True)
+    taken = by_run(exits).mapInArrow(partial(_taken_exits, length=length, span=span), exits.schema)
+    still_open = F.isnotnull("opener") & (F.col("start") + length > (F.col("block") + 1) * span)
+    return taken.where(still_open).select("key", (F.col("block") + 1).alias("block"), "start", "count")
+
+
+def _numbers(batch: pa.RecordBatch, name: str) -> np.ndarray:
+    return batch[name].fill_null(0).to_numpy()
+
+
+def _group_bounds(batch: pa.RecordBatch, by: Sequence[str]) -> np.ndarray:
+    return run_bounds(*(batch[name].dictionary_encode().indices.to_numpy() for name in by))
+
+
+def _whole_groups(batches: Batches, by: Sequence[str]) -> Batches:
+    """The same sorted rows, in batches that end where a group ends."""
+    waiting = []
     for batch in filter(len, batches):
-        keys = batch.select(by)
-        changed = reduce(pc.or_, (pc.not_equal(column[1:], column[:-1]) for column in keys.columns))
-        yield batch, [keys[:1].to_pylist() != previous, *changed.to_numpy(zero_copy_only=False).tolist()]
-        previous = keys[-1:].to_pylist()
-
-
-def _numbers(batch: pa.RecordBatch, *names: str) -> list[list[int]]:
-    return [batch[name].fill_null(0).to_numpy().tolist() for name in names]
-
-
-def _as_batches(rows: list[tuple], *names: str) -> list[pa.RecordBatch]:
-    return [pa.record_batch(list(map(list, zip(*rows))), names=names)] if rows else []
-
-
-class _Lane:
-    """Follows the chains of windows from all possible openers at once. Chains that meet at a hit merge."""
-
-    def __init__(self, key: str, length: int, span: int):
-        self.key, self.length, self.span = key, length, span
-        self.chains = deque()  # Of (start of the current window, hits before it, openers), oldest first.
-        self.n_hits, self.latest, self.may_open = 0, None, True
-
-    def add(self, at: int) -> None:
-        if at != self.latest:
-            openers = []
-            while self.chains and self.chains[0][0] + self.length <= at:
-                fewer, openers = sorted((openers, self.chains.popleft()[2]), key=len)
-                openers += fewer
-            if self.may_open:
-                openers.append(at)
-                self.may_open = at % self.span < self.length  # A carried window can reach no further.
-            if openers:
-                self.chains.append((at, self.n_hits, openers))
-        self.n_hits, self.latest = self.n_hits + 1, at
-
-    def exits(self) -> list[tuple[str, int, int, int]]:
-        """If the first window opens no later than ``opener``, the last has this ``start`` and ``count``."""
-        if self.latest % self.span + self.length <= self.span:
-            return []
-        ends = sorted(
-            (self.key, opener, start, self.n_hits - before)
-            for start, before, openers in self.chains
-            for opener in openers
+        if last_start := _group_bounds(batch, by)[-2]:
+            yield pa.concat_batches([*waiting, batch[:last_start]])
+            waiting = []
+        waiting.append(batch[last_start:])
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def _chain_ends(following: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Where the chains from ``rows`` end; a last row follows itself."""
+    while (following[rows] != rows).any():
+        rows = following[rows]
+    return rows
+
+
+def _on_chains(following: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Whether each row lies on a chain from ``rows``."""
+    visited = np.zeros(len(following), bool)
+    while len(rows):
+        visited[rows] = True
+        rows = following[rows][following[rows] != rows]
+    return visited
+
+
+def _next_openers(offsets: np.ndarray, lanes: np.ndarray, length: int, span: int) -> np.ndarray:
+    """For each hit, the one that opens the next window if it opens one itself."""
+    lane = owners(lanes)
+    places = lane * (span + 2 * length) + offsets
+    following = np.searchsorted(places, places + length)
+    return np.where(following < lanes[lane + 1], following, np.arange(len(lane)))
+
+
+def _exits(batches: Batches, length: int, span: int) -> Batches:
+    for batch in _whole_groups(batches, _LANE):
+        at, lanes = _numbers(batch, "at"), _group_bounds(batch, _LANE)
+        offsets, lane = at % span, owners(lanes)
+        openers = run_bounds(at, lane)[:-1]
+        ends = lanes[lane[openers] + 1]
+        # A carried window reaches less than its length into the block. Lanes that end early carry nothing out.
+        matters = (openers == lanes[lane[openers]]) | (offsets[openers - 1] < length)
+        matters &= offsets[ends - 1] + length > span
+        openers, ends = openers[matters], ends[matters]
+        last = _chain_ends(_next_openers(offsets, lanes, length, span), openers)
+        kept = run_bounds(last)[1:] - 1
+        lane_of = batch.take(openers[kept])
+        yield pa.record_batch(
+            [lane_of["key"], lane_of["block"], at[openers[kept]], at[last[kept]], (ends - last)[kept]],
+            ["key", "block", "opener", "start", "count"],
         )
-        return [end for end, later in pairwise(ends) if end[2] != later[2]] + ends[-1:]
-
-
-def _possible_exits(batches: Batches, length: int, span: int) -> Batches:
-    lane, names = None, ("key", "opener", "start", "count")
-    for batch, firsts in _with_firsts(batches, _LANE):
-        found, keys = [], iter(batch["key"].filter(firsts).to_pylist())
-        for first, at in zip(firsts, *_numbers(batch, "at")):
-            if first:
-                found += lane.exits() if lane else []
-                lane = _Lane(next(keys), length, span)
-            lane.add(at)
-        yield from _as_batches(found, *names)
-    yield from _as_batches(lane.exits() if lane else [], *names)
-
-
-def _carried_windows(batches: Batches, length: int, span: int) -> Batches:
-    """Take each lane's first exit that the lane before it allows, and hand its window on if it is still open."""
-    free_from = 0
-    for batch, firsts in _with_firsts(batches, ["key"]):
-        carried = []
-        exits = zip(firsts, batch["key"].to_pylist(), *_numbers(batch, "opener", "start", "count"))
-        for first, key, opener, start, count in exits:
-            if first or opener >= free_from:
-                next_block = opener // span + 1
-                free_from = max(start + length, next_block * span)
-                if free_from > next_block * span:
-                    carried.append((key, next_block, start, count))
-        yield from _as_batches(carried, "key", "block", "start", "count")
-
-
-def _numbered_hits(batches: Batches, columns: list[str], length: int) -> Batches:
-    """Number each lane's hits. A window that is carried in comes as an extra row ahead of them."""
-    start = count = 0
-    for batch, firsts in _with_firsts(batches, _LANE):
-        starts, numbers = [], []
-        for first, at, carried_start, carried_count in zip(firsts, *_numbers(batch, "at", "start", "count")):
-            if carried_count:
-                start, count = carried_start, carried_count
-            elif first or at >= start + length:
-                start, count = at, 1
-            else:
-                count += 1
-            starts.append(start)
-            numbers.append(count)
-        numbered = batch.select(columns).append_column("window_start", pa.array(starts))
-        yield numbered.append_column("hit_no", pa.array(numbers)).filter(batch["at"].is_valid())
+
+
+def _next_exits(batch: pa.RecordBatch, length: int, span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each exit, the one that its window leads to in the run's next block; and the bounds of runs and blocks."""
+    runs, blocks = _group_bounds(batch, _RUN), _group_bounds(batch, [*_RUN, "block"])
+    block, begins = owners(blocks), _numbers(batch, "block") * span
+    next_block = blocks[block + 1]
+    places = block * (length + 1) + (_numbers(batch, "opener") - begins).clip(0, length)
+    free_from = (_numbers(batch, "start") + length - begins.take(next_block, mode="clip")).clip(0, length)
+    following = np.searchsorted(places, (block + 1) * (length + 1) + free_from)
+    return np.where(next_block < runs[owners(runs) + 1], following, np.arange(len(block))), runs, blocks
+
+
+def _composed_exits(batches: Batches, length: int, span: int) -> Batches:
+    """The exits of whole runs: those of a run's first block, followed to its end."""
+    for batch in _whole_groups(batches, _RUN):
+        following, runs, blocks = _next_exits(batch, length, span)
+        first = np.flatnonzero(blocks[owners(blocks)] == runs[owners(runs)])
+        last = _chain_ends(following, first)
+        kept = run_bounds(last)[1:] - 1
+        entered, left = batch.take(first[kept]), batch.take(last[kept])
+        yield pa.record_batch(
+            [entered["key"], entered["run"], entered["opener"], left["start"], left["count"]],
+            ["key", "block", "opener", "start", "count"],
+        )
+
+
+def _taken_exits(batches: Batches, length: int, span: int) -> Batches:
+    """The exit that each block takes. A window that is carried into a run comes as an extra row ahead of it."""
+    for batch in _whole_groups(batches, _RUN):
+        following, runs, _ = _next_exits(batch, length, span)
+        yield batch.filter(_on_chains(following, runs[:-1]))
+
+
+def _numbered_hits(batches: Batches, columns: list[str], length: int, span: int) -> Batches:
+    """Number each lane's hits. A window that is open already comes as an extra row ahead of them."""
+    open_window = []
+    for batch in filter(len, batches):
+        scan = pa.concat_batches([*open_window, batch.select([*_LANE, "at", "start", "count"])])
+        lanes, carried = _group_bounds(scan, _LANE), _numbers(scan, "count")
+        at = np.where(carried > 0, _numbers(scan, "start"), _numbers(scan, "at"))
+        opens = _on_chains(_next_openers(at - _numbers(scan, "block") * span, lanes, length, span), lanes[:-1])
+        opener, hits_before = np.flatnonzero(opens)[np.cumsum(opens) - 1], bounds_of(np.maximum(carried, 1))
+        starts, numbers = at[opener], hits_before[1:] - hits_before[opener]
+        last = scan[-1:].to_pylist()[0] | {"start": starts[-1], "count": numbers[-1]}
+        open_window = [pa.RecordBatch.from_pylist([last], scan.schema)]
+
+        numbered = batch.select(columns).append_column("window_start", pa.array(starts[-len(batch) :]))
+        yield numbered.append_column("hit_no", pa.array(numbers[-len(batch) :])).filter(batch["at"].is_valid())

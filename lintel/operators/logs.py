@@ -1,8 +1,9 @@
 """Reading the services' logs, whose fields are mostly rendered into a JSON ``message``."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lintel.functions import strict_json as js
@@ -116,8 +117,8 @@ def summary(logs: DataFrame) -> DataFrame:
         .groupBy("log_db", "dimension", "label")
         .agg(F.sum("n").alias("n"), F.min("earliest").alias("earliest"), F.max("latest").alias("latest"))
     )
-    largest_first = Window.partitionBy("log_db", "dimension").orderBy(F.desc("n"), "label")  # One row per label.
-    return counts.withColumn("label_rank", F.row_number().over(largest_first))
+    ranked = with_position(counts, "label_rank", ["log_db", "dimension"], [F.desc("n"), "label"])
+    return ranked.withColumn("label_rank", F.col("label_rank").cast("int"))
 
 
 def traces(logs: DataFrame) -> DataFrame:
@@ -144,23 +145,38 @@ def traces(logs: DataFrame) -> DataFrame:
     )
 
 
-def handoff_events(logs: DataFrame) -> DataFrame:
-    """When the front service received each call, and when the scorer took it up."""
-    rows = events(logs, {FRONT: RECEIVED, SCORER: PROCESSING}, "request_id")
-    return rows.where(F.col("request_id") != "").select("request_id", "log_db", "at")
+def handoff_times(logs: DataFrame) -> DataFrame:
+    """Per request id, when it was first received and when the scorer first and last took it up.
 
-
-def match_handoffs(handoffs: DataFrame, tolerance_seconds: float = 30) -> DataFrame:
-    """Each received call with the earliest sign of the scorer near it. Clocks differ, so that may be before."""
-    received = (
-        handoffs.where(F.col("log_db") == FRONT).groupBy("request_id").agg(F.min("at").alias("received_at"))
+    Each time at which the scorer did so also gets a row of its own, as ``seen_at``. Works on a stream too.
+    """
+    rows = events(logs, {FRONT: RECEIVED, SCORER: PROCESSING}, "request_id").where(F.col("request_id") != "")
+    received, seen = (F.when(F.col("log_db") == store, F.col("at")) for store in (FRONT, SCORER))
+    return (
+        rows.withColumn("seen_at", F.explode(F.array_distinct(F.array(F.lit(None), seen))))
+        .groupBy("request_id", "seen_at")
+        .agg(F.min(received).alias("received_at"), F.min(seen).alias("first_seen"), F.max(seen).alias("last_seen"))
     )
-    near = F.abs(micros_between("received_at", "at")) <= tolerance_seconds * SECOND
+
+
+def match_handoffs(
+    times: DataFrame, sightings_near: Callable[[DataFrame], DataFrame], tolerance_seconds: float = 30
+) -> DataFrame:
+    """Each received call with the earliest sign of the scorer near it. Clocks differ, so that may be before.
+
+    ``sightings_near`` gives ``request_id`` and ``seen_at`` around the calls that ``handoff_times`` can't decide.
+    """
+    tolerance = tolerance_seconds * SECOND
+    calls = times.where(F.isnotnull("received_at")).drop("seen_at")
+    first, last = (micros_between("received_at", name) for name in ("first_seen", "last_seen"))
+    undecided = calls.where((first < -tolerance) & (last >= -tolerance)).select("request_id", "received_at")
+    looked_up = attach(sightings_near(undecided), undecided, ["request_id"]).where(F.isnotnull("received_at"))
+    near = F.abs(micros_between("received_at", "seen_at")) <= tolerance
     return (
-        attach(handoffs, received, ["request_id"])
-        .where(near)
+        calls.select("request_id", "received_at", F.col("first_seen").alias("seen_at"))
+        .unionByName(looked_up)
         .groupBy("request_id", "received_at")
-        .agg(F.min(F.when(F.col("log_db") == SCORER, F.col("at"))).alias("processed_at"))
+        .agg(F.min(F.when(near, F.col("seen_at"))).alias("processed_at"))
         .withColumn("matched", F.isnotnull("processed_at"))
         .withColumn("wait_micros", micros_between("received_at", "processed_at"))
     )

@@ -22,8 +22,11 @@ LOG_PARTITIONS = ["log_date", "service_folder"]
 
 @dataclass(frozen=True)
 class LogSettings:
+    """Without ``log_request_body``, every request is logged as if it had no body."""
+
     routes: Sequence[str] = LOGGED_ROUTES
     all_routes: bool = False
+    log_request_body: bool = True
     max_body_bytes: int = MAX_BODY_BYTES
     lowest_level: str = "INFO"
 
@@ -37,10 +40,12 @@ def request_log_rows(requests: DataFrame, settings: LogSettings = LogSettings())
         requests = requests.where(F.col("endpoint").isin(*settings.routes))
     credential = rf"(?i)\A(?:{'|'.join(CREDENTIAL_HEADERS)})\z"
     loggable = {
-        "headers": F.map_filter(maps.or_empty("headers"), lambda name, _: ~name.rlike(credential)),
-        "body": F.when(F.col("http_method").isin(*METHODS_WITH_BODY), F.col("body")),
+        "headers": F.map_entries(F.map_filter(maps.or_empty("headers"), lambda name, _: ~name.rlike(credential))),
+        "body": F.when(F.col("http_method").isin(*METHODS_WITH_BODY) & settings.log_request_body, F.col("body")),
     }
-    requests = with_body_class(requests.withColumns(loggable).dropDuplicates(["request_id"]), settings.max_body_bytes)
+    # A repeat is the whole row again. Comparing whole rows takes a hash table, where choosing one would sort.
+    requests = requests.withColumns(loggable).drop("arrived_at", "client").distinct()
+    requests = with_body_class(requests.withColumn("headers", F.map_from_entries("headers")), settings.max_body_bytes)
 
     incoming = F.col("seq") == 1
     failed = (F.col("seq") == 2) & F.isnotnull("error_type")

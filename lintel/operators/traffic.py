@@ -29,6 +29,7 @@ VIOLATION_LEVELS = {"red": 1, "yellow": 0.1}
 
 _BUCKETS = {f"within_{round(1000 * bound)}_ms": bound for bound in LATENCY_BOUNDS}
 COUNTERS = ("n", "n_errors", "n_violations", *_BUCKETS)
+COUNTER_COLUMNS = ", ".join(f"{name} bigint" for name in COUNTERS)
 
 
 def answered(requests: DataFrame) -> DataFrame:
@@ -47,10 +48,10 @@ def counters() -> list[Column]:
     return named(totals | {name: F.count_if(F.col("duration") <= bound) for name, bound in _BUCKETS.items()})
 
 
-def per_period(requests: DataFrame, by: Sequence[str], minutes: int = 1) -> DataFrame:
-    """Counters per label and back-to-back period."""
+def per_period(requests: DataFrame, by: Sequence[str], minutes: int = 1, *more: Column) -> DataFrame:
+    """Counters, and any ``more`` aggregates, per label and back-to-back period."""
     start = period_start("ts", minutes * MINUTE).alias("window_start")
-    return answered(requests).groupBy(start, *by).agg(*counters())
+    return answered(requests).groupBy(start, *by).agg(*counters(), *more)
 
 
 def add_counters(counts: DataFrame, by: Sequence[str], names: Sequence[str] = COUNTERS) -> DataFrame:

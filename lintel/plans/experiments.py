@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.functions.columns import record
+from lintel.functions.strict_json import accept_repeated_keys
 from lintel.operators import results, runs, trials
 from lintel.operators.joins import union_all
 from lintel.operators.runs import Criteria
@@ -18,6 +19,7 @@ from lintel.sources.tables import read_table, table_path
 
 def combine_training_results(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Combine the linear and tree result files into one table, and export it as JSON and CSV."""
+    accept_repeated_keys(spark)
     parsed, refused = results.parse_results(read_lines(spark, data_dir, results.RESULTS_FOLDER))
     outputs = {"results_json": results.result_table(parsed), "quarantine": refused}
     with sinks.new_release(spark, output_dir) as folder:
@@ -28,6 +30,7 @@ def combine_training_results(spark: SparkSession, data_dir: str, output_dir: str
 
 def record_runs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append each training result to the run table once, and list the metrics that it was given."""
+    accept_repeated_keys(spark)
     parsed, _ = results.parse_results(read_lines(spark, data_dir, results.RESULTS_FOLDER))
     recorded = checkpoint(results.as_runs(parsed))
     run_table = table_path(output_folder(spark, output_dir), "training_runs")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lintel.functions.strict_json import accept_repeated_keys
 from lintel.operators import drift, logs
 from lintel.operators.joins import union_all
 from lintel.operators.logs import Search
@@ -20,6 +21,7 @@ STANDARD_SEARCHES = {
 
 
 def _logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    accept_repeated_keys(spark)
     return read_table(spark, data_dir, "service_logs")
 
 
@@ -27,6 +29,7 @@ def write_request_logs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: LogSettings = LogSettings()
 ) -> DataFrame:
     """Append an incoming row and an outgoing or error row per request to the log table, each once."""
+    accept_repeated_keys(spark)
     requests = read_table(spark, data_dir, "http_requests")
     path = f"{output_folder(spark, output_dir)}/request_logs"
     dates = sinks.same_dates(requests, "ts", "log_date") if exists(spark, path) else None

@@ -35,7 +35,7 @@ def latest_versions(spark: SparkSession, data_dir: str, registry_dir: str | None
 def version_lineage(spark: SparkSession, data_dir: str, registry_dir: str | None = None) -> DataFrame:
     """Trace every version to its model's description and to the run that produced it."""
     registry = Registry(spark, registry_dir, data_dir)
-    return versions.lineage(registry.versions(), registry.models(), read_table(spark, data_dir, "training_runs"))
+    return versions.lineage(registry.versions(), registry.models(), registry.runs())
 
 
 def version_metric_summary(spark: SparkSession, data_dir: str, registry_dir: str | None = None) -> DataFrame:
@@ -48,14 +48,15 @@ def register_versions(spark: SparkSession, data_dir: str, registry_dir: str | No
     registry = Registry(spark, registry_dir, data_dir)
     stored, models = registry.versions(), registry.models()
     pending = registry.unhandled(_queued(spark, data_dir, "register"), "registrations", "action_id")
-    outcomes = versions.registrations(pending, read_table(spark, data_dir, "training_runs"), stored, models)
-    with registry.change() as folder:
-        outcomes = sinks.write(outcomes, f"{folder}/registrations")
-        refused = outcomes.where("NOT registered").select(
-            "action_id", "model_name", "run_id", F.lit("unknown_run").alias("reason")
-        )
-        tables = versions.with_entries(stored, models, outcomes.where("registered"))
-        sinks.write_all(tables | {"refused_registrations": refused}, folder)
+    if not registry.is_idle(pending, "registrations"):
+        with registry.change() as folder:
+            outcomes = versions.registrations(pending, registry.runs(), stored, models)
+            outcomes = sinks.write(outcomes, f"{folder}/registrations")
+            refused = outcomes.where("NOT registered").select(
+                "action_id", "model_name", "run_id", F.lit("unknown_run").alias("reason")
+            )
+            tables = versions.with_entries(stored, models, outcomes.where("registered"))
+            sinks.write_all(tables | {"refused_registrations": refused}, folder)
     tag_keys = F.sort_array(F.map_keys("tags"))
     return registry.ledger("registrations").withColumn("tag_keys", tag_keys).drop("tags", "created_at")
 
@@ -63,24 +64,33 @@ def register_versions(spark: SparkSession, data_dir: str, registry_dir: str | No
 def register_best_models(
     spark: SparkSession, data_dir: str, registry_dir: str | None = None, criteria: Criteria = Criteria()
 ) -> DataFrame:
-    """Register every experiment's best run and promote it, archiving the version that it replaces."""
+    """Register every experiment's best run and promote it, archiving the version that it replaces.
+
+    Returns the current winners, whenever they were registered, with the stage that their versions have now.
+    """
     registry = Registry(spark, registry_dir, data_dir)
     stored = registry.versions()
     models = registry.models()
     tracked = read_table(spark, data_dir, "training_runs")
-    winners = registry.unhandled(runs.select_best(tracked, criteria), "best_models", "run_id")
-    entries = versions.winner_registrations(winners, tracked, stored, models)
-    with registry.change() as folder:
-        entries = sinks.write(entries, f"{folder}/best_models")
-        sinks.write_all(versions.with_entries(stored, models, entries, archive=True), folder)
-    ledger = registry.ledger("best_models").drop("creates_model", "tags", "created_at")
-    return ledger.withColumnsRenamed({"predecessor": "archived_version", "stage": "final_stage"})
+    winners = checkpoint(runs.select_best(tracked, criteria))
+    pending = registry.unhandled(winners, "best_models", "run_id")
+    if not registry.is_idle(pending, "best_models"):
+        with registry.change() as folder:
+            entries = versions.winner_registrations(pending, tracked, stored, models)
+            entries = sinks.write(entries, f"{folder}/best_models")
+            sinks.write_all(versions.with_entries(stored, models, entries, archive=True), folder)
+    stages = registry.versions().select(*VERSION_KEY, F.col("stage").alias("final_stage"))
+    current = registry.ledger("best_models").join(winners, "run_id", "left_semi").join(stages, VERSION_KEY, "left")
+    archived = F.col("predecessor").alias("archived_version")
+    return current.select("experiment_name", "run_id", "test_r2", *VERSION_KEY, archived, "final_stage")
 
 
 def apply_promotions(registry: Registry, actions: DataFrame, archive: bool = True) -> DataFrame:
     """Apply the promote actions that the registry hasn't handled yet, and return every version's stages."""
     stored = registry.versions()
     pending = registry.unhandled(actions, "promotions", "action_id")
+    if registry.is_idle(pending, "promotions"):
+        return promotions.new_stages(promotions.check(pending, stored), stored, archive)
     with registry.change() as folder:
         outcomes = sinks.write(promotions.check(pending, stored), f"{folder}/promotions")
         stages = sinks.write(promotions.new_stages(outcomes, stored, archive), f"{folder}/stage_changes")
@@ -104,6 +114,8 @@ def apply_decisions(registry: Registry, actions: DataFrame) -> DataFrame:
     """Apply the approval actions that the registry hasn't handled yet; see ``approvals.apply`` for the result."""
     stored = registry.versions()
     pending = registry.unhandled(actions, "approvals", "action_id")
+    if registry.is_idle(pending, "approvals"):
+        return approvals.apply(approvals.check(pending, stored), stored)
     with registry.change() as folder:
         outcomes = sinks.write(approvals.check(pending, stored), f"{folder}/approvals")
         return sinks.write(approvals.apply(outcomes, stored), f"{folder}/model_versions")

@@ -204,22 +204,22 @@ def save_load_and_score(
         return sinks.write(scored.select("row_id", "prediction", residual), f"{folder}/predictions")
 
 
-def gate_model(model: tracking.Model, data: TrainingData, gate: Gate = Gate()) -> DataFrame:
-    """A model's measures and the gate's verdict per split, in plain prices."""
-    prices = model.predict(data.rows).select(
+def predicted_prices(model: tracking.Model, data: TrainingData) -> DataFrame:
+    """Each row's ``split``, with ``actual`` and ``predicted`` as plain prices."""
+    return model.predict(data.rows).select(
         "split",
         (F.col(data.target) * PRICE_UNIT).alias("actual"),
         (F.col("prediction") * PRICE_UNIT).alias("predicted"),
     )
-    return with_decision(measure(prices, ["split"], gate.price_bounds), gate).select(
-        "split", "n", "rmse", "mae", "r2", "mape", "coverage", "quality", "recommendation"
-    )
 
 
 def train_and_gate(spark: SparkSession, data_dir: str, gate: Gate = Gate()) -> DataFrame:
     """Fit a linear model and decide whether it passes the quality gate, in two passes over the districts."""
     data = district_data(spark, data_dir)
-    return gate_model(LinearTrainer(data).fit(Setting("linear")), data, gate)
+    prices = predicted_prices(LinearTrainer(data).fit(Setting("linear")), data)
+    return with_decision(measure(prices, ["split"], gate.price_bounds), gate).select(
+        "split", "n", "rmse", "mae", "r2", "mape", "coverage", "quality", "recommendation"
+    )
 
 
 def train_model_suite(
@@ -258,7 +258,7 @@ def run_suite(
             data = district_data(spark, data_dir)
         results, failures = suite.train_variants(data, config, folder, custom)
         for result in results:
-            result.run["tags"]["inputs"] = "standardized" if prepared_dir else "raw"
+            result.run["tags"] |= {"splits_path": f"{folder}/splits"} if prepared_dir else {}
         tracking.record_runs(spark, (result.run for result in results), output_dir)
         tracking.record_trials(spark, (t for result in results for t in enumerate(result.trials, start=1)), folder)
 

@@ -2,6 +2,7 @@
 
 import json
 import re
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark import RDD
@@ -35,6 +36,17 @@ def children(spark: SparkSession, folder: str, holding: str | None = None) -> li
     return sorted((path.getParent() if holding else path).getName() for path in paths)
 
 
+def empty_files(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Paths, relative to ``folder``, of the files of no bytes below it. Like Spark, this skips hidden names."""
+    system, location = _resolve(spark, folder)
+    listing, start = system.listFiles(location, True), len(qualified(spark, folder).rstrip("/")) + 1
+    while listing.hasNext():
+        if (status := listing.next()).getLen() == 0:
+            path = status.getPath().toUri().getPath()[start:]
+            if not any(name.startswith(("_", ".")) for name in path.split("/")):
+                yield path
+
+
 def write_document(spark: SparkSession, path: str, document: Any) -> None:
     """Write a JSON document. It is an error if the file exists."""
     content = json.dumps(document, indent=2).encode()

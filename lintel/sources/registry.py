@@ -46,6 +46,10 @@ class Registry:
         handled = self.ledger(ledger)
         return rows if handled is None else rows.join(handled, key, "left_anti")
 
+    def is_idle(self, pending: DataFrame, ledger: str) -> bool:
+        """Whether a ledger exists and has nothing ``pending``, so that no table needs to be written again."""
+        return bool(self._changes.paths(ledger)) and pending.isEmpty()
+
     @contextmanager
     def change(self) -> Iterator[str]:
         """Yield the folder into which a change writes its tables and ledger entries, each under its name."""

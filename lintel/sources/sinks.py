@@ -62,6 +62,8 @@ def append(rows: DataFrame, path: str, form: str = "parquet", partition_by: Sequ
     # Hadoop commits all task output that it finds under the job's attempt number, which is 0 for every Spark
     # job. A number of its own keeps this write from publishing what a killed job left behind.
     attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+    if partition_by:  # Otherwise every task writes into every partition. Spark splits those that are large.
+        rows = rows.hint("rebalance", *partition_by)
     rows.write.save(path, form, "append", list(partition_by), **_WRITE_OPTIONS[form], **attempt)
 
 

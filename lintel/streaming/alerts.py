@@ -1,43 +1,35 @@
 """Latency and error alerts from the request stream.
 
-The stream keeps counters per period and service under a watermark, and appends each change to a small table
-from which the alerts are derived. Counters only grow, so the row with the highest count is the current one
-and a replayed batch does no harm.
-
-Files must come in order of ``arrived_at``. The watermark then never drops a request that is on time.
+Every batch is reduced to counters per period and service, which are stored under the batch's id. They add up,
+so an on-time request counts in whichever file it comes. A batch judges only the periods that it closes, and the
+closed ones that it adds to. The latter verdicts revise or withdraw earlier ones: counts only grow, so the
+verdict with the highest count is the current one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lintel.functions.times import MINUTE, period_start, shifted
+from lintel.functions.times import MINUTE, period_no
 from lintel.operators import alerts, traffic
-from lintel.operators.alerts import Thresholds
-from lintel.operators.traffic import WINDOW_MINUTES
-from lintel.session import output_folder
+from lintel.operators.alerts import ALERT_KEY, Thresholds
+from lintel.operators.traffic import COUNTER_COLUMNS, WINDOW_MINUTES
+from lintel.session import checkpoint, output_folder
 from lintel.sources import sinks
-from lintel.streaming.running import LATENESS_MINUTES, Pace, is_late, run, source
+from lintel.sources.files import read_document, write_document
+from lintel.streaming.running import LATENESS_MINUTES, Pace, is_late, run, source, with_batch_id
+from lintel.streaming.stores import ALL_TIME, Span, TimeTable, batch_outputs, batch_paths, spans_of
 
+_PERIODS = f"window_start timestamp, service string, batch_id bigint, {COUNTER_COLUMNS}"
+_VERDICTS = """
+    window_start timestamp, service string, rule string, n bigint, observed double, threshold double, fires boolean"""
+# Periods that start in this minute or earlier are closed.
+_CLOSED = "closed_through.json"
 
-def period_counters(requests: DataFrame) -> DataFrame:
-    """Running counters of the on-time requests, per five-minute period and service.
 
-    The watermark follows ``clock``, the earlier of a request's start and its arrival, so that one row dated in
-    the future can't push it past everything else. Nor is the clock ever before the epoch, where the watermark
-    starts. Rows with such dates are counted apart, but in their own period.
-    """
-    return (
-        traffic.answered(requests)
-        .where(~is_late())
-        .withColumn("clock", F.greatest(F.least("ts", "arrived_at"), F.timestamp_micros(F.lit(0))))
-        .withWatermark("clock", f"{LATENESS_MINUTES} minutes")
-        .groupBy(
-            F.window("clock", f"{WINDOW_MINUTES} minutes"),
-            period_start("ts", WINDOW_MINUTES * MINUTE).alias("window_start"),
-            "service",
-        )
-        .agg(F.max("arrived_at").alias("last_arrival"), *traffic.counters())
-    )
+def read_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The alerts that stand on closed periods."""
+    verdicts = TimeTable(spark, f"{output_dir}/alerts", _VERDICTS).read()
+    return sinks.newest_rows(verdicts, ALERT_KEY, "n").where("fires").drop("fires")
 
 
 def threshold_alerts_stream(
@@ -49,26 +41,38 @@ def threshold_alerts_stream(
 ) -> DataFrame:
     """Raise latency and error alerts from the request stream, once per service, period and rule.
 
-    An alert is appended to ``alerts`` when no on-time request can reach its period any more. Periods that are
-    still open as a run ends are checked too, but into ``open_alerts``, which the next run replaces.
+    A period is closed, and its alerts appended to ``alerts``, once the newest arrival is too late for it. Periods
+    that are still open as a run ends are checked too, but into ``open_alerts``, which the next run replaces.
     """
     output_dir = output_folder(spark, output_dir)
-    counters_path = f"{output_dir}/period_counters"
-    alerts_path = f"{output_dir}/alerts"
-    counters = period_counters(source(spark, data_dir, "http_requests", pace))
+    counters = TimeTable(spark, f"{output_dir}/period_counters", _PERIODS)
+    verdicts = TimeTable(spark, f"{output_dir}/alerts", _VERDICTS)
+    progress = f"{output_dir}/progress"
+
+    def closed_through(note: str | None) -> int:
+        return read_document(spark, note) if note else ALL_TIME[0]
+
+    def periods(spans: list[Span]) -> DataFrame:
+        return traffic.add_counters(counters.read(spans).distinct(), ["service"])
 
-    def fired(closed: bool) -> DataFrame:
-        stored = sinks.read_or_empty(spark, counters_path, counters.schema)
-        now = stored.agg(F.max("last_arrival")).scalar()
-        is_closed = shifted("window_start", (WINDOW_MINUTES + LATENESS_MINUTES) * MINUTE) <= now
-        current = sinks.newest_rows(stored.where(is_closed == closed), ["window", "window_start", "service"], "n")
-        return alerts.fired(traffic.add_counters(current, ["service"]), thresholds)
+    def judge(batch: DataFrame, batch_id: int) -> None:
+        newest = F.max(period_no("arrived_at", MINUTE)).alias("newest")
+        counted = checkpoint(with_batch_id(traffic.per_period(batch, ["service"], WINDOW_MINUTES, newest), batch_id))
+        counters.append(counted)
+        before = closed_through(batch_outputs(spark, progress, batch_id - 1).latest(_CLOSED))
+        (now,) = counted.agg(F.greatest(F.max("newest") - WINDOW_MINUTES - LATENESS_MINUTES, F.lit(before))).first()
 
-    def raise_alerts(changed: DataFrame, _: int) -> None:
-        sinks.append(changed, counters_path)
-        sinks.append_new(fired(closed=True), alerts_path, alerts.ALERT_KEY)
+        due = [(before + 1, now), *((first, min(last, before)) for first, last in spans_of(counted, "window_start"))]
+        revises = period_no("window_start", MINUTE) <= before
+        news = alerts.verdicts(periods(due), thresholds).where(F.col("fires") | revises)
+        verdicts.append(news.join(verdicts.read(due), [*ALERT_KEY, "n"], "left_anti"))
+        with batch_outputs(spark, progress, batch_id).publish() as folder:
+            write_document(spark, f"{folder}/{_CLOSED}", now)
 
-    run({"alerts": counters.writeStream.outputMode("update").foreachBatch(raise_alerts)}, output_dir, pace)
+    on_time = source(spark, data_dir, "http_requests", pace).where(~is_late())
+    requests = on_time.select("ts", "arrived_at", "service", "status_code", "duration")
+    run({"alerts": requests.writeStream.foreachBatch(judge)}, output_dir, pace)
+    closed = closed_through(next(reversed(batch_paths(spark, progress, _CLOSED).values()), None))
     with sinks.new_release(spark, f"{output_dir}/open_alerts") as folder:
-        provisional = sinks.write(fired(closed=False), f"{folder}/alerts")
-    return sinks.read_or_empty(spark, alerts_path, provisional.schema).unionByName(provisional)
+        provisional = sinks.write(alerts.fired(periods([(closed + 1, ALL_TIME[1])]), thresholds), f"{folder}/alerts")
+    return read_alerts(spark, output_dir).unionByName(provisional)

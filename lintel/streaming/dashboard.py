@@ -1,55 +1,49 @@
 """Dashboard metrics from the request stream.
 
 Every batch is reduced to counters per minute and service, which are stored under the batch's id. Counters add
-up, so the windows that a batch touches are recomputed from that small table, in whatever order requests come.
-A window's count only grows, which makes the row with the highest count its current one.
+up, so the windows that a batch touches are recomputed from the stored minutes around it, in whatever order
+requests come. A window's count only grows, which makes the row with the highest count its current one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lintel.functions.times import MINUTE, period_no
 from lintel.operators import traffic
-from lintel.operators.traffic import COUNTERS, WINDOW_MINUTES
+from lintel.operators.traffic import COUNTER_COLUMNS, COUNTERS, WINDOW_MINUTES
 from lintel.session import checkpoint, output_folder
 from lintel.sources import sinks
+from lintel.sources.files import read_document, write_document
 from lintel.streaming.running import Pace, is_late, run, source, with_batch_id
+from lintel.streaming.stores import TimeTable, batch_outputs, batch_paths, spans_of
 
 WINDOW_KEY = ["window_start", "service"]
 MEASURES = ("requests_per_second", "error_pct", "violations_per_second", "p50", "p95")
 
+_MINUTES = f"window_start timestamp, service string, batch_id bigint, late boolean, {COUNTER_COLUMNS}"
 _METRICS = """
     window_start timestamp, service string, n_late bigint, n_requests bigint,
     requests_per_second double, error_pct double, violations_per_second double, p50 double, p95 double"""
-_LATE_ROWS = "request_id string, ts timestamp, arrived_at timestamp, service string, status_code int, duration double"
+_REQUEST_COLUMNS = ["request_id", "ts", "arrived_at", "service", "status_code", "duration"]
 
 
-def _upsert_metrics(requests: DataFrame, batch_id: int | None, output_dir: str) -> None:
-    """Count the requests of one batch, or all late ones if there is no id, and upsert the windows they touch."""
-    counted = checkpoint(with_batch_id(traffic.per_period(requests, ["service"]), batch_id))
-    minute = period_no("window_start", MINUTE)
-    first, last = counted.agg(F.min(minute), F.max(minute)).first()
-    if first is None:
+def _upsert_metrics(requests: DataFrame, output_dir: str) -> None:
+    """Count requests by their ``batch_id``, and upsert the windows they touch. Doing so twice changes no metric."""
+    spark = requests.sparkSession
+    counted = checkpoint(traffic.per_period(requests.withColumn("late", is_late()), ["service", "batch_id", "late"]))
+    if not (nearby := spans_of(counted, "window_start", WINDOW_MINUTES)):
         return
-    ends = (F.timestamp_micros(F.lit(no * MINUTE)) for no in (first - WINDOW_MINUTES, last + WINDOW_MINUTES))
-    nearby = F.col("window_start").between(*ends)
-
-    key = [*WINDOW_KEY, "batch_id"]
-    stored = sinks.append_new(counted, f"{output_dir}/minute_counters", [*key, "n"], within=nearby)
-    minutes = sinks.newest_rows(stored.where(nearby), key, "n")
-    minutes = minutes.withColumn("n_late", F.when(F.isnull("batch_id"), F.col("n")).otherwise(0))
+    store = TimeTable(spark, f"{output_dir}/minute_counters", _MINUTES)
+    store.append(counted)
+    minutes = store.read(nearby).distinct().withColumn("n_late", F.when(F.col("late"), F.col("n")).otherwise(0))
     windows = traffic.add_counters(traffic.in_every_window(minutes), ["service"], [*COUNTERS, "n_late"])
     touched = windows.join(traffic.in_every_window(counted.select(*WINDOW_KEY)), WINDOW_KEY, "left_semi")
-    metrics = traffic.with_dashboard_measures(touched).select(
-        *WINDOW_KEY, "n_late", F.col("n").alias("n_requests"), *MEASURES
-    )
-    sinks.append_new(metrics, f"{output_dir}/metrics", [*WINDOW_KEY, "n_requests"], within=nearby)
+    metrics = traffic.with_dashboard_measures(touched).withColumnRenamed("n", "n_requests")
+    TimeTable(spark, f"{output_dir}/metrics", _METRICS).append(metrics)
 
 
 def read_metrics(spark: SparkSession, output_dir: str) -> DataFrame:
     """The metric table: one row per window and service."""
-    changes = sinks.read_or_empty(spark, f"{output_dir}/metrics", _METRICS)
-    return sinks.newest_rows(changes, WINDOW_KEY, "n_requests")
+    return sinks.newest_rows(TimeTable(spark, f"{output_dir}/metrics", _METRICS).read(), WINDOW_KEY, "n_requests")
 
 
 def dashboard_stream(
@@ -57,24 +51,32 @@ def dashboard_stream(
 ) -> DataFrame:
     """Keep every service's rate, error share, violations and latency current, and set late requests aside."""
     output_dir = output_folder(spark, output_dir)
-    requests = traffic.answered(source(spark, data_dir, "http_requests", pace))
-    on_time = requests.where(~is_late()).select("ts", "service", "status_code", "duration")
-    late = requests.where(is_late()).select("request_id", "arrived_at", *on_time.columns)
-    writers = {
-        "metrics": on_time.writeStream.foreachBatch(lambda batch, number: _upsert_metrics(batch, number, output_dir)),
-        "late_requests": late.writeStream.format("parquet").option("path", f"{output_dir}/late_requests"),
-    }
-    run(writers, output_dir, pace)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = checkpoint(with_batch_id(batch, batch_id))
+        _upsert_metrics(rows.where(~is_late()), output_dir)
+        set_aside = batch_outputs(spark, f"{output_dir}/late_requests", batch_id)
+        if not set_aside.latest("rows"):
+            with set_aside.publish() as folder:
+                sinks.write(rows.where(is_late()), f"{folder}/rows")
+
+    requests = traffic.answered(source(spark, data_dir, "http_requests", pace)).select(*_REQUEST_COLUMNS)
+    run({"metrics": requests.writeStream.foreachBatch(handle)}, output_dir, pace)
     return read_metrics(spark, output_dir).drop("n_late")
 
 
 def late_request_backfill(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Let the dashboard stream catch up, then merge the late requests in and return the windows they touch."""
+    """Let the dashboard stream catch up, merge the new late requests in, and return all repaired windows."""
     output_dir = output_folder(spark, output_dir)
     dashboard_stream(spark, data_dir, output_dir, Pace(files_per_batch))
-    _upsert_metrics(sinks.read_or_empty(spark, f"{output_dir}/late_requests", _LATE_ROWS), None, output_dir)
+    repairs = sinks.Releases(spark, f"{output_dir}/repairs")
+    note = repairs.latest("last_batch.json")
+    if waiting := batch_paths(spark, f"{output_dir}/late_requests", "rows", read_document(spark, note) if note else -1):
+        with repairs.publish() as folder:
+            _upsert_metrics(spark.read.parquet(*waiting.values()), output_dir)
+            write_document(spark, f"{folder}/last_batch.json", max(waiting))
 
     repair = F.when(F.col("n_requests") > F.col("n_late"), "updated").otherwise("inserted").alias("repair")
     repaired = read_metrics(spark, output_dir).where(F.col("n_late") > 0)

@@ -5,10 +5,12 @@ fall into it any more. The hits of open windows are the only state: each batch j
 the new hits, and lets go of those whose window has settled. Keeping that state in a table, not per key in
 the state store, lets ``with_windows`` spread a busy client over many tasks.
 
-Files must come in order of ``arrived_at``.
+Settled decisions are final. If files don't come in order of ``arrived_at``, an on-time hit may turn up after its
+place has been settled. It then uses no quota, and is reported with the outcome ``out_of_order``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ from lintel.sources import sinks
 from lintel.sources.files import read_document, write_document
 from lintel.sources.tables import local_table
 from lintel.streaming.running import LATENESS_MINUTES, Pace, is_late, run, source
+from lintel.streaming.stores import batch_outputs, batch_paths
 
 _CLOCK = "_last_arrival.json"
 _HIT_COLUMNS = ["request_id", "client", "endpoint", "ts", "arrived_at"]
@@ -34,17 +37,18 @@ def rate_limit_stream(
 ) -> DataFrame:
     """Decide for every arriving hit whether its client's quota allows it. Late hits use no quota."""
     output_dir = output_folder(spark, output_dir)
-    batches = sinks.Releases(spark, f"{output_dir}/decisions")
+    root = f"{output_dir}/decisions"
 
     def decide(batch: DataFrame, batch_id: int) -> None:
-        done = batches.paths("hits")
-        if len(done) <= batch_id:  # Otherwise this batch is complete and only replayed.
-            with batches.publish() as folder:
-                _decide(checkpoint(batch.distinct()), done, f"{folder}/hits", quota)
+        outputs = batch_outputs(spark, root, batch_id)
+        if not outputs.latest("hits"):
+            with outputs.publish() as folder:
+                _decide(checkpoint(batch.distinct()), root, batch_id, f"{folder}/hits", quota)
 
     hits = limiter.hits(source(spark, data_dir, "http_requests", pace)).select(*_HIT_COLUMNS)
     run({"limiter": hits.writeStream.foreachBatch(decide)}, output_dir, pace)
-    return _decisions(spark, batches.paths("hits")).select("request_id", "outcome", "window_start", "hit_no")
+    done = list(batch_paths(spark, root, "hits").values())
+    return _decisions(spark, done).select("request_id", "outcome", "window_start", "hit_no")
 
 
 def _read(spark: SparkSession, paths: Sequence[str], state: str) -> DataFrame:
@@ -57,23 +61,31 @@ def _decisions(spark: SparkSession, done: Sequence[str]) -> DataFrame:
     return _read(spark, done, "settled").unionByName(_read(spark, done[-1:], "open"))
 
 
-def _decide(new: DataFrame, done: Sequence[str], path: str, quota: Quota) -> None:
+def _earlier_batches(spark: SparkSession, root: str, batch_id: int) -> Iterator[tuple[str, int | None]]:
+    """Newest first: each batch's decisions, and the latest arrival up to it."""
+    for earlier in reversed(range(batch_id)):
+        path = batch_outputs(spark, root, earlier).require("hits")
+        yield path, read_document(spark, f"{path}/{_CLOCK}")
+
+
+def _decide(new: DataFrame, root: str, batch_id: int, path: str, quota: Quota) -> None:
     """Write the decisions on the new hits and the open ones to ``path``, with the latest arrival so far."""
     spark = new.sparkSession
     lateness = LATENESS_MINUTES * MINUTE
     earliest, latest = new.agg(*(end(F.unix_micros("arrived_at")) for end in (F.min, F.max))).first()
-    before = read_document(spark, f"{done[-1]}/{_CLOCK}") if done else None
+    previous, before = next(_earlier_batches(spark, root, batch_id), (None, None))
     now = max((time for time in (before, latest) if time is not None), default=None)
 
-    late = is_late()
+    unjudged = F.when(is_late(), "late")
     if None not in (before, earliest) and earliest <= before:
-        # Only rows that claim to have arrived already can be repeats. Any others among them are out of order,
-        # and count as late if their place in the sequence has been settled.
-        seen = _decisions(spark, done).where(F.col("arrived_at") >= F.timestamp_micros(F.lit(earliest)))
-        new = new.join(seen, "request_id", "left_anti")
-        late |= F.unix_micros("ts") < before - lateness
-
-    hits = _read(spark, done[-1:], "open").select(*_HIT_COLUMNS).unionByName(new.where(~late))
+        # Only rows that claim to have arrived already can be repeats, and only of the batches since then.
+        earlier = _earlier_batches(spark, root, batch_id)
+        since = takewhile(lambda batch: batch[1] is not None and batch[1] >= earliest, earlier)
+        new = new.join(_decisions(spark, [path for path, _ in since][::-1]), "request_id", "left_anti")
+        unjudged = unjudged.when(F.unix_micros("ts") < before - lateness, "out_of_order")
+
+    waiting = _read(spark, [previous] if previous else [], "open")
+    hits = waiting.select(*_HIT_COLUMNS).unionByName(new.where(unjudged.isNull()))
     window_end = F.unix_micros("window_start") + quota.window_seconds * SECOND
     numbered = limiter.with_windows(hits, quota).withColumns(
         {
@@ -81,6 +93,6 @@ def _decide(new: DataFrame, done: Sequence[str], path: str, quota: Quota) -> Non
             "state": F.when(window_end + lateness <= F.lit(now), "settled").otherwise("open"),
         }
     )
-    too_late = new.where(late).withColumns({"outcome": F.lit("late"), "state": F.lit("settled")})
-    sinks.write(numbered.drop("limited").unionByName(too_late, allowMissingColumns=True), path)
+    others = new.where(unjudged.isNotNull()).withColumns({"outcome": unjudged, "state": F.lit("settled")})
+    sinks.write(numbered.drop("limited").unionByName(others, allowMissingColumns=True), path)
     write_document(spark, f"{path}/{_CLOCK}", now)

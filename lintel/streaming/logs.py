@@ -1,16 +1,19 @@
 """Collecting and matching the services' logs as they arrive."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lintel.functions.strict_json import accept_repeated_keys
 from lintel.functions.text import or_default
 from lintel.functions.times import utc_date
 from lintel.operators import logs
-from lintel.operators.joins import attach
 from lintel.operators.request_logs import LOG_PARTITIONS
 from lintel.session import checkpoint, output_folder
 from lintel.sources import sinks
 from lintel.streaming.running import Pace, run, source, with_batch_id
+from lintel.streaming.stores import TimeTable, spans_of
 
 _MATCHES = """
     request_id string, received_at timestamp, processed_at timestamp, matched boolean, wait_micros bigint,
@@ -25,6 +28,7 @@ def ingest_log_stream(
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Collect both services' log stores into one table by date and service, keeping the raw messages."""
+    accept_repeated_keys(spark)
     output_dir = output_folder(spark, output_dir)
     arriving = source(spark, data_dir, "service_logs", pace).where(logs.at_least(lowest_level))
     rows = (
@@ -50,24 +54,26 @@ def request_trace_stream(
 ) -> DataFrame:
     """Match every call that the front service received with its handling by the scorer, as logs arrive.
 
-    Either side may arrive first or days late, which a watermarked join would drop. The two kinds of event are
-    kept in a narrow table instead, and every batch matches again just the request ids that it mentions.
+    Either side may arrive first or days late, which a watermarked join would drop. So the state store keeps
+    three times per request id, without a timeout. They decide the match unless the scorer logged the id both
+    too early and later; only then are its stored events of that minute looked up.
     """
+    accept_repeated_keys(spark)
     output_dir = output_folder(spark, output_dir)
-    events_path = f"{output_dir}/handoffs"
+    sightings = TimeTable(spark, f"{output_dir}/sightings", "request_id string, seen_at timestamp", "seen_at")
     matches_path = f"{output_dir}/matches"
 
+    def sightings_near(calls: DataFrame) -> DataFrame:
+        return sightings.read(spans_of(calls, "received_at", math.ceil(tolerance_seconds / 60)))
+
     def match(batch: DataFrame, batch_id: int) -> None:
-        new = checkpoint(batch.distinct())
-        touched = new.select("request_id", F.lit(True).alias("touched")).distinct()
-        stored = sinks.read_or_empty(spark, events_path, new.schema)
-        earlier = attach(stored, touched, ["request_id"]).where("touched").drop("touched")
-        matches = logs.match_handoffs(earlier.unionByName(new), tolerance_seconds)
+        changed = checkpoint(batch)
         # A replayed batch appends the same rows again, which changes neither a minimum nor the newest match.
+        sightings.append(changed.where(F.isnotnull("seen_at")))
+        matches = logs.match_handoffs(changed, sightings_near, tolerance_seconds)
         sinks.append(with_batch_id(matches, batch_id), matches_path)
-        sinks.append(new, events_path)
 
-    handoffs = logs.handoff_events(source(spark, data_dir, "service_logs", pace))
-    run({"handoffs": handoffs.writeStream.foreachBatch(match)}, output_dir, pace)
+    handoffs = logs.handoff_times(source(spark, data_dir, "service_logs", pace))
+    run({"handoffs": handoffs.writeStream.outputMode("update").foreachBatch(match)}, output_dir, pace)
     changes = sinks.read_or_empty(spark, matches_path, _MATCHES)
     return sinks.newest_rows(changes, ["request_id"], "batch_id").drop("batch_id")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lintel.functions.strict_json import accept_repeated_keys
 from lintel.plans.serving import read_prices, store_prices
 from lintel.session import output_folder
 from lintel.streaming.running import Pace, run, source
@@ -15,6 +16,7 @@ def score_request_stream(
     A message may come again any time later. Stream state would have to remember every id for ever, so the
     date-partitioned output table serves as that memory instead.
     """
+    accept_repeated_keys(spark)
     output_dir = output_folder(spark, output_dir)
     requests = source(spark, data_dir, "scoring_requests", pace)
     writer = requests.writeStream.foreachBatch(lambda batch, _: store_prices(batch, output_dir))
