@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 
 from lintel.models import levels
 from lintel.models.levels import Block, Growth, Recipe
-from lintel.sources.files import discard_checkpoint
+from lintel.sources.files import discard
 
 Splits = dict[str, np.ndarray]
 Loss = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -55,7 +55,8 @@ class _State:
         while len(self._cached) > keep:
             self._cached.pop(0).unpersist()
         while len(self._checkpointed) > keep:
-            discard_checkpoint(self.spark, self._checkpointed.pop(0))
+            if folder := self._checkpointed.pop(0).getCheckpointFile():
+                discard(self.spark, folder)
         while len(self._broadcasts) > keep * (self._passes % _CHECKPOINT_EVERY + _CACHE_EVERY):
             self._broadcasts.pop(0).destroy()
 

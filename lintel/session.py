@@ -4,11 +4,15 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from typing import Any, Self
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from lintel.sources.files import discard
+
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(app_name: str = "lintel") -> SparkSession:
     """A session for the command line. The master and its resources come from ``spark-submit``."""
@@ -53,12 +57,41 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as a Parquet table, so that Spark plans later joins with its real size."""
-    path = output_folder(rows.sparkSession)
+    """Like ``checkpoint``, but as a Parquet table, so that Spark plans later joins with its real size.
+
+    The table stays, because a lazy result may read it at any time. Tables that only lead up to one belong in a
+    ``Scratch``.
+    """
+    return _written(rows, output_folder(rows.sparkSession))
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class Scratch:
+    """A new folder of intermediate tables in the shared folder, which is removed as the ``with`` block ends.
+
+    Within the block, Spark frees each query's shuffle files at once, without waiting for a garbage collection.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._folder, self._freed = spark, output_folder(spark), spark.conf.get(_FREE_SHUFFLES)
+
+    def __enter__(self) -> Self:
+        self._spark.conf.set(_FREE_SHUFFLES, "true")
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._spark.conf.set(_FREE_SHUFFLES, self._freed)
+        discard(self._spark, self._folder)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once into the folder, where they outlive any executor, and read them back."""
+        return _written(rows, f"{self._folder}/{uuid.uuid4().hex}")
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]], parallelism: int = 8) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     inherit = inheritable_thread_target(spark)

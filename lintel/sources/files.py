@@ -3,9 +3,9 @@
 import json
 import re
 from collections.abc import Iterator
+from datetime import datetime
 from typing import Any
 
-from pyspark import RDD
 from pyspark.sql import SparkSession
 
 
@@ -48,8 +48,8 @@ def empty_files(spark: SparkSession, folder: str) -> Iterator[str]:
 
 
 def write_document(spark: SparkSession, path: str, document: Any) -> None:
-    """Write a JSON document. It is an error if the file exists."""
-    content = json.dumps(document, indent=2).encode()
+    """Write a JSON document, with times as ISO text. It is an error if the file exists."""
+    content = json.dumps(document, indent=2, default=datetime.isoformat).encode()
     system, location = _resolve(spark, path)
     stream = system.create(location, False)
     try:
@@ -69,8 +69,7 @@ def read_document(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def discard_checkpoint(spark: SparkSession, rows: RDD) -> None:
-    """Remove the files that Spark wrote for a checkpoint of ``rows`` which nothing reads any more."""
-    if path := rows.getCheckpointFile():
-        system, location = _resolve(spark, path)
-        system.delete(location, True)
+def discard(spark: SparkSession, own_folder: str) -> None:
+    """Remove a scratch or checkpoint folder that this run made, and that nothing reads any more."""
+    system, location = _resolve(spark, own_folder)
+    system.delete(location, True)
