@@ -1,8 +1,10 @@
 """A caller's own MLlib estimators, with any stages before them, as models that can be searched and saved."""
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
+from itertools import product
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -16,22 +18,37 @@ from lintel.models.data import TrainingData, require_features
 from lintel.models.linear import fold_moments, r2_on_test_rows
 from lintel.models.scoring import Scoring, mean_losses, scoring_of
 from lintel.models.settings import Setting, Trial
+from lintel.models.spaces import Choice, Range
 from lintel.operators.preparation import Scaler
 from lintel.session import checkpoint, run_together
 from lintel.sources.files import write_document
 
+_FIT_ERRORS = (ValueError, PySparkException, Py4JJavaError)
+
+
+def assembled(features: Sequence[str]) -> list[Transformer]:
+    return [VectorAssembler(inputCols=list(features), outputCol="features")]
+
 
 @dataclass(frozen=True)
 class Variant:
-    """A kind of model of the caller's own, and the ``values`` of its parameters that searches choose from.
+    """A kind of model of the caller's own, and the ``ranges`` of its parameters that searches choose from.
 
-    ``stages`` takes one value per parameter by name, and returns the stages of a pipeline that reads the vector
-    ``features`` and the ``label`` and adds a ``prediction``. All stages are fitted anew for every fold.
+    ``estimator`` learns the ``label`` and takes the parameters that it knows. ``preprocessing`` takes the names
+    of the feature columns and the other parameters, and returns the stages that lead to the estimator's input.
+    All stages are fitted anew for every fold.
     """
 
     name: str
-    stages: Callable[..., Sequence[Estimator | Transformer]]
-    values: Mapping[str, Sequence] = field(default_factory=dict)
+    estimator: Estimator
+    ranges: Mapping[str, Range | Choice] = field(default_factory=dict)
+    preprocessing: Callable[..., Sequence[Estimator | Transformer]] = assembled
+
+    def estimator_params(self, setting: Setting) -> dict:
+        return {self.estimator.getParam(n): value for n, value in setting.params.items() if self.estimator.hasParam(n)}
+
+    def preprocessing_params(self, setting: Setting) -> dict:
+        return {name: value for name, value in setting.params.items() if not self.estimator.hasParam(name)}
 
 
 @dataclass(frozen=True)
@@ -72,43 +89,61 @@ class EstimatorModel:
 
 
 class EstimatorTrainer:
-    """Fits and cross-validates a ``Variant``. Every fit is a distributed job of its own; several run at once."""
+    """Fits and cross-validates a ``Variant``.
+
+    Settings with the same preprocessing share it within a fold. They go to the estimator's ``fitMultiple``
+    together, so that it may share its passes among them, and are then scored in one pass.
+    """
 
     def __init__(self, data: TrainingData, variant: Variant, scoring: str | Scoring = "r2"):
         self.data, self.variant, self.scoring = data, variant, scoring_of(scoring)
         self.folds, self._test = fold_moments(data, [data.target])
-        if not self.folds:
-            raise ValueError("There are no usable train rows to fit on.")
         train = data.rows.where(F.isnotnull("fold"))
         self._train = checkpoint(train.select("fold", *data.features, F.col(data.target).alias("label")))
-        self._scaler = Scaler.fit(self._train, data.features)
 
-    def _fit(self, setting: Setting, rows: DataFrame) -> EstimatorModel:
-        assembler = VectorAssembler(inputCols=list(self.data.features), outputCol="features")
-        pipeline = Pipeline(stages=[assembler, *self.variant.stages(**setting.params)])
-        return EstimatorModel(setting, self._scaler, pipeline.fit(rows))
+    def _preprocessing(self, setting: Setting, rows: DataFrame) -> PipelineModel:
+        stages = self.variant.preprocessing(self.data.features, **self.variant.preprocessing_params(setting))
+        return Pipeline(stages=list(stages)).fit(rows)
 
     def fit(self, setting: Setting) -> EstimatorModel:
         """Fit on all train rows."""
-        return self._fit(setting, self._train)
+        before = self._preprocessing(setting, self._train)
+        last = self.variant.estimator.fit(before.transform(self._train), self.variant.estimator_params(setting))
+        scaler = Scaler.fit(self._train, self.data.features)
+        return EstimatorModel(setting, scaler, PipelineModel([*before.stages, last]))
 
     def test_r2(self, model: EstimatorModel) -> float | None:
         return r2_on_test_rows(model, self.data, self._test)
 
-    def cross_validate(self, settings: Sequence[Setting]) -> list[Trial]:
-        """Score each fold with a pipeline fitted on the others."""
+    def _score_fold(self, settings: Sequence[Setting], fold: int) -> list[float | Exception]:
+        """For settings with the same preprocessing: each one's score on ``fold``, or why it has none."""
+        train, held_out = (self._train.where((F.col("fold") == fold) == side) for side in (False, True))
         loss = self.scoring.loss
+        try:
+            before = self._preprocessing(settings[0], train)
+            params = [self.variant.estimator_params(setting) for setting in settings]
+            fitted = dict(self.variant.estimator.fitMultiple(before.transform(train), params))
+            scored, outputs = before.transform(held_out), [f"_prediction_{no}" for no in range(len(settings))]
+            for no, output in enumerate(outputs):
+                scored = fitted[no].transform(scored).withColumnRenamed("prediction", output)
+            means = mean_losses(scored.select("fold", "label", *outputs), lambda _, rows: loss(rows.T[0], rows.T[1:]))
+        except _FIT_ERRORS as error:
+            if len(settings) == 1:
+                return [error]
+            half = len(settings) // 2
+            return self._score_fold(settings[:half], fold) + self._score_fold(settings[half:], fold)
+        return [self.scoring.score(means[fold, no], self.folds[fold]) for no in range(len(settings))]
 
-        def score(setting: Setting, fold: int) -> float:
-            held_out = F.col("fold") == fold
-            scored = self._fit(setting, self._train.where(~held_out)).predict(self._train.where(held_out))
-            means = mean_losses(scored.select("fold", "label", "prediction"), lambda _, rows: loss(*rows.T)[None])
-            return self.scoring.score(means[fold, 0], self.folds[fold])
-
-        def trial(setting: Setting) -> Trial:
-            try:
-                return Trial(setting, {fold: score(setting, fold) for fold in self.folds})
-            except (PySparkException, Py4JJavaError) as error:
-                return Trial.failed(setting, error)
-
-        return run_together(self._train.sparkSession, (partial(trial, setting) for setting in settings))
+    def cross_validate(self, settings: Sequence[Setting]) -> list[Trial]:
+        """Score each fold with a pipeline fitted on the others. A setting that fails stops no other."""
+        if len(self.folds) < 2:
+            return [Trial.failed(setting, ValueError("There are too few usable train rows.")) for setting in settings]
+        groups, scores = defaultdict(list), defaultdict(dict)
+        for setting in settings:
+            groups[repr(self.variant.preprocessing_params(setting))].append(setting)
+        tasks = list(product(groups.values(), self.folds))
+        outcomes = run_together(self._train.sparkSession, (partial(self._score_fold, *task) for task in tasks))
+        for (group, fold), outcome in zip(tasks, outcomes):
+            for setting, score in zip(group, outcome):
+                scores[setting.to_json()][fold] = score
+        return [Trial.of(setting, scores[setting.to_json()]) for setting in settings]

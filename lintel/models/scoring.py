@@ -19,6 +19,11 @@ class Scoring:
     loss: Callable[[np.ndarray, np.ndarray], np.ndarray]
     score: Callable[[float, Moments], float] = lambda loss, _: -loss
 
+    @classmethod
+    def mean_of(cls, measure: Callable[[np.ndarray, np.ndarray], np.ndarray], higher_is_better: bool) -> "Scoring":
+        """The mean of a caller's own ``measure`` of actual and predicted values."""
+        return cls(measure, lambda mean, _: mean if higher_is_better else -mean)
+
 
 def squared_error(actual: np.ndarray, predicted: np.ndarray) -> np.ndarray:
     return np.square(actual - predicted)
@@ -59,7 +64,7 @@ def mean_losses(rows: DataFrame, losses: Callable[[int, np.ndarray], np.ndarray]
             folds, *columns = (column.to_numpy() for column in batch.columns)
             values = np.column_stack(columns)
             for fold, n in zip(*np.unique(folds, return_counts=True)):
-                total = losses(int(fold), values[folds == fold]).sum(axis=1)
+                total = losses(int(fold), values[folds == fold]).sum(axis=1, dtype=float)
                 shared = {"fold": np.full(len(total), fold, np.int64), "n": np.full(len(total), n)}
                 yield pa.record_batch({**shared, "model": np.arange(len(total)), "total": total})
 

@@ -2,6 +2,7 @@
 
 import json
 import logging
+import math
 import statistics
 from collections.abc import Iterable
 from dataclasses import dataclass, field
@@ -65,6 +66,16 @@ class Trial:
     fold_scores: dict[int, float] = field(default_factory=dict)
     error: str | None = None
 
+    @classmethod
+    def of(cls, setting: Setting, outcomes: dict[int, float | Exception]) -> "Trial":
+        """A trial fails if any fold gives an error, or a score that isn't finite."""
+        for fold, outcome in outcomes.items():
+            if isinstance(outcome, Exception):
+                return cls.failed(setting, outcome)
+            if not math.isfinite(outcome):
+                return cls.failed(setting, ValueError(f"Fold {fold} scored {outcome}."))
+        return cls(setting, outcomes)
+
     @classmethod
     def failed(cls, setting: Setting, error: Exception) -> "Trial":
         log.warning("Trial %s failed: %s", setting, error)

@@ -27,6 +27,10 @@ class Range:
             value = self.low + (self.high - self.low) * position
         return round(value) if isinstance(self.low, int) else min(max(value, self.low), self.high)
 
+    def points(self, count: int) -> list:
+        """Up to ``count`` evenly spaced values, for searches that need a list."""
+        return sorted({self.at(step / (count - 1)) for step in range(count)})
+
 
 @dataclass(frozen=True)
 class Choice:
@@ -35,6 +39,9 @@ class Choice:
     def at(self, position: float):
         return self.options[min(int(position * len(self.options)), len(self.options) - 1)]
 
+    def points(self, _: int) -> list:
+        return list(self.options)
+
 
 # Values of the exhaustive grids. Of eight features, 2 and 3 are the square root and the binary logarithm.
 GRIDS = {

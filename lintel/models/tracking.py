@@ -2,7 +2,7 @@
 
 import hashlib
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -56,8 +56,6 @@ def new_run(
         params |= {"search_type": search_type, **{TUNED_PREFIX + n: v for n, v in setting.params.items()}}
     if trial and trial.fold_scores:
         metrics = metrics | {"cv_r2_mean": trial.mean, "cv_r2_std": trial.std}
-    if isinstance(model, TreeModel):
-        metrics = metrics | {f"feature_importance_{name}": share for name, share in model.importances().items()}
     return {
         "run_id": hashlib.sha256(model_path.encode()).hexdigest()[:32],
         "experiment_name": experiment,
@@ -66,11 +64,22 @@ def new_run(
         "start_time": now,
         "active": True,
         "params": _as_text(params),
-        "metrics": metrics,
+        "metrics": metrics | importance_metrics(model),
         "tags": {"model_path": model_path},
     }
 
 
+def importance_metrics(model: Model) -> dict[str, float]:
+    shares = model.importances() if isinstance(model, TreeModel) else {}
+    return {f"feature_importance_{name}": share for name, share in shares.items()}
+
+
+def save_run(model: Model, data: TrainingData, path: str, **details) -> dict:
+    """Save a model, measure it on both splits, and return its run; ``details`` go to ``new_run``."""
+    model.save(data.rows.sparkSession, path)
+    return new_run(model, path, split_metrics(model.predict(data.rows), data), **details)
+
+
 def record_runs(spark: SparkSession, runs: Iterable[dict], output_dir: str) -> None:
     rows = local_table(spark, runs, SCHEMAS["training_runs"])
     sinks.append_new(rows, table_path(output_dir, "training_runs"), ["run_id"])
@@ -115,41 +124,48 @@ def load_model(spark: SparkSession, folder: str) -> Model:
     return TreeModel.from_document(spark, document, folder)
 
 
-def register_model(
+def _version_entry(model: Model, run: dict, tags: Sequence[str]) -> dict:
+    metrics = _as_text({versions.METRIC_TAG + metric: value for metric, value in run["metrics"].items()})
+    entry = {"run_id": run["run_id"], "tags": dict(tag.partition("=")[::2] for tag in tags) | run["tags"] | metrics}
+    if isinstance(model, LinearModel):
+        weights = {FEATURE_HEADERS.get(feature, feature): weight for feature, weight in model.weights.items()}
+        entry |= {"intercept": model.intercept, "weights": weights}
+    return entry
+
+
+def register_models(
     registry: Registry,
     name: str,
-    model: Model,
-    run: dict,
+    fitted: Sequence[tuple[Model, dict]],
     promote: bool = False,
     description: str | None = None,
-    tags: Mapping[str, str] | None = None,
-) -> Row:
-    """Register a run as the next version of ``name``, once, and return its name and version.
+    tags: Sequence[str] = (),
+) -> list[Row]:
+    """Register models and their runs, each once, as the next versions of ``name``, with tags like ``team=north``.
 
-    The registry keeps the run too, so that the version's lineage can be traced. With ``promote`` the version
-    enters Production, and the highest one there is archived. A model that is new gets the ``description``.
+    The registry keeps the runs too, so that the versions' lineage can be traced. A name that is new gets the
+    ``description``. With ``promote``, a single model enters Production, and the highest version there is
+    archived. Returns each one's ``model_name``, ``model_version`` and ``archived_version``.
     """
-    metrics = _as_text({versions.METRIC_TAG + metric: value for metric, value in run["metrics"].items()})
-    tags = {**(tags or {}), **run["tags"], **metrics}
-    entry = {"model_name": name, "run_id": run["run_id"], "created_at": datetime.now(UTC), "tags": tags}
-    entry |= {"status": "READY", "stage": versions.PRODUCTION if promote else versions.UNSTAGED}
-    if isinstance(model, LinearModel):
-        weights = {FEATURE_HEADERS.get(feature, feature): weight for feature, weight in model.weights.items()}
-        entry |= {"intercept": model.intercept, "weights": weights}
-
-    stored, models = registry.versions(), registry.models()
-    entries = local_table(registry.spark, [entry], SCHEMAS["model_versions"]).drop("model_version")
-    entries = entries.withColumn("description", F.lit(description).cast("string"))
-    entries = registry.unhandled(entries, "fitted_models", "run_id")
-    entries = entries.withColumn("model_name", clean_model_name("model_name"))
-    entries = versions.number_entries(entries, stored, models, ["run_id"])
-    with registry.change() as folder:
-        entries = sinks.write(entries, f"{folder}/fitted_models")
-        if not entries.isEmpty():
-            runs = {RUN_LEDGER: local_table(registry.spark, [run], SCHEMAS["training_runs"])}
-            sinks.write_all(versions.with_entries(stored, models, entries, archive=promote) | runs, folder)
-    registered = registry.ledger("fitted_models").where(F.col("run_id") == run["run_id"])
-    return registered.select(*versions.VERSION_KEY).first()
+    if promote and len(fitted) != 1:
+        raise ValueError("Only one model can be promoted at a time.")
+    shared = {"model_name": name, "created_at": datetime.now(UTC), "description": description, "status": "READY"}
+    shared["stage"] = versions.PRODUCTION if promote else versions.UNSTAGED
+    rows = (shared | _version_entry(*pair, tags) | {"listed": no} for no, pair in enumerate(fitted))
+    entries = local_table(registry.spark, rows, f"{SCHEMAS['model_versions']}, description string, listed int")
+    entries = entries.withColumn("model_name", clean_model_name("model_name")).drop("model_version")
+
+    stored, models, runs = registry.versions(), registry.models(), {run["run_id"]: run for _, run in fitted}
+    pending = registry.unhandled(entries, "fitted_models", "run_id")
+    if new_runs := [runs[run_id] for (run_id,) in pending.select("run_id").collect()]:
+        with registry.change() as folder:
+            numbered = versions.number_entries(pending, stored, models, ["listed"])
+            tables = versions.with_entries(stored, models, sinks.write(numbered, f"{folder}/fitted_models"), promote)
+            tables[RUN_LEDGER] = local_table(registry.spark, new_runs, SCHEMAS["training_runs"])
+            sinks.write_all(tables, folder)
+    archived = F.when(F.col("stage") == versions.PRODUCTION, F.col("predecessor")).alias("archived_version")
+    registered = registry.ledger("fitted_models").where(F.col("run_id").isin(*runs))
+    return sorted(registered.select(*versions.VERSION_KEY, archived).collect())
 
 
 def find_version(registry: Registry, name: str, stage: str, version: int | None = None) -> Row | None:

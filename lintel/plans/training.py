@@ -197,26 +197,18 @@ def save_load_and_score(
         model, path = trainer.fit(setting), f"{folder}/model"
         model.save(spark, path)
         run = tracking.new_run(model, path, {}, *trainer.cross_validate([setting]))
-        version = tracking.register_model(registry, model_name, model, run, promote=True)
+        (version,) = tracking.register_models(registry, model_name, [(model, run)], promote=True)
 
         scored = tracking.load_registered(registry, version.model_name).predict(districts)
         residual = (finite(TARGET) - finite("prediction")).alias("residual")
         return sinks.write(scored.select("row_id", "prediction", residual), f"{folder}/predictions")
 
 
-def predicted_prices(model: tracking.Model, data: TrainingData) -> DataFrame:
-    """Each row's ``split``, with ``actual`` and ``predicted`` as plain prices."""
-    return model.predict(data.rows).select(
-        "split",
-        (F.col(data.target) * PRICE_UNIT).alias("actual"),
-        (F.col("prediction") * PRICE_UNIT).alias("predicted"),
-    )
-
-
 def train_and_gate(spark: SparkSession, data_dir: str, gate: Gate = Gate()) -> DataFrame:
     """Fit a linear model and decide whether it passes the quality gate, in two passes over the districts."""
     data = district_data(spark, data_dir)
-    prices = predicted_prices(LinearTrainer(data).fit(Setting("linear")), data)
+    scored = LinearTrainer(data).fit(Setting("linear")).predict(data.rows)
+    prices = scored.withColumns({"actual": F.col(TARGET) * PRICE_UNIT, "predicted": F.col("prediction") * PRICE_UNIT})
     return with_decision(measure(prices, ["split"], gate.price_bounds), gate).select(
         "split", "n", "rmse", "mae", "r2", "mape", "coverage", "quality", "recommendation"
     )
@@ -268,10 +260,11 @@ def run_suite(
         best |= {"run_id": winner.run["run_id"], "criteria": asdict(config.criteria), **winner.run["tags"]}
         if config.register:
             registry = _registry(spark, data_dir, output_dir, registry_dir)
-            details = config.promote, config.description, dict(tag.partition("=")[::2] for tag in config.tags)
-            best |= tracking.register_model(registry, config.model_name, winner.model, winner.run, *details).asDict()
+            details = config.promote, config.description, config.tags
+            (version,) = tracking.register_models(registry, config.model_name, [(winner.model, winner.run)], *details)
+            best |= version.asDict()
 
-        runs = [result.run | {"start_time": result.run["start_time"].isoformat()} for result in results]
+        runs = [result.run for result in results]
         write_document(spark, f"{folder}/results.json", {"runs": runs, "failures": failures})
         write_document(spark, f"{folder}/best_model.json", best)
     return comparison

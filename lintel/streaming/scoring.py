@@ -1,12 +1,23 @@
-"""Scoring price calls as they arrive."""
+"""Answering price and inference calls as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lintel.functions.strict_json import accept_repeated_keys
-from lintel.plans.serving import read_prices, store_prices
-from lintel.session import output_folder
+from lintel.housing import FEATURES, SERVED_MODEL
+from lintel.operators import calls, promotions
+from lintel.operators.versions import heads, queued
+from lintel.plans.serving import append_by_date, read_prices, store_prices, with_versioned_inference
+from lintel.session import checkpoint, output_folder
+from lintel.sources import sinks
+from lintel.sources.registry import Registry
+from lintel.sources.tables import read_table
 from lintel.streaming.running import Pace, run, source
 
+_ANSWERS = """
+    message_id bigint, ts timestamp, request_date date, status_code int, model_version bigint, prediction double"""
+
 
 def score_request_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
@@ -22,3 +33,47 @@ def score_request_stream(
     writer = requests.writeStream.foreachBatch(lambda batch, _: store_prices(batch, output_dir))
     run({"scoring": writer}, output_dir, pace)
     return read_prices(spark, output_dir)
+
+
+def serve_across_promotions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    registry_dir: str | None = None,
+    model_name: str = SERVED_MODEL,
+    pace: Pace = Pace(),
+) -> DataFrame:
+    """Answer each arriving inference call with the version that was in Production when the call was made.
+
+    Queued promotions take effect at their own times, so neither arrival order nor stops change an answer. The
+    timeline of versions is worked out again whenever the registry or its queue gets a new file. Every message
+    is appended to ``inference_log`` once, with its inputs.
+    """
+    accept_repeated_keys(spark)
+    output_dir = output_folder(spark, output_dir)
+    registry, is_served = Registry(spark, registry_dir, data_dir), F.col("model_name") == model_name
+    log, timelines = f"{output_dir}/inference_log", {}
+
+    def timeline(versions: DataFrame) -> tuple[DataFrame, int | None]:
+        actions = queued(read_table(spark, data_dir, "registry_actions").where(is_served), "promote")
+        outcomes = promotions.check(registry.unhandled(actions, "promotions", "action_id"), versions)
+        if (files := frozenset(outcomes.inputFiles())) not in timelines:
+            timelines.clear()
+            initial = heads(versions).agg(F.max("production_version")).first()[0]
+            timelines[files] = checkpoint(promotions.serving_versions(outcomes, versions)), initial
+        return timelines[files]
+
+    def answer(batch: DataFrame, _: int) -> None:
+        versions = registry.versions().where(is_served)
+        messages = checkpoint(calls.with_request_id(calls.validate(batch, ["infer"])))
+        routed = checkpoint(promotions.with_serving_version(messages, *timeline(versions)))
+        logged = ["message_id", "request_id", "ts", *FEATURES, "status_code", "model_version", "prediction"]
+        outputs = [
+            (with_versioned_inference(routed, versions).select(*logged), log, "message_id", "ts"),
+            (calls.rejected(messages), f"{output_dir}/quarantine", "message_id", "ts"),
+        ]
+        append_by_date(messages, output_dir, outputs)
+
+    requests = source(spark, data_dir, "scoring_requests", pace)
+    run({"inference": requests.writeStream.foreachBatch(answer)}, output_dir, pace)
+    return sinks.read_or_empty(spark, log, _ANSWERS).select(*StructType.fromDDL(_ANSWERS).names)
