@@ -7,9 +7,11 @@ gives one option per field.
 import argparse
 import dataclasses
 import inspect
+import json
 import logging
 import typing
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -33,17 +35,24 @@ from lintel.streaming import logs as log_streams
 _BATCH = (datasets, training, tuning, experiments, evaluation, registry, serving, logs, monitoring, lifecycle)
 _STREAMS = (scoring, log_streams, dashboard, alerts, limiter, status)
 
-# A job is a public function of these modules that starts with the session and the data folder.
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in (*_BATCH, *_STREAMS)
-    for name, function in vars(module).items()
-    if inspect.isfunction(function)
-    and function.__module__ == module.__name__
-    and not name.startswith("_")
-    and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-    and inspect.signature(function).return_annotation is DataFrame
-}
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
+
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The public functions of ``modules`` that start with the session and the data folder."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        and inspect.signature(function).return_annotation is DataFrame
+    }
+
+
+JOBS = jobs_in(*_BATCH, *_STREAMS)
 
 
 def _parameters(job: Callable) -> list[inspect.Parameter]:
@@ -70,13 +79,15 @@ def _add_option(parser: argparse.ArgumentParser, name: str, annotation: type, de
     reading = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": kind}
     if typing.get_origin(annotation) is Sequence:
         reading["nargs"] = "*"
+    elif typing.get_origin(annotation) is Mapping:
+        reading["type"] = json.loads
     parser.add_argument(f"--{name.replace('_', '-')}", default=default, help="default: %(default)s", **reading)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="lintel", description="Spark jobs for the life of house-price models.")
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="lintel", description="Run one Spark job on a folder of tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="the folder of the input tables or files")
@@ -88,10 +99,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    given = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
+    given = build_parser(jobs).parse_args(argv)
     logging.basicConfig(level=logging.WARNING)
-    job = JOBS[given.job]
+    job = jobs[given.job]
     options = {parameter.name: _value(parameter.name, parameter.default, given) for parameter in _parameters(job)}
     result = job(build_session(f"lintel {given.job}"), given.data_dir, **options)
     if given.save:
