@@ -3,7 +3,9 @@
 import hashlib
 import json
 import math
+import os
 import re
+import time
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -32,7 +34,9 @@ def add_file(folder, table: str, rows: list[dict]) -> None:
     path = Path(folder, f"{table}.parquet")
     path.mkdir(parents=True, exist_ok=True)
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))
-    pq.write_table(pa.Table.from_pylist(rows, schema), path / f"part-{len(list(path.iterdir())):04d}.parquet")
+    number = len(list(path.iterdir()))
+    pq.write_table(pa.Table.from_pylist(rows, schema), file := path / f"part-{number:04d}.parquet")
+    os.utime(file, (time.time() + number,) * 2)  # Streams order files by time, to the millisecond only.
 
 
 def make_tables(folder, **tables: list[dict]) -> str:

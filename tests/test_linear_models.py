@@ -250,6 +250,26 @@ def test_range_search_records_its_trials(spark, data_dir, fold_scores, out):
     assert_rows(experiments.best_so_far(spark, str(report.parent)), history)
 
 
+def test_a_stopped_search_keeps_its_trials_and_resumes_to_the_same_result(spark, data_dir, out, monkeypatch):
+    cross_validate, tried, patience = LinearTrainer.cross_validate, [], 100
+
+    def until_stopped(trainer, candidates):
+        if len(tried) >= patience:
+            raise InterruptedError
+        tried.extend(candidates)
+        return cross_validate(trainer, candidates)
+
+    expected = rows_of(tuning.range_search_linear(spark, data_dir))
+    monkeypatch.setattr(LinearTrainer, "cross_validate", until_stopped)
+    with pytest.raises(InterruptedError):
+        tuning.range_search_linear(spark, data_dir, out)
+    assert 100 <= len(load(out, "tuning_trials")) == len(tried) < 300
+
+    patience = 1000
+    assert_rows(tuning.range_search_linear(spark, data_dir, out), expected)
+    assert len(load(out, "tuning_trials")) == len(tried) == 300
+
+
 def test_range_search_stops_when_its_time_is_up(spark, data_dir):
     assert 0 < tuning.range_search_linear(spark, data_dir, budget=Budget(trials=10**6, seconds=0)).count() < 300
 

@@ -205,6 +205,13 @@ def test_log_settings(spark, tmp_path):
     assert_rows(result, [{"request_id": "odd-00001", "seq": 2, "log_level": "ERROR"}])
 
 
+@pytest.mark.parametrize("logged", [True, False])
+def test_bodies_can_be_kept_out_of_the_log(spark, tmp_path, logged):
+    data = make_tables(tmp_path, http_requests=[request(1, 0, content_type="application/json", body=b"{}")])
+    rows = logs.write_request_logs(spark, data, settings=LogSettings(log_request_body=logged))
+    assert_rows(rows.where("seq = 1"), [{"body_class": "parsed" if logged else None}])
+
+
 def test_ingestion_survives_a_restart(spark, data_dir, parsed, tmp_path):
     expected = [
         only(row, "log_db log_id log_level logger_name request_id event")

@@ -83,9 +83,11 @@ def test_windows_are_chained_across_blocks_and_arrow_batches(spark, configure, w
     draw, hits, expected = random.Random(7), [], []
     for client in range(60):
         gaps = draw.choice([[0, 1], [1, 2, 3], [9, 10, 11], [0, 5, 10, 25], [1, 1, 1, 400]])
-        now = -500
-        start, count = None, 0
-        for _ in range(draw.choice([1, 5, 400])):
+        n_hits = draw.choice([1, 5, 400])
+        if client == 1:  # Dense and evenly paced, so that windows which start apart never fall into step.
+            gaps, n_hits = [0.25], 25_000
+        now, start, count = -500, None, 0
+        for _ in range(n_hits):
             now += draw.choice(gaps)
             start, count = (now, 1) if start is None or now >= start + 10 else (start, count + 1)
             hits.append(request(len(hits), now, client=str(client) if client else None))
@@ -160,6 +162,20 @@ def test_quotas_carry_across_batches_and_expired_windows_are_forgotten(spark, ar
     assert last_batch.where("state = 'open'").count() == 1
 
 
+def test_files_out_of_order_lose_no_row(spark, tmp_path):
+    failed = request(0, 10, status_code=500)
+    first = [failed, *(request(no, 10) for no in range(1, 40))]
+    files = [first, [request(100, 7200)], [request(101, 14_400)], [failed, request(102, 20, status_code=500)]]
+    for rows in files:
+        add_file(tmp_path, "http_requests", rows)
+
+    for pace, outcome in ((Pace(), "allowed"), (Pace(files_per_batch=1), "out_of_order")):
+        alert = {"window_start": at(), "rule": "errors", "n": 42, "observed": 300 / 42}
+        assert_rows(threshold_alerts_stream(spark, str(tmp_path), pace=pace), [alert])
+        outcomes = dict(rate_limit_stream(spark, str(tmp_path), pace=pace).select("request_id", "outcome").collect())
+        assert outcomes.pop("odd-00102") == outcome and list(outcomes.values()) == ["allowed"] * 42
+
+
 def test_status_does_not_depend_on_arrival_order(spark, data_dir, tmp_path):
     parts = [load(data_dir, "health_probes")[n::3] for n in range(3)]
     status, inbox = in_batches(service_status_stream, spark, parts, tmp_path, "health_probes")

@@ -13,9 +13,13 @@ from lintel.sources.tables import SCHEMAS, local_table
 from tests.support import add_file, assert_rows, at, distinct, load, make_tables, rows_of
 
 
-def replayed(versions: list[dict], actions: list[dict], archive: bool = True) -> list[dict]:
-    before = {(version["model_name"], version["model_version"]): version["stage"] for version in versions}
-    stages, counts = dict(before), Counter()
+def stages_of(versions: list[dict]) -> dict[tuple, str]:
+    return {(version["model_name"], version["model_version"]): version["stage"] for version in versions}
+
+
+def promote_one_by_one(stages: dict[tuple, str], actions: list[dict], archive: bool = True) -> list[dict]:
+    """Change ``stages``, and return the applied actions with the version that is ``serving`` after each."""
+    applied = []
     for action in sorted(distinct(actions, "action_id"), key=lambda a: (a["acted_at"], a["action_id"])):
         key = action["model_name"], action["model_version"]
         if action["kind"] == "promote" and key in stages:
@@ -23,7 +27,14 @@ def replayed(versions: list[dict], actions: list[dict], archive: bool = True) ->
             if live and archive:
                 stages[max(live)] = "Archived"
             stages[key] = "Production"
-            counts[key] += 1
+            serving = max(version for name, version in [*live, key] if stages[name, version] == "Production")
+            applied.append(action | {"serving": serving})
+    return applied
+
+
+def replayed(versions: list[dict], actions: list[dict], archive: bool = True) -> list[dict]:
+    before, stages = stages_of(versions), stages_of(versions)
+    counts = Counter((a["model_name"], a["model_version"]) for a in promote_one_by_one(stages, actions, archive))
     return [
         {"model_name": key[0], "model_version": key[1], "old_stage": before[key], "new_stage": stage}
         | {"n_promotions": counts[key]}
@@ -52,6 +63,10 @@ def test_promotions_among_many_production_versions(spark, archive, steps_per_pas
     stored = local_table(spark, versions, SCHEMAS["model_versions"])
     outcomes = promotions.check(local_table(spark, actions, SCHEMAS["registry_actions"]), stored)
     assert_rows(promotions.new_stages(outcomes, stored, archive, steps_per_pass), replayed(versions, actions, archive))
+    if archive:
+        applied = promote_one_by_one(stages_of(versions), actions)
+        expected = [{"action_id": each["action_id"], "serving": each["serving"]} for each in applied]
+        assert_rows(promotions.serving_versions(outcomes, stored, steps_per_pass), expected)
 
 
 def action(action_id: int, kind: str, version: int | None = None, **fields) -> dict:
@@ -146,6 +161,18 @@ def test_promotions_and_best_models_are_not_repeated(spark, small, out):
         assert stages(spark, out, small) == {1: "Archived", 2: "None", 3: "Archived", 4: "Production"}
 
 
+def test_a_better_run_replaces_the_winner_and_an_idle_run_changes_nothing(spark, small, out):
+    jobs.register_best_models(spark, small, out)
+    better = load(small, "training_runs")[0] | {"run_id": "better", "metrics": {"test_r2_score": 0.9}}
+    add_file(small, "training_runs", [better])
+    expected = {"run_id": "better", "model_version": 5, "archived_version": 4, "final_stage": "Production"}
+    for _ in range(2):
+        assert_rows(jobs.register_best_models(spark, small, out), [expected])
+
+    assert stages(spark, out, small)[4] == "Archived"
+    assert len(sinks.Releases(spark, f"{out}/changes").paths("model_versions")) == 2
+
+
 def test_clean_up_writes_the_survivors(spark, small, out):
     jobs.clean_up_versions(spark, small, out, keep=1, protected_stages=["None"])
 

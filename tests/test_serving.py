@@ -9,10 +9,10 @@ import numpy as np
 import pytest
 
 from lintel.housing import FEATURE_HEADERS
-from lintel.plans import logs, serving
+from lintel.plans import lifecycle, logs, serving
 from lintel.sources import sinks
 from lintel.streaming.running import Pace
-from lintel.streaming.scoring import score_request_stream
+from lintel.streaming.scoring import score_request_stream, serve_across_promotions
 from tests.odd_rows import INFERENCE_CALL, PRICE_CALL
 from tests.support import (
     NAN,
@@ -29,6 +29,7 @@ from tests.support import (
     rows_of,
     strict_json,
 )
+from tests.test_registry import promote_one_by_one, stages_of
 
 OFFSETS = {"<1H OCEAN": 50000, "INLAND": -20000, "ISLAND": 100000, "NEAR BAY": 30000, "NEAR OCEAN": 40000}
 WEIGHTS = [-2000, 1500, -300, 50, -100, 5, 100, 40000, 0.8]
@@ -233,3 +234,38 @@ def test_failures_are_counted_per_hour_and_field(spark, data_dir, calls):
                 | {"n_missing": missing, "n_invalid": invalid, "failed_pct": 100 * (missing + invalid) / len(group)}
             )
     assert_rows(serving.data_quality_windows(spark, data_dir), expected)
+
+
+def test_each_call_is_answered_by_the_version_of_its_time(spark, data_dir, calls, served, tmp_path, out):
+    versions = [row for row in load(data_dir, "model_versions") if row["model_name"] == "home_value_main"]
+    by_number, asked = {row["model_version"]: row for row in versions}, [c for c in calls if c["request_kind"] == "infer"]
+    at_the_same_time = {"action_id": -7, "kind": "promote", "acted_at": next(c["ts"] for c in asked if c["valid"])}
+    actions = [*load(data_dir, "registry_actions"), by_number[max(by_number)] | at_the_same_time]
+    changes, expected = promote_one_by_one(stages_of(versions), actions), []
+    for call in asked:
+        earlier = [by_number[change["serving"]] for change in changes if change["acted_at"] <= call["ts"]]
+        version = [served["Production"], *earlier][-1]
+        usable = all(map(is_finite, [version["intercept"], *map((version["weights"] or {}).get, INFERENCE_CALL)]))
+        answer = (503 if call["valid"] else 422, None, None)
+        if call["valid"] and usable:
+            answer = (200, version["model_version"], inferred(call, version))
+        expected.append(
+            {"message_id": call["message_id"], "ts": call["ts"], "request_date": call["ts"].date()}
+            | dict(zip(("status_code", "model_version", "prediction"), answer))
+        )
+
+    messages = load(data_dir, "scoring_requests")
+    inbox = make_tables(tmp_path / "in", scoring_requests=messages[::2], model_versions=versions, registry_actions=actions)
+    serve_across_promotions(spark, inbox, out)
+    add_file(inbox, "scoring_requests", messages[1::4] + messages[:200])
+    add_file(inbox, "scoring_requests", messages[3::4])
+
+    assert_rows(serve_across_promotions(spark, inbox, out, pace=Pace(files_per_batch=1)), expected)
+    assert len({row["model_version"] for row in expected}) > 2
+    assert spark.read.parquet(f"{out}/quarantine").count() == sum(not call["valid"] for call in asked)
+
+
+def test_the_stream_serves_a_saved_tree_like_the_batch_job(spark, sample_dir, tmp_path, out):
+    expected = lifecycle.serve_promoted_tree(spark, sample_dir, out).drop("archived_version")
+    inbox = make_tables(tmp_path / "in", scoring_requests=load(sample_dir, "scoring_requests"), registry_actions=[])
+    assert_rows(serve_across_promotions(spark, inbox, registry_dir=f"{out}/registry"), expected)

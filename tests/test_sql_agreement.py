@@ -9,7 +9,8 @@ from lintel.cli import JOBS
 from tests.duck import run_sql
 from tests.support import assert_rows
 
-STATEMENTS = sorted(Path(lintel.__file__).parent.glob("*/sql/*.sql"))
+LIBRARY = Path(lintel.__file__).parent
+STATEMENTS = sorted([*LIBRARY.glob("plans/sql/*.sql"), *LIBRARY.glob("streaming/sql/*.sql")])
 
 
 @pytest.mark.parametrize("job", [path.stem for path in STATEMENTS])

@@ -34,6 +34,7 @@ def reading_of(text: str) -> dict:
 
 
 def test_damaged_texts_read_as_in_python(spark):
+    js.accept_repeated_keys(spark)
     draw = random.Random(12)
     expected = [reading_of(text) for text in {damaged_text(draw) for _ in range(30_000)}]
     read = js.with_json_check(local_table(spark, expected, "text string"), "is_value", F.col("text"))

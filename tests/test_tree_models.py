@@ -1,12 +1,12 @@
 """Tree models, their searches and the training suite: laws and held-out accuracy."""
 
+import inspect
 import json
 import random
 from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import LinearRegression
 
 from lintel.housing import FEATURES
 from lintel.models import spaces, suite, tracking
@@ -15,7 +15,7 @@ from lintel.models.search import AdaptiveSampler, Budget, RandomSampler, search_
 from lintel.models.settings import TREE_TYPES, Setting, Trial, best_of
 from lintel.models.suite import SuiteConfig
 from lintel.models.trees import TreeTrainer
-from lintel.plans import training, tuning
+from lintel.plans import lifecycle, training, tuning
 from lintel.sources import sinks
 from lintel.sources.registry import Registry
 from lintel.sources.tables import read_table
@@ -75,27 +75,57 @@ def test_ensembles_are_accurate_repeatable_and_blind_to_test_targets(spark, plan
     assert ranked[:2] == ["med_inc", "latitude"]
 
 
+@pytest.mark.parametrize(("job", "floor"), [(training.fit_random_forest, 0.65), (training.fit_gradient_boosting, 0.68)])
+def test_ensembles_reach_their_floor_and_with_more_rows_beat_the_linear_model(spark, sample_dir, job, floor):
+    small, large = (str(Path(sample_dir).with_name(name)) for name in ("sf0.01", "sf0.1"))
+    linear = LinearTrainer(training.district_data(spark, large)).test_scores(Setting("linear"))
+    assert held_out_r2(rows_of(job(spark, small))) >= floor
+    assert held_out_r2(rows_of(job(spark, large))) > linear["test_r2"]
+
+
 def test_importances_find_the_planted_signal(spark, planted):
-    rows = rows_of(training.tree_feature_importance(spark, planted, ["decision_tree"]))
-    shares = {row["feature"]: row["importance"] for row in sorted(rows, key=lambda row: row["importance_rank"])}
+    by_type = grouped(rows_of(training.tree_feature_importance(spark, planted)), lambda row: row["model_type"])
 
-    assert list(shares)[:2] == ["med_inc", "latitude"] and list(shares.values()) == sorted(shares.values())[::-1]
-    assert shares["house_age"] == 0 and sum(shares.values()) == pytest.approx(1)
+    assert set(by_type) == set(TREE_TYPES)
+    for rows in by_type.values():
+        shares = {row["feature"]: row["importance"] for row in sorted(rows, key=lambda row: row["importance_rank"])}
+        assert list(shares)[:2] == ["med_inc", "latitude"] and list(shares.values()) == sorted(shares.values())[::-1]
+        assert shares["house_age"] == 0 and sum(shares.values()) == pytest.approx(1)
 
 
 def test_trees_are_cross_validated_on_the_linear_folds(spark, planted):
     sizes = {fold: len(rows) for fold, rows in grouped(usable_rows(planted), lambda row: row["fold"]).items()}
     folds = rows_of(tuning.cross_validate_trees(spark, planted))
 
-    assert_rows(folds, [{"fold": fold, "n": sizes[fold]} for fold in range(5)])
+    assert_rows(folds, [{"model_type": name, "fold": no, "n": sizes[no]} for name in TREE_TYPES for no in range(5)])
     assert all(0.9 < fold["r2"] < 1 for fold in folds)
 
 
-def test_any_estimator_can_be_cross_validated(spark, planted):
-    data, settings = training.district_data(spark, planted), [Setting("linear")]
-    (by_mllib,) = TreeTrainer(data).cross_validate(settings, build=lambda _: LinearRegression())
-    (by_moments,) = LinearTrainer(data).cross_validate(settings)
-    assert by_mllib.fold_scores == pytest.approx(by_moments.fold_scores, abs=1e-5)
+def test_shared_passes_score_like_separate_fits_however_the_rows_are_split(spark, planted):
+    data = training.district_data(spark, planted)
+    settings = [
+        Setting("decision_tree", {"max_depth": 4}),
+        Setting("gradient_boosting", {"n_trees": 3, "max_depth": 2, "subsample": 0.7}),
+        Setting("random_forest", {"n_trees": 4, "max_depth": 3}),
+    ]
+    trainer = TreeTrainer(data)
+    together = trainer.cross_validate(settings)
+
+    assert together == [trial for setting in settings for trial in trainer.cross_validate([setting])]
+    for whole, in_blocks in zip(together, TreeTrainer(data, rows_per_block=19).cross_validate(settings)):
+        assert in_blocks.fold_scores == pytest.approx(whole.fold_scores, abs=1e-12)
+
+
+def test_searches_are_whole_by_default():
+    def default(job, name: str):
+        return inspect.signature(job).parameters[name].default
+
+    config = default(training.train_model_suite, "config")
+    assert config.draws == default(tuning.random_search_trees, "draws") == default(lifecycle.model_lifecycle, "draws") == 50
+    assert len(config.variants) == len(default(lifecycle.model_lifecycle, "variants")) == 7
+    assert default(tuning.adaptive_search_trees, "budget") == Budget(trials=100, seconds=3600)
+    for job in (tuning.random_search_trees, tuning.adaptive_search_trees, tuning.cross_validate_trees):
+        assert default(job, "model_types") == TREE_TYPES
 
 
 def test_the_best_grid_setting_is_refitted_and_saved(spark, planted, out, monkeypatch):
@@ -180,8 +210,8 @@ def test_all_seven_variants_are_tuned_like_their_own_searches(spark, planted, mo
     for model_type in TREE_TYPES[1:]:
         small = spaces.FINE_GRIDS[model_type] | {"n_trees": [3, 5], "max_depth": [4, 5]}
         monkeypatch.setitem(spaces.FINE_GRIDS, model_type, small)
-    comparison = {row["model_type"]: row for row in rows_of(training.train_short_suite(spark, planted))}
-    searches = (tuning.grid_search_linear, tuning.short_random_search_trees)
+    comparison = {row["model_type"]: row for row in rows_of(training.train_model_suite(spark, planted))}
+    searches = (tuning.grid_search_linear, tuning.random_search_trees)
     winners = [row for search in searches for row in rows_of(search(spark, planted)) if row["is_best"]]
 
     assert len(comparison) == len(winners) + 1 == 7
