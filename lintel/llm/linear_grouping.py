@@ -4,6 +4,7 @@ Everything here counts equal sequences instead of listing them, so time and memo
 not on the number of pieces.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -11,6 +12,8 @@ import numpy as np
 
 # The linear programme stops once it is provably within this share of its optimum.
 _GAP = 1e-4
+# A plan with this share of padding isn't worth improving.
+_PADDING = 1e-3
 
 
 @dataclass(frozen=True)
@@ -113,13 +116,7 @@ def _best_fit(layouts: list[Layout], counts: np.ndarray) -> list[Layout]:
     return [layout for same_room in by_room for layout in same_room]
 
 
-def plan_layouts(counts: np.ndarray, groups: int = 200, small_share: float = 0.125) -> list[Layout]:
-    """Pack ``counts[n]`` pieces of each length ``n`` into sequences of ``len(counts) - 1`` tokens.
-
-    Pieces longer than ``small_share`` of a sequence are sorted into ``groups`` of equal number and rounded up
-    to their group's longest. That leaves so few sizes that the best mix of configurations can be solved for.
-    Real pieces then take the rounded ones' places, and the others go in by best fit. Full pieces stay alone.
-    """
+def _plan(counts: np.ndarray, groups: int, small_share: float) -> list[Layout]:
     capacity, lengths = len(counts) - 1, np.arange(len(counts))
     layouts = _pack_large(np.where((lengths > small_share * capacity) & (lengths < capacity), counts, 0), groups)
     rest = counts.copy()
@@ -127,3 +124,25 @@ def plan_layouts(counts: np.ndarray, groups: int = 200, small_share: float = 0.1
         for length, times in layout.contents:
             rest[length] -= layout.count * times
     return _best_fit(layouts, rest)
+
+
+def _count_sequences(layouts: list[Layout]) -> int:
+    return sum(layout.count for layout in layouts)
+
+
+def plan_layouts(counts: np.ndarray, groups: int = 400, small_shares: Sequence[float] = (1 / 3, 1 / 5)) -> list[Layout]:
+    """Pack ``counts[n]`` pieces of each length ``n`` into sequences of ``len(counts) - 1`` tokens.
+
+    Large pieces are sorted into ``groups`` of equal number and rounded up to their group's longest. That leaves
+    so few sizes that the best mix of configurations can be solved for. Real pieces then take the rounded ones'
+    places, and the small ones go in by best fit. Full pieces stay alone.
+
+    The more pieces count as large, the less is left to best fit, but the more is lost to rounding. So each of
+    ``small_shares`` of a sequence is tried as the dividing line, until a plan is close to having no padding.
+    """
+    fewest, plans = counts @ np.linspace(0, 1, len(counts)), []
+    for share in small_shares:
+        plans.append(_plan(counts, groups, share))
+        if _count_sequences(plans[-1]) <= (1 + _PADDING) * fewest + 1:
+            break
+    return min(plans, key=_count_sequences)

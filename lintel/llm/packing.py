@@ -39,7 +39,7 @@ def _place(layouts: Sequence[Layout], counts: np.ndarray) -> Column:
 
 
 def pack(
-    pieces: DataFrame, capacity: int, identity: Sequence[str] = ("doc_id", "piece"), groups: int = 200
+    pieces: DataFrame, capacity: int, identity: Sequence[str] = ("doc_id", "piece"), groups: int = 400
 ) -> DataFrame:
     """Add or replace ``sequence_id`` and ``offset``, both without gaps from 0, for rows that have a ``length``.
 

@@ -77,7 +77,7 @@ def test_every_piece_is_planned_once(counts, groups):
 def test_configurations_beat_best_fit_where_it_is_known_to_be_poor():
     counts = np.zeros(101, np.int64)
     counts[[51, 27, 26, 23]] = 6000, 6000, 6000, 12_000
-    assert planned_sequences(counts, small_share=1.0) == 11_000 and planned_sequences(counts) == 9000
+    assert planned_sequences(counts, small_shares=[1.0]) == 11_000 and planned_sequences(counts) == 9000
 
 
 def test_billions_of_pieces_are_packed_close_to_the_bound():
