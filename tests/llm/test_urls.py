@@ -15,7 +15,7 @@ RULES = [
     Rule(ALLOW, "test", "/"),
     Rule(BLOCK, "shop.test", "/es/"),
     Rule(ALLOW, "shop.test", "/es/1"),
-    Rule(BLOCK, "a.shop.test", "/e"),
+    Rule(BLOCK, "a.shop.test", "/es"),
     Rule(BLOCK, "invalid"),
 ]
 
@@ -30,7 +30,7 @@ def test_parts_and_the_longest_fitting_rule(spark, untrained):
     cases = {
         "https://WWW.Shop.TEST/es/2?q=/es/1#f": ("www.shop.test", "/es/2", "shop.test/es/", BLOCK),
         "http://shop.test/es/17": ("shop.test", "/es/17", "shop.test/es/1", ALLOW),
-        "http://a.shop.test/es/17": ("a.shop.test", "/es/17", "a.shop.test/e", BLOCK),
+        "http://a.shop.test/es/17": ("a.shop.test", "/es/17", "a.shop.test/es", BLOCK),
         "http://workshop.test/es/": ("workshop.test", "/es/", "test/", ALLOW),
         "http://shop.test/ES/": ("shop.test", "/ES/", "test/", ALLOW),
         "http://shop.test?x=://b/c": ("shop.test", "", None, ALLOW),
