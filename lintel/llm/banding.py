@@ -7,6 +7,9 @@ bucket end in one class:
 2. Each member of a bucket is compared with the bucket's leader, its smallest id. That settles most copies.
 3. Where a leader's followers are still in several classes, those outside the largest class are compared with
    all the others, in tiles of bounded size that return only a spanning forest.
+
+Step 3 would be quadratic for a crowd of followers, so crowds are thinned first. Pages of one template leave it
+because they share too few shingles with other classes. Edited copies join one class by meeting a few others.
 """
 
 from collections.abc import Callable
@@ -18,15 +21,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lintel.functions.arrays import mix, row_lists
+from lintel.functions.arrays import mix, owners, row_lists
 from lintel.llm.components import LINKS, components, merged, shortest_links
-from lintel.llm.frames import look_up, stored, tiled
+from lintel.llm.frames import look_up
 from lintel.llm.shingles import Sets, Similarity
-from lintel.llm.texts import text_function
+from lintel.llm.texts import map_texts, text_function
+from lintel.llm.tiles import tile_grids, tiled
+from lintel.session import Scratch
 
 SKETCH = "n_shingles long, print_high long, print_low long, buckets array<long>"
 # One side of a tile holds about this many texts or this many shingles, whichever comes first.
 _TILE_TEXTS, _TILE_SHINGLES = 256, 500_000
+# Followers are a crowd if those outside the largest class fill more tiles than this.
+_CROWD_TILES = 32
 
 
 @dataclass(frozen=True)
@@ -72,51 +79,85 @@ def _followers(sketches: DataFrame) -> DataFrame:
     return look_up(members, leaders, "bucket").where("id != leader").select("id", "leader").distinct()
 
 
-def _links_to_leaders(followers: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _compared_with_leaders(followers: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     def alike(own: pa.Array, leading: pa.Array) -> pa.Array:
         left, right = similarity.sets(own), similarity.sets(leading)
         return pa.array(similarity.holds(left.shared_pairwise(right), left.sizes, right.sizes))
 
-    texts = texts.select("id", "text")
-    pairs = look_up(look_up(followers, texts, "id"), texts.toDF("leader", "leading"), "leader")
-    return pairs.where(text_function(alike, "boolean")("text", "leading")).select("id", "leader")
+    leaders = texts.select(F.col("id").alias("leader"), F.col("text").alias("leading"))
+    pairs = look_up(look_up(followers, texts, "id"), leaders, "leader")
+    return pairs.select("id", "leader", "n_shingles", text_function(alike, "boolean")("text", "leading").alias("alike"))
 
 
-def _links_among_followers(
-    followers: DataFrame, classes: DataFrame, texts: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """Links between the roots of ``classes``."""
+def _unsettled(followers: DataFrame, classes: DataFrame) -> DataFrame:
+    """Followers who are in several classes, with their ``root``. Those outside the largest get a row that ``asks``."""
+    members = look_up(followers.select("id", "leader", "n_shingles"), classes, "id", "left")
+    members = members.withColumn("root", F.coalesce("root", "id"))
+    split = members.groupBy("leader", "root").count().groupBy("leader")
+    largest = split.agg(F.max(F.struct("count", "root"))["root"].alias("largest"), F.count("*").alias("classes"))
+    sides = F.when(F.col("root") == F.col("largest"), F.lit([False])).otherwise(F.lit([False, True]))
+    unsettled = look_up(members, largest.where("classes > 1"), "leader")
+    return unsettled.select(*members.columns, F.explode(sides).alias("asks"))
+
+
+def _with_prospects(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``members`` that share enough shingles with all other classes together to be alike with one of them."""
+
+    def list_shingles(batch: pa.RecordBatch) -> dict:
+        sets = similarity.sets(batch["text"])
+        holders = batch.select(["id", "root"]).take(owners(sets.bounds))
+        return {"id": holders["id"], "root": holders["root"], "shingle": sets.hashes.view(np.int64)}
+
+    involved = texts.join(members.select("id", "root").distinct(), "id")
+    shingles = map_texts(involved, list_shingles, "id long, root long, shingle long")
+    shared = shingles.groupBy("shingle").agg((F.min("root") < F.max("root")).alias("is_shared")).where("is_shared")
+    counts = look_up(shingles, shared, "shingle").groupBy("id").count()
+    return look_up(members, counts, "id").where(100 * F.col("count") >= similarity.percent * F.col("n_shingles"))
 
+
+def _links_in_tiles(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     def compare(tile: pa.Table) -> pa.Table:
         asking, others = tile.filter(tile["asks"]), tile.filter(pc.invert(tile["asks"]))
         left, right = (similarity.sets(side["text"].combine_chunks()) for side in (asking, others))
         row, column = np.nonzero(similarity.holds(left.shared_with_each(right), left.sizes[:, None], right.sizes))
         return pa.table(shortest_links(asking["root"].to_numpy()[row], others["root"].to_numpy()[column]))
 
-    known = texts.select("id", "n_shingles").join(classes, "id", "left").withColumn("root", F.coalesce("root", "id"))
-    members = stored(look_up(followers, known, "id"))
-    split = members.groupBy("leader", "root").count().groupBy("leader")
-    largest = split.agg(F.max(F.struct("count", "root"))["root"].alias("largest"), F.count("*").alias("classes"))
-    sides = F.when(F.col("root") == F.col("largest"), F.lit([False])).otherwise(F.lit([False, True]))
-    unsettled = stored(look_up(members, largest.where("classes > 1"), "leader").withColumn("asks", F.explode(sides)))
-    weight = F.greatest(F.col("n_shingles") / _TILE_SHINGLES, F.lit(1 / _TILE_TEXTS))
-    tiles = tiled(unsettled, "leader", F.col("asks"), weight).select("tile", "id", "root", "asks")
-    return look_up(tiles, texts.select("id", "text"), "id").groupBy("tile").applyInArrow(compare, LINKS)
+    filled = look_up(tiles.select("tile", "id", "root", "asks"), texts.select("id", "text"), "id")
+    return filled.groupBy("tile").applyInArrow(compare, LINKS)
+
+
+def _settled(
+    followers: DataFrame, classes: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch
+) -> DataFrame:
+    """``classes``, joined by all links among followers. Each thinning goes deeper; the last pass is complete."""
+    weight, depth = F.greatest(F.col("n_shingles") / _TILE_SHINGLES, F.lit(1 / _TILE_TEXTS)), 1
+
+    def joined(known: DataFrame, tiles: DataFrame) -> DataFrame:
+        return merged(known, components(scratch.store(_links_in_tiles(tiles, texts, similarity)), scratch))
+
+    while True:
+        members = scratch.store(_unsettled(followers, classes))
+        grids = scratch.store(tile_grids(members, "leader", weight))
+        if not grids.where(F.col("across") > _CROWD_TILES * depth).count():
+            return joined(classes, tiled(members, "leader", grids))
+        members = scratch.store(_with_prospects(members, texts, similarity))
+        classes = scratch.store(joined(classes, tiled(members, "leader", tile_grids(members, "leader", weight), depth)))
+        followers, depth = members.where("NOT asks"), depth * _CROWD_TILES
 
 
 def similar_classes(
-    sketches: DataFrame, with_text: Callable[[DataFrame], DataFrame], similarity: Similarity
+    sketches: DataFrame, with_text: Callable[[DataFrame], DataFrame], similarity: Similarity, scratch: Scratch
 ) -> DataFrame:
-    """The ``root`` of each ``id`` that is linked, directly or not, to a smaller one.
+    """The ``root`` of each ``id`` that is linked, directly or not, to a smaller one. The result reads ``scratch``.
 
     ``sketches`` is a stored table of a unique ``id`` and the ``SKETCH`` columns. ``with_text`` adds the ``text``
     to some of its rows; it is called once, for those that collide. Empty sets are linked to nothing.
     """
     sketches = sketches.where("n_shingles > 0")
-    copies = stored(_copies(sketches))
-    followers = stored(_followers(sketches.join(copies, "id", "left_anti")))
+    copies = scratch.store(_copies(sketches))
+    followers = scratch.store(_followers(sketches.join(copies, "id", "left_anti")))
     colliding = followers.select(F.explode(F.array("id", "leader")).alias("id")).distinct()
-    texts = stored(with_text(sketches.join(colliding, "id", "left_semi")).select("id", "n_shingles", "text"))
-    classes = components(_links_to_leaders(followers, texts, similarity))
-    further = components(_links_among_followers(followers, classes, texts, similarity))
-    return stored(merged(copies, merged(classes, further)))
+    texts = scratch.store(with_text(sketches.join(colliding, "id", "left_semi")).select("id", "n_shingles", "text"))
+    followers = scratch.store(_compared_with_leaders(followers, texts, similarity))
+    classes = components(followers.where("alike").select("id", "leader"), scratch)
+    return merged(copies, _settled(followers, classes, texts, similarity, scratch))

@@ -4,17 +4,17 @@ Results are tables of ``id`` and ``root``, the smallest id that it reaches. Root
 """
 
 from collections.abc import Iterator
-from itertools import islice
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lintel.llm.frames import look_up, stored
+from lintel.llm.frames import look_up
+from lintel.session import Scratch
 
 LINKS = "id long, root long"
-_BATCHES_AT_ONCE = 100
 
 
 def shortest_links(left: np.ndarray, right: np.ndarray) -> dict[str, np.ndarray]:
@@ -31,9 +31,13 @@ def shortest_links(left: np.ndarray, right: np.ndarray) -> dict[str, np.ndarray]
     return {"id": ids[linked], "root": ids[root][linked]}
 
 
-def _shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    while some := list(islice(batches, _BATCHES_AT_ONCE)):
-        yield pa.record_batch(shortest_links(*(ends.to_numpy() for ends in pa.Table.from_batches(some).columns)))
+def _shorten(at_once: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for first in batches:
+        some, size = [first], len(first)
+        while size < at_once and (batch := next(batches, None)) is not None:
+            some.append(batch)
+            size += len(batch)
+        yield pa.record_batch(shortest_links(*(ends.to_numpy() for ends in pa.concat_batches(some).columns)))
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -59,20 +63,24 @@ def _small_star(links: DataFrame) -> DataFrame:
     return look_up(links, least, "id").select(moved.alias("id"), F.col("least").alias("root"))
 
 
-def components(links: DataFrame) -> DataFrame:
-    """The components of ``links``, which has two columns of ids.
+def components(links: DataFrame, scratch: Scratch, links_at_once: int = 1_000_000) -> DataFrame:
+    """The components of ``links``, a stored table with two columns of ids.
 
     Large-star and small-star steps (Kiveris et al., 2014) alternate until nothing moves; they need few passes
-    even on long chains. Between them, each task shortens the links that it happens to hold.
+    even on long chains. Between them, each task shortens the links that it holds, ``links_at_once`` at a time.
+    If no more than that are left, one such step finishes.
     """
 
     def shortened(rows: DataFrame) -> DataFrame:
-        return stored(rows.toDF("id", "root").hint("rebalance", "root").mapInArrow(_shorten, LINKS))
-
-    links = shortened(links)
-    while not _is_settled(links):
-        links = shortened(_small_star(_large_star(links)))
-    return links
+        return scratch.store(rows.mapInArrow(partial(_shorten, links_at_once), LINKS))
+
+    moved = links.toDF("id", "root")
+    while links.count() > links_at_once:
+        links = shortened(moved.hint("rebalance", "root"))
+        if _is_settled(links):
+            return links
+        moved = _small_star(_large_star(links))
+    return shortened(links.coalesce(1))
 
 
 def merged(first: DataFrame, second: DataFrame) -> DataFrame:

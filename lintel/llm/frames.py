@@ -8,19 +8,6 @@ from pyspark.sql import functions as F
 from lintel.operators.ordering import with_earlier
 from lintel.session import materialize
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-
-def stored(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back. The shuffle files behind them are freed at once."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
-    try:
-        return materialize(rows)
-    finally:
-        settings.set(_FREE_SHUFFLES, before)
-
 
 def wrap(rows: DataFrame, *columns: Column | str) -> DataFrame:
     """``columns`` and the whole row as one struct, in which the caller's names can't clash with working ones."""
@@ -46,16 +33,17 @@ def look_up(rows: DataFrame, details: DataFrame, key: str, how: str = "inner") -
     return rows.join(details, "_complement", how).drop("_complement")
 
 
-def first_of_each_id(docs: DataFrame) -> DataFrame:
-    """One row per ``doc_id`` that isn't null: that with the least ``text``, nulls last.
+def with_unique_ids(docs: DataFrame) -> DataFrame:
+    """The wrapped rows, with their ``text`` and a unique ``id`` that rises with ``doc_id``.
 
-    Ids are counted first, so that texts aren't shuffled unless some id repeats.
+    That is ``doc_id`` itself, unless some are null or repeated. Only then are the rows sorted and numbered; null
+    ids come last, and equal ones follow a hash of their texts.
     """
-    docs = docs.where(F.col("doc_id").isNotNull())
-    if not docs.groupBy("doc_id").count().where("count > 1").count():
-        return docs
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("text")))
-    return unwrap(wrap(docs, place.alias("place")).where("place = 1"))
+    rows = wrap(docs, F.col("doc_id").cast("long").alias("id"))
+    if rows.groupBy("id").count().where("count > 1 OR id IS NULL").count():
+        ordered = rows.orderBy(F.asc_nulls_last("id"), F.xxhash64("_row.text"), F.monotonically_increasing_id())
+        rows = materialize(ordered.withColumn("id", F.monotonically_increasing_id()))
+    return rows.withColumn("text", F.col("_row.text"))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
@@ -72,21 +60,3 @@ def with_slot(rows: DataFrame, by: str, identity: Sequence[str], n_rows: int) ->
     draw = F.xxhash64(*identity)
     block = F.shiftright(draw, 63 - n_rows.bit_length() // 2)
     return with_earlier(rows, [by], [draw, *identity], {"slot": F.lit(1)}, block=block)
-
-
-def tiled(rows: DataFrame, key: str, asks: Column, weight: Column) -> DataFrame:
-    """Add a ``tile`` such that each row that ``asks`` meets each other kind of row of its ``key`` in one tile.
-
-    ``weight`` is a row's share of one side of a tile. Keys that weigh more are cut into a grid by a hash of
-    the rows' ``id``, and their rows are repeated along it. ``rows`` is evaluated twice.
-    """
-    grids = rows.groupBy(key).agg(
-        F.greatest(F.ceil(F.sum(F.when(asks, weight))), F.lit(1)).alias("_across"),
-        F.greatest(F.ceil(F.sum(F.when(~asks, weight))), F.lit(1)).alias("_down"),
-    )
-    placed = look_up(rows, stored(grids.where("_across > 1 OR _down > 1")), key, "left")
-    for side, own in (("_across", asks), ("_down", ~asks)):
-        blocks = F.coalesce(side, F.lit(1))
-        places = F.when(own, F.array(F.pmod(F.xxhash64("id"), blocks))).otherwise(F.sequence(F.lit(0), blocks - 1))
-        placed = placed.withColumn(side, F.explode(places))
-    return placed.withColumn("tile", F.struct(key, "_across", "_down")).drop("_across", "_down")

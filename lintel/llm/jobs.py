@@ -101,5 +101,6 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_file: str | None
 
 
 def duplicate_classes(spark: SparkSession, data_dir: str, similarity: Similarity = Similarity(3, 85)) -> DataFrame:
-    """Each document's class of near copies, and whether it is the one that stays."""
-    return near_duplicate_classes(read_corpus(spark, data_dir), similarity)
+    """Each document's class of near copies, and whether its id is the one that stays."""
+    classes = near_duplicate_classes(read_corpus(spark, data_dir), similarity)
+    return classes.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lintel.functions.arrays import bounds_of, encode, mix, ranges, sum_parts
-from lintel.llm.frames import look_up, stored
+from lintel.llm.frames import look_up
 from lintel.llm.texts import LOW_BYTES, eight_bytes, flatten, map_texts, portions
 from lintel.operators.joins import union_all
+from lintel.session import Scratch, materialize
 
 # Bytes that UTF-8 never uses mark the ends of a text.
 BEGIN, END = b"\xff", b"\xfe"
@@ -106,7 +107,7 @@ class LanguageModel:
         schema: str,
         max_broadcast: int = 8_000_000,
     ) -> DataFrame:
-        """The columns that ``compute`` makes from portions of ``docs`` and the hash arrays that they need.
+        """Store the columns that ``compute`` makes from portions of ``docs`` and the hash arrays that they need.
 
         A model of at most ``max_broadcast`` entries, of 12 bytes each, is broadcast. From a larger one, each
         block of documents fetches its own entries by a join. The results are the same.
@@ -114,7 +115,7 @@ class LanguageModel:
         if self.entries.count() > max_broadcast:
             return _map_blocks(self.order, self.entries, docs, compute, schema)
         shared = docs.sparkSession.sparkContext.broadcast(vars(HashArrays.of(self.order, self.entries.toArrow())))
-        return map_texts(docs, lambda batch: compute(batch, HashArrays(**shared.value)), schema)
+        return materialize(map_texts(docs, lambda batch: compute(batch, HashArrays(**shared.value)), schema))
 
 
 def _map_blocks(order: int, entries: DataFrame, docs: DataFrame, compute: Callable, schema: str) -> DataFrame:
@@ -134,9 +135,10 @@ def _map_blocks(order: int, entries: DataFrame, docs: DataFrame, compute: Callab
     # Rows are dealt by position, not content, so that copies spread too. Storing them makes the deal final.
     total = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 100)).first()[0] or 0
     block = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(total // _BLOCK_BYTES + 1))
-    blocks = stored(docs.withColumn("_block", block)).groupBy("_block")
-    fetched = look_up(blocks.applyInArrow(needed_keys, "_block long, key long"), entries, "key")
-    return blocks.cogroup(fetched.groupBy("_block")).applyInArrow(on_block, schema)
+    with Scratch(docs.sparkSession) as scratch:
+        blocks = scratch.store(docs.withColumn("_block", block)).groupBy("_block")
+        fetched = look_up(blocks.applyInArrow(needed_keys, "_block long, key long"), entries, "key")
+        return materialize(blocks.cogroup(fetched.groupBy("_block")).applyInArrow(on_block, schema))
 
 
 def _discounts(once: int, twice: int, thrice: int, four_times: int) -> tuple[float, ...]:
@@ -148,27 +150,21 @@ def _discounts(once: int, twice: int, thrice: int, four_times: int) -> tuple[flo
     return discounts if min(discounts) > 0 else _DEFAULT_DISCOUNTS
 
 
-def _adjusted_counts(docs: DataFrame, order: int) -> DataFrame:
+def _adjusted_counts(docs: DataFrame, order: int, scratch: Scratch) -> DataFrame:
     """Occurrences of the longest n-grams; for shorter ones, the number of different bytes seen before them."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (pa.record_batch(list(_count_grams(batch["text"], order)), ["gram", "n"]) for batch in batches)
 
     partial = docs.select("text").mapInArrow(count, "gram long, n long")
-    levels = [stored(partial.groupBy("gram").agg(F.sum("n").alias("n")))]
+    levels = [scratch.store(partial.groupBy("gram").agg(F.sum("n").alias("n")))]
     for _ in range(order - 1):
         levels.append(levels[-1].groupBy(F.shiftright("gram", 8).alias("gram")).agg(F.count("n").alias("n")))
-    return stored(union_all(level.withColumn("order", F.lit(order - step)) for step, level in enumerate(levels)))
+    return union_all(level.withColumn("order", F.lit(order - step)) for step, level in enumerate(levels))
 
 
-def fit_language_model(docs: DataFrame, order: int = 4) -> LanguageModel:
-    """Count every n-gram of every ``text``, and smooth the counts, all in Spark.
-
-    Null texts count as empty and repeated rows count each time. Without rows, all bytes are equally likely.
-    """
-    if not 1 <= order <= 7:
-        raise ValueError("The order must be between 1 and 7.")
-    counts = _adjusted_counts(docs, order)
+def _weights(counts: DataFrame, order: int) -> DataFrame:
+    """Each n-gram's ``own`` discounted probability, and what its context leaves to ``back_off``."""
     rare = counts.groupBy("order").agg(*(F.count_if(F.col("n") == n) for n in (1, 2, 3, 4))).collect()
     discounts = {row.order: _discounts(*row[1:]) for row in rare}
 
@@ -177,24 +173,36 @@ def fit_language_model(docs: DataFrame, order: int = 4) -> LanguageModel:
     table = F.array(*(F.lit(list(discounts.get(size, _DEFAULT_DISCOUNTS))) for size in sizes))
     discount = table[F.col("order") - 1][F.least("n", F.lit(3)) - 1]
     context = F.array(*(_context(F.col("gram"), size) for size in sizes))[F.col("order") - 1]
-    weights = stored(
-        counts.withColumn("context", context).select(
-            "order",
-            "gram",
-            "context",
-            ((F.col("n") - discount) / F.sum("n").over(siblings)).alias("own"),
-            (F.sum(discount).over(siblings) / F.sum("n").over(siblings)).alias("back_off"),
-            (F.col("gram") == F.min("gram").over(siblings)).alias("is_first"),
-        )
+    return counts.withColumn("context", context).select(
+        "order",
+        "gram",
+        "context",
+        ((F.col("n") - discount) / F.sum("n").over(siblings)).alias("own"),
+        (F.sum(discount).over(siblings) / F.sum("n").over(siblings)).alias("back_off"),
+        (F.col("gram") == F.min("gram").over(siblings)).alias("is_first"),
     )
 
+
+def _entries(weights: DataFrame, order: int) -> DataFrame:
+    """Interpolate each order with the one below it."""
     levels = []
-    for size in sizes:
+    for size in range(1, order + 1):
         level = weights.where(F.col("order") == size).withColumn("suffix", F.shiftright("gram", 8))
         if levels:
             level = level.join(levels[-1].toDF("suffix", "shorter"), "suffix")
         shorter = F.col("shorter") if levels else 1 / 256
         levels.append(level.select("gram", F.col("own") + F.col("back_off") * shorter).toDF("key", "value"))
     back_offs = weights.where("is_first").select(-F.col("context"), "back_off").toDF("key", "value")
-    entries = union_all([*levels, back_offs]).withColumn("value", F.log("value").cast("float"))
-    return LanguageModel(order, stored(entries))
+    return union_all([*levels, back_offs]).withColumn("value", F.log("value").cast("float"))
+
+
+def fit_language_model(docs: DataFrame, order: int = 4) -> LanguageModel:
+    """Count every n-gram of every ``text``, and smooth the counts, all in Spark.
+
+    Null texts count as empty and repeated rows count each time. Without rows, all bytes are equally likely.
+    """
+    if not 1 <= order <= 7:
+        raise ValueError("The order must be between 1 and 7.")
+    with Scratch(docs.sparkSession) as scratch:
+        counts = scratch.store(_adjusted_counts(docs, order, scratch))
+        return LanguageModel(order, materialize(_entries(scratch.store(_weights(counts, order)), order)))

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from lintel.functions.columns import compute_once
 from lintel.functions.hashing import SEED, key_fraction
 from lintel.llm.domains import DomainClassifier
-from lintel.llm.frames import stored, unwrap, wrap
+from lintel.llm.frames import unwrap, wrap
+from lintel.session import Scratch, materialize
 
 
 @dataclass(frozen=True)
@@ -103,13 +104,14 @@ def plan_mixture(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture
     ``copies`` is the rate, rounded up or down by a hash of the id; rows with equal or null ids draw alike.
     Texts without words add no tokens and take the priors. Only the classifier's domains share the tokens.
     """
-    members = stored(_members(docs, classifier, mixture).drop("_row"))
+    members = materialize(_members(docs, classifier, mixture).drop("_row"))
     return _with_copies(members, fit_rates(members, classifier.domains, mixture), mixture.seed)
 
 
 def mix_documents(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture) -> DataFrame:
     """Each row of ``docs``, unchanged, as often as ``plan_mixture`` says. Texts are read twice and never shuffled."""
     members = _members(docs, classifier, mixture)
-    rates = fit_rates(stored(members.select("n_tokens", "posterior")), classifier.domains, mixture)
+    with Scratch(docs.sparkSession) as scratch:
+        rates = fit_rates(scratch.store(members.select("n_tokens", "posterior")), classifier.domains, mixture)
     drawn = _with_copies(members, rates, mixture.seed)
     return unwrap(drawn.select("_row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))))

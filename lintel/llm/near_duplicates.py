@@ -5,45 +5,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lintel.llm.banding import SKETCH, Bands, similar_classes
-from lintel.llm.frames import first_of_each_id, look_up, stored, unwrap, wrap
+from lintel.llm.frames import look_up, unwrap, with_unique_ids
 from lintel.llm.shingles import Similarity, fast_sketches
 from lintel.llm.texts import map_texts
+from lintel.session import Scratch, materialize
 
 
-def _classify(docs: DataFrame, similarity: Similarity, sketch_size: int, max_miss: float) -> tuple[DataFrame, ...]:
-    """The documents' sketches, and the roots of those that aren't the first of their class."""
-    bands = Bands.tuned(similarity, sketch_size, max_miss)
+def _classify(rows: DataFrame, similarity: Similarity, bands: Bands, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The sketches of rows ``with_unique_ids``, and the roots of those that aren't the first of their class."""
 
     def sketch(batch: pa.RecordBatch) -> dict:
-        return {"id": batch["id"], **bands.columns(similarity.sets(batch["text"]), fast_sketches)}
+        columns = bands.columns(similarity.sets(batch["text"]), fast_sketches)
+        return {"id": batch["id"], "doc_id": batch["doc_id"], **columns}
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    sketches = stored(map_texts(texts, sketch, f"id long, {SKETCH}"))
-    return sketches, similar_classes(sketches, lambda some: some.join(texts, "id"), similarity)
+    texts = rows.select("id", F.col("_row.doc_id").cast("long").alias("doc_id"), "text")
+    sketches = scratch.store(map_texts(texts, sketch, f"id long, doc_id long, {SKETCH}"))
+    return sketches, similar_classes(sketches, lambda some: some.join(texts.drop("doc_id"), "id"), similarity, scratch)
 
 
 def near_duplicate_classes(
     docs: DataFrame, similarity: Similarity = Similarity(), sketch_size: int = 256, max_miss: float = 1e-4
 ) -> DataFrame:
-    """One row per ``doc_id``: ``n_shingles``, ``component_id`` (the smallest id that it reaches) and ``kept``.
+    """Per row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that it reaches) and ``kept``.
 
     Every link is confirmed on the full sets. A pair exactly at the threshold is overlooked with a probability
     of at most ``max_miss``, and closer pairs far more rarely. Texts that are null or have no word are linked to
-    nothing. Rows without an id are left out, and of rows that share one, that with the least text counts.
+    nothing. Every row is a document, even if its id is repeated or null, and each class keeps only its first.
     """
-    sketches, classes = _classify(first_of_each_id(docs.select("doc_id", "text")), similarity, sketch_size, max_miss)
-    return sketches.join(classes, "id", "left").select(
-        F.col("id").alias("doc_id"),
-        "n_shingles",
-        F.coalesce("root", "id").alias("component_id"),
-        F.col("root").isNull().alias("kept"),
-    )
+    rows, bands = with_unique_ids(docs), Bands.tuned(similarity, sketch_size, max_miss)
+    with Scratch(docs.sparkSession) as scratch:
+        sketches, classes = _classify(rows, similarity, bands, scratch)
+        classes = look_up(classes, sketches.select("id", "doc_id").toDF("root", "root_doc"), "root")
+        kept = F.col("root").isNull()
+        component = F.when(kept, F.col("doc_id")).otherwise(F.col("root_doc")).alias("component_id")
+        members = sketches.join(classes, "id", "left")
+        return materialize(members.select("doc_id", "n_shingles", component, kept.alias("kept")))
 
 
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), sketch_size: int = 256, max_miss: float = 1e-4
 ) -> DataFrame:
-    """The first row of each of the ``near_duplicate_classes``, unchanged."""
-    docs = first_of_each_id(docs)
-    _, classes = _classify(docs, similarity, sketch_size, max_miss)
-    return unwrap(look_up(wrap(docs, F.col("doc_id").alias("id")), classes, "id", "left_anti"))
+    """The rows that ``near_duplicate_classes`` keeps, unchanged."""
+    rows, bands = with_unique_ids(docs), Bands.tuned(similarity, sketch_size, max_miss)
+    with Scratch(docs.sparkSession) as scratch:
+        _, classes = _classify(rows, similarity, bands, scratch)
+        return unwrap(rows.join(materialize(classes.select("id")), "id", "left_anti"))

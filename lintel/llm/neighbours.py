@@ -16,13 +16,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lintel.functions.arrays import list_array, ranges, run_bounds
-from lintel.llm.frames import stored, tiled
 from lintel.llm.pstable import Tables, tune
-from lintel.operators.joins import spread
+from lintel.llm.tiles import tile_grids, tiled
+from lintel.operators.joins import spread, union_all
+from lintel.session import Scratch, materialize
 
 # A tile holds about this many components of indexed vectors, and this many queries.
 _TILE_COMPONENTS, _TILE_QUERIES = 4_000_000, 4096
 _ROWS_AT_ONCE = 1024
+# Every table shuffles all vectors. Tables take turns, so that the disks hold about this many components, or one table.
+_SHUFFLED_COMPONENTS = 10**10
 
 
 @dataclass(frozen=True)
@@ -88,7 +91,9 @@ def _into_cells(rows: DataFrame, asks: bool, space: _Space, tables: Tables) -> D
     return rows.mapInArrow(on_partition, schema).withColumn("asks", F.lit(asks))
 
 
-def _search(vectors: DataFrame, queries: DataFrame, space: _Space, tables: Tables, count: int) -> DataFrame:
+def _candidates(cells: DataFrame, space: _Space, count: int, scratch: Scratch) -> DataFrame:
+    """Each query's best ``count`` vectors in each tile that it visits."""
+
     def search_tile(tile: pa.Table) -> pa.Table:
         asking, held = tile.filter(tile["asks"]), tile.filter(pc.invert(tile["asks"]))
         held = held.take(pc.sort_indices(pc.list_flatten(held["buckets"])))
@@ -108,10 +113,17 @@ def _search(vectors: DataFrame, queries: DataFrame, space: _Space, tables: Table
             found.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
         return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
 
-    cells = _into_cells(vectors, False, space, tables).union(_into_cells(queries, True, space, tables))
     weight = F.when(F.col("asks"), 1 / _TILE_QUERIES).otherwise(space.dimension / _TILE_COMPONENTS)
-    tiles = spread(tiled(cells, "cell", F.col("asks"), weight), "tile").groupBy("tile")
-    candidates = tiles.applyInArrow(search_tile, "query_id long, vec_id long, score double")
+    tiles = spread(tiled(cells, "cell", scratch.store(tile_grids(cells, "cell", weight))), "tile").groupBy("tile")
+    return scratch.store(tiles.applyInArrow(search_tile, "query_id long, vec_id long, score double"))
+
+
+def _search(
+    vectors: DataFrame, queries: DataFrame, space: _Space, tables: Tables, count: int, scratch: Scratch
+) -> DataFrame:
+    turns = tables.split(max(_SHUFFLED_COMPONENTS // (space.n_vectors * space.dimension + 1), 1))
+    cells = (_into_cells(vectors, False, space, some).union(_into_cells(queries, True, space, some)) for some in turns)
+    candidates = union_all(_candidates(some, space, count, scratch) for some in cells)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     distinct = candidates.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     return distinct.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= count)
@@ -123,10 +135,10 @@ def _measure(vectors: DataFrame) -> _Space:
     return _Space(n_vectors, dimension or 1, radius or 1.0)
 
 
-def _tuned_tables(vectors: DataFrame, queries: DataFrame, space: _Space, search: Search) -> Tables:
+def _tuned_tables(vectors: DataFrame, queries: DataFrame, space: _Space, search: Search, scratch: Scratch) -> Tables:
     exact = Tables.one_bucket(space.dimension + 1)
-    sample = stored(queries.orderBy(F.xxhash64("id")).limit(search.tuning_queries))
-    truth = _search(vectors, sample, space, exact, search.neighbours).select("query_id", F.col("vec_id").alias("id"))
+    sample = scratch.store(queries.orderBy(F.xxhash64("id")).limit(search.tuning_queries))
+    truth = _search(vectors, sample, space, exact, search.neighbours, scratch).withColumnRenamed("vec_id", "id")
     pairs = vectors.join(F.broadcast(truth), "id").join(F.broadcast(sample.toDF("query_id", "query")), "query_id")
     table = pairs.limit(search.tuning_queries * search.neighbours).toArrow()
     if not len(table):
@@ -136,7 +148,7 @@ def _tuned_tables(vectors: DataFrame, queries: DataFrame, space: _Space, search:
 
 
 def _distinct_queries(queries: DataFrame) -> DataFrame:
-    return stored(_usable(queries).groupBy("id").agg(F.min("vector").alias("vector")))
+    return _usable(queries).groupBy("id").agg(F.min("vector").alias("vector"))
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, search: Search = Search()) -> DataFrame:
@@ -149,21 +161,24 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, search: Search =
     Short vectors are padded with zeros. A repeated id is found once, with its best score, and asks once, with
     its least vector.
     """
-    vectors, queries = _usable(vectors), _distinct_queries(queries)
-    space = _measure(vectors)
-    found = stored(_search(vectors, queries, space, _tuned_tables(vectors, queries, space, search), search.neighbours))
-    served = found.where(F.col("rank") == min(search.neighbours, space.n_vectors)).select("query_id")
-    short = queries.join(served.toDF("id"), "id", "left_anti")
-    if not short.count():
-        return found
-    rest = _search(vectors, short, space, Tables.one_bucket(space.dimension + 1), search.neighbours)
-    return found.join(served, "query_id", "left_semi").union(rest)
+    with Scratch(vectors.sparkSession) as scratch:
+        vectors, queries, count = _usable(vectors), scratch.store(_distinct_queries(queries)), search.neighbours
+        space = _measure(vectors)
+        tables = _tuned_tables(vectors, queries, space, search, scratch)
+        found = materialize(_search(vectors, queries, space, tables, count, scratch))
+        served = found.where(F.col("rank") == min(count, space.n_vectors)).select("query_id")
+        if served.count() == queries.count():
+            return found
+        short = queries.join(served.toDF("id"), "id", "left_anti")
+        rest = materialize(_search(vectors, short, space, Tables.one_bucket(space.dimension + 1), count, scratch))
+        return found.join(served, "query_id", "left_semi").union(rest)
 
 
 def recall(found: DataFrame, vectors: DataFrame, queries: DataFrame, neighbours: int = 20) -> float | None:
     """The share of the true nearest ``neighbours`` of ``queries`` that are in ``found``; None if there are none."""
-    vectors = _usable(vectors)
-    space = _measure(vectors)
-    truth = _search(vectors, _distinct_queries(queries), space, Tables.one_bucket(space.dimension + 1), neighbours)
-    hits = truth.join(found.select("query_id", "vec_id", F.lit(1).alias("hit")), ["query_id", "vec_id"], "left")
-    return hits.agg(F.avg(F.zeroifnull("hit"))).first()[0]
+    with Scratch(vectors.sparkSession) as scratch:
+        vectors, queries = _usable(vectors), scratch.store(_distinct_queries(queries))
+        space = _measure(vectors)
+        truth = _search(vectors, queries, space, Tables.one_bucket(space.dimension + 1), neighbours, scratch)
+        hits = truth.join(found.select("query_id", "vec_id", F.lit(1).alias("hit")), ["query_id", "vec_id"], "left")
+        return hits.agg(F.avg(F.zeroifnull("hit"))).first()[0]

@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lintel.functions.arrays import bounds_of
-from lintel.llm.frames import stored, unwrap, with_slot, wrap
+from lintel.llm.frames import unwrap, with_slot, wrap
 from lintel.llm.linear_grouping import Layout, plan_layouts
 from lintel.llm.texts import records
+from lintel.session import materialize
 
 
 def _place(layouts: Sequence[Layout], counts: np.ndarray) -> Column:
@@ -48,7 +49,7 @@ def pack(
     stays, with nulls. ``plan_layouts`` explains ``groups``.
     """
     length = F.when(F.col("length").between(1, capacity), F.col("length")).cast("long")
-    rows = wrap(stored(pieces), length.alias("length"), F.struct(*identity).alias("identity"))
+    rows = wrap(materialize(pieces), length.alias("length"), F.struct(*identity).alias("identity"))
     fitting = rows.where(F.col("length").isNotNull())
     counts = np.zeros(capacity + 1, np.int64)
     for size, count in fitting.groupBy("length").count().collect():

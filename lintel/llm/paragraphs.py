@@ -6,15 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lintel.llm.banding import SKETCH, Bands, similar_classes
-from lintel.llm.frames import look_up, stored
+from lintel.llm.frames import look_up
 from lintel.llm.shingles import Sets, Similarity, min_hashes
 from lintel.llm.texts import Texts, map_texts
+from lintel.session import Scratch
 
 _PLACE = "doc_id long, first_word long, end_word long, start long, size long"
 
 
 def repeated_paragraphs(
-    docs: DataFrame, min_words: int, similarity: Similarity, sketch_size: int = 100, max_miss: float = 1e-3
+    docs: DataFrame,
+    min_words: int,
+    similarity: Similarity,
+    scratch: Scratch,
+    sketch_size: int = 100,
+    max_miss: float = 1e-3,
 ) -> DataFrame:
     """All but the earliest paragraph of each class of similar ones, as ``doc_id``, ``first_word``, ``end_word``.
 
@@ -44,11 +50,11 @@ def repeated_paragraphs(
         return some.join(docs, "doc_id").withColumn("text", paragraph)
 
     sketched = map_texts(docs, sketch, f"{_PLACE}, {SKETCH}")
-    paragraphs = stored(sketched.withColumn("id", F.monotonically_increasing_id()))
-    classes = similar_classes(paragraphs, with_text, similarity)
+    paragraphs = scratch.store(sketched.withColumn("id", F.monotonically_increasing_id()))
+    classes = scratch.store(similar_classes(paragraphs, with_text, similarity, scratch))
 
     # Paragraph ids depend on how the input is split, so the one that stays is chosen by its place instead.
     members = paragraphs.join(classes.union(classes.select("root", "root").distinct()), "id")
     members = members.select("root", F.struct("doc_id", "first_word", "end_word").alias("place"))
     earliest = members.groupBy("root").agg(F.min("place").alias("earliest"))
-    return stored(look_up(members, earliest, "root").where("place != earliest").select("place.*"))
+    return look_up(members, earliest, "root").where("place != earliest").select("place.*")

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lintel.functions.arrays import owners, ranges, run_bounds
-from lintel.llm.frames import look_up, stored
+from lintel.llm.frames import look_up
 from lintel.llm.texts import Texts, map_texts, run_hasher
+from lintel.session import Scratch
 
 
 def _sliding_minimum(values: np.ndarray, size: int) -> np.ndarray:
@@ -59,18 +60,19 @@ def _windows(docs: DataFrame, stretches: DataFrame, min_words: int) -> DataFrame
     return map_texts(docs.join(wanted, "doc_id"), expand, "doc_id long, first_word long, content long")
 
 
-def repeated_passages(docs: DataFrame, min_words: int) -> DataFrame:
+def repeated_passages(docs: DataFrame, min_words: int, scratch: Scratch) -> DataFrame:
     """Spans (``doc_id``, ``first_word``, ``end_word``) that cover the windows which a smaller id holds too.
 
     Spans may overlap. Case, from A to Z, and the kind of white space don't count. ``docs`` has unique ids.
     """
     holders = F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")
-    stretches = stored(_stretches(docs, min_words))
+    stretches = scratch.store(_stretches(docs, min_words))
     anchors = stretches.groupBy("anchor").agg(*holders, (F.min("content") == F.max("content")).alias("uniform"))
-    shared = stored(look_up(stretches.drop("content"), anchors.where("earliest < latest"), "anchor").drop("anchor"))
+    shared = look_up(stretches, anchors.where("earliest < latest"), "anchor")
+    shared = scratch.store(shared.drop("anchor", "content", "latest"))
     whole = shared.where("uniform AND doc_id > earliest").select("doc_id", "first_word", "end_word")
 
-    windows = stored(_windows(docs, shared.where("NOT uniform"), min_words))
+    windows = scratch.store(_windows(docs, shared.where("NOT uniform"), min_words))
     contents = windows.groupBy("content").agg(*holders).where("earliest < latest")
     single = look_up(windows, contents, "content").where("doc_id > earliest")
-    return stored(whole.union(single.select("doc_id", "first_word", F.col("first_word") + min_words)))
+    return whole.union(single.select("doc_id", "first_word", F.col("first_word") + min_words))

@@ -47,6 +47,11 @@ class Tables:
         """A table without hashes, in which a search is exact."""
         return cls.draw(dimension, tables=1, hashes=0, width=1.0, probes=1)
 
+    def split(self, size: int) -> list["Tables"]:
+        """The same tables in groups of at most ``size``."""
+        groups = (slice(first, first + size) for first in range(0, len(self.shifts), size))
+        return [Tables(self.directions[:, group], self.shifts[group], self.probes) for group in groups]
+
     def _locate(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         places = np.tensordot(points, self.directions, 1) + self.shifts
         slots, weights = np.floor(places), mix(np.arange(self.shifts.shape[1]))

@@ -6,11 +6,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lintel.llm.frames import stored
+from lintel.functions.columns import named
 from lintel.llm.kneser_ney import HashArrays, LanguageModel
 from lintel.llm.statistics import base_counts
 from lintel.llm.texts import Texts
 from lintel.operators.joins import attach
+from lintel.session import materialize
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _UNITS = ("byte", "word")
@@ -50,12 +51,9 @@ def _quartiles(measured: DataFrame) -> DataFrame:
     values = {"length": F.col("n_words"), **{unit: _log_perplexity(unit) for unit in _UNITS}}
     rounded = measured.select("lang", *(F.expm1(F.round(F.log1p(v), 3)).alias(name) for name, v in values.items()))
     histograms = rounded.unpivot("lang", list(values), "measure", "value").groupBy("lang", "measure", "value").count()
-    return histograms.groupBy("lang").agg(
-        *(
-            F.percentile(F.when(F.col("measure") == name, F.col("value")), [0.25, 0.5, 0.75], F.col("count")).alias(name)
-            for name in values
-        )
-    )
+    by_measure = {name: F.when(F.col("measure") == name, F.col("value")) for name in values}
+    quartiles = {name: F.percentile(value, [0.25, 0.5, 0.75], F.col("count")) for name, value in by_measure.items()}
+    return histograms.groupBy("lang").agg(*named(quartiles))
 
 
 def judge_documents(docs: DataFrame, model: LanguageModel, rules: Rules = Rules()) -> DataFrame:
@@ -67,7 +65,7 @@ def judge_documents(docs: DataFrame, model: LanguageModel, rules: Rules = Rules(
     """
     counts = ", ".join(f"{name} long" for name in _COUNTS)
     schema = f"doc_id long, lang string, {counts}, n_bytes long, surprisal double"
-    measured = stored(model.map_texts(docs.select(F.col("doc_id").cast("long"), "lang", "text"), _measure, schema))
+    measured = model.map_texts(docs.select(F.col("doc_id").cast("long"), "lang", "text"), _measure, schema)
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     measured = measured.withColumn("base_failed", (F.col("n_words") < max(rules.min_words, 1)) | repetitive)
 
@@ -82,5 +80,5 @@ def judge_documents(docs: DataFrame, model: LanguageModel, rules: Rules = Rules(
             (median - reach).alias(f"{unit}_band_low"),
             (median + reach).alias(f"{unit}_band_high"),
         ]
-    banded = attach(measured, stored(_quartiles(measured.where("NOT base_failed"))), ["lang"])
+    banded = attach(measured, materialize(_quartiles(measured.where("NOT base_failed"))), ["lang"])
     return banded.select("doc_id", *_COUNTS, "base_failed", kept.alias("kept"), *details)

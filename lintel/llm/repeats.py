@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from lintel.functions.arrays import bounds_of, list_array, owners, ranges, sum_parts
 from lintel.functions.columns import compute_once
-from lintel.llm.frames import first_of_each_id, stored, unwrap, wrap
+from lintel.llm.frames import unwrap, with_unique_ids
 from lintel.llm.paragraphs import repeated_paragraphs
 from lintel.llm.passages import repeated_passages
 from lintel.llm.shingles import Similarity
 from lintel.llm.texts import Texts, portions, records
+from lintel.session import Scratch, materialize
 
 _CUT = "text string, removed array<struct<first_word: long, end_word: long>>"
 
@@ -64,14 +65,17 @@ def cut_repeats(docs: DataFrame, min_words: int = 50, similarity: Similarity = S
 
     Adds or replaces ``removed``: the spans that were cut, in words of the original text from 0, ends excluded.
     All other texts, null and empty ones among them, stay byte for byte. A text that is cut whole becomes empty.
-    Rows without an id are left out, and of rows that share one, that with the least text counts.
+    Every row is a document, even if its id is repeated; rows without an id come last.
     """
-    docs = first_of_each_id(docs)
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    spans = repeated_paragraphs(texts, min_words, similarity).union(repeated_passages(texts, min_words))
-    cuts = stored(spans.groupBy("doc_id").agg(F.collect_list(F.struct("first_word", "end_word")).alias("spans")))
+    spark, rows = docs.sparkSession, with_unique_ids(docs)
+    texts = rows.select(F.col("id").alias("doc_id"), "text")
+    with Scratch(spark) as scratch:
+        with Scratch(spark) as banding:
+            paragraphs = scratch.store(repeated_paragraphs(texts, min_words, similarity, banding))
+        spans = paragraphs.union(repeated_passages(texts, min_words, scratch)).groupBy(F.col("doc_id").alias("id"))
+        cuts = materialize(spans.agg(F.collect_list(F.struct("first_word", "end_word")).alias("spans")))
 
     touched, text = F.col("spans").isNotNull(), F.col("_row.text")
     cut = F.arrow_udf(_cut_batch, _CUT)(F.when(touched, text), F.coalesce("spans", F.array()))
-    result = compute_once(wrap(docs, "doc_id").join(cuts, "doc_id", "left"), {"cut": cut})
+    result = compute_once(rows.drop("text").join(cuts, "id", "left"), {"cut": cut})
     return unwrap(result, text=F.when(touched, F.col("cut.text")).otherwise(text), removed=F.col("cut.removed"))

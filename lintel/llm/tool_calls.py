@@ -12,16 +12,18 @@ from pyspark.sql import functions as F
 
 from lintel.functions.columns import compute_once, record
 from lintel.functions.strict_json import with_json_value
-from lintel.llm.frames import look_up, stored
+from lintel.llm.frames import look_up
 from lintel.llm.json_schema import violations
 from lintel.operators.joins import attach, union_all
 from lintel.operators.ordering import with_earlier
+from lintel.session import Scratch, materialize
 
 CALLS = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
 MESSAGES = f"conv_id long, turn long, role string, text string, tool_calls {CALLS}, tool_call_id string"
 TOOLS = "name string, parameters string"
 
 _IDENTIFIER = ["conv_id", "call_id"]
+_DETAILS = ["turn", "role", "kind", "call_id", "name", "json"]
 _LAST_TURN = 2**63 - 1
 _BLOCK_BITS = 8
 
@@ -76,14 +78,14 @@ def _links(entries: DataFrame) -> DataFrame:
     return calls.join(results.hint("shuffle_hash"), "identifier", "left").select("identifier.*", "call", "result")
 
 
-def _schedule(entries: DataFrame, links: DataFrame) -> DataFrame:
+def _schedule(entries: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
     """``at`` and ``depth`` of the calls that depend on others, by Kahn's algorithm with one pass per level.
 
     Calls that never become ready are in a cycle or behind one. They get a null depth.
     """
-    named = entries.select(F.col("entry_id").alias("node"), "given_at", "conv_id", F.explode("depends_on").alias("call_id"))
+    named = entries.select("entry_id", "given_at", "conv_id", F.explode("depends_on").alias("call_id"))
     edges = attach(named, links, _IDENTIFIER).select(
-        "node",
+        F.col("entry_id").alias("node"),
         F.col("call.entry_id").alias("need"),
         F.greatest("given_at", "call.given_at").alias("at"),
         F.col("call").isNull().alias("dangling"),
@@ -91,12 +93,12 @@ def _schedule(entries: DataFrame, links: DataFrame) -> DataFrame:
     levels, n_before = [], None
     while True:
         summary = F.collect_list("need").alias("needs"), F.max("at").alias("at"), F.max("dangling").alias("dangling")
-        nodes = stored(edges.groupBy("node").agg(*summary))
+        nodes = scratch.store(edges.groupBy("node").agg(*summary))
         levels.append(nodes.where("size(needs) = 0").withColumn("depth", F.lit(len(levels))))
         waiting = nodes.where("size(needs) > 0")
         n_waiting = waiting.count()
         if n_waiting in (0, n_before):
-            return stored(union_all([*levels, waiting]).drop("needs"))
+            return scratch.store(union_all([*levels, waiting]).drop("needs"))
         needed = waiting.select(F.col("node").alias("need"), F.col("at").alias("need_at"))
         edges = look_up(waiting.withColumn("need", F.explode("needs")), needed, "need", "left").select(
             "node",
@@ -107,12 +109,15 @@ def _schedule(entries: DataFrame, links: DataFrame) -> DataFrame:
         n_before = n_waiting
 
 
-def _checked(entries: DataFrame, tools: DataFrame) -> DataFrame:
+def _schemas(tools: DataFrame) -> DataFrame:
+    named = tools.where(F.col("name").isNotNull()).groupBy("name").agg(F.min("parameters").alias("parameters"))
+    return with_json_value(named, "schema", F.col("parameters")).select("name", F.to_json("schema").alias("schema"))
+
+
+def _checked(entries: DataFrame, schemas: DataFrame) -> DataFrame:
     """Add each entry's canonical ``json``, and what is ``wrong`` with a call's name or arguments."""
     is_call, is_result = F.col("kind") == "call", F.col("kind") == "result"
-    schemas = tools.where(F.col("name").isNotNull()).groupBy("name").agg(F.min("parameters").alias("parameters"))
-    schemas = with_json_value(schemas, "schema", F.col("parameters")).select("name", F.to_json("schema").alias("schema"))
-    parsed = with_json_value(attach(entries, stored(schemas), ["name"]), "arguments", F.when(is_call, F.col("content")))
+    parsed = with_json_value(attach(entries, schemas, ["name"]), "arguments", F.when(is_call, F.col("content")))
     parsed = compute_once(parsed, {"schema": F.parse_json("schema")})
     wrong = (
         F.when(~is_call, F.array())
@@ -135,27 +140,15 @@ def _checked(entries: DataFrame, tools: DataFrame) -> DataFrame:
     return checked.drop("content", "arguments", "schema")
 
 
-def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
-    """Turn ``MESSAGES`` into one row per entry, with its ``position`` from 0, its ``json`` and its ``problems``.
-
-    A message of role ``tool`` is the result of the call that ``tool_call_id`` names in its conversation.
-    ``tools`` has the columns ``TOOLS``, where ``parameters`` is a JSON Schema. The JSON has sorted keys and no
-    white space; arguments that can't be parsed stay in it as ``content``.
-
-    Nothing is dropped, except the null text of a message that makes calls. The first call and the first result
-    with an id own it, and repeats are marked. Null turns come last, ties are settled by a hash of the content,
-    and null is a conversation like any other. Of several schemas for one tool, the least counts.
-    """
-    entries = stored(_entries(messages))
-    links = stored(_links(entries))
-    checked = _checked(entries, tools)
+def _placed(checked: DataFrame, links: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Each entry with its ``problems``, and the ``at``, ``depth`` and ``anchor`` that a result shares with its call."""
     identified = F.col("call_id").isNotNull()
     linked = union_all([attach(checked.where(identified), links, _IDENTIFIER), checked.where(~identified)])
 
     is_call, is_result = F.col("kind") == "call", F.col("kind") == "result"
     owns_id = F.col("entry_id").eqNullSafe(F.when(is_call, F.col("call.entry_id")).otherwise(F.col("result.entry_id")))
     linked = linked.withColumn("anchor", F.when(owns_id, F.col("call")).otherwise(_given_place()))
-    timed = linked.withColumn("node", F.col("anchor.entry_id")).join(_schedule(entries, links), "node", "left")
+    timed = linked.withColumn("node", F.col("anchor.entry_id")).join(schedule, "node", "left")
     faults = {
         "no id": (is_call | is_result) & ~identified,
         "repeated id": F.col("call").isNotNull() & ~owns_id,
@@ -165,15 +158,32 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
         "circular dependency": is_call & F.col("at").isNotNull() & F.col("depth").isNull(),
     }
     found = F.array_compact(F.array(*(F.when(holds, name) for name, holds in faults.items())))
-    details = ["turn", "role", "kind", "call_id", "name", "json"]
-    placed = timed.select(
+    return timed.select(
         "conv_id",
-        *details,
+        *_DETAILS,
         F.concat(found, "wrong").alias("problems"),
         F.coalesce("at", "anchor.given_at").alias("at"),
         F.zeroifnull("depth").alias("depth"),
         "anchor",
     )
+
+
+def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
+    """Turn ``MESSAGES`` into one row per entry, with its ``position`` from 0, its ``json`` and its ``problems``.
+
+    A message of role ``tool`` is the result of the call that ``tool_call_id`` names in its conversation.
+    ``tools`` has the columns ``TOOLS``, where ``parameters`` is a JSON Schema. The JSON has sorted keys and no
+    white space; arguments that can't be parsed stay in it as ``content``.
+
+    Nothing is dropped, except the null text of a message that makes calls. The first call and the first result
+    with an id own it, and repeats are marked. Null turns come last, ties are settled by a hash of the content,
+    and null is a conversation like any other. Of several schemas for one tool, the least counts.
+    """
+    with Scratch(messages.sparkSession) as scratch:
+        entries = scratch.store(_entries(messages))
+        links = scratch.store(_links(entries))
+        checked = _checked(entries, scratch.store(_schemas(tools)))
+        placed = materialize(_placed(checked, links, _schedule(entries, links, scratch)))
     order, block = ["at", "depth", "anchor", "kind"], F.shiftright("at", _BLOCK_BITS)
-    numbered = with_earlier(stored(placed), ["conv_id"], order, {"position": F.lit(1)}, block=block)
-    return numbered.select("conv_id", "position", *details, "depth", "problems")
+    numbered = with_earlier(placed, ["conv_id"], order, {"position": F.lit(1)}, block=block)
+    return numbered.select("conv_id", "position", *_DETAILS, "depth", "problems")

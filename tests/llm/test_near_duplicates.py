@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from lintel.llm import banding, jobs
 from lintel.llm.banding import SKETCH, Bands, similar_classes
 from lintel.llm.components import components
-from lintel.llm.frames import tiled
 from lintel.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from lintel.llm.shingles import Similarity, fast_sketches, min_hashes
+from lintel.llm.tiles import tile_grids, tiled
+from lintel.session import Scratch
 from lintel.sources.tables import local_table
 from tests.duck import run_sql
 from tests.llm.support import (
@@ -29,6 +30,12 @@ from tests.llm.support import (
 from tests.support import assert_rows, grouped, rows_of
 
 
+@pytest.fixture
+def scratch(spark):
+    with Scratch(spark) as opened:
+        yield opened
+
+
 @pytest.mark.parametrize("sketch", [fast_sketches, min_hashes])
 @pytest.mark.parametrize("size", [3, 60, 3000])
 def test_sketches_estimate_similarity_as_well_as_independent_trials(sketch, size):
@@ -47,37 +54,62 @@ def test_bands_are_the_widest_that_keep_the_recall():
         Bands.tuned(Similarity(5, 10), 8, 1e-4)
 
 
-def test_components_of_long_chains_and_hubs_over_many_partitions(spark, configure):
+@pytest.mark.parametrize("links_at_once", [20, 1000])
+def test_components_of_long_chains_and_hubs_over_many_partitions(spark, configure, scratch, links_at_once):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     draw = random.Random(4)
     chain = draw.sample(range(-100, 200), 300)
     links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(500, 600)), (700, 700), (801, 800), (801, 800)]
     roots = roots_of({one for link in links for one in link}, links)
     expected = [{"id": one, "root": root} for one, root in roots.items() if one != root]
-    assert_rows(components(spark.createDataFrame(links, "a long, b long")), expected)
+    assert_rows(components(spark.createDataFrame(links, "a long, b long"), scratch, links_at_once), expected)
 
 
 def test_tiles_are_small_and_hold_each_pair_once(spark):
     rows = spark.range(400).withColumns({"key": (F.col("id") < 390).cast("long"), "asks": F.col("id") % 3 == 0})
-    tiles = grouped(rows_of(tiled(rows, "key", F.col("asks"), F.lit(1 / 20))), lambda row: str(row["tile"]))
+    tiles = grouped(rows_of(tiled(rows, "key", tile_grids(rows, "key", F.lit(1 / 20)))), lambda row: str(row["tile"]))
     met = [(a["id"], b["id"]) for tile in tiles.values() for a in tile for b in tile if a["asks"] and not b["asks"]]
 
     assert max(map(len, tiles.values())) < 70
     assert sorted(met) == [(a, b) for a in range(0, 400, 3) for b in range(400) if b % 3 and (a < 390) == (b < 390)]
 
 
-def test_no_link_is_lost_in_a_crowded_bucket_with_an_unrelated_leader(spark, monkeypatch):
-    monkeypatch.setattr(banding, "_TILE_TEXTS", 8)
-    draw = random.Random(5)
-    bases = [prose(draw, 60) for _ in range(12)]
-    texts = [prose(draw, 60), *(edited(draw, draw.choice(bases), draw.randrange(3)) for _ in range(80))]
+def assert_classes_in_one_bucket(spark, scratch, texts: list[str]) -> None:
     sets = {no: shingles_of(text, 5) for no, text in enumerate(texts)}
     rows = (
         {"id": no, "text": text, "n_shingles": len(sets[no]), "print_high": 0, "print_low": no, "buckets": [7]}
         for no, text in enumerate(texts)
     )
-    found = similar_classes(local_table(spark, rows, f"id long, text string, {SKETCH}"), lambda some: some, Similarity())
-    assert_rows(found, [{"id": no, "root": root} for no, root in classes_of(sets, 80).items() if no != root])
+    sketches = local_table(spark, rows, f"id long, text string, {SKETCH}")
+    expected = [{"id": no, "root": root} for no, root in classes_of(sets, 80).items() if no != root]
+    assert_rows(similar_classes(sketches, lambda some: some, Similarity(), scratch), expected)
+
+
+@pytest.mark.parametrize("crowd_tiles", [3, 32])
+def test_no_link_is_lost_in_a_crowded_bucket_with_an_unrelated_leader(spark, scratch, monkeypatch, crowd_tiles):
+    monkeypatch.setattr(banding, "_TILE_TEXTS", 8)
+    monkeypatch.setattr(banding, "_CROWD_TILES", crowd_tiles)
+    draw = random.Random(5)
+    bases = [prose(draw, 60) for _ in range(12)]
+    texts = [prose(draw, 60), *(edited(draw, draw.choice(bases), draw.randrange(3)) for _ in range(80))]
+    assert_classes_in_one_bucket(spark, scratch, texts)
+
+
+def test_crowds_of_template_pages_and_edited_copies_are_not_compared_pairwise(spark, scratch, monkeypatch):
+    sizes = []
+
+    def counted(*arguments):
+        tiles = tiled(*arguments)
+        sizes.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(banding, "_TILE_TEXTS", 20)
+    monkeypatch.setattr(banding, "tiled", counted)
+    draw = random.Random(16)
+    template, original = prose(draw, 60), prose(draw, 150)
+    pages = [f"{template} {prose(draw, 40)}" for _ in range(500)]
+    assert_classes_in_one_bucket(spark, scratch, [*pages, *(edited(draw, original, 1) for _ in range(500))])
+    assert sum(sizes) < 1000
 
 
 @pytest.fixture(scope="module")
@@ -107,13 +139,20 @@ def test_classes_match_a_comparison_of_all_pairs(spark, texts):
 
 def test_one_row_of_each_class_stays(spark, texts):
     roots = set(classes_of({no: shingles_of(text, 5) for no, text in enumerate(texts)}, 80).values())
-    docs = documents(spark, [*texts, {"doc_id": None, "text": "no id"}, {"doc_id": 0, "text": texts[0]}])
+    unlike = [{"doc_id": None, "text": "no id"}, {"doc_id": 0, "text": "the same id"}]
+    docs = documents(spark, [*texts, *unlike, *({"doc_id": no, "text": texts[0]} for no in (0, None))])
     kept = rows_of(drop_near_duplicates(with_clashing_columns(docs)))
 
-    assert_rows(kept, [{"doc_id": no, "text": texts[no]} for no in roots])
+    assert_rows(kept, [*unlike, *({"doc_id": no, "text": texts[no]} for no in roots)])
     assert has_own_columns(kept)
 
 
+def test_rows_with_repeated_or_null_ids_are_documents_too(spark):
+    rows = [(7, "a b", 7, True), (7, "a b", 7, False), (None, "A B", 7, False), (9, "c", 9, True), (None, "d", None, True)]
+    found = near_duplicate_classes(documents(spark, [{"doc_id": row[0], "text": row[1]} for row in rows]))
+    assert_rows(found, [{"doc_id": no, "component_id": root, "kept": kept} for no, _, root, kept in rows])
+
+
 def test_the_sample_documents_agree_with_sql(spark, sample_dir):
     assert_rows(jobs.duplicate_classes(spark, sample_dir), run_sql("duplicate_classes", sample_dir))
 

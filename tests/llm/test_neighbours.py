@@ -60,6 +60,7 @@ def test_recall_on_the_sample_embeddings(spark, sample_dir):
 def test_recall_with_uneven_norms_and_a_third_of_copies_over_many_tiles(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "_TILE_COMPONENTS", 16 * 300)
     monkeypatch.setattr(neighbours, "_TILE_QUERIES", 40)
+    monkeypatch.setattr(neighbours, "_SHUFFLED_COMPONENTS", 16 * 1500 * 8)
     draw = np.random.default_rng(2)
     matrix = (draw.normal(size=(1500, 16)) * draw.lognormal(0, 0.3, (1500, 1))).astype(np.float32)
     matrix[::3] = matrix[0]

@@ -5,8 +5,8 @@ import random
 import pytest
 
 import corpus_pipeline
-from lintel.llm.frames import stored
 from lintel.llm.tables import SCHEMAS, read_corpus
+from lintel.session import materialize
 from lintel.sources.tables import local_table
 from tests.llm.support import ODD_TEXTS, documents, edited, has_own_columns, prose, with_clashing_columns, words_of
 from tests.llm.test_packing import count_sequences, plain_ids
@@ -35,7 +35,7 @@ def test_every_stage_removes_what_was_planted_and_nothing_else(spark, tmp_path):
 
     docs, outputs = with_clashing_columns(read_corpus(spark, folder)), []
     for _, stage in corpus_pipeline.STAGES[:-1]:
-        result = stored(stage(spark, docs, folder))
+        result = materialize(stage(spark, docs, folder))
         assert result.dtypes == docs.dtypes and has_own_columns(rows_of(result))
         docs, outputs = result, [*outputs, {row["doc_id"]: row for row in rows_of(result)}]
     good, distinct, cut, mixed = outputs

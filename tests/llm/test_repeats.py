@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from lintel.llm.repeats import cut_repeats
 from tests.llm.support import (
@@ -54,7 +55,9 @@ def test_exactly_the_repeated_words_go(spark, passage):
     texts = [" ".join(part() for _ in range(draw.randint(1, 4))) for _ in range(120)]
     texts += [*ODD_TEXTS * 2, f"{paragraphs[0]}\n{paragraphs[0]}", long, f"{prose(draw, 300)} {long[-500:]}"]
     docs = documents(spark, [*texts, {"doc_id": None, "text": passage}, {"doc_id": 3, "text": texts[3]}])
-    rows = sorted(rows_of(cut_repeats(with_clashing_columns(docs).repartition(5))), key=lambda row: row["doc_id"])
+    result = cut_repeats(with_clashing_columns(docs).repartition(5))
+    rows = rows_of(result.orderBy(F.asc_nulls_last("doc_id"), -F.length("text")))
+    texts = [*texts[:4], *texts[3:], passage]
 
     assert has_own_columns(rows)
     for row, text, removed in zip(rows, texts, repeated_words(texts), strict=True):
@@ -78,3 +81,7 @@ def test_lines_stay_lines_around_a_cut(spark, passage):
     }
     rows = sorted(rows_of(cut_repeats(documents(spark, cases))), key=lambda row: row["doc_id"])
     assert [row["text"] for row in rows] == list(cases.values())
+
+
+def test_an_empty_table(spark):
+    assert not rows_of(cut_repeats(documents(spark, [])))
