@@ -23,11 +23,12 @@ from lintel.session import Scratch, materialize
 class Mixture:
     """Relative ``weights`` of domains, for a result with ``size`` times the corpus's tokens.
 
+    Without a ``size``, the result is as large as the scarcest domain allows at ``max_rate``.
     ``tokens`` names a column of token counts, in which nulls and negatives count as 0. Without it, words count.
     """
 
     weights: Mapping[str, float]
-    size: float = 1.0
+    size: float | None = 1.0
     max_rate: float = 4.0
     tokens: str | None = None
     tolerance: float = 1e-5
@@ -35,7 +36,7 @@ class Mixture:
     seed: int = SEED
 
     def __post_init__(self):
-        if min(self.weights.values(), default=-1) < 0 or self.size < 0 or self.max_rate < 0:
+        if min(self.weights.values(), default=-1) < 0 or (self.size or 0) < 0 or self.max_rate < 0:
             raise ValueError("A mixture needs weights, and none of its settings can be negative.")
 
 
@@ -81,8 +82,10 @@ def fit_rates(members: DataFrame, domains: tuple[str, ...], mixture: Mixture) ->
         return np.array(taken.agg(*sums).first())
 
     supply, weights = totals(Rates(1.0, 1.0)), np.array([mixture.weights.get(domain, 0.0) for domain in domains])
-    targets = mixture.size * supply.sum() * weights / (weights.sum() or 1)
-    rates = Rates(min(mixture.size, mixture.max_rate), mixture.max_rate)
+    demand = supply.sum() * weights / (weights.sum() or 1)
+    largest = mixture.max_rate * float(min(supply[demand > 0] / demand[demand > 0], default=1))
+    size = largest if mixture.size is None else mixture.size
+    targets, rates = size * demand, Rates(min(size, mixture.max_rate), mixture.max_rate)
     reached = rates.start * supply
     for _ in range(mixture.max_steps):
         step = np.divide(targets - reached, supply, out=np.zeros_like(supply), where=supply > 0)

@@ -37,6 +37,11 @@ def test_rates_stay_within_bounds_when_targets_cannot_be_met(spark):
     assert fitted(spark, np.array([800, 100, 100]), np.eye(3), mixture) == pytest.approx([0.625, 3, 0])
 
 
+def test_without_a_size_the_scarcest_domain_is_used_up(spark):
+    mixture = Mixture({"large": 3, "scarce": 1}, size=None, max_rate=1)
+    assert fitted(spark, np.array([900, 100]), np.eye(2), mixture) == pytest.approx([1 / 3, 1])
+
+
 def test_languages_of_unlabelled_documents_are_recognized(spark, sample_dir):
     docs = read_corpus(spark, sample_dir).where("text IS NOT NULL AND lang IS NOT NULL")
     labels = docs.where("doc_id % 2 = 0").select("doc_id", F.col("lang").alias("label"))
