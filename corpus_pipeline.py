@@ -6,16 +6,17 @@ Each stage takes the session, the documents that the stage before it kept, and t
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lintel.llm.frames import stored
 from lintel.llm.jobs import LANGUAGE_WEIGHTS, language_classifier, packing_manifest, quality_labels
 from lintel.llm.mixing import Mixture, mix_documents
 from lintel.llm.near_duplicates import drop_near_duplicates
 from lintel.llm.quality import fit_quality, keep_good
 from lintel.llm.repeats import cut_repeats
 from lintel.llm.tables import read_corpus
+from lintel.session import output_folder
+from lintel.sources.sinks import Releases
 
 # No document is taken twice, as that would bring back the repeats that were just removed.
-MIXTURE = Mixture(LANGUAGE_WEIGHTS, size=0.55, max_rate=1.0)
+MIXTURE = Mixture(LANGUAGE_WEIGHTS, size=None, max_rate=1.0)
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,7 +25,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each class of near copies. Texts without words stay; null and repeated ids go."""
+    """Keep one row of each class of near copies: that of the smallest id, nulls last. Texts without words stay."""
     return drop_near_duplicates(docs)
 
 
@@ -56,9 +57,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to the shared folder as Parquet and read again."""
-    docs = read_corpus(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. Each result is written as Parquet and read again.
+
+    Results go to ``output_dir``, or to a new folder in the shared one. A rerun skips the stages that it finds there.
+    """
+    finished, docs = Releases(spark, output_folder(spark, output_dir)), read_corpus(spark, sf_dir)
+    for name, stage in STAGES:
+        if not finished.latest(name):
+            with finished.publish() as folder:
+                stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(finished.require(name))
     return docs
