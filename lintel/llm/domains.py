@@ -51,7 +51,8 @@ def fit_domains(
 
     def count(batch: pa.RecordBatch) -> dict:
         texts, start = Texts(batch["text"]), batch["label"].to_numpy() * (_BUCKETS + 1)
-        cells, codes = encode(np.concatenate([np.repeat(start, texts.n_words) + _word_buckets(texts), start + _BUCKETS]))
+        words, documents = np.repeat(start, texts.n_words) + _word_buckets(texts), start + _BUCKETS
+        cells, codes = encode(np.concatenate([words, documents]))
         return {"cell": cells, "n": np.bincount(codes)}
 
     number = F.array_position(F.lit(list(domains)), F.col("label")) - 1

@@ -1,7 +1,5 @@
 """Substring deduplication: cut repeated paragraphs and passages out of documents."""
 
-from itertools import pairwise
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame

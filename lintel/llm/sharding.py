@@ -39,7 +39,9 @@ def shard_of(rows: DataFrame, key: str, shards: int) -> Column:
     return F.arrow_udf(lambda keys: pa.array(jump_hash(keys.to_numpy(), shards)), "int")(number)
 
 
-def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id", identity: Sequence[str] = ("doc_id",)) -> DataFrame:
+def assign_shards(
+    rows: DataFrame, shards: int, key: str = "doc_id", identity: Sequence[str] = ("doc_id",)
+) -> DataFrame:
     """Add or replace ``shard``, and ``slot``: the row's place in its shard, without gaps from 0.
 
     Rows with equal keys share a shard. Slots follow a hash of the ``identity`` columns, so a shard reads as

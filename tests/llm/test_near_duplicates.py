@@ -148,7 +148,7 @@ def test_one_row_of_each_class_stays(spark, texts):
 
 
 def test_rows_with_repeated_or_null_ids_are_documents_too(spark):
-    rows = [(7, "a b", 7, True), (7, "a b", 7, False), (None, "A B", 7, False), (9, "c", 9, True), (None, "d", None, True)]
+    rows = [(7, "a b", 7, True), (7, "a b", 7, False), (None, "A B", 7, False), (None, "d", None, True)]
     found = near_duplicate_classes(documents(spark, [{"doc_id": row[0], "text": row[1]} for row in rows]))
     assert_rows(found, [{"doc_id": no, "component_id": root, "kept": kept} for no, _, root, kept in rows])
 

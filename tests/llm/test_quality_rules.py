@@ -19,6 +19,7 @@ from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import assert_rows, grouped, load, rows_of
 
 ORDER = 3
+FRAGMENTS = ["a ", "a b ", "é#", "\n", "\r", "a a a a ", "abcdefgh"]
 
 
 def counts_of(text: str | None) -> dict:
@@ -35,7 +36,7 @@ def counts_of(text: str | None) -> dict:
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from(["a ", "a b ", "é#", "\n", "\r", "a a a a ", "abcdefgh"])).map("".join), min_size=1))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
 @example(ODD_TEXTS)
 @example([None])
 def test_base_counts(texts):

@@ -50,7 +50,8 @@ def test_exactly_the_repeated_words_go(spark, passage):
 
     def part() -> str:
         near_copy = f"\n{edited(draw, draw.choice(paragraphs), draw.randrange(4))}\n"
-        return draw.choice([prose(draw, draw.randrange(1, 90), "aéñz"), draw.choice(shared), passage.upper(), near_copy])
+        fresh = prose(draw, draw.randrange(1, 90), "aéñz")
+        return draw.choice([fresh, draw.choice(shared), passage.upper(), near_copy])
 
     texts = [" ".join(part() for _ in range(draw.randint(1, 4))) for _ in range(120)]
     texts += [*ODD_TEXTS * 2, f"{paragraphs[0]}\n{paragraphs[0]}", long, f"{prose(draw, 300)} {long[-500:]}"]

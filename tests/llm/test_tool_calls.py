@@ -52,7 +52,11 @@ def test_schema_violations_at_any_depth(spark):
         '{"city": null, "unit": 1.0, "stops": [{"days": 7.0, "note": 1}]}': [],
         "{}": ["$.city: missing"],
         "[]": ["$: wrong type"],
-        '{"city": 1, "unit": "1", "x.y": 0}': ["$.city: wrong type", "$.unit: not a listed value", "$.x.y: not allowed"],
+        '{"city": 1, "unit": "1", "x.y": 0}': [
+            "$.city: wrong type",
+            "$.unit: not a listed value",
+            "$.x.y: not allowed",
+        ],
         '{"city": "", "stops": [{"days": 8}, {}, {"days": 1.5}, null, {"days": "3"}]}': [
             "$.stops[1].days: missing",
             "$.stops[3]: wrong type",
@@ -70,6 +74,7 @@ def test_schema_violations_at_any_depth(spark):
 @pytest.fixture(scope="module")
 def transcripts(spark) -> dict[int, list[dict]]:
     spaced = '{ "stops": [ {"z": 1.50, "days": 2} ], "city": "\\u00c5re" }'
+    faulty = call(None, name="other"), call(None, arguments='{"city": "A"} x'), call(None, arguments="{}")
     conversations = {
         1: [
             {"turn": 0, "role": "user", "text": 'Plan "it"\n'},
@@ -80,7 +85,7 @@ def transcripts(spark) -> dict[int, list[dict]]:
         ],
         2: [asking(0, call("a", "b"), call("b", "a"), call("c", "a"), call("d", "lost"), call("e", "e"))],
         3: [asking(0, call("a")), asking(1, call("a")), *[result(2, "a")] * 2, result(3, "b"), result(4, None)],
-        4: [asking(0, call(None, name="other"), call(None, arguments='{"city": "A"} x'), call(None, arguments="{}"), None)],
+        4: [asking(0, *faulty, None)],
         None: [{"turn": None, "text": "x" * 1_000_000}, *[{"turn": 5}] * 2, asking(0, call("a")), result(None, "a")],
     }
     return linked(spark, conversations)
@@ -90,7 +95,8 @@ def test_results_follow_their_calls_as_canonical_json(transcripts):
     assert [row["json"] for row in transcripts[1]] == [
         '{"content":"Plan \\"it\\"\\n","role":"user","type":"message"}',
         '{"content":"Sure","role":"assistant","type":"message"}',
-        '{"arguments":{"city":"Åre","stops":[{"days":2,"z":1.5}]},"id":"a","name":"plan","role":"assistant","type":"call"}',
+        '{"arguments":{"city":"Åre","stops":[{"days":2,"z":1.5}]},'
+        '"id":"a","name":"plan","role":"assistant","type":"call"}',
         '{"content":"done","role":"tool","tool_call_id":"a","type":"result"}',
         '{"arguments":{"city":"A"},"depends_on":["a"],"id":"b","name":"plan","role":"assistant","type":"call"}',
         '{"content":"done","role":"tool","tool_call_id":"b","type":"result"}',
