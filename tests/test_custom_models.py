@@ -84,7 +84,8 @@ def test_a_score_of_ones_own_can_be_maximized(data):
 
 def test_the_suite_takes_a_further_variant(spark, sample_dir, tmp_path):
     positive = make_tables(tmp_path, districts=[row for row in usable_rows(sample_dir) if row["target"] > 0])
-    comparison = training.run_suite(spark, SuiteConfig(variants=["linear"], draws=2), positive, custom=[gamma_variant()])
+    config = SuiteConfig(variants=["linear"], draws=2)
+    comparison = training.run_suite(spark, config, positive, custom=[gamma_variant()])
     assert {row.model_type: row.n_candidates for row in comparison.collect()} == {"linear": 1, "gamma": 2}
 
 

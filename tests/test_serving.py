@@ -238,7 +238,8 @@ def test_failures_are_counted_per_hour_and_field(spark, data_dir, calls):
 
 def test_each_call_is_answered_by_the_version_of_its_time(spark, data_dir, calls, served, tmp_path, out):
     versions = [row for row in load(data_dir, "model_versions") if row["model_name"] == "home_value_main"]
-    by_number, asked = {row["model_version"]: row for row in versions}, [c for c in calls if c["request_kind"] == "infer"]
+    by_number = {row["model_version"]: row for row in versions}
+    asked = [call for call in calls if call["request_kind"] == "infer"]
     at_the_same_time = {"action_id": -7, "kind": "promote", "acted_at": next(c["ts"] for c in asked if c["valid"])}
     actions = [*load(data_dir, "registry_actions"), by_number[max(by_number)] | at_the_same_time]
     changes, expected = promote_one_by_one(stages_of(versions), actions), []
@@ -255,7 +256,8 @@ def test_each_call_is_answered_by_the_version_of_its_time(spark, data_dir, calls
         )
 
     messages = load(data_dir, "scoring_requests")
-    inbox = make_tables(tmp_path / "in", scoring_requests=messages[::2], model_versions=versions, registry_actions=actions)
+    inbox = make_tables(tmp_path / "inbox", model_versions=versions, registry_actions=actions)
+    add_file(inbox, "scoring_requests", messages[::2])
     serve_across_promotions(spark, inbox, out)
     add_file(inbox, "scoring_requests", messages[1::4] + messages[:200])
     add_file(inbox, "scoring_requests", messages[3::4])

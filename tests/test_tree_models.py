@@ -121,7 +121,8 @@ def test_searches_are_whole_by_default():
         return inspect.signature(job).parameters[name].default
 
     config = default(training.train_model_suite, "config")
-    assert config.draws == default(tuning.random_search_trees, "draws") == default(lifecycle.model_lifecycle, "draws") == 50
+    assert config.draws == default(lifecycle.model_lifecycle, "draws") == 50
+    assert default(tuning.random_search_trees, "draws") == 50
     assert len(config.variants) == len(default(lifecycle.model_lifecycle, "variants")) == 7
     assert default(tuning.adaptive_search_trees, "budget") == Budget(trials=100, seconds=3600)
     for job in (tuning.random_search_trees, tuning.adaptive_search_trees, tuning.cross_validate_trees):

@@ -18,7 +18,8 @@ def test_features_are_standardized_by_train_rows_alone(spark, tmp_path):
     is_test = {row_id: int(md5(f"split:42:{row_id}")[:8], 16) < 0.2 * 2**32 for row_id in range(30)}
     a, b, c, *_, held_out = sorted(is_test, key=is_test.get)
     columns = "row_id med_inc house_age ave_rooms target"
-    given = [(a, 1.0, 7.0, None, 1.0), (b, 5.0, 7.0, NAN, INF), (c, NAN, 7.0, INF, 2.0), (held_out, 103.0, 9.0, 1.0, 3.0)]
+    given = [(a, 1.0, 7.0, None, 1.0), (b, 5.0, 7.0, NAN, INF), (c, NAN, 7.0, INF, 2.0)]
+    given.append((held_out, 103.0, 9.0, 1.0, 3.0))
     scaled = [(a, -1.0, 0.0, None, 1.0), (b, 1.0, 0.0, None, None), (c, None, 0.0, None, 2.0)]
     expected = table(columns, *scaled, split="train") + table(columns, (held_out, 50.0, 2.0, None, 3.0), split="test")
     assert_rows(datasets.standardize_features(spark, make_tables(tmp_path, districts=table(columns, *given))), expected)
@@ -78,7 +79,8 @@ def tracked(tmp_path_factory) -> str:
 
 def test_correlations_use_the_runs_that_have_both_metrics(spark, tracked):
     pairs = experiments.metric_correlation(spark, tracked)
-    expected = [("test_r2_score", 3, 1.0), ("test_rmse", 3, -math.sqrt(0.75)), ("test_mae", 2, None), ("cv_r2_mean", 1, None)]
+    expected = [("test_r2_score", 3, 1.0), ("test_rmse", 3, -math.sqrt(0.75))]
+    expected += [("test_mae", 2, None), ("cv_r2_mean", 1, None)]
     assert_rows(pairs.where("metric_a = 'test_r2_score'"), table("metric_b n correlation", *expected))
     assert pairs.count() == 16
 
@@ -160,10 +162,11 @@ def predicted(tmp_path_factory) -> str:
         model_name="m",
         split="test",
     )
+    stages = enumerate(["Staging", "Production", "Production"], start=1)
     return make_tables(
         tmp_path_factory.mktemp("predicted"),
         past_predictions=[*predictions, predictions[0] | {"split": "train"}],
-        model_versions=table("model_version stage", (1, "Staging"), (2, "Production"), (3, "Production"), model_name="m"),
+        model_versions=table("model_version stage", *stages, model_name="m"),
         districts=table("row_id market", (1, "coast"), (2, None)),
     )
 
@@ -288,7 +291,8 @@ def test_windows_exclude_their_end(spark, served):
     assert_rows(monitoring.request_rate(spark, served), expected)
 
     columns = "status_code n busy_rank"
-    expected = in_windows(EARLY, table(columns, (200, 19, 1), (429, 1, 2))) + in_windows(LATE, table(columns, (500, 1, 1)))
+    expected = in_windows(EARLY, table(columns, (200, 19, 1), (429, 1, 2)))
+    expected += in_windows(LATE, table(columns, (500, 1, 1)))
     assert_rows(monitoring.endpoint_rates(spark, served), expected)
 
 
