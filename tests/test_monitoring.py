@@ -10,13 +10,13 @@ from lintel.operators import limiter
 from lintel.operators.alerts import Thresholds
 from lintel.operators.limiter import Quota
 from lintel.plans import monitoring
-from lintel.sources import sinks
 from lintel.sources.tables import local_table
 from lintel.streaming import dashboard
 from lintel.streaming.alerts import threshold_alerts_stream
 from lintel.streaming.limiter import rate_limit_stream
 from lintel.streaming.running import Pace
 from lintel.streaming.status import service_status_stream
+from lintel.streaming.stores import batch_outputs
 from tests.duck import run_sql
 from tests.odd_rows import request
 from tests.support import (
@@ -158,7 +158,7 @@ def test_quotas_carry_across_batches_and_expired_windows_are_forgotten(spark, ar
 
     assert set(expected["outcome"].to_pylist()) == {"allowed", "limited", "late"}
     assert_rows(decisions, expected)
-    last_batch = spark.read.parquet(sinks.Releases(spark, f"{out}/decisions").require("hits"))
+    last_batch = spark.read.parquet(batch_outputs(spark, f"{out}/decisions", 2).require("hits"))
     assert last_batch.where("state = 'open'").count() == 1
 
 
