@@ -247,7 +247,7 @@ def test_range_search_records_its_trials(spark, data_dir, fold_scores, out):
         for model_type, trials in studies.items()
         for trial in trials
     ]
-    assert_rows(experiments.best_so_far(spark, str(report.parent)), history)
+    assert_rows(experiments.best_so_far(spark, out), history)
 
 
 def test_a_stopped_search_keeps_its_trials_and_resumes_to_the_same_result(spark, data_dir, out, monkeypatch):

@@ -208,8 +208,9 @@ def test_the_suite_selects_records_and_registers_and_skips_a_failure(spark, plan
 
 
 def test_all_seven_variants_are_tuned_like_their_own_searches(spark, planted, monkeypatch):
-    for model_type in TREE_TYPES[1:]:
-        small = spaces.FINE_GRIDS[model_type] | {"n_trees": [3, 5], "max_depth": [4, 5]}
+    limits = {"n_trees": [3, 5], "max_depth": [4, 5]}
+    for model_type in TREE_TYPES:
+        small = {name: limits.get(name, values) for name, values in spaces.FINE_GRIDS[model_type].items()}
         monkeypatch.setitem(spaces.FINE_GRIDS, model_type, small)
     comparison = {row["model_type"]: row for row in rows_of(training.train_model_suite(spark, planted))}
     searches = (tuning.grid_search_linear, tuning.random_search_trees)
