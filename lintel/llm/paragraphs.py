@@ -22,7 +22,7 @@ def repeated_paragraphs(
     sketch_size: int = 100,
     max_miss: float = 1e-3,
 ) -> DataFrame:
-    """All but the earliest paragraph of each class of similar ones, as ``doc_id``, ``first_word``, ``end_word``.
+    """All but the earliest paragraph of each class of similar ones, as a ``doc_id`` and a ``span`` of words.
 
     A paragraph is a line of at least ``min_words`` words. ``docs`` has unique ids. A pair exactly at the
     threshold is overlooked with a probability of at most ``max_miss``.
@@ -55,6 +55,7 @@ def repeated_paragraphs(
 
     # Paragraph ids depend on how the input is split, so the one that stays is chosen by its place instead.
     members = paragraphs.join(classes.union(classes.select("root", "root").distinct()), "id")
-    members = members.select("root", F.struct("doc_id", "first_word", "end_word").alias("place"))
+    span = F.struct("first_word", "end_word").alias("span")
+    members = members.select("root", F.struct("doc_id", span).alias("place"))
     earliest = members.groupBy("root").agg(F.min("place").alias("earliest"))
     return look_up(members, earliest, "root").where("place != earliest").select("place.*")

@@ -3,17 +3,20 @@
 The result is that of comparing every window of ``min_words`` words with every other, at a fraction of the
 cost. A window's anchor is the least hash of the shorter runs inside it (winnowing; Schleimer, Wilkerson and
 Aiken, 2003), so equal windows have equal anchors, and neighbouring windows mostly share theirs. Only such
-stretches of windows are shuffled. Single windows are compared only where stretches of one anchor differ.
+stretches of windows are shuffled. Where stretches of one anchor differ, they are *doubtful*: one aggregation
+then finds the first holder of each of their windows, and every other holder has repeated it.
 """
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lintel.functions.arrays import owners, ranges, run_bounds
+from lintel.functions.arrays import mix, owners, ranges, run_bounds
 from lintel.llm.frames import look_up
 from lintel.llm.texts import Texts, map_texts, run_hasher
+from lintel.operators.joins import union_all
 from lintel.session import Scratch
 
 
@@ -47,32 +50,48 @@ def _stretches(docs: DataFrame, min_words: int) -> DataFrame:
     return map_texts(docs, find, "doc_id long, first_word long, end_word long, anchor long, content long")
 
 
-def _windows(docs: DataFrame, stretches: DataFrame, min_words: int) -> DataFrame:
-    def expand(batch: pa.RecordBatch) -> dict:
-        texts, spans = Texts(batch["text"], fold_case=True), batch["spans"]
-        starts, ends = (field.to_numpy() for field in spans.flatten().flatten())
-        counts = ends - starts - min_words + 1
-        doc, first = np.repeat(owners(spans.offsets.to_numpy()), counts), ranges(starts, counts)
-        hashes = run_hasher(texts.hash_words())(texts.word_bounds[doc] + first, min_words)
-        return {"doc_id": batch["doc_id"].take(doc), "first_word": first, "content": hashes.view(np.int64)}
+def flat_spans(spans: pa.ListArray) -> tuple[np.ndarray, ...]:
+    """The row, first word and end word of every span in a column of lists."""
+    return owners(spans.offsets.to_numpy()), *(field.to_numpy() for field in spans.flatten().flatten())
+
+
+def _windows(column: pa.Array, spans: pa.ListArray, min_words: int) -> tuple[np.ndarray, ...]:
+    """The row, first word and hash of every window within ``spans`` of the texts."""
+    texts, (doc, starts, ends) = Texts(column, fold_case=True), flat_spans(spans)
+    counts = ends - starts - min_words + 1
+    doc, first = np.repeat(doc, counts), ranges(starts, counts)
+    return doc, first, run_hasher(texts.hash_words())(texts.word_bounds[doc] + first, min_words).view(np.int64)
 
-    wanted = stretches.groupBy("doc_id").agg(F.collect_list(F.struct("first_word", "end_word")).alias("spans"))
-    return map_texts(docs.join(wanted, "doc_id"), expand, "doc_id long, first_word long, content long")
 
+def repeated_windows(
+    column: pa.Array, doubtful: pa.ListArray, own: pa.ListArray, min_words: int
+) -> tuple[np.ndarray, ...]:
+    """As ``flat_spans``, the windows in each text's ``doubtful`` spans that aren't among its ``own``."""
+    doc, first, hashes = _windows(column, doubtful, min_words)
+    salts = mix(np.arange(len(column))).view(np.int64)
+    owned = own.flatten().to_numpy() + salts[owners(own.offsets.to_numpy())]
+    repeated = ~pc.is_in(hashes + salts[doc], pa.array(owned)).to_numpy(zero_copy_only=False)
+    return doc[repeated], first[repeated], first[repeated] + min_words
 
-def repeated_passages(docs: DataFrame, min_words: int, scratch: Scratch) -> DataFrame:
-    """Spans (``doc_id``, ``first_word``, ``end_word``) that cover the windows which a smaller id holds too.
 
-    Spans may overlap. Case, from A to Z, and the kind of white space don't count. ``docs`` has unique ids.
+def shared_passages(docs: DataFrame, min_words: int, scratch: Scratch) -> DataFrame:
+    """Rows of a ``doc_id`` and one finding, which together tell the windows that a smaller id holds too.
+
+    A finding is a ``span`` of such windows, a ``doubtful`` span, or the hash of a doubtful window that is the
+    document's ``own``. Case, from A to Z, and the kind of white space don't count. ``docs`` has unique ids.
     """
-    holders = F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")
+
+    def expand(batch: pa.RecordBatch) -> dict:
+        doc, _, hashes = _windows(batch["text"], batch["spans"], min_words)
+        return {"doc_id": batch["doc_id"].take(doc), "own": hashes}
+
     stretches = scratch.store(_stretches(docs, min_words))
+    holders = F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")
     anchors = stretches.groupBy("anchor").agg(*holders, (F.min("content") == F.max("content")).alias("uniform"))
-    shared = look_up(stretches, anchors.where("earliest < latest"), "anchor")
-    shared = scratch.store(shared.drop("anchor", "content", "latest"))
-    whole = shared.where("uniform AND doc_id > earliest").select("doc_id", "first_word", "end_word")
-
-    windows = scratch.store(_windows(docs, shared.where("NOT uniform"), min_words))
-    contents = windows.groupBy("content").agg(*holders).where("earliest < latest")
-    single = look_up(windows, contents, "content").where("doc_id > earliest")
-    return whole.union(single.select("doc_id", "first_word", F.col("first_word") + min_words))
+    shared = look_up(stretches, anchors.where("earliest < latest"), "anchor").where("NOT uniform OR doc_id > earliest")
+    shared = scratch.store(shared.select("doc_id", "uniform", F.struct("first_word", "end_word").alias("span")))
+
+    doubtful = shared.where("NOT uniform").select("doc_id", F.col("span").alias("doubtful"))
+    wanted = docs.join(doubtful.groupBy("doc_id").agg(F.collect_list("doubtful").alias("spans")), "doc_id")
+    own = map_texts(wanted, expand, "doc_id long, own long").groupBy("own").agg(F.min("doc_id").alias("doc_id"))
+    return union_all([shared.where("uniform").drop("uniform"), doubtful, own])

@@ -2,18 +2,20 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lintel.functions.arrays import bounds_of, list_array, owners, ranges, sum_parts
+from lintel.functions.arrays import bounds_of, list_array, ranges, sum_parts
 from lintel.functions.columns import compute_once
 from lintel.llm.frames import unwrap, with_unique_ids
 from lintel.llm.paragraphs import repeated_paragraphs
-from lintel.llm.passages import repeated_passages
+from lintel.llm.passages import flat_spans, repeated_windows, shared_passages
 from lintel.llm.shingles import Similarity
 from lintel.llm.texts import Texts, portions, records
+from lintel.operators.joins import union_all
 from lintel.session import Scratch, materialize
 
+_FINDINGS = ("span", "doubtful", "own")
 _CUT = "text string, removed array<struct<first_word: long, end_word: long>>"
 
 
@@ -26,9 +28,9 @@ def _merge(doc: np.ndarray, first: np.ndarray, end: np.ndarray) -> tuple[np.ndar
     return doc[apart[:-1]], first[apart[:-1]], reach[apart[1:]]
 
 
-def _cut(column: pa.Array, spans: pa.ListArray) -> pa.StructArray:
-    texts, doc = Texts(column), owners(spans.offsets.to_numpy())
-    doc, first, end = _merge(doc, *(field.to_numpy() + texts.word_bounds[doc] for field in spans.flatten().flatten()))
+def _cut(column: pa.Array, doc: np.ndarray, first: np.ndarray, end: np.ndarray) -> pa.StructArray:
+    texts = Texts(column)
+    doc, first, end = _merge(doc, first + texts.word_bounds[doc], end + texts.word_bounds[doc])
 
     # Of the white space before and after a span, one gap stays: the later if it breaks the line or ends the text.
     opens, closes = first == texts.word_bounds[doc], end == texts.word_bounds[doc + 1]
@@ -50,8 +52,15 @@ def _cut(column: pa.Array, spans: pa.ListArray) -> pa.StructArray:
     )
 
 
-def _cut_batch(column: pa.Array, spans: pa.Array) -> pa.Array:
-    return pa.concat_arrays([_cut(column[part], spans[part]) for part in portions(column)])
+def _without_findings(text: Column, min_words: int) -> Column:
+    def on_portion(column: pa.Array, spans: pa.Array, doubtful: pa.Array, own: pa.Array) -> pa.Array:
+        found = zip(flat_spans(spans), repeated_windows(column, doubtful, own, min_words))
+        return _cut(column, *map(np.concatenate, found))
+
+    def on_batch(*columns: pa.Array) -> pa.Array:
+        return pa.concat_arrays([on_portion(*(column[part] for column in columns)) for part in portions(columns[0])])
+
+    return F.arrow_udf(on_batch, _CUT)(text, *(F.coalesce(name, F.array()) for name in _FINDINGS))
 
 
 def cut_repeats(docs: DataFrame, min_words: int = 50, similarity: Similarity = Similarity()) -> DataFrame:
@@ -70,10 +79,11 @@ def cut_repeats(docs: DataFrame, min_words: int = 50, similarity: Similarity = S
     with Scratch(spark) as scratch:
         with Scratch(spark) as banding:
             paragraphs = scratch.store(repeated_paragraphs(texts, min_words, similarity, banding))
-        spans = paragraphs.union(repeated_passages(texts, min_words, scratch)).groupBy(F.col("doc_id").alias("id"))
-        cuts = materialize(spans.agg(F.collect_list(F.struct("first_word", "end_word")).alias("spans")))
+        findings = union_all([paragraphs, shared_passages(texts, min_words, scratch)])
+        lists = (F.collect_list(name).alias(name) for name in _FINDINGS)
+        cuts = materialize(findings.groupBy(F.col("doc_id").alias("id")).agg(*lists))
 
-    touched, text = F.col("spans").isNotNull(), F.col("_row.text")
-    cut = F.arrow_udf(_cut_batch, _CUT)(F.when(touched, text), F.coalesce("spans", F.array()))
+    touched, text = F.col("span").isNotNull(), F.col("_row.text")
+    cut = _without_findings(F.when(touched, text), min_words)
     result = compute_once(rows.drop("text").join(cuts, "id", "left"), {"cut": cut})
     return unwrap(result, text=F.when(touched, F.col("cut.text")).otherwise(text), removed=F.col("cut.removed"))
