@@ -117,6 +117,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
             for ids, bounds in encoder.encode(batch["text"]):
                 yield _pieces(batch["doc_id"][done:], ids, bounds, capacity, end_id)
                 done += len(bounds) - 1
+        pa.default_memory_pool().release_unused()  # The worker lives on, and would keep the words' memory.
 
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     return texts.mapInArrow(on_partition, "doc_id long, piece int, start long, length long, ids binary")
