@@ -12,20 +12,23 @@ from tokenizers import Tokenizer
 from lintel.functions.arrays import bounds_of, ranges, sum_parts
 from lintel.llm.texts import flatten, portions
 
-_GROUP_BYTES, _WORDS_AT_ONCE = 32 << 20, 512
+_GROUP_BYTES, _WORDS_PER_RUN, _RUNS_AT_ONCE = 32 << 20, 128, 32
 
 
-def _word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Places that no token of a byte-level tokenizer spans, whatever stands around them.
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """Whether each place is one that no token of a byte-level tokenizer spans, whatever stands around it.
 
-    Those are the start of a text, white space after a visible ASCII character, and a space before one.
+    Those are white space after a visible ASCII character, and a space before one.
     """
     visible, space = data - ord("!") < 94, data == ord(" ")
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-1] = visible[:-1] & (space[1:] | (data[1:] == ord("\n")))
     cut[:-2] |= space[:-1] & visible[1:]
-    cut[bounds] = True
-    return np.flatnonzero(cut)
+    return cut
+
+
+def _strings(data: np.ndarray, bounds: np.ndarray) -> pa.StringArray:
+    return pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data))
 
 
 class Encoder:
@@ -61,21 +64,30 @@ class Encoder:
                 ids = [self._ids(text or "") for text in column[part].to_pylist()]
                 yield np.concatenate(ids), bounds_of(list(map(len, ids)))
 
+    def _encode_words(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """Their ids and bounds. The tokenizer pays for each string, so words stay joined where that is safe."""
+        data, bounds = flatten(words)
+        apart = ~_safe_cuts(data)[bounds]
+        apart[::_WORDS_PER_RUN] = True
+        runs = _strings(data, bounds[apart]).to_pylist()
+        groups = (runs[at : at + _RUNS_AT_ONCE] for at in range(0, len(runs) + 1, _RUNS_AT_ONCE))
+        ids = np.concatenate([self._ids(group) for group in groups])
+        return ids, np.searchsorted(bounds_of(self.token_bytes[ids]), bounds)
+
     def _encode_by_words(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The same ids several times faster, as each distinct word is encoded once."""
         words, word_bounds = [], []
         for part in portions(column):
             data, bounds = flatten(column[part])
-            starts = _word_starts(data, bounds).astype(np.int32)
-            words.append(pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data)))
+            cuts = _safe_cuts(data)
+            cuts[bounds] = True
+            starts = np.flatnonzero(cuts)
+            words.append(_strings(data, starts))
             word_bounds.append(np.searchsorted(starts, bounds))
         portion_bounds = bounds_of(list(map(len, words)))
         words = pa.chunked_array(words).dictionary_encode().combine_chunks()
 
-        distinct = words.dictionary
-        groups = (distinct[at : at + _WORDS_AT_ONCE] for at in range(0, len(distinct) + 1, _WORDS_AT_ONCE))
-        ids = np.concatenate([self._ids(group.to_pylist()) for group in groups])
-        id_bounds = np.searchsorted(bounds_of(self.token_bytes[ids]), flatten(distinct)[1])
+        ids, id_bounds = self._encode_words(words.dictionary)
         id_counts = np.diff(id_bounds)
         for codes, bounds in zip(np.split(words.indices.to_numpy(), portion_bounds[1:-1]), word_bounds):
             counts = id_counts[codes]
