@@ -6,6 +6,7 @@ cells of the buckets that it probes, is scored exactly against their vectors, an
 merged. Crowded cells are cut into tiles, so no bucket is capped.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,6 +22,7 @@ from lintel.llm.tiles import tile_grids, tiled
 from lintel.operators.joins import spread, union_all
 from lintel.session import Scratch, materialize
 
+_FOUND = "query_id long, vec_id long, score double"
 # A tile holds about this many components of indexed vectors, and this many queries.
 _TILE_COMPONENTS, _TILE_QUERIES = 4_000_000, 4096
 _ROWS_AT_ONCE = 1024
@@ -44,8 +46,10 @@ class Search:
 
 def _usable(rows: DataFrame) -> DataFrame:
     vector = F.col("embedding")
-    finite = F.forall(vector, lambda value: F.coalesce(F.abs(value) < float("inf"), F.lit(False)))
-    usable = rows.where(F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda value: value != 0))
+    highest, lowest = F.array_max(vector), F.array_min(vector)
+    # NaN counts as the highest number, and the search for a value that is absent gives null if it meets one.
+    finite = (highest < math.inf) & ~F.array_contains(vector, -math.inf)
+    usable = rows.where(F.col("vec_id").isNotNull() & finite & ((highest > 0) | (lowest < 0)))
     return usable.select(F.col("vec_id").cast("long").alias("id"), vector.alias("vector"))
 
 
@@ -91,31 +95,34 @@ def _into_cells(rows: DataFrame, asks: bool, space: _Space, tables: Tables) -> D
     return rows.mapInArrow(on_partition, schema).withColumn("asks", F.lit(asks))
 
 
-def _candidates(cells: DataFrame, space: _Space, count: int, scratch: Scratch) -> DataFrame:
-    """Each query's best ``count`` vectors in each tile that it visits."""
+def _search_tile(tile: pa.Table, space: _Space, count: int) -> pa.Table:
+    """Scores in single precision rule out most vectors. All within its rounding error of the best are reranked."""
+    asking, held = tile.filter(tile["asks"]), tile.filter(pc.invert(tile["asks"]))
+    held = held.take(pc.sort_indices(pc.list_flatten(held["buckets"])))
+    buckets, ids = pc.list_flatten(held["buckets"]).to_numpy(), held["id"].to_numpy()
+    matrix, found = space.matrix(held["vector"]), [(ids[:0], ids[:0], np.zeros(0))]
+    rough, error = (matrix / space.radius).astype(np.float32), (space.dimension + 2) * np.finfo(np.float32).eps
+    directions = space.on_sphere(asking["vector"], True)[:, :-1].astype(np.float32)
+    wanted = zip(asking["id"].to_numpy(), space.matrix(asking["vector"]), directions, asking["buckets"].to_numpy())
+    for query_id, query, direction, probed in wanted:
+        starts = np.searchsorted(buckets, probed)
+        rows = ranges(starts, np.searchsorted(buckets, probed, "right") - starts)
+        rows = rows[ids[rows] != query_id]
+        if len(rows) > count:
+            scores = rough.take(rows, axis=0) @ direction
+            rows = rows[scores >= np.partition(scores, -count)[-count] - 2 * error]
+        # Unlike a matrix product, this gives equal vectors equal scores wherever they stand.
+        scores = np.einsum("ij,j->i", matrix[rows], query)
+        best = np.lexsort((ids[rows], -scores))[:count]
+        found.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
+    return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
 
-    def search_tile(tile: pa.Table) -> pa.Table:
-        asking, held = tile.filter(tile["asks"]), tile.filter(pc.invert(tile["asks"]))
-        held = held.take(pc.sort_indices(pc.list_flatten(held["buckets"])))
-        buckets, ids = pc.list_flatten(held["buckets"]).to_numpy(), held["id"].to_numpy()
-        matrix, found = space.matrix(held["vector"]), [(ids[:0], ids[:0], np.zeros(0))]
-        wanted = zip(asking["id"].to_numpy(), space.matrix(asking["vector"]), asking["buckets"].to_numpy())
-        for query_id, query, probed in wanted:
-            starts = np.searchsorted(buckets, probed)
-            rows = ranges(starts, np.searchsorted(buckets, probed, "right") - starts)
-            rows = rows[ids[rows] != query_id]
-            # Unlike a matrix product, this gives equal vectors equal scores wherever they stand.
-            scores = np.einsum("ij,j->i", matrix[rows], query)
-            if len(rows) > count:
-                leading = scores >= np.partition(scores, -count)[-count]
-                rows, scores = rows[leading], scores[leading]
-            best = np.lexsort((ids[rows], -scores))[:count]
-            found.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
-        return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
 
+def _candidates(cells: DataFrame, space: _Space, count: int, scratch: Scratch) -> DataFrame:
+    """Each query's best ``count`` vectors in each tile that it visits."""
     weight = F.when(F.col("asks"), 1 / _TILE_QUERIES).otherwise(space.dimension / _TILE_COMPONENTS)
     tiles = spread(tiled(cells, "cell", scratch.store(tile_grids(cells, "cell", weight))), "tile").groupBy("tile")
-    return scratch.store(tiles.applyInArrow(search_tile, "query_id long, vec_id long, score double"))
+    return scratch.store(tiles.applyInArrow(lambda tile: _search_tile(tile, space, count), _FOUND))
 
 
 def _search(
