@@ -142,13 +142,13 @@ def _checked(entries: DataFrame, schemas: DataFrame) -> DataFrame:
 
 def _placed(checked: DataFrame, links: DataFrame, schedule: DataFrame) -> DataFrame:
     """Each entry with its ``problems``, and the ``at``, ``depth`` and ``anchor`` that a result shares with its call."""
-    identified = F.col("call_id").isNotNull()
-    linked = union_all([attach(checked.where(identified), links, _IDENTIFIER), checked.where(~identified)])
-
-    is_call, is_result = F.col("kind") == "call", F.col("kind") == "result"
+    is_call, is_result, identified = F.col("kind") == "call", F.col("kind") == "result", F.col("call_id").isNotNull()
     owns_id = F.col("entry_id").eqNullSafe(F.when(is_call, F.col("call.entry_id")).otherwise(F.col("result.entry_id")))
+    linked = attach(checked.where(is_call | is_result), links, _IDENTIFIER)
     linked = linked.withColumn("anchor", F.when(owns_id, F.col("call")).otherwise(_given_place()))
     timed = linked.withColumn("node", F.col("anchor.entry_id")).join(schedule, "node", "left")
+    # Messages hold most of the text and never move, so they skip both joins.
+    messages = checked.where(F.col("kind") == "message").withColumn("anchor", _given_place())
     faults = {
         "no id": (is_call | is_result) & ~identified,
         "repeated id": F.col("call").isNotNull() & ~owns_id,
@@ -158,7 +158,7 @@ def _placed(checked: DataFrame, links: DataFrame, schedule: DataFrame) -> DataFr
         "circular dependency": is_call & F.col("at").isNotNull() & F.col("depth").isNull(),
     }
     found = F.array_compact(F.array(*(F.when(holds, name) for name, holds in faults.items())))
-    return timed.select(
+    return union_all([timed, messages]).select(
         "conv_id",
         *_DETAILS,
         F.concat(found, "wrong").alias("problems"),
