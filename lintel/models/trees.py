@@ -153,12 +153,12 @@ class TreeTrainer:
             "fold",
             *(F.col(name).cast("double") for name in (data.target, *data.features)),
         )
-        surveys = [
+        summaries = [
             partial(fold_moments, data, [data.target]),
             partial(Scaler.fit, train, data.features),
             partial(_thresholds, train, data.features),
         ]
-        (self.folds, self._test), self._scaler, self._thresholds = run_together(self._spark, surveys)
+        (self.folds, self._test), self._scaler, self._thresholds = run_together(self._spark, summaries)
         if not self.folds:
             raise ValueError("There are no usable train rows to fit on.")
 
