@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from lintel.functions.arrays import list_array, ranges, run_bounds
 from lintel.llm.pstable import Tables, tune
+from lintel.llm.texts import flatten
 from lintel.llm.tiles import tile_grids, tiled
 from lintel.operators.joins import spread, union_all
 from lintel.session import Scratch, materialize
@@ -60,15 +61,24 @@ class _Space:
     radius: float
 
     def matrix(self, vectors: pa.ListArray) -> np.ndarray:
-        sizes = pc.list_value_length(vectors).to_numpy()
-        matrix = np.zeros((len(sizes), sizes.max(initial=self.dimension)))
-        matrix[np.arange(matrix.shape[1]) < sizes[:, None]] = pc.list_flatten(vectors).to_numpy()
+        """One row per vector, in single precision if the vectors are."""
+        sizes, values = pc.list_value_length(vectors).to_numpy(), pc.list_flatten(vectors).to_numpy()
+        matrix = np.zeros((len(sizes), sizes.max(initial=self.dimension)), np.result_type(values, np.float32))
+        matrix[np.arange(matrix.shape[1]) < sizes[:, None]] = values
         return matrix[:, : self.dimension]
 
-    def on_sphere(self, vectors: pa.ListArray, are_queries: bool) -> np.ndarray:
-        matrix = self.matrix(vectors)
-        matrix /= np.linalg.norm(matrix, axis=1, keepdims=True).clip(1e-300) if are_queries else self.radius
-        return np.column_stack([matrix, np.sqrt((1 - (matrix**2).sum(axis=1)).clip(0))])
+    def unpacked(self, vectors: pa.ChunkedArray) -> np.ndarray:
+        """The ``matrix`` whose rows were shuffled as bytes, which Spark copies without looking at each number."""
+        data, bounds = flatten(vectors.combine_chunks())
+        return data.view(f"f{bounds[1] // self.dimension}").reshape(-1, self.dimension)
+
+    def in_unit_ball(self, matrix: np.ndarray, are_queries: bool, precision: type = np.float64) -> np.ndarray:
+        scale = np.linalg.norm(matrix.astype(float), axis=1, keepdims=True) if are_queries else np.float64(self.radius)
+        return np.divide(matrix, scale.clip(1e-300), out=np.empty(matrix.shape, precision))
+
+    def on_sphere(self, matrix: np.ndarray, are_queries: bool) -> np.ndarray:
+        points = self.in_unit_ball(matrix, are_queries)
+        return np.column_stack([points, np.sqrt((1 - (points**2).sum(axis=1)).clip(0))])
 
 
 def _into_cells(rows: DataFrame, asks: bool, space: _Space, tables: Tables) -> DataFrame:
@@ -76,14 +86,16 @@ def _into_cells(rows: DataFrame, asks: bool, space: _Space, tables: Tables) -> D
     cells_per_table = space.n_vectors * space.dimension // _TILE_COMPONENTS + 1
 
     def place(batch: pa.RecordBatch) -> pa.RecordBatch:
-        points = space.on_sphere(batch["vector"], asks)
+        matrix = space.matrix(batch["vector"])
+        points = space.on_sphere(matrix, asks)
         buckets = tables.probed_buckets(points) if asks else tables.buckets(points)[..., None]
         row, table, _ = np.indices(buckets.shape).reshape(3, -1)
         cell = table * cells_per_table + buckets.ravel() % cells_per_table
         order = np.lexsort((cell, row))
         visits = run_bounds(row[order], cell[order])
         first = order[visits[:-1]]
-        placed = batch.take(row[first]).append_column("cell", pa.array(cell[first]))
+        packed = pa.record_batch({"id": batch["id"], "vector": [vector.tobytes() for vector in matrix]})
+        placed = packed.take(row[first]).append_column("cell", pa.array(cell[first]))
         return placed.append_column("buckets", list_array(buckets.ravel()[order], visits))
 
     def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,19 +103,26 @@ def _into_cells(rows: DataFrame, asks: bool, space: _Space, tables: Tables) -> D
             for start in range(0, len(batch), _ROWS_AT_ONCE):
                 yield place(batch[start : start + _ROWS_AT_ONCE])
 
-    schema = f"id long, vector {rows.schema['vector'].dataType.simpleString()}, cell long, buckets array<long>"
-    return rows.mapInArrow(on_partition, schema).withColumn("asks", F.lit(asks))
+    cells = rows.mapInArrow(on_partition, "id long, vector binary, cell long, buckets array<long>")
+    return cells.withColumn("asks", F.lit(asks))
 
 
 def _search_tile(tile: pa.Table, space: _Space, count: int) -> pa.Table:
-    """Scores in single precision rule out most vectors. All within its rounding error of the best are reranked."""
     asking, held = tile.filter(tile["asks"]), tile.filter(pc.invert(tile["asks"]))
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    if len(asking) and len(held):
+        found += _best_in_buckets(asking, held, space, count)
+    return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
+
+
+def _best_in_buckets(asking: pa.Table, held: pa.Table, space: _Space, count: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Scores in single precision rule out most vectors. All within its rounding error of the best are reranked."""
     held = held.take(pc.sort_indices(pc.list_flatten(held["buckets"])))
     buckets, ids = pc.list_flatten(held["buckets"]).to_numpy(), held["id"].to_numpy()
-    matrix, found = space.matrix(held["vector"]), [(ids[:0], ids[:0], np.zeros(0))]
-    rough, error = (matrix / space.radius).astype(np.float32), (space.dimension + 2) * np.finfo(np.float32).eps
-    directions = space.on_sphere(asking["vector"], True)[:, :-1].astype(np.float32)
-    wanted = zip(asking["id"].to_numpy(), space.matrix(asking["vector"]), directions, asking["buckets"].to_numpy())
+    matrix, queries = space.unpacked(held["vector"]), space.unpacked(asking["vector"]).astype(float)
+    rough, directions = space.in_unit_ball(matrix, False, np.float32), space.in_unit_ball(queries, True, np.float32)
+    error = (space.dimension + 2) * np.finfo(np.float32).eps
+    wanted = zip(asking["id"].to_numpy(), queries, directions, asking["buckets"].to_numpy())
     for query_id, query, direction, probed in wanted:
         starts = np.searchsorted(buckets, probed)
         rows = ranges(starts, np.searchsorted(buckets, probed, "right") - starts)
@@ -112,10 +131,9 @@ def _search_tile(tile: pa.Table, space: _Space, count: int) -> pa.Table:
             scores = rough.take(rows, axis=0) @ direction
             rows = rows[scores >= np.partition(scores, -count)[-count] - 2 * error]
         # Unlike a matrix product, this gives equal vectors equal scores wherever they stand.
-        scores = np.einsum("ij,j->i", matrix[rows], query)
+        scores = np.einsum("ij,j->i", matrix[rows].astype(float), query)
         best = np.lexsort((ids[rows], -scores))[:count]
-        found.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
-    return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
+        yield np.full(len(best), query_id), ids[rows[best]], scores[best]
 
 
 def _candidates(cells: DataFrame, space: _Space, count: int, scratch: Scratch) -> DataFrame:
@@ -150,7 +168,7 @@ def _tuned_tables(vectors: DataFrame, queries: DataFrame, space: _Space, search:
     table = pairs.limit(search.tuning_queries * search.neighbours).toArrow()
     if not len(table):
         return exact
-    asked, answers = space.on_sphere(table["query"], True), space.on_sphere(table["vector"], False)
+    asked, answers = (space.on_sphere(space.matrix(table[name]), name == "query") for name in ("query", "vector"))
     return tune(asked, answers, search.tables, search.max_probes, search.recall)
 
 

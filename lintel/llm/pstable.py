@@ -77,7 +77,8 @@ def tune(queries: np.ndarray, neighbours: np.ndarray, tables: int, max_probes: i
     best = Tables.one_bucket(queries.shape[1])
     for hashes in range(1, 33):
         trial = Tables.draw(queries.shape[1], tables, hashes, width, max_probes)
-        hits = (trial.probed_buckets(distinct)[query] == trial.buckets(neighbours)[..., None]).any(axis=1)
+        probed, homes = trial.probed_buckets(distinct), trial.buckets(neighbours)
+        hits = np.any([probed[query, table] == homes[:, table, None] for table in range(tables)], axis=0)
         enough = np.logical_or.accumulate(hits, axis=1).mean(axis=0) >= recall
         if not enough.any():
             break
