@@ -24,6 +24,7 @@ LANGUAGE_WEIGHTS = {"en": 0.4, "de": 0.225, "fr": 0.225, "es": 0.15}
 
 
 def quality_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that the quality classifier learns from: 1 for a good document, 0 for a bad one."""
     return read_corpus(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
 
 
