@@ -23,12 +23,14 @@ class Rules:
 
     It reaches ``band_iqrs`` interquartile ranges to either side, and at least ``min_band_share`` of the median.
     A text shorter than the median has a noisier mean, so its band is wider by the root of the ratio of lengths.
+    In a language of few texts, one copy of a text makes it much more predictable. There the least reach is the
+    share that two texts have of the language.
     """
 
     min_words: int = 20
     max_repeat_percent: int = 30
-    band_iqrs: float = 6.0
-    min_band_share: float = 0.08
+    band_iqrs: float = 3.0
+    min_band_share: float = 0.01
 
 
 def _measure(batch: pa.RecordBatch, model: HashArrays) -> dict:
@@ -53,7 +55,8 @@ def _quartiles(measured: DataFrame) -> DataFrame:
     histograms = rounded.unpivot("lang", list(values), "measure", "value").groupBy("lang", "measure", "value").count()
     by_measure = {name: F.when(F.col("measure") == name, F.col("value")) for name in values}
     quartiles = {name: F.percentile(value, [0.25, 0.5, 0.75], F.col("count")) for name, value in by_measure.items()}
-    return histograms.groupBy("lang").agg(*named(quartiles))
+    n_texts = F.sum(F.when(F.col("measure") == "length", F.col("count")))
+    return histograms.groupBy("lang").agg(*named(quartiles), n_texts.alias("n_texts"))
 
 
 def judge_documents(docs: DataFrame, model: LanguageModel, rules: Rules = Rules()) -> DataFrame:
@@ -70,10 +73,11 @@ def judge_documents(docs: DataFrame, model: LanguageModel, rules: Rules = Rules(
     measured = measured.withColumn("base_failed", (F.col("n_words") < max(rules.min_words, 1)) | repetitive)
 
     widening = F.sqrt(F.greatest(F.try_divide(F.col("length")[1], "n_words"), F.lit(1)))
+    least_share = F.greatest(F.lit(rules.min_band_share), 2 / F.col("n_texts"))
     kept, details = ~F.col("base_failed"), []
     for unit in _UNITS:
         lower, median, upper = (F.col(unit)[place] for place in range(3))
-        reach = widening * F.greatest(rules.band_iqrs * (upper - lower), rules.min_band_share * median)
+        reach = widening * F.greatest(rules.band_iqrs * (upper - lower), least_share * median)
         kept &= _log_perplexity(unit).between(median - reach, median + reach)
         details += [
             _log_perplexity(unit).alias(f"{unit}_log_perplexity"),

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -128,6 +129,15 @@ def test_good_sample_documents_stay_and_most_bad_ones_go(spark, sample_dir):
     assert np.mean([row["kept"] for row in bad]) < 0.5
 
 
+def test_the_bands_reject_most_bad_documents_that_pass_the_base_rules(spark, sample_dir):
+    folder = str(Path(sample_dir).with_name("sf0.1"))
+    rows = rows_of(jobs.perplexity_verdicts(spark, folder).where("NOT base_failed"))
+    quality = {label["doc_id"]: label["quality"] for label in load(folder, "labels")}
+    bad, good = ([row["kept"] for row in rows if quality.get(row["doc_id"]) == label] for label in (0, 1))
+    assert np.mean(good) > 0.99
+    assert np.mean(bad) < 0.25
+
+
 def test_an_empty_corpus(spark):
     model = fit_language_model(documents(spark, []))
     assert not rows_of(judge_documents(documents(spark, []), model))
