@@ -1,7 +1,7 @@
 """An interpolated, modified Kneser-Ney language model (Chen and Goodman, 1998) over the bytes of texts.
 
-Bytes need no vocabulary, suit every script, and have few enough distinct n-grams that each task's counts
-shrink a lot before they are shuffled. No n-gram is pruned.
+Bytes need no vocabulary and suit every script. They show how a text is spelt, but hardly how its words are
+ordered; ``word_model`` sees that. No n-gram is pruned.
 
 An n-gram is a number: its bytes, oldest lowest, under a leading 1. Dropping the oldest byte is then a shift.
 The model maps an n-gram to its log probability, and a negated context to its log back-off weight.
@@ -141,7 +141,7 @@ def _map_blocks(order: int, entries: DataFrame, docs: DataFrame, compute: Callab
         return materialize(blocks.cogroup(fetched.groupBy("_block")).applyInArrow(on_block, schema))
 
 
-def _discounts(once: int, twice: int, thrice: int, four_times: int) -> tuple[float, ...]:
+def estimate_discounts(once: int, twice: int, thrice: int, four_times: int) -> tuple[float, ...]:
     """Discounts for counts of 1, 2 and more, from the numbers of n-grams with counts of 1 to 4."""
     if not (once and twice and thrice and four_times):
         return _DEFAULT_DISCOUNTS
@@ -166,7 +166,7 @@ def _adjusted_counts(docs: DataFrame, order: int, scratch: Scratch) -> DataFrame
 def _weights(counts: DataFrame, order: int) -> DataFrame:
     """Each n-gram's ``own`` discounted probability, and what its context leaves to ``back_off``."""
     rare = counts.groupBy("order").agg(*(F.count_if(F.col("n") == n) for n in (1, 2, 3, 4))).collect()
-    discounts = {row.order: _discounts(*row[1:]) for row in rare}
+    discounts = {row.order: estimate_discounts(*row[1:]) for row in rare}
 
     # A context has at most 256 continuations, and an n-gram at most 256 extensions, so no key is hot.
     sizes, siblings = range(1, order + 1), Window.partitionBy("context")

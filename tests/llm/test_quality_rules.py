@@ -12,10 +12,12 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from lintel.llm import jobs, kneser_ney
-from lintel.llm.kneser_ney import BEGIN, END, HashArrays, fit_language_model
+from lintel.llm.kneser_ney import BEGIN, END, HashArrays, estimate_discounts, fit_language_model
 from lintel.llm.quality_rules import judge_documents
 from lintel.llm.statistics import base_counts
 from lintel.llm.texts import Texts
+from lintel.llm.word_model import text_key, word_log_perplexities
+from lintel.session import Scratch
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
 from tests.support import assert_rows, grouped, load, rows_of
 
@@ -102,6 +104,36 @@ def test_the_model_follows_the_formulas_whether_broadcast_or_joined(spark, monke
         assert np.exp(arrays.log_probability(grams)).sum() == pytest.approx(1)
 
 
+def test_the_word_model_scores_each_trigram_like_a_model_counted_without_it(spark):
+    draw = random.Random(5)
+    texts = [*ODD_TEXTS, *(" ".join(draw.choices("aaaabbbccdefghijk", k=15)) for _ in range(12))]
+    padded = ([0, 0, *words_of(text), 1] for text in texts)
+    grams = [set(zip(words, words[1:], words[2:])) for words in padded]
+    seen = Counter(gram for own in grams for gram in own)
+
+    def levels(trigrams: Counter) -> list[Counter]:
+        bigrams = Counter(gram[1:] for gram in trigrams)
+        return [Counter(gram[1:] for gram in bigrams), bigrams, trigrams]
+
+    whole = levels(seen)
+    discounts = [[0, *estimate_discounts(*map(list(level.values()).count, (1, 2, 3, 4)))] for level in whole]
+
+    def surprisals(gram: tuple) -> np.ndarray:
+        found = [1 / len(whole[0])]
+        for size, counts, off in zip((1, 2, 3), levels(seen - Counter([gram])), discounts):
+            own, siblings = counts[gram[-size:]], [n for other, n in counts.items() if other[:-1] == gram[-size:-1]]
+            freed = sum(off[min(n, 3)] for n in siblings)
+            found.append((own - off[min(own, 3)] + freed * found[-1]) / sum(siblings) if siblings else found[-1])
+        return -np.log(found)
+
+    means = [np.mean(list(map(surprisals, own)), axis=0).tolist() for own in grams]
+    expected = [{"doc_id": no, "unigram": mean[1], "ngram": mean[3]} for no, mean in enumerate([*means, means[-1]])]
+    docs = documents(spark, [*texts, texts[-1]])
+    with Scratch(spark) as scratch:
+        scored = docs.select("doc_id", text_key()).join(word_log_perplexities(docs, scratch), "text_key")
+        assert_rows(scored, expected, tolerance=1e-5)
+
+
 def test_each_language_has_its_own_band(spark):
     draw = random.Random(3)
     alphabets = {"en": "abc", None: "defghijklmnopqrstuvw"}
@@ -138,6 +170,19 @@ def test_the_bands_reject_most_bad_documents_that_pass_the_base_rules(spark, sam
     assert np.mean(bad) < 0.25
 
 
+def test_word_salad_is_rejected(spark, sample_dir):
+    folder, draw = str(Path(sample_dir).with_name("sf0.1")), random.Random(6)
+    docs = load(folder, "documents")
+    good = {label["doc_id"] for label in load(folder, "labels") if label["quality"] == 1}
+    # The salad is made up for the test, by shuffling the words of good documents.
+    salad = [doc for doc in docs if doc["doc_id"] in good and len(words_of(doc["text"])) >= 100][:100]
+    for doc in salad:
+        doc["text"] = " ".join(sorted(words_of(doc["text"]), key=lambda _: draw.random()))
+    table = spark.createDataFrame(pa.Table.from_pylist(docs)).repartition(8)
+    kept = dict(judge_documents(table, fit_language_model(table)).select("doc_id", "kept").collect())
+    assert np.mean([kept[doc["doc_id"]] for doc in salad]) < 0.1
+
+
 def test_an_empty_corpus(spark):
     model = fit_language_model(documents(spark, []))
     assert not rows_of(judge_documents(documents(spark, []), model))
