@@ -27,6 +27,7 @@ from lintel.llm.frames import look_up
 from lintel.llm.shingles import Sets, Similarity
 from lintel.llm.texts import map_texts, text_function
 from lintel.llm.tiles import tile_grids, tiled
+from lintel.operators.joins import union_all
 from lintel.session import Scratch
 
 SKETCH = "n_shingles long, print_high long, print_low long, buckets array<long>"
@@ -34,6 +35,8 @@ SKETCH = "n_shingles long, print_high long, print_low long, buckets array<long>"
 _TILE_TEXTS, _TILE_SHINGLES = 256, 500_000
 # Followers are a crowd if those outside the largest class fill more tiles than this.
 _CROWD_TILES = 32
+# The bands take turns, so that only a part of their shuffle is on disk at a time.
+_BAND_TURNS = 3
 
 
 @dataclass(frozen=True)
@@ -73,10 +76,14 @@ def _copies(sketches: DataFrame) -> DataFrame:
     return matches.where("print_low = root_low AND id != root").select("id", "root")
 
 
-def _followers(sketches: DataFrame) -> DataFrame:
-    members = sketches.select("id", F.explode("buckets").alias("bucket"))
+def _followers(sketches: DataFrame, copies: DataFrame, turn: int) -> DataFrame:
+    """The members of the buckets of one turn's bands, without ``copies``, and their leaders."""
+    n_bands = F.ceil(F.size("buckets") / _BAND_TURNS).cast("int")
+    some = sketches.select("id", F.slice("buckets", turn * n_bands + 1, n_bands).alias("buckets"))
+    # Spark would move an anti-join before the slice, and shuffle all bands.
+    members = some.join(copies, "id", "left").where("root IS NULL").select("id", F.explode("buckets").alias("bucket"))
     leaders = members.groupBy("bucket").agg(F.min("id").alias("leader"), F.count("*").alias("size")).where("size > 1")
-    return look_up(members, leaders, "bucket").where("id != leader").select("id", "leader").distinct()
+    return look_up(members, leaders, "bucket").where("id != leader").select("id", "leader")
 
 
 def _compared_with_leaders(followers: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -155,7 +162,8 @@ def similar_classes(
     """
     sketches = sketches.where("n_shingles > 0")
     copies = scratch.store(_copies(sketches))
-    followers = scratch.store(_followers(sketches.join(copies, "id", "left_anti")))
+    followers = union_all(scratch.store(_followers(sketches, copies, turn)) for turn in range(_BAND_TURNS))
+    followers = scratch.store(followers.distinct())
     colliding = followers.select(F.explode(F.array("id", "leader")).alias("id")).distinct()
     texts = scratch.store(with_text(sketches.join(colliding, "id", "left_semi")).select("id", "n_shingles", "text"))
     followers = scratch.store(_compared_with_leaders(followers, texts, similarity))

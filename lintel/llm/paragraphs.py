@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lintel.llm.banding import SKETCH, Bands, similar_classes
@@ -14,6 +14,16 @@ from lintel.session import Scratch
 _PLACE = "doc_id long, first_word long, end_word long, start long, size long"
 
 
+def _long_runs(spans: DataFrame, min_words: int) -> DataFrame:
+    """Join each document's adjacent spans, and keep the runs of at least ``min_words`` words."""
+    spans, in_order = spans.select("doc_id", "span.*"), Window.partitionBy("doc_id").orderBy("first_word")
+    # Along a run, the number of earlier words that no span covers stays the same.
+    uncovered = F.col("end_word") - F.sum(F.col("end_word") - F.col("first_word")).over(in_order)
+    span = F.struct(F.min("first_word").alias("first_word"), F.max("end_word").alias("end_word"))
+    runs = spans.withColumn("run", uncovered).groupBy("doc_id", "run").agg(span.alias("span"))
+    return runs.where(F.col("span.end_word") - F.col("span.first_word") >= min_words).drop("run")
+
+
 def repeated_paragraphs(
     docs: DataFrame,
     min_words: int,
@@ -22,10 +32,10 @@ def repeated_paragraphs(
     sketch_size: int = 100,
     max_miss: float = 1e-3,
 ) -> DataFrame:
-    """All but the earliest paragraph of each class of similar ones, as a ``doc_id`` and a ``span`` of words.
+    """Runs of adjacent repeated paragraphs of at least ``min_words`` words in all, as a ``doc_id`` and a ``span``.
 
-    A paragraph is a line of at least ``min_words`` words. ``docs`` has unique ids. A pair exactly at the
-    threshold is overlooked with a probability of at most ``max_miss``.
+    A paragraph is a line with any words, and all but the earliest of each class of similar ones are repeated.
+    ``docs`` has unique ids. A pair exactly at the threshold is overlooked with a probability of at most ``max_miss``.
     """
     bands = Bands.tuned(similarity, sketch_size, max_miss)
 
@@ -33,15 +43,15 @@ def repeated_paragraphs(
         texts = Texts(batch["text"], fold_case=True)
         lines = texts.line_bounds()
         words = np.searchsorted(texts.starts, lines)
-        long = np.flatnonzero(np.diff(words) >= min_words)
-        doc = np.searchsorted(texts.byte_bounds, lines[long], "right") - 1
-        sets = Sets.of_words(texts, words[long], np.diff(words)[long], similarity.shingle_words)
+        filled = np.flatnonzero(np.diff(words))
+        doc = np.searchsorted(texts.byte_bounds, lines[filled], "right") - 1
+        sets = Sets.of_words(texts, words[filled], np.diff(words)[filled], similarity.shingle_words)
         return {
             "doc_id": batch["doc_id"].take(doc),
-            "first_word": words[long] - texts.word_bounds[doc],
-            "end_word": words[long + 1] - texts.word_bounds[doc],
-            "start": lines[long] - texts.byte_bounds[doc],
-            "size": np.diff(lines)[long] - 1,
+            "first_word": words[filled] - texts.word_bounds[doc],
+            "end_word": words[filled + 1] - texts.word_bounds[doc],
+            "start": lines[filled] - texts.byte_bounds[doc],
+            "size": np.diff(lines)[filled] - 1,
             **bands.columns(sets, min_hashes),
         }
 
@@ -58,4 +68,4 @@ def repeated_paragraphs(
     span = F.struct("first_word", "end_word").alias("span")
     members = members.select("root", F.struct("doc_id", span).alias("place"))
     earliest = members.groupBy("root").agg(F.min("place").alias("earliest"))
-    return look_up(members, earliest, "root").where("place != earliest").select("place.*")
+    return _long_runs(look_up(members, earliest, "root").where("place != earliest").select("place.*"), min_words)

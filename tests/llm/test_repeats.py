@@ -26,15 +26,17 @@ def repeated_words(texts: list[str | None]) -> list[set[int]]:
     for no, text in enumerate(texts):
         words, at = folded_words(text), 0
         for line in (text or "").split("\n"):
-            if (size := len(words_of(line))) >= 50:
+            if size := len(words_of(line)):
                 paragraphs[no, at, at + size] = shingles_of(line, 5)
             at += size
         for at in range(len(words) - 49):
             if first_holder.setdefault(tuple(words[at : at + 50]), no) < no:
                 removed[no].update(range(at, at + 50))
-    for place, root in classes_of(paragraphs, 80).items():
-        if place != root:
-            removed[place[0]].update(range(*place[1:]))
+    run_starts = {}
+    for no, first, end in sorted(place for place, root in classes_of(paragraphs, 80).items() if place != root):
+        first = run_starts[no, end] = run_starts.get((no, first), first)
+        if end - first >= 50:
+            removed[no].update(range(first, end))
     return removed
 
 
@@ -84,5 +86,18 @@ def test_lines_stay_lines_around_a_cut(spark, passage):
     assert [row["text"] for row in rows] == list(cases.values())
 
 
+def removed_spans(spark, texts: list[str]) -> list[list[tuple]]:
+    rows = rows_of(cut_repeats(documents(spark, texts)).orderBy("doc_id"))
+    return [[tuple(span.values()) for span in row["removed"]] for row in rows]
+
+
+def test_edited_short_lines_go_where_they_make_a_long_run(spark):
+    draw = random.Random(10)
+    lines = [prose(draw, size) for size in (24, 24, 23)]
+    a, b, c = (f"{line} more" for line in lines)
+    texts = ["\n".join(lines), f"title\n{a}\n\n{b}\nend", f"{b}\n{c}", f"{a}\nbetween\n{b}"]
+    assert removed_spans(spark, texts) == [[], [(1, 51)], [], []]
+
+
 def test_an_empty_table(spark):
     assert not rows_of(cut_repeats(documents(spark, [])))
