@@ -1,10 +1,11 @@
-"""Passages that documents share word for word, wherever in a paragraph they begin and end.
+"""Passages that repeat word for word, wherever in a paragraph they begin and end.
 
 The result is that of comparing every window of ``min_words`` words with every other, at a fraction of the
 cost. A window's anchor is the least hash of the shorter runs inside it (winnowing; Schleimer, Wilkerson and
 Aiken, 2003), so equal windows have equal anchors, and neighbouring windows mostly share theirs. Only such
 stretches of windows are shuffled. Where stretches of one anchor differ, they are *doubtful*: one aggregation
-then finds the first holder of each of their windows, and every other holder has repeated it.
+then finds the first holder of each of their windows, and every other holder has repeated it. Repeats within
+one document need no shuffle, and are found by comparing its own windows.
 """
 
 import numpy as np
@@ -13,9 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lintel.functions.arrays import mix, owners, ranges, run_bounds
+from lintel.functions.arrays import encode, mix, owners, ranges, run_bounds
 from lintel.llm.frames import look_up
-from lintel.llm.texts import Texts, map_texts, run_hasher
+from lintel.llm.texts import Texts, map_texts, records, run_hasher
 from lintel.operators.joins import union_all
 from lintel.session import Scratch
 
@@ -50,6 +51,24 @@ def _stretches(docs: DataFrame, min_words: int) -> DataFrame:
     return map_texts(docs, find, "doc_id long, first_word long, end_word long, anchor long, content long")
 
 
+def _inner_repeats(docs: DataFrame, min_words: int) -> DataFrame:
+    """Each ``span`` of windows that also begin earlier in the same document."""
+
+    def find(batch: pa.RecordBatch) -> dict:
+        texts = Texts(batch["text"], fold_case=True)
+        first, bounds = texts.windows(min_words)
+        doc = owners(bounds)
+        codes = encode(run_hasher(texts.hash_words())(first, min_words) + mix(doc))[1]
+        repeated = np.diff(np.maximum.accumulate(codes), prepend=-1) == 0
+        doc = doc[repeated]
+        first = first[repeated] - texts.word_bounds[doc]
+        runs = run_bounds(first - np.arange(len(first)), doc)
+        span = records(first_word=first[runs[:-1]], end_word=first[runs[1:] - 1] + min_words)
+        return {"doc_id": batch["doc_id"].take(doc[runs[:-1]]), "span": span}
+
+    return map_texts(docs, find, "doc_id long, span struct<first_word: long, end_word: long>")
+
+
 def flat_spans(spans: pa.ListArray) -> tuple[np.ndarray, ...]:
     """The row, first word and end word of every span in a column of lists."""
     return owners(spans.offsets.to_numpy()), *(field.to_numpy() for field in spans.flatten().flatten())
@@ -75,7 +94,7 @@ def repeated_windows(
 
 
 def shared_passages(docs: DataFrame, min_words: int, scratch: Scratch) -> DataFrame:
-    """Rows of a ``doc_id`` and one finding, which together tell the windows that a smaller id holds too.
+    """Rows of a ``doc_id`` and one finding, which together tell the windows seen earlier, by id and position.
 
     A finding is a ``span`` of such windows, a ``doubtful`` span, or the hash of a doubtful window that is the
     document's ``own``. Case, from A to Z, and the kind of white space don't count. ``docs`` has unique ids.
@@ -94,4 +113,4 @@ def shared_passages(docs: DataFrame, min_words: int, scratch: Scratch) -> DataFr
     doubtful = shared.where("NOT uniform").select("doc_id", F.col("span").alias("doubtful"))
     wanted = docs.join(doubtful.groupBy("doc_id").agg(F.collect_list("doubtful").alias("spans")), "doc_id")
     own = map_texts(wanted, expand, "doc_id long, own long").groupBy("own").agg(F.min("doc_id").alias("doc_id"))
-    return union_all([shared.where("uniform").drop("uniform"), doubtful, own])
+    return union_all([shared.where("uniform").drop("uniform"), doubtful, own, _inner_repeats(docs, min_words)])

@@ -68,7 +68,7 @@ def cut_repeats(docs: DataFrame, min_words: int = 50, similarity: Similarity = S
 
     Paragraphs (lines) are put in classes by ``similarity``. Each class keeps its earliest; the others are cut where
     they make a run of ``min_words`` words or more. A passage that lies within a longer paragraph, or is broken into
-    other lines, escapes that test; so any ``min_words`` consecutive words that an earlier document holds are cut too.
+    other lines, escapes that test; so any ``min_words`` consecutive words that came earlier are cut too.
 
     Adds or replaces ``removed``: the spans that were cut, in words of the original text from 0, ends excluded.
     All other texts, null and empty ones among them, stay byte for byte. A text that is cut whole becomes empty.

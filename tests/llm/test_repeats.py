@@ -30,7 +30,7 @@ def repeated_words(texts: list[str | None]) -> list[set[int]]:
                 paragraphs[no, at, at + size] = shingles_of(line, 5)
             at += size
         for at in range(len(words) - 49):
-            if first_holder.setdefault(tuple(words[at : at + 50]), no) < no:
+            if first_holder.setdefault(tuple(words[at : at + 50]), (no, at)) < (no, at):
                 removed[no].update(range(at, at + 50))
     run_starts = {}
     for no, first, end in sorted(place for place, root in classes_of(paragraphs, 80).items() if place != root):
@@ -99,5 +99,11 @@ def test_edited_short_lines_go_where_they_make_a_long_run(spark):
     assert removed_spans(spark, texts) == [[], [(1, 51)], [], []]
 
 
+def test_later_copies_within_a_document_go(spark, passage):
+    too_short = prose(random.Random(11), 49)
+    texts = [f"a {passage} b {passage.upper()} c", f"{too_short} d {too_short}", "tick tock " * 40]
+    assert removed_spans(spark, texts) == [[(52, 102)], [], [(2, 80)]]
+
+
 def test_an_empty_table(spark):
     assert not rows_of(cut_repeats(documents(spark, [])))
