@@ -68,19 +68,13 @@ def components(links: DataFrame, scratch: Scratch, links_at_once: int = 1_000_00
 
     Large-star and small-star steps (Kiveris et al., 2014) alternate until nothing moves; they need few passes
     even on long chains. Between them, each task shortens the links that it holds, ``links_at_once`` at a time.
-    If no more than that are left, one such step finishes.
     """
-
-    def shortened(rows: DataFrame) -> DataFrame:
-        return scratch.store(rows.mapInArrow(partial(_shorten, links_at_once), LINKS))
-
     moved = links.toDF("id", "root")
-    while links.count() > links_at_once:
-        links = shortened(moved.hint("rebalance", "root"))
+    while True:
+        links = scratch.store(moved.hint("rebalance", "root").mapInArrow(partial(_shorten, links_at_once), LINKS))
         if _is_settled(links):
             return links
         moved = _small_star(_large_star(links))
-    return shortened(links.coalesce(1))
 
 
 def merged(first: DataFrame, second: DataFrame) -> DataFrame:

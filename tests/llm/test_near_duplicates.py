@@ -65,6 +65,13 @@ def test_components_of_long_chains_and_hubs_over_many_partitions(spark, configur
     assert_rows(components(spark.createDataFrame(links, "a long, b long"), scratch, links_at_once), expected)
 
 
+def test_even_few_links_are_spread_over_tasks(spark, configure, scratch):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    found = components(spark.range(100).select(F.col("id") + 100, "id"), scratch)
+    assert_rows(found, [{"id": root + 100, "root": root} for root in range(100)])
+    assert len(found.inputFiles()) > 1
+
+
 def test_tiles_are_small_and_hold_each_pair_once(spark):
     rows = spark.range(400).withColumns({"key": (F.col("id") < 390).cast("long"), "asks": F.col("id") % 3 == 0})
     tiles = grouped(rows_of(tiled(rows, "key", tile_grids(rows, "key", F.lit(1 / 20)))), lambda row: str(row["tile"]))
