@@ -1,16 +1,22 @@
 """Checking JSON values against JSON Schemas, both as variants, with built-in functions only.
 
 Schemas are data, so any number of them costs one expression. The keywords are ``type``, ``enum``, ``minimum``,
-``maximum``, ``required``, ``properties``, ``additionalProperties`` and ``items``, at any depth; others are ignored.
+``maximum``, ``required``, ``properties``, ``additionalProperties``, ``items``, ``const``, ``pattern``, ``multipleOf``,
+``uniqueItems``, the exclusive bounds, and the bounds on lengths, items and properties, at any depth. Annotations are
+passed over. Any other keyword that a value meets is reported as unsupported, so that no value passes unchecked.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lintel.functions.columns import record
-from lintel.functions.strict_json import as_number, as_object
+from lintel.functions.strict_json import as_number, as_object, as_string
 
 _NODES = "array<struct<path: string, value: variant, schema: variant>>"
+_COMMON = "type enum minimum maximum required properties additionalProperties items".split()
+_ANNOTATIONS = """
+    $schema $id $anchor $comment $defs definitions title description default examples deprecated readOnly writeOnly
+    """.split()
 
 
 def _keyword(node: Column, name: str, kind: str = "variant") -> Column:
@@ -28,6 +34,55 @@ def _types(value: Column) -> Column:
     )
 
 
+def _rarer_checks(node: Column) -> dict[str, tuple[Column, Column, str]]:
+    """By keyword: its operand, which is null if it can't be used, whether the value breaks it, and the message."""
+    value = node["value"]
+    number, text, items = as_number(value), as_string(value), value.try_cast("array<variant>")
+    const, unique = _keyword(node, "const"), _keyword(node, "uniqueItems", "boolean")
+    repeats = F.size(F.array_distinct(F.transform(items, lambda item: F.to_json(item)))) < F.array_size(items)
+    low, high = (as_number(_keyword(node, name)) for name in ("exclusiveMinimum", "exclusiveMaximum"))
+
+    # Decimals make 0.3 a multiple of 0.1. Doubles serve for the numbers that don't fit them.
+    step = _keyword(node, "multipleOf")
+    rest = F.coalesce(*(F.try_mod(value.try_cast(kind), step.try_cast(kind)) for kind in ("decimal(38,18)", "double")))
+    # Matching a pattern that doesn't compile would fail the whole job.
+    pattern = as_string(_keyword(node, "pattern"))
+    compiles = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), F.coalesce(pattern, F.lit("")))
+
+    checks = {
+        "const": (const, F.to_json(const) != F.to_json(value), "not the constant"),
+        "exclusiveMinimum": (low, number <= low, "out of range"),
+        "exclusiveMaximum": (high, number >= high, "out of range"),
+        "multipleOf": (F.when(as_number(step) > 0, step), number.isNotNull() & (rest != 0), "not a multiple"),
+        "pattern": (F.when(compiles.isNotNull(), pattern), ~F.regexp_like(text, pattern), "doesn't match the pattern"),
+        "uniqueItems": (unique, unique & repeats, "repeated items"),
+    }
+    sizes = {
+        "Length": (F.length(text), "characters"),
+        "Items": (F.array_size(items), "items"),
+        "Properties": (F.array_size(F.map_keys(as_object(value))), "properties"),
+    }
+    for name, (size, unit) in sizes.items():
+        least, most = (as_number(_keyword(node, side + name)) for side in ("min", "max"))
+        checks[f"min{name}"] = least, size < least, f"too few {unit}"
+        checks[f"max{name}"] = most, size > most, f"too many {unit}"
+    return checks
+
+
+def _rarer_problems(node: Column) -> Column:
+    """A message or null for each further keyword of a node's schema. Keywords that it lacks cost nothing."""
+
+    def problem(name: Column) -> Column:
+        found = unsupported = F.concat(F.lit("unsupported keyword "), name)
+        for keyword, (operand, broken, message) in _rarer_checks(node).items():
+            outcome = F.when(operand.isNull(), unsupported).when(broken, message)
+            found = F.when(name == keyword, outcome).otherwise(found)
+        return found
+
+    names = F.filter(F.map_keys(as_object(node["schema"])), lambda name: ~name.isin(*_COMMON, *_ANNOTATIONS))
+    return F.coalesce(F.transform(names, problem), F.array())
+
+
 def _own_violations(node: Column) -> Column:
     value, path = node["value"], node["path"]
     allowed = F.coalesce(_keyword(node, "type", "array<string>"), F.array(_keyword(node, "type", "string")))
@@ -39,10 +94,12 @@ def _own_violations(node: Column) -> Column:
         .when(~F.arrays_overlap(allowed, _types(value)), "wrong type")
         .when(~F.array_contains(choices, F.to_json(value)), "not a listed value")
         .when(too_small | too_large, "out of range")
+        .when(_keyword(node, "items", "array<variant>").isNotNull(), "unsupported keyword items")
     )
     absent = F.array_except(_keyword(node, "required", "array<string>"), F.map_keys(as_object(value)))
     missing = F.transform(absent, lambda name: F.concat(path, F.lit("."), name, F.lit(": missing")))
-    return F.array_compact(F.concat(F.array(F.concat(path, F.lit(": "), problem)), F.coalesce(missing, F.array())))
+    own = F.transform(F.concat(F.array(problem), _rarer_problems(node)), lambda text: F.concat(path, F.lit(": "), text))
+    return F.array_compact(F.concat(own, F.coalesce(missing, F.array())))
 
 
 def _children(node: Column) -> Column:

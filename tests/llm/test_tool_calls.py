@@ -71,6 +71,37 @@ def test_schema_violations_at_any_depth(spark):
     assert dict(found.collect()) == cases
 
 
+def test_further_keywords_are_checked_or_reported(spark):
+    cases = [
+        ({"const": None}, [None], [0], "not the constant"),
+        ({"const": {"a": 1, "b": 2}}, [{"b": 2.0, "a": 1}], [{"a": 1}, None], "not the constant"),
+        ({"pattern": "b+$", "title": "Ends in b"}, ["abb", 1], ["ba"], "doesn't match the pattern"),
+        ({"exclusiveMinimum": 1, "exclusiveMaximum": 3}, [2, "0"], [1, 3], "out of range"),
+        ({"multipleOf": 0.1}, [0.3, 7, "0.35"], [0.35], "not a multiple"),
+        ({"uniqueItems": True}, [[1, "1"], "aa"], [[1, 1.0], [None, None]], "repeated items"),
+        ({"minLength": 2}, ["ab", 1], ["é"], "too few characters"),
+        ({"maxLength": 1}, ["🙂", 10], ["ab"], "too many characters"),
+        ({"minItems": 1}, [[0], {}], [[]], "too few items"),
+        ({"maxItems": 1}, [[0]], [[0, 1]], "too many items"),
+        ({"minProperties": 1}, [{"a": 1}, []], [{}], "too few properties"),
+        ({"maxProperties": 0}, [{}], [{"a": 1}], "too many properties"),
+        ({"anyOf": [{"type": "string"}]}, [], [1], "unsupported keyword anyOf"),
+        ({"$ref": "#/$defs/a", "$defs": {"a": False}}, [], [1], "unsupported keyword $ref"),
+        ({"pattern": "("}, [], ["a"], "unsupported keyword pattern"),
+        ({"exclusiveMinimum": True}, [], [5], "unsupported keyword exclusiveMinimum"),
+        ({"items": [{"type": "string"}]}, [], [[1]], "unsupported keyword items"),
+    ]
+    expected = {
+        (json.dumps(schema), json.dumps(value)): messages
+        for schema, valid, invalid, message in cases
+        for values, messages in ((valid, []), (invalid, [f"$: {message}"]))
+        for value in values
+    }
+    rows = spark.createDataFrame(list(expected), "schema string, value string")
+    found = rows.withColumn("found", violations(F.parse_json("value"), F.parse_json("schema"))).collect()
+    assert {(schema, value): messages for schema, value, messages in found} == expected
+
+
 @pytest.fixture(scope="module")
 def transcripts(spark) -> dict[int, list[dict]]:
     spaced = '{ "stops": [ {"z": 1.50, "days": 2} ], "city": "\\u00c5re" }'
