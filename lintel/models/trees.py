@@ -18,14 +18,13 @@ from lintel.models.levels import BINS, Block, Recipe
 from lintel.models.linear import fold_moments, pooled, r2_on_test_rows
 from lintel.models.scoring import Scoring, scoring_of
 from lintel.models.settings import Setting, Trial
+from lintel.operators.ordering import with_earlier
 from lintel.operators.preparation import Scaler
 from lintel.session import checkpoint, run_together
 from lintel.sources.files import write_document
 
 ROWS_PER_BLOCK = 100_000
 
-# Candidate thresholds are quantiles of at most this many train rows, chosen by a hash of their key.
-_THRESHOLD_ROWS = 50_000
 # A forest grows this many trees at a time, over all its folds.
 _TREES_AT_ONCE = 50
 _NO_FOLD = -1
@@ -117,17 +116,19 @@ class TreeModel:
 
 
 def _thresholds(train: DataFrame, features: Sequence[str]) -> dict[str, list[float]]:
-    """Up to ``BINS - 1`` thresholds per feature, each midway between two seen values."""
-    sample, thresholds = train.orderBy("_key").limit(_THRESHOLD_ROWS).toArrow(), {}
-    for name in features:
-        values = np.sort(sample[name].to_numpy())
-        distinct = np.unique(values)
-        below = np.arange(len(distinct))
-        if len(distinct) > BINS:
-            below = np.unique(np.searchsorted(distinct, values[np.arange(1, BINS) * len(values) // BINS]))
-        below = below[below + 1 < len(distinct)]
-        thresholds[name] = (distinct[below] / 2 + distinct[below + 1] / 2).tolist()
-    return thresholds
+    """Up to ``BINS - 1`` thresholds per feature, each midway between an exact quantile and the next seen value.
+
+    A feature with at most ``BINS`` values gets a bin for each.
+    """
+    counts = train.unpivot([], list(features), "feature", "value").groupBy("feature", "value").count()
+    ranked = with_earlier(counts, ["feature"], ["value"], {"below": F.col("count"), "place": F.lit(1)})
+    totals = ranked.groupBy("feature").agg(F.sum("count").alias("n"), F.count("*").alias("n_values"))
+    next_quantile = F.expr(f"greatest((below * {BINS} + n - 1) div n, 1) * n div {BINS}")
+    ends_bin = (F.col("n_values") <= BINS) | (next_quantile < F.col("below") + F.col("count"))
+    ends = ranked.join(F.broadcast(totals), "feature").where(ends_bin)
+    ends = ends.select("feature", (F.col("place") + 1).alias("place"), F.col("value").alias("end"))
+    pairs = ranked.join(F.broadcast(ends), ["feature", "place"]).select("feature", "end", "value").collect()
+    return {name: sorted(row.end / 2 + row.value / 2 for row in pairs if row.feature == name) for name in features}
 
 
 def _pack(thresholds: list[list[float]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,9 +7,10 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lintel.housing import FEATURES
-from lintel.models import spaces, suite, tracking
+from lintel.models import spaces, suite, tracking, trees
 from lintel.models.linear import LinearTrainer
 from lintel.models.search import AdaptiveSampler, Budget, RandomSampler, search_in_waves
 from lintel.models.settings import TREE_TYPES, Setting, Trial, best_of
@@ -116,6 +117,18 @@ def test_shared_passes_score_like_separate_fits_however_the_rows_are_split(spark
         assert in_blocks.fold_scores == pytest.approx(whole.fold_scores, abs=1e-12)
 
 
+def test_thresholds_come_from_all_rows(spark):
+    number = F.col("id").cast("double")
+    columns = {"even": number, "rare": F.least(number, F.lit(40)), "tied": F.greatest(number, F.lit(125_000))}
+    rows = spark.range(128_000).withColumns(columns | {"flat": F.lit(1.0), "_key": F.xxhash64("id")})
+    assert trees._thresholds(rows, [*columns, "flat"]) == {
+        "even": [2000 * step + 0.5 for step in range(1, 64)],
+        "rare": [value + 0.5 for value in range(40)],
+        "tied": [125_000.5, 126_000.5],
+        "flat": [],
+    }
+
+
 def test_searches_are_whole_by_default():
     def default(job, name: str):
         return inspect.signature(job).parameters[name].default
