@@ -115,6 +115,22 @@ def _level(pieces: Sequence[Splits], n_nodes: int, may_grow: bool) -> Splits:
     return splits
 
 
+def turns(recipes: Sequence[Recipe], n_rows: int, max_open_nodes: int) -> Iterator[list[Recipe]]:
+    """Consecutive groups of ``recipes`` that can't open more nodes in a pass. One that can by itself goes alone."""
+    turn, n_open = [], 0
+    for recipe in recipes:
+        # A node stays open only with rows for two leaves. A bootstrap draws about as many rows as there are.
+        per_tree = max(1, min(2 ** min(recipe.max_depth - 1, 62), n_rows // (2 * recipe.min_leaf)))
+        widest = min(recipe.width, recipe.n_trees) * len(recipe.held_out) * per_tree
+        if turn and n_open + widest > max_open_nodes:
+            yield turn
+            turn, n_open = [], 0
+        turn.append(recipe)
+        n_open += widest
+    if turn:
+        yield turn
+
+
 def grow(
     spark: SparkSession,
     blocks: RDD,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lintel.functions.hashing import SEED
 from lintel.functions.numbers import all_finite
 from lintel.models.data import TrainingData, require_features
-from lintel.models.growing import Splits, grow
+from lintel.models.growing import Splits, grow, turns
 from lintel.models.levels import BINS, Block, Recipe
 from lintel.models.linear import fold_moments, pooled, r2_on_test_rows
 from lintel.models.scoring import Scoring, scoring_of
@@ -24,6 +24,7 @@ from lintel.session import checkpoint, run_together
 from lintel.sources.files import write_document
 
 ROWS_PER_BLOCK = 100_000
+MAX_OPEN_NODES = 4_000_000
 
 # A forest grows this many trees at a time, over all its folds.
 _TREES_AT_ONCE = 50
@@ -145,9 +146,19 @@ def _unpack(row: Row) -> Block:
 
 
 class TreeTrainer:
-    """Fits and cross-validates tree settings on rows that are binned and laid out once."""
+    """Fits and cross-validates tree settings on rows that are binned and laid out once.
 
-    def __init__(self, data: TrainingData, scoring: str | Scoring = "r2", rows_per_block: int = ROWS_PER_BLOCK):
+    Each pass collects a split per open node, so settings take turns where together they could open more than
+    ``max_open_nodes``. That changes no result.
+    """
+
+    def __init__(
+        self,
+        data: TrainingData,
+        scoring: str | Scoring = "r2",
+        rows_per_block: int = ROWS_PER_BLOCK,
+        max_open_nodes: int = MAX_OPEN_NODES,
+    ):
         self.data, self.scoring, self._spark = data, scoring_of(scoring), data.rows.sparkSession
         train = data.rows.where(F.isnotnull("fold")).select(
             F.xxhash64(F.lit(SEED), F.col(data.key).cast("string")).alias("_key"),
@@ -172,6 +183,7 @@ class TreeTrainer:
             partial(_pack, list(self._thresholds.values())), ", ".join(f"{name} binary" for name in Block._fields)
         )
         self._blocks = checkpoint(packed).rdd.map(_unpack)
+        self._turns = partial(turns, n_rows=rows.n, max_open_nodes=max_open_nodes)
 
     def _recipe(self, setting: Setting, held_out: Sequence[int]) -> Recipe:
         values = {"n_trees": 1, "bootstrap": False, "subsample": 1.0, "max_features": None} | setting.values
@@ -197,7 +209,8 @@ class TreeTrainer:
         def unscaled_loss(actual: np.ndarray, predicted: np.ndarray) -> np.ndarray:
             return loss(low + unit * actual, low + unit * predicted)
 
-        return grow(self._spark, self._blocks, len(self.data.features), recipes, unscaled_loss, **options)
+        grow_turn = partial(grow, self._spark, self._blocks, len(self.data.features), loss=unscaled_loss, **options)
+        return [losses for turn in self._turns(recipes) for losses in grow_turn(turn)]
 
     def fit(self, setting: Setting) -> TreeModel:
         """Fit on all train rows."""
@@ -230,7 +243,7 @@ class TreeTrainer:
         return r2_on_test_rows(model, self.data, self._test)
 
     def cross_validate(self, settings: Sequence[Setting]) -> list[Trial]:
-        """Score each fold with a model fitted on the others. All settings and folds share their passes."""
+        """Score each fold with a model fitted on the others. The settings and folds of a turn share passes."""
         trials, recipes = {}, {}
         for number, setting in enumerate(settings):
             try:

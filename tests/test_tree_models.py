@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lintel.housing import FEATURES
-from lintel.models import spaces, suite, tracking, trees
+from lintel.models import growing, spaces, suite, tracking, trees
 from lintel.models.linear import LinearTrainer
 from lintel.models.search import AdaptiveSampler, Budget, RandomSampler, search_in_waves
 from lintel.models.settings import TREE_TYPES, Setting, Trial, best_of
@@ -117,6 +117,20 @@ def test_shared_passes_score_like_separate_fits_however_the_rows_are_split(spark
         assert in_blocks.fold_scores == pytest.approx(whole.fold_scores, abs=1e-12)
 
 
+def test_settings_take_turns_where_they_could_open_too_many_nodes(spark, planted, monkeypatch):
+    data, n_open, advance = training.district_data(spark, planted), [], growing._State.advance
+    settings = [Setting("decision_tree", {"max_depth": depth}) for depth in (3, 2, 2)]
+    together = TreeTrainer(data).cross_validate(settings)
+
+    def count(state, splits: dict) -> None:
+        n_open.append(sum(len(level["feature"]) for level in splits.values()))
+        advance(state, splits)
+
+    monkeypatch.setattr(growing._State, "advance", count)
+    assert TreeTrainer(data, max_open_nodes=20).cross_validate(settings) == together
+    assert max(n_open) == 20
+
+
 def test_thresholds_come_from_all_rows(spark):
     number = F.col("id").cast("double")
     columns = {"even": number, "rare": F.least(number, F.lit(40)), "tied": F.greatest(number, F.lit(125_000))}
