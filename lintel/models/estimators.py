@@ -1,5 +1,6 @@
 """A caller's own MLlib estimators, with any stages before them, as models that can be searched and saved."""
 
+import math
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -16,11 +17,11 @@ from pyspark.sql import functions as F
 from lintel.functions.numbers import all_finite, finite
 from lintel.models.data import TrainingData, require_features
 from lintel.models.linear import fold_moments, r2_on_test_rows
-from lintel.models.scoring import Scoring, mean_losses, scoring_of
+from lintel.models.scoring import AnyScore, fold_objectives, scoring_of
 from lintel.models.settings import Setting, Trial
 from lintel.models.spaces import Choice, Range
 from lintel.operators.preparation import Scaler
-from lintel.session import checkpoint, run_together
+from lintel.session import checkpoint, run_together, was_cancelled
 from lintel.sources.files import write_document
 
 _FIT_ERRORS = (ValueError, PySparkException, Py4JJavaError)
@@ -95,7 +96,7 @@ class EstimatorTrainer:
     together, so that it may share its passes among them, and are then scored in one pass.
     """
 
-    def __init__(self, data: TrainingData, variant: Variant, scoring: str | Scoring = "r2"):
+    def __init__(self, data: TrainingData, variant: Variant, scoring: AnyScore = "r2"):
         self.data, self.variant, self.scoring = data, variant, scoring_of(scoring)
         self.folds, self._test = fold_moments(data, [data.target])
         train = data.rows.where(F.isnotnull("fold"))
@@ -118,7 +119,6 @@ class EstimatorTrainer:
     def _score_fold(self, settings: Sequence[Setting], fold: int) -> list[float | Exception]:
         """For settings with the same preprocessing: each one's score on ``fold``, or why it has none."""
         train, held_out = (self._train.where((F.col("fold") == fold) == side) for side in (False, True))
-        loss = self.scoring.loss
         try:
             before = self._preprocessing(settings[0], train)
             params = [self.variant.estimator_params(setting) for setting in settings]
@@ -126,13 +126,17 @@ class EstimatorTrainer:
             scored, outputs = before.transform(held_out), [f"_prediction_{no}" for no in range(len(settings))]
             for no, output in enumerate(outputs):
                 scored = fitted[no].transform(scored).withColumnRenamed("prediction", output)
-            means = mean_losses(scored.select("fold", "label", *outputs), lambda _, rows: loss(rows.T[0], rows.T[1:]))
+            candidates = F.posexplode(F.array(*outputs)).alias("candidate", "predicted")
+            predictions = scored.select("fold", F.col("label").alias("actual"), candidates)
+            scores = fold_objectives(predictions, self.scoring, self.folds)
         except _FIT_ERRORS as error:
+            if was_cancelled(error):
+                raise
             if len(settings) == 1:
                 return [error]
             half = len(settings) // 2
             return self._score_fold(settings[:half], fold) + self._score_fold(settings[half:], fold)
-        return [self.scoring.score(means[fold, no], self.folds[fold]) for no in range(len(settings))]
+        return [scores.get((no, fold), math.nan) for no in range(len(settings))]
 
     def cross_validate(self, settings: Sequence[Setting]) -> list[Trial]:
         """Score each fold with a pipeline fitted on the others. A setting that fails stops no other."""

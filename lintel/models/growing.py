@@ -1,184 +1,379 @@
-"""Growing the trees of many settings and folds together, one level of each per pass over the rows.
+"""Growing the trees of many settings and folds on rows that no task can hold (after Panda et al., PLANET, 2009).
 
-Rows stay in their blocks. In a pass, every block counts histograms for every recipe, Spark merges them and
-finds the splits, and only those come back. A search thus needs as many passes as its longest fit, not as many
-as all its fits together. The state is an RDD because it is a few NumPy arrays per block, updated thousands of
-times; planning a query per pass would cost more than the pass.
+One rule decides where a node grows. If its rows fit into a task, they are sent to one, which finishes its whole
+subtree. Larger nodes make up the *top* of the trees, which grows a level per pass from merged histograms while the
+rows stay in their blocks. Where even the roots fit, a task holds all that a model needs, so it also goes on to the
+next stage of boosting by itself.
+
+Only a top ever reaches the driver, and its size is bounded. Large nodes that are left when it is full get their
+rows shuffled together too, and grow the tops of the next *tier*, a few at a time.
+
+Passes run on RDDs because their state is a few NumPy arrays per block, updated thousands of times; planning a
+query per pass would cost more than the pass.
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
-from pyspark import RDD, Broadcast, StorageLevel
-from pyspark.sql import SparkSession
-
-from lintel.models import levels
-from lintel.models.levels import Block, Growth, Recipe
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lintel.functions.arrays import mix, run_bounds
+from lintel.models import splitting
+from lintel.models.nodes import NODES, node_rows
+from lintel.models.planting import DRAWS_AT_ONCE, Block, Sample, Team, Trees
+from lintel.models.splitting import BINS, KEY_BITS, NODE, OPEN, Branches, Draws, Features
+from lintel.session import Scratch
+from lintel.sources import sinks
 from lintel.sources.files import discard
 
-Splits = dict[str, np.ndarray]
-Loss = Callable[[np.ndarray, np.ndarray], np.ndarray]
+# At most about this many tasks' histograms meet in one task, and each message holds those of this many nodes.
+_FAN_IN, _NODES_PER_MESSAGE = 32, 32
+# Each model of a team costs eight cached bytes per row.
+_MODELS_PER_TEAM = 50
+# Checkpoints bound the rounds that a lost executor has to replay.
+_CHECKPOINT_EVERY = 20
+_TASKS_PER_CORE = 3
 
-# At most about this many blocks' histograms meet in one task; more are merged in several steps.
-_FAN_IN = 32
-# Between cached states, tasks replay the newest splits. Checkpoints bound what a lost executor has to replay.
-_CACHE_EVERY, _CHECKPOINT_EVERY = 3, 60
-_LOSSES = -1
 
+@dataclass(frozen=True)
+class Limits:
+    """Bounds on memory, none of which changes a tree or a prediction.
 
-class _State:
-    """Numbered ``Growth``s, and the caches, checkpoints and broadcasts behind them."""
-
-    def __init__(self, spark: SparkSession, growths: RDD):
-        self.spark, self.growths = spark, growths
-        self._passes, self._cached, self._checkpointed, self._broadcasts = 0, [], [], []
-
-    def advance(self, splits: dict[int, Splits]) -> None:
-        """Apply a level's splits; recipes without any are finished. The current state must have been computed."""
-        self._release(keep=1)
-        self._broadcasts.append(self.spark.sparkContext.broadcast(splits))
-        self.growths = self.growths.mapPartitions(partial(_advance, self._broadcasts[-1]))
-        self._passes += 1
-        if self._passes % _CACHE_EVERY == 0:
-            self._cached.append(self.growths.persist(StorageLevel.MEMORY_AND_DISK))
-        if self._passes % _CHECKPOINT_EVERY == 0:
-            self.growths.checkpoint()
-            self._checkpointed.append(self.growths)
-
-    def close(self) -> None:
-        self._release(keep=0)
-
-    def _release(self, keep: int) -> None:
-        while len(self._cached) > keep:
-            self._cached.pop(0).unpersist()
-        while len(self._checkpointed) > keep:
-            if folder := self._checkpointed.pop(0).getCheckpointFile():
-                discard(self.spark, folder)
-        while len(self._broadcasts) > keep * (self._passes % _CHECKPOINT_EVERY + _CACHE_EVERY):
-            self._broadcasts.pop(0).destroy()
+    A task holds about ``rows_per_task`` train rows. The driver holds tops of at most ``max_top_nodes`` nodes, and
+    collects the histograms of one of their levels at a time. A model of more than ``max_broadcast_nodes`` nodes is
+    joined to the rows that it scores.
+    """
+
+    rows_per_task: int = 100_000
+    max_top_nodes: int = 16_384
+    max_broadcast_nodes: int = 1_000_000
+
+    def __post_init__(self):
+        if not 0 < self.rows_per_task <= 1 << KEY_BITS - 1 or self.max_top_nodes < 3:
+            raise ValueError(f"A task takes 1 to {1 << KEY_BITS - 1} rows, and a top needs room for 3 nodes.")
+
+
+def _packed(batches: Iterable[pa.RecordBatch]) -> bytes:
+    rows, sink = pa.Table.from_batches(batches), pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema) as writer:
+        writer.write_table(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def pack_blocks(rows: DataFrame, n_blocks: int) -> DataFrame:
+    """Deal the rows that ``Block.of`` reads into blocks, each one row with a ``number`` and ``packed`` bytes."""
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            yield pa.record_batch({"packed": [_packed(batches)]})
 
-def _start(recipes: Sequence[tuple[int, Recipe]], block: Block) -> Iterator[tuple[int, Growth]]:
-    return ((number, levels.start(recipe, block)) for number, recipe in recipes)
+    return rows.repartition(n_blocks).mapInArrow(pack, "packed binary").withColumn("number", F.spark_partition_id())
 
 
-def _advance(splits: Broadcast, growths: Iterable[tuple[int, Growth]]) -> Iterator[tuple[int, Growth]]:
-    return ((no, levels.advance(growth, splits.value[no])) for no, growth in growths if no in splits.value)
+def _teams(recipes: np.ndarray, thresholds: np.ndarray, size: Callable[[np.ndarray], int]) -> Iterator[Team]:
+    """Teams of models that are alike, each of at most the ``size`` that its kind allows."""
+    ordered = np.sort(recipes, order=["boosted", "max_features", "n_trees", "max_depth", "model"])
+    for start, end in pairwise(run_bounds(ordered["boosted"], ordered["max_features"])):
+        alike = ordered[start:end]
+        yield from (Team(some, thresholds) for some in np.array_split(alike, math.ceil(len(alike) / size(alike))))
 
 
-def _report(loss: Loss, growths: Iterable[tuple[int, Growth]]) -> Iterator[tuple]:
-    """Histograms by recipe, depth and piece. A finished recipe reports its held-out losses in the same form."""
-    for number, growth in growths:
-        recipe, block = growth.recipe, growth.block
-        if growth.n_grown < recipe.n_trees:
-            yield from (((number, growth.depth, piece), histogram) for piece, histogram in levels.histograms(growth))
-        else:
-            held = block.fold == np.array(recipe.held_out)[:, None]
-            losses = loss(block.target, growth.prediction).sum(axis=1, where=held)
-            yield (number, _LOSSES, 0), (np.arange(len(held)), held.sum(axis=1), losses)
+def _grow_whole(block: Block, team: Team, share: slice) -> Iterator[np.ndarray]:
+    """Grow a ``share`` of a team's trees on the only block, and add them to its sums."""
+    candidates = team.candidates()
+    for trees in team.rounds(DRAWS_AT_ONCE // len(block.target), share):
+        features, draws, _ = sample = block.sample(team, trees)
+        n_rows, totals = np.zeros((2, len(trees.member)), np.int64)
+        np.add.at(n_rows, draws.node, draws.weight)
+        np.add.at(totals, draws.node, draws.weight * draws.residual)
+        nodes = splitting.grow_subtrees(team.roots(trees, n_rows, totals), features, draws, candidates)
+        block.add(*sample.leaves(nodes))
+        yield nodes
 
 
-def _merged(reports: RDD, n_blocks: int) -> RDD:
-    """One report per key. Each step merges the reports of ``_FAN_IN`` sources into one."""
+def _work(job: tuple[Team, slice]) -> int:
+    recipes, share = job[0].recipes, job[1]
+    per_tree = np.minimum(recipes["max_depth"], 16) * (recipes["max_features"] + 2)
+    return (recipes["n_trees"] * per_tree).sum() // share.step
 
-    def regroup(report: tuple) -> tuple:
-        (key, source), histogram = report
-        return (key, source // _FAN_IN), histogram
 
-    merged = reports.mapPartitionsWithIndex(lambda no, some: (((key, no % n_blocks), value) for key, value in some))
-    sources, parallelism = n_blocks, reports.context.defaultParallelism
-    while sources > 1:
+def _at_ends(nodes: np.ndarray, sample: Sample) -> Draws:
+    """The sample's draws, each in the last of ``nodes`` that it reaches."""
+    draws = sample.draws
+    return draws._replace(node=Branches.of_levels(nodes).walk(sample.features.values, draws.row, draws.node))
+
+
+def _ask(samples: RDD, levels: list[np.ndarray], measure: Callable, fold: np.ufunc, chosen: np.ndarray, *per_node):
+    """One pass: the ``measure`` of the ``chosen`` nodes of the last of ``levels``. See ``splitting.Ask``."""
+    top = np.concatenate(levels, dtype=NODE)
+    chosen = chosen + len(top) - len(levels[-1])
+
+    def report(task: int, some: Iterable[Sample]) -> Iterator[tuple]:
+        for sample in some:
+            draws = _at_ends(top, sample._replace(draws=sample.draws.take(np.flatnonzero(sample.draws.weight))))
+            draws = draws.within(chosen, len(top))
+            messages = np.flatnonzero(np.bincount(draws.node // _NODES_PER_MESSAGE)).tolist() or [0]
+            first, end = messages[0] * _NODES_PER_MESSAGE, (messages[-1] + 1) * _NODES_PER_MESSAGE
+            found = measure(sample.features, draws._replace(node=draws.node - first), *(a[first:end] for a in per_node))
+            for number in messages:
+                yield (number, task), found[:, number * _NODES_PER_MESSAGE - first :][:, :_NODES_PER_MESSAGE]
+
+    merged, sources = samples.mapPartitionsWithIndex(report), samples.getNumPartitions()
+    n_messages = math.ceil(len(chosen) / _NODES_PER_MESSAGE)
+    while True:
         sources = math.ceil(sources / _FAN_IN)
-        merged = merged.map(regroup).reduceByKey(levels.merge, max(sources, parallelism))
-    return merged
-
-
-def _conclude(min_leaves: Sequence[int], n_features: int, report: tuple) -> tuple:
-    (key, _), histogram = report
-    number, depth, _ = key
-    if depth == _LOSSES:
-        return key, histogram[2] / np.maximum(histogram[1], 1)
-    return key, levels.best_splits(histogram, n_features, min_leaves[number])
-
-
-def _level(pieces: Sequence[Splits], n_nodes: int, may_grow: bool) -> Splits:
-    """The splits of all open nodes. A tree that drew no row has no histogram; it becomes a leaf of 0."""
-    nodes = np.concatenate([piece.pop("node") for piece in pieces])
-    splits = {}
-    for name, first in pieces[0].items():
-        splits[name] = np.zeros((n_nodes, *first.shape[1:]), first.dtype)
-        splits[name][nodes] = np.concatenate([piece[name] for piece in pieces])
-    splits["grows"] &= may_grow
-    return splits
-
-
-def turns(recipes: Sequence[Recipe], n_rows: int, max_open_nodes: int) -> Iterator[list[Recipe]]:
-    """Consecutive groups of ``recipes`` that can't open more nodes in a pass. One that can by itself goes alone."""
-    turn, n_open = [], 0
-    for recipe in recipes:
-        # A node stays open only with rows for two leaves. A bootstrap draws about as many rows as there are.
-        per_tree = max(1, min(2 ** min(recipe.max_depth - 1, 62), n_rows // (2 * recipe.min_leaf)))
-        widest = min(recipe.width, recipe.n_trees) * len(recipe.held_out) * per_tree
-        if turn and n_open + widest > max_open_nodes:
-            yield turn
-            turn, n_open = [], 0
-        turn.append(recipe)
-        n_open += widest
-    if turn:
-        yield turn
-
-
-def grow(
-    spark: SparkSession,
-    blocks: RDD,
-    n_features: int,
-    recipes: Sequence[Recipe],
-    loss: Loss,
-    on_level: Callable[[int, Splits], None] | None = None,
-) -> list[np.ndarray]:
-    """Grow all ``recipes`` and return, for each, the mean ``loss`` on each of its held-out folds.
-
-    Trees aren't kept; ``on_level`` sees the depth and the splits of each level as it is grown.
+        tasks = max(sources, min(n_messages, samples.context.defaultParallelism))
+        merged = merged.map(lambda pair: ((pair[0][0], pair[0][1] // _FAN_IN), pair[1])).reduceByKey(fold, tasks)
+        if sources == 1:
+            break
+    found = merged.collect()
+    whole = np.zeros((2, len(chosen), *found[0][1].shape[2:]), found[0][1].dtype)
+    for (number, _), part in found:
+        whole[:, number * _NODES_PER_MESSAGE :][:, :_NODES_PER_MESSAGE] = part
+    return whole
+
+
+def _send_down(top: np.ndarray, n_shares: np.ndarray, sample: Sample) -> Iterator[tuple]:
+    """The draws that end in an open node of ``top``, by that node and by their share of it."""
+    draws = _at_ends(top, sample)
+    going = np.flatnonzero(top["feature"][draws.node] == OPEN)
+    node = draws.node[going]
+    # Equal rows must spread too, so shares go by place, from a start that differs between samples.
+    share = (mix(going + sample.draws.residual.sum()) >> 1).view(np.int64) % n_shares[node]
+    order = np.lexsort([share, node])
+    for start, end in pairwise(run_bounds(node[order], share[order])):
+        first, some = order[start], going[order[start:end]]
+        values = sample.features.values.take(draws.row[some], axis=1)
+        rows = values, draws.weight[some], draws.residual[some], sample.seat[some]
+        yield (int(node[first]), int(share[first])), rows
+
+
+def _gathered(thresholds: np.ndarray, root: int, parts: Iterable[tuple]) -> Sample:
+    values, weight, residual, seat = (np.concatenate(each, axis=-1) for each in zip(*parts))
+    draws = Draws(np.arange(len(seat)), np.full(len(seat), root), weight, residual)
+    return Sample(Features(values, thresholds), draws, seat)
+
+
+def _as_roots(nodes: np.ndarray) -> np.ndarray:
+    roots = nodes.copy()
+    roots["piece"] = roots["node"]
+    return roots
+
+
+def _by_block(seats: np.ndarray, values: np.ndarray) -> Iterator[tuple]:
+    order = np.argsort(seats)
+    seats, values = seats[order], values[order]
+    return ((int(seats[a] >> 32), (seats[a:b], values[a:b])) for a, b in pairwise(run_bounds(seats >> 32)))
+
+
+def _finish(team: Team, top: np.ndarray, tier: int, parcels: Iterable[tuple]) -> Iterator[tuple]:
+    """Grow each parcel's subtree. Yields its nodes under the key None, and its rows' leaves by block."""
+    candidates = team.candidates()
+    for (node, _), parts in parcels:
+        sample = _gathered(team.thresholds, 0, parts)
+        nodes = splitting.grow_subtrees(_as_roots(top[[node]]), sample.features, sample.draws, candidates)
+        yield None, node_rows(nodes, tier)
+        yield from _by_block(*sample.leaves(nodes))
+
+
+def _with_top(team: Team, trees: Trees, top: np.ndarray, block: Block) -> Block:
+    grown = block._replace(sums=block.sums.copy())
+    for sample in block.samples(team, trees):
+        grown.add(*sample.leaves(top))
+    return grown
+
+
+def _with_leaves(pair: tuple[Block, Iterable[tuple] | None]) -> Block:
+    grown = pair[0]._replace(sums=pair[0].sums.copy())
+    for seats, values in pair[1] or ():
+        grown.add(seats, values)
+    return grown
+
+
+class _State:
+    """A team's numbered blocks, and the caches and checkpoints behind them."""
+
+    def __init__(self, scratch: Scratch, blocks: RDD):
+        self._spark, self._rounds, self._cached, self._checkpointed = scratch.spark, 0, [], []
+        self.advance(blocks)
+
+    def advance(self, blocks: RDD) -> None:
+        """Go on to the next state. The current one must have been computed."""
+        self.release(keep=1)
+        self.blocks, self._rounds = blocks.persist(StorageLevel.MEMORY_AND_DISK), self._rounds + 1
+        self._cached.append(blocks)
+        if self._rounds % _CHECKPOINT_EVERY == 0:
+            blocks.checkpoint()
+            self._checkpointed.append(blocks)
+
+    def release(self, keep: int = 0) -> None:
+        while len(self._cached) > keep:
+            self._cached.pop(0).unpersist()
+        while len(self._checkpointed) > keep:
+            if folder := self._checkpointed.pop(0).getCheckpointFile():
+                discard(self._spark, folder)
+
+
+class Growth:
+    """Grows models by their ``RECIPE`` on the ``blocks`` that ``pack_blocks`` made of ``n_rows`` rows.
+
+    With a ``held_out_schema`` it yields what ``Block.held_out`` does and keeps no tree; otherwise, the ``NODES``.
     """
-    if not recipes:
-        return []
-    # Where there are more cores than blocks, the recipes are dealt out too, longest first.
-    context, n_blocks = spark.sparkContext, blocks.getNumPartitions()
-    lanes = min(len(recipes), math.ceil(context.defaultParallelism / n_blocks))
-    ranked = sorted(enumerate(recipes), key=lambda pair: -pair[1].n_trees / pair[1].width * pair[1].max_depth)
-    state = _State(spark, context.union([blocks.flatMap(partial(_start, ranked[no::lanes])) for no in range(lanes)]))
-    conclude = partial(_conclude, [recipe.min_leaf for recipe in recipes], n_features)
-    no_rows = (np.zeros(1, np.int64), np.ones(1, np.int64), np.zeros(1, np.int64))
-
-    losses, progress = {}, dict.fromkeys(range(len(recipes)), (0, 0, 0))
-    try:
+
+    def __init__(
+        self,
+        blocks: DataFrame,
+        n_rows: int,
+        thresholds: np.ndarray,
+        limits: Limits,
+        scratch: Scratch,
+        held_out_schema: str | None = None,
+    ):
+        self._blocks, self._n_rows, self._thresholds, self._limits = blocks, n_rows, thresholds, limits
+        self._spark, self._scratch, self._path = blocks.sparkSession, scratch, scratch.new_path()
+        self._keeps_nodes, self._schema = held_out_schema is None, held_out_schema or NODES
+
+    def run(self, recipes: np.ndarray) -> DataFrame:
+        """The result may read the scratch folder, or be grown anew whenever it is read."""
+        if self._n_rows <= self._limits.rows_per_task:
+            return self._in_tasks(recipes)
+
+        def size(alike: np.ndarray) -> int:
+            return min(_MODELS_PER_TEAM, self._roots_per_top(alike["max_depth"].max(), self._n_rows))
+
+        for team in _teams(recipes, self._thresholds, size):
+            self._in_passes(team)
+        return sinks.read_or_empty(self._spark, self._path, self._schema)
+
+    def _in_tasks(self, recipes: np.ndarray) -> DataFrame:
+        """Deal out the models, the longest first, and also a forest's trees if nothing has to add them up."""
+        keeps_nodes, thresholds = self._keeps_nodes, self._thresholds
+        cores = self._spark.sparkContext.defaultParallelism
+        size = max(1, min(DRAWS_AT_ONCE // self._n_rows, len(recipes) // (_TASKS_PER_CORE * cores)))
+        jobs = []
+        for team in _teams(recipes, thresholds, lambda _: size):
+            n_shares = min(cores, team.recipes["n_trees"].max()) if keeps_nodes and not team.boosted else 1
+            jobs += [(team, slice(first, None, n_shares)) for first in range(n_shares)]
+        jobs.sort(key=_work, reverse=True)
+        n_tasks = max(1, min(len(jobs), _TASKS_PER_CORE * cores))
+
+        def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in (row for batch in batches for row in batch.to_pylist()):
+                rows = Block.of(0, row["packed"], thresholds)
+                for team, share in jobs[row["task"] :: n_tasks]:
+                    block = rows.for_team(team)
+                    yield from (node_rows(nodes, 0) for nodes in _grow_whole(block, team, share) if keeps_nodes)
+                    if not keeps_nodes:
+                        yield block.held_out(team)
+
+        copies = self._blocks.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(n_tasks - 1))))
+        return copies.repartitionById(n_tasks, "task").mapInArrow(grow, self._schema)
+
+    def _roots_per_top(self, depth: int, n_rows: int) -> int:
+        """How many roots of that size can share a top and still be expected to reach small nodes in it."""
+        expected = min(2 ** min(int(depth) + 1, 62), 4 * math.ceil(n_rows / self._limits.rows_per_task))
+        return max(1, self._limits.max_top_nodes // expected)
+
+    def _in_passes(self, team: Team) -> None:
+        thresholds, n_blocks = self._thresholds, self._blocks.rdd.getNumPartitions()
+        numbered = self._blocks.rdd.map(lambda row: (row.number, Block.of(row.number, row.packed, thresholds)))
+        state = _State(self._scratch, numbered.mapValues(lambda block: block.for_team(team)))
+        width = min(_MODELS_PER_TEAM, self._roots_per_top(team.recipes["max_depth"].max(), self._n_rows))
+        try:
+            for trees in team.rounds(width):
+                samples = state.blocks.values().flatMap(partial(Block.samples, team=team, trees=trees))
+                top = self._grow_top(team, samples, team.roots(trees), 0)
+                leaves = self._grow_below(team, samples, top, 1)
+                if self._adds_up(team):
+                    blocks = state.blocks.mapValues(partial(_with_top, team, trees, top))
+                    if leaves:
+                        delivered = self._spark.sparkContext.union(leaves).groupByKey(n_blocks)
+                        blocks = blocks.leftOuterJoin(delivered, n_blocks).mapValues(_with_leaves)
+                    state.advance(blocks)
+            if not self._keeps_nodes:
+                self._append(state.blocks.values().map(lambda block: block.held_out(team)))
+        finally:
+            state.release()
+
+    def _adds_up(self, team: Team) -> bool:
+        return team.boosted or not self._keeps_nodes
+
+    def _capacity(self, team: Team) -> float:
+        """The most drawn rows of a node that fits into a task, where the rows that weren't drawn come along."""
+        return max(BINS, self._limits.rows_per_task * team.recipes["subsample"].min())
+
+    def _grow_top(self, team: Team, samples: RDD, roots: np.ndarray, tier: int) -> np.ndarray:
+        """Split large nodes, a level per pass, until none is left or the top is full. Stores and returns it."""
+        levels, candidates, capacity = [roots], team.candidates(), self._capacity(team)
+        ask, known = partial(_ask, samples, levels), None
+        if tier == 0:  # The first histograms also tell how many rows each tree drew.
+            known = ask(splitting.count_bins, np.add, np.arange(len(roots)), candidates.offered(roots))
+            roots["n_rows"], roots["total"] = known[:, :, 0].sum(axis=2)
+            splitting.opened(roots)
         while True:
-            pieces = defaultdict(list)
-            reports = _merged(state.growths.mapPartitions(partial(_report, loss)), n_blocks)
-            for (number, depth, _), found in reports.map(conclude).collect():
-                if depth == _LOSSES:
-                    losses[number] = found
-                    del progress[number]
-                else:
-                    pieces[number].append(found)
-            if not progress:
-                return [losses[number] for number in range(len(recipes))]
-
-            routes = {}
-            for number, (n_planted, depth, n_open) in progress.items():
-                recipe = recipes[number]
-                if not n_open:
-                    trees = min(recipe.width, recipe.n_trees - n_planted)
-                    n_planted, depth, n_open = n_planted + trees, 0, trees * len(recipe.held_out)
-                found = pieces[number] or [levels.best_splits(no_rows, n_features, 1)]
-                splits = _level(found, n_open, depth + 1 < recipe.max_depth)
-                progress[number] = n_planted, depth + 1, int(splits["grows"].sum())
-                routes[number] = {name: values for name, values in splits.items() if name != "gain"}
-                if on_level:
-                    on_level(depth, splits)
-            state.advance(routes)
-    finally:
-        state.close()
+            level, room = levels[-1], (self._limits.max_top_nodes - sum(map(len, levels))) // 2
+            large = np.flatnonzero((level["feature"] == OPEN) & (level["n_rows"] > capacity))[:room]
+            if not len(large):
+                break
+            offered = candidates.offered(level[large])
+            histograms = ask(splitting.count_bins, np.add, large, offered) if known is None else known[:, large]
+            splitting.split_by_bins(level, large, histograms, candidates, ask)
+            levels.append(splitting.children(level[level["feature"] >= 0]))
+            known = None
+        top = np.concatenate(levels, dtype=NODE)
+        if self._keeps_nodes:
+            rows = pa.Table.from_batches([node_rows(top[top["feature"] != OPEN], tier)])
+            sinks.append(self._spark.createDataFrame(rows, NODES).coalesce(1), self._path)
+        return top
+
+    def _grow_below(self, team: Team, samples: RDD, top: np.ndarray, tier: int) -> list[RDD]:
+        """Grow and store all that lies below the open nodes of ``top``. Returns the leaves' values, by block."""
+        is_open = top["feature"] == OPEN
+        if not is_open.any():
+            return []
+        sizes = np.where(is_open, top["n_rows"] / self._capacity(team), 0)
+        n_shares, context = np.ceil(sizes).astype(np.int64), self._spark.sparkContext
+        n_tasks = max(math.ceil(sizes.sum()), min(int(is_open.sum()), context.defaultParallelism))
+        parcels = samples.flatMap(partial(_send_down, top, n_shares))
+        small = parcels.filter(lambda parcel: n_shares[parcel[0][0]] == 1).groupByKey(n_tasks)
+        grown, leaves = small.mapPartitions(partial(_finish, team, top, tier)), []
+        if self._adds_up(team):
+            grown = self._stored(grown if self._keeps_nodes else grown.filter(lambda pair: pair[0] is not None))
+            leaves.append(grown.filter(lambda pair: pair[0] is not None))
+        if self._keeps_nodes:
+            self._append(grown.filter(lambda pair: pair[0] is None).values())
+
+        large, thresholds = np.flatnonzero(n_shares > 1), self._thresholds
+        parcels = parcels.filter(lambda parcel: n_shares[parcel[0][0]] > 1).groupByKey(n_tasks)
+        step = self._roots_per_top(top["max_depth"].max(), top["n_rows"][is_open].max())
+        for turn in (large[first : first + step] for first in range(0, len(large), step)):
+            places = {int(node): place for place, node in enumerate(turn)}
+            own = parcels.filter(lambda parcel: parcel[0][0] in places)
+            own = own.map(lambda parcel: _gathered(thresholds, places[parcel[0][0]], parcel[1]))
+            own.persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                lower = self._grow_top(team, own, _as_roots(top[turn]), tier)
+                leaves += self._grow_below(team, own, lower, tier + 1)
+                if self._adds_up(team):
+                    leaves.append(self._stored(own.flatMap(lambda sample: _by_block(*sample.leaves(lower)))))
+            finally:
+                own.unpersist()
+        return leaves
+
+    def _stored(self, values: RDD) -> RDD:
+        values.saveAsPickleFile(path := self._scratch.new_path())
+        return self._spark.sparkContext.pickleFile(path, 1)
+
+    def _append(self, batches: RDD) -> None:
+        def unpack(packed: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (batch for some in packed for one in some["packed"] for batch in pa.ipc.open_stream(one.as_buffer()))
+
+        rows = self._spark.createDataFrame(batches.map(lambda batch: (_packed([batch]),)), "packed binary")
+        sinks.append(rows.mapInArrow(unpack, self._schema), self._path)

@@ -18,10 +18,12 @@ from lintel.functions.columns import record, rows_of
 from lintel.functions.numbers import add_up
 from lintel.models.data import TrainingData, require_features
 from lintel.models.least_squares import MAX_ITERATIONS, Fit, Moments
-from lintel.models.scoring import Scoring, mean_losses, scoring_of, squared_error
+from lintel.models.scoring import AnyScore, HeldOut, is_squared_error, score_trials, scoring_of
 from lintel.models.settings import Setting, Trial
 from lintel.operators.preparation import Scaler
+from lintel.session import Scratch
 from lintel.sources.files import write_document
+from lintel.sources.tables import local_table
 
 log = logging.getLogger(__name__)
 
@@ -108,11 +110,11 @@ def r2_on_test_rows(model, data: TrainingData, test: Moments | None) -> float |
 class LinearTrainer:
     """Fits, cross-validates and tests any number of linear settings from one pass over the rows.
 
-    A ``scoring`` that doesn't rest on squared errors needs one more pass per call of ``cross_validate``. Without
+    A ``scoring`` that doesn't rest on squared errors needs the ``held_out`` predictions themselves. Without
     ``use_scaling``, penalties apply to the weights of the features as they are.
     """
 
-    def __init__(self, data: TrainingData, scoring: str | Scoring = "r2", use_scaling: bool = True):
+    def __init__(self, data: TrainingData, scoring: AnyScore = "r2", use_scaling: bool = True):
         self.data, self.scoring, self.use_scaling = data, scoring_of(scoring), use_scaling
         self.features = data.features
         self.folds, self.test = fold_moments(data, [*data.features, data.target])
@@ -134,34 +136,44 @@ class LinearTrainer:
     def test_r2(self, model: LinearModel) -> float | None:
         return self.test_scores(model.setting).get("test_r2")
 
-    def cross_validate(self, settings: Sequence[Setting]) -> list[Trial]:
-        """Score each fold with a model that was scaled and fitted on the other folds only."""
+    def _fold_fits(self, settings: Sequence[Setting]) -> tuple[dict[int, dict[int, Fit]], dict[int, Exception]]:
+        """By candidate: the fit for each fold, scaled and fitted on the other folds only, or why there is none."""
         others = {fold: pooled(m for no, m in self.folds.items() if no != fold) for fold in self.folds}
-        trials, fits = {}, {}
+        fits, errors = {}, {}
         for number, setting in enumerate(settings):
             try:
                 fits[number] = {fold: self._solve(rest, setting) for fold, rest in others.items()}
             except ValueError as error:
-                trials[number] = Trial.failed(setting, error)
-        losses = self._held_out_losses(list(fits.values()))
-        for place, number in enumerate(fits):
-            scores = {fold: self.scoring.score(losses[fold, place], held) for fold, held in self.folds.items()}
-            trials[number] = Trial(settings[number], scores)
-        return [trials[number] for number in range(len(settings))]
-
-    def _held_out_losses(self, fits: Sequence[dict[int, Fit]]) -> dict[tuple[int, int], float]:
-        loss = self.scoring.loss
-        if loss is squared_error or not fits:
-            return {(f, no): held.mse(fit[f]) for no, fit in enumerate(fits) for f, held in self.folds.items()}
-        slopes = {fold: np.array([fit[fold].weights / fit[fold].scales for fit in fits]) for fold in self.folds}
-        centres = {fold: (fit.intercept, fit.means) for fold, fit in fits[0].items()}
-
-        def losses(fold: int, rows: np.ndarray) -> np.ndarray:
-            intercept, means = centres[fold]
-            return loss(rows[:, -1], intercept + slopes[fold] @ (rows[:, :-1] - means).T)
-
-        train = self.data.rows.where(F.isnotnull("fold"))
-        return mean_losses(train.select("fold", *self.features, self.data.target), losses)
+                errors[number] = error
+        return fits, errors
+
+    def held_out(self, settings: Sequence[Setting], _: Scratch | None = None) -> HeldOut:
+        """Predict each fold with a model fitted on the others."""
+        fits, errors = self._fold_fits(settings)
+        terms = (
+            {"_candidate": number, "fold": fold, "_intercept": fit.intercept}
+            | {"_means": fit.means.tolist(), "_slopes": (fit.weights / fit.scales).tolist()}
+            for number, by_fold in fits.items()
+            for fold, fit in by_fold.items()
+        )
+        schema = "_candidate int, fold int, _intercept double, _means array<double>, _slopes array<double>"
+        rows = self.data.rows.join(F.broadcast(local_table(self.data.rows.sparkSession, terms, schema)), "fold")
+        products = (F.get("_slopes", no) * (F.col(name) - F.get("_means", no)) for no, name in enumerate(self.features))
+        actual, predicted = F.col(self.data.target).cast("double"), add_up([F.col("_intercept"), *products])
+        predictions = rows.select("_candidate", "fold", self.data.key, actual, predicted)
+        return HeldOut(predictions.toDF("candidate", "fold", "key", "actual", "predicted"), errors)
+
+    def cross_validate(self, settings: Sequence[Setting]) -> list[Trial]:
+        """Score each fold with a model that was scaled and fitted on the other folds only."""
+        if not is_squared_error(self.scoring):
+            return score_trials(settings, self.held_out(settings), self.scoring, self.folds)
+        (fits, errors), score = self._fold_fits(settings), self.scoring.score
+        return [
+            Trial(setting, {no: score(held.mse(fits[number][no]), held) for no, held in self.folds.items()})
+            if number in fits
+            else Trial.failed(setting, errors[number])
+            for number, setting in enumerate(settings)
+        ]
 
     def _solve(self, rows: Moments | None, setting: Setting) -> Fit:
         if rows is None:

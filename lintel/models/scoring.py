@@ -1,15 +1,38 @@
-"""The measures that a search can maximize."""
+"""The measures that a search can maximize: means of a loss per row, or any score of a whole fold."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.ml.evaluation import Evaluator
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
+from lintel.functions.numbers import all_of
 from lintel.models.least_squares import Moments
+from lintel.models.settings import Setting, Trial
+from lintel.operators.metrics import residual
+from lintel.operators.profiling import exact_quantile
+from lintel.session import Scratch, run_together
+from lintel.sources import sinks
+from lintel.sources.tables import local_table
+
+FOLD_KEY = ["candidate", "fold"]
+
+
+class HeldOut(NamedTuple):
+    """What candidates, numbered from 0, predict for rows that they didn't learn from, and why some couldn't.
+
+    ``predictions`` has the columns ``candidate``, ``fold``, the row's ``key``, ``actual`` and ``predicted``.
+    """
+
+    predictions: DataFrame
+    errors: dict[int, Exception]
 
 
 @dataclass(frozen=True)
@@ -25,6 +48,63 @@ class Scoring:
         return cls(measure, lambda mean, _: mean if higher_is_better else -mean)
 
 
+@dataclass(frozen=True)
+class FoldScore:
+    """A score that needs all ``actual`` and ``predicted`` values of a fold, such as a median or a rank correlation.
+
+    ``measure`` takes a table of those and the columns that tell its folds apart. It returns these columns and a
+    ``score``, so it can stay distributed however large a fold is.
+    """
+
+    measure: Callable[[DataFrame, Sequence[str]], DataFrame]
+    higher_is_better: bool
+
+    @classmethod
+    def of_aggregate(cls, aggregate: Callable[[Column, Column], Column], higher_is_better: bool) -> "FoldScore":
+        """From a function of the actual and the predicted column, such as ``F.corr``."""
+
+        def measure(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
+            score = aggregate(F.col("actual"), F.col("predicted")).cast("double")
+            return predictions.groupBy(*by).agg(score.alias("score"))
+
+        return cls(measure, higher_is_better)
+
+    @classmethod
+    def of_error_quantile(cls, q: float) -> "FoldScore":
+        """An exact quantile of the absolute errors, interpolated between the two nearest."""
+        return cls(lambda predictions, by: exact_quantile(predictions, by, F.abs(residual()), q, "score"), False)
+
+    @classmethod
+    def of_evaluator(cls, evaluator: Evaluator) -> "FoldScore":
+        """From any MLlib evaluator. It scores one table at a time, so each fold gets a folder of its own."""
+        label, prediction = (
+            evaluator.getOrDefault(f"{name}Col") if evaluator.hasParam(f"{name}Col") else name
+            for name in ("label", "prediction")
+        )
+
+        def evaluate(predictions: DataFrame, fold: dict) -> dict:
+            own = predictions.where(all_of(F.col(name).eqNullSafe(value) for name, value in fold.items()))
+            return fold | {"score": evaluator.evaluate(own.select("actual", "predicted").toDF(label, prediction))}
+
+        def measure(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
+            spark, schema = predictions.sparkSession, predictions.select(*by).schema.toNullable()
+            with Scratch(spark) as scratch:
+                pairs = predictions.select(*by, "actual", "predicted")
+                stored = sinks.write(pairs, scratch.new_path(), partition_by=by)
+                folds = stored.select(*by).distinct().collect()
+                scores = run_together(spark, (partial(evaluate, stored, fold.asDict()) for fold in folds))
+            return local_table(spark, scores, StructType([*schema, StructField("score", DoubleType())]))
+
+        return cls(measure, evaluator.isLargerBetter())
+
+    def objective(self, score: float | None) -> float:
+        """The score such that higher is better; NaN if there is none."""
+        return math.nan if score is None else score if self.higher_is_better else -score
+
+
+AnyScore = str | Scoring | FoldScore | Evaluator
+
+
 def squared_error(actual: np.ndarray, predicted: np.ndarray) -> np.ndarray:
     return np.square(actual - predicted)
 
@@ -37,37 +117,69 @@ def relative_error(actual: np.ndarray, predicted: np.ndarray) -> np.ndarray:
     return np.abs(actual - predicted) / np.maximum(np.abs(actual), np.finfo(float).eps)
 
 
-# Higher is always better, so errors are negated.
+FOLD_SCORES = {
+    "median_ae": FoldScore.of_error_quantile(0.5),
+    "p90_ae": FoldScore.of_error_quantile(0.9),
+    "rmse": FoldScore.of_aggregate(lambda actual, predicted: F.sqrt(F.avg((actual - predicted) ** 2)), False),
+    "max_error": FoldScore.of_aggregate(lambda actual, predicted: F.max(F.abs(actual - predicted)), False),
+}
+
+# A search maximizes, so its objective is the negated error.
 SCORINGS = {
     "r2": Scoring(squared_error, lambda mse, rows: rows.r2(mse)),
     "neg_mse": Scoring(squared_error),
     "neg_rmse": Scoring(squared_error, lambda mse, _: -math.sqrt(mse)),
     "neg_mae": Scoring(absolute_error),
     "neg_mape": Scoring(relative_error, lambda share, _: -100 * share),
+    **FOLD_SCORES,
 }
 
 
-def scoring_of(scoring: str | Scoring) -> Scoring:
+def scoring_of(scoring: AnyScore) -> Scoring | FoldScore:
+    if isinstance(scoring, Evaluator):
+        return FoldScore.of_evaluator(scoring)
     if isinstance(scoring, str) and scoring not in SCORINGS:
         raise ValueError(f"Unknown scoring '{scoring}'; choose from {', '.join(SCORINGS)}.")
     return SCORINGS.get(scoring, scoring)
 
 
-def mean_losses(rows: DataFrame, losses: Callable[[int, np.ndarray], np.ndarray]) -> dict[tuple[int, int], float]:
-    """Mean losses by fold and model, from one pass over ``rows``: a ``fold``, and then columns of numbers.
+def is_squared_error(scoring: Scoring | FoldScore) -> bool:
+    return isinstance(scoring, Scoring) and scoring.loss is squared_error
 
-    ``losses`` gets a fold and some of its rows as a matrix, and returns one row of losses per model.
-    """
+
+def _mean_losses(predictions: DataFrame, loss: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+    if loss is squared_error:
+        return predictions.groupBy(*FOLD_KEY).agg(F.avg(residual() * residual()))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            folds, *columns = (column.to_numpy() for column in batch.columns)
-            values = np.column_stack(columns)
-            for fold, n in zip(*np.unique(folds, return_counts=True)):
-                total = losses(int(fold), values[folds == fold]).sum(axis=1, dtype=float)
-                shared = {"fold": np.full(len(total), fold, np.int64), "n": np.full(len(total), n)}
-                yield pa.record_batch({**shared, "model": np.arange(len(total)), "total": total})
-
-    partial = rows.mapInArrow(add_up, "fold long, n long, model long, total double")
-    means = partial.groupBy("fold", "model").agg(F.sum("total") / F.sum("n"))
-    return {(fold, model): mean for fold, model, mean in means.collect()}
+            losses = loss(batch["actual"].to_numpy(), batch["predicted"].to_numpy(zero_copy_only=False))
+            table = pa.table(batch.select(FOLD_KEY).append_column("loss", pa.array(losses.astype(float))))
+            yield from table.group_by(FOLD_KEY, False).aggregate([("loss", "sum"), ("loss", "count")]).to_batches()
+
+    pairs = predictions.select(*FOLD_KEY, "actual", "predicted")
+    sums = pairs.mapInArrow(add_up, "candidate int, fold int, loss_sum double, loss_count long")
+    return sums.groupBy(*FOLD_KEY).agg(F.sum("loss_sum") / F.sum("loss_count"))
+
+
+def fold_objectives(
+    predictions: DataFrame, scoring: Scoring | FoldScore, folds: Mapping[int, Moments]
+) -> dict[tuple[int, int], float]:
+    """By candidate and fold, the score of ``HeldOut`` predictions, such that higher is better."""
+    if isinstance(scoring, Scoring):
+        means = _mean_losses(predictions, scoring.loss).collect()
+        return {(number, fold): scoring.score(mean, folds[fold]) for number, fold, mean in means if mean is not None}
+    with Scratch(predictions.sparkSession) as scratch:
+        scores = scoring.measure(scratch.store(predictions.drop("key")), FOLD_KEY).select(*FOLD_KEY, "score").collect()
+    return {(number, fold): scoring.objective(score) for number, fold, score in scores}
+
+
+def score_trials(
+    settings: Sequence[Setting], held_out: HeldOut, scoring: Scoring | FoldScore, folds: Mapping[int, Moments]
+) -> list[Trial]:
+    """A trial for each of the candidates behind ``held_out``. One without a finite score in every fold fails."""
+    scores = fold_objectives(held_out.predictions, scoring, folds)
+    return [
+        Trial.of(setting, {fold: held_out.errors.get(number) or scores.get((number, fold), math.nan) for fold in folds})
+        for number, setting in enumerate(settings)
+    ]

@@ -9,18 +9,34 @@ from dataclasses import dataclass, field
 
 log = logging.getLogger(__name__)
 
-# The depth that stands for "unlimited" in searches.
+# The greatest depth of the standard searches.
 MAX_DEPTH = 30
 
-# Every supported setting with its default. ``max_features`` is the number drawn per split; None means all.
+# Every supported setting with its default. ``max_features`` is the number drawn per split, and None means all.
+# A ``max_depth`` of None is unlimited. Nodes of fewer than ``min_split`` rows stay leaves, and pruning asks each
+# leaf to lower the mean squared error by more than ``ccp_alpha``.
 DEFAULTS = {
     "linear": {},
     "ridge": {"alpha": 1.0},
     "lasso": {"alpha": 1.0},
     "elastic": {"alpha": 1.0, "l1_ratio": 0.5},
-    "decision_tree": {"max_depth": 10, "min_leaf": 5, "max_features": None},
-    "random_forest": {"n_trees": 100, "max_depth": 10, "min_leaf": 1, "max_features": None, "bootstrap": True},
-    "gradient_boosting": {"n_trees": 100, "learning_rate": 0.1, "max_depth": 3, "min_leaf": 1, "subsample": 1.0},
+    "decision_tree": {"max_depth": 10, "min_leaf": 5, "min_split": 2, "max_features": None, "ccp_alpha": 0.0},
+    "random_forest": {
+        "n_trees": 100,
+        "max_depth": 10,
+        "min_leaf": 1,
+        "min_split": 2,
+        "max_features": None,
+        "bootstrap": True,
+    },
+    "gradient_boosting": {
+        "n_trees": 100,
+        "learning_rate": 0.1,
+        "max_depth": 3,
+        "min_leaf": 1,
+        "min_split": 2,
+        "subsample": 1.0,
+    },
 }
 LINEAR_TYPES = ("linear", "ridge", "lasso", "elastic")
 PENALIZED_TYPES = ("ridge", "lasso", "elastic")

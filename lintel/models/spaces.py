@@ -115,6 +115,19 @@ RANGES = {
     },
 }
 
+# What searches with ``pruning`` add to the grids, the finer grids and the ranges. Only a single tree is pruned.
+PRUNING_GRID = {"min_split": [2, 5, 10, 20], "ccp_alpha": [step / 190 for step in range(20)]}
+PRUNING_FINE_GRID = PRUNING_GRID | {"min_split": range(2, 21)}
+PRUNING_RANGES = {"min_split": Range(2, 20), "ccp_alpha": Range(0.0, 0.1)}
+
+
+def with_pruning(model_type: str, spaces: Mapping[str, Mapping], pruning: Mapping) -> dict:
+    """A tree model's space with the ``pruning`` settings that it takes, and no limit in place of its deepest one."""
+    space = spaces[model_type] | {name: values for name, values in pruning.items() if name in DEFAULTS[model_type]}
+    if isinstance(space["max_depth"], Sequence):
+        space["max_depth"] = [None if depth == MAX_DEPTH else depth for depth in space["max_depth"]]
+    return space
+
 
 def setting(model_type: str, params: dict) -> Setting:
     """Values of a kind of model that isn't built in can only have come from the caller."""

@@ -27,6 +27,8 @@ Model = LinearModel | TreeModel | EstimatorModel
 
 EXPERIMENT = "house_prices"
 
+_TRIALS = f"{SCHEMAS['tuning_trials']}, fold_scores map<int,double>"
+
 
 def split_metrics(predictions: DataFrame, data: TrainingData) -> dict[str, float]:
     """The error measures of ``prediction`` under the names that runs use, such as ``test_r2_score``."""
@@ -93,26 +95,27 @@ def record_trials(spark: SparkSession, trials: Iterable[tuple[int, Trial]], fold
             "trial_no": number,
             "params": _as_text(trial.setting.params),
             "objective": -math.inf if trial.error else trial.mean,
+            "fold_scores": trial.fold_scores,
         }
         for number, trial in trials
     )
-    table = local_table(spark, rows, SCHEMAS["tuning_trials"])
+    table = local_table(spark, rows, _TRIALS)
     sinks.append(table.coalesce(1), table_path(folder, "tuning_trials"))
 
 
 def recorded_trials(spark: SparkSession, folder: str, study: str) -> dict[int, Row]:
     """What ``record_trials`` has stored of one study, by trial number."""
-    table = sinks.read_or_empty(spark, table_path(folder, "tuning_trials"), SCHEMAS["tuning_trials"])
+    table = sinks.read_or_empty(spark, table_path(folder, "tuning_trials"), _TRIALS)
     return {row.trial_no: row for row in table.where(F.col("study") == study).collect()}
 
 
 def recalled_trial(setting: Setting, row: Row) -> Trial:
-    """A recorded trial of ``setting``. Only its mean score was kept, which stands for all folds."""
+    """A recorded trial of ``setting``. Where only its mean score was kept, that stands for all folds."""
     if row.params != _as_text(setting.params):
         raise ValueError(f"Trial {row.trial_no} of '{row.study}' belongs to another search; use a new output folder.")
     if row.objective is None or not math.isfinite(row.objective):
         return Trial(setting, error="It failed in an earlier run.")
-    return Trial(setting, {0: row.objective})
+    return Trial(setting, row.fold_scores or {0: row.objective})
 
 
 def load_model(spark: SparkSession, folder: str) -> Model:

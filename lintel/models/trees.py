@@ -1,119 +1,85 @@
-"""Regression trees, random forests and gradient boosting, grown from histograms of binned features."""
+"""Regression trees, random forests and gradient boosting, of any depth."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.functions.hashing import SEED
-from lintel.functions.numbers import all_finite
+from lintel.functions.numbers import all_finite, clamp
 from lintel.models.data import TrainingData, require_features
-from lintel.models.growing import Splits, grow, turns
-from lintel.models.levels import BINS, Block, Recipe
+from lintel.models.growing import Growth, Limits, pack_blocks
 from lintel.models.linear import fold_moments, pooled, r2_on_test_rows
-from lintel.models.scoring import Scoring, scoring_of
+from lintel.models.nodes import NODES, NodeTable
+from lintel.models.planting import RECIPE
+from lintel.models.pruning import prune
+from lintel.models.scoring import AnyScore, HeldOut, score_trials, scoring_of
 from lintel.models.settings import Setting, Trial
+from lintel.models.splitting import BINS
+from lintel.operators.joins import union_all
 from lintel.operators.ordering import with_earlier
 from lintel.operators.preparation import Scaler
-from lintel.session import checkpoint, run_together
+from lintel.session import Scratch, checkpoint, materialize, run_together
 from lintel.sources.files import write_document
+from lintel.sources.tables import local_table
 
-ROWS_PER_BLOCK = 100_000
-MAX_OPEN_NODES = 4_000_000
-
-# A forest grows this many trees at a time, over all its folds.
-_TREES_AT_ONCE = 50
 _NO_FOLD = -1
-_NODES = """
-    node int, is_root boolean, feature short, last_left byte,
-    left int, right int, left_value double, right_value double"""
-
-
-def _binned(thresholds: Sequence[Sequence[float]], columns: Sequence[pa.Array]) -> np.ndarray:
-    values = (column.to_numpy(zero_copy_only=False) for column in columns)
-    return np.array([np.searchsorted(*pair) for pair in zip(thresholds, values)], np.int8)
-
-
-def _sum_of_leaves(nodes: dict[str, np.ndarray], bins: np.ndarray) -> np.ndarray:
-    """Walk rows down all trees at once, one level per step."""
-    n_rows, roots = bins.shape[1], nodes["roots"]
-    totals, step = np.zeros(n_rows), max(1, 100_000 // len(roots))
-    for first in range(0, n_rows, step):
-        rows = np.arange(first, min(first + step, n_rows))
-        row, node = np.tile(rows, len(roots)), np.repeat(roots, len(rows))
-        while len(row):
-            side = 2 * node + (bins[nodes["feature"][node], row] > nodes["last_left"][node])
-            node = nodes["children"][side]
-            np.add.at(totals, row[node < 0], nodes["values"][side[node < 0]])
-            row, node = row[node >= 0], node[node >= 0]
-    return totals
+_UNLIMITED = 2**31 - 1
 
 
 @dataclass(frozen=True)
 class TreeModel:
-    """Predicts ``start`` plus the value of a leaf of each tree, kept within ``bounds``.
+    """Predicts ``start`` plus ``step`` times the sum of a leaf of each tree, kept within ``bounds``.
 
-    ``nodes`` has one row per split. A row goes left if its feature's bin among ``thresholds`` is at most
-    ``last_left``, and a child of -1 is a leaf. ``scaler`` describes the features that the model was fitted on.
+    The trees stay in the table of ``nodes``. ``scaler`` describes the features that the model was fitted on.
     """
 
     setting: Setting
-    thresholds: dict[str, list[float]]
     scaler: Scaler
     start: float
+    step: float
     bounds: Sequence[float | None]
     gains: dict[str, float]
-    nodes: pa.Table
+    nodes: NodeTable
 
     @classmethod
     def from_document(cls, spark: SparkSession, document: dict, folder: str) -> "TreeModel":
-        nodes = spark.read.schema(_NODES).parquet(f"{folder}/nodes").toArrow().sort_by("node")
+        nodes = NodeTable(**document["nodes"] | {"rows": spark.read.schema(NODES).parquet(f"{folder}/nodes")})
         parts = {"setting": Setting(**document["setting"]), "scaler": Scaler(**document["scaler"]), "nodes": nodes}
         return cls(**document | parts)
 
     @property
     def features(self) -> tuple[str, ...]:
-        return tuple(self.thresholds)
+        return tuple(self.gains)
 
     def for_standardized_features(self) -> "TreeModel":
         """The same model, for features that were standardized like its own train rows."""
-        means, deviations = self.scaler.means, self.scaler.deviations
-        moved = {n: [(value - means[n]) / deviations[n] for value in values] for n, values in self.thresholds.items()}
-        return replace(self, thresholds=moved, scaler=Scaler.identity(self.features))
+        mean, deviation = (
+            F.get(F.lit([values[name] for name in self.features]), "feature")
+            for values in (self.scaler.means, self.scaler.deviations)
+        )
+        moved = self.nodes.rows.withColumn("threshold", (F.col("threshold") - mean) / deviation)
+        return replace(self, nodes=replace(self.nodes, rows=moved), scaler=Scaler.identity(self.features))
 
     def predict(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
         """Add the prediction, which is null unless all features are finite."""
         require_features(rows, self.features)
-        column = {name: self.nodes[name].to_numpy() for name in self.nodes.column_names}
-        nodes = rows.sparkSession.sparkContext.broadcast(
-            {
-                "roots": np.flatnonzero(column["is_root"]),
-                "feature": column["feature"],
-                "last_left": column["last_left"],
-                "children": np.column_stack([column["left"], column["right"]]).ravel(),
-                "values": np.column_stack([column["left_value"], column["right_value"]]).ravel(),
-            }
-        )
-        thresholds, start, bounds = list(self.thresholds.values()), self.start, self.bounds
-
-        def predict(*columns: pa.Array) -> pa.Array:
-            return pa.array(np.clip(start + _sum_of_leaves(nodes.value, _binned(thresholds, columns)), *bounds))
-
-        predicted = F.arrow_udf(predict, "double")(*(F.col(name).cast("double") for name in self.features))
-        return rows.withColumn(output, F.when(all_finite(self.features), predicted))
+        summed = self.nodes.with_leaf_sum(rows, output, [F.zeroifnull(n).cast("double") for n in self.features])
+        predicted = clamp(self.start + self.step * F.col(output), *self.bounds)
+        return summed.withColumn(output, F.when(all_finite(self.features), predicted))
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the squared error that the splits remove; all 0 without a split."""
         return {name: gain / (sum(self.gains.values()) or 1) for name, gain in self.gains.items()}
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        spark.createDataFrame(self.nodes, _NODES).write.parquet(f"{folder}/nodes")
-        write_document(spark, f"{folder}/model.json", asdict(replace(self, nodes=None)))
+        self.nodes.rows.write.parquet(f"{folder}/nodes")
+        write_document(spark, f"{folder}/model.json", asdict(replace(self, nodes=replace(self.nodes, rows=None))))
 
 
 def _thresholds(train: DataFrame, features: Sequence[str]) -> dict[str, list[float]]:
@@ -132,125 +98,169 @@ def _thresholds(train: DataFrame, features: Sequence[str]) -> dict[str, list[flo
     return {name: sorted(row.end / 2 + row.value / 2 for row in pairs if row.feature == name) for name in features}
 
 
-def _pack(thresholds: list[list[float]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A partition of keys, folds, targets and features as one row of arrays."""
-    if batches := list(batches):
-        keys, fold, target, *features = pa.concat_batches(batches).columns
-        arrays = (_binned(thresholds, features), target.to_numpy(), fold.to_numpy(), keys.to_numpy())
-        yield pa.record_batch([[array.tobytes()] for array in arrays], Block._fields)
-
-
-def _unpack(row: Row) -> Block:
-    bins, target, fold, keys = map(np.frombuffer, row, (np.int8, np.float64, np.int32, np.uint64))
-    return Block(bins.reshape(-1, len(keys)), target, fold, keys)
+def _tier_sizes(counts: Sequence[tuple[int, int]]) -> list[int]:
+    sizes = Counter()
+    for tier, n in counts:
+        sizes[tier] += n
+    return [sizes[tier] for tier in range(max(sizes) + 1)]
 
 
 class TreeTrainer:
-    """Fits and cross-validates tree settings on rows that are binned and laid out once.
+    """Fits and cross-validates tree settings on rows that are laid out once.
 
-    Each pass collects a split per open node, so settings take turns where together they could open more than
-    ``max_open_nodes``. That changes no result.
+    Settings that name a ``ccp_alpha`` are cut from shared trees: one per fold, leaf size and number of features
+    serves all their penalties, depths and split sizes.
     """
 
-    def __init__(
-        self,
-        data: TrainingData,
-        scoring: str | Scoring = "r2",
-        rows_per_block: int = ROWS_PER_BLOCK,
-        max_open_nodes: int = MAX_OPEN_NODES,
-    ):
-        self.data, self.scoring, self._spark = data, scoring_of(scoring), data.rows.sparkSession
-        train = data.rows.where(F.isnotnull("fold")).select(
-            F.xxhash64(F.lit(SEED), F.col(data.key).cast("string")).alias("_key"),
-            "fold",
-            *(F.col(name).cast("double") for name in (data.target, *data.features)),
-        )
+    def __init__(self, data: TrainingData, scoring: AnyScore = "r2", limits: Limits = Limits()):
+        self.data, self.scoring, self._limits, self._spark = data, scoring_of(scoring), limits, data.rows.sparkSession
+        train = data.rows.where(F.isnotnull("fold"))
+        features = [F.col(name).cast("double") for name in data.features]
         summaries = [
             partial(fold_moments, data, [data.target]),
-            partial(Scaler.fit, train, data.features),
-            partial(_thresholds, train, data.features),
+            partial(Scaler.fit, train.select(*features), data.features),
+            partial(_thresholds, train.select(*features), data.features),
         ]
-        (self.folds, self._test), self._scaler, self._thresholds = run_together(self._spark, summaries)
+        (self.folds, self._test), self._scaler, thresholds = run_together(self._spark, summaries)
         if not self.folds:
             raise ValueError("There are no usable train rows to fit on.")
+        self._thresholds = np.array([values + [math.inf] * (BINS - len(values)) for values in thresholds.values()])
 
         # Targets become whole numbers, as large as they can be without a sum overflowing.
-        rows = pooled(self.folds.values())
+        self._train = rows = pooled(self.folds.values())
         self._low, self._high = float(rows.lows[0]), float(rows.highs[0])
-        self._unit = (self._high - self._low) / 2 ** min(32, 58 - rows.n.bit_length()) or 1.0
-        scaled = train.withColumn(data.target, F.rint((F.col(data.target) - self._low) / self._unit))
-        packed = scaled.repartition(math.ceil(rows.n / rows_per_block)).mapInArrow(
-            partial(_pack, list(self._thresholds.values())), ", ".join(f"{name} binary" for name in Block._fields)
-        )
-        self._blocks = checkpoint(packed).rdd.map(_unpack)
-        self._turns = partial(turns, n_rows=rows.n, max_open_nodes=max_open_nodes)
-
-    def _recipe(self, setting: Setting, held_out: Sequence[int]) -> Recipe:
-        values = {"n_trees": 1, "bootstrap": False, "subsample": 1.0, "max_features": None} | setting.values
-        values["max_features"] = values["max_features"] or len(self.data.features)
-        if min(value for name, value in values.items() if name != "bootstrap") <= 0:
+        self._unit = (self._high - self._low) / 2 ** min(44, 58 - rows.n.bit_length()) or 1.0
+        key, actual = F.col(data.key), F.col(data.target).cast("double")
+        self._labels = [key.alias("key"), F.col("fold").cast("int"), actual.alias("actual")]
+        scaled = F.rint((actual - self._low) / self._unit).cast("long")
+        numbers = enumerate([F.xxhash64(F.lit(SEED), key.cast("string")), scaled, *features])
+        laid_out = train.select(*self._labels, *(column.alias(f"number_{place}") for place, column in numbers))
+        self._blocks = checkpoint(pack_blocks(laid_out, math.ceil(rows.n / limits.rows_per_task)))
+
+    def _recipe(self, setting: Setting, held_out: int) -> tuple:
+        values = {"n_trees": 1, "subsample": 1.0, "max_features": None} | setting.values
+        ccp_alpha, bootstrap = values.pop("ccp_alpha", 0.0), values.pop("bootstrap", False)
+        open_ends = {"max_features": len(self.data.features), "max_depth": _UNLIMITED}
+        values |= {name: value for name, value in open_ends.items() if values[name] is None}
+        if min(values.values()) <= 0 or not ccp_alpha >= 0:
             raise ValueError(f"The numbers of {setting} must be positive.")
-        trained_on = [pooled(rows for no, rows in self.folds.items() if no != fold) for fold in held_out]
-        if None in trained_on:
+        if (rows := pooled(rows for fold, rows in self.folds.items() if fold != held_out)) is None:
             raise ValueError("There are no usable train rows to fit on.")
-        boosted = setting.model_type == "gradient_boosting"
-        return Recipe(
-            held_out=tuple(held_out),
-            starts=tuple(np.rint((rows.means[0] - self._low) / self._unit) for rows in trained_on),
-            boosted=boosted,
-            rate=values.pop("learning_rate", 1 / values["n_trees"]),
-            width=1 if boosted else max(1, _TREES_AT_ONCE // len(held_out)),
-            **values,
-        )
-
-    def _grow(self, recipes: Sequence[Recipe], **options) -> list[np.ndarray]:
-        low, unit, loss = self._low, self._unit, self.scoring.loss
-
-        def unscaled_loss(actual: np.ndarray, predicted: np.ndarray) -> np.ndarray:
-            return loss(low + unit * actual, low + unit * predicted)
-
-        grow_turn = partial(grow, self._spark, self._blocks, len(self.data.features), loss=unscaled_loss, **options)
-        return [losses for turn in self._turns(recipes) for losses in grow_turn(turn)]
+        # A coarse start is as good as the mean, whose last digits depend on the order in which rows are added.
+        grain = max(1, round((self._high - self._low) / self._unit) >> 20)
+        values |= {
+            "model": 0,
+            "held_out": held_out,
+            "start": round((rows.means[0] - self._low) / self._unit / grain) * grain,
+            "rate": values.get("learning_rate", 1 / values["n_trees"]),
+            "leaf_price": ccp_alpha * rows.n / self._unit / self._unit,
+            "boosted": setting.model_type == "gradient_boosting",
+            "bootstrap": bootstrap,
+        }
+        return tuple(values[name] for name in RECIPE.names)
+
+    def _grow(self, recipes: np.ndarray, scratch: Scratch, held_out_schema: str | None = None) -> DataFrame:
+        growth = Growth(self._blocks, self._train.n, self._thresholds, self._limits, scratch, held_out_schema)
+        return growth.run(recipes)
+
+    def _pruned(self, cuts: np.ndarray, scratch: Scratch) -> DataFrame:
+        kinds = np.column_stack([cuts[name] for name in ("held_out", "min_leaf", "max_features")])
+        _, firsts, sources = np.unique(kinds, axis=0, return_index=True, return_inverse=True)
+        shared = _numbered(cuts[firsts])
+        np.maximum.at(shared["max_depth"], sources, cuts["max_depth"])
+        np.minimum.at(shared["min_split"], sources, cuts["min_split"])
+        grown = scratch.store(self._grow(shared, scratch))
+        return prune(grown, grown.agg(F.max("tier")).first()[0] + 1, cuts, sources, scratch)
+
+    def _node_table(self, nodes: DataFrame, counts: Sequence[tuple[int, int]]) -> NodeTable:
+        return NodeTable(nodes, _tier_sizes(counts), self._limits.max_broadcast_nodes, self._limits.rows_per_task)
+
+    def _removed_error(self) -> Column:
+        """Aggregate: by how much the nodes' splits lower the mean squared error. Decimals add up in any order."""
+        spread = (self._high - self._low) or 1.0
+        shares = (F.col("gain") * ((self._unit / spread) ** 2 / self._train.n)).try_cast("decimal(28,22)")
+        return F.zeroifnull(F.sum(shares)).cast("double") * spread * spread
 
     def fit(self, setting: Setting) -> TreeModel:
         """Fit on all train rows."""
-        recipe, levels = self._recipe(setting, [_NO_FOLD]), []
-
-        def keep(depth: int, splits: Splits) -> None:
-            levels.append(splits | {"is_root": np.full(len(splits["gain"]), depth == 0)})
-
-        self._grow([recipe], on_level=keep)
-        splits = {name: np.concatenate([level[name] for level in levels]) for name in levels[0]}
-        # Levels list their nodes in the order of their parents, so the n-th growing child is the n-th inner node.
-        children = np.full(splits["grows"].shape, -1, np.int32)
-        children[splits["grows"]] = np.flatnonzero(~splits["is_root"])
-        values = recipe.rate * self._unit * splits["means"]
-        nodes = {"node": np.arange(len(values), dtype=np.int32)}
-        nodes |= {name: splits[name] for name in ("is_root", "feature", "last_left")}
-        nodes |= dict(zip(("left", "right", "left_value", "right_value"), (*children.T, *values.T)))
-        gains = self._unit**2 * np.bincount(splits["feature"], splits["gain"], len(self.data.features))
+        (recipe,) = recipes = _numbered([self._recipe(setting, _NO_FOLD)])
+        with Scratch(self._spark) as scratch:
+            nodes = materialize((self._pruned if _is_pruned(setting) else self._grow)(recipes, scratch))
+        parts = nodes.groupBy("tier", "feature").agg(F.count("*"), self._removed_error()).collect()
         return TreeModel(
             setting,
-            self._thresholds,
             self._scaler,
-            start=float(self._low + self._unit * recipe.starts[0]),
-            bounds=(None, None) if recipe.boosted else (self._low, self._high),
-            gains=dict(zip(self.data.features, gains.tolist())),
-            nodes=pa.table(nodes),
+            start=float(self._low + self._unit * recipe["start"]),
+            step=float(self._unit * recipe["rate"]),
+            bounds=self._bounds(recipe),
+            gains={
+                name: math.fsum(removed for _, feature, _, removed in parts if feature == number)
+                for number, name in enumerate(self.data.features)
+            },
+            nodes=self._node_table(nodes, [(tier, n) for tier, _, n, _ in parts]),
         )
 
+    def _bounds(self, recipe: np.void) -> tuple[float | None, float | None]:
+        return (None, None) if recipe["boosted"] else (self._low, self._high)
+
+    def pruning_path(self, settings: Sequence[Setting]) -> list[tuple[int, float]]:
+        """For each setting of a single tree, the leaves and the mean squared error of its fit on all train rows."""
+        with Scratch(self._spark) as scratch:
+            nodes = self._pruned(_numbered([self._recipe(setting, _NO_FOLD) for setting in settings]), scratch)
+            trees = nodes.groupBy("model").agg(F.count_if(F.isnull("left")), self._removed_error()).collect()
+        variance = float(self._train.covariance[0, 0])
+        return [(n_leaves, max(variance - removed, 0.0)) for _, n_leaves, removed in sorted(trees)]
+
     def test_r2(self, model: TreeModel) -> float | None:
         return r2_on_test_rows(model, self.data, self._test)
 
-    def cross_validate(self, settings: Sequence[Setting]) -> list[Trial]:
-        """Score each fold with a model fitted on the others. The settings and folds of a turn share passes."""
-        trials, recipes = {}, {}
+    def held_out(self, settings: Sequence[Setting], scratch: Scratch) -> HeldOut:
+        """Predict each fold with a model fitted on the others. The predictions should be read only once."""
+        errors, recipes, candidates = {}, [], []
         for number, setting in enumerate(settings):
             try:
-                recipes[number] = self._recipe(setting, list(self.folds))
+                recipes += [self._recipe(setting, fold) for fold in self.folds]
+                candidates += [number] * len(self.folds)
             except ValueError as error:
-                trials[number] = Trial.failed(setting, error)
-        for number, losses in zip(recipes, self._grow(list(recipes.values()))):
-            scores = map(self.scoring.score, losses.tolist(), self.folds.values())
-            trials[number] = Trial(settings[number], dict(zip(self.folds, scores)))
-        return [trials[number] for number in range(len(settings))]
+                errors[number] = error
+        recipes, is_cut = _numbered(recipes), np.array([_is_pruned(settings[no]) for no in candidates], bool)
+        train = self.data.rows.where(F.isnotnull("fold"))
+        schema = f"{train.select(*self._labels).schema.toNullable().toDDL()}, model long, leaf_sum long"
+        sums = [local_table(self._spark, [], schema) if is_cut.all() else self._grow(recipes[~is_cut], scratch, schema)]
+        if is_cut.any():
+            sums.append(self._pruned_leaves(train, recipes[is_cut], scratch))
+
+        terms = (
+            dict(zip(("low", "high"), self._bounds(recipe)))
+            | {"model": model, "candidate": candidate, "step": self._unit * recipe["rate"]}
+            | {"start": self._low + self._unit * recipe["start"]}
+            for model, (candidate, recipe) in enumerate(zip(candidates, recipes))
+        )
+        schema = "model long, candidate int, start double, step double, low double, high double"
+        rows = union_all(sums).join(F.broadcast(local_table(self._spark, terms, schema)), "model")
+        predicted = clamp(F.col("start") + F.col("step") * F.col("leaf_sum"), F.col("low"), F.col("high"))
+        return HeldOut(rows.select("candidate", "fold", "key", "actual", predicted.alias("predicted")), errors)
+
+    def _pruned_leaves(self, train: DataFrame, cuts: np.ndarray, scratch: Scratch) -> DataFrame:
+        nodes = scratch.store(self._pruned(cuts, scratch))
+        table = self._node_table(nodes, nodes.groupBy("tier").count().collect())
+        folds = ({"model": cut["model"], "fold": cut["held_out"]} for cut in cuts)
+        roots = table.roots().join(local_table(self._spark, folds, "model int, fold int"), "model")
+        features = F.array(*self.data.features).cast("array<double>").alias("features")
+        walkers = train.select(*self._labels, features).join(F.broadcast(roots), "fold")  # One root per cut.
+        return table.leaves(walkers, scratch).withColumnRenamed("value", "leaf_sum")
+
+    def cross_validate(self, settings: Sequence[Setting]) -> list[Trial]:
+        """Score each fold with a model fitted on the others."""
+        with Scratch(self._spark) as scratch:
+            return score_trials(settings, self.held_out(settings, scratch), self.scoring, self.folds)
+
+
+def _is_pruned(setting: Setting) -> bool:
+    return "ccp_alpha" in setting.params
+
+
+def _numbered(recipes: Sequence) -> np.ndarray:
+    numbered = np.array(recipes, RECIPE)
+    numbered["model"] = np.arange(len(numbered))
+    return numbered

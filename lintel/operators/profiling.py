@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lintel.functions.columns import record
-from lintel.functions.numbers import finite, first_match, is_constant, mean
+from lintel.functions.numbers import clamp, finite, first_match, is_constant, mean
+from lintel.operators.joins import attach
 from lintel.operators.ordering import with_earlier
 from lintel.session import checkpoint
 
@@ -50,6 +51,25 @@ def describe_approx(rows: DataFrame, columns: Sequence[str], by: Sequence[str] =
     return profile.select(*by, "column_name", "n", "mean", "std", "min_value", *quartiles, "max_value")
 
 
+def _quantile(q: float) -> Column:
+    """Aggregate: the interpolated quantile of ``n`` values, of which those near it say how many lie ``below``."""
+    position = (F.col("n") - 1) * q
+    low, high = (F.max(F.when(F.col("below") <= side(position), F.col("value"))) for side in (F.floor, F.ceil))
+    return F.when(low == high, low).otherwise(low + (high - low) * (position - F.floor(position)))
+
+
+def exact_quantile(rows: DataFrame, by: Sequence[str], value: Column, q: float, name: str) -> DataFrame:
+    """Per group, an exact, linearly interpolated quantile of the values that aren't null, as in ``describe``."""
+    values = rows.select(*by, value.alias("value")).where(F.isnotnull("value"))
+    sketch = F.percentile_approx("value", [max(q - _MARGIN, 0.0), min(q + _MARGIN, 1.0)], _ACCURACY)
+    summary = F.count("*").alias("n"), F.when(F.count("*") >= _MIN_SKETCHED_ROWS, sketch).alias("bracket")
+    bracketed = attach(values, checkpoint(values.groupBy(*by).agg(*summary)), by)
+    near = clamp(F.col("value"), F.get("bracket", 0), F.get("bracket", 1))
+    counts = bracketed.groupBy(*by, "n", near.alias("value")).agg(F.count("*").alias("copies"))
+    ranked = with_earlier(counts, by, ["value"], {"below": F.col("copies")})
+    return ranked.groupBy(*by, "n").agg(_quantile(q).alias(name)).drop("n")
+
+
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """A profile per column with exact, linearly interpolated quartiles, in two passes.
 
@@ -76,17 +96,7 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         .where(value.isNotNull())
     )
     ranked = with_earlier(counts, ["column_name"], ["value"], {"below": F.col("copies")})
-
-    def value_at(position: Column) -> Column:
-        return F.max(F.when(F.col("below") <= position, value))
-
-    def quartile(q: float) -> Column:
-        position = (F.col("n") - 1) * q
-        low = value_at(F.floor(position))
-        high = value_at(F.ceil(position))
-        return low + (high - low) * (position - F.floor(position))
-
-    quartiles = ranked.groupBy("column_name", "n").agg(*(quartile(q).alias(n) for n, q in QUARTILES.items()))
+    quartiles = ranked.groupBy("column_name", "n").agg(*(_quantile(q).alias(n) for n, q in QUARTILES.items()))
     return profile.join(quartiles, ["column_name", "n"], "left").select(
         "column_name", "n", "n_missing", "mean", "std", "min_value", *QUARTILES, "max_value"
     )

@@ -17,11 +17,13 @@ from lintel.housing import PRICE_UNIT, TARGET
 from lintel.models import spaces, suite, tracking
 from lintel.models.data import TrainingData
 from lintel.models.estimators import Variant
+from lintel.models.growing import Limits
 from lintel.models.linear import LinearModel, LinearTrainer, ridge_per_segment
 from lintel.models.settings import TREE_TYPES, Setting
 from lintel.models.suite import SuiteConfig
 from lintel.models.trees import TreeTrainer
 from lintel.operators.gates import Gate, with_decision
+from lintel.operators.joins import union_all
 from lintel.operators.metrics import measure
 from lintel.session import output_folder, run_together
 from lintel.sources import sinks
@@ -134,9 +136,12 @@ def fit_decision_tree(
     max_depth: int = 10,
     min_leaf: int = 5,
     max_features: int | None = None,
+    min_split: int = 2,
+    ccp_alpha: float | None = None,
 ) -> DataFrame:
-    """Fit and save one regression tree, and predict every usable district with it."""
-    params = {"max_depth": max_depth, "min_leaf": min_leaf, "max_features": max_features}
+    """Fit and save one regression tree, pruned if a ``ccp_alpha`` is given, and predict every usable district."""
+    params = {"max_depth": max_depth, "min_leaf": min_leaf, "min_split": min_split, "max_features": max_features}
+    params |= {} if ccp_alpha is None else {"ccp_alpha": ccp_alpha}
     return _fit_trees(spark, data_dir, output_dir, Setting("decision_tree", params))
 
 
@@ -148,10 +153,11 @@ def fit_random_forest(
     max_depth: int = 10,
     min_leaf: int = 1,
     max_features: int | None = None,
+    min_split: int = 2,
 ) -> DataFrame:
     """Fit and save a forest of bootstrapped trees, and predict every usable district with it."""
     params = {"n_trees": n_trees, "max_depth": max_depth, "min_leaf": min_leaf, "max_features": max_features}
-    return _fit_trees(spark, data_dir, output_dir, Setting("random_forest", params))
+    return _fit_trees(spark, data_dir, output_dir, Setting("random_forest", params | {"min_split": min_split}))
 
 
 def fit_gradient_boosting(
@@ -162,10 +168,40 @@ def fit_gradient_boosting(
     learning_rate: float = 0.1,
     max_depth: int = 3,
     subsample: float = 1.0,
+    min_split: int = 2,
 ) -> DataFrame:
     """Fit and save squared-loss gradient boosting, and predict every usable district with it."""
     params = {"n_trees": n_trees, "learning_rate": learning_rate, "max_depth": max_depth, "subsample": subsample}
-    return _fit_trees(spark, data_dir, output_dir, Setting("gradient_boosting", params))
+    return _fit_trees(spark, data_dir, output_dir, Setting("gradient_boosting", params | {"min_split": min_split}))
+
+
+def fit_unlimited_trees(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_types: Sequence[str] = ("decision_tree", "random_forest"),
+    limits: Limits = Limits(),
+) -> DataFrame:
+    """Grow a tree and a forest until no leaf can be split, and predict every usable district with the saved copies.
+
+    Such models grow with the train rows, so they are tables of nodes from start to end; see ``Limits``.
+    """
+    output_dir, data = output_folder(spark, output_dir), district_data(spark, data_dir)
+    trainer = TreeTrainer(data, limits=limits)
+
+    def fit_and_score(model_type: str, folder: str) -> tuple[DataFrame, dict]:
+        path = f"{folder}/models/{model_type}"
+        trainer.fit(Setting(model_type, {"max_depth": None, "min_leaf": 1})).save(spark, path)
+        saved = tracking.load_model(spark, path)
+        scored = saved.predict(data.rows.select("row_id", "split", TARGET, *data.features)).drop(*data.features)
+        scored = sinks.write(scored, f"{folder}/predictions/{model_type}")
+        run = tracking.new_run(saved, path, tracking.split_metrics(scored, data))
+        return scored.select(F.lit(model_type).alias("model_type"), "*"), run
+
+    with sinks.new_release(spark, output_dir) as folder:
+        predictions, runs = zip(*run_together(spark, (partial(fit_and_score, name, folder) for name in model_types)))
+        tracking.record_runs(spark, runs, output_dir)
+    return union_all(predictions)
 
 
 def tree_feature_importance(spark: SparkSession, data_dir: str, model_types: Sequence[str] = TREE_TYPES) -> DataFrame:
@@ -248,7 +284,7 @@ def run_suite(
             data = TrainingData.from_table(sinks.write(read_splits(spark, prepared_dir), f"{folder}/splits"))
         else:
             data = district_data(spark, data_dir)
-        results, failures = suite.train_variants(data, config, folder, custom)
+        results, failures = suite.train_variants(data, config, output_dir, folder, custom)
         for result in results:
             result.run["tags"] |= {"splits_path": f"{folder}/splits"} if prepared_dir else {}
         tracking.record_runs(spark, (result.run for result in results), output_dir)

@@ -1,9 +1,12 @@
 """Session set-up, shared scratch space and concurrent submission of Spark jobs."""
 
 import tempfile
+import threading
+import time
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, Self
 
 from pyspark import inheritable_thread_target
@@ -12,6 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from lintel.sources.files import discard
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_CANCEL_EVERY_SECONDS = 0.1
+
+# For each session and option that ``session_option`` holds: the open blocks, and the value before the first.
+_held_options: dict[tuple[SparkSession, str], tuple[int, str | None]] = {}
+_held_options_lock = threading.Lock()
 
 
 def build_session(app_name: str = "lintel") -> SparkSession:
@@ -70,6 +78,26 @@ def _written(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def session_option(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Set an option for a block. Blocks with the same value may overlap; the last to end restores the old one."""
+    with _held_options_lock:
+        n_open, before = _held_options.get((spark, name)) or (0, spark.conf.get(name, None))
+        _held_options[spark, name] = n_open + 1, before
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _held_options_lock:
+            n_open, before = _held_options.pop((spark, name))
+            if n_open > 1:
+                _held_options[spark, name] = n_open - 1, before
+            elif before is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, before)
+
+
 class Scratch:
     """A new folder of intermediate tables in the shared folder, which is removed as the ``with`` block ends.
 
@@ -77,24 +105,58 @@ class Scratch:
     """
 
     def __init__(self, spark: SparkSession):
-        self._spark, self._folder, self._freed = spark, output_folder(spark), spark.conf.get(_FREE_SHUFFLES)
+        self.spark, self._folder = spark, output_folder(spark)
+        self._freeing = session_option(spark, _FREE_SHUFFLES, "true")
 
     def __enter__(self) -> Self:
-        self._spark.conf.set(_FREE_SHUFFLES, "true")
+        self._freeing.__enter__()
         return self
 
     def __exit__(self, *_) -> None:
-        self._spark.conf.set(_FREE_SHUFFLES, self._freed)
-        discard(self._spark, self._folder)
+        self._freeing.__exit__(None, None, None)
+        discard(self.spark, self._folder)
+
+    def new_path(self) -> str:
+        return f"{self._folder}/{uuid.uuid4().hex}"
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once into the folder, where they outlive any executor, and read them back."""
-        return _written(rows, f"{self._folder}/{uuid.uuid4().hex}")
+        return _written(rows, self.new_path())
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]], parallelism: int = 8) -> list:
     """Run independent Spark actions side by side and return their results in order."""
-    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(parallelism) as pool:
-        running = [pool.submit(inherit(action)) for action in actions]
+        # Each gets its own copy of this thread's properties, so that its job tags stay its own.
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def was_cancelled(error: Exception) -> bool:
+    return "SPARK_JOB_CANCELLED" in str(error)
+
+
+@contextmanager
+def cancelled_at(spark: SparkSession, deadline: float) -> Iterator[None]:
+    """From that ``time.monotonic`` on, cancel the block's Spark jobs, which ends it with a ``TimeoutError``.
+
+    Jobs are found by a tag, which ``run_together`` hands on. Those of other threads go on.
+    """
+    context, tag, ended = spark.sparkContext, f"deadline-{uuid.uuid4().hex}", threading.Event()
+
+    def watch() -> None:
+        while not ended.wait(min(max(deadline - time.monotonic(), _CANCEL_EVERY_SECONDS), threading.TIMEOUT_MAX)):
+            context.cancelJobsWithTag(tag)
+
+    context.addJobTag(tag)
+    (watcher := threading.Thread(target=watch, daemon=True)).start()
+    try:
+        yield
+    except Exception as error:
+        if time.monotonic() >= deadline and was_cancelled(error):
+            raise TimeoutError("The time is up.") from error
+        raise
+    finally:
+        ended.set()
+        watcher.join()
+        context.removeJobTag(tag)

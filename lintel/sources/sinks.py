@@ -120,9 +120,12 @@ class Releases:
         yield folder
         files.write_document(self.spark, f"{folder}/{_COMPLETE}", {})
 
+    def complete(self) -> list[str]:
+        return files.children(self.spark, self.root, holding=_COMPLETE)
+
     def paths(self, part: str) -> list[str]:
         """The output called ``part`` in every complete release that has it, oldest first."""
-        complete = set(files.children(self.spark, self.root, holding=_COMPLETE))
+        complete = set(self.complete())
         holding = files.children(self.spark, self.root, holding=part)
         return [f"{self.root}/{name}/{part}" for name in holding if name in complete]
 

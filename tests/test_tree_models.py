@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lintel.housing import FEATURES
 from lintel.models import growing, spaces, suite, tracking, trees
+from lintel.models.growing import Limits
 from lintel.models.linear import LinearTrainer
 from lintel.models.search import AdaptiveSampler, Budget, RandomSampler, search_in_waves
 from lintel.models.settings import TREE_TYPES, Setting, Trial, best_of
@@ -113,22 +114,23 @@ def test_shared_passes_score_like_separate_fits_however_the_rows_are_split(spark
     together = trainer.cross_validate(settings)
 
     assert together == [trial for setting in settings for trial in trainer.cross_validate([setting])]
-    for whole, in_blocks in zip(together, TreeTrainer(data, rows_per_block=19).cross_validate(settings)):
+    for whole, in_blocks in zip(together, TreeTrainer(data, limits=Limits(rows_per_task=19)).cross_validate(settings)):
         assert in_blocks.fold_scores == pytest.approx(whole.fold_scores, abs=1e-12)
 
 
 def test_settings_take_turns_where_they_could_open_too_many_nodes(spark, planted, monkeypatch):
-    data, n_open, advance = training.district_data(spark, planted), [], growing._State.advance
-    settings = [Setting("decision_tree", {"max_depth": depth}) for depth in (3, 2, 2)]
+    data, tops, grow_top = training.district_data(spark, planted), [], growing.Growth._grow_top
+    settings = [Setting("decision_tree", {"max_depth": depth}) for depth in (2, 1, 1)]
     together = TreeTrainer(data).cross_validate(settings)
 
-    def count(state, splits: dict) -> None:
-        n_open.append(sum(len(level["feature"]) for level in splits.values()))
-        advance(state, splits)
+    def noted(*arguments) -> np.ndarray:
+        tops.append(grow_top(*arguments))
+        return tops[-1]
 
-    monkeypatch.setattr(growing._State, "advance", count)
-    assert TreeTrainer(data, max_open_nodes=20).cross_validate(settings) == together
-    assert max(n_open) == 20
+    monkeypatch.setattr(growing.Growth, "_grow_top", noted)
+    in_turns = TreeTrainer(data, limits=Limits(rows_per_task=150, max_top_nodes=64)).cross_validate(settings)
+    assert [trial.fold_scores for trial in in_turns] == [pytest.approx(t.fold_scores, abs=1e-12) for t in together]
+    assert len(tops) == 2 and max(map(len, tops)) <= 64
 
 
 def test_thresholds_come_from_all_rows(spark):
@@ -187,7 +189,7 @@ def test_draws_are_distinct_and_from_the_grid(model_type):
 
 def test_unsupported_settings_are_refused():
     with pytest.raises(ValueError, match="ccp_alpha"):
-        Setting("decision_tree", {"ccp_alpha": 0.1})
+        Setting("random_forest", {"ccp_alpha": 0.1})
     with pytest.raises(ValueError, match="at least 2"):
         spaces.draws("decision_tree", 1)
 
