@@ -1,8 +1,8 @@
-"""Drift of served prices, as the population stability index over fixed price bins."""
+"""Drift of served prices, as the population stability index over fixed price bins or a baseline's own quantiles."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lintel.functions.numbers import add_up, clamp, is_finite
@@ -14,21 +14,52 @@ DRIFT_THRESHOLD = 0.3
 
 # Added to every bin's count, so that an empty bin has a logarithm.
 _SMOOTHING = 0.5
+# A KLL sketch of this size takes about 200 kB, and misses a rank by about 0.04% of the prices.
+_SKETCH_SIZE = 8192
+
+
+def _bin_counts() -> list[Column]:
+    return [F.count_if(F.col("bin") == no) for no in range(BINS)]
+
+
+def _shares() -> Column:
+    return F.array(*((n + _SMOOTHING) / (F.count("*") + BINS * _SMOOTHING) for n in _bin_counts())).alias("shares")
+
+
+def dated_prices(prices: DataFrame) -> DataFrame:
+    """Each finite ``housing_price``, with the UTC day of ``at`` as its ``log_date``."""
+    return prices.where(is_finite("housing_price")).select(utc_date("at").alias("log_date"), "housing_price")
 
 
 def daily_shares(prices: DataFrame) -> DataFrame:
     """Per UTC day of ``at``: the count, mean and smoothed bin ``shares`` of the finite ``housing_price``."""
     price, (low, high) = F.col("housing_price"), PRICE_BOUNDS
-    n = F.count("*")
-    shares = [(F.count_if(F.col("bin") == no) + _SMOOTHING) / (n + BINS * _SMOOTHING) for no in range(BINS)]
     return (
-        prices.where(is_finite(price))
+        dated_prices(prices)
         .withColumn("bin", F.floor(clamp((price - low) / ((high - low) / BINS), 0, BINS - 1)))
-        .groupBy(utc_date("at").alias("log_date"))
-        .agg(n.alias("n"), F.avg(price).alias("mean_price"), F.array(*shares).alias("shares"))
+        .groupBy("log_date")
+        .agg(F.count("*").alias("n"), F.avg(price).alias("mean_price"), _shares())
     )
 
 
+def daily_sketches(prices: DataFrame) -> DataFrame:
+    """A quantile ``sketch`` of each day's ``dated_prices``. Those of any days merge, long after the logs are gone."""
+    return prices.groupBy("log_date").agg(F.kll_sketch_agg_double("housing_price", _SKETCH_SIZE).alias("sketch"))
+
+
+def quantile_edges(sketches: DataFrame) -> list[float]:
+    """The edges between bins that hold equal shares of the prices of all the sketched days."""
+    ranks = F.lit([no / BINS for no in range(1, BINS)])
+    merged = F.kll_merge_agg_double("sketch", _SKETCH_SIZE)
+    return sketches.agg(F.kll_sketch_get_quantile_double(merged, ranks)).first()[0]
+
+
+def daily_counts(prices: DataFrame, edges: Sequence[float]) -> DataFrame:
+    """Each day's exact ``counts`` and smoothed ``shares``. A price's bin is the number of edges below it."""
+    binned = prices.withColumn("bin", add_up((F.col("housing_price") > edge).cast("int") for edge in edges))
+    return binned.groupBy("log_date").agg(F.count("*").alias("n"), F.array(*_bin_counts()).alias("counts"), _shares())
+
+
 def with_drift(days: DataFrame, baseline: Sequence[float], threshold: float = DRIFT_THRESHOLD) -> DataFrame:
     """Replace each day's shares by their distance from the baseline's, and say whether it is too large."""
     pairs = [(F.col("shares")[no], expected) for no, expected in enumerate(baseline)]

@@ -148,15 +148,14 @@ def traces(logs: DataFrame) -> DataFrame:
 def handoff_times(logs: DataFrame) -> DataFrame:
     """Per request id, when it was first received and when the scorer first and last took it up.
 
-    Each time at which the scorer did so also gets a row of its own, as ``seen_at``. Works on a stream too.
+    Each time at which the scorer did so also gets a row of its own, as ``seen_at``. On a stream, those rows pass
+    by the state.
     """
     rows = events(logs, {FRONT: RECEIVED, SCORER: PROCESSING}, "request_id").where(F.col("request_id") != "")
     received, seen = (F.when(F.col("log_db") == store, F.col("at")) for store in (FRONT, SCORER))
-    return (
-        rows.withColumn("seen_at", F.explode(F.array_distinct(F.array(F.lit(None), seen))))
-        .groupBy("request_id", "seen_at")
-        .agg(F.min(received).alias("received_at"), F.min(seen).alias("first_seen"), F.max(seen).alias("last_seen"))
-    )
+    times = F.min(received).alias("received_at"), F.min(seen).alias("first_seen"), F.max(seen).alias("last_seen")
+    sightings = rows.where(F.col("log_db") == SCORER).select("request_id", F.col("at").alias("seen_at"))
+    return rows.groupBy("request_id").agg(*times).unionByName(sightings, allowMissingColumns=True)
 
 
 def match_handoffs(

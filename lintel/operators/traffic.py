@@ -16,8 +16,10 @@ from lintel.housing import INFERENCE_ROUTES, INTERNAL_ROUTES, PRICE_ROUTES
 
 WINDOW_MINUTES = 5
 WINDOW_SECONDS = 60 * WINDOW_MINUTES
+HOUR_MINUTES = 60
 TOO_MANY_REQUESTS = 429
 ROUTE_LABELS = ("service", "http_method", "endpoint")
+ROUTE_STATUS = (*ROUTE_LABELS, "status_code")
 
 # Inclusive upper bounds of the latency buckets, in seconds. A last bucket takes the rest.
 LATENCY_BOUNDS = (0.01, 0.05, 0.1, 0.25, 0.5, 1.0, 2.5, 5.0, 10.0)
@@ -115,23 +117,32 @@ def request_rates(requests: DataFrame, dimensions: Sequence[str] = ("service", "
     return windows.withColumn("requests_per_second", per_second("n"))
 
 
-def endpoint_rates(requests: DataFrame) -> DataFrame:
-    """Every window's routes and statuses, ranked from the busiest."""
-    labels = [*ROUTE_LABELS, "status_code"]
-    busiest_first = Window.partitionBy("window_start").orderBy(F.desc("n"), *labels)
-    return sliding(requests, labels).select(
+def with_busy_rank(windows: DataFrame) -> DataFrame:
+    """The rate and the rank of each route and status, from the complete counts of five-minute windows."""
+    busiest_first = Window.partitionBy("window_start").orderBy(F.desc("n"), *ROUTE_STATUS)
+    return windows.select(
         "window_start",
-        *labels,
+        *ROUTE_STATUS,
         "n",
         per_second("n").alias("requests_per_second"),
         F.row_number().over(busiest_first).alias("busy_rank"),
     )
 
 
-def status_shares(requests: DataFrame, minutes: int = 60) -> DataFrame:
-    """Every status code's count and share of a sliding window."""
+def with_share(windows: DataFrame) -> DataFrame:
+    """Each status code's share of its window, from the complete counts."""
     share = F.col("n") / F.sum("n").over(Window.partitionBy("window_start"))
-    return sliding(requests, ["status_code"], minutes).select("window_start", "status_code", "n", share.alias("share"))
+    return windows.select("window_start", "status_code", "n", share.alias("share"))
+
+
+def endpoint_rates(requests: DataFrame) -> DataFrame:
+    """Every window's routes and statuses, ranked from the busiest."""
+    return with_busy_rank(sliding(requests, ROUTE_STATUS))
+
+
+def status_shares(requests: DataFrame, minutes: int = HOUR_MINUTES) -> DataFrame:
+    """Every status code's count and share of a sliding window."""
+    return with_share(sliding(requests, ["status_code"], minutes))
 
 
 def latency_histogram(requests: DataFrame) -> DataFrame:

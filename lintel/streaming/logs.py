@@ -12,7 +12,7 @@ from lintel.operators import logs
 from lintel.operators.request_logs import LOG_PARTITIONS
 from lintel.session import checkpoint, output_folder
 from lintel.sources import sinks
-from lintel.streaming.running import Pace, run, source, with_batch_id
+from lintel.streaming.running import Pace, run, source, state_off_heap, with_batch_id
 from lintel.streaming.stores import TimeTable, spans_of
 
 _MATCHES = """
@@ -55,8 +55,8 @@ def request_trace_stream(
     """Match every call that the front service received with its handling by the scorer, as logs arrive.
 
     Either side may arrive first or days late, which a watermarked join would drop. So the state store keeps
-    three times per request id, without a timeout. They decide the match unless the scorer logged the id both
-    too early and later; only then are its stored events of that minute looked up.
+    three times per request id, off the heap and without a timeout. They decide the match unless the scorer logged
+    the id both too early and later; only then are its stored events of that minute looked up.
     """
     accept_repeated_keys(spark)
     output_dir = output_folder(spark, output_dir)
@@ -74,6 +74,7 @@ def request_trace_stream(
         sinks.append(with_batch_id(matches, batch_id), matches_path)
 
     handoffs = logs.handoff_times(source(spark, data_dir, "service_logs", pace))
-    run({"handoffs": handoffs.writeStream.outputMode("update").foreachBatch(match)}, output_dir, pace)
+    with state_off_heap(spark):
+        run({"handoffs": handoffs.writeStream.outputMode("update").foreachBatch(match)}, output_dir, pace)
     changes = sinks.read_or_empty(spark, matches_path, _MATCHES)
     return sinks.newest_rows(changes, ["request_id"], "batch_id").drop("batch_id")

@@ -1,6 +1,7 @@
 """Starting streams, and the rule that says which requests are late."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lintel.functions.times import MINUTE, micros_between
+from lintel.session import session_option
 from lintel.sources.tables import stream_table
 
 # A request is late if the collector got it more than this long after it started.
@@ -35,6 +37,17 @@ def with_batch_id(rows: DataFrame, batch_id: int | None) -> DataFrame:
     return rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
 
 
+@contextmanager
+def state_off_heap(spark: SparkSession) -> Iterator[None]:
+    """Streams that first start in this block keep their state in RocksDB, and checkpoint only its changes."""
+    provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    with (
+        session_option(spark, "spark.sql.streaming.stateStore.providerClass", provider),
+        session_option(spark, "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true"),
+    ):
+        yield
+
+
 def run(writers: Mapping[str, DataStreamWriter], output_dir: str, pace: Pace) -> None:
     """Run the named streams side by side, each from its checkpoint in ``output_dir``. If one fails, all stop."""
     trigger = {"processingTime": f"{pace.every_seconds} seconds"} if pace.every_seconds else {"availableNow": True}

@@ -28,6 +28,12 @@ def batch_paths(spark: SparkSession, root: str, part: str, after: int = -1) -> d
     return {batch_id: path for batch_id in later if (path := batch_outputs(spark, root, batch_id).latest(part))}
 
 
+def read_batches(spark: SparkSession, root: str, part: str, schema: str) -> DataFrame:
+    """The rows of the output called ``part`` of all complete batches."""
+    paths = batch_paths(spark, root, part).values()
+    return spark.read.schema(schema).parquet(*paths) if paths else local_table(spark, [], schema)
+
+
 def spans_of(rows: DataFrame, time: str, margin: int = 0) -> list[Span]:
     """One span for each calendar day that ``rows`` touch, with ``margin`` minutes to either side."""
     minute = period_no(time, MINUTE)

@@ -13,6 +13,7 @@ from lintel.session import Scratch, shared_folder
 from lintel.streaming.alerts import threshold_alerts_stream
 from lintel.streaming.dashboard import dashboard_stream
 from lintel.streaming.logs import request_trace_stream
+from lintel.streaming.panels import traffic_panels_stream
 from lintel.streaming.running import Pace
 from lintel.streaming.stores import TimeTable
 from tests.odd_rows import request
@@ -72,6 +73,15 @@ def test_scratch_tables_are_removed_even_after_a_failure(spark):
     assert set(shared.iterdir()) == before
 
 
+def test_overlapping_scratch_folders_restore_the_session(spark):
+    option = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    first, second = Scratch(spark).__enter__(), Scratch(spark).__enter__()
+    first.__exit__()
+    assert spark.conf.get(option) == "true"
+    second.__exit__()
+    assert spark.conf.get(option) == "false"
+
+
 def failing_requests(hour: int) -> list[dict]:
     return [request(100 * hour + minute, 3600 * hour + 60 * minute, status_code=500) for minute in range(60)]
 
@@ -91,6 +101,7 @@ def handoffs(hour: int) -> list[dict]:
     [
         (dashboard_stream, "http_requests", failing_requests),
         (threshold_alerts_stream, "http_requests", failing_requests),
+        (traffic_panels_stream, "http_requests", failing_requests),
         (request_trace_stream, "service_logs", handoffs),
     ],
 )
