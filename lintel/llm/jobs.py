@@ -6,12 +6,15 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lintel.llm.bpe import BpeCodec
+from lintel.llm.divergence import Audit, audit_sources
 from lintel.llm.domains import DomainClassifier, fit_domains
 from lintel.llm.kneser_ney import fit_language_model
 from lintel.llm.mixing import Mixture, plan_mixture
 from lintel.llm.near_duplicates import near_duplicate_classes
 from lintel.llm.neighbours import Search, nearest_neighbours
 from lintel.llm.packing import pack
+from lintel.llm.prefix_trie import prefix_trie
 from lintel.llm.quality import fit_quality, with_quality
 from lintel.llm.quality_rules import Rules, judge_documents
 from lintel.llm.repeats import cut_repeats
@@ -33,6 +36,13 @@ def language_classifier(docs: DataFrame, weights: Mapping[str, float]) -> Domain
     return fit_domains(docs, docs.select("doc_id", F.col("lang").alias("label")), list(weights))
 
 
+def tokenizer_path(name: str) -> str:
+    """The file of that name in the folder that ``TOKENIZER_DIR`` names."""
+    if "TOKENIZER_DIR" not in os.environ:
+        raise FileNotFoundError(f"Pass a tokenizer file, or set TOKENIZER_DIR to the folder that holds {name}.")
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def packing_manifest(
     docs: DataFrame, tokenizer_file: str | None = None, capacity: int = 1024, end_id: int = 2
 ) -> DataFrame:
@@ -40,8 +50,7 @@ def packing_manifest(
 
     The tokenizer defaults to ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names.
     """
-    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    pieces = token_pieces(docs, tokenizer_file, capacity, end_id)
+    pieces = token_pieces(docs, tokenizer_file or tokenizer_path("byte_bpe_50k.json"), capacity, end_id)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
 
 
@@ -105,3 +114,20 @@ def duplicate_classes(spark: SparkSession, data_dir: str, similarity: Similarity
     """Each document's class of near copies, and whether its id is the one that stays."""
     classes = near_duplicate_classes(read_corpus(spark, data_dir), similarity)
     return classes.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The beginnings that conversations share, as a trie, with the tokens that computing each once would save."""
+    return prefix_trie(read_corpus(spark, data_dir, "conversations"))
+
+
+def token_digests(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Encode and decode every document, and list its number of tokens and the digests of its ids and decoded text."""
+    codec = BpeCodec(spark, tokenizer_file or tokenizer_path("word_bpe_49k.json"))
+    digests = {"ids_sha256": F.sha2("ids", 256), "decoded_sha256": F.sha2(codec.decode("ids"), 256)}
+    return codec.encode(read_corpus(spark, data_dir)).withColumns(digests).drop("ids")
+
+
+def source_divergence(spark: SparkSession, data_dir: str, audit: Audit = Audit()) -> DataFrame:
+    """How far each source lies from the others of its language, and the terms that set it apart."""
+    return audit_sources(read_corpus(spark, data_dir), audit)
