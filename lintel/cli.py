@@ -23,17 +23,19 @@ from lintel.plans import (
     logs,
     monitoring,
     registry,
+    selection,
     serving,
     training,
     tuning,
 )
 from lintel.session import build_session
 from lintel.sources import sinks
-from lintel.streaming import alerts, dashboard, limiter, scoring, status
+from lintel.streaming import alerts, dashboard, drift, limiter, panels, quality, rollouts, scoring, silence, status
 from lintel.streaming import logs as log_streams
 
-_BATCH = (datasets, training, tuning, experiments, evaluation, registry, serving, logs, monitoring, lifecycle)
-_STREAMS = (scoring, log_streams, dashboard, alerts, limiter, status)
+_MODELS = (datasets, training, tuning, selection, experiments, evaluation, registry, lifecycle)
+_SERVICES = (serving, logs, monitoring)
+_STREAMS = (scoring, log_streams, dashboard, panels, alerts, silence, drift, quality, rollouts, limiter, status)
 
 Jobs = Mapping[str, Callable[..., DataFrame]]
 
@@ -52,7 +54,7 @@ def jobs_in(*modules: ModuleType) -> Jobs:
     }
 
 
-JOBS = jobs_in(*_BATCH, *_STREAMS)
+JOBS = jobs_in(*_MODELS, *_SERVICES, *_STREAMS)
 
 
 def _parameters(job: Callable) -> list[inspect.Parameter]:
