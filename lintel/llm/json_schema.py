@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lintel.functions.columns import record
 from lintel.functions.strict_json import as_number, as_object, as_string
+from lintel.llm.canonical_json import comparable
 
 _NODES = "array<struct<path: string, value: variant, schema: variant>>"
 _COMMON = "type enum minimum maximum required properties additionalProperties items".split()
@@ -39,7 +40,7 @@ def _rarer_checks(node: Column) -> dict[str, tuple[Column, Column, str]]:
     value = node["value"]
     number, text, items = as_number(value), as_string(value), value.try_cast("array<variant>")
     const, unique = _keyword(node, "const"), _keyword(node, "uniqueItems", "boolean")
-    repeats = F.size(F.array_distinct(F.transform(items, lambda item: F.to_json(item)))) < F.array_size(items)
+    repeats = F.size(F.array_distinct(F.transform(items, comparable))) < F.array_size(items)
     low, high = (as_number(_keyword(node, name)) for name in ("exclusiveMinimum", "exclusiveMaximum"))
 
     # Decimals make 0.3 a multiple of 0.1. Doubles serve for the numbers that don't fit them.
@@ -50,7 +51,7 @@ def _rarer_checks(node: Column) -> dict[str, tuple[Column, Column, str]]:
     compiles = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), F.coalesce(pattern, F.lit("")))
 
     checks = {
-        "const": (const, F.to_json(const) != F.to_json(value), "not the constant"),
+        "const": (const, comparable(const) != comparable(value), "not the constant"),
         "exclusiveMinimum": (low, number <= low, "out of range"),
         "exclusiveMaximum": (high, number >= high, "out of range"),
         "multipleOf": (F.when(as_number(step) > 0, step), number.isNotNull() & (rest != 0), "not a multiple"),
@@ -86,13 +87,13 @@ def _rarer_problems(node: Column) -> Column:
 def _own_violations(node: Column) -> Column:
     value, path = node["value"], node["path"]
     allowed = F.coalesce(_keyword(node, "type", "array<string>"), F.array(_keyword(node, "type", "string")))
-    choices = F.transform(_keyword(node, "enum", "array<variant>"), lambda choice: F.to_json(choice))
+    choices = F.transform(_keyword(node, "enum", "array<variant>"), comparable)
     too_small = _keyword(node, "minimum", "double") > as_number(value)
     too_large = _keyword(node, "maximum", "double") < as_number(value)
     problem = (
         F.when(~node["schema"].try_cast("boolean"), "not allowed")
         .when(~F.arrays_overlap(allowed, _types(value)), "wrong type")
-        .when(~F.array_contains(choices, F.to_json(value)), "not a listed value")
+        .when(~F.array_contains(choices, comparable(value)), "not a listed value")
         .when(too_small | too_large, "out of range")
         .when(_keyword(node, "items", "array<variant>").isNotNull(), "unsupported keyword items")
     )

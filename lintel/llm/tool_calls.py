@@ -10,8 +10,9 @@ its call at once.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lintel.functions.columns import compute_once, record
+from lintel.functions.columns import compute_once, named, record
 from lintel.functions.strict_json import with_json_value
+from lintel.llm.canonical_json import canonical, has_infinite_numbers, has_repeated_keys
 from lintel.llm.frames import look_up
 from lintel.llm.json_schema import violations
 from lintel.operators.joins import attach, union_all
@@ -26,6 +27,8 @@ _IDENTIFIER = ["conv_id", "call_id"]
 _DETAILS = ["turn", "role", "kind", "call_id", "name", "json"]
 _LAST_TURN = 2**63 - 1
 _BLOCK_BITS = 8
+# A call takes over the needs of a call that it needs if both have at most this many.
+_FEW_NEEDS = 8
 
 
 def _entries(messages: DataFrame) -> DataFrame:
@@ -78,57 +81,82 @@ def _links(entries: DataFrame) -> DataFrame:
     return calls.join(results.hint("shuffle_hash"), "identifier", "left").select("identifier.*", "call", "result")
 
 
+def _waiting(edges: DataFrame) -> DataFrame:
+    """One row per ``node``: the least ``at`` and ``depth`` known so far, and its ``needs`` with the longest ``gap``."""
+    known = named({name: F.max(name) for name in ("at", "depth", "dangling")})
+    longest = edges.repartition("node").groupBy("node", "need").agg(F.max("gap").alias("gap"), *known)
+    needs = F.collect_list(F.when(F.isnotnull("need"), F.struct("need", "gap"))).alias("needs")
+    return longest.groupBy("node").agg(needs, *known)
+
+
+def _jump(waiting: DataFrame, known: DataFrame) -> DataFrame:
+    """Learn from each need, and take over its own needs. That halves every chain of needs."""
+    needed = known.select(F.col("node").alias("need"), F.struct("at", "depth", "needs").alias("next"))
+    edges = look_up(waiting.select("*", F.inline("needs")).withColumn("needs", F.size("needs")), needed, "need", "left")
+    further, gap = F.col("next.needs"), F.col("gap")
+    stays = (F.array_size(further) > 1) & (F.greatest("needs", F.array_size(further)) > _FEW_NEEDS)
+    # Gaps in a cycle double for ever, so they are kept from overflowing.
+    taken = F.transform(further, lambda edge: edge.withField("gap", F.least(edge["gap"] + gap, F.lit(2**40))))
+    return edges.select(
+        "node",
+        F.greatest("at", "next.at").alias("at"),
+        F.greatest("depth", F.zeroifnull("next.depth") + gap).alias("depth"),
+        "dangling",
+        F.inline_outer(F.when(stays, F.array(F.struct("need", "gap"))).otherwise(taken)),
+    )
+
+
 def _schedule(entries: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
-    """``at`` and ``depth`` of the calls that depend on others, by Kahn's algorithm with one pass per level.
+    """``at`` and ``depth`` of the calls that depend on others, by pointer jumping.
 
-    Calls that never become ready are in a cycle or behind one. They get a null depth.
+    A call is ready when it has no needs left. Those that never are lie in a cycle or behind one; they get a null
+    depth, and move down only to the calls that they name.
     """
-    named = entries.select("entry_id", "given_at", "conv_id", F.explode("depends_on").alias("call_id"))
-    edges = attach(named, links, _IDENTIFIER).select(
+    wanted = entries.select("entry_id", "given_at", "conv_id", F.explode("depends_on").alias("call_id"))
+    edges = attach(wanted, links, _IDENTIFIER).select(
         F.col("entry_id").alias("node"),
         F.col("call.entry_id").alias("need"),
         F.greatest("given_at", "call.given_at").alias("at"),
         F.col("call").isNull().alias("dangling"),
+        *(F.lit(value).cast("long").alias(name) for name, value in (("gap", 1), ("depth", 0))),
     )
-    levels, n_before = [], None
+    first = nodes = scratch.store(_waiting(edges))
+    ready, n_before = [], None
     while True:
-        summary = F.collect_list("need").alias("needs"), F.max("at").alias("at"), F.max("dangling").alias("dangling")
-        nodes = scratch.store(edges.groupBy("node").agg(*summary))
-        levels.append(nodes.where("size(needs) = 0").withColumn("depth", F.lit(len(levels))))
+        ready.append(nodes.where("size(needs) = 0"))
         waiting = nodes.where("size(needs) > 0")
-        n_waiting = waiting.count()
-        if n_waiting in (0, n_before):
-            return scratch.store(union_all([*levels, waiting]).drop("needs"))
-        needed = waiting.select(F.col("node").alias("need"), F.col("at").alias("need_at"))
-        edges = look_up(waiting.withColumn("need", F.explode("needs")), needed, "need", "left").select(
-            "node",
-            F.when(F.col("need_at").isNotNull(), F.col("need")).alias("need"),
-            F.greatest("at", "need_at").alias("at"),
-            "dangling",
-        )
-        n_before = n_waiting
+        if (n_waiting := waiting.count()) in (0, n_before):
+            stuck = first.join(waiting, "node", "left_semi").drop("depth")
+            return scratch.store(union_all([*ready, stuck]).drop("needs"))
+        nodes, n_before = scratch.store(_waiting(_jump(waiting, union_all([waiting, *ready])))), n_waiting
+
+
+def _with_value(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Parse ``text`` by one rule, whatever the session allows: an object with a repeated key isn't JSON."""
+    return compute_once(with_json_value(rows, name, text), {name: F.when(~has_repeated_keys(text, name), F.col(name))})
 
 
 def _schemas(tools: DataFrame) -> DataFrame:
-    named = tools.where(F.col("name").isNotNull()).groupBy("name").agg(F.min("parameters").alias("parameters"))
-    return with_json_value(named, "schema", F.col("parameters")).select("name", F.to_json("schema").alias("schema"))
+    known = tools.where(F.col("name").isNotNull()).groupBy("name").agg(F.min("parameters").alias("parameters"))
+    return _with_value(known, "schema", F.col("parameters")).select("name", F.to_json("schema").alias("schema"))
 
 
 def _checked(entries: DataFrame, schemas: DataFrame) -> DataFrame:
     """Add each entry's canonical ``json``, and what is ``wrong`` with a call's name or arguments."""
-    is_call, is_result = F.col("kind") == "call", F.col("kind") == "result"
-    parsed = with_json_value(attach(entries, schemas, ["name"]), "arguments", F.when(is_call, F.col("content")))
-    parsed = compute_once(parsed, {"schema": F.parse_json("schema")})
+    is_call, is_result, content = F.col("kind") == "call", F.col("kind") == "result", F.col("content")
+    parsed = _with_value(attach(entries, schemas, ["name"]), "arguments", F.when(is_call, content))
+    spelt = F.when(F.isnotnull("arguments"), canonical(content))
+    parsed = compute_once(parsed, {"schema": F.parse_json("schema"), "spelt": spelt})
     wrong = (
         F.when(~is_call, F.array())
-        .when(F.col("arguments").isNull(), F.lit(["arguments aren't JSON"]))
+        .when(F.col("spelt").isNull(), F.lit(["arguments aren't JSON"]))
+        .when(has_infinite_numbers(content, F.col("arguments")), F.lit(["number too large to check"]))
         .when(F.col("schema").isNull(), F.lit(["unknown tool"]))
         .otherwise(violations(F.col("arguments"), F.col("schema")))
     )
-    # A variant keeps its keys sorted, and these fields are in order too.
+    # These fields are in order, and the arguments come before them.
     fields = record(
-        arguments=F.col("arguments"),
-        content=F.when(F.col("arguments").isNull(), F.col("content")),
+        content=F.when(F.col("spelt").isNull(), content),
         depends_on=F.when(F.size("depends_on") > 0, F.col("depends_on")),
         id=F.when(is_call, F.col("call_id")),
         name=F.col("name"),
@@ -136,8 +164,9 @@ def _checked(entries: DataFrame, schemas: DataFrame) -> DataFrame:
         tool_call_id=F.when(is_result, F.col("call_id")),
         type=F.col("kind"),
     )
-    checked = parsed.withColumns({"json": F.to_json(fields, {"ignoreNullFields": "true"}), "wrong": wrong})
-    return checked.drop("content", "arguments", "schema")
+    opening = F.coalesce(F.concat(F.lit('{"arguments":'), "spelt", F.lit(",")), F.lit("{"))
+    text = F.concat(opening, F.substr(F.to_json(fields, {"ignoreNullFields": "true"}), F.lit(2)))
+    return parsed.withColumns({"json": text, "wrong": wrong}).drop("content", "arguments", "schema", "spelt")
 
 
 def _placed(checked: DataFrame, links: DataFrame, schedule: DataFrame) -> DataFrame:
@@ -163,7 +192,7 @@ def _placed(checked: DataFrame, links: DataFrame, schedule: DataFrame) -> DataFr
         *_DETAILS,
         F.concat(found, "wrong").alias("problems"),
         F.coalesce("at", "anchor.given_at").alias("at"),
-        F.zeroifnull("depth").alias("depth"),
+        F.zeroifnull("depth").cast("int").alias("depth"),
         "anchor",
     )
 
@@ -172,12 +201,14 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     """Turn ``MESSAGES`` into one row per entry, with its ``position`` from 0, its ``json`` and its ``problems``.
 
     A message of role ``tool`` is the result of the call that ``tool_call_id`` names in its conversation.
-    ``tools`` has the columns ``TOOLS``, where ``parameters`` is a JSON Schema. The JSON has sorted keys and no
-    white space; arguments that can't be parsed stay in it as ``content``.
+    ``tools`` has the columns ``TOOLS``, where ``parameters`` is a JSON Schema. The JSON has sorted keys, no
+    white space and one exact spelling per number. Arguments that can't be parsed, or repeat a key, stay in it as
+    ``content``. Numbers are checked by value, as decimals of 38 digits or else as doubles.
 
     Nothing is dropped, except the null text of a message that makes calls. The first call and the first result
     with an id own it, and repeats are marked. Null turns come last, ties are settled by a hash of the content,
-    and null is a conversation like any other. Of several schemas for one tool, the least counts.
+    and null is a conversation like any other. Of several schemas for one tool, the least counts. Texts of any
+    length stay whole, other columns are left out, and an empty table gives no rows.
     """
     with Scratch(messages.sparkSession) as scratch:
         entries = scratch.store(_entries(messages))

@@ -2,10 +2,13 @@
 
 import json
 import random
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from lintel.llm import tool_calls
+from lintel.llm.canonical_json import canonical
 from lintel.llm.json_schema import violations
 from lintel.llm.tool_calls import MESSAGES, TOOLS, link_tool_calls
 from lintel.sources.tables import local_table
@@ -102,6 +105,71 @@ def test_further_keywords_are_checked_or_reported(spark):
     assert {(schema, value): messages for schema, value, messages in found} == expected
 
 
+def plain_canonical(value) -> str:
+    if isinstance(value, dict):
+        keys = sorted(value, key=lambda key: key.encode("utf-16-be"))
+        return "{" + ",".join(f"{plain_canonical(key)}:{plain_canonical(value[key])}" for key in keys) + "}"
+    if isinstance(value, list):
+        return f"[{','.join(map(plain_canonical, value))}]"
+    if not isinstance(value, Decimal):
+        return json.dumps(value, ensure_ascii=False)
+    digits, mark, exponent = format(value, "f" if -7 < value.adjusted() < 21 else "e").partition("e")
+    return (digits.rstrip("0").rstrip(".") if "." in digits else digits) + mark + exponent if value else "0"
+
+
+def exactly(text: str):
+    return json.loads(text, parse_int=Decimal, parse_float=Decimal)
+
+
+def drawn_json(draw: random.Random, leaves: list[str], depth: int = 2) -> str:
+    kind = draw.randrange(4) if depth else 0
+    members = [drawn_json(draw, leaves, depth - 1) for _ in range(draw.randrange(3) * (kind > 1))]
+    pairs = (f"{json.dumps(key)} : {member}" for key, member in zip(draw.sample(["n1", "s", 'é":', "A"], 3), members))
+    return draw.choice(leaves) if kind < 2 else f"[ {', '.join(members)}]" if kind == 2 else f"{{{','.join(pairs)} }}"
+
+
+def test_canonical_json_equals_a_plain_serialiser(spark):
+    draw = random.Random(1)
+    parts = ["", "-"], ["0", "7", "100", "9" * 43], ["", ".0", ".50", ".00001"], ["", "", "e2", "E-5", "e+20", "e400"]
+    numbers = ["".join(map(draw.choice, parts)) for _ in range(300)]
+    others = ["true", "null", *map(json.dumps, ["1e2", "n5", '"n5"', "\\", "é\n", ""])]
+    texts = [*numbers, *(drawn_json(draw, numbers[:10] + others) for _ in range(300))]
+    found = local_table(spark, ({"text": text} for text in texts), "text string").withColumn("own", canonical("text"))
+    assert dict(found.collect()) == {text: plain_canonical(exactly(text)) for text in texts}
+
+
+def test_listed_and_unique_values_are_compared_by_value(spark):
+    draw, leaves = random.Random(2), ["100", "1e2", "100.0", '"100"', "0.00001", "1e-05", "0", "-0.0", "false"]
+    triples, expected = ([drawn_json(draw, leaves, 1) for _ in range(3)] for _ in range(300)), {}
+    for triple in triples:
+        (one, two, three), (a, b, c) = triple, (plain_canonical(exactly(text)) for text in triple)
+        expected[f'{{"enum": [{one}, {two}]}}', three] = c in (a, b)
+        expected[f'{{"const": {one}}}', two] = a == b
+        expected['{"uniqueItems": true}', f"[{one}, {two}, {three}]"] = len({a, b, c}) == 3
+    rows = spark.createDataFrame(list(expected), "schema string, value string")
+    found = rows.withColumn("found", violations(F.parse_json("value"), F.parse_json("schema"))).collect()
+    assert {(schema, value): not messages for schema, value, messages in found} == expected
+
+
+@pytest.mark.parametrize("allowed", ["true", "false"])
+def test_repeated_keys_and_huge_numbers_are_named_whatever_the_session_allows(spark, configure, allowed):
+    configure({"spark.sql.variant.allowDuplicateKeys": allowed})
+    texts = '{"city": "A", "stops": [{"days": 1, "days": 1}]}', '{"city": "a:b", "unit": 1e400}', '{"city": ":"}'
+    (rows,) = linked(spark, {1: [asking(0, *(call(None, arguments=text) for text in texts))]}).values()
+    assert [row["problems"][1:] for row in rows] == [["arguments aren't JSON"], ["number too large to check"], []]
+    assert rows[1]["json"].startswith('{"arguments":{"city":"a:b","unit":1e+400},"name"')
+
+
+def test_a_chain_of_a_thousand_calls_takes_a_dozen_passes(spark, monkeypatch):
+    passes, jump = [], tool_calls._jump
+    monkeypatch.setattr(tool_calls, "_jump", lambda *tables: passes.append(1) or jump(*tables))
+    chain = [asking(-no, call(f"c{no}", *[f"c{no - 1}"][:no])) for no in range(1000)]
+    ladder = [asking(-no, call(f"c{no}", *[f"c{no - 1}", f"c{no - 2}"][:no])) for no in range(40)]
+    for rows in linked(spark, {1: chain, 2: ladder}).values():
+        assert [(row["call_id"], row["depth"]) for row in rows] == [(f"c{no}", no) for no in range(len(rows))]
+    assert len(passes) <= 12
+
+
 @pytest.fixture(scope="module")
 def transcripts(spark) -> dict[int, list[dict]]:
     spaced = '{ "stops": [ {"z": 1.50, "days": 2} ], "city": "\\u00c5re" }'
