@@ -46,7 +46,8 @@ def pack(
 
     Pieces of one length fill their places in a fixed pseudo-random order of the ``identity`` columns. Repeated
     rows each get a place. A length that is null or not between 1 and ``capacity`` can't be packed: such a row
-    stays, with nulls. ``plan_layouts`` explains ``groups``.
+    stays, with nulls. Other columns pass through whatever their names, and an empty table stays empty.
+    ``plan_layouts`` explains ``groups``.
     """
     length = F.when(F.col("length").between(1, capacity), F.col("length")).cast("long")
     rows = wrap(materialize(pieces), length.alias("length"), F.struct(*identity).alias("identity"))

@@ -15,14 +15,16 @@ from lintel.llm.texts import flatten, portions
 _GROUP_BYTES, _WORDS_PER_RUN, _RUNS_AT_ONCE = 32 << 20, 128, 32
 
 
-def _safe_cuts(data: np.ndarray) -> np.ndarray:
+def _safe_cuts(data: np.ndarray, special_starts: bytes) -> np.ndarray:
     """Whether each place is one that no token of a byte-level tokenizer spans, whatever stands around it.
 
-    Those are white space after a visible ASCII character, and a space before one.
+    Those are white space after a visible ASCII character, and a space before one that can't begin a special token.
     """
     visible, space = data - ord("!") < 94, data == ord(" ")
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-1] = visible[:-1] & (space[1:] | (data[1:] == ord("\n")))
+    for byte in special_starts:
+        visible &= data != byte
     cut[:-2] |= space[:-1] & visible[1:]
     return cut
 
@@ -32,21 +34,27 @@ def _strings(data: np.ndarray, bounds: np.ndarray) -> pa.StringArray:
 
 
 class Encoder:
-    """A ``tokenizers`` definition, applied without special tokens. Their strings in a text are ordinary text."""
+    """A ``tokenizers`` definition that adds no special tokens.
 
-    def __init__(self, definition: str):
+    The string of one in a text becomes that token, or ordinary text with ``escape_special``.
+    """
+
+    def __init__(self, definition: str, escape_special: bool = False):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = escape_special
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         parts = json.loads(definition)
+        added = parts["added_tokens"]
         byte_level = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
         self.splits_at_words = (
             byte_level.items() <= (parts["pre_tokenizer"] or {}).items()
             and not parts["normalizer"]
             and not parts["model"].get("end_of_word_suffix")
-            and all(token["special"] for token in parts["added_tokens"])
+            and all(token["special"] and len(token["content"].split()) == 1 for token in added)
+            and not any(token[flag] for token in added for flag in ("lstrip", "rstrip"))
         )
+        self.special_starts = bytes({token["content"].encode()[0] for token in added})
         vocabulary = self.tokenizer.get_vocab()
         self.token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
 
@@ -67,7 +75,7 @@ class Encoder:
     def _encode_words(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """Their ids and bounds. The tokenizer pays for each string, so words stay joined where that is safe."""
         data, bounds = flatten(words)
-        apart = ~_safe_cuts(data)[bounds]
+        apart = ~_safe_cuts(data, self.special_starts)[bounds]
         apart[::_WORDS_PER_RUN] = True
         runs = _strings(data, bounds[apart]).to_pylist()
         groups = (runs[at : at + _RUNS_AT_ONCE] for at in range(0, len(runs) + 1, _RUNS_AT_ONCE))
@@ -79,7 +87,7 @@ class Encoder:
         words, word_bounds = [], []
         for part in portions(column):
             data, bounds = flatten(column[part])
-            cuts = _safe_cuts(data)
+            cuts = _safe_cuts(data, self.special_starts)
             cuts[bounds] = True
             starts = np.flatnonzero(cuts)
             words.append(_strings(data, starts))
@@ -112,12 +120,15 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, capacity: in
     )
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int, escape_special: bool = False
+) -> DataFrame:
     """Encode each ``text``, add ``end_id``, and cut what is longer than ``capacity``; the odd part comes first.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids``, as little-endian 32-bit numbers.
     A null or empty text is the end id alone. Each row counts, whether its id is repeated or null. Bytes that
-    aren't UTF-8 become U+FFFD. The tokenizer's file is read here and sent to the executors.
+    aren't UTF-8 become U+FFFD. Texts of any length are encoded whole, other columns are left out, and an empty table
+    gives no pieces. The tokenizer's file is read here and sent to the executors; see ``Encoder`` for special tokens.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -125,7 +136,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for batch in batches:
-            encoder, done = encoder or Encoder(definition.value), 0
+            encoder, done = encoder or Encoder(definition.value, escape_special), 0
             for ids, bounds in encoder.encode(batch["text"]):
                 yield _pieces(batch["doc_id"][done:], ids, bounds, capacity, end_id)
                 done += len(bounds) - 1

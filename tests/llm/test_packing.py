@@ -4,6 +4,8 @@ import os
 import random
 import zlib
 from collections import Counter
+from functools import cache
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +23,7 @@ from lintel.sources.tables import local_table
 from tests.llm.support import ODD_TEXTS, documents, has_own_columns, prose, with_clashing_columns
 from tests.support import grouped, load, rows_of
 
-FRAGMENTS = ["  ", "The", "'s", *" \n\r\t\xa0\u2003\x1c'aé語1.\x7f"]
+FRAGMENTS = ["  ", "The", "<|endoftext|>", "'s", *" \n\r\t\xa0\u2003\x1c'aé語1.\x7f"]
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
@@ -30,7 +32,6 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
 
 def plain_ids(texts: list[str | None]) -> list[list[int]]:
     tokenizer = Tokenizer.from_file(tokenizer_file())
-    tokenizer.encode_special_tokens = True
     return [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for text in texts]
 
 
@@ -58,6 +59,12 @@ def test_encoding_by_words_gives_the_ids_of_whole_texts(encoder, texts):
     assert [ids.tolist() for ids in found] == expected
 
 
+def test_a_special_tokens_string_is_that_token_unless_it_is_escaped():
+    definition, text = Path(tokenizer_file()).read_text(encoding="utf-8"), pa.array(["a <|endoftext|> b"])
+    ((plain, _),), ((escaped, _),) = (Encoder(definition, escape).encode(text) for escape in (False, True))
+    assert plain.tolist() == [64, 220, 50256, 275] and 50256 not in escaped
+
+
 def planned_sequences(counts: np.ndarray, **options) -> int:
     layouts, placed = plan_layouts(counts, **options), Counter()
     for layout in layouts:
@@ -74,6 +81,18 @@ def test_every_piece_is_planned_once(counts, groups):
     planned_sequences(np.array([0, *counts]), groups=groups)
 
 
+@settings(deadline=None, database=None, derandomize=True, max_examples=40)
+@given(st.dictionaries(st.integers(2, 20), st.integers(1, 4), min_size=1, max_size=4))
+def test_plans_are_within_one_sequence_of_an_exhaustive_search(pieces):
+    @cache
+    def fewest(left: tuple[int, ...]) -> int:
+        fillings = (taken for taken in product(*(range(n + 1) for n in left)) if 0 < np.dot(taken, list(pieces)) <= 20)
+        return min((1 + fewest(tuple(np.subtract(left, taken))) for taken in fillings), default=0)
+
+    counts = np.bincount(list(pieces), list(pieces.values()), 21).astype(np.int64)
+    assert 0 <= planned_sequences(counts) - fewest(tuple(pieces.values())) <= 1
+
+
 def test_configurations_beat_best_fit_where_it_is_known_to_be_poor():
     counts = np.zeros(101, np.int64)
     counts[[51, 27, 26, 23]] = 6000, 6000, 6000, 12_000
