@@ -88,6 +88,18 @@ def fit_url_model(labelled: DataFrame, max_labelled: int = 5_000, l2: float = 1e
     return UrlModel(float(weights[-1]), np.bincount(used, weights[:-1], _FEATURES).astype(np.float32))
 
 
+def held_out_accuracy(labelled: DataFrame, every: int = 4) -> float | None:
+    """How well a model does on hosts that it never saw: one in ``every``, by a hash. None without such hosts.
+
+    That is the mean over both labels of the share of their URLs that it judges right.
+    """
+    is_held_out = F.pmod(F.xxhash64(_host(F.col("url"))), F.lit(every)) == 0
+    usable = labelled.select("url", F.col("label").cast("int")).dropna().where(F.col("label").isin(0, 1))
+    judged = judge_urls(usable.where(is_held_out), fit_url_model(usable.where(~is_held_out)))
+    is_right = (F.col("verdict") == BLOCK) == (F.col("label") == 1)
+    return judged.groupBy("label").agg(F.avg(is_right.cast("int")).alias("share")).agg(F.avg("share")).first()[0]
+
+
 def _fitting_rule(rules: Sequence[Rule]) -> Column:
     host, path = F.concat(F.lit("."), "host"), F.col("path")
     ranked = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), -len(rule.host), rule.verdict != BLOCK))
@@ -106,7 +118,8 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), th
 
     The longest rule that fits decides; of equally long ones that with the longer host, and then one that blocks.
     Without a rule, a score above ``threshold`` blocks. A URL that is null or has no ``://`` has an empty host
-    and path, and is scored like any other. Nothing is shuffled.
+    and path, and is scored like any other. URLs of any length are scored whole, every row keeps its other columns,
+    and an empty table stays empty. Nothing is shuffled.
     """
     score = text_function(model.block_probability, "double")("host", "path")
     parts = wrap(pages, _host(F.col("url")), _path(F.col("url")))

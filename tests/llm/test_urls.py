@@ -1,11 +1,12 @@
 """URL parts, rules and held-out accuracy. All addresses are made up for the tests."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from lintel.llm.urls import ALLOW, BLOCK, Rule, fit_url_model, judge_urls
+from lintel.llm.urls import ALLOW, BLOCK, Rule, fit_url_model, held_out_accuracy, judge_urls
 from lintel.sources.tables import local_table
 from tests.llm.support import has_own_columns, prose, with_clashing_columns
 from tests.support import rows_of
@@ -63,3 +64,26 @@ def test_unseen_hosts_are_judged_by_their_n_grams(spark):
     rows = rows_of(judge_urls(local_table(spark, held_out, LABELLED), model))
     for label, verdict in enumerate((ALLOW, BLOCK)):
         assert np.mean([row["verdict"] == verdict for row in rows if row["label"] == label]) > 0.98
+    assert held_out_accuracy(local_table(spark, train, LABELLED)) > 0.98
+
+
+def test_scores_are_those_of_a_plain_logistic_regression_on_n_grams(spark):
+    examples = {("bet.test", "/win/1"): 1, ("betbet.test", "/"): 1, ("news.test", "/win"): 0, ("news.test", "/a/1"): 0}
+    examples |= {("maps.test", "/a"): 0, ("unseen.bet", "/win/a"): None}
+    rows = [Counter() for _ in examples]
+    for features, parts in zip(rows, examples):
+        for field, text in enumerate(f"^{part}$" for part in parts):
+            for gram in (text[at : at + size] for size in (3, 4, 5) for at in range(len(text) - size + 1)):
+                features[field, gram] += (3 * len(text)) ** -0.5
+    values = np.array([[*(row[name] for name in sum(rows, Counter())), 1] for row in rows])
+    known, labels, l2 = values[:-1], np.array(list(examples.values())[:-1]), 0.02
+    importance, weights = 0.5 / np.bincount(labels)[labels], np.zeros(values.shape[1])
+    penalty = np.diag([l2] * (len(weights) - 1) + [0])
+    for _ in range(20):
+        fitted = 1 / (1 + np.exp(-known @ weights))
+        curvature = known.T * importance * fitted * (1 - fitted) @ known + penalty
+        weights -= np.linalg.solve(curvature, importance * (fitted - labels) @ known + penalty @ weights)
+
+    table = local_table(spark, ({"url": f"x://{h}{p}", "label": label} for (h, p), label in examples.items()), LABELLED)
+    scores = [row["block_score"] for row in rows_of(judge_urls(table, fit_url_model(table, l2=l2)))]
+    assert scores == pytest.approx(1 / (1 + np.exp(-values @ weights)), abs=1e-3)
