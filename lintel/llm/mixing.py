@@ -5,6 +5,7 @@ to domain ``d``. The rates minimize the squared gaps between these totals and th
 domain's supply, within ``0 <= r <= max_rate``.
 """
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
@@ -18,6 +19,8 @@ from lintel.llm.domains import DomainClassifier
 from lintel.llm.frames import unwrap, wrap
 from lintel.session import Scratch, materialize
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -51,6 +54,7 @@ class Rates:
     start: float
     max_rate: float
     steps: tuple[tuple[float, ...], ...] = ()
+    converged: bool = True
 
     def of(self, posterior: Column) -> Column:
         def advance(rate: Column, step: Column) -> Column:
@@ -73,7 +77,7 @@ def fit_rates(members: DataFrame, domains: tuple[str, ...], mixture: Mixture) ->
 
     With each document's gradient divided by its tokens, the curvature is at most 1, so the step size is 1.
     The descent ends when no domain's total moves by more than ``tolerance`` of the corpus. Targets that can't
-    be met are approached as closely as possible.
+    be met are approached as closely as possible. Rates that still move after ``max_steps`` aren't ``converged``.
     """
 
     def totals(rates: Rates) -> np.ndarray:
@@ -92,8 +96,9 @@ def fit_rates(members: DataFrame, domains: tuple[str, ...], mixture: Mixture) ->
         rates = replace(rates, steps=(*rates.steps, tuple(step.tolist())))
         before, reached = reached, totals(rates)
         if np.abs(reached - before).max() <= mixture.tolerance * supply.sum():
-            break
-    return rates
+            return rates
+    log.warning("The rates of %s haven't converged after %d steps.", mixture.weights, mixture.max_steps)
+    return replace(rates, converged=False)
 
 
 def _with_copies(members: DataFrame, rates: Rates, seed: int) -> DataFrame:
@@ -106,6 +111,7 @@ def plan_mixture(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture
 
     ``copies`` is the rate, rounded up or down by a hash of the id; rows with equal or null ids draw alike.
     Texts without words add no tokens and take the priors. Only the classifier's domains share the tokens.
+    Texts of any length are classified whole, other columns are left out, and an empty table gives no rows.
     """
     members = materialize(_members(docs, classifier, mixture).drop("_row"))
     return _with_copies(members, fit_rates(members, classifier.domains, mixture), mixture.seed)

@@ -31,6 +31,7 @@ def near_duplicate_classes(
     Every link is confirmed on the full sets. A pair exactly at the threshold is overlooked with a probability
     of at most ``max_miss``, and closer pairs far more rarely. Texts that are null or have no word are linked to
     nothing. Every row is a document, even if its id is repeated or null, and each class keeps only its first.
+    Texts of any length are compared whole, other columns are left out, and an empty table gives no rows.
     """
     rows, bands = with_unique_ids(docs), Bands.tuned(similarity, sketch_size, max_miss)
     with Scratch(docs.sparkSession) as scratch:

@@ -184,7 +184,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, search: Search =
 
     Rows without an id take no part, nor do vectors that are null, zero, or hold a null or non-finite value.
     Short vectors are padded with zeros. A repeated id is found once, with its best score, and asks once, with
-    its least vector.
+    its least vector. Other columns are ignored, and without queries or without vectors there are no rows.
     """
     with Scratch(vectors.sparkSession) as scratch:
         vectors, queries, count = _usable(vectors), scratch.store(_distinct_queries(queries)), search.neighbours

@@ -36,7 +36,8 @@ def fit_quality(
 def with_quality(docs: DataFrame, model: FlatTrees) -> DataFrame:
     """Add or replace ``score``, the probability that the row's whole ``text`` is good. Nothing is shuffled.
 
-    A null text scores like an empty one. A model that saw no labels gives 0.5.
+    A null text scores like an empty one. A model that saw no labels gives 0.5. Repeated rows score alike, other
+    columns pass through whatever their names, and an empty table stays empty.
     """
     return unwrap(_scored(docs, model), score=F.col("score"))
 

@@ -72,7 +72,8 @@ def cut_repeats(docs: DataFrame, min_words: int = 50, similarity: Similarity = S
 
     Adds or replaces ``removed``: the spans that were cut, in words of the original text from 0, ends excluded.
     All other texts, null and empty ones among them, stay byte for byte. A text that is cut whole becomes empty.
-    Every row is a document, even if its id is repeated; rows without an id come last.
+    Every row is a document, even if its id is repeated; rows without an id come last. Texts of any length are
+    searched whole, other columns pass through whatever their names, and an empty table stays empty.
     """
     spark, rows = docs.sparkSession, with_unique_ids(docs)
     texts = rows.select(F.col("id").alias("doc_id"), "text")

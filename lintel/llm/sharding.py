@@ -45,7 +45,8 @@ def assign_shards(
     """Add or replace ``shard``, and ``slot``: the row's place in its shard, without gaps from 0.
 
     Rows with equal keys share a shard. Slots follow a hash of the ``identity`` columns, so a shard reads as
-    shuffled and its rows keep their order when shards are added. Repeated rows get consecutive slots.
+    shuffled and its rows keep their order when shards are added. Repeated rows get consecutive slots. Other columns
+    pass through whatever their names or lengths, and an empty table stays empty.
     """
     keyed = wrap(rows, shard_of(rows, key, shards).alias("shard"), F.struct(*identity).alias("identity"))
     slotted = with_slot(keyed, "shard", ["identity"], rows.count())
@@ -53,12 +54,15 @@ def assign_shards(
 
 
 def moved_rows(rows: DataFrame, shards: int, new_shards: int, key: str = "doc_id") -> DataFrame:
-    """The rows that another number of shards moves, with their ``shard`` and ``new_shard``."""
+    """The rows that another number of shards moves. ``shard`` and ``new_shard`` are added or replaced."""
     old, new = shard_of(rows, key, shards), shard_of(rows, key, new_shards)
     return rows.withColumns({"shard": old, "new_shard": new}).where("shard != new_shard")
 
 
 def write_shards(rows: DataFrame, path: str, shards: int, key: str = "doc_id") -> None:
-    """Write a new folder with one Parquet partition per shard. A large shard is written by many tasks."""
+    """Write a new folder with one Parquet partition per shard. A large shard is written by many tasks.
+
+    The partition column replaces any ``shard`` of the rows' own. An empty table gives a folder without partitions.
+    """
     sharded = rows.withColumn("shard", shard_of(rows, key, shards))
     sharded.hint("rebalance", "shard").write.partitionBy("shard").parquet(path)

@@ -37,6 +37,32 @@ def test_rates_stay_within_bounds_when_targets_cannot_be_met(spark):
     assert fitted(spark, np.array([800, 100, 100]), np.eye(3), mixture) == pytest.approx([0.625, 3, 0])
 
 
+def test_a_descent_that_is_cut_short_says_so(spark, caplog):
+    rows = [{"n_tokens": 1, "posterior": [share, 1 - share]} for share in (0.4, 0.6)]
+    members = local_table(spark, rows, "n_tokens long, posterior array<double>")
+    assert not fit_rates(members, ("a", "b"), Mixture({"a": 11, "b": 9}, max_steps=2)).converged
+    assert "haven't converged" in caplog.text
+
+
+def test_posteriors_are_those_of_plain_naive_bayes_for_texts_of_any_length(spark):
+    labelled, texts = {"a": ["x x y", "x z"], "b": ["y y y w"]}, ["x", "y w unseen", "", "x y " * 300_000]
+    train = documents(spark, [{"text": text, "lang": name} for name, own in labelled.items() for text in own])
+    classifier = fit_domains(train, train.select("doc_id", F.col("lang").alias("label")), list(labelled))
+    counts = [Counter(" ".join(own).split()) for own in labelled.values()]
+    overall = sum(counts, Counter())
+
+    def posterior(words: Counter) -> np.ndarray:
+        scores = np.log([len(own) + 1 for own in labelled.values()])
+        for word, n in words.items():
+            shared = (overall[word] + 1) / (overall.total() + 2**16)
+            likelihoods = [0.9 * own[word] / own.total() + 0.1 * shared for own in counts]
+            scores += n * np.log(likelihoods) / words.total() ** 0.5
+        return np.exp(scores - np.logaddexp.reduce(scores))
+
+    for text, found in documents(spark, texts).select("text", classifier.membership("text")["posterior"]).collect():
+        assert found == pytest.approx(posterior(Counter(text.split())), abs=1e-5)
+
+
 def test_without_a_size_the_scarcest_domain_is_used_up(spark):
     mixture = Mixture({"large": 3, "scarce": 1}, size=None, max_rate=1)
     assert fitted(spark, np.array([900, 100]), np.eye(2), mixture) == pytest.approx([1 / 3, 1])

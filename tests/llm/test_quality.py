@@ -1,18 +1,24 @@
 """The quality classifier: held-out accuracy, and what may not affect a score."""
 
 import random
+import string
 import zlib
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from lintel.llm import jobs
 from lintel.llm.boosting import Boosting, fit_trees, sigmoid
 from lintel.llm.quality import fit_quality, keep_good, with_quality
+from lintel.llm.statistics import profile
 from lintel.llm.tables import read_corpus
+from lintel.llm.texts import Texts
 from lintel.sources.tables import local_table
-from tests.llm.support import ODD_TEXTS, documents, has_own_columns, prose, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, documents, has_own_columns, prose, with_clashing_columns, words_of
+from tests.llm.test_quality_rules import counts_of
 from tests.support import assert_rows, load, rows_of
 
 LABELS = "doc_id long, label int"
@@ -33,6 +39,47 @@ def test_boosted_trees_learn_an_interaction_and_walk_like_plain_trees():
     assert model.probability(values[:50]) == pytest.approx(walked)
 
 
+def test_a_split_is_the_best_of_all_features_and_thresholds():
+    draw = np.random.default_rng(2)
+    values = draw.normal(size=(80, 4))
+    labels = (values[:, 2] + draw.normal(size=80) > 0).astype(int)
+    model = fit_trees(values, labels, Boosting(trees=1, depth=1, feature_share=1.0))
+    start = sigmoid(model.base)
+
+    def fit_of(feature: int, threshold: float) -> float:
+        sides = (labels[(values[:, feature] > threshold) == side] for side in (False, True))
+        return sum((start - side).sum() ** 2 / (len(side) * start * (1 - start) + 1) for side in sides)
+
+    best = max(fit_of(feature, threshold) for feature in range(4) for threshold in values[:, feature])
+    assert fit_of(model.features[0, 1], model.thresholds[0, 1]) == pytest.approx(best)
+
+
+def test_statistics_equal_plain_counts():
+    texts = [*ODD_TEXTS, "Go! go, GO! (12) a b c d e f g h a b c d e f g h"]
+    for text, found in zip(texts, pa.table(profile(Texts(pa.array(texts)))).to_pylist()):
+        words, counts = [word.encode() for word in words_of(text)], counts_of(text)
+        data, marks = b"".join(words), string.punctuation.encode()
+        n_lines = sum(bool(words_of(line)) for line in (text or "").split("\n")) or 1
+        of_words = {
+            "tiny_word": sum(len(word) == 1 for word in words),
+            "short_word": sum(len(word) in (2, 3) for word in words),
+            "mark_first": sum(word[0] in marks for word in words),
+            "mark_last": sum(word[-1] in marks for word in words),
+            "distinct_word": len(set(words)),
+            "top_word": max(Counter(words).values(), default=0),
+            "repeat_word": counts["n_repeat_words"],
+        }
+        of_bytes = {"lower_case": string.ascii_lowercase, "upper_case": string.ascii_uppercase, "digit": string.digits}
+        of_bytes |= {"symbol": "#*$%&|<>", "pause": ".,;:", "exclamation": "!?", "punctuation": string.punctuation}
+        of_bytes["non_ascii"] = "".join(map(chr, range(128, 256)))
+        expected = {f"{name}_share": n / (len(words) or 1) for name, n in of_words.items()}
+        for name, members in of_bytes.items():
+            expected[f"{name}_share"] = sum(chr(byte) in members for byte in data) / (len(data) or 1)
+        expected |= {"words": len(words), "longest_word": max(map(len, words), default=0)}
+        expected |= {"words_per_line": len(words) / n_lines, "repeated_line_share": counts["n_dup_lines"] / n_lines}
+        assert found == pytest.approx(expected | {"mean_word_size": len(data) / (len(words) or 1)})
+
+
 def test_held_out_labels_are_predicted_and_never_learnt(spark, sample_dir, tmp_path):
     scores = {row["doc_id"]: row for row in rows_of(jobs.quality_scores(spark, sample_dir))}
     labels = [row for row in load(sample_dir, "labels") if row["quality"] is not None]

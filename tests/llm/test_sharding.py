@@ -67,3 +67,13 @@ def test_written_shards_and_the_rows_that_move(spark, out):
     written = spark.read.parquet(out)
     assert_rows(written, docs)
     assert_rows(moved_rows(docs, 4, 5), written.where("shard = 4").select("doc_id", F.lit(4).alias("new_shard")))
+
+
+def test_a_stale_shard_column_is_replaced_and_an_empty_table_moves_nothing(spark, tmp_path):
+    rows = spark.range(50).toDF("doc_id").withColumn("shard", F.lit("stale"))
+    moved = [{"doc_id": key, "shard": plain_jump(key, 2)} for key in range(50) if plain_jump(key, 3) == 2]
+    assert_rows(moved_rows(rows, 2, 3), moved)
+    assert moved_rows(rows.limit(0), 2, 3).isEmpty()
+    for name, table, n_folders in (("full", rows, 2), ("empty", rows.limit(0), 0)):
+        write_shards(table, str(tmp_path / name), 2)
+        assert len(list((tmp_path / name).glob("shard=[01]"))) == n_folders
