@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lintel.operators.ordering import with_earlier
-from lintel.session import materialize
+from lintel.session import Scratch, materialize
 
 
 def wrap(rows: DataFrame, *columns: Column | str) -> DataFrame:
@@ -33,6 +33,18 @@ def look_up(rows: DataFrame, details: DataFrame, key: str, how: str = "inner") -
     return rows.join(details, "_complement", how).drop("_complement")
 
 
+def text_key() -> Column:
+    return F.xxhash64("text").alias("text_key")
+
+
+def distinct_texts(docs: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each ``text`` once, with its ``text_key``. Repeated keys are found first, without moving any text."""
+    texts = docs.select(text_key(), "text")
+    repeated = scratch.store(texts.groupBy("text_key").count().where("count > 1").select("text_key"))
+    singles, copies = (look_up(texts, repeated, "text_key", how) for how in ("left_anti", "left_semi"))
+    return singles.union(copies.distinct())
+
+
 def with_unique_ids(docs: DataFrame) -> DataFrame:
     """The wrapped rows, with their ``text`` and a unique ``id`` that rises with ``doc_id``.
 

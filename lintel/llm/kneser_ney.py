@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lintel.functions.arrays import bounds_of, encode, mix, ranges, sum_parts
-from lintel.llm.frames import look_up
+from lintel.llm.frames import distinct_texts, look_up
 from lintel.llm.texts import LOW_BYTES, eight_bytes, flatten, map_texts, portions
 from lintel.operators.joins import union_all
 from lintel.session import Scratch, materialize
@@ -156,7 +156,7 @@ def _adjusted_counts(docs: DataFrame, order: int, scratch: Scratch) -> DataFrame
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (pa.record_batch(list(_count_grams(batch["text"], order)), ["gram", "n"]) for batch in batches)
 
-    partial = docs.select("text").mapInArrow(count, "gram long, n long")
+    partial = distinct_texts(docs, scratch).select("text").mapInArrow(count, "gram long, n long")
     levels = [scratch.store(partial.groupBy("gram").agg(F.sum("n").alias("n")))]
     for _ in range(order - 1):
         levels.append(levels[-1].groupBy(F.shiftright("gram", 8).alias("gram")).agg(F.count("n").alias("n")))
@@ -199,7 +199,8 @@ def _entries(weights: DataFrame, order: int) -> DataFrame:
 def fit_language_model(docs: DataFrame, order: int = 4) -> LanguageModel:
     """Count every n-gram of every ``text``, and smooth the counts, all in Spark.
 
-    Null texts count as empty and repeated rows count each time. Without rows, all bytes are equally likely.
+    Null texts count as empty. Equal texts count once, so that copies don't make a text more predictable than others.
+    Without rows, all bytes are equally likely.
     """
     if not 1 <= order <= 7:
         raise ValueError("The order must be between 1 and 7.")

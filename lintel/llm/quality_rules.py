@@ -7,18 +7,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lintel.functions.columns import named
-from lintel.llm.frames import look_up
+from lintel.llm.frames import look_up, text_key
 from lintel.llm.kneser_ney import HashArrays, LanguageModel
 from lintel.llm.statistics import base_counts
 from lintel.llm.texts import Texts
-from lintel.llm.word_model import text_key, word_log_perplexities
+from lintel.llm.word_model import WordBlocks, WordModel
 from lintel.operators.joins import attach
 from lintel.session import Scratch, materialize
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _UNITS = ("byte", "word", "unigram")
-# Below this median gain, the word model has learnt too little of a language's word order to judge by it.
-_MIN_MEDIAN_GAIN = 0.5
 
 
 @dataclass(frozen=True)
@@ -27,12 +25,10 @@ class Rules:
 
     It reaches ``band_iqrs`` interquartile ranges to either side, and at least ``min_band_share`` of the median.
     A text shorter than the median has a noisier mean, so its band is wider by the root of the ratio of lengths.
-    In a language of few texts, one copy of a text makes it much more predictable. There the least reach is the
-    share that two texts have of the language.
 
     A text's order gain is how far its log perplexity falls when the model of ``word_order``-grams sees the words
     before each word. Word salad gains about nothing. A text needs ``min_gain_share`` of its language's median
-    gain, and a shorter text less, by the same root.
+    gain, a shorter text less by the same root, or else a gain within ``max_gain_gap`` of that median.
     """
 
     min_words: int = 20
@@ -41,6 +37,7 @@ class Rules:
     min_band_share: float = 0.01
     word_order: int = 3
     min_gain_share: float = 0.1
+    max_gain_gap: float = 0.5
 
 
 def _measure(batch: pa.RecordBatch, model: HashArrays) -> dict:
@@ -67,34 +64,39 @@ def _quartiles(measured: DataFrame) -> DataFrame:
     histograms = rounded.unpivot("lang", list(values), "measure", "value").groupBy("lang", "measure", "value").count()
     by_measure = {name: F.when(F.col("measure") == name, F.col("value")) for name in values}
     quartiles = {f"{name}s": F.percentile(v, [0.25, 0.5, 0.75], F.col("count")) for name, v in by_measure.items()}
-    n_texts = F.sum(F.when(F.col("measure") == "length", F.col("count")))
-    return histograms.groupBy("lang").agg(*named(quartiles), n_texts.alias("n_texts"))
+    return histograms.groupBy("lang").agg(*named(quartiles))
 
 
-def judge_documents(docs: DataFrame, model: LanguageModel, rules: Rules = Rules()) -> DataFrame:
+def judge_documents(
+    docs: DataFrame, model: LanguageModel, rules: Rules = Rules(), words: WordModel | None = None
+) -> DataFrame:
     """One row per row of ``docs``, with its counts, its log perplexities and their bands, and ``kept``.
 
     A text that is too short or repeats itself has ``base_failed``; null and empty texts do. The others set
     the bands of their ``lang``, null being a language like any other, and are kept if they lie within them.
     Shouting and templates are too predictable per byte; strewn symbols are too surprising per word.
-    Beside ``model``, a model of the words of ``docs`` finds an odd vocabulary by its ``unigram`` perplexity, and
-    word salad by its ``order_gain``. Only too little gain counts against a text, since near copies gain the most.
+    Beside the byte ``model``, a model of words finds an odd vocabulary by its ``unigram`` perplexity, and word
+    salad by its ``order_gain``. Only too little gain counts against a text, since near copies gain the most. That
+    model is counted from ``docs``, unless ``words`` brings one from another corpus.
+
+    Texts of any length are scored whole, and repeated rows alike. Other columns are left out, and an empty table
+    gives no rows.
     """
     counts = ", ".join(f"{name} long" for name in _COUNTS)
     schema = f"doc_id long, lang string, text_key long, {counts}, n_bytes long, surprisal double"
     measured = model.map_texts(docs.select(F.col("doc_id").cast("long"), "lang", text_key(), "text"), _measure, schema)
     with Scratch(docs.sparkSession) as scratch:
-        by_words = materialize(word_log_perplexities(docs, scratch, rules.word_order))
+        texts = WordBlocks.of(docs, scratch)
+        by_words = (words or WordModel.fit(texts, rules.word_order)).log_perplexities(texts, are_own=words is None)
     measured = look_up(measured, by_words, "text_key").withColumn("order_gain", F.col("unigram") - F.col("ngram"))
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     measured = measured.withColumn("base_failed", (F.col("n_words") < max(rules.min_words, 1)) | repetitive)
 
     widening = F.sqrt(F.greatest(F.try_divide(F.col("lengths")[1], "n_words"), F.lit(1)))
-    least_share = F.greatest(F.lit(rules.min_band_share), 2 / F.col("n_texts"))
     kept, details = ~F.col("base_failed"), []
     for unit in _UNITS:
         lower, median, upper = (F.col(f"{unit}s")[place] for place in range(3))
-        reach = widening * F.greatest(rules.band_iqrs * (upper - lower), least_share * median)
+        reach = widening * F.greatest(rules.band_iqrs * (upper - lower), rules.min_band_share * median)
         kept &= _log_perplexity(unit).between(median - reach, median + reach)
         details += [
             _log_perplexity(unit).alias(f"{unit}_log_perplexity"),
@@ -102,8 +104,8 @@ def judge_documents(docs: DataFrame, model: LanguageModel, rules: Rules = Rules(
             (median + reach).alias(f"{unit}_band_high"),
         ]
     median_gain = F.col("gains")[1]
-    least_gain = F.when(median_gain >= _MIN_MEDIAN_GAIN, rules.min_gain_share * median_gain / widening)
-    kept &= least_gain.isNull() | (F.col("order_gain") >= least_gain)
+    least_gain = F.least(rules.min_gain_share * median_gain / widening, median_gain - rules.max_gain_gap)
+    kept &= F.col("order_gain") >= least_gain
     details += [F.col("ngram").alias("ngram_log_perplexity"), "order_gain", least_gain.alias("order_gain_low")]
     banded = attach(measured, materialize(_quartiles(measured.where("NOT base_failed"))), ["lang"])
     return banded.select("doc_id", *_COUNTS, "base_failed", kept.alias("kept"), *details)

@@ -1,104 +1,343 @@
-"""An interpolated, modified Kneser-Ney model of the hashed word n-grams of a corpus, which scores that corpus.
+"""An interpolated, modified Kneser-Ney model of the word n-grams of a corpus, stored in sorted hash arrays.
 
-Most word n-grams occur once, so a model that has seen a text knows it by heart, however its words are ordered.
-Each n-gram is therefore scored with its own count left out. A text counts each of its n-grams once, and equal
-texts count as one, so that no text vouches for itself by repetition.
+Most word n-grams occur once, so a model that has seen a text knows it by heart, however its words are ordered. The
+corpus's own texts are therefore scored with each n-gram's own count left out. A text counts each of its n-grams
+once, and equal texts count as one, so that no text vouches for itself by repetition.
 
-The counts grow with the corpus. They stay in tables that Spark joins, and no n-gram is pruned.
+The model grows with the corpus. It is a table of shards, each a sorted array of prints with their counts, which
+tasks ask by shuffles. What occurs once takes part in all totals but isn't listed: in a text of the corpus, whatever
+isn't listed has a count of one, so the scores are exact. Words are hashed into 2^32 classes.
+
+Texts are stored once as blocks of word numbers. N-grams take *turns* by their last word but one, which they share
+with their context and their suffix, so that only a turn's share of them is in a shuffle at any time.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import asdict, dataclass, replace
+from functools import partial, reduce
+from itertools import groupby
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lintel.functions.arrays import bounds_of, encode, mix, owners, ranges
-from lintel.functions.columns import named
-from lintel.llm.frames import look_up
+from lintel.functions.arrays import bounds_of, encode, mix, owners, ranges, run_bounds
+from lintel.llm.frames import distinct_texts
 from lintel.llm.kneser_ney import estimate_discounts
-from lintel.llm.texts import Texts, map_texts, run_hasher
-from lintel.session import Scratch
+from lintel.llm.parcels import (
+    PACKED,
+    SHARD_BITS,
+    by_shard,
+    gaps,
+    map_groups,
+    map_rows,
+    pack,
+    sort_hashes,
+    unpack,
+    unpack_narrow,
+)
+from lintel.llm.texts import Texts, portions
+from lintel.operators.joins import union_all
+from lintel.session import Scratch, materialize
+from lintel.sources.files import read_document, write_document
 
 # These hashes mark the ends of a text. 0 is taken: it is the hash of the word U+0000.
 _BEGIN, _END = 1, 2
+# A block holds about this much text, and a shard of a turn the n-grams of about this much.
+_BLOCK_BYTES, _SHARD_BYTES, _MAX_TURNS = 32 << 20, 12 << 20, 12
+# The ``kind`` of a row is the length of its n-grams, or minus that for their contexts, or one of these.
+_WORDS, _TEXTS = 1, 0
+_EVERY_TURN = -1
+# Rows with a ``census`` are finished shards: their n-grams, the sum of the counts, and how many have 1, 2, 3 and 4.
+_ROWS = f"turn int, kind int, shard int, block long, census array<long>, packed {PACKED}"
+# Surprisals are added up as multiples of this, so that the order of turns can't matter.
+_GRAIN = 2.0**-20
+
+
+class WordBlocks(NamedTuple):
+    """The distinct texts of a table, stored in a scratch folder as blocks of word numbers."""
+
+    rows: DataFrame
+    n_bytes: int
+
+    @classmethod
+    def of(cls, docs: DataFrame, scratch: Scratch) -> "WordBlocks":
+        def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_block(batch[part]) for batch in batches for part in portions(batch["text"], size=_BLOCK_BYTES))
+
+        blocks = distinct_texts(docs, scratch).mapInArrow(on_partition, f"keys array<long>, size long, packed {PACKED}")
+        blocks = scratch.store(blocks.withColumn("block", F.monotonically_increasing_id()))
+        return cls(blocks, blocks.agg(F.sum("size")).first()[0] or 0)
+
+
+def _block(texts: pa.RecordBatch) -> pa.RecordBatch:
+    """The texts as one row, each between its two marks.
+
+    A word is stored as the lowest byte of its hash, which decides its turn, and its rank by frequency among the
+    block's words with that byte.
+    """
+    parts = (Texts(texts["text"][part]) for part in portions(texts["text"]))
+    n_words, hashes = map(np.concatenate, zip(*((some.n_words, some.hash_words() >> 32) for some in parts)))
+    bounds = bounds_of(n_words + 2)
+    marked = np.full(bounds[-1], _END, np.uint32)
+    marked[bounds[:-1]], marked[ranges(bounds[:-1] + 1, n_words)] = _BEGIN, hashes
+    vocabulary, numbers = encode(marked)
+    low = vocabulary.astype(np.uint8)
+    order, rank = np.lexsort([-np.bincount(numbers), low]), np.empty(len(low), np.int32)
+    rank[order] = ranges(0, np.bincount(low))
+    packed = pack([n_words + 2, vocabulary[order], low.take(numbers), rank.take(numbers)])
+    return pa.record_batch({"keys": [texts["text_key"].to_numpy()], "size": [texts.nbytes], "packed": [packed]})
 
 
-def text_key() -> Column:
-    return F.xxhash64("text").alias("text_key")
+class _Grams(NamedTuple):
+    """A block's n-grams of one turn: how many each text has, and their ``words`` as places in a ``vocabulary``."""
 
+    sizes: np.ndarray
+    vocabulary: np.ndarray
+    words: Sequence[np.ndarray]
 
-def _key(words: Sequence[str]) -> Column:
-    return F.xxhash64(F.lit(len(words)), *words)
+    @classmethod
+    def of(cls, block: dict, order: int, turn: int, n_turns: int) -> "_Grams":
+        lengths, vocabulary, low, rank = map(unpack_narrow, block["packed"])
+        firsts = vocabulary.astype(np.uint8).searchsorted(np.arange(256, dtype=np.uint8))
+        bounds, in_turn = bounds_of(lengths), (low >= 256 * turn // n_turns) & (low < 256 * (turn + 1) // n_turns)
+        in_turn[bounds[1:] - 1] = False
+        places = np.flatnonzero(in_turn)
+        sizes = np.diff(places.searchsorted(bounds))
+        begin = bounds[:-1].repeat(sizes)
+        columns = (np.maximum(places + step, begin) for step in range(2 - order, 2))
+        words = [firsts.take(low.take(at)) + rank.take(at) for at in columns]
+        used = np.zeros(len(vocabulary), bool)
+        for some in words:
+            used[some] = True
+        return cls(sizes, vocabulary[used].astype(np.int64), list(map((np.cumsum(used) - 1).take, words)))
 
+    def hashes(self, kind: int) -> np.ndarray:
+        words = self.words[-kind:] if kind > 0 else self.words[kind:-1]
+        return _hash([self.vocabulary.take(some) for some in words])
 
-def _grams(texts: DataFrame, words: Sequence[str]) -> DataFrame:
-    """Each text's distinct n-grams that end at a word or at its end, as hashes in the columns ``words``."""
-    order = len(words)
+    def once_per_text(self) -> "_Grams":
+        order, bounds = sort_hashes(self.hashes(len(self.words)))
+        text, is_first = owners(bounds_of(self.sizes)), np.zeros(len(order), bool)
+        is_first[order.take(bounds[:-1])] = is_first[order.take(run_bounds(text.take(order))[:-1])] = True
+        kept = np.flatnonzero(is_first)
+        sizes = np.diff(kept.searchsorted(bounds_of(self.sizes)))
+        return self._replace(sizes=sizes, words=[some.take(kept) for some in self.words])
 
-    def find(batch: pa.RecordBatch) -> dict:
-        some = Texts(batch["text"])
-        bounds = bounds_of(some.n_words + order)
-        hashes = np.full(bounds[-1], _BEGIN, np.uint64)
-        hashes[ranges(bounds[:-1] + order - 1, some.n_words)] = some.hash_words()
-        hashes[bounds[1:] - 1] = _END
-        first, text = ranges(bounds[:-1], some.n_words + 1), owners(bounds_of(some.n_words + 1))
-        codes = encode(run_hasher(hashes)(first, order) + mix(text))[1]
-        is_new = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
-        columns = {name: hashes[first[is_new] + place].view(np.int64) for place, name in enumerate(words)}
-        return {"text_key": batch["text_key"].take(text[is_new]), **columns}
+    def distinct(self, kind: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ascending hashes of one kind that the n-grams need, and each n-gram's place among them."""
+        if kind in (_WORDS, -2):
+            words = self.words[-abs(kind)]
+            needed = np.flatnonzero(np.bincount(words, minlength=1))
+            hashes, places = _hash([self.vocabulary.take(needed)]), np.zeros(len(self.vocabulary), np.int64)
+            order, bounds = sort_hashes(hashes)
+            places[needed.take(order)] = owners(bounds)
+            return hashes.take(order.take(bounds[:-1])), places.take(words)
+        order, bounds = sort_hashes(hashes := self.hashes(kind))
+        places = np.empty_like(order)
+        places[order] = owners(bounds)
+        return hashes.take(order.take(bounds[:-1])), places
 
-    return map_texts(texts, find, ", ".join(f"{name} long" for name in ("text_key", *words)))
 
+def _hash(words: Sequence[np.ndarray]) -> np.ndarray:
+    """Two words fill 64 bits, so only a third needs a further round of mixing."""
+    first = words[0] << 32 | words[1] if len(words) > 1 else words[0]
+    return reduce(lambda hashes, word: mix(hashes + word.view(np.uint64)), words[2:], mix(first))
 
-def _interpolated(counts: DataFrame, shorter: DataFrame | None) -> DataFrame:
-    """Each ``gram``'s probability from ``all`` counts, and from the ``rest`` when its own is one less.
 
-    ``all_alone`` and ``rest_alone`` are the same for its last word without context. ``shorter`` is this table for
-    the order below.
+def _add_up(hashes: np.ndarray, counts: Sequence[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The place of one of each of the ``hashes``, in ascending order, and the sums of their ``counts``."""
+    order, bounds = sort_hashes(hashes)
+    return order.take(bounds[:-1]), [np.diff(bounds_of(some.take(order)).take(bounds)) for some in counts]
+
+
+def _gram_parcels(words: Sequence[np.ndarray], counts: np.ndarray, turn: int, n_shards: int) -> Iterator[dict]:
+    """Partial counts of n-grams. They carry their words, from which their shard derives the shorter ones."""
+    firsts, (counts,) = _add_up(hashes := _hash(words), [counts])
+    for shard, places in by_shard(hashes.take(firsts), n_shards):
+        packed = pack([counts.take(places), *(some.take(firsts.take(places)) for some in words)])
+        yield {"turn": turn if len(words) > 1 else _EVERY_TURN, "kind": len(words), "shard": shard, "packed": packed}
+
+
+def _count_block(order: int, turn: int, n_turns: int, n_shards: int, block: dict) -> Iterator[dict]:
+    grams = _Grams.of(block, order, turn, n_turns).once_per_text()
+    return _gram_parcels(list(map(grams.vocabulary.take, grams.words)), np.ones_like(grams.words[0]), turn, n_shards)
+
+
+def _settle(n_shards: int, parcels: list[dict]) -> Iterator[dict]:
+    """Finish a shard from its partial counts.
+
+    Each n-gram passes a count of one on to its suffix, and its own count to its context. A context keeps their
+    total, and how many of them are 1, 2 and more.
     """
-    words, n = counts.drop("n").columns, F.col("n")
-    n_grams, *rare = counts.agg(F.count("*"), *(F.count_if(n == count) for count in (1, 2, 3, 4))).first()
-    discounts = F.lit([0.0, *estimate_discounts(*rare)])
-    discount, lesser_discount = (discounts[F.least(count, F.lit(3))] for count in (n, n - 1))
-
-    keys = {"gram": _key(words), "context": _key(words[:-1]), "suffix": _key(words[1:])}
-    grams = counts.select(*named(keys), "n")
-    contexts = grams.groupBy("context").agg(F.sum(n).alias("total"), F.sum(discount).alias("freed"))
-    grams, total, freed = look_up(grams, contexts, "context"), F.col("total"), F.col("freed")
-    if shorter is None:
-        grams = grams.withColumns(dict.fromkeys(("all", "rest"), F.lit(1 / max(n_grams, 1))))
+    own = {name: parcels[0][name] for name in ("turn", "kind", "shard")}
+    if parcels[0]["census"] is not None:
+        yield from parcels
+    elif own["kind"] < 0:
+        prints = np.concatenate([np.cumsum(*unpack(parcel["packed"][:1])) for parcel in parcels])
+        hashes = prints.view(np.uint64) << SHARD_BITS
+        firsts, counts = _add_up(hashes, unpack(*(parcel["packed"][1:] for parcel in parcels)))
+        yield own | {"census": [], "packed": _listed(hashes.take(firsts), counts)}
     else:
-        grams = look_up(grams, shorter.withColumnRenamed("gram", "suffix"), "suffix")
+        counts, *words = unpack(*(parcel["packed"] for parcel in parcels))
+        firsts, (counts,) = _add_up(hashes := _hash(words), [counts])
+        census = [len(counts), counts.sum(), *np.bincount(np.minimum(counts, 5), minlength=5)[1:5]]
+        yield own | {"census": census, "packed": _listed(hashes.take(firsts), [counts])}
+        if len(words := [some.take(firsts) for some in words]) > 1:
+            yield from _gram_parcels(words[1:], np.ones_like(counts), own["turn"], n_shards)
+            firsts, sums = _add_up(hashes := _hash(words[:-1]), [counts, counts == 1, counts == 2, counts > 2])
+            for shard, places in by_shard(hashes := hashes.take(firsts), n_shards):
+                packed = pack([gaps(hashes.take(places)), *(some.take(places) for some in sums)])
+                yield own | {"kind": -own["kind"], "shard": shard, "packed": packed}
 
-    # A suffix counts the different words before it, so it loses a count only with an n-gram's last occurrence.
-    below, alone = (F.when(n == 1, F.col(f"rest{end}")).otherwise(F.col(f"all{end}")) for end in ("", "_alone"))
-    whole = (n - discount + freed * F.col("all")) / total
-    left = n - 1 - lesser_discount + (freed - discount + lesser_discount) * below
-    rest = F.when(total > 1, left / (total - 1)).otherwise(below)
-    values = {"all": whole, "rest": rest, "all_alone": whole, "rest_alone": rest}
-    if shorter is not None:
-        values |= {"all_alone": F.col("all_alone"), "rest_alone": alone}
-    return grams.select("gram", *(value.cast("float").alias(name) for name, value in values.items()))
 
+def _listed(hashes: np.ndarray, counts: Sequence[np.ndarray]) -> list:
+    repeated = np.flatnonzero(counts[0] > 1)
+    return pack([gaps(hashes.take(repeated)), *(some.take(repeated) for some in counts)])
 
-def word_log_perplexities(docs: DataFrame, scratch: Scratch, order: int = 3) -> DataFrame:
-    """Per ``text_key``, the mean surprisal of its n-grams' last words, as an ``ngram`` and as a ``unigram``.
 
-    Null texts count as empty. The discounts and the vocabulary are those of the whole corpus. The result reads
-    ``scratch``.
-    """
-    if order < 2:
-        raise ValueError("The order must be at least 2.")
-    words = [f"word_{place}" for place in range(order)]
-    grams = _grams(scratch.store(docs.select("text").distinct()).select(text_key(), "text"), words)
-    levels = [grams]
-    for first in range(order):
-        levels.append(scratch.store(levels[-1].groupBy(*words[first:]).agg(F.count("*").alias("n"))))
-    model = None
-    for counts in reversed(levels[1:]):
-        model = _interpolated(counts, model)
-    scored = look_up(grams.select("text_key", _key(words).alias("gram")), model, "gram")
-    means = {"ngram": -F.avg(F.log("rest")), "unigram": -F.avg(F.log("rest_alone"))}
-    return scored.groupBy("text_key").agg(*named(means))
+def _ask(order: int, turn: int, n_turns: int, n_shards: int, block: dict) -> Iterator[dict]:
+    """The prints that a block needs from each shard. Its n-grams travel along, to meet the answers."""
+    grams, own = _Grams.of(block, order, turn, n_turns).once_per_text(), {"block": block["block"]}
+    spread = int(mix(np.array([block["block"]]))[0] >> 33)
+    yield own | {"kind": _TEXTS, "shard": spread, "packed": pack([grams.sizes, grams.vocabulary, *grams.words])}
+    for kind in (*range(-order, -1), *range(1, order + 1)):
+        hashes, _ = grams.distinct(kind)
+        for shard, places in by_shard(hashes, n_shards):
+            yield own | {"kind": kind, "shard": shard, "packed": pack([gaps(hashes.take(places))])}
+
+
+def _answer(rows: list[dict]) -> Iterator[dict]:
+    """Look up each block's prints in a shard. What isn't listed gets counts of 0."""
+    if rows[0]["kind"] == _TEXTS:
+        yield from rows
+        return
+    listed = [row["packed"] for row in rows if row["block"] is None]
+    steps, *counts = unpack(*listed) or np.zeros((2 if rows[0]["kind"] > 0 else 5, 0), np.int64)
+    prints, counts = np.append(np.cumsum(steps), 2**62), [np.append(some, 0) for some in counts]
+    for row in (row for row in rows if row["block"] is not None):
+        places = prints.searchsorted(wanted := np.cumsum(*unpack(row["packed"])))
+        places[prints.take(places) != wanted] = -1
+        yield row | {"packed": pack(some.take(places) for some in counts)}
+
+
+class _Smoothing(NamedTuple):
+    """The discounts for counts of 0, 1, 2 and more, by length, and the context and even share of single words."""
+
+    discounts: dict[int, np.ndarray]
+    all_words: np.ndarray
+    even: float
+
+    @classmethod
+    def of(cls, census: Sequence[Sequence[int]]) -> "_Smoothing":
+        discounts = {size: np.array([0, *estimate_discounts(*own[2:])]) for size, own in enumerate(census, start=1)}
+        n_words, total, once, twice, *_ = census[0]
+        return cls(discounts, np.array([total, once, twice, n_words - once - twice]), 1 / max(n_words, 1))
+
+    def of_other_texts(self, counts: dict) -> tuple[np.ndarray, np.ndarray]:
+        """Each last word's probability with and without context. What isn't listed leaves its share to backing off."""
+        found = [self.even]
+        for size, discounts in self.discounts.items():
+            (n,), (total, *kinds) = counts[size], counts.get(-size, self.all_words)
+            freed = kinds[0] + discounts[2] * kinds[1] + discounts[3] * kinds[2]
+            own = n - discounts.take(n, mode="clip") + freed * found[-1]
+            found.append(np.where(total > 0, own / np.maximum(total, 1), found[-1]))
+        return found[-1], found[1]
+
+    def of_own_texts(self, counts: dict) -> tuple[np.ndarray, np.ndarray]:
+        """The same with each n-gram's own count left out."""
+        whole = rest = self.even
+        for size, discounts in self.discounts.items():
+            (n,), (total, *kinds) = counts[size], counts.get(-size, self.all_words)
+            n = np.maximum(n, 1)
+            discount, lesser = discounts.take(n, mode="clip"), discounts.take(n - 1, mode="clip")
+            freed, total = np.maximum(sum(map(np.multiply, discounts[1:], kinds)), discount), np.maximum(total, n)
+            # A suffix counts the different words before it, so it loses a count only with an n-gram's last occurrence.
+            below = np.where(n == 1, rest, whole)
+            left = n - 1 - lesser + (freed - discount + lesser) * below
+            rest = np.where(left > 0, left / np.maximum(total - 1, 1), below)
+            whole = (n - discount + freed * whole) / total
+            whole_alone, alone = (whole, rest) if size == 1 else (whole_alone, np.where(n == 1, alone, whole_alone))
+        return rest, alone
+
+
+def _score_block(smoothing: _Smoothing, are_own: bool, n_shards: int, rows: list[dict]) -> Iterator[dict]:
+    """Per text of a block, its number of n-grams in the turn, and their surprisal with and without context."""
+    (texts,), counts = (row for row in rows if row["kind"] == _TEXTS), {}
+    sizes, vocabulary, *words = unpack(texts["packed"])
+    answers = sorted((row for row in rows if row is not texts), key=itemgetter("kind", "shard"))
+    for kind, own in groupby(answers, itemgetter("kind")):
+        hashes, places = _Grams(sizes, vocabulary, words).distinct(kind)
+        asked = np.empty(len(hashes), np.int64)
+        asked[np.concatenate([some for _, some in by_shard(hashes, n_shards)])] = np.arange(len(hashes))
+        places = asked.take(places)
+        counts[kind] = [some.take(places) for some in unpack(*(row["packed"] for row in own))]
+    if answers:
+        found = (smoothing.of_own_texts if are_own else smoothing.of_other_texts)(counts)
+        surprisals = (np.rint(np.log(np.minimum(some, 1)) / -_GRAIN).astype(np.int64) for some in found)
+        yield texts | {"packed": pack([sizes, *(np.diff(bounds_of(some)[bounds_of(sizes)]) for some in surprisals)])}
+
+
+def _means(keys: pa.Table, turns: pa.Table) -> pa.Table:
+    n, *surprisals = sum(np.array(unpack(packed)) for packed in turns["packed"].to_pylist())
+    ngram, unigram = (_GRAIN * total / n for total in surprisals)
+    return pa.table({"text_key": keys["keys"][0].values, "ngram": ngram, "unigram": unigram})
+
+
+@dataclass(frozen=True)
+class WordModel:
+    """``shards`` holds the sorted arrays, and ``census`` the counts of counts of each length of n-gram."""
+
+    shards: DataFrame
+    census: Sequence[Sequence[int]]
+    n_turns: int
+    n_shards: int
+
+    @classmethod
+    def fit(cls, corpus: WordBlocks, order: int = 3) -> "WordModel":
+        """Count every n-gram of the corpus. Null texts count as empty, and without texts all words are alike."""
+        if order < 2:
+            raise ValueError("The order must be at least 2.")
+        n_parts = corpus.n_bytes // _SHARD_BYTES + 1
+        n_turns = min(n_parts, _MAX_TURNS)
+        n_shards, blocks, counted = math.ceil(n_parts / n_turns), corpus.rows.select("packed"), []
+        settle = partial(map_groups, by=["turn", "kind", "shard"], compute=partial(_settle, n_shards))
+        with Scratch(blocks.sparkSession) as scratch:
+            for turn in range(n_turns):
+                rows = map_rows(blocks, partial(_count_block, order, turn, n_turns, n_shards), _ROWS)
+                for _ in range(order - 1):
+                    rows = settle(rows)
+                counted.append(scratch.store(rows))
+            shards = materialize(settle(union_all(counted)))
+        totals = shards.where("kind > 0").groupBy("kind").agg(F.array(*(F.sum(F.get("census", no)) for no in range(6))))
+        census = dict(totals.collect())
+        return cls(shards, [census.get(size, [0] * 6) for size in range(1, order + 1)], n_turns, n_shards)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "WordModel":
+        shards = spark.read.schema(_ROWS).parquet(f"{folder}/shards")
+        return cls(**read_document(spark, f"{folder}/model.json") | {"shards": shards})
+
+    def save(self, folder: str) -> None:
+        self.shards.write.parquet(f"{folder}/shards")
+        write_document(self.shards.sparkSession, f"{folder}/model.json", asdict(replace(self, shards=None)))
+
+    def log_perplexities(self, texts: WordBlocks, are_own: bool) -> DataFrame:
+        """Per ``text_key``, the mean surprisal of its n-grams' last words, as an ``ngram`` and as a ``unigram``.
+
+        ``are_own`` says that the model has counted all these texts, which are then left out n-gram by n-gram.
+        """
+        blocks, scored = texts.rows.select("block", "packed"), []
+        score = partial(_score_block, _Smoothing.of(self.census), are_own, self.n_shards)
+        with Scratch(blocks.sparkSession) as scratch:
+            for turn in range(self.n_turns):
+                asked = map_rows(blocks, partial(_ask, len(self.census), turn, self.n_turns, self.n_shards), _ROWS)
+                shards = self.shards.where(F.col("turn").isin(turn, _EVERY_TURN))
+                answers = map_groups(asked.union(shards), ["kind", "shard"], _answer)
+                scored.append(scratch.store(map_groups(answers, ["block"], score)))
+            by_block = texts.rows.select("block", "keys").groupBy("block").cogroup(union_all(scored).groupBy("block"))
+            return materialize(by_block.applyInArrow(_means, "text_key long, ngram double, unigram double"))

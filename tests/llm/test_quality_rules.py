@@ -11,12 +11,13 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from lintel.llm import jobs, kneser_ney
+from lintel.llm import jobs, kneser_ney, word_model
+from lintel.llm.frames import text_key
 from lintel.llm.kneser_ney import BEGIN, END, HashArrays, estimate_discounts, fit_language_model
 from lintel.llm.quality_rules import judge_documents
 from lintel.llm.statistics import base_counts
 from lintel.llm.texts import Texts
-from lintel.llm.word_model import text_key, word_log_perplexities
+from lintel.llm.word_model import WordBlocks, WordModel
 from lintel.session import Scratch
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
 from tests.support import assert_rows, grouped, load, rows_of
@@ -104,7 +105,17 @@ def test_the_model_follows_the_formulas_whether_broadcast_or_joined(spark, monke
         assert np.exp(arrays.log_probability(grams)).sum() == pytest.approx(1)
 
 
-def test_the_word_model_scores_each_trigram_like_a_model_counted_without_it(spark):
+def word_scores(docs, model: WordModel | None = None):
+    with Scratch(docs.sparkSession) as scratch:
+        texts = WordBlocks.of(docs, scratch)
+        scores = (model or WordModel.fit(texts)).log_perplexities(texts, are_own=model is None)
+    return docs.select("doc_id", text_key()).join(scores, "text_key")
+
+
+@pytest.mark.parametrize("shard_bytes", [10**6, 3000])
+def test_the_word_model_scores_each_trigram_like_a_model_counted_without_it(spark, monkeypatch, shard_bytes):
+    monkeypatch.setattr(word_model, "_SHARD_BYTES", shard_bytes)
+    monkeypatch.setattr(word_model, "_MAX_TURNS", 3)
     draw = random.Random(5)
     texts = [*ODD_TEXTS, *(" ".join(draw.choices("aaaabbbccdefghijk", k=15)) for _ in range(12))]
     padded = ([0, 0, *words_of(text), 1] for text in texts)
@@ -128,10 +139,19 @@ def test_the_word_model_scores_each_trigram_like_a_model_counted_without_it(spar
 
     means = [np.mean(list(map(surprisals, own)), axis=0).tolist() for own in grams]
     expected = [{"doc_id": no, "unigram": mean[1], "ngram": mean[3]} for no, mean in enumerate([*means, means[-1]])]
-    docs = documents(spark, [*texts, texts[-1]])
+    assert_rows(word_scores(documents(spark, [*texts, texts[-1]]).repartition(3)), expected, tolerance=1e-5)
+
+
+def test_a_saved_word_model_scores_other_texts(spark, tmp_path):
+    draw = random.Random(4)
+    phrases = [prose(draw, 3) for _ in range(30)]
+    *corpus, unseen = (" ".join(draw.choices(phrases, k=20)) for _ in range(60))
     with Scratch(spark) as scratch:
-        scored = docs.select("doc_id", text_key()).join(word_log_perplexities(docs, scratch), "text_key")
-        assert_rows(scored, expected, tolerance=1e-5)
+        WordModel.fit(WordBlocks.of(documents(spark, corpus), scratch)).save(str(tmp_path / "words"))
+    others = documents(spark, [unseen, " ".join(reversed(words_of(unseen))), prose(draw, 60, "xyz"), None])
+    scored = rows_of(word_scores(others, WordModel.load(spark, str(tmp_path / "words"))).orderBy("doc_id"))
+    usual, backwards, foreign, empty = (row["ngram"] for row in scored)
+    assert usual < 2.5 < min(backwards, foreign) and math.isfinite(empty)
 
 
 def test_each_language_has_its_own_band(spark):
