@@ -1,12 +1,14 @@
 """From raw documents to packed training sequences: filter, deduplicate, mix and pack.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the corpus tables.
+Every stage reads texts of any length whole, and gives no rows for an empty table. All but the last pass further
+columns through, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lintel.llm.jobs import LANGUAGE_WEIGHTS, language_classifier, packing_manifest, quality_labels
+from lintel.llm.jobs import LANGUAGE_WEIGHTS, language_classifier, packed_sequences, packing_manifest, quality_labels
 from lintel.llm.mixing import Mixture, mix_documents
 from lintel.llm.near_duplicates import drop_near_duplicates
 from lintel.llm.quality import fit_quality, keep_good
@@ -20,7 +22,10 @@ MIXTURE = Mixture(LANGUAGE_WEIGHTS, size=None, max_rate=1.0)
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier trained on ``labels`` rejects. Null texts count as empty; without labels all stay."""
+    """Drop what a classifier trained on ``labels`` rejects; without labels all stay.
+
+    Null texts count as empty, and repeated rows stay or go together.
+    """
     return keep_good(docs, fit_quality(docs, quality_labels(spark, sf_dir)))
 
 
@@ -30,7 +35,10 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated paragraphs and passages, and update ``n_chars``. A document that is cut to nothing goes."""
+    """Cut repeated paragraphs and passages, and update ``n_chars``.
+
+    A document that is cut to nothing goes, as does the repeat of a row of 50 words or more. Null and empty texts stay.
+    """
     result = cut_repeats(docs.select("doc_id", "text", F.struct("*").alias("original")))
     shortened = F.col("original").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
     was_cut = F.size("removed") > 0
@@ -39,7 +47,10 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw documents so that languages reach their target shares. The text decides, also where ``lang`` is null."""
+    """Draw documents so that languages reach their target shares. The text decides, also where ``lang`` is null.
+
+    Null and empty texts are drawn by the languages' priors, and rows with equal ids alike.
+    """
     return mix_documents(docs, language_classifier(docs, MIXTURE.weights), MIXTURE)
 
 
@@ -69,3 +80,8 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
                 stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(finished.require(name))
     return docs
+
+
+def training_sequences(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The token ids of the sequences that a finished ``run`` on ``output_dir`` laid out, one row per sequence."""
+    return packed_sequences(spark.read.parquet(Releases(spark, output_dir).require("mixing")))

@@ -13,7 +13,7 @@ from lintel.llm.kneser_ney import fit_language_model
 from lintel.llm.mixing import Mixture, plan_mixture
 from lintel.llm.near_duplicates import near_duplicate_classes
 from lintel.llm.neighbours import Search, nearest_neighbours
-from lintel.llm.packing import pack
+from lintel.llm.packing import assemble, pack
 from lintel.llm.prefix_trie import prefix_trie
 from lintel.llm.quality import fit_quality, with_quality
 from lintel.llm.quality_rules import Rules, judge_documents
@@ -54,6 +54,14 @@ def packing_manifest(
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
 
 
+def packed_sequences(
+    docs: DataFrame, tokenizer_file: str | None = None, capacity: int = 1024, end_id: int = 2
+) -> DataFrame:
+    """The sequences that ``packing_manifest`` describes, each with its ids."""
+    pieces = token_pieces(docs, tokenizer_file or tokenizer_path("byte_bpe_50k.json"), capacity, end_id)
+    return assemble(pack(pieces, capacity))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality. A third of the ids is held out of training, to measure accuracy on."""
     docs, held_out = read_corpus(spark, data_dir), F.crc32(F.col("doc_id").cast("string")) % 3 == 1

@@ -1,6 +1,7 @@
 """Each stage of the pipeline on planted documents, and the whole of it."""
 
 import random
+import zlib
 
 import pytest
 
@@ -10,7 +11,7 @@ from lintel.session import materialize
 from lintel.sources.tables import local_table
 from tests.llm.support import ODD_TEXTS, documents, edited, has_own_columns, prose, with_clashing_columns, words_of
 from tests.llm.test_packing import count_sequences, plain_ids
-from tests.support import rows_of
+from tests.support import assert_rows, rows_of
 
 ALPHABETS = {"en": "abcde", "de": "fghij", "fr": "klmno", "es": "pqrst"}
 
@@ -21,7 +22,7 @@ def write_corpus(spark, folder, texts: list, labels: list[dict]) -> str:
     return str(folder)
 
 
-def test_every_stage_removes_what_was_planted_and_nothing_else(spark, tmp_path):
+def test_every_stage_removes_what_was_planted_and_nothing_else(spark, tmp_path, out, monkeypatch):
     draw = random.Random(15)
     clean = [{"text": prose(draw, 120, ALPHABETS[lang]), "lang": lang} for lang in [*ALPHABETS, "en"] * 120]
     # The junk is corrupted on purpose.
@@ -46,11 +47,18 @@ def test_every_stage_removes_what_was_planted_and_nothing_else(spark, tmp_path):
     for lang, weight in corpus_pipeline.MIXTURE.weights.items():
         assert sum(row["lang"] == lang for row in mixed.values()) / len(mixed) == pytest.approx(weight, abs=0.06)
 
-    pieces = rows_of(corpus_pipeline.run(spark, folder))
+    pieces = rows_of(corpus_pipeline.run(spark, folder, out))
     total = sum(map(len, plain_ids([row["text"] for row in mixed.values()])))
     assert {piece["doc_id"] for piece in pieces} == mixed.keys() and count_sequences(pieces, 1024) >= total / 1024
     assert sum(piece["length"] for piece in pieces) == total
 
+    sequences = {row["sequence_id"]: row["ids"] for row in rows_of(corpus_pipeline.training_sequences(spark, out))}
+    for piece in pieces:
+        ids = sequences[piece["sequence_id"]][4 * piece["offset"] :][: 4 * piece["length"]]
+        assert zlib.crc32(ids) == piece["ids_crc32"]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES])
+    assert_rows(corpus_pipeline.run(spark, folder, out), pieces)
+
 
 def test_an_empty_corpus(spark, tmp_path):
     assert not rows_of(corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])))

@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from lintel.llm import jobs
 from lintel.llm.repeats import cut_repeats
 from tests.llm.support import (
     ODD_TEXTS,
@@ -18,7 +19,7 @@ from tests.llm.support import (
     with_clashing_columns,
     words_of,
 )
-from tests.support import rows_of
+from tests.support import load, rows_of
 
 
 def repeated_words(texts: list[str | None]) -> list[set[int]]:
@@ -105,5 +106,19 @@ def test_later_copies_within_a_document_go(spark, passage):
     assert removed_spans(spark, texts) == [[(52, 102)], [], [(2, 80)]]
 
 
+def test_no_fifty_words_of_the_sample_documents_are_left_twice(spark, sample_dir):
+    texts, seen = {doc["doc_id"]: doc["text"] for doc in load(sample_dir, "documents")}, set()
+    for row in rows_of(jobs.texts_without_repeats(spark, sample_dir).orderBy("doc_id")):
+        words = folded_words(texts.pop(row["doc_id"]))
+        cut = {at for span in row["removed"] for at in range(span["first_word"], span["end_word"])}
+        assert folded_words(row["text"]) == [word for at, word in enumerate(words) if at not in cut]
+        assert row["n_removed_words"] == len(cut)
+        for at in range(len(words) - 49):
+            window = hash(tuple(words[at : at + 50]))
+            assert window not in seen or {at, at + 49} <= cut
+            seen.add(window)
+    assert not texts
+
+
 def test_an_empty_table(spark):
     assert not rows_of(cut_repeats(documents(spark, [])))
