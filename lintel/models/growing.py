@@ -310,8 +310,13 @@ class Growth:
         return max(BINS, self._limits.rows_per_task * team.recipes["subsample"].min())
 
     def _grow_top(self, team: Team, samples: RDD, roots: np.ndarray, tier: int) -> np.ndarray:
-        """Split large nodes, a level per pass, until none is left or the top is full. Stores and returns it."""
+        """Split large nodes, a level per pass, until none is left or the top is full. Stores and returns it.
+
+        If the whole trees fit into the top, a pass splits smaller nodes too, which may spare them a shuffle.
+        """
         levels, candidates, capacity = [roots], team.candidates(), self._capacity(team)
+        heights = np.minimum(roots["max_depth"] - roots["depth"], 62)
+        fits_whole = (2.0 ** (heights + 1)).sum() <= self._limits.max_top_nodes
         ask, known = partial(_ask, samples, levels), None
         if tier == 0:  # The first histograms also tell how many rows each tree drew.
             known = ask(splitting.count_bins, np.add, np.arange(len(roots)), candidates.offered(roots))
@@ -319,9 +324,10 @@ class Growth:
             splitting.opened(roots)
         while True:
             level, room = levels[-1], (self._limits.max_top_nodes - sum(map(len, levels))) // 2
-            large = np.flatnonzero((level["feature"] == OPEN) & (level["n_rows"] > capacity))[:room]
-            if not len(large):
+            sizes = np.where(level["feature"] == OPEN, level["n_rows"], 0)
+            if not room or sizes.max(initial=0) <= capacity:
                 break
+            large = np.flatnonzero(sizes > (BINS if fits_whole else capacity))[:room]
             offered = candidates.offered(level[large])
             histograms = ask(splitting.count_bins, np.add, large, offered) if known is None else known[:, large]
             splitting.split_by_bins(level, large, histograms, candidates, ask)

@@ -21,8 +21,8 @@ from lintel.models.pruning import prune
 from lintel.models.scoring import AnyScore, HeldOut, score_trials, scoring_of
 from lintel.models.settings import Setting, Trial
 from lintel.models.splitting import BINS
+from lintel.models.thresholds import quantile_thresholds
 from lintel.operators.joins import union_all
-from lintel.operators.ordering import with_earlier
 from lintel.operators.preparation import Scaler
 from lintel.session import Scratch, checkpoint, materialize, run_together
 from lintel.sources.files import write_document
@@ -82,22 +82,6 @@ class TreeModel:
         write_document(spark, f"{folder}/model.json", asdict(replace(self, nodes=replace(self.nodes, rows=None))))
 
 
-def _thresholds(train: DataFrame, features: Sequence[str]) -> dict[str, list[float]]:
-    """Up to ``BINS - 1`` thresholds per feature, each midway between an exact quantile and the next seen value.
-
-    A feature with at most ``BINS`` values gets a bin for each.
-    """
-    counts = train.unpivot([], list(features), "feature", "value").groupBy("feature", "value").count()
-    ranked = with_earlier(counts, ["feature"], ["value"], {"below": F.col("count"), "place": F.lit(1)})
-    totals = ranked.groupBy("feature").agg(F.sum("count").alias("n"), F.count("*").alias("n_values"))
-    next_quantile = F.expr(f"greatest((below * {BINS} + n - 1) div n, 1) * n div {BINS}")
-    ends_bin = (F.col("n_values") <= BINS) | (next_quantile < F.col("below") + F.col("count"))
-    ends = ranked.join(F.broadcast(totals), "feature").where(ends_bin)
-    ends = ends.select("feature", (F.col("place") + 1).alias("place"), F.col("value").alias("end"))
-    pairs = ranked.join(F.broadcast(ends), ["feature", "place"]).select("feature", "end", "value").collect()
-    return {name: sorted(row.end / 2 + row.value / 2 for row in pairs if row.feature == name) for name in features}
-
-
 def _tier_sizes(counts: Sequence[tuple[int, int]]) -> list[int]:
     sizes = Counter()
     for tier, n in counts:
@@ -116,15 +100,9 @@ class TreeTrainer:
         self.data, self.scoring, self._limits, self._spark = data, scoring_of(scoring), limits, data.rows.sparkSession
         train = data.rows.where(F.isnotnull("fold"))
         features = [F.col(name).cast("double") for name in data.features]
-        summaries = [
-            partial(fold_moments, data, [data.target]),
-            partial(Scaler.fit, train.select(*features), data.features),
-            partial(_thresholds, train.select(*features), data.features),
-        ]
-        (self.folds, self._test), self._scaler, thresholds = run_together(self._spark, summaries)
+        self.folds, self._test = fold_moments(data, [data.target])
         if not self.folds:
             raise ValueError("There are no usable train rows to fit on.")
-        self._thresholds = np.array([values + [math.inf] * (BINS - len(values)) for values in thresholds.values()])
 
         # Targets become whole numbers, as large as they can be without a sum overflowing.
         self._train = rows = pooled(self.folds.values())
@@ -135,7 +113,13 @@ class TreeTrainer:
         scaled = F.rint((actual - self._low) / self._unit).cast("long")
         numbers = enumerate([F.xxhash64(F.lit(SEED), key.cast("string")), scaled, *features])
         laid_out = train.select(*self._labels, *(column.alias(f"number_{place}") for place, column in numbers))
-        self._blocks = checkpoint(pack_blocks(laid_out, math.ceil(rows.n / limits.rows_per_task)))
+        steps = [
+            partial(checkpoint, pack_blocks(laid_out, math.ceil(rows.n / limits.rows_per_task))),
+            partial(Scaler.fit, train.select(*features), data.features),
+            partial(quantile_thresholds, train, data.features, rows.n, limits.rows_per_task),
+        ]
+        self._blocks, self._scaler, thresholds = run_together(self._spark, steps)
+        self._thresholds = np.array([values + [math.inf] * (BINS - len(values)) for values in thresholds])
 
     def _recipe(self, setting: Setting, held_out: int) -> tuple:
         values = {"n_trees": 1, "subsample": 1.0, "max_features": None} | setting.values

@@ -64,14 +64,14 @@ def test_every_split_is_the_best_on_offer_and_every_leaf_has_none(seed, n_rows,
     check(0, np.arange(n_rows))
 
 
-def flats(spark, n_rows: int, folds: int = 2) -> TrainingData:
-    """Made-up flats. A third are alike in both features, and their rents differ."""
+def flats(spark, n_rows: int, alike_every: int = 3) -> TrainingData:
+    """Made-up flats in two folds. Some are alike in both features, and their rents differ."""
     draw, rows = random.Random(3), []
     for flat in range(n_rows):
-        area, floor = (50.0, 1) if flat % 3 == 0 else (draw.uniform(20, 120), draw.randrange(6))
+        area, floor = (50.0, 1) if flat % alike_every == 0 else (draw.uniform(20, 120), draw.randrange(6))
         rows.append({"flat": flat, "area": area, "floor": floor, "rent": area * (1 + floor / 9) + draw.gauss(0, 9)})
     table = local_table(spark, rows, "flat long, area double, floor int, rent double")
-    return TrainingData.from_table(table, ["area", "floor"], "rent", "flat", folds)
+    return TrainingData.from_table(table, ["area", "floor"], "rent", "flat", folds=2)
 
 
 @pytest.fixture(scope="module")
@@ -119,7 +119,7 @@ def test_what_is_collected_and_broadcast_stays_flat_with_ten_times_the_rows(spar
         return value
 
     def largest_message(n_rows: int) -> tuple[int, int]:
-        data = flats(spark, n_rows)
+        data = flats(spark, n_rows, alike_every=100)
         sizes.clear()
         model = TreeTrainer(data, limits=Limits(1000, 3, 20)).fit(Setting("decision_tree", UNLIMITED))
         assert model.predict(data.rows).where("prediction IS NOT NULL").count() == n_rows
