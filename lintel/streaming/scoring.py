@@ -52,7 +52,7 @@ def serve_across_promotions(
     accept_repeated_keys(spark)
     output_dir = output_folder(spark, output_dir)
     registry, is_served = Registry(spark, registry_dir, data_dir), F.col("model_name") == model_name
-    log, timelines = f"{output_dir}/inference_log", {}
+    log, timelines, models = f"{output_dir}/inference_log", {}, {}
 
     def timeline(versions: DataFrame) -> tuple[DataFrame, int | None]:
         actions = queued(read_table(spark, data_dir, "registry_actions").where(is_served), "promote")
@@ -69,7 +69,7 @@ def serve_across_promotions(
         routed = checkpoint(promotions.with_serving_version(messages, *timeline(versions)))
         logged = ["message_id", "request_id", "ts", *FEATURES, "status_code", "model_version", "prediction"]
         outputs = [
-            (with_versioned_inference(routed, versions).select(*logged), log, "message_id", "ts"),
+            (with_versioned_inference(routed, versions, models).select(*logged), log, "message_id", "ts"),
             (calls.rejected(messages), f"{output_dir}/quarantine", "message_id", "ts"),
         ]
         append_by_date(messages, output_dir, outputs)

@@ -240,6 +240,16 @@ def test_market_profiles_are_within_their_error(spark, data_dir):
             assert within_rank(row[name], values, q, 0.001) if values else row[name] is None
 
 
+def test_the_profile_equals_numpy(spark, data_dir):
+    districts, expected = load(data_dir, "districts"), []
+    for name in COLUMNS:
+        values = np.array([row[name] for row in districts if is_finite(row[name])])
+        quantiles = zip(("min_value", *profiling.QUARTILES, "max_value"), np.quantile(values, [0, 0.25, 0.5, 0.75, 1]))
+        counts = {"column_name": name, "n": len(values), "n_missing": len(districts) - len(values)}
+        expected.append(counts | {"mean": values.mean(), "std": values.std(ddof=1), **dict(quantiles)})
+    assert_rows(datasets.describe_columns(spark, data_dir), expected)
+
+
 def test_bracketed_quartiles_are_exact(spark):
     draw = random.Random(5)
     rows = [

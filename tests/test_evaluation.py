@@ -25,6 +25,21 @@ def residuals(data_dir) -> dict[tuple, list[float]]:
     return {key: sorted(row["actual"] - row["predicted"] for row in group) for key, group in versions.items()}
 
 
+def test_regression_metrics_equal_numpy(spark, data_dir):
+    rows = (r for r in load(data_dir, "past_predictions") if is_finite(r["actual"]) and is_finite(r["predicted"]))
+    key, expected = ("model_name", "model_version", "split"), []
+    for group, own in grouped(rows, lambda row: tuple(row[name] for name in key)).items():
+        actual, predicted = np.array([(row["actual"], row["predicted"]) for row in own]).T
+        error, mse = actual - predicted, np.mean((actual - predicted) ** 2)
+        expected.append(
+            dict(zip(key, group))
+            | {"n": len(own), "mse": mse, "rmse": mse**0.5, "mae": abs(error).mean(), "max_error": abs(error).max()}
+            | {"mean_error": error.mean(), "mape": 100 * abs(error / actual).mean() if actual.all() else None}
+            | {"r2": 1 - mse / actual.var() if np.ptp(actual) else float(not error.any())}
+        )
+    assert_rows(evaluation.regression_metrics(spark, data_dir), expected, " ".join(key))
+
+
 def test_measures_of_a_worked_example(spark):
     pairs = spark.createDataFrame([(3.0, 2.5), (-0.5, 0.0), (2.0, 2.0), (7.0, 8.0)], "actual double, predicted double")
     extra = {"n_too_high": lambda actual, predicted: F.count_if(predicted > actual)}
