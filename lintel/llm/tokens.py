@@ -1,7 +1,7 @@
 """Token ids of whole documents, cut into pieces that fit a training sequence."""
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,15 +15,18 @@ from lintel.llm.texts import flatten, portions
 _GROUP_BYTES, _WORDS_PER_RUN, _RUNS_AT_ONCE = 32 << 20, 128, 32
 
 
-def _safe_cuts(data: np.ndarray, special_starts: bytes) -> np.ndarray:
+def _safe_cuts(data: np.ndarray, special_tokens: Sequence[bytes]) -> np.ndarray:
     """Whether each place is one that no token of a byte-level tokenizer spans, whatever stands around it.
 
-    Those are white space after a visible ASCII character, and a space before one that can't begin a special token.
+    Those are white space after a visible ASCII character, a space before one, and a full stop or comma after an
+    ASCII letter, unless a special token could begin or go on there.
     """
     visible, space = data - ord("!") < 94, data == ord(" ")
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-1] = visible[:-1] & (space[1:] | (data[1:] == ord("\n")))
-    for byte in special_starts:
+    for mark in set(b".,").difference(*special_tokens):
+        cut[1:-1] |= ((data[:-1] | 32) - ord("a") < 26) & (data[1:] == mark)
+    for byte in {token[0] for token in special_tokens}:
         visible &= data != byte
     cut[:-2] |= space[:-1] & visible[1:]
     return cut
@@ -54,7 +57,7 @@ class Encoder:
             and all(token["special"] and len(token["content"].split()) == 1 for token in added)
             and not any(token[flag] for token in added for flag in ("lstrip", "rstrip"))
         )
-        self.special_starts = bytes({token["content"].encode()[0] for token in added})
+        self.special_tokens = [token["content"].encode() for token in added]
         vocabulary = self.tokenizer.get_vocab()
         self.token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
 
@@ -75,7 +78,7 @@ class Encoder:
     def _encode_words(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """Their ids and bounds. The tokenizer pays for each string, so words stay joined where that is safe."""
         data, bounds = flatten(words)
-        apart = ~_safe_cuts(data, self.special_starts)[bounds]
+        apart = ~_safe_cuts(data, self.special_tokens)[bounds]
         apart[::_WORDS_PER_RUN] = True
         runs = _strings(data, bounds[apart]).to_pylist()
         groups = (runs[at : at + _RUNS_AT_ONCE] for at in range(0, len(runs) + 1, _RUNS_AT_ONCE))
@@ -87,7 +90,7 @@ class Encoder:
         words, word_bounds = [], []
         for part in portions(column):
             data, bounds = flatten(column[part])
-            cuts = _safe_cuts(data, self.special_starts)
+            cuts = _safe_cuts(data, self.special_tokens)
             cuts[bounds] = True
             starts = np.flatnonzero(cuts)
             words.append(_strings(data, starts))

@@ -23,7 +23,7 @@ from lintel.sources.tables import local_table
 from tests.llm.support import ODD_TEXTS, documents, has_own_columns, prose, with_clashing_columns
 from tests.support import grouped, load, rows_of
 
-FRAGMENTS = ["  ", "The", "<|endoftext|>", "'s", *" \n\r\t\xa0\u2003\x1c'aé語1.\x7f"]
+FRAGMENTS = ["  ", "The", "<|endoftext|>", "'s", *" \n\r\t\xa0\u2003\x1c'aé語1.,\x7f"]
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
