@@ -3,6 +3,8 @@
 Numbers are laid out as RFC 8785 does, but from their own decimal digits, so that none is ever rounded.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,8 +13,10 @@ from lintel.functions.columns import record
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _TOKEN = rf'{_STRING}|-?[0-9][0-9.eE+-]*+|[^"0-9-]++'
 
+_Step = Callable[[Column], Column]
+
 
-def _let(value: Column, use) -> Column:
+def _let(value: Column, use: _Step) -> Column:
     """Compute ``value`` once, however often ``use`` reads it."""
     return F.transform(F.array(value), use)[0]
 
@@ -45,7 +49,7 @@ def _respelt_number(token: Column) -> Column:
     return F.when(is_plain, token).otherwise(_let(F.ltrim(F.concat(whole, fraction), F.lit("0")), respelt))
 
 
-def _map_tokens(text: Column, of_string, of_number) -> Column:
+def _map_tokens(text: Column, of_string: _Step, of_number: _Step) -> Column:
     def mapped(token: Column) -> Column:
         cases = F.when(token.startswith('"'), of_string(token)).when(token.rlike(r"\A[0-9-]"), of_number(token))
         return cases.otherwise(token)
@@ -68,8 +72,15 @@ def canonical(text: Column) -> Column:
 
 
 def comparable(value: Column) -> Column:
-    """Text that two variants share if their values are equal, however their numbers were written."""
-    return _map_tokens(F.to_json(value), lambda token: token, _respelt_number)
+    """Text that two variants share if their values are equal, however their numbers were written.
+
+    Numbers count as doubles, and their whole parts also exactly, up to 38 digits.
+    """
+
+    def by_value(token: Column) -> Column:
+        return F.concat_ws("~", token.try_cast("double") + 0.0, token.try_cast("decimal(38,0)"))
+
+    return _map_tokens(F.to_json(value), lambda token: token, by_value)
 
 
 def _count_outside_strings(text: Column, pattern: str) -> Column:

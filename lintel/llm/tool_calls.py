@@ -141,10 +141,27 @@ def _schemas(tools: DataFrame) -> DataFrame:
     return _with_value(known, "schema", F.col("parameters")).select("name", F.to_json("schema").alias("schema"))
 
 
+def _json(arguments: Column) -> Column:
+    """An entry as canonical JSON, given that of its ``arguments``. These come first, and the fields are in order."""
+    fields = record(
+        content=F.when(arguments.isNull(), F.col("content")),
+        depends_on=F.when(F.size("depends_on") > 0, F.col("depends_on")),
+        id=F.when(F.col("kind") == "call", F.col("call_id")),
+        name=F.col("name"),
+        role=F.col("role"),
+        tool_call_id=F.when(F.col("kind") == "result", F.col("call_id")),
+        type=F.col("kind"),
+    )
+    others = F.to_json(fields, {"ignoreNullFields": "true"})
+    whole = F.concat(F.lit('{"arguments":'), arguments, F.lit(","), F.substr(others, F.lit(2)))
+    return F.when(arguments.isNull(), others).otherwise(whole)
+
+
 def _checked(entries: DataFrame, schemas: DataFrame) -> DataFrame:
-    """Add each entry's canonical ``json``, and what is ``wrong`` with a call's name or arguments."""
-    is_call, is_result, content = F.col("kind") == "call", F.col("kind") == "result", F.col("content")
-    parsed = _with_value(attach(entries, schemas, ["name"]), "arguments", F.when(is_call, content))
+    """The calls and results with their canonical ``json``, and what is ``wrong`` with a call's name or arguments."""
+    is_call, content = F.col("kind") == "call", F.col("content")
+    with_schemas = attach(entries.where(F.col("kind") != "message"), schemas, ["name"])
+    parsed = _with_value(with_schemas, "arguments", F.when(is_call, content))
     spelt = F.when(F.isnotnull("arguments"), canonical(content))
     parsed = compute_once(parsed, {"schema": F.parse_json("schema"), "spelt": spelt})
     wrong = (
@@ -154,30 +171,20 @@ def _checked(entries: DataFrame, schemas: DataFrame) -> DataFrame:
         .when(F.col("schema").isNull(), F.lit(["unknown tool"]))
         .otherwise(violations(F.col("arguments"), F.col("schema")))
     )
-    # These fields are in order, and the arguments come before them.
-    fields = record(
-        content=F.when(F.col("spelt").isNull(), content),
-        depends_on=F.when(F.size("depends_on") > 0, F.col("depends_on")),
-        id=F.when(is_call, F.col("call_id")),
-        name=F.col("name"),
-        role=F.col("role"),
-        tool_call_id=F.when(is_result, F.col("call_id")),
-        type=F.col("kind"),
-    )
-    opening = F.coalesce(F.concat(F.lit('{"arguments":'), "spelt", F.lit(",")), F.lit("{"))
-    text = F.concat(opening, F.substr(F.to_json(fields, {"ignoreNullFields": "true"}), F.lit(2)))
-    return parsed.withColumns({"json": text, "wrong": wrong}).drop("content", "arguments", "schema", "spelt")
+    checked = parsed.withColumns({"json": _json(F.col("spelt")), "wrong": wrong})
+    return checked.drop("content", "arguments", "schema", "spelt")
 
 
-def _placed(checked: DataFrame, links: DataFrame, schedule: DataFrame) -> DataFrame:
+def _placed(entries: DataFrame, checked: DataFrame, links: DataFrame, schedule: DataFrame) -> DataFrame:
     """Each entry with its ``problems``, and the ``at``, ``depth`` and ``anchor`` that a result shares with its call."""
     is_call, is_result, identified = F.col("kind") == "call", F.col("kind") == "result", F.col("call_id").isNotNull()
     owns_id = F.col("entry_id").eqNullSafe(F.when(is_call, F.col("call.entry_id")).otherwise(F.col("result.entry_id")))
-    linked = attach(checked.where(is_call | is_result), links, _IDENTIFIER)
+    linked = attach(checked, links, _IDENTIFIER)
     linked = linked.withColumn("anchor", F.when(owns_id, F.col("call")).otherwise(_given_place()))
     timed = linked.withColumn("node", F.col("anchor.entry_id")).join(schedule, "node", "left")
-    # Messages hold most of the text and never move, so they skip both joins.
-    messages = checked.where(F.col("kind") == "message").withColumn("anchor", _given_place())
+    # Messages hold most of the text and never move, so they skip the checks and the joins.
+    as_message = {"anchor": _given_place(), "json": _json(F.lit(None).cast("string")), "wrong": F.array()}
+    messages = entries.where(F.col("kind") == "message").withColumns(as_message)
     faults = {
         "no id": (is_call | is_result) & ~identified,
         "repeated id": F.col("call").isNotNull() & ~owns_id,
@@ -203,7 +210,7 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     A message of role ``tool`` is the result of the call that ``tool_call_id`` names in its conversation.
     ``tools`` has the columns ``TOOLS``, where ``parameters`` is a JSON Schema. The JSON has sorted keys, no
     white space and one exact spelling per number. Arguments that can't be parsed, or repeat a key, stay in it as
-    ``content``. Numbers are checked by value, as decimals of 38 digits or else as doubles.
+    ``content``. Numbers are checked by value, not by their spelling.
 
     Nothing is dropped, except the null text of a message that makes calls. The first call and the first result
     with an id own it, and repeats are marked. Null turns come last, ties are settled by a hash of the content,
@@ -214,7 +221,7 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
         entries = scratch.store(_entries(messages))
         links = scratch.store(_links(entries))
         checked = _checked(entries, scratch.store(_schemas(tools)))
-        placed = materialize(_placed(checked, links, _schedule(entries, links, scratch)))
+        placed = materialize(_placed(entries, checked, links, _schedule(entries, links, scratch)))
     order, block = ["at", "depth", "anchor", "kind"], F.shiftright("at", _BLOCK_BITS)
     numbered = with_earlier(placed, ["conv_id"], order, {"position": F.lit(1)}, block=block)
     return numbered.select("conv_id", "position", *_DETAILS, "depth", "problems")
