@@ -21,7 +21,6 @@ from lintel.operators.traffic import HOUR_MINUTES, ROUTE_LABELS, ROUTE_STATUS, W
 from lintel.session import checkpoint, output_folder, run_together
 from lintel.sources import sinks
 from lintel.sources.files import read_document, write_document
-from lintel.sources.tables import local_table
 from lintel.streaming.running import LATENESS_MINUTES, Pace, is_late, run, source, with_batch_id
 from lintel.streaming.stores import ALL_TIME, Span, TimeTable, batch_outputs, batch_paths, read_batches
 
