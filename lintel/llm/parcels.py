@@ -1,22 +1,21 @@
 """Arrays of counts and hashes that travel between tasks as a few compressed rows, not as a row per entry.
 
-A 64-bit hash is split in two: its low bits choose a shard, and the other 42 are its *print* within the shard. Shards
-have a bounded size, so the chance that a print is mistaken for another stays below one in a million at any scale.
+Shards divide the 64-bit hashes into equal ranges. Within its shard, a hash is known by a *print* of 42 bits. Shards
+have a bounded size, so the chance that a print is mistaken for another stays about one in a million at any scale.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from lintel.functions.arrays import run_bounds
 
 PACKED = "array<array<binary>>"
-SHARD_BITS = 22
+_SPARE_BITS = 22
 
 Packed = list[list[bytes]]
 
@@ -31,56 +30,97 @@ def pack(columns: Iterable[np.ndarray]) -> Packed:
     return packed
 
 
-def unpack_narrow(planes: list[bytes]) -> np.ndarray:
-    """One column of a parcel, in the smallest unsigned type that holds it."""
+def _unpack_column(planes: list[bytes]) -> np.ndarray:
     column = np.zeros(int.from_bytes(planes[0][:4]), np.min_scalar_type(256 ** len(planes) - 1))
     for place, plane in enumerate(planes):
-        content = pa.decompress(plane[4:], len(column), "zstd")
+        content = pa.decompress(memoryview(plane)[4:], len(column), "zstd")
         column.view(np.uint8)[place :: column.itemsize] = np.frombuffer(content, np.uint8)
     return column
 
 
 def unpack(*parcels: Packed) -> list[np.ndarray]:
-    """The columns of one parcel, or those of several one after the other."""
-    return [np.concatenate(list(map(unpack_narrow, parts)), dtype=np.int64) for parts in zip(*parcels)]
+    """The columns of one parcel, or those of several one after the other, in the smallest unsigned types."""
+    return [np.concatenate(list(map(_unpack_column, parts))) for parts in zip(*parcels)]
 
 
-def gaps(hashes: np.ndarray) -> np.ndarray:
-    """The prints of ascending hashes as differences, which pack into fewer bytes. ``np.cumsum`` undoes that."""
-    return np.diff((hashes >> SHARD_BITS).view(np.int64), prepend=0)
+def pack_entries(prints: np.ndarray, counts: Iterable[np.ndarray]) -> Packed:
+    """Ascending prints, as differences because those pack into fewer bytes, and their counts."""
+    return pack([np.diff(prints, prepend=np.uint64(0)), *counts])
 
 
-def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The stable order by print, and the bounds of equal prints in it. Sorting values beats ``argsort`` severalfold."""
-    bits = max(len(hashes).bit_length(), SHARD_BITS)
-    keys = hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64)
-    keys.sort()
-    return (keys & (1 << bits) - 1).view(np.int64), run_bounds(keys >> bits)
+def unpack_entries(*parcels: Packed) -> tuple[np.ndarray, list[np.ndarray]]:
+    prints = [np.cumsum(_unpack_column(parcel[0]), dtype=np.uint64) for parcel in parcels]
+    return np.concatenate(prints), unpack(*(parcel[1:] for parcel in parcels))
 
 
-def by_shard(hashes: np.ndarray, n_shards: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard that ``hashes`` fall into, in ascending order, with their places."""
-    shard = ((hashes & (1 << SHARD_BITS) - 1) * n_shards >> SHARD_BITS).astype(np.min_scalar_type(n_shards))
-    order = np.argsort(shard, kind="stable")
-    return ((int(shard[order[start]]), order[start:end]) for start, end in pairwise(run_bounds(shard.take(order))))
+def n_entries(parcel: Packed) -> int:
+    return int.from_bytes(parcel[0][0][:4])
 
 
-def map_rows(rows: DataFrame, compute: Callable[[dict], Iterable[dict]], schema: str) -> DataFrame:
-    """The rows that ``compute`` makes of each row, for rows that are few and large."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+@dataclass(frozen=True)
+class Shards:
+    """A run of shards, from ``first`` up to ``end``, among a ``total``."""
 
-    def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for one in (batch.slice(place, 1) for batch in batches for place in range(len(batch))):
-            yield pa.RecordBatch.from_pylist(list(compute(*one.to_pylist())), arrow_schema)
+    first: int
+    end: int
+    total: int
 
-    return rows.mapInArrow(on_partition, schema)
+    def _least_hash(self, shard: int) -> int:
+        return (shard << 32) // self.total << 32
 
+    def turns(self, most: int) -> list["Shards"]:
+        edges = {self.first + (self.end - self.first) * turn // most for turn in range(most + 1)}
+        return [Shards(first, end, self.total) for first, end in pairwise(sorted(edges))]
 
-def map_groups(rows: DataFrame, by: Sequence[str], compute: Callable[[list[dict]], Iterable[dict]]) -> DataFrame:
-    """The rows, with the same columns, that ``compute`` makes of each group of such rows."""
+    def hold(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes >= self._least_hash(self.first)) & (hashes <= self._least_hash(self.end) - 1)
 
-    def on_group(group: pa.Table) -> pa.Table:
-        return pa.Table.from_pylist(list(compute(group.to_pylist())), arrow_schema)
+    def parcels(self, hashes: np.ndarray, counts: Sequence[np.ndarray] = ()) -> Iterator[tuple[int, Packed]]:
+        """The entries for each shard that some of the ascending ``hashes`` fall into."""
+        shards, shift = range(self.first, self.end), max(_SPARE_BITS + 1 - self.total.bit_length(), 0)
+        least = np.array(list(map(self._least_hash, shards)), np.uint64)
+        for shard, low, (start, end) in zip(shards, least, pairwise([*hashes.searchsorted(least), len(hashes)])):
+            if start < end:
+                yield shard, pack_entries(hashes[start:end] - low >> shift, (some[start:end] for some in counts))
 
-    arrow_schema = to_arrow_schema(schema := rows.schema.toNullable())
-    return rows.groupBy(*by).applyInArrow(on_group, schema)
+
+class Runs(NamedTuple):
+    """The stable ``order`` of some hashes, and the ``bounds`` of the runs of equal ones in it."""
+
+    order: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def of(cls, hashes: np.ndarray, within: Shards | None = None) -> "Runs":
+        """Each hash carries its place in its spare bits, since sorting values beats ``argsort`` severalfold."""
+        spare = np.uint64((1 << max(len(hashes).bit_length(), _SPARE_BITS)) - 1)
+        keys = np.arange(len(hashes), dtype=np.uint64)
+        keys |= hashes & ~spare
+        if within:
+            keys = keys.compress(within.hold(keys))
+        keys.sort()
+        order = (keys & spare).view(np.int64)
+        keys &= ~spare
+        return cls(order, run_bounds(keys))
+
+    @classmethod
+    def of_prints(cls, prints: np.ndarray) -> "Runs":
+        return cls.of(prints << _SPARE_BITS)
+
+    def firsts(self) -> np.ndarray:
+        """The first place of each distinct hash."""
+        return self.order.take(self.bounds[:-1])
+
+    def numbers(self) -> np.ndarray:
+        """The number of its run, for each of the hashes."""
+        opens, numbers = np.zeros((2, len(self.order)), np.int32)
+        opens[self.bounds[1:-1]] = 1
+        numbers[self.order] = np.cumsum(opens, out=opens)
+        return numbers
+
+    def add_up(self, in_order: np.ndarray) -> np.ndarray:
+        """The sum of each run, in the smallest unsigned type, of values that are in ``order`` already."""
+        running = np.zeros(len(in_order) + 1, np.int32 if in_order.dtype == bool else np.int64)
+        running[1:] = in_order
+        sums = np.diff(np.cumsum(running, out=running).take(self.bounds))
+        return sums.astype(np.min_scalar_type(sums.max(initial=0)))

@@ -11,7 +11,8 @@ from lintel.llm.frames import look_up, text_key
 from lintel.llm.kneser_ney import HashArrays, LanguageModel
 from lintel.llm.statistics import base_counts
 from lintel.llm.texts import Texts
-from lintel.llm.word_model import WordBlocks, WordModel
+from lintel.llm.word_blocks import WordBlocks
+from lintel.llm.word_model import WordModel
 from lintel.operators.joins import attach
 from lintel.session import Scratch, materialize
 

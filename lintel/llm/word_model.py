@@ -4,19 +4,20 @@ Most word n-grams occur once, so a model that has seen a text knows it by heart,
 corpus's own texts are therefore scored with each n-gram's own count left out. A text counts each of its n-grams
 once, and equal texts count as one, so that no text vouches for itself by repetition.
 
-The model grows with the corpus. It is a table of shards, each a sorted array of prints with their counts, which
-tasks ask by shuffles. What occurs once takes part in all totals but isn't listed: in a text of the corpus, whatever
-isn't listed has a count of one, so the scores are exact. Words are hashed into 2^32 classes.
-
-Texts are stored once as blocks of word numbers. N-grams take *turns* by their last word but one, which they share
-with their context and their suffix, so that only a turn's share of them is in a shuffle at any time.
+The model grows with the corpus. It is a table of shards, each a sorted array of prints with their counts. What
+occurs once takes part in all totals but isn't listed: in a text of the corpus, whatever isn't listed has a count of
+one, so the scores are exact.
+
+Counting takes one *exchange* per length of n-gram, the longest first. Blocks of texts send partial counts to the
+shards, which merge them into their arrays and answer with the totals. A shard also names one block as the *owner* of
+each n-gram, and only that block passes it on to its suffix and its context in the next exchange. So no words travel,
+only prints, and after the last exchange every block has all that it needs to score its texts.
 """
 
-import math
-from collections.abc import Iterator, Sequence
-from dataclasses import asdict, dataclass, replace
-from functools import partial, reduce
-from itertools import groupby
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
+from itertools import pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -25,237 +26,169 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lintel.functions.arrays import bounds_of, encode, mix, owners, ranges, run_bounds
-from lintel.llm.frames import distinct_texts
+from lintel.functions.arrays import bounds_of, sum_parts
 from lintel.llm.kneser_ney import estimate_discounts
-from lintel.llm.parcels import (
-    PACKED,
-    SHARD_BITS,
-    by_shard,
-    gaps,
-    map_groups,
-    map_rows,
-    pack,
-    sort_hashes,
-    unpack,
-    unpack_narrow,
-)
-from lintel.llm.texts import Texts, portions
+from lintel.llm.parcels import PACKED, Runs, Shards, n_entries, pack, pack_entries, unpack, unpack_entries
+from lintel.llm.word_blocks import Block, WordBlocks
 from lintel.operators.joins import union_all
-from lintel.session import Scratch, materialize
+from lintel.session import materialize
 from lintel.sources.files import read_document, write_document
 
-# These hashes mark the ends of a text. 0 is taken: it is the hash of the word U+0000.
-_BEGIN, _END = 1, 2
-# A block holds about this much text, and a shard of a turn the n-grams of about this much.
-_BLOCK_BYTES, _SHARD_BYTES, _MAX_TURNS = 32 << 20, 12 << 20, 12
-# The ``kind`` of a row is the length of its n-grams, or minus that for their contexts, or one of these.
-_WORDS, _TEXTS = 1, 0
-_EVERY_TURN = -1
-# Rows with a ``census`` are finished shards: their n-grams, the sum of the counts, and how many have 1, 2, 3 and 4.
-_ROWS = f"turn int, kind int, shard int, block long, census array<long>, packed {PACKED}"
-# Surprisals are added up as multiples of this, so that the order of turns can't matter.
-_GRAIN = 2.0**-20
+# A shard holds the n-grams of about this much text. Shuffles go in turns, so that only a share is on disk at a time.
+_SHARD_BYTES, _MAX_TURNS = 12 << 20, 2
+# Arrays of this many n-grams stay in the processor's cache.
+_GRAMS_AT_ONCE = 16_384
+
+# A row with a ``block`` is a message between it and a shard of n-grams of that ``size``. One without is the shard
+# itself, with its ``census``: its n-grams, the sum of their counts, and how many have counts of 1, 2, 3 and 4.
+_ROWS = f"size int, shard int, block long, census array<long>, packed {PACKED}"
+_ARROW_ROWS = pa.schema(
+    {
+        "size": pa.int32(),
+        "shard": pa.int32(),
+        "block": pa.int64(),
+        "census": pa.list_(pa.int64()),
+        "packed": pa.list_(pa.list_(pa.binary())),
+    }
+)
+_SCORES = "text_key long, ngram double, unigram double"
 
 
-class WordBlocks(NamedTuple):
-    """The distinct texts of a table, stored in a scratch folder as blocks of word numbers."""
+class _Followers(NamedTuple):
+    """How many of the n-grams that continue a context count 1, 2 and more, and by how much in all they exceed 3.
+
+    All but the longest n-grams are contexts too, so these columns follow their own counts.
+    """
 
-    rows: DataFrame
-    n_bytes: int
+    once: np.ndarray
+    twice: np.ndarray
+    more: np.ndarray
+    excess: np.ndarray
 
     @classmethod
-    def of(cls, docs: DataFrame, scratch: Scratch) -> "WordBlocks":
-        def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_block(batch[part]) for batch in batches for part in portions(batch["text"], size=_BLOCK_BYTES))
+    def of(cls, counts: np.ndarray) -> "_Followers":
+        return cls(counts == 1, counts == 2, counts > 2, np.maximum(counts, 3) - 3)
 
-        blocks = distinct_texts(docs, scratch).mapInArrow(on_partition, f"keys array<long>, size long, packed {PACKED}")
-        blocks = scratch.store(blocks.withColumn("block", F.monotonically_increasing_id()))
-        return cls(blocks, blocks.agg(F.sum("size")).first()[0] or 0)
+    def total(self) -> np.ndarray:
+        return self.once + 2.0 * self.twice + 3.0 * self.more + self.excess
 
 
-def _block(texts: pa.RecordBatch) -> pa.RecordBatch:
-    """The texts as one row, each between its two marks.
+def _shards_for(texts: WordBlocks) -> int:
+    return texts.n_bytes // _SHARD_BYTES + 1
 
-    A word is stored as the lowest byte of its hash, which decides its turn, and its rank by frequency among the
-    block's words with that byte.
-    """
-    parts = (Texts(texts["text"][part]) for part in portions(texts["text"]))
-    n_words, hashes = map(np.concatenate, zip(*((some.n_words, some.hash_words() >> 32) for some in parts)))
-    bounds = bounds_of(n_words + 2)
-    marked = np.full(bounds[-1], _END, np.uint32)
-    marked[bounds[:-1]], marked[ranges(bounds[:-1] + 1, n_words)] = _BEGIN, hashes
-    vocabulary, numbers = encode(marked)
-    low = vocabulary.astype(np.uint8)
-    order, rank = np.lexsort([-np.bincount(numbers), low]), np.empty(len(low), np.int32)
-    rank[order] = ranges(0, np.bincount(low))
-    packed = pack([n_words + 2, vocabulary[order], low.take(numbers), rank.take(numbers)])
-    return pa.record_batch({"keys": [texts["text_key"].to_numpy()], "size": [texts.nbytes], "packed": [packed]})
-
-
-class _Grams(NamedTuple):
-    """A block's n-grams of one turn: how many each text has, and their ``words`` as places in a ``vocabulary``."""
-
-    sizes: np.ndarray
-    vocabulary: np.ndarray
-    words: Sequence[np.ndarray]
 
-    @classmethod
-    def of(cls, block: dict, order: int, turn: int, n_turns: int) -> "_Grams":
-        lengths, vocabulary, low, rank = map(unpack_narrow, block["packed"])
-        firsts = vocabulary.astype(np.uint8).searchsorted(np.arange(256, dtype=np.uint8))
-        bounds, in_turn = bounds_of(lengths), (low >= 256 * turn // n_turns) & (low < 256 * (turn + 1) // n_turns)
-        in_turn[bounds[1:] - 1] = False
-        places = np.flatnonzero(in_turn)
-        sizes = np.diff(places.searchsorted(bounds))
-        begin = bounds[:-1].repeat(sizes)
-        columns = (np.maximum(places + step, begin) for step in range(2 - order, 2))
-        words = [firsts.take(low.take(at)) + rank.take(at) for at in columns]
-        used = np.zeros(len(vocabulary), bool)
-        for some in words:
-            used[some] = True
-        return cls(sizes, vocabulary[used].astype(np.int64), list(map((np.cumsum(used) - 1).take, words)))
-
-    def hashes(self, kind: int) -> np.ndarray:
-        words = self.words[-kind:] if kind > 0 else self.words[kind:-1]
-        return _hash([self.vocabulary.take(some) for some in words])
-
-    def once_per_text(self) -> "_Grams":
-        order, bounds = sort_hashes(self.hashes(len(self.words)))
-        text, is_first = owners(bounds_of(self.sizes)), np.zeros(len(order), bool)
-        is_first[order.take(bounds[:-1])] = is_first[order.take(run_bounds(text.take(order))[:-1])] = True
-        kept = np.flatnonzero(is_first)
-        sizes = np.diff(kept.searchsorted(bounds_of(self.sizes)))
-        return self._replace(sizes=sizes, words=[some.take(kept) for some in self.words])
-
-    def distinct(self, kind: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ascending hashes of one kind that the n-grams need, and each n-gram's place among them."""
-        if kind in (_WORDS, -2):
-            words = self.words[-abs(kind)]
-            needed = np.flatnonzero(np.bincount(words, minlength=1))
-            hashes, places = _hash([self.vocabulary.take(needed)]), np.zeros(len(self.vocabulary), np.int64)
-            order, bounds = sort_hashes(hashes)
-            places[needed.take(order)] = owners(bounds)
-            return hashes.take(order.take(bounds[:-1])), places.take(words)
-        order, bounds = sort_hashes(hashes := self.hashes(kind))
-        places = np.empty_like(order)
-        places[order] = owners(bounds)
-        return hashes.take(order.take(bounds[:-1])), places
-
-
-def _hash(words: Sequence[np.ndarray]) -> np.ndarray:
-    """Two words fill 64 bits, so only a third needs a further round of mixing."""
-    first = words[0] << 32 | words[1] if len(words) > 1 else words[0]
-    return reduce(lambda hashes, word: mix(hashes + word.view(np.uint64)), words[2:], mix(first))
-
-
-def _add_up(hashes: np.ndarray, counts: Sequence[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The place of one of each of the ``hashes``, in ascending order, and the sums of their ``counts``."""
-    order, bounds = sort_hashes(hashes)
-    return order.take(bounds[:-1]), [np.diff(bounds_of(some.take(order)).take(bounds)) for some in counts]
-
-
-def _gram_parcels(words: Sequence[np.ndarray], counts: np.ndarray, turn: int, n_shards: int) -> Iterator[dict]:
-    """Partial counts of n-grams. They carry their words, from which their shard derives the shorter ones."""
-    firsts, (counts,) = _add_up(hashes := _hash(words), [counts])
-    for shard, places in by_shard(hashes.take(firsts), n_shards):
-        packed = pack([counts.take(places), *(some.take(firsts.take(places)) for some in words)])
-        yield {"turn": turn if len(words) > 1 else _EVERY_TURN, "kind": len(words), "shard": shard, "packed": packed}
-
-
-def _count_block(order: int, turn: int, n_turns: int, n_shards: int, block: dict) -> Iterator[dict]:
-    grams = _Grams.of(block, order, turn, n_turns).once_per_text()
-    return _gram_parcels(list(map(grams.vocabulary.take, grams.words)), np.ones_like(grams.words[0]), turn, n_shards)
-
-
-def _settle(n_shards: int, parcels: list[dict]) -> Iterator[dict]:
-    """Finish a shard from its partial counts.
-
-    Each n-gram passes a count of one on to its suffix, and its own count to its context. A context keeps their
-    total, and how many of them are 1, 2 and more.
-    """
-    own = {name: parcels[0][name] for name in ("turn", "kind", "shard")}
-    if parcels[0]["census"] is not None:
-        yield from parcels
-    elif own["kind"] < 0:
-        prints = np.concatenate([np.cumsum(*unpack(parcel["packed"][:1])) for parcel in parcels])
-        hashes = prints.view(np.uint64) << SHARD_BITS
-        firsts, counts = _add_up(hashes, unpack(*(parcel["packed"][1:] for parcel in parcels)))
-        yield own | {"census": [], "packed": _listed(hashes.take(firsts), counts)}
-    else:
-        counts, *words = unpack(*(parcel["packed"] for parcel in parcels))
-        firsts, (counts,) = _add_up(hashes := _hash(words), [counts])
-        census = [len(counts), counts.sum(), *np.bincount(np.minimum(counts, 5), minlength=5)[1:5]]
-        yield own | {"census": census, "packed": _listed(hashes.take(firsts), [counts])}
-        if len(words := [some.take(firsts) for some in words]) > 1:
-            yield from _gram_parcels(words[1:], np.ones_like(counts), own["turn"], n_shards)
-            firsts, sums = _add_up(hashes := _hash(words[:-1]), [counts, counts == 1, counts == 2, counts > 2])
-            for shard, places in by_shard(hashes := hashes.take(firsts), n_shards):
-                packed = pack([gaps(hashes.take(places)), *(some.take(places) for some in sums)])
-                yield own | {"kind": -own["kind"], "shard": shard, "packed": packed}
-
-
-def _listed(hashes: np.ndarray, counts: Sequence[np.ndarray]) -> list:
-    repeated = np.flatnonzero(counts[0] > 1)
-    return pack([gaps(hashes.take(repeated)), *(some.take(repeated) for some in counts)])
-
-
-def _ask(order: int, turn: int, n_turns: int, n_shards: int, block: dict) -> Iterator[dict]:
-    """The prints that a block needs from each shard. Its n-grams travel along, to meet the answers."""
-    grams, own = _Grams.of(block, order, turn, n_turns).once_per_text(), {"block": block["block"]}
-    spread = int(mix(np.array([block["block"]]))[0] >> 33)
-    yield own | {"kind": _TEXTS, "shard": spread, "packed": pack([grams.sizes, grams.vocabulary, *grams.words])}
-    for kind in (*range(-order, -1), *range(1, order + 1)):
-        hashes, _ = grams.distinct(kind)
-        for shard, places in by_shard(hashes, n_shards):
-            yield own | {"kind": kind, "shard": shard, "packed": pack([gaps(hashes.take(places))])}
-
-
-def _answer(rows: list[dict]) -> Iterator[dict]:
-    """Look up each block's prints in a shard. What isn't listed gets counts of 0."""
-    if rows[0]["kind"] == _TEXTS:
-        yield from rows
-        return
-    listed = [row["packed"] for row in rows if row["block"] is None]
-    steps, *counts = unpack(*listed) or np.zeros((2 if rows[0]["kind"] > 0 else 5, 0), np.int64)
-    prints, counts = np.append(np.cumsum(steps), 2**62), [np.append(some, 0) for some in counts]
-    for row in (row for row in rows if row["block"] is not None):
-        places = prints.searchsorted(wanted := np.cumsum(*unpack(row["packed"])))
+def _table(rows: Iterable[dict]) -> pa.Table:
+    return pa.Table.from_pylist(list(rows), _ARROW_ROWS)
+
+
+def _messages(block: Block, size: int, parcels: Iterable[tuple]) -> Iterator[dict]:
+    return ({"size": size, "shard": shard, "block": block.number, "packed": packed} for shard, packed in parcels)
+
+
+def _received(answers: list[dict], size: int, columns: slice) -> list[np.ndarray]:
+    """For a block's distinct n-grams in ascending order: whether it owns them, their counts and their followers."""
+    own = sorted((row for row in answers if row["size"] == size), key=itemgetter("shard"))
+    return unpack(*(row["packed"][columns] for row in own))
+
+
+def _count_longest(size: int, shards: Shards, block: Block) -> pa.Table:
+    """How many of a block's texts have each n-gram."""
+    grams = Runs.of(hashes := block.hashes(size), shards)
+    counts = [grams.add_up(block.is_new_in_text(grams))]
+    return _table(_messages(block, size, shards.parcels(hashes.take(grams.firsts()), counts)))
+
+
+def _owned_counts(size: int, block: Block, answers: list[dict]) -> np.ndarray:
+    """The count of each n-gram that a block owns, at its first place. All other places, and one more, hold 0."""
+    is_owned, counts = _received(answers, size, slice(2))
+    owned = np.zeros(block.bounds[-1] + 1, counts.dtype)
+    owned[Runs.of(block.hashes(size)).firsts()] = counts * is_owned
+    return owned
+
+
+def _count_shorter(size: int, shards: Shards, block: Block, answers: list[dict]) -> pa.Table:
+    """Each longer n-gram that a block owns counts once for its suffix, and as a follower of its context."""
+    longer = _owned_counts(size + 1, block, answers)
+    grams = Runs.of(hashes := block.hashes(size), shards)
+    counts = list(map(grams.add_up, [longer.take(grams.order) > 0, *_Followers.of(longer[1:].take(grams.order))]))
+    return _table(_messages(block, size, shards.parcels(hashes.take(grams.firsts()), counts)))
+
+
+def _settle(messages: pa.Table) -> pa.Table:
+    """Merge a shard's partial counts into its sorted array, and answer each block from that."""
+    rows = sorted(messages.to_pylist(), key=itemgetter("block"))
+    prints, counts = unpack_entries(*(row["packed"] for row in rows))
+    grams = Runs.of_prints(prints)
+    n, *followers = counts = [grams.add_up(some.take(grams.order)) for some in counts]
+    firsts, numbers, is_owned = grams.firsts(), grams.numbers(), np.zeros(len(prints), bool)
+    is_owned[firsts] = True
+    for row, (start, end) in zip(rows, pairwise(bounds_of([n_entries(row["packed"]) for row in rows]))):
+        asked = numbers[start:end].astype(np.intp)
+        row["packed"] = pack([is_owned[start:end], *(some.take(asked) for some in counts)])
+
+    listed = np.flatnonzero((n > 1) | (_Followers(*followers).total() > 1) if followers else n > 1)
+    packed = pack_entries(prints.take(firsts.take(listed)), (some.take(listed) for some in counts))
+    census = [np.count_nonzero(n), int(n.sum()), *(np.count_nonzero(n == count) for count in (1, 2, 3, 4))]
+    return _table([*rows, rows[0] | {"block": None, "census": census, "packed": packed}])
+
+
+def _ask(order: int, shards: Shards, block: Block) -> pa.Table:
+    """The prints that a block needs from the shards of a model that didn't just count it."""
+    asked = []
+    for size in range(1, order + 1):
+        hashes = block.hashes(size)
+        asked += _messages(block, size, shards.parcels(hashes.take(Runs.of(hashes, shards).firsts())))
+    return _table(asked)
+
+
+def _answer(order: int, messages: pa.Table) -> pa.Table:
+    """Look up each block's prints in a stored shard. What isn't listed gets counts of 0."""
+    rows = messages.to_pylist()
+    nothing = pack(np.zeros((2 if rows[0]["size"] == order else 2 + len(_Followers._fields), 0), np.uint8))
+    prints, counts = unpack_entries(next((row["packed"] for row in rows if row["block"] is None), nothing))
+    prints, counts = np.append(prints, np.uint64(2**62)), [np.pad(some, (0, 1)) for some in counts]
+    asking = [row for row in rows if row["block"] is not None]
+    for row in asking:
+        places = prints.searchsorted(wanted := unpack_entries(row["packed"])[0])
         places[prints.take(places) != wanted] = -1
-        yield row | {"packed": pack(some.take(places) for some in counts)}
+        row["packed"] = pack([np.zeros(len(places), bool), *(some.take(places) for some in counts)])
+    return _table(asking)
 
 
 class _Smoothing(NamedTuple):
-    """The discounts for counts of 0, 1, 2 and more, by length, and the context and even share of single words."""
+    """The discounts for counts of 0, 1, 2 and more, by length, and the context and even share of single words.
+
+    Its methods take the counts of some n-grams' suffixes, the shortest first, and the followers of their contexts.
+    """
 
-    discounts: dict[int, np.ndarray]
-    all_words: np.ndarray
+    discounts: list[np.ndarray]
+    all_words: _Followers
     even: float
 
     @classmethod
     def of(cls, census: Sequence[Sequence[int]]) -> "_Smoothing":
-        discounts = {size: np.array([0, *estimate_discounts(*own[2:])]) for size, own in enumerate(census, start=1)}
         n_words, total, once, twice, *_ = census[0]
-        return cls(discounts, np.array([total, once, twice, n_words - once - twice]), 1 / max(n_words, 1))
+        more = n_words - once - twice
+        all_words = _Followers(once, twice, more, total - once - 2 * twice - 3 * more)
+        return cls([np.array([0, *estimate_discounts(*own[2:])]) for own in census], all_words, 1 / max(n_words, 1))
 
-    def of_other_texts(self, counts: dict) -> tuple[np.ndarray, np.ndarray]:
-        """Each last word's probability with and without context. What isn't listed leaves its share to backing off."""
+    def of_other_texts(self, counts: list[np.ndarray], contexts: list[_Followers]) -> tuple[np.ndarray, np.ndarray]:
+        """Each last word's probability with and without context. What occurs once leaves its share to backing off."""
         found = [self.even]
-        for size, discounts in self.discounts.items():
-            (n,), (total, *kinds) = counts[size], counts.get(-size, self.all_words)
-            freed = kinds[0] + discounts[2] * kinds[1] + discounts[3] * kinds[2]
-            own = n - discounts.take(n, mode="clip") + freed * found[-1]
+        for discounts, n, followers in zip(self.discounts, counts, [self.all_words, *contexts]):
+            freed = followers.once + discounts[2] * followers.twice + discounts[3] * followers.more
+            own, total = (n > 1) * (n - discounts.take(n, mode="clip")) + freed * found[-1], followers.total()
             found.append(np.where(total > 0, own / np.maximum(total, 1), found[-1]))
         return found[-1], found[1]
 
-    def of_own_texts(self, counts: dict) -> tuple[np.ndarray, np.ndarray]:
+    def of_own_texts(self, counts: list[np.ndarray], contexts: list[_Followers]) -> tuple[np.ndarray, np.ndarray]:
         """The same with each n-gram's own count left out."""
         whole = rest = self.even
-        for size, discounts in self.discounts.items():
-            (n,), (total, *kinds) = counts[size], counts.get(-size, self.all_words)
+        for size, (discounts, n, followers) in enumerate(zip(self.discounts, counts, [self.all_words, *contexts]), 1):
             n = np.maximum(n, 1)
-            discount, lesser = discounts.take(n, mode="clip"), discounts.take(n - 1, mode="clip")
-            freed, total = np.maximum(sum(map(np.multiply, discounts[1:], kinds)), discount), np.maximum(total, n)
+            discount, lesser = discounts.take(np.minimum(n, 3)), discounts.take(np.minimum(n - 1, 3))
+            freed = np.maximum(sum(map(np.multiply, discounts[1:], followers)), discount)
+            total = np.maximum(followers.total(), n)
             # A suffix counts the different words before it, so it loses a count only with an n-gram's last occurrence.
             below = np.where(n == 1, rest, whole)
             left = n - 1 - lesser + (freed - discount + lesser) * below
@@ -265,79 +198,97 @@ class _Smoothing(NamedTuple):
         return rest, alone
 
 
-def _score_block(smoothing: _Smoothing, are_own: bool, n_shards: int, rows: list[dict]) -> Iterator[dict]:
-    """Per text of a block, its number of n-grams in the turn, and their surprisal with and without context."""
-    (texts,), counts = (row for row in rows if row["kind"] == _TEXTS), {}
-    sizes, vocabulary, *words = unpack(texts["packed"])
-    answers = sorted((row for row in rows if row is not texts), key=itemgetter("kind", "shard"))
-    for kind, own in groupby(answers, itemgetter("kind")):
-        hashes, places = _Grams(sizes, vocabulary, words).distinct(kind)
-        asked = np.empty(len(hashes), np.int64)
-        asked[np.concatenate([some for _, some in by_shard(hashes, n_shards)])] = np.arange(len(hashes))
-        places = asked.take(places)
-        counts[kind] = [some.take(places) for some in unpack(*(row["packed"] for row in own))]
-    if answers:
-        found = (smoothing.of_own_texts if are_own else smoothing.of_other_texts)(counts)
-        surprisals = (np.rint(np.log(np.minimum(some, 1)) / -_GRAIN).astype(np.int64) for some in found)
-        yield texts | {"packed": pack([sizes, *(np.diff(bounds_of(some)[bounds_of(sizes)]) for some in surprisals)])}
-
-
-def _means(keys: pa.Table, turns: pa.Table) -> pa.Table:
-    n, *surprisals = sum(np.array(unpack(packed)) for packed in turns["packed"].to_pylist())
-    ngram, unigram = (_GRAIN * total / n for total in surprisals)
-    return pa.table({"text_key": keys["keys"][0].values, "ngram": ngram, "unigram": unigram})
+def _score(smoothing: _Smoothing, are_own: bool, block: Block, answers: list[dict]) -> pa.Table:
+    """Per text of a block, the mean surprisal of its distinct n-grams, with and without context."""
+    levels = []
+    for size in range(1, len(smoothing.discounts) + 1):
+        grams = Runs.of(block.hashes(size))
+        levels.append((grams.numbers(), _received(answers, size, slice(1, None))))
+    is_scored = np.empty(len(grams.order), bool)
+    is_scored[grams.order] = block.is_new_in_text(grams)
+    places, probabilities = np.flatnonzero(is_scored), smoothing.of_own_texts if are_own else smoothing.of_other_texts
+
+    surprisals = np.empty((2, len(places)))
+    for start in range(0, len(places), _GRAMS_AT_ONCE):
+        ends, contexts = places[start : start + _GRAMS_AT_ONCE], []
+        counts = [columns[0].take(numbers.take(ends)).astype(np.int64) for numbers, columns in levels]
+        for numbers, columns in levels[:-1]:
+            context = numbers.take(ends - 1).astype(np.intp)
+            contexts.append(_Followers(*(some.take(context).astype(float) for some in columns[1:])))
+        surprisals[:, start : start + len(ends)] = -np.log(np.minimum(probabilities(counts, contexts), 1))
+    bounds = places.searchsorted(block.bounds)
+    ngram, unigram = (sum_parts(some, bounds) / np.diff(bounds) for some in surprisals)
+    return pa.table({"text_key": block.text_keys, "ngram": ngram, "unigram": unigram})
 
 
 @dataclass(frozen=True)
 class WordModel:
-    """``shards`` holds the sorted arrays, and ``census`` the counts of counts of each length of n-gram."""
+    """``shards`` holds the sorted arrays, and ``census`` the counts of counts of each length of n-gram.
+
+    A model that was just fitted also remembers its ``corpus``, and the ``answers`` that the shards gave its blocks.
+    """
 
     shards: DataFrame
     census: Sequence[Sequence[int]]
-    n_turns: int
     n_shards: int
+    corpus: WordBlocks | None = None
+    answers: DataFrame | None = None
 
     @classmethod
     def fit(cls, corpus: WordBlocks, order: int = 3) -> "WordModel":
-        """Count every n-gram of the corpus. Null texts count as empty, and without texts all words are alike."""
+        """Count every n-gram of the corpus. Null texts count as empty, and without texts all words are alike.
+
+        The model lies in the scratch folder of the corpus; ``save`` keeps it for longer.
+        """
         if order < 2:
             raise ValueError("The order must be at least 2.")
-        n_parts = corpus.n_bytes // _SHARD_BYTES + 1
-        n_turns = min(n_parts, _MAX_TURNS)
-        n_shards, blocks, counted = math.ceil(n_parts / n_turns), corpus.rows.select("packed"), []
-        settle = partial(map_groups, by=["turn", "kind", "shard"], compute=partial(_settle, n_shards))
-        with Scratch(blocks.sparkSession) as scratch:
-            for turn in range(n_turns):
-                rows = map_rows(blocks, partial(_count_block, order, turn, n_turns, n_shards), _ROWS)
-                for _ in range(order - 1):
-                    rows = settle(rows)
-                counted.append(scratch.store(rows))
-            shards = materialize(settle(union_all(counted)))
-        totals = shards.where("kind > 0").groupBy("kind").agg(F.array(*(F.sum(F.get("census", no)) for no in range(6))))
-        census = dict(totals.collect())
-        return cls(shards, [census.get(size, [0] * 6) for size in range(1, order + 1)], n_turns, n_shards)
+        n_shards, exchanges = _shards_for(corpus), []
+
+        def exchange(size: int, turn: Shards) -> DataFrame:
+            if size == order:
+                counts = corpus.visit(partial(_count_longest, size, turn), _ROWS)
+            else:
+                answers = exchanges[-1].where("block IS NOT NULL")
+                counts = corpus.visit_with(answers, partial(_count_shorter, size, turn), _ROWS)
+            return corpus.scratch.store(counts.groupBy("shard").applyInArrow(_settle, _ROWS))
+
+        for size in range(order, 0, -1):
+            turns = Shards(0, n_shards, n_shards).turns(_MAX_TURNS if size > 1 else 1)
+            exchanges.append(union_all(exchange(size, turn) for turn in turns))
+        shards, answers = (union_all(exchanges).where(f"block IS {test}") for test in ("NULL", "NOT NULL"))
+        totals = dict(shards.groupBy("size").agg(F.array(*(F.sum(F.get("census", no)) for no in range(6)))).collect())
+        return cls(shards, [totals.get(size, [0] * 6) for size in range(1, order + 1)], n_shards, corpus, answers)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "WordModel":
-        shards = spark.read.schema(_ROWS).parquet(f"{folder}/shards")
-        return cls(**read_document(spark, f"{folder}/model.json") | {"shards": shards})
+        return cls(spark.read.schema(_ROWS).parquet(f"{folder}/shards"), **read_document(spark, f"{folder}/model.json"))
 
     def save(self, folder: str) -> None:
         self.shards.write.parquet(f"{folder}/shards")
-        write_document(self.shards.sparkSession, f"{folder}/model.json", asdict(replace(self, shards=None)))
+        description = {"census": self.census, "n_shards": self.n_shards}
+        write_document(self.shards.sparkSession, f"{folder}/model.json", description)
+
+    def _look_up(self, texts: WordBlocks) -> DataFrame:
+        order, answers = len(self.census), []
+
+        def answer(messages: pa.Table) -> pa.Table:
+            return _answer(order, messages)
+
+        for turn in Shards(0, self.n_shards, self.n_shards).turns(_MAX_TURNS):
+            shards = self.shards.where(F.col("shard").between(turn.first, turn.end - 1))
+            asked = texts.visit(partial(_ask, order, turn), _ROWS).union(shards)
+            answers.append(texts.scratch.store(asked.groupBy("size", "shard").applyInArrow(answer, _ROWS)))
+        return union_all(answers)
 
     def log_perplexities(self, texts: WordBlocks, are_own: bool) -> DataFrame:
         """Per ``text_key``, the mean surprisal of its n-grams' last words, as an ``ngram`` and as a ``unigram``.
 
         ``are_own`` says that the model has counted all these texts, which are then left out n-gram by n-gram.
         """
-        blocks, scored = texts.rows.select("block", "packed"), []
-        score = partial(_score_block, _Smoothing.of(self.census), are_own, self.n_shards)
-        with Scratch(blocks.sparkSession) as scratch:
-            for turn in range(self.n_turns):
-                asked = map_rows(blocks, partial(_ask, len(self.census), turn, self.n_turns, self.n_shards), _ROWS)
-                shards = self.shards.where(F.col("turn").isin(turn, _EVERY_TURN))
-                answers = map_groups(asked.union(shards), ["kind", "shard"], _answer)
-                scored.append(scratch.store(map_groups(answers, ["block"], score)))
-            by_block = texts.rows.select("block", "keys").groupBy("block").cogroup(union_all(scored).groupBy("block"))
-            return materialize(by_block.applyInArrow(_means, "text_key long, ngram double, unigram double"))
+        answers = self.answers if texts is self.corpus else self._look_up(texts)
+        score, scored = partial(_score, _Smoothing.of(self.census), are_own), []
+        for turn in range(n_turns := min(_shards_for(texts), _MAX_TURNS)):
+            in_turn = F.pmod(F.xxhash64("block"), F.lit(n_turns)) == turn
+            blocks = replace(texts, rows=texts.rows.where(in_turn))
+            scored.append(materialize(blocks.visit_with(answers.where(in_turn), score, _SCORES)))
+        return union_all(scored)

@@ -11,13 +11,14 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from lintel.llm import jobs, kneser_ney, word_model
+from lintel.llm import jobs, kneser_ney, word_blocks, word_model
 from lintel.llm.frames import text_key
 from lintel.llm.kneser_ney import BEGIN, END, HashArrays, estimate_discounts, fit_language_model
 from lintel.llm.quality_rules import judge_documents
 from lintel.llm.statistics import base_counts
 from lintel.llm.texts import Texts
-from lintel.llm.word_model import WordBlocks, WordModel
+from lintel.llm.word_blocks import WordBlocks
+from lintel.llm.word_model import WordModel
 from lintel.session import Scratch
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
 from tests.support import assert_rows, grouped, load, rows_of
@@ -154,6 +155,23 @@ def test_a_saved_word_model_scores_other_texts(spark, tmp_path):
     assert usual < 2.5 < min(backwards, foreign) and math.isfinite(empty)
 
 
+def test_the_stored_arrays_answer_as_the_counting_did_and_blocks_never_move(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(word_model, "_SHARD_BYTES", 2000)
+    monkeypatch.setattr(word_blocks, "_BLOCK_BYTES", 1000)
+    draw = random.Random(7)
+    docs = documents(spark, [*ODD_TEXTS, *(" ".join(draw.choices("aaabbcdefghijklmnop", k=40)) for _ in range(60))])
+    with Scratch(spark) as scratch:
+        texts = WordBlocks.of(docs, scratch)
+        fitted = WordModel.fit(texts, order=4)
+        fitted.save(str(tmp_path / "words"))
+        looked_up = WordModel.load(spark, str(tmp_path / "words")).log_perplexities(texts, are_own=True)
+        assert_rows(looked_up, fitted.log_perplexities(texts, are_own=True), "text_key", tolerance=1e-12)
+
+        visited = texts.visit_with(fitted.answers, lambda block, _: pa.table({"block": [block.number]}), "block long")
+        assert visited._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert fitted.n_shards > 2 and not spark.catalog.listTables(pattern="lintel_*")
+
+
 def test_each_language_has_its_own_band(spark):
     draw = random.Random(3)
     alphabets = {"en": "abc", None: "defghijklmnopqrstuvw"}
