@@ -6,6 +6,7 @@ come from them without a second look at an answer.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,12 +22,25 @@ from lintel.operators.versions import VERSION_KEY
 SUMS_KEY = [*VERSION_KEY, "switch_at"]
 
 _ADDED = ("n_answers", "n", "n_zero", "squared", "absolute", "relative", "signed")
+_ANSWER = [*VERSION_KEY, "row_id", "predicted"]
+
+
+@dataclass(frozen=True)
+class Horizon:
+    """An outcome judges an answer if it was observed with it or at most ``wait_minutes`` after it.
+
+    A stream matches rows that arrive up to ``lateness_minutes`` behind the newest time of the slower side, and
+    forgets those that nothing later can match. Its state therefore holds a span of time, not the whole history.
+    """
+
+    wait_minutes: int = 24 * 60
+    lateness_minutes: int = 60
 
 
 def answers_of(predictions: DataFrame) -> DataFrame:
     """The finite predictions for districts that the models didn't learn from."""
     answers = predictions.where((F.col("split") == "test") & is_finite("predicted"))
-    return answers.select(*VERSION_KEY, "row_id", "predicted")
+    return answers.select(*_ANSWER)
 
 
 def outcomes_of(districts: DataFrame) -> DataFrame:
@@ -34,15 +48,28 @@ def outcomes_of(districts: DataFrame) -> DataFrame:
     return districts.select("row_id", finite(F.col(TARGET) * PRICE_UNIT).alias("actual")).dropna()
 
 
-def answers_and_matches(answers: DataFrame, outcomes: DataFrame, lanes: int = 1) -> DataFrame:
+def _join_in_time(answers: DataFrame, outcomes: DataFrame, on: list[str], horizon: Horizon) -> DataFrame:
+    lateness = f"{horizon.lateness_minutes} minutes"
+    deadline = F.col("answered_at") + F.expr(f"INTERVAL {horizon.wait_minutes:d} MINUTES")
+    pairs = answers.withWatermark("answered_at", lateness).join(outcomes.withWatermark("observed_at", lateness), on)
+    return pairs.where(F.col("observed_at").between(F.col("answered_at"), deadline))
+
+
+def answers_and_matches(
+    answers: DataFrame, outcomes: DataFrame, lanes: int = 1, horizon: Horizon | None = None
+) -> DataFrame:
     """Every answer without an ``actual``, and once more with it if it has an outcome. Works on streams too.
 
+    A district has at most one outcome. With a ``horizon``, answers need an ``answered_at`` and outcomes an
+    ``observed_at``; rows where that is null match nothing. Answers pass beside the join, so no watermark loses one.
+
     Adaptive execution can't split a hot key of a streaming join, so a district's answers are dealt over ``lanes``,
     each with a copy of its outcome.
     """
-    dealt = answers.withColumn("lane", F.pmod(F.hash(*answers.columns), F.lit(lanes)))
+    dealt, on = answers.withColumn("lane", F.pmod(F.hash(*answers.columns), F.lit(lanes))), ["row_id", "lane"]
     copies = outcomes.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    return answers.unionByName(dealt.join(copies, ["row_id", "lane"]).drop("lane"), allowMissingColumns=True)
+    matches = _join_in_time(dealt, copies, on, horizon) if horizon else dealt.join(copies, on)
+    return answers.select(*_ANSWER).unionByName(matches.select(*_ANSWER, "actual"), allowMissingColumns=True)
 
 
 def error_sums(events: DataFrame, stages: Sequence[int]) -> DataFrame:

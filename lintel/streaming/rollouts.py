@@ -27,27 +27,28 @@ def read_errors(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def read_unmatched(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The answers that are still waiting for an outcome."""
+    """The answers that have found no outcome so far."""
     events = read_batches(spark, f"{output_dir}/batches", "events", _EVENTS)
-    known = events.where(F.isnotnull("actual")).select("row_id").distinct()
-    return events.where(F.isnull("actual")).join(known, "row_id", "left_anti").drop("actual")
+    answers, matched = (events.where(test("actual")).drop("actual") for test in (F.isnull, F.isnotnull))
+    return answers.exceptAll(matched)
 
 
-def rollout_errors_stream(
-    spark: SparkSession,
-    data_dir: str,
+def watch_rollouts(
+    answers: DataFrame,
+    outcomes: DataFrame,
     output_dir: str | None = None,
     stages: Sequence[int] = ROLLOUT_STAGES,
     lanes: int = 4,
     pace: Pace = Pace(),
+    horizon: rollouts.Horizon | None = None,
 ) -> DataFrame:
-    """Match answers with outcomes as both arrive, and keep the new and old version's errors per stage current.
+    """Match a stream of answers with one of outcomes, and return the error table that this keeps current.
 
-    Neither stream has times, and either side may come first by any margin, so the join has no watermark and keeps
-    its state off the heap. Each batch merges its sums into those of the last one and publishes the error table.
-    Answers that are still waiting as a run ends are written to ``unmatched``, and go on waiting in the next run.
-    ``stages`` and ``lanes`` must stay the same for one ``output_dir``.
+    Each batch merges its sums into those of the last one and publishes the error table. Answers without an outcome
+    are written to ``unmatched`` as a run ends. They go on waiting in the next run: for ever, or within a ``horizon``,
+    which bounds the join's state. ``stages``, ``lanes`` and ``horizon`` must stay the same for one ``output_dir``.
     """
+    spark = answers.sparkSession
     output_dir = output_folder(spark, output_dir)
     root = f"{output_dir}/batches"
 
@@ -61,11 +62,27 @@ def rollout_errors_stream(
                 sums = rollouts.merge_sums(sums.unionByName(sinks.read(batch.sparkSession, earlier, sums.schema)))
             sinks.write(rollouts.errors_by_arm(sinks.write(sums, f"{folder}/sums"), stages), f"{folder}/errors")
 
-    answers = rollouts.answers_of(source(spark, data_dir, "past_predictions", pace))
-    outcomes = rollouts.outcomes_of(source(spark, data_dir, "districts", pace))
-    events = rollouts.answers_and_matches(answers, outcomes, lanes)
+    events = rollouts.answers_and_matches(answers, outcomes, lanes, horizon)
     with state_off_heap(spark):
         run({"rollouts": events.writeStream.foreachBatch(update)}, output_dir, pace)
     with sinks.new_release(spark, f"{output_dir}/unmatched") as folder:
         sinks.write(read_unmatched(spark, output_dir), f"{folder}/answers")
     return read_errors(spark, output_dir)
+
+
+def rollout_errors_stream(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    stages: Sequence[int] = ROLLOUT_STAGES,
+    lanes: int = 4,
+    pace: Pace = Pace(),
+) -> DataFrame:
+    """Match answers with outcomes as both arrive, and keep the new and old version's errors per stage current.
+
+    Neither stream has times, and either side may come first by any margin, so the join has no watermark and keeps
+    its state off the heap. For streams with times, give ``watch_rollouts`` a horizon.
+    """
+    answers = rollouts.answers_of(source(spark, data_dir, "past_predictions", pace))
+    outcomes = rollouts.outcomes_of(source(spark, data_dir, "districts", pace))
+    return watch_rollouts(answers, outcomes, output_dir, stages, lanes, pace)
