@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lintel.functions.arrays import bounds_of, encode, mix, ranges, sum_parts
+from lintel.functions.arrays import bounds_of, encode, mix, sum_parts
 from lintel.llm.frames import distinct_texts, look_up
 from lintel.llm.texts import LOW_BYTES, eight_bytes, flatten, map_texts, portions
 from lintel.operators.joins import union_all
@@ -32,9 +32,11 @@ _BLOCK_BYTES = 32 << 20
 def _grams(column: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The n-gram that ends at each byte and at each text's end, and the texts' bounds among them."""
     data, bounds = flatten(column, BEGIN * (order - 1), END)
-    counts = np.diff(bounds) - (order - 1)
-    grams = eight_bytes(data)[ranges(bounds[:-1], counts)] & LOW_BYTES[order]
-    return grams.view(np.int64) + 256**order, bounds_of(counts)
+    fits = np.ones(len(data), bool)
+    fits[bounds[1:, None] - np.arange(1, order)] = False
+    grams = (eight_bytes(data)[:-1] & LOW_BYTES[order]).view(np.int64)[fits]
+    grams += 256**order
+    return grams, bounds_of(np.diff(bounds) - (order - 1))
 
 
 def _context(grams: np.ndarray | Column, order: int) -> np.ndarray | Column:
@@ -90,7 +92,7 @@ class HashArrays:
         """Minus the natural logarithm of each whole text's probability."""
         grams, bounds = _grams(column, self.order)
         distinct, codes = encode(grams)
-        return -sum_parts(self.log_probability(distinct)[codes], bounds)
+        return -sum_parts(self.log_probability(distinct).take(codes), bounds)
 
 
 @dataclass(frozen=True)

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from lintel.functions.arrays import bounds_of, sum_parts
 from lintel.llm.kneser_ney import estimate_discounts
-from lintel.llm.parcels import PACKED, Runs, Shards, n_entries, pack, pack_entries, unpack, unpack_entries
+from lintel.llm.parcels import PACKED, Packed, Runs, Shards, n_entries, pack, pack_entries, unpack, unpack_entries
 from lintel.llm.word_blocks import Block, WordBlocks
 from lintel.operators.joins import union_all
 from lintel.session import materialize
@@ -51,6 +51,8 @@ _ARROW_ROWS = pa.schema(
         "packed": pa.list_(pa.list_(pa.binary())),
     }
 )
+# A shard flags the prints that the asking block owns, and those that its array lists.
+_OWNED, _LISTED = 1, 2
 _SCORES = "text_key long, ngram double, unigram double"
 
 
@@ -85,10 +87,22 @@ def _messages(block: Block, size: int, parcels: Iterable[tuple]) -> Iterator[dic
     return ({"size": size, "shard": shard, "block": block.number, "packed": packed} for shard, packed in parcels)
 
 
-def _received(answers: list[dict], size: int, columns: slice) -> list[np.ndarray]:
-    """For a block's distinct n-grams in ascending order: whether it owns them, their counts and their followers."""
+def _reply(places: np.ndarray, counts: Sequence[np.ndarray], is_owned: np.ndarray | bool = False) -> Packed:
+    """Flags for all prints that a block sent, and the ``counts`` at their ``places``, which are -1 if not listed."""
+    is_listed = places >= 0
+    flags = is_listed * np.uint8(_LISTED) | is_owned * np.uint8(_OWNED)
+    places = places.compress(is_listed)
+    return pack([flags, *(some.take(places) for some in counts)])
+
+
+def _received(answers: list[dict], size: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """For a block's distinct n-grams in ascending order: whether it owns them, and their counts, 0 if not listed."""
     own = sorted((row for row in answers if row["size"] == size), key=itemgetter("shard"))
-    return unpack(*(row["packed"][columns] for row in own))
+    flags, *listed = unpack(*(row["packed"] for row in own))
+    places, counts = np.flatnonzero(flags & _LISTED > 0), [np.zeros(len(flags), some.dtype) for some in listed]
+    for whole, some in zip(counts, listed):
+        whole[places] = some
+    return flags & _OWNED > 0, counts
 
 
 def _count_longest(size: int, shards: Shards, block: Block) -> pa.Table:
@@ -100,9 +114,9 @@ def _count_longest(size: int, shards: Shards, block: Block) -> pa.Table:
 
 def _owned_counts(size: int, block: Block, answers: list[dict]) -> np.ndarray:
     """The count of each n-gram that a block owns, at its first place. All other places, and one more, hold 0."""
-    is_owned, counts = _received(answers, size, slice(2))
+    is_owned, (counts, *_) = _received(answers, size)
     owned = np.zeros(block.bounds[-1] + 1, counts.dtype)
-    owned[Runs.of(block.hashes(size)).firsts()] = counts * is_owned
+    owned[Runs.of(block.hashes(size)).firsts()] = np.maximum(counts, 1) * is_owned
     return owned
 
 
@@ -120,14 +134,14 @@ def _settle(messages: pa.Table) -> pa.Table:
     prints, counts = unpack_entries(*(row["packed"] for row in rows))
     grams = Runs.of_prints(prints)
     n, *followers = counts = [grams.add_up(some.take(grams.order)) for some in counts]
-    firsts, numbers, is_owned = grams.firsts(), grams.numbers(), np.zeros(len(prints), bool)
-    is_owned[firsts] = True
-    for row, (start, end) in zip(rows, pairwise(bounds_of([n_entries(row["packed"]) for row in rows]))):
-        asked = numbers[start:end].astype(np.intp)
-        row["packed"] = pack([is_owned[start:end], *(some.take(asked) for some in counts)])
-
     listed = np.flatnonzero((n > 1) | (_Followers(*followers).total() > 1) if followers else n > 1)
-    packed = pack_entries(prints.take(firsts.take(listed)), (some.take(listed) for some in counts))
+    firsts, counts = grams.firsts(), [some.take(listed) for some in counts]
+    packed = pack_entries(prints.take(firsts.take(listed)), counts)
+
+    numbers, places, is_owned = grams.numbers(), np.full(len(n), -1), np.zeros(len(prints), bool)
+    places[listed], is_owned[firsts] = np.arange(len(listed)), n > 0
+    for row, (start, end) in zip(rows, pairwise(bounds_of([n_entries(row["packed"]) for row in rows]))):
+        row["packed"] = _reply(places.take(numbers[start:end]), counts, is_owned[start:end])
     census = [np.count_nonzero(n), int(n.sum()), *(np.count_nonzero(n == count) for count in (1, 2, 3, 4))]
     return _table([*rows, rows[0] | {"block": None, "census": census, "packed": packed}])
 
@@ -142,16 +156,15 @@ def _ask(order: int, shards: Shards, block: Block) -> pa.Table:
 
 
 def _answer(order: int, messages: pa.Table) -> pa.Table:
-    """Look up each block's prints in a stored shard. What isn't listed gets counts of 0."""
+    """Look up each block's prints in a stored shard."""
     rows = messages.to_pylist()
     nothing = pack(np.zeros((2 if rows[0]["size"] == order else 2 + len(_Followers._fields), 0), np.uint8))
     prints, counts = unpack_entries(next((row["packed"] for row in rows if row["block"] is None), nothing))
-    prints, counts = np.append(prints, np.uint64(2**62)), [np.pad(some, (0, 1)) for some in counts]
-    asking = [row for row in rows if row["block"] is not None]
+    prints, asking = np.append(prints, np.uint64(2**62)), [row for row in rows if row["block"] is not None]
     for row in asking:
         places = prints.searchsorted(wanted := unpack_entries(row["packed"])[0])
         places[prints.take(places) != wanted] = -1
-        row["packed"] = pack([np.zeros(len(places), bool), *(some.take(places) for some in counts)])
+        row["packed"] = _reply(places, counts)
     return _table(asking)
 
 
@@ -203,7 +216,7 @@ def _score(smoothing: _Smoothing, are_own: bool, block: Block, answers: list[dic
     levels = []
     for size in range(1, len(smoothing.discounts) + 1):
         grams = Runs.of(block.hashes(size))
-        levels.append((grams.numbers(), _received(answers, size, slice(1, None))))
+        levels.append((grams.numbers(), _received(answers, size)[1]))
     is_scored = np.empty(len(grams.order), bool)
     is_scored[grams.order] = block.is_new_in_text(grams)
     places, probabilities = np.flatnonzero(is_scored), smoothing.of_own_texts if are_own else smoothing.of_other_texts
@@ -248,7 +261,8 @@ class WordModel:
             if size == order:
                 counts = corpus.visit(partial(_count_longest, size, turn), _ROWS)
             else:
-                answers = exchanges[-1].where("block IS NOT NULL")
+                flags_and_counts = F.slice("packed", 1, 2)
+                answers = exchanges[-1].where("block IS NOT NULL").withColumn("packed", flags_and_counts)
                 counts = corpus.visit_with(answers, partial(_count_shorter, size, turn), _ROWS)
             return corpus.scratch.store(counts.groupBy("shard").applyInArrow(_settle, _ROWS))
 
