@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lintel.functions.arrays import bounds_of, encode, mix, sum_parts
+from lintel.functions.arrays import GOLDEN, bounds_of, encode, run_bounds, sum_parts
 from lintel.llm.frames import distinct_texts, look_up
-from lintel.llm.texts import LOW_BYTES, eight_bytes, flatten, map_texts, portions
+from lintel.llm.texts import eight_bytes, flatten, map_texts, portions
 from lintel.operators.joins import union_all
 from lintel.session import Scratch, materialize
 
@@ -26,16 +26,19 @@ from lintel.session import Scratch, materialize
 BEGIN, END = b"\xff", b"\xfe"
 # Discounts for counts of 1, 2 and more, where a corpus is too small to estimate them.
 _DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
-_BLOCK_BYTES = 32 << 20
+_BLOCK_BYTES, _SORTED_BYTES = 32 << 20, 4 << 20
+# Arrays of this many n-grams stay in the processor's cache.
+_GRAMS_AT_ONCE = 32_768
+_MAX_DIRECTORY_BITS = 22
 
 
 def _grams(column: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram that ends at each byte and at each text's end, and the texts' bounds among them."""
+    """The n-gram that ends at each byte and at each text's end, without its leading 1, and the texts' bounds."""
     data, bounds = flatten(column, BEGIN * (order - 1), END)
     fits = np.ones(len(data), bool)
     fits[bounds[1:, None] - np.arange(1, order)] = False
-    grams = (eight_bytes(data)[:-1] & LOW_BYTES[order]).view(np.int64)[fits]
-    grams += 256**order
+    grams = eight_bytes(data)[:-1].astype(np.uint32 if order <= 4 else np.uint64)[fits]
+    grams &= 256**order - 1
     return grams, bounds_of(np.diff(bounds) - (order - 1))
 
 
@@ -45,54 +48,70 @@ def _context(grams: np.ndarray | Column, order: int) -> np.ndarray | Column:
 
 def _count_grams(column: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     grams, counts = [], []
-    for part in portions(column):
-        distinct, codes = encode(_grams(column[part], order)[0])
-        grams.append(distinct)
-        counts.append(np.bincount(codes))
+    for part in portions(column, size=_SORTED_BYTES):
+        (ascending := _grams(column[part], order)[0]).sort()
+        runs = run_bounds(ascending)
+        grams.append(ascending.take(runs[:-1]))
+        counts.append(np.diff(runs))
     distinct, codes = encode(np.concatenate(grams))
-    return distinct, np.bincount(codes, np.concatenate(counts)).astype(np.int64)
+    return distinct.astype(np.int64) + 256**order, np.bincount(codes, np.concatenate(counts)).astype(np.int64)
+
+
+def _hashes(keys: np.ndarray) -> np.ndarray:
+    """Fibonacci hashing, which is one to one and spreads the keys evenly over the leading bits."""
+    return keys.view(np.uint64) * GOLDEN
 
 
 @dataclass(frozen=True)
 class HashArrays:
-    """A model, or the part of one that some texts need: sorted hashes of its keys, and their values."""
+    """A model, or the part of one that some texts need: sorted hashes of its keys, and their values.
+
+    For each value of a hash's leading bits, the ``directory`` has the place where its search starts. A last entry,
+    with the greatest hash and the value 0, ends every search.
+    """
 
     order: int
     hashes: np.ndarray
     values: np.ndarray
+    directory: np.ndarray
 
     @classmethod
     def of(cls, order: int, entries: pa.Table) -> "HashArrays":
-        hashes = mix(entries["key"].to_numpy())
-        ascending = np.argsort(hashes)
-        return cls(order, hashes[ascending], entries["value"].to_numpy()[ascending])
+        hashes = np.append(_hashes(entries["key"].to_numpy()), np.uint64(2**64 - 1))
+        values, ascending = np.append(entries["value"].to_numpy(), np.float32(0)), np.argsort(hashes)
+        bits = min(len(hashes).bit_length() + 2, _MAX_DIRECTORY_BITS)
+        sizes = np.bincount((hashes >> 64 - bits).view(np.int64), minlength=1 << bits)
+        return cls(order, hashes[ascending], values[ascending], bounds_of(sizes)[:-1].astype(np.int32))
 
     def _find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which ``keys`` are known, and the values of those."""
-        wanted = mix(keys)
-        places = np.searchsorted(self.hashes, wanted)
-        known = places < len(self.hashes)
-        known[known] = self.hashes[places[known]] == wanted[known]
-        return known, self.values[places[known]]
+        """The values of ``keys``, and the places of the unknown ones, whose value is 0."""
+        wanted, shift = _hashes(keys), 65 - len(self.directory).bit_length()
+        places = self.directory.take((wanted >> shift).view(np.int64)).astype(np.intp)
+        moving = missed = np.flatnonzero(self.hashes.take(places) != wanted)
+        while len(moving := moving[self.hashes[places[moving]] < wanted[moving]]):
+            places[moving] += 1
+        unknown = missed[self.hashes[places[missed]] != wanted[missed]]
+        places[unknown] = -1
+        return self.values.take(places).astype(float), unknown
+
+    def _backed_off(self, grams: np.ndarray, order: int) -> np.ndarray:
+        found, unseen = self._find(grams)
+        if len(grams := grams[unseen]):
+            shorter = self._backed_off(grams >> 8, order - 1) if order > 1 else -math.log(256)
+            found[unseen] = self._find(-_context(grams, order))[0] + shorter
+        return found
 
     def log_probability(self, grams: np.ndarray) -> np.ndarray:
         """Of each n-gram's last byte. Unseen n-grams back off to shorter ones, and at last to an even guess."""
-        result, unseen = np.zeros(len(grams)), np.arange(len(grams))
-        for order in range(self.order, 0, -1):
-            known, values = self._find(grams)
-            result[unseen[known]] += values
-            grams, unseen = grams[~known], unseen[~known]
-            known, weights = self._find(-_context(grams, order))
-            result[unseen[known]] += weights
-            grams = grams >> 8
-        result[unseen] -= math.log(256)
-        return result
+        return self._backed_off(grams, self.order)
 
     def surprisal(self, column: pa.Array) -> np.ndarray:
         """Minus the natural logarithm of each whole text's probability."""
         grams, bounds = _grams(column, self.order)
-        distinct, codes = encode(grams)
-        return -sum_parts(self.log_probability(distinct).take(codes), bounds)
+        found = np.empty(len(grams))
+        for part in (slice(start, start + _GRAMS_AT_ONCE) for start in range(0, len(grams), _GRAMS_AT_ONCE)):
+            found[part] = self.log_probability(grams[part].astype(np.int64) + 256**self.order)
+        return -sum_parts(found, bounds)
 
 
 @dataclass(frozen=True)
@@ -111,8 +130,8 @@ class LanguageModel:
     ) -> DataFrame:
         """Store the columns that ``compute`` makes from portions of ``docs`` and the hash arrays that they need.
 
-        A model of at most ``max_broadcast`` entries, of 12 bytes each, is broadcast. From a larger one, each
-        block of documents fetches its own entries by a join. The results are the same.
+        A model of at most ``max_broadcast`` entries, of 12 bytes each, is broadcast with its directory of at most
+        16 MB. From a larger one, each block of documents fetches its own entries by a join. The results are the same.
         """
         if self.entries.count() > max_broadcast:
             return _map_blocks(self.order, self.entries, docs, compute, schema)

@@ -1,10 +1,11 @@
 """Counts and shares that describe whole texts."""
 
 import string
+from functools import reduce
 
 import numpy as np
 
-from lintel.functions.arrays import encode, mix, owners, reduce_parts, sum_parts
+from lintel.functions.arrays import mix, owners, reduce_parts, run_bounds, sum_parts
 from lintel.llm.texts import Texts, run_hasher
 
 SYMBOLS = b"#*$%&|<>"
@@ -27,9 +28,11 @@ def _byte_counts(texts: Texts) -> np.ndarray:
 
 def _occurrences(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """How often each hash occurs in its own text."""
-    salts = np.repeat(mix(np.arange(len(bounds) - 1)), np.diff(bounds))
-    _, codes = encode(hashes + salts)
-    return np.bincount(codes)[codes]
+    salted = hashes + np.repeat(mix(np.arange(len(bounds) - 1)), np.diff(bounds))
+    order, occurrences = np.argsort(salted), np.empty(len(salted), np.int64)
+    sizes = np.diff(run_bounds(salted.take(order)))
+    occurrences[order] = sizes.repeat(sizes)
+    return occurrences
 
 
 def _count_distinct(occurrences: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -58,12 +61,15 @@ def _count_repeat_words(texts: Texts, words: np.ndarray, size: int = 8) -> np.nd
 
 def base_counts(texts: Texts) -> dict[str, np.ndarray]:
     """Words, code points in words, ``SYMBOLS``, repeated lines, and words in repeated 8-word windows."""
-    counts = _byte_counts(texts)
-    continuation_bytes = counts[:, 0x80:0xC0].sum(axis=1)
+
+    def count(is_counted: np.ndarray) -> np.ndarray:
+        return np.diff(np.flatnonzero(is_counted).searchsorted(texts.byte_bounds))
+
+    continuation_bytes = count(texts.data & 0xC0 == 0x80)
     return {
         "n_words": texts.n_words,
         "word_chars": sum_parts(texts.ends - texts.starts, texts.word_bounds) - continuation_bytes,
-        "n_symbols": counts[:, list(SYMBOLS)].sum(axis=1),
+        "n_symbols": count(reduce(np.logical_or, (texts.data == symbol for symbol in SYMBOLS))),
         "n_dup_lines": _count_lines(texts)[1],
         "n_repeat_words": _count_repeat_words(texts, texts.hash_words()),
     }

@@ -84,6 +84,34 @@ class PlainModel:
         return -sum(n * math.log(self.probability(gram)) for gram, n in Counter(self.grams(text)).items())
 
 
+@pytest.mark.parametrize("order", [1, 2, 4, 5, 7])
+@pytest.mark.parametrize("directory_bits", [1, 22])
+def test_hash_arrays_back_off_like_a_dictionary_however_crowded_their_directory(order, directory_bits, monkeypatch):
+    def key(gram: bytes) -> int:
+        return int.from_bytes(gram + b"\1", "little")
+
+    def grams_of(text: str | None) -> list[bytes]:
+        data = BEGIN * (order - 1) + (text or "").encode() + END
+        return [data[at : at + order] for at in range(len(data) - order + 1)]
+
+    def plain(gram: bytes) -> float:
+        if not gram:
+            return -math.log(256)
+        return model[key(gram)] if key(gram) in model else model.get(-key(gram[:-1]), 0) + plain(gram[1:])
+
+    monkeypatch.setattr(kneser_ney, "_MAX_DIRECTORY_BITS", directory_bits)
+    monkeypatch.setattr(kneser_ney, "_GRAMS_AT_ONCE", 100)
+    draw = random.Random(order)
+    texts = [None, "", "é語\0", prose(draw, 40), prose(draw, 5)]
+    suffixes = sorted({gram[cut:] for text in texts for gram in grams_of(text) for cut in range(order)})
+    keys = [number for gram in suffixes for number in (key(gram), -key(gram[:-1]))]
+    for known_share in (0, 0.5, 1):
+        model = {number: -draw.randrange(1, 99) / 8 for number in keys if draw.random() < known_share}
+        entries = pa.table([list(model), list(model.values())], pa.schema({"key": pa.int64(), "value": pa.float32()}))
+        found = HashArrays.of(order, entries).surprisal(pa.array(texts))
+        assert found.tolist() == pytest.approx([-sum(map(plain, grams_of(text))) for text in texts])
+
+
 def test_the_model_follows_the_formulas_whether_broadcast_or_joined(spark, monkeypatch):
     draw = random.Random(2)
     corpus = [*ODD_TEXTS, *(prose(draw, 12) for _ in range(25))]
