@@ -54,12 +54,23 @@ class Block:
         """Of the n-gram that ends at each place. Before its beginning, a text goes on with its first mark."""
         hashes = words = self._vocabulary.take(self._ranks)
         for _ in range(size - 1):
-            at_marks, hashes = hashes[0], np.roll(hashes, 1)
-            hashes[self.bounds[:-1]] = at_marks
-            hashes *= GOLDEN
+            shorter, hashes = hashes, np.empty_like(words)
+            np.multiply(shorter[:-1], GOLDEN, out=hashes[1:])
+            hashes[self.bounds[:-1]] = shorter[:1] * GOLDEN
             hashes += words
         return hashes
 
+    def entries(self, size: int) -> np.ndarray:
+        """The hashes that are sorted to find the distinct n-grams: one per place, or for words the vocabulary."""
+        return self._vocabulary if size == 1 else self.hashes(size)
+
+    def by_place(self, size: int, by_entry: np.ndarray) -> np.ndarray:
+        return by_entry.take(self._ranks) if size == 1 else by_entry
+
+    def sum_by_word(self, by_place: np.ndarray) -> np.ndarray:
+        places = np.flatnonzero(by_place)
+        return np.bincount(self._ranks.take(places), by_place.take(places), len(self._vocabulary)).astype(np.int64)
+
     def is_new_in_text(self, grams: Runs) -> np.ndarray:
         """In the order of ``grams``, whether each is the first of its kind in its text. A first mark ends none."""
         n_texts = len(self.text_keys)

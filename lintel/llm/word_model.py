@@ -123,8 +123,12 @@ def _owned_counts(size: int, block: Block, answers: list[dict]) -> np.ndarray:
 def _count_shorter(size: int, shards: Shards, block: Block, answers: list[dict]) -> pa.Table:
     """Each longer n-gram that a block owns counts once for its suffix, and as a follower of its context."""
     longer = _owned_counts(size + 1, block, answers)
-    grams = Runs.of(hashes := block.hashes(size), shards)
-    counts = list(map(grams.add_up, [longer.take(grams.order) > 0, *_Followers.of(longer[1:].take(grams.order))]))
+    grams = Runs.of(hashes := block.entries(size), shards)
+    if size == 1:
+        parts = [block.sum_by_word(some).take(grams.order) for some in (longer[:-1] > 0, *_Followers.of(longer[1:]))]
+    else:
+        parts = [longer.take(grams.order) > 0, *_Followers.of(longer[1:].take(grams.order))]
+    counts = list(map(grams.add_up, parts))
     return _table(_messages(block, size, shards.parcels(hashes.take(grams.firsts()), counts)))
 
 
@@ -150,7 +154,7 @@ def _ask(order: int, shards: Shards, block: Block) -> pa.Table:
     """The prints that a block needs from the shards of a model that didn't just count it."""
     asked = []
     for size in range(1, order + 1):
-        hashes = block.hashes(size)
+        hashes = block.entries(size)
         asked += _messages(block, size, shards.parcels(hashes.take(Runs.of(hashes, shards).firsts())))
     return _table(asked)
 
@@ -215,19 +219,19 @@ def _score(smoothing: _Smoothing, are_own: bool, block: Block, answers: list[dic
     """Per text of a block, the mean surprisal of its distinct n-grams, with and without context."""
     levels = []
     for size in range(1, len(smoothing.discounts) + 1):
-        grams = Runs.of(block.hashes(size))
-        levels.append((grams.numbers(), _received(answers, size)[1]))
+        grams = Runs.of(block.entries(size))
+        levels.append((block.by_place(size, grams.numbers()), np.column_stack(_received(answers, size)[1])))
     is_scored = np.empty(len(grams.order), bool)
     is_scored[grams.order] = block.is_new_in_text(grams)
     places, probabilities = np.flatnonzero(is_scored), smoothing.of_own_texts if are_own else smoothing.of_other_texts
 
     surprisals = np.empty((2, len(places)))
     for start in range(0, len(places), _GRAMS_AT_ONCE):
-        ends, contexts = places[start : start + _GRAMS_AT_ONCE], []
-        counts = [columns[0].take(numbers.take(ends)).astype(np.int64) for numbers, columns in levels]
-        for numbers, columns in levels[:-1]:
-            context = numbers.take(ends - 1).astype(np.intp)
-            contexts.append(_Followers(*(some.take(context).astype(float) for some in columns[1:])))
+        ends = places[start : start + _GRAMS_AT_ONCE]
+        counts = [table.take(numbers.take(ends), axis=0)[:, 0].astype(np.int64) for numbers, table in levels]
+        # An n-gram's count lies beside its followers, so fetching the one has brought the others into the cache.
+        before = (table.take(numbers.take(ends - 1), axis=0) for numbers, table in levels[:-1])
+        contexts = [_Followers(*rows.T[1:].astype(float, order="C")) for rows in before]
         surprisals[:, start : start + len(ends)] = -np.log(np.minimum(probabilities(counts, contexts), 1))
     bounds = places.searchsorted(block.bounds)
     ngram, unigram = (sum_parts(some, bounds) / np.diff(bounds) for some in surprisals)
