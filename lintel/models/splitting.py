@@ -242,9 +242,24 @@ def children(parents: np.ndarray) -> np.ndarray:
     return opened(born)
 
 
+def _count_children(features: Features, draws: Draws, level: np.ndarray, pairs: np.ndarray, of_parents: np.ndarray):
+    """``count_bins`` of all features for some ``pairs`` of siblings, left and right in turn.
+
+    Only the smaller sibling is counted. The larger one has what is left of their parent's histograms.
+    """
+    every, (_, _, n_features, _) = np.arange(len(pairs)), of_parents.shape
+    side = level["n_rows"].reshape(-1, 2)[pairs].argmin(axis=1)
+    smaller = draws.within(2 * pairs + side, len(level))
+    counted = _histograms(features.bins.take(smaller.row, axis=1), smaller, len(pairs), BINS)
+    both = np.empty((2, len(pairs), 2, n_features, BINS), np.int64)
+    both[:, every, side], both[:, every, 1 - side] = counted, of_parents - counted
+    return both.reshape(2, -1, n_features, BINS)
+
+
 def grow_subtrees(roots: np.ndarray, features: Features, draws: Draws, candidates: Candidates) -> np.ndarray:
     """All nodes from ``roots`` down, level after level, given all their draws."""
-    levels, draws = [roots.copy()], draws.take(np.flatnonzero(draws.weight))
+    levels, draws, inherited = [roots.copy()], draws.take(np.flatnonzero(draws.weight)), None
+    offers_all = candidates.subsets.shape[1] == len(features.values)
 
     def ask(measure: Callable, _: np.ufunc, chosen: np.ndarray, *per_node: np.ndarray) -> np.ndarray:
         return measure(features, draws.within(chosen, len(level)), *per_node)
@@ -254,11 +269,19 @@ def grow_subtrees(roots: np.ndarray, features: Features, draws: Draws, candidate
         if len(small := np.flatnonzero(is_open & is_small)):
             _split_by_values(level, small, features, draws, candidates)
         if len(large := np.flatnonzero(is_open & ~is_small)):
-            histograms = ask(count_bins, np.add, large, candidates.offered(level.take(large)))
+            if inherited is None:
+                histograms = ask(count_bins, np.add, large, candidates.offered(level.take(large)))
+            else:
+                pairs, pair_of = np.unique(large // 2, return_inverse=True)
+                both = _count_children(features, draws, level, pairs, histograms.take(inherited[pairs], axis=1))
+                histograms = both.take(2 * pair_of + large % 2, axis=1)
             split_by_bins(level, large, histograms, candidates, ask)
         splits = np.flatnonzero(level["feature"] >= 0)
-        parents, draws = level.take(splits), draws.within(splits, len(level))
-        levels.append(children(parents))
+        levels.append(children(parents := level.take(splits)))
+        if not (levels[-1]["feature"] == OPEN).any():
+            break
+        # A large node's parent is large too, so it has a place among the histograms.
+        draws, inherited = draws.within(splits, len(level)), large.searchsorted(splits) if offers_all else None
         seen = features.values.take((parents["feature"] * features.values.shape[1]).take(draws.node) + draws.row)
         draws = draws._replace(node=2 * draws.node + (seen > parents["threshold"].take(draws.node)))
     return np.concatenate(levels, dtype=NODE)
