@@ -72,3 +72,16 @@ def list_array(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArra
 
 def row_lists(matrix: np.ndarray) -> pa.ListArray:
     return list_array(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+
+def compress(values: np.ndarray) -> bytes:
+    """A flat array without loss, each byte of the numbers on its own, since the high ones hardly vary."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
+    codec = pa.Codec("zstd", 1)
+    return len(values).to_bytes(4) + b"".join(codec.compress(plane.copy(), asbytes=True) for plane in planes)
+
+
+def decompress(packed: bytes, kind: type = np.int64) -> np.ndarray:
+    count, width = int.from_bytes(packed[:4]), np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(memoryview(packed)[4:], count * width, "zstd", asbytes=True), np.uint8)
+    return planes.reshape(width, count).T.flatten().view(kind)

@@ -3,7 +3,7 @@
 One rule decides where a node grows. If its rows fit into a task, they are sent to one, which finishes its whole
 subtree. Larger nodes make up the *top* of the trees, which grows a level per pass from merged histograms while the
 rows stay in their blocks. Where even the roots fit, a task holds all that a model needs, so it also goes on to the
-next stage of boosting by itself.
+next stage of boosting by itself. Nodes of different trees that cover about the same rows share a task; see ``crews``.
 
 Only a top ever reaches the driver, and its size is bounded. Large nodes that are left when it is full get their
 rows shuffled together too, and grow the tops of the next *tier*, a few at a time.
@@ -24,8 +24,9 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lintel.functions.arrays import mix, run_bounds
+from lintel.functions.arrays import bounds_of, mix, run_bounds
 from lintel.models import splitting
+from lintel.models.crews import NO_CREW, Crew, form_crews, pack_leaves, send_to_crews, unpack_leaves
 from lintel.models.nodes import NODES, node_rows
 from lintel.models.planting import DRAWS_AT_ONCE, Block, Sample, Team, Trees
 from lintel.models.splitting import BINS, KEY_BITS, NODE, OPEN, Branches, Draws, Features
@@ -170,7 +171,7 @@ def _as_roots(nodes: np.ndarray) -> np.ndarray:
 def _by_block(seats: np.ndarray, values: np.ndarray) -> Iterator[tuple]:
     order = np.argsort(seats)
     seats, values = seats[order], values[order]
-    return ((int(seats[a] >> 32), (seats[a:b], values[a:b])) for a, b in pairwise(run_bounds(seats >> 32)))
+    return ((int(seats[a] >> 32), pack_leaves(seats[a:b], values[a:b])) for a, b in pairwise(run_bounds(seats >> 32)))
 
 
 def _finish(team: Team, top: np.ndarray, tier: int, parcels: Iterable[tuple]) -> Iterator[tuple]:
@@ -183,6 +184,19 @@ def _finish(team: Team, top: np.ndarray, tier: int, parcels: Iterable[tuple]) ->
         yield from _by_block(*sample.leaves(nodes))
 
 
+def _finish_crew(team: Team, trees: Trees, top: np.ndarray, keeps_nodes: bool, mail: Iterable[tuple]):
+    """Like ``_finish``, for the parcels of one crew below a top of tier 0."""
+    if not (parcels := [parcel for _, parcel in mail]):
+        return
+    crew, candidates = Crew(team, trees, parcels), team.candidates()
+    for node, member, sample in crew.samples():
+        nodes = splitting.grow_subtrees(_as_roots(top[[node]]), sample.features, sample.draws, candidates)
+        if keeps_nodes:
+            yield None, node_rows(nodes, 1)
+        crew.add(member, *sample.leaves(nodes))
+    yield from crew.leaves()
+
+
 def _with_top(team: Team, trees: Trees, top: np.ndarray, block: Block) -> Block:
     grown = block._replace(sums=block.sums.copy())
     for sample in block.samples(team, trees):
@@ -192,8 +206,8 @@ def _with_top(team: Team, trees: Trees, top: np.ndarray, block: Block) -> Block:
 
 def _with_leaves(pair: tuple[Block, Iterable[tuple] | None]) -> Block:
     grown = pair[0]._replace(sums=pair[0].sums.copy())
-    for seats, values in pair[1] or ():
-        grown.add(seats, values)
+    for packed in pair[1] or ():
+        grown.add(*unpack_leaves(*packed))
     return grown
 
 
@@ -290,7 +304,7 @@ class Growth:
             for trees in team.rounds(width):
                 samples = state.blocks.values().flatMap(partial(Block.samples, team=team, trees=trees))
                 top = self._grow_top(team, samples, team.roots(trees), 0)
-                leaves = self._grow_below(team, samples, top, 1)
+                leaves = self._grow_below(team, samples, top, 1, partial(self._in_crews, team, trees, state.blocks))
                 if self._adds_up(team):
                     blocks = state.blocks.mapValues(partial(_with_top, team, trees, top))
                     if leaves:
@@ -339,7 +353,22 @@ class Growth:
             sinks.append(self._spark.createDataFrame(rows, NODES).coalesce(1), self._path)
         return top
 
-    def _grow_below(self, team: Team, samples: RDD, top: np.ndarray, tier: int) -> list[RDD]:
+    def _in_crews(self, team: Team, trees: Trees, blocks: RDD, top: np.ndarray, chosen: np.ndarray) -> RDD:
+        """Finish the ``chosen`` nodes of a top of tier 0, in a task per crew."""
+        n_tasks, crews = _TASKS_PER_CORE * blocks.context.defaultParallelism, np.full(len(top), NO_CREW)
+        if len(trees.member) > 1 and len(chosen) > n_tasks:
+            n_blocks = math.ceil(self._n_rows / self._limits.rows_per_task)
+            crews = blocks.values().map(partial(form_crews, top, chosen, len(trees.member), n_blocks, n_tasks)).first()
+        else:
+            size = min(self._capacity(team), top["n_rows"][chosen].sum() / blocks.context.defaultParallelism)
+            crews[chosen] = np.unique(bounds_of(top["n_rows"][chosen])[:-1] // size, return_inverse=True)[1]
+        parcels = blocks.values().flatMap(partial(send_to_crews, team, trees, top, crews))
+        finish = partial(_finish_crew, team, trees, top, self._keeps_nodes)
+        return parcels.partitionBy(int(crews.max()) + 1, int).mapPartitions(finish)
+
+    def _grow_below(
+        self, team: Team, samples: RDD, top: np.ndarray, tier: int, in_crews: Callable | None = None
+    ) -> list[RDD]:
         """Grow and store all that lies below the open nodes of ``top``. Returns the leaves' values, by block."""
         is_open = top["feature"] == OPEN
         if not is_open.any():
@@ -348,8 +377,12 @@ class Growth:
         n_shares, context = np.ceil(sizes).astype(np.int64), self._spark.sparkContext
         n_tasks = max(math.ceil(sizes.sum()), min(int(is_open.sum()), context.defaultParallelism))
         parcels = samples.flatMap(partial(_send_down, top, n_shares))
-        small = parcels.filter(lambda parcel: n_shares[parcel[0][0]] == 1).groupByKey(n_tasks)
-        grown, leaves = small.mapPartitions(partial(_finish, team, top, tier)), []
+        if in_crews and (n_shares == 1).any():
+            grown = in_crews(top, np.flatnonzero(n_shares == 1))
+        else:
+            small = parcels.filter(lambda parcel: n_shares[parcel[0][0]] == 1).groupByKey(n_tasks)
+            grown = small.mapPartitions(partial(_finish, team, top, tier))
+        leaves = []
         if self._adds_up(team):
             grown = self._stored(grown if self._keeps_nodes else grown.filter(lambda pair: pair[0] is not None))
             leaves.append(grown.filter(lambda pair: pair[0] is not None))

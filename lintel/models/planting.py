@@ -47,6 +47,11 @@ class Team(NamedTuple):
     def boosted(self) -> bool:
         return bool(self.recipes["boosted"][0])
 
+    @property
+    def is_random(self) -> bool:
+        """Whether any tree draws its rows by their hashes."""
+        return bool(self.recipes["bootstrap"].any() or self.recipes["subsample"].min() < 1)
+
     def candidates(self) -> Candidates:
         return Candidates.of(self.thresholds, self.recipes["max_features"][0])
 

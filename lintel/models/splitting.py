@@ -38,9 +38,13 @@ _SUBSETS = 4096
 class Features:
     """The ``values`` of some rows, one array per feature, and their ``bins`` among the ``thresholds``."""
 
-    def __init__(self, values: np.ndarray, thresholds: np.ndarray):
-        self.values = values
-        self.bins = np.array([np.searchsorted(*pair) for pair in zip(thresholds, values)], np.uint8)
+    def __init__(self, values: np.ndarray, thresholds: np.ndarray, bins: np.ndarray | None = None):
+        if bins is None:
+            bins = np.array([np.searchsorted(*pair) for pair in zip(thresholds, values)], np.uint8)
+        self.values, self.thresholds, self.bins = values, thresholds, bins
+
+    def take(self, rows: np.ndarray) -> "Features":
+        return Features(self.values.take(rows, axis=1), self.thresholds, self.bins.take(rows, axis=1))
 
     @cached_property
     def ranks(self) -> np.ndarray:
