@@ -23,16 +23,19 @@ import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from lintel.functions.arrays import bounds_of, mix, run_bounds
 from lintel.models import splitting
+from lintel.models.bundles import BUNDLES, bundle, stored_ids
 from lintel.models.crews import NO_CREW, Crew, form_crews, pack_leaves, send_to_crews, unpack_leaves
-from lintel.models.nodes import NODES, node_rows
 from lintel.models.planting import DRAWS_AT_ONCE, Block, Sample, Team, Trees
 from lintel.models.splitting import BINS, KEY_BITS, NODE, OPEN, Branches, Draws, Features
 from lintel.session import Scratch
 from lintel.sources import sinks
-from lintel.sources.files import discard
+from lintel.sources.files import discard, exists
+from lintel.sources.tables import local_table
 
 # At most about this many tasks' histograms meet in one task, and each message holds those of this many nodes.
 _FAN_IN, _NODES_PER_MESSAGE = 32, 32
@@ -41,6 +44,8 @@ _MODELS_PER_TEAM = 50
 # Checkpoints bound the rounds that a lost executor has to replay.
 _CHECKPOINT_EVERY = 20
 _TASKS_PER_CORE = 3
+# Whole trees are scored in crews of this many bundles.
+_BUNDLES_PER_CREW = 32
 
 
 @dataclass(frozen=True)
@@ -180,7 +185,7 @@ def _finish(team: Team, top: np.ndarray, tier: int, parcels: Iterable[tuple]) ->
     for (node, _), parts in parcels:
         sample = _gathered(team.thresholds, 0, parts)
         nodes = splitting.grow_subtrees(_as_roots(top[[node]]), sample.features, sample.draws, candidates)
-        yield None, node_rows(nodes, tier)
+        yield None, bundle(nodes, len(team.thresholds), tier, stored_ids(nodes[:1])[0])
         yield from _by_block(*sample.leaves(nodes))
 
 
@@ -188,11 +193,12 @@ def _finish_crew(team: Team, trees: Trees, top: np.ndarray, keeps_nodes: bool, m
     """Like ``_finish``, for the parcels of one crew below a top of tier 0."""
     if not (parcels := [parcel for _, parcel in mail]):
         return
-    crew, candidates = Crew(team, trees, parcels), team.candidates()
+    crew, candidates, name = Crew(team, trees, parcels), team.candidates(), None
     for node, member, sample in crew.samples():
         nodes = splitting.grow_subtrees(_as_roots(top[[node]]), sample.features, sample.draws, candidates)
         if keeps_nodes:
-            yield None, node_rows(nodes, 1)
+            name = name or stored_ids(nodes[:1])[0]
+            yield None, bundle(nodes, len(team.thresholds), 1, name)
         crew.add(member, *sample.leaves(nodes))
     yield from crew.leaves()
 
@@ -238,7 +244,7 @@ class _State:
 class Growth:
     """Grows models by their ``RECIPE`` on the ``blocks`` that ``pack_blocks`` made of ``n_rows`` rows.
 
-    With a ``held_out_schema`` it yields what ``Block.held_out`` does and keeps no tree; otherwise, the ``NODES``.
+    With a ``held_out_schema`` it yields what ``Block.held_out`` does and keeps no tree; otherwise, the ``BUNDLES``.
     """
 
     def __init__(
@@ -252,12 +258,15 @@ class Growth:
     ):
         self._blocks, self._n_rows, self._thresholds, self._limits = blocks, n_rows, thresholds, limits
         self._spark, self._scratch, self._path = blocks.sparkSession, scratch, scratch.new_path()
-        self._keeps_nodes, self._schema = held_out_schema is None, held_out_schema or NODES
+        self._keeps_nodes, self._schema = held_out_schema is None, held_out_schema or BUNDLES
 
-    def run(self, recipes: np.ndarray) -> DataFrame:
-        """The result may read the scratch folder, or be grown anew whenever it is read."""
+    def run(self, recipes: np.ndarray, folder: str | None = None) -> DataFrame:
+        """Without a new ``folder`` to lie in, the result may read the scratch folder, or grow whenever it is read."""
         if self._n_rows <= self._limits.rows_per_task:
-            return self._in_tasks(recipes)
+            return sinks.write(self._in_tasks(recipes), folder) if folder else self._in_tasks(recipes)
+        if folder and exists(self._spark, folder):
+            raise FileExistsError(f"{folder} exists already.")
+        self._path = folder or self._path
 
         def size(alike: np.ndarray) -> int:
             return min(_MODELS_PER_TEAM, self._roots_per_top(alike["max_depth"].max(), self._n_rows))
@@ -277,13 +286,18 @@ class Growth:
             jobs += [(team, slice(first, None, n_shares)) for first in range(n_shares)]
         jobs.sort(key=_work, reverse=True)
         n_tasks = max(1, min(len(jobs), _TASKS_PER_CORE * cores))
+        schema = to_arrow_schema(StructType.fromDDL(BUNDLES))
 
         def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in (row for batch in batches for row in batch.to_pylist()):
                 rows = Block.of(0, row["packed"], thresholds)
                 for team, share in jobs[row["task"] :: n_tasks]:
                     block = rows.for_team(team)
-                    yield from (node_rows(nodes, 0) for nodes in _grow_whole(block, team, share) if keeps_nodes)
+                    for place, nodes in enumerate(_grow_whole(block, team, share)):
+                        if place % _BUNDLES_PER_CREW == 0:
+                            (crew,) = stored_ids(nodes[:1])
+                        if keeps_nodes:
+                            yield pa.RecordBatch.from_pylist([bundle(nodes, len(thresholds), 0, crew)], schema)
                     if not keeps_nodes:
                         yield block.held_out(team)
 
@@ -349,8 +363,8 @@ class Growth:
             known = None
         top = np.concatenate(levels, dtype=NODE)
         if self._keeps_nodes:
-            rows = pa.Table.from_batches([node_rows(top[top["feature"] != OPEN], tier)])
-            sinks.append(self._spark.createDataFrame(rows, NODES).coalesce(1), self._path)
+            rows = local_table(self._spark, [bundle(top, len(self._thresholds), tier)], BUNDLES)
+            sinks.append(rows.coalesce(1), self._path)
         return top
 
     def _in_crews(self, team: Team, trees: Trees, blocks: RDD, top: np.ndarray, chosen: np.ndarray) -> RDD:
@@ -387,7 +401,8 @@ class Growth:
             grown = self._stored(grown if self._keeps_nodes else grown.filter(lambda pair: pair[0] is not None))
             leaves.append(grown.filter(lambda pair: pair[0] is not None))
         if self._keeps_nodes:
-            self._append(grown.filter(lambda pair: pair[0] is None).values())
+            bundles = grown.filter(lambda pair: pair[0] is None).values()
+            sinks.append(self._spark.createDataFrame(bundles, BUNDLES), self._path)
 
         large, thresholds = np.flatnonzero(n_shares > 1), self._thresholds
         parcels = parcels.filter(lambda parcel: n_shares[parcel[0][0]] > 1).groupByKey(n_tasks)

@@ -5,7 +5,7 @@ in its parent's piece is the top of a piece of the next ``tier``. Leaves have no
 ``value`` is a node's mean residual as a whole number, so that sums of leaves are exact in any order.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate
@@ -84,6 +84,19 @@ class Pieces(NamedTuple):
         return pa.record_batch(dict(zip(walkers.column_names, walkers.columns)) | moved)
 
 
+def with_summed_values(
+    rows: DataFrame, name: str, features: Sequence[Column], values: Callable[[DataFrame, Scratch], DataFrame]
+) -> DataFrame:
+    """Add each row's sum of the ``value`` that ``values`` finds, by ``id``, for the rows' ``id`` and ``features``."""
+    numbered = rows.select(F.struct("*").alias("row"), F.array(*features).alias("features"))
+    numbered = checkpoint(numbered.withColumn("id", F.monotonically_increasing_id()))
+    with Scratch(rows.sparkSession) as scratch:
+        found = values(numbered.select("id", "features"), scratch)
+        sums = materialize(found.groupBy("id").agg(F.sum("value").alias("value")))
+    whole_row = F.col("row").withField(name, F.col("value")).alias("row")
+    return numbered.join(sums, "id").select(whole_row).select("row.*")
+
+
 @dataclass(frozen=True)
 class NodeTable:
     """Stored ``NODES``, and how many there are in each tier.
@@ -123,14 +136,11 @@ class NodeTable:
 
             return rows.withColumn(name, F.arrow_udf(add_up, "long")(*features))
 
-        numbered = rows.select(F.struct("*").alias("row"), F.array(*features).alias("features"))
-        numbered = checkpoint(numbered.withColumn("id", F.monotonically_increasing_id()))
-        roots = [node for _, node in self.roots().collect()]  # One per tree.
-        with Scratch(rows.sparkSession) as scratch:
-            leaves = self.leaves(numbered.select("id", "features", F.explode(F.lit(roots)).alias("node")), scratch)
-            sums = materialize(leaves.groupBy("id").agg(F.sum("value").alias("value")))
-        whole_row = F.col("row").withField(name, F.col("value")).alias("row")
-        return numbered.join(sums, "id").select(whole_row).select("row.*")
+        def in_every_tree(numbered: DataFrame, scratch: Scratch) -> DataFrame:
+            roots = [node for _, node in self.roots().collect()]  # One per tree.
+            return self.leaves(numbered.withColumn("node", F.explode(F.lit(roots))), scratch)
+
+        return with_summed_values(rows, name, features, in_every_tree)
 
     def leaves(self, walkers: DataFrame, scratch: Scratch) -> DataFrame:
         """Replace each row's array of ``features`` and its root ``node`` by the ``value`` of its leaf."""

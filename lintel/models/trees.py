@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lintel.functions.hashing import SEED
 from lintel.functions.numbers import all_finite, clamp
+from lintel.models.bundles import BUNDLES, BundleTable, unbundle
 from lintel.models.data import TrainingData, require_features
 from lintel.models.growing import Growth, Limits, pack_blocks
 from lintel.models.linear import fold_moments, pooled, r2_on_test_rows
@@ -24,7 +25,7 @@ from lintel.models.splitting import BINS
 from lintel.models.thresholds import quantile_thresholds
 from lintel.operators.joins import union_all
 from lintel.operators.preparation import Scaler
-from lintel.session import Scratch, checkpoint, materialize, run_together
+from lintel.session import Scratch, checkpoint, materialize, output_folder, run_together
 from lintel.sources.files import write_document
 from lintel.sources.tables import local_table
 
@@ -45,11 +46,16 @@ class TreeModel:
     step: float
     bounds: Sequence[float | None]
     gains: dict[str, float]
-    nodes: NodeTable
+    nodes: NodeTable | BundleTable
 
     @classmethod
     def from_document(cls, spark: SparkSession, document: dict, folder: str) -> "TreeModel":
-        nodes = NodeTable(**document["nodes"] | {"rows": spark.read.schema(NODES).parquet(f"{folder}/nodes")})
+        path = f"{folder}/nodes"
+        if "bundles" in document["nodes"]:
+            stored = {"bundles": spark.read.schema(BUNDLES).parquet(path), "folder": path}
+            nodes = BundleTable(**document["nodes"] | stored)
+        else:
+            nodes = NodeTable(**document["nodes"] | {"rows": spark.read.schema(NODES).parquet(path)})
         parts = {"setting": Setting(**document["setting"]), "scaler": Scaler(**document["scaler"]), "nodes": nodes}
         return cls(**document | parts)
 
@@ -59,12 +65,14 @@ class TreeModel:
 
     def for_standardized_features(self) -> "TreeModel":
         """The same model, for features that were standardized like its own train rows."""
-        mean, deviation = (
-            F.get(F.lit([values[name] for name in self.features]), "feature")
-            for values in (self.scaler.means, self.scaler.deviations)
-        )
-        moved = self.nodes.rows.withColumn("threshold", (F.col("threshold") - mean) / deviation)
-        return replace(self, nodes=replace(self.nodes, rows=moved), scaler=Scaler.identity(self.features))
+        step = [[values[name] for name in self.features] for values in (self.scaler.means, self.scaler.deviations)]
+        if isinstance(self.nodes, BundleTable):
+            nodes = replace(self.nodes, scaling=[*self.nodes.scaling, step])
+        else:
+            mean, deviation = (F.get(F.lit(values), "feature") for values in step)
+            moved = self.nodes.rows.withColumn("threshold", (F.col("threshold") - mean) / deviation)
+            nodes = replace(self.nodes, rows=moved)
+        return replace(self, nodes=nodes, scaler=Scaler.identity(self.features))
 
     def predict(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
         """Add the prediction, which is null unless all features are finite."""
@@ -78,8 +86,14 @@ class TreeModel:
         return {name: gain / (sum(self.gains.values()) or 1) for name, gain in self.gains.items()}
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        self.nodes.rows.write.parquet(f"{folder}/nodes")
-        write_document(spark, f"{folder}/model.json", asdict(replace(self, nodes=replace(self.nodes, rows=None))))
+        if isinstance(self.nodes, BundleTable):
+            if self.nodes.folder != f"{folder}/nodes":
+                self.nodes.bundles.write.parquet(f"{folder}/nodes")
+            described = replace(self.nodes, bundles=None, folder=None)
+        else:
+            self.nodes.rows.write.parquet(f"{folder}/nodes")
+            described = replace(self.nodes, rows=None)
+        write_document(spark, f"{folder}/model.json", asdict(replace(self, nodes=described)))
 
 
 def _tier_sizes(counts: Sequence[tuple[int, int]]) -> list[int]:
@@ -143,9 +157,11 @@ class TreeTrainer:
         }
         return tuple(values[name] for name in RECIPE.names)
 
-    def _grow(self, recipes: np.ndarray, scratch: Scratch, held_out_schema: str | None = None) -> DataFrame:
+    def _grow(
+        self, recipes: np.ndarray, scratch: Scratch, held_out_schema: str | None = None, folder: str | None = None
+    ) -> DataFrame:
         growth = Growth(self._blocks, self._train.n, self._thresholds, self._limits, scratch, held_out_schema)
-        return growth.run(recipes)
+        return growth.run(recipes, folder)
 
     def _pruned(self, cuts: np.ndarray, scratch: Scratch) -> DataFrame:
         kinds = np.column_stack([cuts[name] for name in ("held_out", "min_leaf", "max_features")])
@@ -153,7 +169,7 @@ class TreeTrainer:
         shared = _numbered(cuts[firsts])
         np.maximum.at(shared["max_depth"], sources, cuts["max_depth"])
         np.minimum.at(shared["min_split"], sources, cuts["min_split"])
-        grown = scratch.store(self._grow(shared, scratch))
+        grown = scratch.store(unbundle(self._grow(shared, scratch)))
         return prune(grown, grown.agg(F.max("tier")).first()[0] + 1, cuts, sources, scratch)
 
     def _node_table(self, nodes: DataFrame, counts: Sequence[tuple[int, int]]) -> NodeTable:
@@ -165,12 +181,31 @@ class TreeTrainer:
         shares = (F.col("gain") * ((self._unit / spread) ** 2 / self._train.n)).try_cast("decimal(28,22)")
         return F.zeroifnull(F.sum(shares)).cast("double") * spread * spread
 
-    def fit(self, setting: Setting) -> TreeModel:
-        """Fit on all train rows."""
-        (recipe,) = recipes = _numbered([self._recipe(setting, _NO_FOLD)])
+    def _fit_pruned(self, recipes: np.ndarray) -> tuple[NodeTable, list]:
+        """The nodes, and by tier and feature their number and the error that they remove."""
         with Scratch(self._spark) as scratch:
-            nodes = materialize((self._pruned if _is_pruned(setting) else self._grow)(recipes, scratch))
+            nodes = materialize(self._pruned(recipes, scratch))
         parts = nodes.groupBy("tier", "feature").agg(F.count("*"), self._removed_error()).collect()
+        return self._node_table(nodes, [(tier, n) for tier, _, n, _ in parts]), parts
+
+    def _fit_whole(self, recipes: np.ndarray, folder: str) -> tuple[BundleTable, list]:
+        """Like ``_fit_pruned``, but a bundle's nodes all count for its first feature."""
+        with Scratch(self._spark) as scratch:
+            bundles = self._grow(recipes, scratch, folder=folder)
+        gains = bundles.select("tier", "n_nodes", F.posexplode_outer("feature_gains").alias("place", "gain"))
+        n_nodes = F.sum(F.when(F.zeroifnull("place") == 0, F.col("n_nodes")).otherwise(0))
+        feature = F.col("place") % len(self.data.features)
+        parts = gains.groupBy("tier", feature).agg(n_nodes, self._removed_error()).collect()
+        sizes = _tier_sizes([(tier, n) for tier, _, n, _ in parts])
+        return BundleTable(bundles, folder, sizes, self._limits.max_broadcast_nodes, self._limits.rows_per_task), parts
+
+    def fit(self, setting: Setting, folder: str | None = None) -> TreeModel:
+        """Fit on all train rows. Naming the ``folder`` that the model will be saved to spares a copy of its trees."""
+        (recipe,) = recipes = _numbered([self._recipe(setting, _NO_FOLD)])
+        if _is_pruned(setting):
+            nodes, parts = self._fit_pruned(recipes)
+        else:
+            nodes, parts = self._fit_whole(recipes, f"{output_folder(self._spark, folder)}/nodes")
         return TreeModel(
             setting,
             self._scaler,
@@ -181,7 +216,7 @@ class TreeTrainer:
                 name: math.fsum(removed for _, feature, _, removed in parts if feature == number)
                 for number, name in enumerate(self.data.features)
             },
-            nodes=self._node_table(nodes, [(tier, n) for tier, _, n, _ in parts]),
+            nodes=nodes,
         )
 
     def _bounds(self, recipe: np.void) -> tuple[float | None, float | None]:

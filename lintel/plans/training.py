@@ -191,7 +191,7 @@ def fit_unlimited_trees(
 
     def fit_and_score(model_type: str, folder: str) -> tuple[DataFrame, dict]:
         path = f"{folder}/models/{model_type}"
-        trainer.fit(Setting(model_type, {"max_depth": None, "min_leaf": 1})).save(spark, path)
+        trainer.fit(Setting(model_type, {"max_depth": None, "min_leaf": 1}), path).save(spark, path)
         saved = tracking.load_model(spark, path)
         scored = saved.predict(data.rows.select("row_id", "split", TARGET, *data.features)).drop(*data.features)
         scored = sinks.write(scored, f"{folder}/predictions/{model_type}")
