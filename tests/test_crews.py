@@ -33,3 +33,8 @@ def shuffled_per_row_and_tree(spark, monkeypatch, settings: list[Setting], scori
 def test_the_trees_of_a_grid_share_their_shuffled_rows(spark, monkeypatch):
     settings = spaces.grid("decision_tree", {"max_depth": [5, 7, 10, 15, 30], "min_leaf": [1, 2, 5, 10]})
     assert shuffled_per_row_and_tree(spark, monkeypatch, settings) < 15
+
+
+def test_a_search_by_absolute_error_shares_them_too(spark, monkeypatch):
+    settings = spaces.grid("decision_tree", {"max_depth": range(5, 15), "min_leaf": [1, 5], "max_features": [1]})
+    assert shuffled_per_row_and_tree(spark, monkeypatch, settings, "neg_mae") < 15
