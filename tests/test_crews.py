@@ -38,3 +38,7 @@ def test_the_trees_of_a_grid_share_their_shuffled_rows(spark, monkeypatch):
 def test_a_search_by_absolute_error_shares_them_too(spark, monkeypatch):
     settings = spaces.grid("decision_tree", {"max_depth": range(5, 15), "min_leaf": [1, 5], "max_features": [1]})
     assert shuffled_per_row_and_tree(spark, monkeypatch, settings, "neg_mae") < 15
+
+
+def test_the_trees_of_a_forest_share_their_rows_and_send_back_one_sum(spark, monkeypatch):
+    assert shuffled_per_row_and_tree(spark, monkeypatch, [Setting("random_forest", {"n_trees": 25})]) < 8
