@@ -88,7 +88,8 @@ def judge_documents(
     measured = model.map_texts(docs.select(F.col("doc_id").cast("long"), "lang", text_key(), "text"), _measure, schema)
     with Scratch(docs.sparkSession) as scratch:
         texts = WordBlocks.of(docs, scratch)
-        by_words = (words or WordModel.fit(texts, rules.word_order)).log_perplexities(texts, are_own=words is None)
+        word_model = words or WordModel.fit(texts, rules.word_order, keep_shards=False)
+        by_words = word_model.log_perplexities(texts, are_own=words is None)
     measured = look_up(measured, by_words, "text_key").withColumn("order_gain", F.col("unigram") - F.col("ngram"))
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     measured = measured.withColumn("base_failed", (F.col("n_words") < max(rules.min_words, 1)) | repetitive)

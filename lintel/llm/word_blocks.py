@@ -38,7 +38,9 @@ def _packed_block(texts: pa.RecordBatch) -> pa.RecordBatch:
     vocabulary, numbers = encode(marked)
     by_frequency, rank = np.argsort(vocabulary - (np.bincount(numbers) << 32)), np.empty(len(vocabulary), np.int32)
     rank[by_frequency] = np.arange(len(rank))
-    packed = pack([lengths, vocabulary.take(by_frequency), rank.take(numbers)])
+    # Equally frequent words ascend, so their differences pack into fewer bytes. Between frequencies they wrap around.
+    steps = np.diff(vocabulary.take(by_frequency), prepend=np.uint32(0))
+    packed = pack([lengths, steps, rank.take(numbers)])
     return pa.record_batch({"keys": [texts["text_key"].to_numpy()], "size": [texts.nbytes], "packed": [packed]})
 
 
@@ -47,8 +49,8 @@ class Block:
 
     def __init__(self, row: pa.Table | pa.RecordBatch):
         self.number, self.text_keys = row["block"][0].as_py(), row["keys"][0].values
-        lengths, vocabulary, self._ranks = unpack(row["packed"][0].as_py())
-        self.bounds, self._vocabulary = bounds_of(lengths), mix(vocabulary)
+        lengths, steps, self._ranks = unpack(row["packed"][0].as_py())
+        self.bounds, self._vocabulary = bounds_of(lengths), mix(np.cumsum(steps, dtype=np.uint32))
 
     def hashes(self, size: int) -> np.ndarray:
         """Of the n-gram that ends at each place. Before its beginning, a text goes on with its first mark."""

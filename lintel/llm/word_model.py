@@ -132,7 +132,7 @@ def _count_shorter(size: int, shards: Shards, block: Block, answers: list[dict])
     return _table(_messages(block, size, shards.parcels(hashes.take(grams.firsts()), counts)))
 
 
-def _settle(messages: pa.Table) -> pa.Table:
+def _settle(keep_shard: bool, messages: pa.Table) -> pa.Table:
     """Merge a shard's partial counts into its sorted array, and answer each block from that."""
     rows = sorted(messages.to_pylist(), key=itemgetter("block"))
     prints, counts = unpack_entries(*(row["packed"] for row in rows))
@@ -140,7 +140,7 @@ def _settle(messages: pa.Table) -> pa.Table:
     n, *followers = counts = [grams.add_up(some.take(grams.order)) for some in counts]
     listed = np.flatnonzero((n > 1) | (_Followers(*followers).total() > 1) if followers else n > 1)
     firsts, counts = grams.firsts(), [some.take(listed) for some in counts]
-    packed = pack_entries(prints.take(firsts.take(listed)), counts)
+    packed = pack_entries(prints.take(firsts.take(listed)), counts) if keep_shard else None
 
     numbers, places, is_owned = grams.numbers(), np.full(len(n), -1), np.zeros(len(prints), bool)
     places[listed], is_owned[firsts] = np.arange(len(listed)), n > 0
@@ -245,22 +245,26 @@ class WordModel:
     A model that was just fitted also remembers its ``corpus``, and the ``answers`` that the shards gave its blocks.
     """
 
-    shards: DataFrame
+    shards: DataFrame | None
     census: Sequence[Sequence[int]]
     n_shards: int
     corpus: WordBlocks | None = None
     answers: DataFrame | None = None
 
     @classmethod
-    def fit(cls, corpus: WordBlocks, order: int = 3) -> "WordModel":
+    def fit(cls, corpus: WordBlocks, order: int = 3, keep_shards: bool = True) -> "WordModel":
         """Count every n-gram of the corpus. Null texts count as empty, and without texts all words are alike.
 
-        The model lies in the scratch folder of the corpus; ``save`` keeps it for longer.
+        The model lies in the scratch folder of the corpus; ``save`` keeps it for longer. Without ``keep_shards``,
+        each array is dropped once it has answered, which saves disk, and the model can score only its corpus.
         """
         if order < 2:
             raise ValueError("The order must be at least 2.")
         n_shards, exchanges = _shards_for(corpus), []
 
+        def settle(messages: pa.Table) -> pa.Table:
+            return _settle(keep_shards, messages)
+
         def exchange(size: int, turn: Shards) -> DataFrame:
             if size == order:
                 counts = corpus.visit(partial(_count_longest, size, turn), _ROWS)
@@ -268,21 +272,27 @@ class WordModel:
                 flags_and_counts = F.slice("packed", 1, 2)
                 answers = exchanges[-1].where("block IS NOT NULL").withColumn("packed", flags_and_counts)
                 counts = corpus.visit_with(answers, partial(_count_shorter, size, turn), _ROWS)
-            return corpus.scratch.store(counts.groupBy("shard").applyInArrow(_settle, _ROWS))
+            return corpus.scratch.store(counts.groupBy("shard").applyInArrow(settle, _ROWS))
 
         for size in range(order, 0, -1):
             turns = Shards(0, n_shards, n_shards).turns(_MAX_TURNS if size > 1 else 1)
             exchanges.append(union_all(exchange(size, turn) for turn in turns))
         shards, answers = (union_all(exchanges).where(f"block IS {test}") for test in ("NULL", "NOT NULL"))
         totals = dict(shards.groupBy("size").agg(F.array(*(F.sum(F.get("census", no)) for no in range(6)))).collect())
-        return cls(shards, [totals.get(size, [0] * 6) for size in range(1, order + 1)], n_shards, corpus, answers)
+        census = [totals.get(size, [0] * 6) for size in range(1, order + 1)]
+        return cls(shards if keep_shards else None, census, n_shards, corpus, answers)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "WordModel":
         return cls(spark.read.schema(_ROWS).parquet(f"{folder}/shards"), **read_document(spark, f"{folder}/model.json"))
 
+    def _kept_shards(self) -> DataFrame:
+        if self.shards is None:
+            raise ValueError("Fit the model with keep_shards to save it or to score other texts.")
+        return self.shards
+
     def save(self, folder: str) -> None:
-        self.shards.write.parquet(f"{folder}/shards")
+        self._kept_shards().write.parquet(f"{folder}/shards")
         description = {"census": self.census, "n_shards": self.n_shards}
         write_document(self.shards.sparkSession, f"{folder}/model.json", description)
 
@@ -293,7 +303,7 @@ class WordModel:
             return _answer(order, messages)
 
         for turn in Shards(0, self.n_shards, self.n_shards).turns(_MAX_TURNS):
-            shards = self.shards.where(F.col("shard").between(turn.first, turn.end - 1))
+            shards = self._kept_shards().where(F.col("shard").between(turn.first, turn.end - 1))
             asked = texts.visit(partial(_ask, order, turn), _ROWS).union(shards)
             answers.append(texts.scratch.store(asked.groupBy("size", "shard").applyInArrow(answer, _ROWS)))
         return union_all(answers)

@@ -253,3 +253,17 @@ def test_an_empty_corpus(spark):
     model = fit_language_model(documents(spark, []))
     assert not rows_of(judge_documents(documents(spark, []), model))
     assert_rows(judge_documents(documents(spark, ["abc"]), model), [{"byte_log_perplexity": math.log(256)}])
+
+
+def test_a_model_for_its_own_corpus_stores_no_arrays_and_scores_alike(spark, tmp_path):
+    draw = random.Random(8)
+    docs = documents(spark, [*ODD_TEXTS, *(" ".join(draw.choices("aaabbcdefghijklmnop", k=40)) for _ in range(30))])
+    with Scratch(spark) as scratch:
+        texts = WordBlocks.of(docs, scratch)
+        lean, whole = (WordModel.fit(texts, keep_shards=keep) for keep in (False, True))
+        stored = spark.read.parquet(*lean.answers.inputFiles())
+
+        assert stored.where("block IS NULL AND packed IS NOT NULL").isEmpty()
+        assert_rows(*(model.log_perplexities(texts, are_own=True) for model in (lean, whole)), "text_key", tolerance=0)
+        with pytest.raises(ValueError, match="keep_shards"):
+            lean.save(str(tmp_path / "words"))
