@@ -18,6 +18,8 @@ from lintel.models.spaces import Choice, Range
 from lintel.operators.preparation import Scaler
 
 _MAX_PASSES, _TOLERANCE = 100, 1e-4
+# The products of this many rows stay in the processor's cache.
+_ROWS_PER_TILE = 2048
 
 
 def _replacing(expressions: Mapping[str, str]) -> SQLTransformer:
@@ -38,28 +40,41 @@ class Standardizer(Estimator):
         return _replacing({n: f"(`{n}` - ({scaler.means[n]}D)) / {scaler.deviations[n]}D" for n in self.features})
 
 
+def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Some rows in one: the bytes of each feature and then of the label, which cost Spark nothing per row."""
+    for batch in filter(len, batches):
+        values = batch["values"].flatten().to_numpy().reshape(len(batch), -1)
+        columns = np.vstack([values.T, batch["label"].to_numpy()])
+        tiles = np.split(columns, range(_ROWS_PER_TILE, len(batch), _ROWS_PER_TILE), axis=1)
+        yield pa.RecordBatch.from_pylist(
+            [{"lowest": tile[-1].min(), "n_features": len(tile) - 1, "columns": tile.tobytes()} for tile in tiles]
+        )
+
+
 def _moments(weights: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sums of the products of all pairs of terms: per model weighted by label over prediction, and last plain."""
-    sums = np.zeros((len(weights) + 1, weights.shape[1] ** 2))
-    for batch in batches:
-        ones, labels = np.ones(len(batch)), batch["label"].to_numpy()
-        terms = np.column_stack([batch["values"].flatten().to_numpy().reshape(len(batch), -1), ones])
+    n_terms = weights.shape[1]
+    sums, (first, second) = np.zeros((len(weights) + 1, n_terms, n_terms)), np.triu_indices(n_terms)
+    for tile in (tile for batch in batches for tile in batch["columns"]):
+        *values, labels = np.frombuffer(tile.as_buffer()).reshape(n_terms, -1)
+        terms = np.array([*values, ones := np.ones(len(labels))])
         with np.errstate(over="ignore", invalid="ignore"):
-            ratios = np.vstack([labels * np.exp(-weights @ terms.T), ones])
-            sums += ratios @ (terms[:, :, None] * terms[:, None]).reshape(len(batch), -1)
+            ratios = np.vstack([labels * np.exp(-weights @ terms), ones])
+            sums[:, first, second] += ratios @ (terms[first] * terms[second]).T
+    sums[:, second, first] = sums[:, first, second]
     yield pa.record_batch({"cell": np.arange(sums.size), "value": sums.ravel()})
 
 
-def _fit_weights(rows: DataFrame, alphas: Sequence[float]) -> np.ndarray:
+def _fit_weights(tiles: DataFrame, alphas: Sequence[float]) -> np.ndarray:
     """A row of weights per penalty, the intercept last, by Newton's method. All penalties share each pass."""
-    lowest, n_features = rows.agg(F.min("label"), F.max(F.size("values"))).first()
+    lowest, n_features = tiles.agg(F.min("lowest"), F.max("n_features")).first()
     if lowest is None or lowest <= 0 or min(alphas) < 0:
         raise ValueError("Gamma regression needs rows, positive labels, and an alpha that isn't negative.")
     penalties = np.outer(alphas, [1.0] * n_features + [0.0])
     best, steps, least = np.zeros_like(penalties), np.zeros_like(penalties), np.full(len(alphas), np.inf)
     for _ in range(_MAX_PASSES):
         weights = best - steps
-        cells = rows.mapInArrow(partial(_moments, weights), "cell long, value double").groupBy("cell").sum("value")
+        cells = tiles.mapInArrow(partial(_moments, weights), "cell long, value double").groupBy("cell").sum("value")
         sums = cells.toArrow().sort_by("cell")[1].to_numpy().reshape(-1, n_features + 1, n_features + 1)
         means, ratios = sums[-1, -1] / sums[-1, -1, -1], sums[:-1, -1, -1] / sums[-1, -1, -1]
 
@@ -106,7 +121,12 @@ class GammaRegression(Estimator):
     def fitMultiple(self, dataset: DataFrame, paramMaps: Sequence[dict]) -> Iterator[tuple[int, GammaModel]]:
         alphas = [self.extractParamMap(params)[self.alpha] for params in paramMaps]
         rows = dataset.select(vector_to_array("features").alias("values"), F.col("label").cast("double"))
-        return enumerate(map(GammaModel, _fit_weights(rows, alphas).tolist()))
+        # Without the cache, every pass would run all stages before this one again.
+        tiles = rows.mapInArrow(_tiles, "lowest double, n_features long, columns binary").persist()
+        try:
+            return enumerate(map(GammaModel, _fit_weights(tiles, alphas).tolist()))
+        finally:
+            tiles.unpersist()
 
 
 def signed_logs(features: Sequence[str], use_scaling: bool = True) -> list[Estimator | Transformer]:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from lintel.housing import FEATURES
 from lintel.models import spaces, tracking
 from lintel.models.data import TrainingData
-from lintel.models.estimators import EstimatorTrainer, Variant
-from lintel.models.gamma import gamma_variant, signed_logs
+from lintel.models.estimators import EstimatorTrainer, Variant, assembled
+from lintel.models.gamma import GammaRegression, gamma_variant, signed_logs
 from lintel.models.linear import LinearTrainer
 from lintel.models.scoring import Scoring
 from lintel.models.search import Budget
@@ -106,3 +106,17 @@ def test_without_scaling_the_penalty_weighs_on_the_features_own_units(data):
     model = LinearTrainer(data, use_scaling=False).fit(Setting("ridge", {"alpha": 500.0}))
     slopes = [model.weights[name] / model.scaler.deviations[name] for name in FEATURES]
     assert slopes == pytest.approx(np.linalg.solve(products[:, :-1] + 500 * np.eye(8), products[:, -1]))
+
+
+def test_gamma_regression_computes_its_input_once_and_leaves_no_cache(spark, data):
+    n_computed = spark.sparkContext.accumulator(0)
+
+    def counted(label: float) -> float:
+        n_computed.add(1)
+        return label
+
+    (assembler,) = assembled(["med_inc", "house_age"])
+    rows = assembler.transform(data.rows).withColumn("label", F.udf(counted, "double")("target"))
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    GammaRegression(0.1).fit(rows)
+    assert n_computed.value == data.rows.count() and set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
