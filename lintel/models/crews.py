@@ -86,7 +86,7 @@ def send_to_crews(team: Team, trees: Trees, top: np.ndarray, crews: np.ndarray,
         places = np.flatnonzero(inside)
         for tree, node, rows in nodes:
             inside[places], inside[rows] = False, True
-            sums = compress(block.sums[trees.member[tree]].take(rows)) if team.boosted else None
+            sums = compress(block.sums[trees.member[tree]].take(rows).astype(np.int64)) if team.boosted else None
             claims[node] = tree, np.packbits(inside.take(places)).tobytes(), sums
         packed = [compress(column.take(places)) for column in columns]
         yield crew, (block.number, len(block.target), compress(np.diff(places, prepend=0)), packed, claims)

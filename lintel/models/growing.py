@@ -209,14 +209,14 @@ def _finish_crew(team: Team, trees: Trees, top: np.ndarray, keeps_nodes: bool, m
 
 
 def _with_top(team: Team, trees: Trees, top: np.ndarray, block: Block) -> Block:
-    grown = block._replace(sums=block.sums.copy())
+    grown = block._replace(sums=block.sums.astype(np.int64))
     for sample in block.samples(team, trees):
         grown.add(*sample.leaves(top))
     return grown
 
 
 def _with_leaves(pair: tuple[Block, Iterable[tuple] | None]) -> Block:
-    grown = pair[0]._replace(sums=pair[0].sums.copy())
+    grown = pair[0]._replace(sums=pair[0].sums.astype(np.int64))
     for packed in pair[1] or ():
         grown.add(*unpack_leaves(*packed))
     return grown
@@ -317,7 +317,8 @@ class Growth:
     def _in_passes(self, team: Team) -> None:
         thresholds, n_blocks = self._thresholds, self._blocks.rdd.getNumPartitions()
         numbered = self._blocks.rdd.map(lambda row: (row.number, Block.of(row.number, row.packed, thresholds)))
-        state = _State(self._scratch, numbered.mapValues(lambda block: block.for_team(team)))
+        # Until the first round ends, all sums are 0, so passes and the first join need carry only a byte for each.
+        state = _State(self._scratch, numbered.mapValues(lambda block: block.for_team(team, np.int8)))
         width = min(_MODELS_PER_TEAM, self._roots_per_top(team.recipes["max_depth"].max(), self._n_rows))
         try:
             for trees in team.rounds(width):
@@ -325,11 +326,11 @@ class Growth:
                 top = self._grow_top(team, samples, team.roots(trees), 0)
                 leaves = self._grow_below(team, samples, top, 1, partial(self._in_crews, team, trees, state.blocks))
                 if self._adds_up(team):
-                    blocks = state.blocks.mapValues(partial(_with_top, team, trees, top))
+                    blocks = state.blocks
                     if leaves:
                         delivered = self._spark.sparkContext.union(leaves).groupByKey(n_blocks)
                         blocks = blocks.leftOuterJoin(delivered, n_blocks).mapValues(_with_leaves)
-                    state.advance(blocks)
+                    state.advance(blocks.mapValues(partial(_with_top, team, trees, top)))
             if not self._keeps_nodes:
                 self._append(state.blocks.values().map(lambda block: block.held_out(team)))
         finally:

@@ -112,8 +112,8 @@ class Block(NamedTuple):
         features = Features(np.array(values), thresholds)
         return cls(number, rows.select([0, 1, 2]), hashes.view(np.uint64), target, features)
 
-    def for_team(self, team: Team) -> "Block":
-        return self._replace(sums=np.zeros((len(team.recipes), len(self.target)), np.int64))
+    def for_team(self, team: Team, kind: type = np.int64) -> "Block":
+        return self._replace(sums=np.zeros((len(team.recipes), len(self.target)), kind))
 
     def sample(self, team: Team, trees: Trees, first_root: int = 0) -> Sample:
         recipes, n_rows = team.recipes[trees.member][:, None], len(self.target)

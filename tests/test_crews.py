@@ -1,9 +1,7 @@
 """Trees that are grown together share the rows that are shuffled for them, and score as they do alone."""
 
-import pickle
-
 import pytest
-from pyspark import RDD
+from pyspark import RDD, cloudpickle
 
 from lintel.models import spaces
 from lintel.models.growing import Limits
@@ -18,7 +16,7 @@ def shuffled_per_row_and_tree(spark, monkeypatch, settings: list[Setting], scori
     expected = TreeTrainer(data, scoring).cross_validate(settings)
 
     def weighed(pair: tuple) -> tuple:
-        sent.add(len(pickle.dumps(pair)))
+        sent.add(len(cloudpickle.dumps(pair)))
         return pair
 
     monkeypatch.setattr(RDD, "partitionBy", lambda self, *rest: partition_by(self.map(weighed), *rest))

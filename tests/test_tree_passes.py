@@ -1,7 +1,27 @@
-"""What the passes over rows that no task can hold keep busy."""
+"""What the passes over rows that no task can hold keep busy, and what they keep in memory."""
 
+import pytest
+
+from lintel.models import growing
 from lintel.models.growing import Limits
+from lintel.models.settings import Setting
+from lintel.models.trees import TreeTrainer
+from tests.test_deep_trees import flats
 
 
 def test_rows_that_take_passes_keep_all_cores_busy():
     assert [Limits().n_blocks(n_rows, 12) for n_rows in (100_000, 100_001, 200_000, 2_000_000)] == [1, 10, 12, 20]
+
+
+def test_sums_take_a_byte_each_until_the_first_trees_are_added(spark, monkeypatch):
+    data, widths, advance = flats(spark, 600), [], growing._State.advance
+    settings = [Setting("gradient_boosting", {"n_trees": 2, "max_depth": 5})]
+    (expected,) = TreeTrainer(data).cross_validate(settings)
+
+    def noted(state, blocks) -> None:
+        advance(state, blocks)
+        widths.append(blocks.values().map(lambda block: block.sums.itemsize).max())
+
+    monkeypatch.setattr(growing._State, "advance", noted)
+    (trial,) = TreeTrainer(data, limits=Limits(rows_per_task=200)).cross_validate(settings)
+    assert widths == [1, 8, 8] and trial.fold_scores == pytest.approx(expected.fold_scores, abs=1e-12)
