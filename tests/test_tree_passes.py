@@ -6,6 +6,7 @@ from lintel.models import growing
 from lintel.models.growing import Limits
 from lintel.models.settings import Setting
 from lintel.models.trees import TreeTrainer
+from tests.support import assert_rows
 from tests.test_deep_trees import flats
 
 
@@ -25,3 +26,19 @@ def test_sums_take_a_byte_each_until_the_first_trees_are_added(spark, monkeypatc
     monkeypatch.setattr(growing._State, "advance", noted)
     (trial,) = TreeTrainer(data, limits=Limits(rows_per_task=200)).cross_validate(settings)
     assert widths == [1, 8, 8] and trial.fold_scores == pytest.approx(expected.fold_scores, abs=1e-12)
+
+
+def test_a_pass_counts_only_the_smaller_of_two_siblings(spark, monkeypatch):
+    data, counted, ask = flats(spark, 3000, alike_every=100), [], growing._ask
+    setting = Setting("decision_tree", {"max_depth": 3})
+    whole = TreeTrainer(data).fit(setting)
+
+    def noted(*arguments):
+        histograms = ask(*arguments)
+        counted.append(histograms[0, :, 0].sum())
+        return histograms
+
+    monkeypatch.setattr(growing, "_ask", noted)
+    in_passes = TreeTrainer(data, limits=Limits(rows_per_task=500)).fit(setting)
+    assert_rows(in_passes.nodes.rows, whole.nodes.rows, "node", tolerance=0)
+    assert len(counted) == 3 and max(counted[1:]) <= counted[0] / 2
