@@ -2,7 +2,7 @@
 
 import pytest
 
-from lintel.models import growing
+from lintel.models import growing, spaces
 from lintel.models.growing import Limits
 from lintel.models.settings import Setting
 from lintel.models.trees import TreeTrainer
@@ -42,3 +42,16 @@ def test_a_pass_counts_only_the_smaller_of_two_siblings(spark, monkeypatch):
     in_passes = TreeTrainer(data, limits=Limits(rows_per_task=500)).fit(setting)
     assert_rows(in_passes.nodes.rows, whole.nodes.rows, "node", tolerance=0)
     assert len(counted) == 3 and max(counted[1:]) <= counted[0] / 2
+
+
+def test_a_boosting_search_on_a_few_blocks_takes_no_job_per_stage(spark, monkeypatch):
+    data, jobs = flats(spark, 600), spark.sparkContext.statusTracker().getJobIdsForGroup
+    rates = {"n_trees": [30], "subsample": [0.8], "learning_rate": [0.1, 0.2, 0.3]}
+    settings = [*spaces.grid("gradient_boosting", rates), Setting("decision_tree", {"max_depth": 1})]
+    expected = TreeTrainer(data).cross_validate(settings)
+
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    trainer, before = TreeTrainer(data, limits=Limits(rows_per_task=200)), max(jobs())
+    for trial, whole in zip(trainer.cross_validate(settings), expected, strict=True):
+        assert whole.fold_scores and trial.fold_scores == pytest.approx(whole.fold_scores, abs=1e-12)
+    assert max(jobs()) - before < 15
