@@ -15,7 +15,7 @@ query per pass would cost more than the pass.
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import pairwise
 
 import numpy as np
@@ -278,6 +278,7 @@ class Growth:
     """Grows models by their ``RECIPE`` on the ``blocks`` that ``pack_blocks`` made of ``n_rows`` rows.
 
     With a ``held_out_schema`` it yields what ``Block.held_out`` does and keeps no tree; otherwise, the ``BUNDLES``.
+    ``summarize`` may reduce each batch of held-out rows before it leaves its task; the schema is that of its result.
     """
 
     def __init__(
@@ -288,10 +289,12 @@ class Growth:
         limits: Limits,
         scratch: Scratch,
         held_out_schema: str | None = None,
+        summarize: Callable[[pa.RecordBatch], pa.RecordBatch] = lambda rows: rows,
     ):
         self._blocks, self._n_rows, self._thresholds, self._limits = blocks, n_rows, thresholds, limits
         self._spark, self._scratch, self._path = blocks.sparkSession, scratch, scratch.new_path()
         self._keeps_nodes, self._schema = held_out_schema is None, held_out_schema or BUNDLES
+        self._summarize = summarize
 
     def run(self, recipes: np.ndarray, folder: str | None = None) -> DataFrame:
         """Without a new ``folder`` to lie in, the result may read the scratch folder, or grow whenever it is read."""
@@ -317,7 +320,7 @@ class Growth:
 
     def _in_tasks(self, recipes: np.ndarray) -> DataFrame:
         """Deal out the models, the longest first, and also a forest's trees if nothing has to add them up."""
-        keeps_nodes, thresholds = self._keeps_nodes, self._thresholds
+        keeps_nodes, thresholds, summarize = self._keeps_nodes, self._thresholds, self._summarize
         cores = self._spark.sparkContext.defaultParallelism
         size = max(1, min(DRAWS_AT_ONCE // self._n_rows, len(recipes) // (_TASKS_PER_CORE * cores)))
         jobs = []
@@ -342,7 +345,7 @@ class Growth:
                     if keeps_nodes:
                         yield pa.RecordBatch.from_pylist([bundle(nodes, len(thresholds), 0, crew)], schema)
                 if not keeps_nodes:
-                    yield block.held_out(team)
+                    yield from map(summarize, block.held_out(team))
 
         copies = self._blocks.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(n_tasks - 1))))
         return copies.repartitionById(n_tasks, "task").mapInArrow(grow, self._schema)
@@ -352,9 +355,15 @@ class Growth:
         expected = min(2 ** min(int(depth) + 1, 62), 4 * math.ceil(n_rows / self._limits.rows_per_task))
         return max(1, self._limits.max_top_nodes // expected)
 
-    def _in_passes(self, team: Team) -> None:
-        thresholds, n_blocks = self._thresholds, self._blocks.rdd.getNumPartitions()
+    @cached_property
+    def _numbered(self) -> RDD:
+        """The blocks by number. Where many teams will join them to their leaves, they are shuffled once for all."""
+        thresholds = self._thresholds
         numbered = self._blocks.rdd.map(lambda row: (row.number, Block.of(row.number, [row.packed], thresholds)))
+        return numbered if self._keeps_nodes else numbered.partitionBy(numbered.getNumPartitions())
+
+    def _in_passes(self, team: Team) -> None:
+        numbered, n_blocks, summarize = self._numbered, self._numbered.getNumPartitions(), self._summarize
         # Until the first round ends, all sums are 0, so passes and the first join need carry only a byte for each.
         state = _State(self._scratch, numbered.mapValues(lambda block: block.for_team(team, np.int8)))
         width = min(_MODELS_PER_TEAM, self._roots_per_top(team.recipes["max_depth"].max(), self._n_rows))
@@ -371,7 +380,7 @@ class Growth:
                         blocks = blocks.leftOuterJoin(delivered, n_blocks).mapValues(_with_leaves)
                     state.advance(blocks.mapValues(partial(_with_top, team, trees, top)))
             if not self._keeps_nodes:
-                self._append(state.blocks.values().map(lambda block: block.held_out(team)))
+                self._append(state.blocks.values().flatMap(lambda block: map(summarize, block.held_out(team))))
         finally:
             state.release()
 

@@ -188,8 +188,9 @@ class Block(NamedTuple):
         member, row = owners_and_rows(seats)
         np.add.at(self.sums.reshape(-1), member * self.sums.shape[1] + row, values)
 
-    def held_out(self, team: Team) -> pa.RecordBatch:
-        """The labels of the rows that each ``model`` didn't learn from, with the ``leaf_sum`` that it gives them."""
-        member, row = np.nonzero(self.labels["fold"].to_numpy() == team.recipes["held_out"][:, None])
-        labels = self.labels.take(row).append_column("model", pa.array(team.recipes["model"][member]))
-        return labels.append_column("leaf_sum", pa.array(self.sums[member, row]))
+    def held_out(self, team: Team) -> Iterator[pa.RecordBatch]:
+        """For each ``model``, the labels of the rows that it didn't learn from, with the ``leaf_sum`` of each."""
+        for recipe, sums in zip(team.recipes, self.sums):
+            if len(rows := np.flatnonzero(self.labels["fold"].to_numpy() == recipe["held_out"])):
+                labels = self.labels.take(rows).append_column("model", pa.array(np.full(len(rows), recipe["model"])))
+                yield labels.append_column("leaf_sum", pa.array(sums[rows]))

@@ -23,6 +23,7 @@ from lintel.sources import sinks
 from lintel.sources.tables import local_table
 
 FOLD_KEY = ["candidate", "fold"]
+LOSS_SUMS = "candidate int, fold int, loss_sum double, loss_count long"
 
 
 class HeldOut(NamedTuple):
@@ -158,8 +159,17 @@ def _mean_losses(predictions: DataFrame, loss: Callable[[np.ndarray, np.ndarray]
             yield from table.group_by(FOLD_KEY, False).aggregate([("loss", "sum"), ("loss", "count")]).to_batches()
 
     pairs = predictions.select(*FOLD_KEY, "actual", "predicted")
-    sums = pairs.mapInArrow(add_up, "candidate int, fold int, loss_sum double, loss_count long")
-    return sums.groupBy(*FOLD_KEY).agg(F.sum("loss_sum") / F.sum("loss_count"))
+    return means_of(pairs.mapInArrow(add_up, LOSS_SUMS))
+
+
+def means_of(loss_sums: DataFrame) -> DataFrame:
+    """By candidate and fold, the mean loss from any number of ``LOSS_SUMS``."""
+    return loss_sums.groupBy(*FOLD_KEY).agg(F.sum("loss_sum") / F.sum("loss_count"))
+
+
+def mean_objectives(means: DataFrame, scoring: Scoring, folds: Mapping[int, Moments]) -> dict[tuple[int, int], float]:
+    """By candidate and fold, the score of its mean loss."""
+    return {(no, fold): scoring.score(mean, folds[fold]) for no, fold, mean in means.collect() if mean is not None}
 
 
 def fold_objectives(
@@ -167,8 +177,7 @@ def fold_objectives(
 ) -> dict[tuple[int, int], float]:
     """By candidate and fold, the score of ``HeldOut`` predictions, such that higher is better."""
     if isinstance(scoring, Scoring):
-        means = _mean_losses(predictions, scoring.loss).collect()
-        return {(number, fold): scoring.score(mean, folds[fold]) for number, fold, mean in means if mean is not None}
+        return mean_objectives(_mean_losses(predictions, scoring.loss), scoring, folds)
     with Scratch(predictions.sparkSession) as scratch:
         scores = scoring.measure(scratch.store(predictions.drop("key")), FOLD_KEY).select(*FOLD_KEY, "score").collect()
     return {(number, fold): scoring.objective(score) for number, fold, score in scores}
@@ -177,9 +186,18 @@ def fold_objectives(
 def score_trials(
     settings: Sequence[Setting], held_out: HeldOut, scoring: Scoring | FoldScore, folds: Mapping[int, Moments]
 ) -> list[Trial]:
-    """A trial for each of the candidates behind ``held_out``. One without a finite score in every fold fails."""
-    scores = fold_objectives(held_out.predictions, scoring, folds)
+    """A trial for each of the candidates behind ``held_out``."""
+    return trials_of(settings, fold_objectives(held_out.predictions, scoring, folds), held_out.errors, folds)
+
+
+def trials_of(
+    settings: Sequence[Setting],
+    scores: Mapping[tuple[int, int], float],
+    errors: Mapping[int, Exception],
+    folds: Mapping[int, Moments],
+) -> list[Trial]:
+    """A trial for each candidate. One with an error, or without a finite score in every fold, fails."""
     return [
-        Trial.of(setting, {fold: held_out.errors.get(number) or scores.get((number, fold), math.nan) for fold in folds})
+        Trial.of(setting, {fold: errors.get(number) or scores.get((number, fold), math.nan) for fold in folds})
         for number, setting in enumerate(settings)
     ]

@@ -2,11 +2,12 @@
 
 import math
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +20,17 @@ from lintel.models.linear import fold_moments, pooled, r2_on_test_rows
 from lintel.models.nodes import NODES, NodeTable
 from lintel.models.planting import RECIPE
 from lintel.models.pruning import prune
-from lintel.models.scoring import AnyScore, HeldOut, score_trials, scoring_of
+from lintel.models.scoring import (
+    LOSS_SUMS,
+    AnyScore,
+    HeldOut,
+    Scoring,
+    mean_objectives,
+    means_of,
+    score_trials,
+    scoring_of,
+    trials_of,
+)
 from lintel.models.settings import Setting, Trial
 from lintel.models.splitting import BINS
 from lintel.models.thresholds import quantile_thresholds
@@ -158,10 +169,8 @@ class TreeTrainer:
         }
         return tuple(values[name] for name in RECIPE.names)
 
-    def _grow(
-        self, recipes: np.ndarray, scratch: Scratch, held_out_schema: str | None = None, folder: str | None = None
-    ) -> DataFrame:
-        growth = Growth(self._blocks, self._train.n, self._thresholds, self._limits, scratch, held_out_schema)
+    def _grow(self, recipes: np.ndarray, scratch: Scratch, *held_out, folder: str | None = None) -> DataFrame:
+        growth = Growth(self._blocks, self._train.n, self._thresholds, self._limits, scratch, *held_out)
         return growth.run(recipes, folder)
 
     def _pruned(self, cuts: np.ndarray, scratch: Scratch) -> DataFrame:
@@ -234,8 +243,8 @@ class TreeTrainer:
     def test_r2(self, model: TreeModel) -> float | None:
         return r2_on_test_rows(model, self.data, self._test)
 
-    def held_out(self, settings: Sequence[Setting], scratch: Scratch) -> HeldOut:
-        """Predict each fold with a model fitted on the others. The predictions should be read only once."""
+    def _fold_models(self, settings: Sequence[Setting]) -> tuple[np.ndarray, list[dict], dict[int, Exception]]:
+        """For each candidate and fold, the recipe and the terms of its prediction; and why some have none."""
         errors, recipes, candidates = {}, [], []
         for number, setting in enumerate(settings):
             try:
@@ -243,19 +252,25 @@ class TreeTrainer:
                 candidates += [number] * len(self.folds)
             except ValueError as error:
                 errors[number] = error
-        recipes, is_cut = _numbered(recipes), np.array([_is_pruned(settings[no]) for no in candidates], bool)
+        recipes = _numbered(recipes)
+        terms = [
+            dict(zip(("low", "high"), self._bounds(recipe)))
+            | {"model": model, "candidate": candidate, "step": self._unit * recipe["rate"]}
+            | {"start": self._low + self._unit * recipe["start"]}
+            for model, (candidate, recipe) in enumerate(zip(candidates, recipes))
+        ]
+        return recipes, terms, errors
+
+    def held_out(self, settings: Sequence[Setting], scratch: Scratch) -> HeldOut:
+        """Predict each fold with a model fitted on the others. The predictions should be read only once."""
+        recipes, terms, errors = self._fold_models(settings)
+        is_cut = np.array([_is_pruned(settings[own["candidate"]]) for own in terms], bool)
         train = self.data.rows.where(F.isnotnull("fold"))
         schema = f"{train.select(*self._labels).schema.toNullable().toDDL()}, model long, leaf_sum long"
         sums = [local_table(self._spark, [], schema) if is_cut.all() else self._grow(recipes[~is_cut], scratch, schema)]
         if is_cut.any():
             sums.append(self._pruned_leaves(train, recipes[is_cut], scratch))
 
-        terms = (
-            dict(zip(("low", "high"), self._bounds(recipe)))
-            | {"model": model, "candidate": candidate, "step": self._unit * recipe["rate"]}
-            | {"start": self._low + self._unit * recipe["start"]}
-            for model, (candidate, recipe) in enumerate(zip(candidates, recipes))
-        )
         schema = "model long, candidate int, start double, step double, low double, high double"
         rows = union_all(sums).join(F.broadcast(local_table(self._spark, terms, schema)), "model")
         predicted = clamp(F.col("start") + F.col("step") * F.col("leaf_sum"), F.col("low"), F.col("high"))
@@ -271,9 +286,29 @@ class TreeTrainer:
         return table.leaves(walkers, scratch).withColumnRenamed("value", "leaf_sum")
 
     def cross_validate(self, settings: Sequence[Setting]) -> list[Trial]:
-        """Score each fold with a model fitted on the others."""
+        """Score each fold with a model fitted on the others.
+
+        Where a score rests on a mean loss, the tasks that hold the rows add it up, and no prediction is stored.
+        """
         with Scratch(self._spark) as scratch:
-            return score_trials(settings, self.held_out(settings, scratch), self.scoring, self.folds)
+            if not isinstance(self.scoring, Scoring) or any(map(_is_pruned, settings)):
+                return score_trials(settings, self.held_out(settings, scratch), self.scoring, self.folds)
+            (recipes, terms, errors), scores = self._fold_models(settings), {}
+            if len(recipes):
+                sums = self._grow(recipes, scratch, LOSS_SUMS, partial(_loss_sum, self.scoring.loss, terms))
+                scores = mean_objectives(means_of(sums), self.scoring, self.folds)
+            return trials_of(settings, scores, errors, self.folds)
+
+
+def _loss_sum(loss: Callable, terms: Sequence[dict], rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Some held-out rows of one model as one row of ``LOSS_SUMS``."""
+    own = terms[rows["model"][0].as_py()]
+    predicted = own["start"] + own["step"] * rows["leaf_sum"].to_numpy()
+    if own["low"] is not None:
+        predicted = predicted.clip(own["low"], own["high"])
+    total = loss(rows["actual"].to_numpy(), predicted).astype(float).sum()
+    key = {"candidate": pa.array([own["candidate"]], pa.int32()), "fold": rows["fold"][:1]}
+    return pa.record_batch(key | {"loss_sum": [total], "loss_count": [len(rows)]})
 
 
 def _is_pruned(setting: Setting) -> bool:

@@ -4,8 +4,11 @@ import pytest
 
 from lintel.models import growing, spaces
 from lintel.models.growing import Limits
+from lintel.models.scoring import score_trials
 from lintel.models.settings import Setting
 from lintel.models.trees import TreeTrainer
+from lintel.session import Scratch
+from lintel.sources import sinks
 from tests.support import assert_rows
 from tests.test_deep_trees import flats
 
@@ -55,3 +58,19 @@ def test_a_boosting_search_on_a_few_blocks_takes_no_job_per_stage(spark, monkeyp
     for trial, whole in zip(trainer.cross_validate(settings), expected, strict=True):
         assert whole.fold_scores and trial.fold_scores == pytest.approx(whole.fold_scores, abs=1e-12)
     assert max(jobs()) - before < 15
+
+
+def test_a_mean_error_is_scored_without_storing_predictions(spark, monkeypatch):
+    trainer = TreeTrainer(flats(spark, 600), "neg_mae", Limits(rows_per_task=300))
+    settings, stored, read = spaces.grid("decision_tree", {"max_depth": [2, 6]}), [], sinks.read_or_empty
+    with Scratch(spark) as scratch:
+        expected = score_trials(settings, trainer.held_out(settings, scratch), trainer.scoring, trainer.folds)
+
+    def counted(*arguments):
+        stored.append((rows := read(*arguments)).count())
+        return rows
+
+    monkeypatch.setattr(sinks, "read_or_empty", counted)
+    for trial, by_row in zip(trainer.cross_validate(settings), expected, strict=True):
+        assert by_row.fold_scores and trial.fold_scores == pytest.approx(by_row.fold_scores, abs=1e-12)
+    assert stored == [len(settings) * len(trainer.folds) * 2]
