@@ -18,8 +18,6 @@ from lintel.models.splitting import Branches, Features
 NO_CREW = -1
 # Overlaps are judged by at most this many rows, which decides only which task grows a node.
 _PROBES = 16_384
-# The rows of a crew may be this many times those that a task grows a subtree on.
-_SLACK = 2
 
 
 def _ends(top: np.ndarray, n_trees: int, values: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
@@ -32,16 +30,17 @@ def _ends(top: np.ndarray, n_trees: int, values: np.ndarray) -> Iterator[tuple[i
             yield tree, int(ends[order[start]]), order[start:end]
 
 
-def form_crews(top: np.ndarray, chosen: np.ndarray, n_trees: int, n_blocks: int, n_tasks: int, block: Block):
+def form_crews(top: np.ndarray, chosen: np.ndarray, n_trees: int, share: float, n_tasks: int, block: Block):
     """By node of ``top``, the crew of the ``chosen`` ones, such that about ``n_tasks`` or more share the work.
 
-    Rows are dealt into blocks in turn, so any ``block`` shows how nodes overlap.
+    A crew holds at most about that ``share`` of all rows. Rows are dealt into blocks in turn, so any ``block`` shows
+    how nodes overlap.
     """
     probes = np.argsort(block.hashes)[:_PROBES]
     inside = {node: rows for _, node, rows in _ends(top, n_trees, block.features.values.take(probes, axis=1))}
-    most_rows, most_work = _SLACK * len(probes) / n_blocks, top["n_rows"][chosen].sum() / n_tasks
+    most_rows, most_work = share * len(probes), top["n_rows"][chosen].sum() / n_tasks
     crews, (size, work) = np.full(len(top), NO_CREW), np.zeros((2, len(chosen)), np.int64)
-    holds, count = np.zeros((len(probes), len(chosen) // 8 + 1), np.uint8), 0
+    holds, count = np.zeros((len(probes), 1), np.uint8), 0
     for node in chosen[np.argsort(-top["n_rows"][chosen], kind="stable")]:
         rows, n_rows = inside.get(node, probes[:0]), top["n_rows"][node]
         new = len(rows) - np.unpackbits(holds[rows], axis=1, count=count).sum(axis=0, dtype=np.int64)
@@ -52,6 +51,8 @@ def form_crews(top: np.ndarray, chosen: np.ndarray, n_trees: int, n_blocks: int,
             crew = count
         size[crew] += new[crew] if crew < count else len(rows)
         work[crew] += n_rows
+        if crew // 8 == holds.shape[1]:
+            holds = np.hstack([holds, np.zeros_like(holds)])
         holds[rows, crew // 8] |= np.uint8(128 >> crew % 8)
         crews[node], count = crew, max(count, crew + 1)
     return crews
@@ -69,24 +70,31 @@ class Parcel(NamedTuple):
     claims: dict[int, tuple[int, bytes, bytes | None]]
 
 
+def _gaps(rows: np.ndarray) -> np.ndarray:
+    """The differences of ascending rows, in as few bytes as they need."""
+    gaps = np.diff(rows, prepend=0)
+    return gaps.astype(np.min_scalar_type(gaps.max()))
+
+
 def send_to_crews(team: Team, trees: Trees, top: np.ndarray, crews: np.ndarray, block: Block) -> Iterator[tuple]:
     """The fields of a ``Parcel`` for each crew that some rows of the block reach."""
     reached = {}
     for tree, node, rows in _ends(top, len(trees.member), block.features.values):
         if crews[node] != NO_CREW:
-            reached.setdefault(int(crews[node]), []).append((tree, node, rows))
+            reached.setdefault(int(crews[node]), []).append((tree, node, _gaps(rows)))
     columns = [block.labels["fold"].to_numpy(), block.hashes, block.target, *block.features.values]
     if not team.is_random:
         columns[1] = np.zeros_like(block.hashes)
     for crew, nodes in reached.items():
         inside, claims = np.zeros(len(block.target), bool), {}
+        nodes = [(tree, node, np.cumsum(gaps, dtype=np.int32)) for tree, node, gaps in nodes]
         for _, _, rows in nodes:
             inside[rows] = True
         places = np.flatnonzero(inside)
         for tree, node, rows in nodes:
             inside[places], inside[rows] = False, True
             sums = compress(block.sums[trees.member[tree]].take(rows).astype(np.int64)) if team.boosted else None
-            claims[node] = tree, np.packbits(inside.take(places)).tobytes(), sums
+            claims[node] = tree, compress(np.packbits(inside.take(places))), sums
         packed = [compress(column.take(places)) for column in columns]
         yield crew, (block.number, compress(np.diff(places, prepend=0)), packed, claims)
 
@@ -123,7 +131,7 @@ class Crew:
             for first, parcel in zip(self._bounds, self._parcels):
                 if node in parcel.claims:
                     tree, bits, packed_sums = parcel.claims[node]
-                    rows.append(first + np.flatnonzero(np.unpackbits(np.frombuffer(bits, np.uint8))))
+                    rows.append(first + np.flatnonzero(np.unpackbits(decompress(bits, np.uint8))))
                     sums += [decompress(packed_sums)] if packed_sums else []
             rows, member = np.concatenate(rows), int(self._trees.member[tree])
             labels, sums = pa.record_batch({"fold": self._fold[rows]}), np.concatenate(sums)[None] if sums else None

@@ -39,6 +39,12 @@ from lintel.sources.tables import local_table
 
 # At most about this many tasks' histograms meet in one task, and each message holds those of this many nodes.
 _FAN_IN, _NODES_PER_MESSAGE = 32, 32
+# A pass collects the histograms of at most this many nodes.
+_NODES_PER_PASS = 4096
+# Trees of at most this many nodes together may grow by passes alone.
+_FEW_NODES = 16_384
+# The trees of a round share their shuffled rows. Those that are kept are also scored together, so they are fewer.
+_KEPT_TREES_PER_ROUND, _TRIED_TREES_PER_ROUND = 50, 128
 # Each model of a team costs eight cached bytes per row.
 _MODELS_PER_TEAM = 50
 # Checkpoints bound the rounds that a lost executor has to replay.
@@ -46,8 +52,8 @@ _CHECKPOINT_EVERY = 20
 _TASKS_PER_CORE, _LEAST_BLOCK_ROWS = 3, 10_000
 # Whole trees are scored in crews of this many bundles.
 _BUNDLES_PER_CREW = 32
-# A task that serves a whole search of ensembles may hold this many times the usual rows.
-_SEARCH_SLACK = 5
+# A crew, and a task that cross-validates many trees of ensembles, may hold this many times the usual rows.
+_CREW_SLACK, _SEARCH_SLACK = 2, 5
 
 
 @dataclass(frozen=True)
@@ -61,7 +67,7 @@ class Limits:
     """
 
     rows_per_task: int = 100_000
-    max_top_nodes: int = 16_384
+    max_top_nodes: int = 65_536
     max_broadcast_nodes: int = 1_000_000
 
     def __post_init__(self):
@@ -174,6 +180,12 @@ def _ask(samples: RDD, levels: list[np.ndarray], measure: Callable, fold: np.ufu
     return whole
 
 
+def _in_few_tasks(blocks: RDD) -> RDD:
+    """Each task of a pass sends a histogram per node. Large nodes multiply with the rows, so the tasks must not."""
+    n_tasks = 2 * blocks.context.defaultParallelism
+    return blocks.coalesce(n_tasks) if blocks.getNumPartitions() > n_tasks else blocks
+
+
 def _send_down(top: np.ndarray, n_shares: np.ndarray, sample: Sample) -> Iterator[tuple]:
     """The draws that end in an open node of ``top``, by that node and by their share of it."""
     draws = _at_ends(top, sample)
@@ -366,10 +378,11 @@ class Growth:
         numbered, n_blocks, summarize = self._numbered, self._numbered.getNumPartitions(), self._summarize
         # Until the first round ends, all sums are 0, so passes and the first join need carry only a byte for each.
         state = _State(self._scratch, numbered.mapValues(lambda block: block.for_team(team, np.int8)))
-        width = min(_MODELS_PER_TEAM, self._roots_per_top(team.recipes["max_depth"].max(), self._n_rows))
+        most_trees = _KEPT_TREES_PER_ROUND if self._keeps_nodes else _TRIED_TREES_PER_ROUND
+        width = min(most_trees, self._roots_per_top(team.recipes["max_depth"].max(), self._n_rows))
         try:
             for trees in team.rounds(width):
-                samples = state.blocks.values().flatMap(partial(Block.samples, team=team, trees=trees))
+                samples = _in_few_tasks(state.blocks).values().flatMap(partial(Block.samples, team=team, trees=trees))
                 top = self._grow_top(team, samples, team.roots(trees), 0)
                 in_crews = partial(self._in_crews, team, trees, state.blocks)
                 leaves = self._grow_below(team, trees, samples, top, 1, in_crews)
@@ -398,7 +411,7 @@ class Growth:
         """
         levels, candidates, capacity = [roots], team.candidates(), self._capacity(team)
         heights = np.minimum(roots["max_depth"] - roots["depth"], 62)
-        fits_whole = (2.0 ** (heights + 1)).sum() <= self._limits.max_top_nodes
+        fits_whole = (2.0 ** (heights + 1)).sum() <= min(_FEW_NODES, self._limits.max_top_nodes)
         ask, known, above = partial(_ask, samples, levels), None, None
         if tier == 0:  # The first histograms also tell how many rows each tree drew.
             known = ask(splitting.count_bins, np.add, np.arange(len(roots)), candidates.offered(roots))
@@ -410,9 +423,12 @@ class Growth:
             if not room or sizes.max(initial=0) <= capacity:
                 break
             large = np.flatnonzero(sizes > (BINS if fits_whole else capacity))[:room]
-            histograms = count_level(level, large, above, candidates, ask) if known is None else known[:, large]
-            splitting.split_by_bins(level, large, histograms, candidates, ask)
-            above = histograms, np.flatnonzero(level["feature"][large] >= 0)
+            decided = level.copy()  # Passes walk the top, in which no node may be split before it has children.
+            for some in np.array_split(large, math.ceil(len(large) / _NODES_PER_PASS)):
+                histograms = count_level(level, some, above, candidates, ask) if known is None else known[:, some]
+                splitting.split_by_bins(decided, some, histograms, candidates, ask)
+            level[:] = decided
+            above = (histograms, np.flatnonzero(level["feature"][large] >= 0)) if len(some) == len(large) else None
             levels.append(splitting.children(level[level["feature"] >= 0]))
             known = None
         top = np.concatenate(levels, dtype=NODE)
@@ -425,8 +441,10 @@ class Growth:
         """Finish the ``chosen`` nodes of a top of tier 0, in a task per crew."""
         n_tasks, crews = _TASKS_PER_CORE * blocks.context.defaultParallelism, np.full(len(top), NO_CREW)
         if len(trees.member) > 1 and len(chosen) > n_tasks:
-            n_blocks = math.ceil(self._n_rows / self._limits.rows_per_task)
-            crews = blocks.values().map(partial(form_crews, top, chosen, len(trees.member), n_blocks, n_tasks)).first()
+            share = _CREW_SLACK / math.ceil(self._n_rows / self._limits.rows_per_task)
+            if not self._keeps_nodes and not team.boosted and team.recipes["n_trees"].max() > 1:
+                share = self._limits.rows_per_search_task / self._n_rows
+            crews = blocks.values().map(partial(form_crews, top, chosen, len(trees.member), share, n_tasks)).first()
         else:
             size = min(self._capacity(team), top["n_rows"][chosen].sum() / blocks.context.defaultParallelism)
             crews[chosen] = np.unique(bounds_of(top["n_rows"][chosen])[:-1] // size, return_inverse=True)[1]

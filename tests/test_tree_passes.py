@@ -74,3 +74,19 @@ def test_a_mean_error_is_scored_without_storing_predictions(spark, monkeypatch):
     for trial, by_row in zip(trainer.cross_validate(settings), expected, strict=True):
         assert by_row.fold_scores and trial.fold_scores == pytest.approx(by_row.fold_scores, abs=1e-12)
     assert stored == [len(settings) * len(trainer.folds) * 2]
+
+
+def test_a_forest_takes_few_rounds_and_its_histograms_come_from_few_tasks(spark, monkeypatch):
+    data, senders, grow_top = flats(spark, 1000), [], growing.Growth._grow_top
+    settings = [Setting("random_forest", {"n_trees": 60, "max_depth": 8})]
+    (expected,) = TreeTrainer(data).cross_validate(settings)
+
+    def noted(growth, team, samples, *rest):
+        senders.append(samples.getNumPartitions())
+        return grow_top(growth, team, samples, *rest)
+
+    monkeypatch.setattr(growing.Growth, "_grow_top", noted)
+    monkeypatch.setattr(growing, "_NODES_PER_PASS", 100)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    (trial,) = TreeTrainer(data, limits=Limits(rows_per_task=170)).cross_validate(settings)
+    assert senders == [2] and trial.fold_scores == pytest.approx(expected.fold_scores, abs=1e-12)
