@@ -142,6 +142,7 @@ class Block(NamedTuple):
     """Some train rows, and for each model of a team the ``sums`` of their leaves so far.
 
     ``labels`` holds each row's ``key``, ``fold`` and ``actual`` target. All draws come from ``hashes`` of the keys.
+    Models that aren't boosted need sums only for their held-out fold, in which the rows have these ``places``.
     """
 
     number: int
@@ -150,6 +151,7 @@ class Block(NamedTuple):
     target: np.ndarray
     features: Features
     sums: np.ndarray | None = None
+    places: np.ndarray | None = None
 
     @classmethod
     def of(cls, number: int, packed: Iterable[bytes | pa.Buffer], thresholds: np.ndarray) -> "Block":
@@ -160,7 +162,13 @@ class Block(NamedTuple):
         return cls(number, rows.select([0, 1, 2]), hashes.view(np.uint64), target, features)
 
     def for_team(self, team: Team, kind: type = np.int64) -> "Block":
-        return self._replace(sums=np.zeros((len(team.recipes), len(self.target)), kind))
+        if team.boosted:
+            return self._replace(sums=np.zeros((len(team.recipes), len(self.target)), kind))
+        folds, places = self.labels["fold"].to_numpy(), np.zeros(len(self.target), np.int32)
+        for fold in np.unique(team.recipes["held_out"]):
+            rows = np.flatnonzero(folds == fold)
+            places[rows] = np.arange(len(rows))
+        return self._replace(sums=np.zeros((len(team.recipes), places.max() + 1), kind), places=places)
 
     def sample(self, team: Team, trees: Trees, first_root: int = 0) -> Sample:
         recipes, n_rows = team.recipes[trees.member][:, None], len(self.target)
@@ -186,11 +194,12 @@ class Block(NamedTuple):
 
     def add(self, seats: np.ndarray, values: np.ndarray) -> None:
         member, row = owners_and_rows(seats)
-        np.add.at(self.sums.reshape(-1), member * self.sums.shape[1] + row, values)
+        place = row if self.places is None else self.places.take(row)
+        np.add.at(self.sums.reshape(-1), member * self.sums.shape[1] + place, values)
 
     def held_out(self, team: Team) -> Iterator[pa.RecordBatch]:
         """For each ``model``, the labels of the rows that it didn't learn from, with the ``leaf_sum`` of each."""
         for recipe, sums in zip(team.recipes, self.sums):
             if len(rows := np.flatnonzero(self.labels["fold"].to_numpy() == recipe["held_out"])):
                 labels = self.labels.take(rows).append_column("model", pa.array(np.full(len(rows), recipe["model"])))
-                yield labels.append_column("leaf_sum", pa.array(sums[rows]))
+                yield labels.append_column("leaf_sum", pa.array(sums[rows] if team.boosted else sums[: len(rows)]))

@@ -9,13 +9,14 @@ The split of a node depends on its rows and its path alone, never on where they
 Targets are scaled to large whole numbers, so all sums are exact, in whatever order rows and histograms meet.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cached_property, partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from lintel.functions.arrays import bounds_of, mix
+from lintel.functions.arrays import bounds_of, mix, run_bounds
 
 BINS = 64
 # What a node has in place of a feature if it is a leaf, or if it is still to be split.
@@ -34,6 +35,8 @@ NODE = np.dtype(
 KEY_BITS = 21
 _SIBLINGS_AT_ONCE = 64
 _SUBSETS = 4096
+# About this many splits are weighed at once, however many rows a task holds.
+_SPLITS_AT_ONCE = 131_072
 
 
 class Features:
@@ -168,7 +171,9 @@ def split_by_bins(level: np.ndarray, chosen: np.ndarray, histograms: np.ndarray,
     """Split the ``chosen`` nodes of ``level`` by their ``count_bins``, or make them leaves."""
     nodes = level.take(chosen)
     offered = candidates.offered(nodes)
-    place, last_left = _choose_cells(nodes, histograms)
+    step = max(1, _SPLITS_AT_ONCE // (offered.shape[1] * BINS))
+    portions = (slice(first, first + step) for first in range(0, len(nodes), step))
+    place, last_left = np.hstack([_choose_cells(nodes[some], histograms[:, some]) for some in portions])
     nodes["feature"] = offered[np.arange(len(nodes)), place]
     nodes["threshold"] = candidates.thresholds[nodes["feature"], last_left]
     if (is_stuck := nodes["gain"] <= 0).any():
@@ -188,9 +193,23 @@ def _split_in_the_middle(nodes: np.ndarray, chosen: np.ndarray, offered: np.ndar
     return nodes
 
 
+def _in_portions(level: np.ndarray, chosen: np.ndarray, draws: Draws, size: int) -> Iterator[tuple[np.ndarray, Draws]]:
+    """The ``chosen`` nodes with the draws ``within`` them, about ``size`` draws at a time."""
+    draws = draws.within(chosen, len(level))
+    if len(draws.row) <= size:
+        yield chosen, draws
+        return
+    starts = bounds_of(np.bincount(draws.node))
+    portion = (starts[:-1] // size).astype(np.min_scalar_type(len(draws.row) // size))
+    order = np.argsort(portion.take(draws.node), kind="stable")
+    for first, end in pairwise(run_bounds(portion)):
+        own = draws.take(order[starts[first] : starts[end]])
+        yield chosen[first:end], own._replace(node=own.node - first)
+
+
 def _split_by_values(level: np.ndarray, chosen: np.ndarray, features: Features, draws: Draws, candidates: Candidates):
-    """Split the ``chosen`` nodes at their best gap. One sort per offered feature orders the rows of all of them."""
-    nodes, draws = level.take(chosen), draws.within(chosen, len(level))
+    """Split the ``chosen`` nodes at their best gap. One sort per offered feature orders the ``draws`` within them."""
+    nodes = level.take(chosen)
     offered, n_rows = candidates.offered(nodes), nodes["n_rows"]
     keys = _offered_values(features.ranks, draws, offered)
     keys |= draws.node << 2 * KEY_BITS | np.arange(len(draws.row))
@@ -268,6 +287,7 @@ def count_level(level: np.ndarray, chosen: np.ndarray, above: tuple | None, cand
 def grow_subtrees(roots: np.ndarray, features: Features, draws: Draws, candidates: Candidates) -> np.ndarray:
     """All nodes from ``roots`` down, level after level, given all their draws."""
     levels, draws, above = [roots.copy()], draws.take(np.flatnonzero(draws.weight)), None
+    draws_per_sort = max(BINS, _SPLITS_AT_ONCE // candidates.subsets.shape[1])
 
     def ask(measure: Callable, _: np.ufunc, chosen: np.ndarray, *per_node: np.ndarray) -> np.ndarray:
         return measure(features, draws.within(chosen, len(level)), *per_node)
@@ -275,7 +295,8 @@ def grow_subtrees(roots: np.ndarray, features: Features, draws: Draws, candidate
     while (is_open := (level := levels[-1])["feature"] == OPEN).any():
         is_small = level["n_rows"] <= BINS
         if len(small := np.flatnonzero(is_open & is_small)):
-            _split_by_values(level, small, features, draws, candidates)
+            for some, own in _in_portions(level, small, draws, draws_per_sort):
+                _split_by_values(level, some, features, own, candidates)
         if len(large := np.flatnonzero(is_open & ~is_small)):
             histograms = count_level(level, large, above, candidates, ask)
             split_by_bins(level, large, histograms, candidates, ask)

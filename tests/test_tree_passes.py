@@ -90,3 +90,19 @@ def test_a_forest_takes_few_rounds_and_its_histograms_come_from_few_tasks(spark,
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
     (trial,) = TreeTrainer(data, limits=Limits(rows_per_task=170)).cross_validate(settings)
     assert senders == [2] and trial.fold_scores == pytest.approx(expected.fold_scores, abs=1e-12)
+
+
+def test_trees_keep_sums_only_for_the_rows_that_they_hold_out(spark, monkeypatch):
+    data, n_sums, advance = flats(spark, 600), [], growing._State.advance
+    settings = spaces.grid("decision_tree", {"max_depth": [4], "min_leaf": [1, 9]})
+    expected = TreeTrainer(data).cross_validate(settings)
+
+    def noted(state, blocks) -> None:
+        advance(state, blocks)
+        n_sums.append(blocks.values().map(lambda block: block.sums.shape[1]).sum())
+
+    monkeypatch.setattr(growing._State, "advance", noted)
+    trainer = TreeTrainer(data, limits=Limits(rows_per_task=200))
+    for trial, whole in zip(trainer.cross_validate(settings), expected, strict=True):
+        assert whole.fold_scores and trial.fold_scores == pytest.approx(whole.fold_scores, abs=1e-12)
+    assert max(n_sums) < 0.6 * sum(rows.n for rows in trainer.folds.values())
