@@ -170,27 +170,29 @@ class Block(NamedTuple):
             places[rows] = np.arange(len(rows))
         return self._replace(sums=np.zeros((len(team.recipes), places.max() + 1), kind), places=places)
 
-    def sample(self, team: Team, trees: Trees, first_root: int = 0) -> Sample:
-        recipes, n_rows = team.recipes[trees.member][:, None], len(self.target)
-        is_held_out = self.labels["fold"].to_numpy() == recipes["held_out"]
+    def sample(self, team: Team, trees: Trees, first_root: int = 0, stretch: slice = slice(None)) -> Sample:
+        recipes, rows = team.recipes[trees.member][:, None], np.arange(*stretch.indices(len(self.target)))
+        is_held_out = self.labels["fold"].to_numpy()[stretch] == recipes["held_out"]
         weight = (~is_held_out).astype(np.int64)
         if recipes["bootstrap"].any() or recipes["subsample"].min() < 1:
-            luck = (mix(self.hashes + mix(trees.number)[:, None]) >> 11) * 2.0**-53
+            luck = (mix(self.hashes[stretch] + mix(trees.number)[:, None]) >> 11) * 2.0**-53
             weight *= luck < recipes["subsample"]
             if recipes["bootstrap"].any():
                 weight *= np.where(recipes["bootstrap"], _copies(luck), 1)
-        residual = self.target - recipes["start"]
+        residual = self.target[stretch] - recipes["start"]
         if team.boosted:
-            residual -= np.rint(recipes["rate"] * self.sums[trees.member]).astype(np.int64)
-        rows, waits = np.arange(n_rows), is_held_out | team.boosted
-        roots = np.arange(first_root, first_root + len(recipes))
+            residual -= np.rint(recipes["rate"] * self.sums[trees.member, stretch]).astype(np.int64)
+        roots, waits = np.arange(first_root, first_root + len(recipes)), is_held_out | team.boosted
         seat = np.where(waits, (self.number << BLOCK_SHIFT) + (roots[:, None] << OWNER_SHIFT) + rows, -1)
         used = np.flatnonzero(waits | (weight > 0))
-        draws = Draws(np.tile(rows, len(recipes)), roots.repeat(n_rows), weight, residual)
+        draws = Draws(np.tile(rows, len(recipes)), roots.repeat(len(rows)), weight, residual)
         return Sample(self.features, draws.take(used), seat.take(used))
 
     def samples(self, team: Team, trees: Trees) -> Iterator[Sample]:
-        return (self.sample(team, some, first) for first, some in trees.portions(len(self.target)))
+        """All draws of the trees, at most ``DRAWS_AT_ONCE`` at a time however large the block is."""
+        for first, some in trees.portions(len(self.target)):
+            for start in range(0, len(self.target), DRAWS_AT_ONCE):
+                yield self.sample(team, some, first, slice(start, start + DRAWS_AT_ONCE))
 
     def add(self, seats: np.ndarray, values: np.ndarray) -> None:
         member, row = owners_and_rows(seats)

@@ -4,8 +4,10 @@ import tracemalloc
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 
-from lintel.models import splitting
+from lintel.models import growing, splitting
+from lintel.models.planting import DRAWS_AT_ONCE, RECIPE, Block, Team, Trees
 from lintel.models.splitting import BINS, NODE, Candidates, Draws, Features
 
 THRESHOLDS = np.tile(np.linspace(0, 1, BINS), (8, 1))
@@ -35,3 +37,22 @@ def test_splits_are_weighed_in_portions_that_change_no_tree(monkeypatch):
     monkeypatch.setattr(splitting, "_SPLITS_AT_ONCE", 10**9)
     at_once, many_bytes = with_peak_bytes(grow)
     assert in_portions.tolist() == at_once.tolist() and few_bytes < 0.9 * many_bytes
+
+
+def packed_rows(n_rows: int) -> bytes:
+    draw, keys = np.random.default_rng(2), np.arange(n_rows)
+    columns = {"key": keys, "fold": (keys % 5).astype(np.int32), "actual": keys / 2, "hash": keys, "target": keys}
+    rows = pa.table(columns | {f"feature_{no}": draw.random(n_rows) for no in range(8)})
+    return bytes(growing._packed(rows.to_batches(10_000)))
+
+
+def test_a_pass_takes_the_same_draws_from_a_full_block_a_few_at_a_time():
+    recipes = np.zeros(1, RECIPE)
+    recipes[["n_trees", "rate", "subsample", "boosted"]] = 1, 0.1, 0.7, True
+    team, trees = Team(recipes, np.zeros(1, int), THRESHOLDS), Trees(*np.zeros((2, 1), int))
+    block = Block.of(0, [packed_rows(100_000)], THRESHOLDS).for_team(team)
+    block.sums[0] = np.arange(100_000)[::-1]
+
+    parts, whole = [np.vstack([*s.draws, s.seat]) for s in block.samples(team, trees)], block.sample(team, trees)
+    assert max(part.shape[1] for part in parts) <= DRAWS_AT_ONCE
+    assert np.array_equal(np.hstack(parts), np.vstack([*whole.draws, whole.seat]))
