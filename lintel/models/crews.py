@@ -121,7 +121,9 @@ class Crew:
         self._places = [np.cumsum(decompress(parcel.places)) for parcel in parcels]
         self._bounds = bounds_of(list(map(len, self._places)))
         self._fold, self._hashes, self._target = column(0, np.int32), column(1, np.uint64), column(2, np.int64)
-        values = np.array([column(3 + feature, np.float64) for feature in range(len(team.thresholds))])
+        values = np.empty((len(team.thresholds), len(self._target)))
+        for feature in range(len(values)):
+            values[feature] = column(3 + feature, np.float64)
         self._features = Features(values, team.thresholds)
 
     def samples(self) -> Iterator[tuple[int, Trees, Sample]]:

@@ -12,11 +12,12 @@ Passes run on RDDs because their state is a few NumPy arrays per block, updated
 query per pass would cost more than the pass.
 """
 
+import io
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -85,18 +86,22 @@ class Limits:
 
 
 def _packed(batches: Iterable[pa.RecordBatch]) -> bytes:
-    rows, sink = pa.Table.from_batches(batches), pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, rows.schema) as writer:
-        writer.write_table(rows)
-    return sink.getvalue().to_pybytes()
+    """One or more batches as an Arrow stream. Each is let go once it is written."""
+    first, sink = next(batches := iter(batches)), io.BytesIO()
+    with pa.ipc.new_stream(sink, first.schema) as writer:
+        for batch in chain([first], batches):
+            writer.write_batch(batch)
+    return sink.getvalue()
 
 
 def pack_blocks(rows: DataFrame, n_blocks: int) -> DataFrame:
     """Deal the rows that ``Block.of`` reads into blocks, each one row with a ``number`` and ``packed`` bytes."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if batches := list(batches):
-            yield pa.record_batch({"packed": [_packed(batches)]})
+        if (first := next(batches, None)) is not None:
+            packed = pa.py_buffer(_packed(chain([first], batches)))
+            ends = pa.py_buffer(np.array([0, len(packed)], np.int32))
+            yield pa.record_batch({"packed": pa.Array.from_buffers(pa.binary(), 1, [None, ends, packed])})
 
     return rows.repartition(n_blocks).mapInArrow(pack, "packed binary").withColumn("number", F.spark_partition_id())
 

@@ -156,10 +156,14 @@ class Block(NamedTuple):
     @classmethod
     def of(cls, number: int, packed: Iterable[bytes | pa.Buffer], thresholds: np.ndarray) -> "Block":
         """From Arrow streams of the labels, the hash, the scaled target and then the features."""
-        rows = pa.concat_batches([batch for stream in packed for batch in pa.ipc.open_stream(stream)])
-        hashes, target, *values = (column.to_numpy() for column in rows.columns[3:])
-        features = Features(np.array(values), thresholds)
-        return cls(number, rows.select([0, 1, 2]), hashes.view(np.uint64), target, features)
+        batches = [batch for stream in packed for batch in pa.ipc.open_stream(stream)]
+        labels = pa.concat_batches([batch.select([0, 1, 2]) for batch in batches])
+        hashes, target, *features = zip(*([column.to_numpy() for column in batch.columns[3:]] for batch in batches))
+        values = np.empty((len(features), len(labels)))
+        for parts, whole in zip(features, values):
+            np.concatenate(parts, out=whole)
+        hashes, target = np.concatenate(hashes).view(np.uint64), np.concatenate(target)
+        return cls(number, labels, hashes, target, Features(values, thresholds))
 
     def for_team(self, team: Team, kind: type = np.int64) -> "Block":
         if team.boosted:

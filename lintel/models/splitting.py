@@ -44,7 +44,7 @@ class Features:
 
     def __init__(self, values: np.ndarray, thresholds: np.ndarray, bins: np.ndarray | None = None):
         if bins is None:
-            bins = np.array([np.searchsorted(*pair) for pair in zip(thresholds, values)], np.uint8)
+            bins = np.array([np.searchsorted(*pair).astype(np.uint8) for pair in zip(thresholds, values)])
         self.values, self.thresholds, self.bins = values, thresholds, bins
 
     def take(self, rows: np.ndarray) -> "Features":
@@ -52,7 +52,10 @@ class Features:
 
     @cached_property
     def ranks(self) -> np.ndarray:
-        return np.array([np.unique(values, return_inverse=True)[1] for values in self.values]) << KEY_BITS
+        ranks = np.empty(self.values.shape, np.int64)
+        for feature, values in enumerate(self.values):
+            ranks[feature] = np.unique(values, return_inverse=True)[1] << KEY_BITS
+        return ranks
 
 
 class Draws(NamedTuple):

@@ -56,3 +56,12 @@ def test_a_pass_takes_the_same_draws_from_a_full_block_a_few_at_a_time():
     parts, whole = [np.vstack([*s.draws, s.seat]) for s in block.samples(team, trees)], block.sample(team, trees)
     assert max(part.shape[1] for part in parts) <= DRAWS_AT_ONCE
     assert np.array_equal(np.hstack(parts), np.vstack([*whole.draws, whole.seat]))
+
+
+def test_a_block_is_unpacked_without_a_spare_copy():
+    packed = packed_rows(100_000)
+    block, n_bytes = with_peak_bytes(lambda: Block.of(0, [packed], THRESHOLDS))
+    rows = pa.ipc.open_stream(packed).read_all()
+
+    assert np.array_equal(block.features.values, rows.columns[5:]) and np.array_equal(block.target, rows["target"])
+    assert pa.table(block.labels) == rows.select([0, 1, 2]) and n_bytes < 1.1 * len(packed)
