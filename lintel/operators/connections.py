active_connections: shuffle requests, not their events

Symptom: active_connections wrote 148 MB and read 176 MB of shuffle for 0.04 GB of requests.
Evidence: After copies were dropped (52 MB), two events per request were shuffled by instant (28 MB) and again by second (41 MB). The running total over earlier seconds then computed its input a second time (18 MB) and moved all seconds (8 MB).
Fix: Send a request as one row to each second in which it opens or closes, and make its events there. Reduce seconds to minutes and store those, so the running total works on the small table.
Effect: at 1 GB of input CPU 346 -> 260 s, shuffle 1.32 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.32 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 336 -> 271 MB; at 6 GB of input CPU 1377 -> 843 s, shuffle 7.46 -> 4.53 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 1.89 GB, longest task 16 -> 27 s, peak JVM execution memory of a task 738 -> 605 MB; with hot keys, at 1 GB of input CPU 296 -> 268 s, shuffle 1.32 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.32 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 336 -> 271 MB.

@@ -6,39 +6,70 @@ from pyspark.sql import functions as F
 from lintel.functions.columns import record, rows_of
 from lintel.functions.times import MINUTE, SECOND, period_no, period_start, shifted, to_micros
 from lintel.operators.ordering import counter_block, with_earlier
+from lintel.session import materialize
 
 
-def active_connections(requests: DataFrame) -> DataFrame:
-    """Per service and minute with an event: requests opened, closed, left open and open at the peak.
+def _seconds(requests: DataFrame) -> DataFrame:
+    """Per service and second with an event: opens, closes, and the highest ``rise`` since the second began.
 
-    The running count is built in two levels of bounded size: within a second, which has a million instants
-    at most, and then over the seconds' net changes.
+    A request travels as one row to each second in which it opens or closes, and only there turns into events.
     """
-    events = [record(at=F.col("ts"), opened=1, closed=0), record(at=shifted("ts", F.col("span")), opened=0, closed=1)]
-    totals = [F.sum(name).alias(name) for name in ("opened", "closed")]
-    change = F.col("opened") - F.col("closed")
-    so_far = Window.partitionBy("service", "second").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
-    seconds = (
+    end = shifted("ts", F.col("span"))
+    touched = F.array_distinct(F.array(period_no("ts", SECOND), period_no(end, SECOND)))
+    events = [record(at=F.col("ts"), opened=1, closed=0), record(at=end, opened=0, closed=1)]
+    # A range takes in all events of an instant, so a request that closes as another opens doesn't overlap it.
+    so_far = Window.partitionBy("service", "second").orderBy("at").rangeBetween(Window.unboundedPreceding, 0)
+    return (
         requests.select("request_id", "service", "ts", to_micros(F.col("duration")).alias("span"))
         .where(F.col("span") > 0)
         .distinct()
-        .select("service", rows_of(events))
-        .groupBy("service", "at")
-        .agg(*totals)
-        .withColumn("second", period_no("at", SECOND))
-        .withColumn("rise", F.sum(change).over(so_far))
+        .select("service", "ts", "span", F.explode(touched).alias("second"))
+        .repartition("service", "second")
+        .select("service", "second", rows_of(events))
+        .where(period_no("at", SECOND).eqNullSafe(F.col("second")))
+        .withColumn("rise", F.sum(F.col("opened") - F.col("closed")).over(so_far))
         .groupBy("service", "second")
-        .agg(*totals, F.max("rise").alias("rise"), F.min("at").alias("first_at"))
+        .agg(
+            F.sum("opened").alias("opened"),
+            F.sum("closed").alias("closed"),
+            F.max("rise").alias("rise"),
+            F.min("at").alias("first_at"),
+        )
     )
-    levels = with_earlier(seconds, ["service"], ["second"], {"carried": change}, block=counter_block("second"))
 
+
+def _minutes(seconds: DataFrame) -> DataFrame:
+    """The same per minute, with the count at its end and at its peak both measured from its beginning."""
+    change, before = F.col("opened") - F.col("closed"), F.col("before")
+    earlier = Window.partitionBy("service", "minute").orderBy("second").rowsBetween(Window.unboundedPreceding, -1)
     # Requests that close exactly as a minute starts are not open in it.
-    carried = F.col("carried")
-    minute_start = period_start("first_at", MINUTE)
-    peak = F.greatest(carried + F.col("rise"), F.when(F.col("first_at") > minute_start, carried))
-    return levels.groupBy("service", minute_start.alias("minute_start")).agg(
-        F.sum("opened").alias("n_opened"),
-        F.sum("closed").alias("n_closed"),
-        F.max_by(carried + change, "second").alias("active_at_end"),
-        F.max(peak).alias("peak_active"),
+    peak = F.greatest(before + F.col("rise"), F.when(F.col("first_at") > period_start("first_at", MINUTE), before))
+    return (
+        seconds.withColumn("minute", period_no("first_at", MINUTE))
+        .withColumn("before", F.zeroifnull(F.sum(change).over(earlier)))
+        .groupBy("service", "minute")
+        .agg(
+            F.sum("opened").alias("n_opened"),
+            F.sum("closed").alias("n_closed"),
+            F.max_by(before + change, "second").alias("at_end"),
+            F.max(peak).alias("peak"),
+        )
+    )
+
+
+def active_connections(requests: DataFrame) -> DataFrame:
+    """Per service and minute with an event: requests opened, closed, left open and open at the peak.
+
+    The running count is built in levels: within a second, over a minute's seconds, and over the minutes' net
+    changes. The last level reads its rows twice, so the minutes are stored first.
+    """
+    minutes, change = materialize(_minutes(_seconds(requests))), F.col("n_opened") - F.col("n_closed")
+    levels = with_earlier(minutes, ["service"], ["minute"], {"carried": change}, block=counter_block("minute"))
+    return levels.select(
+        "service",
+        F.timestamp_micros(F.col("minute") * MINUTE).alias("minute_start"),
+        "n_opened",
+        "n_closed",
+        (F.col("carried") + F.col("at_end")).alias("active_at_end"),
+        (F.col("carried") + F.col("peak")).alias("peak_active"),
     )

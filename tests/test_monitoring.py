@@ -57,6 +57,28 @@ def test_active_connections_match_a_count_at_every_instant(spark, data_dir):
     assert_rows(monitoring.active_connections(spark, data_dir), expected)
 
 
+def test_active_connections_on_ties_copies_and_nulls(spark, tmp_path):
+    rows = [
+        *(request(number, 59.5, duration=0.5) for number in (1, 1, 2, 3)),
+        request(4, 60, duration=0.25),
+        request(5, 60.25, duration=120),
+        request(6, 61, duration=0.0),
+        request(7, 61, duration=None),
+        *(request(8, 1, service=None, request_id=None) for _ in range(2)),
+        request(9, 0, ts=None),
+    ]
+    columns = ("service", "minute_start", "n_opened", "n_closed", "active_at_end", "peak_active")
+    expected = [
+        ("api", at(0), 3, 0, 3, 3),
+        ("api", at(60), 2, 4, 1, 1),
+        ("api", at(180), 0, 1, 0, 1),
+        ("api", None, 1, 1, None, 0),
+        (None, at(0), 1, 1, 0, 1),
+    ]
+    found = monitoring.active_connections(spark, make_tables(tmp_path, http_requests=rows))
+    assert_rows(found, [dict(zip(columns, row)) for row in expected])
+
+
 def test_latency_percentiles_are_within_their_error(spark, data_dir):
     requests = [r for r in load(data_dir, "http_requests") if r["status_code"] is not None and is_finite(r["duration"])]
     hour = {"minute": 0, "second": 0, "microsecond": 0}

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from lintel.operators import holdout
-from lintel.plans import datasets, evaluation, logs
+from lintel.plans import datasets, evaluation, logs, monitoring
 from lintel.session import Scratch, shared_folder
 from lintel.streaming.alerts import threshold_alerts_stream
 from lintel.streaming.dashboard import dashboard_stream
@@ -64,6 +64,13 @@ def test_logs_are_gathered_by_folder_before_they_are_written(spark, data_dir, pl
     assert set(Counter(path.parent for path in Path(out).rglob("*.parquet")).values()) == {1}
 
 
+def test_requests_in_flight_are_scanned_once_and_no_events_are_shuffled(spark, data_dir, plans, out):
+    monitoring.active_connections(spark, data_dir).write.parquet(out)
+    (plan,) = (plan for plan in plans if "http_requests" in plan)
+    assert plan.count("FileScan") == 1 and plan.count("Exchange") == 3
+    assert plan.partition("Generate inline")[2].count("Exchange") == 2
+
+
 def test_scratch_tables_are_removed_even_after_a_failure(spark):
     shared = Path(shared_folder(spark))
     before = set(shared.iterdir())
