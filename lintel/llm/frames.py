@@ -37,12 +37,15 @@ def text_key() -> Column:
     return F.xxhash64("text").alias("text_key")
 
 
-def distinct_texts(docs: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each ``text`` once, with its ``text_key``. Repeated keys are found first, without moving any text."""
+def distinct_texts(docs: DataFrame, scratch: Scratch, store_copies: bool = False) -> DataFrame:
+    """Each ``text`` once, with its ``text_key``. Repeated keys are found first, without moving any text.
+
+    With ``store_copies``, the repeated texts are shuffled once and stored, however often the result is read.
+    """
     texts = docs.select(text_key(), "text")
     repeated = scratch.store(texts.groupBy("text_key").count().where("count > 1").select("text_key"))
     singles, copies = (look_up(texts, repeated, "text_key", how) for how in ("left_anti", "left_semi"))
-    return singles.union(copies.distinct())
+    return singles.union(scratch.store(copies.distinct()) if store_copies else copies.distinct())
 
 
 def with_unique_ids(docs: DataFrame) -> DataFrame:

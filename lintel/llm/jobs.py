@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lintel.llm.bpe import BpeCodec
 from lintel.llm.divergence import Audit, audit_sources
 from lintel.llm.domains import DomainClassifier, fit_domains
+from lintel.llm.frames import distinct_texts
 from lintel.llm.kneser_ney import fit_language_model
 from lintel.llm.mixing import Mixture, plan_mixture
 from lintel.llm.near_duplicates import near_duplicate_classes
@@ -16,12 +17,14 @@ from lintel.llm.neighbours import Search, nearest_neighbours
 from lintel.llm.packing import assemble, pack
 from lintel.llm.prefix_trie import prefix_trie
 from lintel.llm.quality import fit_quality, with_quality
-from lintel.llm.quality_rules import Rules, judge_documents
+from lintel.llm.quality_rules import Rules, judge_documents, word_perplexities
 from lintel.llm.repeats import cut_repeats
 from lintel.llm.sharding import assign_shards, shard_of
 from lintel.llm.shingles import Similarity
 from lintel.llm.tables import read_corpus
 from lintel.llm.tokens import token_pieces
+from lintel.llm.word_blocks import WordBlocks
+from lintel.session import Scratch
 
 LANGUAGE_WEIGHTS = {"en": 0.4, "de": 0.225, "fr": 0.225, "es": 0.15}
 
@@ -73,7 +76,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def perplexity_verdicts(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> DataFrame:
     """Judge every document by basic counts, and by its perplexity under a model of the whole corpus."""
     docs = read_corpus(spark, data_dir)
-    return judge_documents(docs, fit_language_model(docs), rules)
+    with Scratch(spark) as scratch:
+        # Both models share one search for copies. Those leave the disk before the words are counted, which needs most.
+        with Scratch(spark) as copies:
+            distinct = distinct_texts(docs, copies, store_copies=True)
+            model, texts = fit_language_model(docs, distinct=distinct), WordBlocks.of(docs, scratch, distinct)
+        by_words = word_perplexities(texts, rules)
+    return judge_documents(docs, model, rules, by_words=by_words)
 
 
 def texts_without_repeats(spark: SparkSession, data_dir: str, min_words: int = 50) -> DataFrame:

@@ -171,13 +171,13 @@ def estimate_discounts(once: int, twice: int, thrice: int, four_times: int) -> t
     return discounts if min(discounts) > 0 else _DEFAULT_DISCOUNTS
 
 
-def _adjusted_counts(docs: DataFrame, order: int, scratch: Scratch) -> DataFrame:
+def _adjusted_counts(texts: DataFrame, order: int, scratch: Scratch) -> DataFrame:
     """Occurrences of the longest n-grams; for shorter ones, the number of different bytes seen before them."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (pa.record_batch(list(_count_grams(batch["text"], order)), ["gram", "n"]) for batch in batches)
 
-    partial = distinct_texts(docs, scratch).select("text").mapInArrow(count, "gram long, n long")
+    partial = texts.select("text").mapInArrow(count, "gram long, n long")
     levels = [scratch.store(partial.groupBy("gram").agg(F.sum("n").alias("n")))]
     for _ in range(order - 1):
         levels.append(levels[-1].groupBy(F.shiftright("gram", 8).alias("gram")).agg(F.count("n").alias("n")))
@@ -217,14 +217,14 @@ def _entries(weights: DataFrame, order: int) -> DataFrame:
     return union_all([*levels, back_offs]).withColumn("value", F.log("value").cast("float"))
 
 
-def fit_language_model(docs: DataFrame, order: int = 4) -> LanguageModel:
+def fit_language_model(docs: DataFrame, order: int = 4, distinct: DataFrame | None = None) -> LanguageModel:
     """Count every n-gram of every ``text``, and smooth the counts, all in Spark.
 
     Null texts count as empty. Equal texts count once, so that copies don't make a text more predictable than others.
-    Without rows, all bytes are equally likely.
+    Without rows, all bytes are equally likely. A caller that has the ``distinct_texts`` of ``docs`` can pass them.
     """
     if not 1 <= order <= 7:
         raise ValueError("The order must be between 1 and 7.")
     with Scratch(docs.sparkSession) as scratch:
-        counts = scratch.store(_adjusted_counts(docs, order, scratch))
+        counts = scratch.store(_adjusted_counts(distinct or distinct_texts(docs, scratch), order, scratch))
         return LanguageModel(order, materialize(_entries(scratch.store(_weights(counts, order)), order)))

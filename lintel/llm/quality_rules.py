@@ -68,8 +68,18 @@ def _quartiles(measured: DataFrame) -> DataFrame:
     return histograms.groupBy("lang").agg(*named(quartiles))
 
 
+def word_perplexities(texts: WordBlocks, rules: Rules = Rules(), words: WordModel | None = None) -> DataFrame:
+    """Per ``text_key``, the log perplexities under ``words``, or else under a model counted from ``texts``."""
+    word_model = words or WordModel.fit(texts, rules.word_order, keep_shards=False)
+    return word_model.log_perplexities(texts, are_own=words is None)
+
+
 def judge_documents(
-    docs: DataFrame, model: LanguageModel, rules: Rules = Rules(), words: WordModel | None = None
+    docs: DataFrame,
+    model: LanguageModel,
+    rules: Rules = Rules(),
+    words: WordModel | None = None,
+    by_words: DataFrame | None = None,
 ) -> DataFrame:
     """One row per row of ``docs``, with its counts, its log perplexities and their bands, and ``kept``.
 
@@ -81,15 +91,14 @@ def judge_documents(
     model is counted from ``docs``, unless ``words`` brings one from another corpus.
 
     Texts of any length are scored whole, and repeated rows alike. Other columns are left out, and an empty table
-    gives no rows.
+    gives no rows. A caller that has the ``word_perplexities`` of ``docs`` can pass them as ``by_words``.
     """
     counts = ", ".join(f"{name} long" for name in _COUNTS)
     schema = f"doc_id long, lang string, text_key long, {counts}, n_bytes long, surprisal double"
     measured = model.map_texts(docs.select(F.col("doc_id").cast("long"), "lang", text_key(), "text"), _measure, schema)
-    with Scratch(docs.sparkSession) as scratch:
-        texts = WordBlocks.of(docs, scratch)
-        word_model = words or WordModel.fit(texts, rules.word_order, keep_shards=False)
-        by_words = word_model.log_perplexities(texts, are_own=words is None)
+    if by_words is None:
+        with Scratch(docs.sparkSession) as scratch:
+            by_words = word_perplexities(WordBlocks.of(docs, scratch), rules, words)
     measured = look_up(measured, by_words, "text_key").withColumn("order_gain", F.col("unigram") - F.col("ngram"))
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     measured = measured.withColumn("base_failed", (F.col("n_words") < max(rules.min_words, 1)) | repetitive)

@@ -87,7 +87,6 @@ class Block:
 def _bucketed(blocks: DataFrame, n_buckets: int, scratch: Scratch) -> DataFrame:
     """Only the catalog can describe buckets. Once the table is resolved, its entry there is no longer needed."""
     spark, name = scratch.spark, f"lintel_{uuid.uuid4().hex}"
-    n_buckets = min(max(n_buckets, 1), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
     blocks.write.bucketBy(n_buckets, "block").saveAsTable(name, format="parquet", path=scratch.new_path())
     try:
         return spark.table(name)
@@ -101,18 +100,29 @@ class WordBlocks:
 
     rows: DataFrame
     n_bytes: int
+    n_buckets: int
     scratch: Scratch
 
     @classmethod
-    def of(cls, docs: DataFrame, scratch: Scratch) -> "WordBlocks":
+    def of(cls, docs: DataFrame, scratch: Scratch, distinct: DataFrame | None = None) -> "WordBlocks":
         def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 yield from (_packed_block(batch[part]) for part in portions(batch["text"], size=_BLOCK_BYTES))
 
-        blocks = distinct_texts(docs, scratch).mapInArrow(on_partition, f"keys array<long>, size long, packed {PACKED}")
-        blocks = blocks.withColumn("block", F.monotonically_increasing_id())
-        blocks = _bucketed(blocks, docs.rdd.getNumPartitions(), scratch)
-        return cls(blocks, blocks.agg(F.sum("size")).first()[0] or 0, scratch)
+        texts = distinct or distinct_texts(docs, scratch)
+        blocks = texts.mapInArrow(on_partition, f"keys array<long>, size long, packed {PACKED}")
+        most_buckets = int(scratch.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        n_buckets = min(max(docs.rdd.getNumPartitions(), 1), most_buckets)
+        blocks = _bucketed(blocks.withColumn("block", F.monotonically_increasing_id()), n_buckets, scratch)
+        return cls(blocks, blocks.agg(F.sum("size")).first()[0] or 0, n_buckets, scratch)
+
+    def route(self, mail: DataFrame) -> DataFrame:
+        """``mail``, partitioned by ``block`` as the buckets are."""
+        return mail.repartition(self.n_buckets, "block")
+
+    def deliver(self, mail: DataFrame) -> DataFrame:
+        """Store ``mail`` in the buckets of its blocks, so that no visit has to shuffle it again."""
+        return _bucketed(self.route(mail), self.n_buckets, self.scratch)
 
     def visit(self, compute: Callable[[Block], pa.Table], schema: str) -> DataFrame:
         """The rows that ``compute`` makes of each block."""

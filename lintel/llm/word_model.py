@@ -51,6 +51,8 @@ _ARROW_ROWS = pa.schema(
         "packed": pa.list_(pa.list_(pa.binary())),
     }
 )
+# A test of ``block`` would say the same, but Spark then no longer sees that a union's parts are partitioned by it.
+_IS_MESSAGE = "census IS NULL"
 # A shard flags the prints that the asking block owns, and those that its array lists.
 _OWNED, _LISTED = 1, 2
 _SCORES = "text_key long, ngram double, unigram double"
@@ -261,6 +263,9 @@ class WordModel:
         if order < 2:
             raise ValueError("The order must be at least 2.")
         n_shards, exchanges = _shards_for(corpus), []
+        # Answers that every turn of the next exchange reads, and then the scoring, are delivered to their blocks
+        # once. Kept shards can't go along: they name no block, and would all meet in one bucket.
+        n_delivered = 0 if keep_shards else order - 2
 
         def settle(messages: pa.Table) -> pa.Table:
             return _settle(keep_shards, messages)
@@ -270,17 +275,20 @@ class WordModel:
                 counts = corpus.visit(partial(_count_longest, size, turn), _ROWS)
             else:
                 flags_and_counts = F.slice("packed", 1, 2)
-                answers = exchanges[-1].where("block IS NOT NULL").withColumn("packed", flags_and_counts)
+                answers = exchanges[-1].where(_IS_MESSAGE).withColumn("packed", flags_and_counts)
                 counts = corpus.visit_with(answers, partial(_count_shorter, size, turn), _ROWS)
-            return corpus.scratch.store(counts.groupBy("shard").applyInArrow(settle, _ROWS))
+            store = corpus.deliver if len(exchanges) < n_delivered else corpus.scratch.store
+            return store(counts.groupBy("shard").applyInArrow(settle, _ROWS))
 
         for size in range(order, 0, -1):
             turns = Shards(0, n_shards, n_shards).turns(_MAX_TURNS if size > 1 else 1)
             exchanges.append(union_all(exchange(size, turn) for turn in turns))
-        shards, answers = (union_all(exchanges).where(f"block IS {test}") for test in ("NULL", "NOT NULL"))
+        shards = union_all(exchanges).where("block IS NULL")
+        # A union keeps the buckets only if all its parts are partitioned alike.
+        answers = union_all([*exchanges[:n_delivered], corpus.route(union_all(exchanges[n_delivered:]))])
         totals = dict(shards.groupBy("size").agg(F.array(*(F.sum(F.get("census", no)) for no in range(6)))).collect())
         census = [totals.get(size, [0] * 6) for size in range(1, order + 1)]
-        return cls(shards if keep_shards else None, census, n_shards, corpus, answers)
+        return cls(shards if keep_shards else None, census, n_shards, corpus, answers.where(_IS_MESSAGE))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "WordModel":

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from lintel.llm import jobs, kneser_ney, word_blocks, word_model
 from lintel.llm.frames import text_key
@@ -267,3 +268,31 @@ def test_a_model_for_its_own_corpus_stores_no_arrays_and_scores_alike(spark, tmp
         assert_rows(*(model.log_perplexities(texts, are_own=True) for model in (lean, whole)), "text_key", tolerance=0)
         with pytest.raises(ValueError, match="keep_shards"):
             lean.save(str(tmp_path / "words"))
+
+
+def test_the_answers_for_trigrams_reach_their_blocks_without_another_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(word_model, "_SHARD_BYTES", 2000)
+    draw = random.Random(9)
+    docs = documents(spark, [*ODD_TEXTS, *(" ".join(draw.choices("aaabbcdefghijklmnop", k=40)) for _ in range(60))])
+    with Scratch(spark) as scratch:
+        texts = WordBlocks.of(docs.repartition(3), scratch)
+        lean, whole = (WordModel.fit(texts, keep_shards=keep) for keep in (False, True))
+        visited = texts.visit_with(lean.answers, lambda block, _: pa.table({"block": [block.number]}), "block long")
+        plan = visited._jdf.queryExecution().executedPlan().toString()
+
+        # The blocks and both turns of trigram answers are read from buckets, ahead of the one shuffle.
+        assert plan.count("Exchange") == 1 and plan.partition("Exchange")[0].count("Bucketed: true") == 3
+        assert_rows(*(model.log_perplexities(texts, are_own=True) for model in (lean, whole)), "text_key", tolerance=0)
+
+
+def test_both_models_share_one_search_for_copies_and_judge_odd_rows_alike(spark, tmp_path, monkeypatch):
+    draw = random.Random(10)
+    texts = [*ODD_TEXTS, None, "", *(prose(draw, 40) for _ in range(12))]
+    docs = documents(spark, [*texts, *texts[-3:]])
+    docs = docs.union(docs.where("doc_id % 4 = 0")).union(docs.where("doc_id = 1").withColumn("doc_id", F.lit(None)))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    apart = rows_of(judge_documents(docs, fit_language_model(docs)))
+
+    for module in (kneser_ney, word_blocks):
+        monkeypatch.setattr(module, "distinct_texts", lambda *_: pytest.fail("The copies are searched for again."))
+    assert_rows(jobs.perplexity_verdicts(spark, str(tmp_path)), apart)
