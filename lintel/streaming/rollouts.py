@@ -10,7 +10,7 @@ from lintel.operators.scoring import ROLLOUT_STAGES
 from lintel.session import output_folder
 from lintel.sources import sinks
 from lintel.sources.tables import local_table
-from lintel.streaming.running import Pace, run, source, state_off_heap
+from lintel.streaming.running import Pace, lean_join_state, run, source, state_off_heap
 from lintel.streaming.stores import batch_outputs, batch_paths, read_batches
 
 _EVENTS = "model_name string, model_version bigint, row_id bigint, predicted double, actual double"
@@ -63,7 +63,7 @@ def watch_rollouts(
             sinks.write(rollouts.errors_by_arm(sinks.write(sums, f"{folder}/sums"), stages), f"{folder}/errors")
 
     events = rollouts.answers_and_matches(answers, outcomes, lanes, horizon)
-    with state_off_heap(spark):
+    with state_off_heap(spark), lean_join_state(spark):
         run({"rollouts": events.writeStream.foreachBatch(update)}, output_dir, pace)
     with sinks.new_release(spark, f"{output_dir}/unmatched") as folder:
         sinks.write(read_unmatched(spark, output_dir), f"{folder}/answers")

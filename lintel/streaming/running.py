@@ -48,6 +48,19 @@ def state_off_heap(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def lean_join_state(spark: SparkSession) -> Iterator[None]:
+    """Within ``state_off_heap``, joins that first start in this block keep one RocksDB per partition, not four.
+
+    They also don't look up each key before writing it, which only serves the progress report's ``numRowsTotal``.
+    """
+    with (
+        session_option(spark, "spark.sql.streaming.join.stateFormatVersion", "3"),
+        session_option(spark, "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "false"),
+    ):
+        yield
+
+
 def run(writers: Mapping[str, DataStreamWriter], output_dir: str, pace: Pace) -> None:
     """Run the named streams side by side, each from its checkpoint in ``output_dir``. If one fails, all stop."""
     trigger = {"processingTime": f"{pace.every_seconds} seconds"} if pace.every_seconds else {"availableNow": True}
